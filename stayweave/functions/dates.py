@@ -17,7 +17,8 @@ def parse_date(text: Column) -> Column:
 
     Leading white space and anything after the day, such as a time, are ignored.
     """
-    return F.regexp_substr(text, F.lit(rf"^\s*{_DATE}(?!\d)")).try_cast("date")
+    leading = F.regexp_substr(text, F.lit(rf"^\s*{_DATE}(?!\d)"))
+    return F.coalesce(F.when(_is_tidy(text), text.try_cast("date")), leading.try_cast("date"))
 
 
 def parse_exact_date(text: Column) -> Column:
@@ -50,6 +51,15 @@ def utc_hour(moment: Column) -> Column:
     return F.timestamp_micros(_slot_start(moment, _MICROS_PER_HOUR))
 
 
+def _is_tidy(text: Column) -> Column:
+    """Whether `text` is shaped like `yyyy-MM-dd`, so that a plain cast can be trusted with it.
+
+    Nearly all dates are, and the cast costs a third of a regular expression.
+    """
+    hyphens = (F.instr(text, "-") == 5) & (F.locate("-", text, 8) == 8)
+    return (F.octet_length(text) == 10) & (text >= "1") & hyphens
+
+
 def _slot_start(moment: Column, micros: int) -> Column:
     since_epoch = F.unix_micros(moment.cast("timestamp"))
     return since_epoch - F.pmod(since_epoch, F.lit(micros))

@@ -34,6 +34,8 @@ def merge_deliveries(table: KeyedTable, late_bookings: DataFrame) -> None:
     the cost follows the size of the delivery and a stopped run goes on with the next one.
     """
     delivered = {row[DELIVERY] for row in late_bookings.select(DELIVERY).distinct().collect()}
+    if min(delivered, default=1) < 1:
+        raise ValueError("later deliveries are numbered from 1; 0 stands for the original bookings")
     for number in sorted(delivered - set(table.versions())):
         table.upsert(late_bookings.where(F.col(DELIVERY) == number), number)
 
@@ -43,55 +45,70 @@ class CleanedFolder:
 
     Marker files record each delivery that a refresh began and finished with. If they show that a
     refresh was stopped halfway, the next one trusts nothing in the folder and rewrites all of it.
+    So does a refresh that finds more than the share `patch_up_to` of the rows stale.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, patch_up_to: float = 0.5) -> None:
         self.spark = spark
+        self.patch_up_to = patch_up_to
         self.path = path.rstrip("/")
         self._markers = f"{self.path}/_refreshes"
 
     def refresh(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
         """Make the folder equal a cleaning of the table from scratch, and return its rows.
 
-        Hotel details are rewritten only for hotels whose bookings changed. Run the cleaning job
-        itself to take up changes in `listings`.
+        Hotel details are sure to be rewritten only for hotels whose bookings changed. Run the
+        cleaning job itself to take up changes in `listings`.
         """
         latest, reflected = table.versions()[-1], self._reflected_delivery()
         bookings = repair_dates(table.read().drop(DELIVERY))
-        schema = _clean(bookings, listings).schema
+        # The columns of cleaned bookings do not depend on which hotels are invalid.
+        schema = clean(bookings, listings, invalid=listings).schema
         if reflected != latest:
-            folders.write_text(self.spark, f"{self._markers}/{latest:010d}.began")
-            if reflected is None or reflected > latest:
+            self._mark(latest, "began")
+            patched = reflected is not None and reflected < latest and self._patch(
+                read_by_year(self.spark, self.path, schema),
+                materialize(_hotels_changed_after(table, reflected)),
+                bookings,
+                listings,
+            )
+            if not patched:
                 write_by_year(_clean(bookings, listings), self.path)
-            else:
-                changed = materialize(_hotels_changed_after(table, reflected))
-                own = materialize(lookup(bookings, changed, "hotel_id", "semi"))
-                current = read_by_year(self.spark, self.path, schema)
-                self._replace_hotels(current, changed, _clean(own, listings))
-            folders.write_text(self.spark, f"{self._markers}/{latest:010d}.finished")
+            self._mark(latest, "finished")
         return read_by_year(self.spark, self.path, schema)
 
-    def _reflected_delivery(self) -> int | None:
-        markers = folders.list_names(self.spark, self._markers)
-        number, _, state = markers[-1].partition(".") if markers else ("", "", "")
-        return int(number) if state == "finished" else None
+    def _patch(
+        self, current: DataFrame, hotels: DataFrame, bookings: DataFrame, listings: DataFrame
+    ) -> bool:
+        """Clean `hotels` anew and rewrite only the years in which they have or had rows.
 
-    def _replace_hotels(self, current: DataFrame, hotels: DataFrame, fresh: DataFrame) -> None:
-        """Rewrite the years in which `hotels` have or had rows; other years are not touched."""
-        fresh = materialize(fresh)
-        stale = F.count("_changed")
-        marked = lookup(current, hotels.withColumn("_changed", F.lit(True)), "hotel_id", "left")
-        years = marked.groupBy("year").agg(stale.alias("stale"), (F.count("*") - stale).alias("kept"))
+        Returns false, having changed nothing, if so much is stale that starting over is cheaper.
+        """
+        marked = lookup(current, hotels.withColumn("stale", F.lit(True)), "hotel_id", "left")
+        years = marked.groupBy("year").agg(F.count("*").alias("rows"), F.count("stale").alias("stale"))
         before = years.collect()
+        if sum(row.stale for row in before) > self.patch_up_to * sum(row.rows for row in before):
+            return False
+        fresh = materialize(_clean(lookup(bookings, hotels, "hotel_id", "semi"), listings))
         fresh_years = {row.year for row in fresh.select("year").distinct().collect()}
         touched = fresh_years | {row.year for row in before if row.stale}
-        emptied = {row.year for row in before if not row.kept} - fresh_years
+        emptied = {row.year for row in before if row.stale == row.rows} - fresh_years
         kept = exclude_hotels(current.where(F.col("year").isin(*touched)), hotels)
         replace_years(kept.unionByName(fresh), self.path, sorted(emptied))
+        return True
+
+    def _mark(self, delivery: int, state: str) -> None:
+        folders.write_text(self.spark, f"{self._markers}/{delivery:010d}.{state}")
+
+    def _reflected_delivery(self) -> int | None:
+        """The delivery that the folder is complete for, if any."""
+        markers = folders.list_names(self.spark, self._markers)
+        number, _, state = markers[-1].partition(".") if markers else ("", "", "")
+        return int(number) if state == "finished" else None
 
 
 def _clean(bookings: DataFrame, listings: DataFrame) -> DataFrame:
-    return clean(bookings, listings, invalid_hotels(bookings))
+    return clean(bookings, listings, materialize(invalid_hotels(bookings)))
 
 
 def _hotels_changed_after(table: KeyedTable, delivery: int) -> DataFrame:

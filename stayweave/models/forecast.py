@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.functions.dates import utc_date
+from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
 # A day's demand is pooled over these distances in days, so that near days count twice.
@@ -36,9 +37,9 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
             F.count_if(known).alias("on_books"), F.count("*").alias("actual")
         )
     )
+    hotels = counts.where(F.col("on_books") > 0).select("hotel_id")
     calendar = (
-        counts.where(F.col("on_books") > 0)
-        .select("hotel_id")
+        spread(hotels, hotels.count() * days, "hotel_id")
         .distinct()
         .withColumn("offset", F.explode(F.sequence(*map(F.lit, span))))
         .join(counts, ["hotel_id", "offset"], "left")

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.operators.joins import lookup
 from stayweave.operators.ordering import ChunkedOrder
+from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
-# The related hotels that the model keeps per hotel, and the evidence it takes to trust a share.
-_RELATED_HOTELS = 12
+# The k of this k-nearest-neighbour model, and the evidence that it takes to trust a share.
+_RELATED_HOTELS = 10
 _PRIOR_LINKS = 10
 # The weight of plain demand beside the guest's own taste.
 _POPULARITY_WEIGHT = 0.2
-# An account with more hotels than this is linked up in several lanes of about this size.
-_HOTELS_PER_LANE = 32
+# An account with more hotels than this is handled in several lanes of about this size.
+_HOTELS_PER_LANE = 256
 _HALF_LIFE = timedelta(days=14)
 
 
@@ -25,54 +26,69 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
     """Rank `count` unbooked hotels for every guest, using only rows booked before `cutoff`.
 
     A hotel scores by how often it is booked just before or after the guest's own hotels, scaled
-    by the demand expected for it after the cutoff. `hit` tells whether the guest went on to book
-    it, for judging the model.
+    by the demand expected for it after the cutoff. Every hotel also scores by that demand alone,
+    so the list is full whenever enough hotels exist. `hit` tells whether the guest went on to
+    book the hotel, for judging the model.
     """
     rows = bookings.dropna(subset=["user_id", "hotel_id", "booked_at"])
     is_past = F.col("booked_at") < F.lit(cutoff)
     history = rows.where(is_past)
-    visits = history.groupBy("user_id", "hotel_id").agg(
-        F.count("*").alias("bookings"), F.min("booked_at").alias("first_booked")
+    visits = materialize(
+        history.groupBy("user_id", "hotel_id").agg(
+            F.count("*").alias("bookings"), F.min("booked_at").alias("first_booked")
+        )
     )
-    visits = materialize(visits)
     guests = materialize(
         visits.groupBy("user_id").agg(
             F.count("*").alias("hotels"), F.sum("bookings").alias("all_bookings")
         )
     )
-    visits = lookup(visits, guests, "user_id")
-    demand = _rank_by_demand(history, cutoff)
+    visits = materialize(lookup(visits, guests, "user_id"))
+    demand = materialize(_rank_by_demand(history, cutoff))
 
-    by_taste = lookup(visits, materialize(_related_hotels(visits, demand)), "hotel_id").select(
+    related = materialize(_related_hotels(visits, demand))
+    by_taste = lookup(visits, related, "hotel_id").select(
         "user_id",
+        "hotels",
         F.col("related").alias("hotel_id"),
         (F.col("affinity") * F.col("bookings") / F.col("all_bookings")).alias("score"),
     )
-    # Among a guest's number of hotels plus `count`, at least `count` must be new to them.
-    places = guests.select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.col("hotels") + count)).alias("place")
+    # Among as many hotels as a guest has booked plus `count`, at least `count` are new to them.
+    places = spread(guests, guests.count() * count, "user_id").withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.col("hotels") + count))
     )
     by_demand = lookup(places, demand, "place").select(
-        "user_id", "hotel_id", (F.col("share") * _POPULARITY_WEIGHT).alias("score")
+        "user_id", "hotels", "hotel_id", F.col("share") * _POPULARITY_WEIGHT
     )
     # A null score marks a hotel as booked, which saves a join to remove those.
-    booked = visits.select("user_id", "hotel_id", F.lit(None).alias("score"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "hotel_id")
-    ranked = (
+    booked = visits.select("user_id", "hotels", "hotel_id", F.lit(None))
+    scored = (
         by_taste.union(by_demand)
         .union(booked)
-        .groupBy("user_id", "hotel_id")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.bool_or(F.isnull("score")).alias("booked"))
-        .where("NOT booked")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= count)
+        .select("user_id", _lane().alias("lane"), "hotel_id", "score")
+        .repartition("user_id", "lane")
+        .groupBy("user_id", "lane", "hotel_id")
+        # Rounding keeps the order of equal scores independent of how they were summed.
+        .agg(F.rint(F.sum("score") * 1e12).alias("score"), F.count_if(F.isnull("score")).alias("own"))
+        .where(F.col("own") == 0)
     )
+    ranked = _best(_best(scored, count, "user_id", "lane"), count, "user_id")
     later = rows.where(~is_past).select("user_id", "hotel_id", F.lit(True).alias("hit")).distinct()
     return lookup(ranked, later, ["user_id", "hotel_id"], "left").select(
         "user_id", "rank", "hotel_id", F.isnotnull("hit").alias("hit")
     )
 
 
+def _lane() -> Column:
+    """Splits the hotels of a very large account; for any other guest it is 0."""
+    return F.pmod(F.xxhash64("hotel_id"), F.ceil(F.col("hotels") / _HOTELS_PER_LANE))
+
+
+def _best(scored: DataFrame, count: int, *keys: str) -> DataFrame:
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "hotel_id")
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+
+
 def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Per hotel: its `share` of the coming demand, its `place` by that, and its `trend`.
 
@@ -97,8 +113,7 @@ def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _related_hotels(visits: DataFrame, demand: DataFrame) -> DataFrame:
     """Per hotel, the `related` hotels that its guests are likeliest to book, with an `affinity`."""
-    lane = F.pmod(F.xxhash64("hotel_id"), F.ceil(F.col("hotels") / _HOTELS_PER_LANE))
-    in_order = Window.partitionBy("user_id", lane).orderBy("first_booked", "hotel_id")
+    in_order = Window.partitionBy("user_id", _lane()).orderBy("first_booked", "hotel_id")
     around = F.array(*(F.lag("hotel_id", steps).over(in_order) for steps in (-2, -1, 1, 2)))
     links = materialize(
         visits.select("hotel_id", around.alias("around"))

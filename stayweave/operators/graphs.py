@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import itertools
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
 # The most edges of one node that a PageRank task handles together.
 _EDGES_PER_LANE = 100_000
-_STEPS_PER_CHECK = 6
+_STEPS_PER_BLOCK = 6
 
 
 def connected_components(members: DataFrame, edges: DataFrame, key: str) -> DataFrame:
@@ -52,39 +52,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """The weighted PageRank `score` of each `node`, within `tolerance` of its converged value.
 
     Jumps and the score of dead ends both go evenly to all nodes, so they only scale the result.
-    That leaves a recurrence without any global sum, in which several steps run as one job.
+    That leaves a recurrence without any global sum, of which several steps run as one job.
     """
-    spark = edges.sparkSession
     edges = materialize(edges.select("source", "target", "weight"))
+    # The edges of a hub are dealt into several lanes. A dead end has none.
     outgoing = edges.groupBy("source").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / _EDGES_PER_LANE).alias("lanes")
     )
-    # The edges stay partitioned for all steps. Those of a hub are spread over several lanes.
-    shares = materialize(
-        lookup(edges, outgoing, "source").select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-            "target",
-            (F.col("weight") / F.col("total") * damping).alias("share"),
-        )
-    )
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = shares.repartition(partitions, "node", "lane").persist()
     nodes = materialize(
-        shares.select("node", (F.col("lane") + 1).alias("lanes"))
-        .union(edges.select("target", F.lit(1)))
+        outgoing.select(F.col("source").alias("node"), "lanes")
+        .union(edges.select("target", F.lit(None)))
         .groupBy("node")
         .agg(F.max("lanes").alias("lanes"))
     )
+    shares = lookup(edges, outgoing, "source").select(
+        F.col("source").alias("node"),
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
+        "target",
+        (F.col("weight") / F.col("total") * damping).alias("share"),
+    )
+    # The edges stay cached in their partitions, so a step shuffles only scores.
+    links = spread(shares, edges.count(), "node", "lane").persist()
     try:
-        scores = nodes.withColumn("score", F.lit(1.0))
-        while True:
-            previous = scores
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _pass_scores_on(scores, nodes, links, damping)
-            scores = materialize(scores)
-            if _has_converged(previous, scores, damping, tolerance):
-                break
+        scores = _converge(nodes, links, damping, tolerance)
     finally:
         links.unpersist()
     total = scores.agg(F.sum("score")).scalar()
@@ -112,30 +102,43 @@ def _follow(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_to", column)).drop("_to")
 
 
-def _pass_scores_on(
-    scores: DataFrame, nodes: DataFrame, links: DataFrame, damping: float
-) -> DataFrame:
+def _converge(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve `score = 1 + incoming shares` in blocks of steps.
+
+    The first block starts from nothing, so it gives the part of each score that comes from
+    nearby. A block shrinks any relative error at least by the smallest such part, which bounds
+    the error that is left. Half the tolerance is kept for the sum that scales the scores.
+    """
+
+    def advance(scores: DataFrame, steps: int) -> DataFrame:
+        for _ in range(steps):
+            scores = _pass_scores_on(scores, nodes, links)
+        return materialize(scores)
+
+    scores = first = advance(nodes.withColumn("score", F.lit(1.0)), _STEPS_PER_BLOCK - 1)
+    nearby = first.selectExpr("node", "score AS nearby")
+    # In the solution, what all nodes fail to pass on equals what they get for free. Scaling the
+    # scores to that balance removes the error that fades most slowly.
+    balance = F.expr(f"count(*) / sum(score * IF(lanes IS NULL, 1, 1 - {damping}))")
+    scale = scores.agg(balance).first()[0]
+    while scale is not None:
+        start = scores.withColumn("score", F.col("score") * scale)
+        scores = advance(start, _STEPS_PER_BLOCK)
+        compared = scores.join(start.selectExpr("node", "score AS start"), "node").join(nearby, "node")
+        error = F.expr("max(abs(score - start) / score) * (max(score / nearby) - 1)")
+        error_left, scale = compared.agg(error, balance).first()
+        if error_left <= tolerance / 2:
+            break
+    return scores
+
+
+def _pass_scores_on(scores: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     offered = scores.selectExpr("node", "score", "explode(sequence(0L, lanes - 1)) AS lane")
     received = links.join(offered.hint("shuffle_hash"), ["node", "lane"]).selectExpr(
-        "target AS node", "1L AS lanes", "score * share AS score"
+        "target AS node", "NULL AS lanes", "score * share AS score"
     )
     return (
-        received.union(nodes.withColumn("score", F.lit(1 - damping)))
+        received.union(nodes.selectExpr("node", "lanes", "1D"))
         .groupBy("node")
         .agg(F.max("lanes").alias("lanes"), F.sum("score").alias("score"))
     )
-
-
-def _has_converged(before: DataFrame, after: DataFrame, damping: float, tolerance: float) -> bool:
-    """Whether the change that is still to come is below `tolerance` for every node.
-
-    Changes fade by `damping` per step, once they have travelled as far as the largest score
-    allows. Half the tolerance is left for the error of the sum that scales the scores.
-    """
-    both = after.join(before.selectExpr("node", "score AS earlier"), "node")
-    change, largest = both.selectExpr("max(abs(score - earlier) / score)", "max(score)").first()
-    if change is None:
-        return True
-    travelling = math.log(largest / (1 - damping)) / -math.log(damping) / _STEPS_PER_CHECK
-    fading = 1 / (1 - damping**_STEPS_PER_CHECK)
-    return change * (travelling + fading) <= tolerance / 2

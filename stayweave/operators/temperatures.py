@@ -17,6 +17,7 @@ from stayweave.operators.bookings import classify_stays
 from stayweave.operators.joins import lookup
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import UNITS
+from stayweave.workspace import materialize
 
 CLIMATE_COLUMNS = tuple(f"{part}_{unit}" for unit in UNITS for part in ("sum", "count"))
 FREEZING_C = 0.0
@@ -28,9 +29,13 @@ def attach_cell_climate(rows: DataFrame, climate: DataFrame) -> DataFrame:
 
 
 def hotel_climate(listings: DataFrame, climate: DataFrame, *extra: Column) -> DataFrame:
-    """Per hotel, the climate summed over all its listings, and any `extra` aggregates."""
+    """Per hotel, the climate summed over all its listings, and any `extra` aggregates.
+
+    The result is stored: knowing its size spares Spark a shuffle of the bookings if it is small.
+    """
     totals = [F.sum(name).alias(name) for name in CLIMATE_COLUMNS]
-    return attach_cell_climate(listings, climate).groupBy("hotel_id").agg(*totals, *extra)
+    hotels = attach_cell_climate(listings, climate).groupBy("hotel_id").agg(*totals, *extra)
+    return materialize(hotels)
 
 
 def weigh_by_nights(bookings: DataFrame) -> DataFrame:

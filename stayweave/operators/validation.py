@@ -71,9 +71,9 @@ def judge_weather(readings: DataFrame) -> DataFrame:
     day = F.col("_day")
     celsius, fahrenheit = finite(F.col("avg_tmpr_c")), finite(F.col("avg_tmpr_f"))
     filed_on_its_day = (
-        (parse_decimal(F.col("year")) == F.year(day))
-        & (parse_decimal(F.col("month")) == F.month(day))
-        & (parse_decimal(F.col("day")) == F.dayofmonth(day))
+        _reads_as(F.col("year"), F.year(day))
+        & _reads_as(F.col("month"), F.month(day))
+        & _reads_as(F.col("day"), F.dayofmonth(day))
     )
     reason = first_that_applies(
         {
@@ -96,3 +96,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """The rows that break a rule, with their `reason`."""
     return judged.where(F.col("reason").isNotNull())
+
+
+def _reads_as(text: Column, number: Column) -> Column:
+    """Whether `text` is `number`. The cheap cast settles all but the rows that differ."""
+    return (text.try_cast("int") == number) | (parse_decimal(text) == number)

@@ -42,6 +42,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run created itself."""
+    file_system, location = _open(spark, folder)
+    file_system.delete(location, True)
+
+
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

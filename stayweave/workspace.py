@@ -9,6 +9,8 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from stayweave.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -39,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def discard_run_folder(spark: SparkSession) -> None:
+    """Delete this application's scratch data, once nothing that was computed from it is needed."""
+    folder = _run_folders.pop(spark.sparkContext, None)
+    if folder:
+        folders.remove_own(spark, folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

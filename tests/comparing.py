@@ -57,7 +57,7 @@ def _rows_of(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding cannot change which rows are compared."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
