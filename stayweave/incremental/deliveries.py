@@ -64,17 +64,18 @@ class CleanedFolder:
         bookings = repair_dates(table.read().drop(DELIVERY))
         # The columns of cleaned bookings do not depend on which hotels are invalid.
         schema = clean(bookings, listings, invalid=listings).schema
-        if reflected != latest:
-            self._mark(latest, "began")
-            patched = reflected is not None and reflected < latest and self._patch(
-                read_by_year(self.spark, self.path, schema),
-                materialize(_hotels_changed_after(table, reflected)),
-                bookings,
-                listings,
-            )
-            if not patched:
-                write_by_year(_clean(bookings, listings), self.path)
-            self._mark(latest, "finished")
+        if reflected == latest:
+            return read_by_year(self.spark, self.path, schema)
+
+        self._mark(latest, "began")
+        patched = False
+        if reflected is not None and reflected < latest:
+            changed = materialize(_hotels_changed_after(table, reflected))
+            current = read_by_year(self.spark, self.path, schema)
+            patched = self._patch(current, changed, bookings, listings)
+        if not patched:
+            write_by_year(_clean(bookings, listings), self.path)
+        self._mark(latest, "finished")
         return read_by_year(self.spark, self.path, schema)
 
     def _patch(
@@ -84,15 +85,18 @@ class CleanedFolder:
 
         Returns false, having changed nothing, if so much is stale that starting over is cheaper.
         """
-        marked = lookup(current, hotels.withColumn("stale", F.lit(True)), "hotel_id", "left")
-        years = marked.groupBy("year").agg(F.count("*").alias("rows"), F.count("stale").alias("stale"))
-        before = years.collect()
-        if sum(row.stale for row in before) > self.patch_up_to * sum(row.rows for row in before):
+        years = (
+            lookup(current, hotels.withColumn("stale", F.lit(True)), "hotel_id", "left")
+            .groupBy("year")
+            .agg(F.count("*").alias("rows"), F.count("stale").alias("stale"))
+            .collect()
+        )
+        if sum(row.stale for row in years) > self.patch_up_to * sum(row.rows for row in years):
             return False
         fresh = materialize(_clean(lookup(bookings, hotels, "hotel_id", "semi"), listings))
         fresh_years = {row.year for row in fresh.select("year").distinct().collect()}
-        touched = fresh_years | {row.year for row in before if row.stale}
-        emptied = {row.year for row in before if row.stale == row.rows} - fresh_years
+        touched = fresh_years | {row.year for row in years if row.stale}
+        emptied = {row.year for row in years if row.stale == row.rows} - fresh_years
         kept = exclude_hotels(current.where(F.col("year").isin(*touched)), hotels)
         replace_years(kept.unionByName(fresh), self.path, sorted(emptied))
         return True

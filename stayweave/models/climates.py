@@ -44,7 +44,9 @@ def cluster_climates(daily: DataFrame, climates: int = 6) -> DataFrame:
         step = _refine(profiles, step.centres, climates)
     by_warmth = step.centres[np.argsort(step.centres.mean(axis=1), kind="stable")]
     return profiles.select(
-        "geohash", snap_to_zero(F.col("mean_c")).alias("mean_c"), _nearest(by_warmth)["cluster"].alias("cluster")
+        "geohash",
+        snap_to_zero(F.col("mean_c")).alias("mean_c"),
+        _nearest(by_warmth)["cluster"].alias("cluster"),
     )
 
 

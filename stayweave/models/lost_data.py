@@ -3,13 +3,13 @@
 A run of days without check-ins has one of three causes. It is chance, which is likely where the
 hotel is quiet or rarely takes guests on those weekdays; an outage of the feed, which is short; or
 a closed season, which is long. Each hotel's own rhythm gives the odds of chance. How common
-outages and closures are, and how long they last, is learned from all hotels together.
+outages and closures are is learned from all hotels together.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -40,17 +40,14 @@ class Cause:
         scale = math.log(self.rate / (self.spread * math.sqrt(2 * math.pi)))
         return scale - log_days - deviation * deviation / 2
 
-    def refitted(self, log_days: np.ndarray, weights: np.ndarray, check_in_days: float) -> Cause:
-        """Fit the cause to weighted gaps, with this one counting as five gaps of prior evidence."""
-        prior, total = 5, weights.sum()
-        mean = (weights @ log_days + prior * self.log_days) / (total + prior)
-        variance = (weights @ (log_days - mean) ** 2 + prior * self.spread**2) / (total + prior)
-        rate = (total + 1) / (check_in_days + 1 / self.rate)
-        return Cause(float(rate), float(mean), math.sqrt(variance))
+    def with_rate_of(self, gaps: np.ndarray, occasions: float) -> Cause:
+        """Learn the rate from the `gaps` put down to this cause; its own rate is the prior."""
+        return replace(self, rate=float((gaps.sum() + 1) / (occasions + 1 / self.rate)))
 
 
+# The rates are starting points. The lengths stay as given, for they are what tells the two apart.
 _USUAL_OUTAGE = Cause(rate=0.002, log_days=math.log(7), spread=0.8)
-_USUAL_CLOSURE = Cause(rate=0.005, log_days=math.log(150), spread=0.7)
+_USUAL_CLOSURE = Cause(rate=0.005, log_days=math.log(120), spread=0.7)
 
 
 def score_hotels(bookings: DataFrame) -> DataFrame:
@@ -66,6 +63,7 @@ def score_hotels(bookings: DataFrame) -> DataFrame:
     otherwise = F.exp(closure.log_likelihood(log_days)) + F.exp("log_chance")
     p_outage = F.col("p_outage")
     likeliest = F.when(p_outage > 0, F.struct(p_outage, "srch_ci"))
+    in_band = SUSPICIOUS.contains(F.col("empty_days") + 1)
     return (
         days.withColumn("p_outage", F.coalesce(as_outage / (as_outage + otherwise), F.lit(0.0)))
         .groupBy("hotel_id")
@@ -76,41 +74,42 @@ def score_hotels(bookings: DataFrame) -> DataFrame:
             F.max_by("empty_days", likeliest).alias("gap_days"),
             F.sum(p_outage * F.coalesce("expected", F.lit(0.0))).alias("lost_bookings"),
             (1 - F.product(1 - p_outage)).alias("score"),
-            (F.count_if(SUSPICIOUS.contains(F.col("empty_days") + 1)) > 0).alias("breaks_fixed_band"),
+            (F.count_if(in_band) > 0).alias("breaks_fixed_band"),
         )
     )
 
 
+def _add_clock(days: DataFrame) -> DataFrame:
+    """Add when each day `opens` and `closes`, in weeks on the hotel's own clock.
+
+    The clock runs as fast as the hotel takes guests on each weekday, so a weekday on which it is
+    always shut takes next to no time. One booking of credit keeps the clock from standing still.
+    """
+    day = F.unix_date("srch_ci")
+    week, weekday = F.floor(day / 7), F.pmod(day, F.lit(7))
+    hotel = Window.partitionBy("hotel_id")
+    earlier_weekdays = [
+        F.sum(F.when(weekday < number, F.col("bookings")).otherwise(0)).over(hotel) + number
+        for number in range(8)
+    ]
+    return days.withColumn("marks", F.array(*earlier_weekdays)).withColumns(
+        {
+            "opens": week + F.get("marks", weekday) / F.get("marks", 7),
+            "closes": week + F.get("marks", weekday + 1) / F.get("marks", 7),
+        }
+    )
+
+
 def _describe_gaps(bookings: DataFrame) -> DataFrame:
     """Per hotel and check-in day: the `empty_days` before it and how well chance explains them.
 
-    Time is measured on a `clock` that runs as fast as the hotel takes guests on each weekday.
     Having seen `n` bookings in a time `t`, a further time `x` stays empty with probability
     `(t / (t + x)) ** n`. Every window holds at most one row per calendar day.
     """
-    day = F.unix_date("srch_ci")
-    weekday = F.pmod(day, F.lit(7))
-    hotel = Window.partitionBy("hotel_id")
-    by_day = hotel.orderBy(day)
-    # One booking of credit per weekday keeps the clock from standing still.
-    week_share = {
-        f"until_{last}": (F.sum(F.when(weekday <= last, F.col("bookings")).otherwise(0)).over(hotel) + last + 1)
-        / (F.sum("bookings").over(hotel) + 7)
-        for last in range(7)
-    }
-    marks = F.array(F.lit(0.0), *week_share)
-    clocked = (
-        check_in_days(bookings.dropna(subset=["hotel_id", "srch_ci"]))
-        .withColumns(week_share)
-        .withColumns(
-            {
-                "opens": F.floor(day / 7) + F.get(marks, weekday),
-                "closes": F.floor(day / 7) + F.get(marks, weekday + 1),
-            }
-        )
-    )
+    by_day = Window.partitionBy("hotel_id").orderBy(F.unix_date("srch_ci"))
     before, after = by_day.rangeBetween(-_CONTEXT_DAYS, 0), by_day.rangeBetween(0, _CONTEXT_DAYS)
-    context = clocked.withColumns(
+    days = _add_clock(check_in_days(bookings.dropna(subset=["hotel_id", "srch_ci"])))
+    context = days.withColumns(
         {
             "seen_before": F.sum("bookings").over(before),
             "time_before": F.col("closes") - F.min("opens").over(before),
@@ -125,19 +124,19 @@ def _describe_gaps(bookings: DataFrame) -> DataFrame:
     def stays_empty(until: str) -> Column:
         return F.pow(time / (time + F.col(until) - last_closed), seen)
 
-    chance = F.greatest(stays_empty("opens") - stays_empty("closes"), F.exp(F.lit(_LEAST_LOG_CHANCE)))
+    chance = stays_empty("opens") - stays_empty("closes")
     return context.select(
         "hotel_id",
         "srch_ci",
         "bookings",
         (F.col("idle_days") - 1).alias("empty_days"),
-        F.log(chance).alias("log_chance"),
+        F.greatest(F.log(chance), F.lit(_LEAST_LOG_CHANCE)).alias("log_chance"),
         (seen / time * (F.col("opens") - last_closed)).alias("expected"),
     )
 
 
 def _fit_causes(days: DataFrame) -> tuple[Cause, Cause]:
-    """Fit outages and closures by expectation-maximisation, on a histogram of bounded size."""
+    """Fit both rates by expectation-maximisation, on a histogram of bounded size."""
     histogram = (
         days.where(F.col("empty_days").isNotNull())
         .groupBy(F.least("empty_days", F.lit(_LONGEST_GAP)), F.rint("log_chance"))
@@ -147,12 +146,11 @@ def _fit_causes(days: DataFrame) -> tuple[Cause, Cause]:
     empty_days, log_chance, counts = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
     is_gap = empty_days > 0
     log_days, chance = np.log(empty_days[is_gap]), np.exp(log_chance[is_gap])
-    usual = causes = (_USUAL_OUTAGE, _USUAL_CLOSURE)
+    outage, closure, occasions = _USUAL_OUTAGE, _USUAL_CLOSURE, counts.sum()
     for _ in range(_FITTING_STEPS):
-        likelihoods = [np.exp(cause.log_likelihood(log_days)) for cause in causes]
-        gaps_per_likelihood = counts[is_gap] / (sum(likelihoods) + chance)
-        causes = tuple(
-            start.refitted(log_days, likelihood * gaps_per_likelihood, counts.sum())
-            for start, likelihood in zip(usual, likelihoods)
-        )
-    return causes
+        as_outage = np.exp(outage.log_likelihood(log_days))
+        as_closure = np.exp(closure.log_likelihood(log_days))
+        scale = counts[is_gap] / (as_outage + as_closure + chance)
+        outage = _USUAL_OUTAGE.with_rate_of(as_outage * scale, occasions)
+        closure = _USUAL_CLOSURE.with_rate_of(as_closure * scale, occasions)
+    return outage, closure

@@ -68,8 +68,11 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
         .select("user_id", _lane().alias("lane"), "hotel_id", "score")
         .repartition("user_id", "lane")
         .groupBy("user_id", "lane", "hotel_id")
-        # Rounding keeps the order of equal scores independent of how they were summed.
-        .agg(F.rint(F.sum("score") * 1e12).alias("score"), F.count_if(F.isnull("score")).alias("own"))
+        .agg(
+            # Rounding keeps the order of equal scores independent of how they were summed.
+            F.rint(F.sum("score") * 1e12).alias("score"),
+            F.count_if(F.isnull("score")).alias("own"),
+        )
         .where(F.col("own") == 0)
     )
     ranked = _best(_best(scored, count, "user_id", "lane"), count, "user_id")
@@ -107,7 +110,10 @@ def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
     all_demand, all_past = chunked.agg(F.sum("demand"), F.sum("past")).first()
     share = F.col("demand") / (all_demand or 1)
     return order.add_position(chunked, "place").select(
-        "hotel_id", "place", share.alias("share"), (share * (all_past or 1) / F.col("past")).alias("trend")
+        "hotel_id",
+        "place",
+        share.alias("share"),
+        (share * (all_past or 1) / F.col("past")).alias("trend"),
     )
 
 

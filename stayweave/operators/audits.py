@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.functions.dates import year_label
-from stayweave.functions.geo import WEATHER_GRID
+from stayweave.functions.dates import parse_date, year_label
+from stayweave.functions.geo import WEATHER_GRID, is_usable_point
+from stayweave.functions.numbers import is_finite
+from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand, check_in_days
 from stayweave.operators.hotels import add_coordinates
 from stayweave.operators.joins import lookup
+from stayweave.operators.messages import MESSAGE_ORDER
+from stayweave.operators.ordering import ChunkedOrder
+from stayweave.operators.projection import with_columns_once
 from stayweave.operators.temperatures import (
     FREEZING_C,
     hotel_climate,
@@ -23,6 +28,9 @@ from stayweave.workspace import materialize
 # Two feeds agree on a day if their means lie at most this far apart.
 FEED_TOLERANCE_C = 1e-6
 
+# A little beyond the coldest and the hottest daily means ever measured.
+PLAUSIBLE_C = (-90.0, 55.0)
+
 
 def account_for_cleaning(
     bookings: DataFrame, listings: DataFrame, band: IdleBand = SUSPICIOUS
@@ -153,6 +161,83 @@ def compare_weather_feeds(files: DataFrame, messages: DataFrame) -> DataFrame:
     return name_cells(disagreeing).select("geohash", "wthr_date", "files_c", "topic_c", "status")
 
 
+def reused_ids(bookings: DataFrame) -> DataFrame:
+    """The ids that stand for more than one stay. Exact repeats of a stay do not count."""
+    stays = (
+        bookings.where(F.col("id").isNotNull())
+        .groupBy("id", "hotel_id", "srch_ci", "srch_co")
+        .count()
+    )
+    nights = F.when(has_nights(), stay_nights())
+    return (
+        stays.groupBy("id")
+        .agg(
+            F.sum("count").alias("booking_rows"),
+            F.count("*").alias("stays"),
+            F.coalesce(F.min("hotel_id") != F.max("hotel_id"), F.lit(False)).alias("spans_hotels"),
+            F.min(nights).alias("fewest_nights"),
+            F.max(nights).alias("most_nights"),
+        )
+        .where(F.col("stays") > 1)
+    )
+
+
+def partition_health(decoded: DataFrame) -> DataFrame:
+    """Per topic partition: its records, the offsets missing among them, and its faulty records.
+
+    A record is `backdated` if it has an earlier time than the record before it. A topic has few
+    partitions, so their records are put in order by chunks and not by one window each.
+    """
+    partition = ["topic", "msg_partition"]
+    order = ChunkedOrder(partition, ["msg_offset"])
+    records = order.cut(materialize(decoded.select("topic", *MESSAGE_ORDER, "well_formed")))
+    span = F.max("msg_offset") - F.min("msg_offset") + 1
+    return (
+        order.add_previous(records, F.col("msg_time"), "time_before")
+        .groupBy(*partition)
+        .agg(
+            F.count("*").alias("records"),
+            (span - F.count("*")).alias("missing_offsets"),
+            F.count_if(F.col("msg_time") < F.col("time_before")).alias("backdated"),
+            F.count_if(~F.col("well_formed")).alias("malformed"),
+        )
+    )
+
+
+def site_health(readings: DataFrame) -> DataFrame:
+    """Per measuring site: the days it covers and misses, its spikes, and how long it was stuck.
+
+    `longest_flat_days` is the most consecutive days on which it reported just one value.
+    """
+    site, celsius = ["lat", "lng"], F.col("avg_tmpr_c")
+    measured = readings.where(is_usable_point(F.col("lat"), F.col("lng")) & is_finite(celsius))
+    days = (
+        with_columns_once(measured, {"date": parse_date(F.col("wthr_date"))})
+        .where(F.col("date").isNotNull())
+        .groupBy(*site, "date")
+        .agg(
+            F.when(F.min(celsius) == F.max(celsius), F.min(celsius)).alias("only_value"),
+            F.count_if(~celsius.between(*PLAUSIBLE_C)).alias("spikes"),
+        )
+    )
+    by_day = Window.partitionBy(*site).orderBy("date")
+    as_before = F.lag(F.struct(F.date_add("date", 1), "only_value")).over(by_day)
+    run_start = F.when(~as_before.eqNullSafe(F.struct("date", "only_value")), F.col("date"))
+    run_days = F.datediff("date", F.max("run_start").over(by_day)) + 1
+    return (
+        days.withColumn("run_start", run_start)
+        .withColumn("flat_days", F.when(F.isnotnull("only_value"), run_days).otherwise(0))
+        .groupBy(*site)
+        .agg(
+            F.min("date").alias("first_day"),
+            F.max("date").alias("last_day"),
+            (F.datediff(F.max("date"), F.min("date")) + 1 - F.count("*")).alias("missing_days"),
+            F.sum("spikes").alias("spikes"),
+            F.max("flat_days").alias("longest_flat_days"),
+        )
+    )
+
+
 def double_submissions(bookings: DataFrame) -> DataFrame:
     """The stays that one guest booked under two or more ids."""
     stay = ["user_id", "hotel_id", "srch_ci", "srch_co"]

@@ -43,7 +43,7 @@ def add_idle_days(bookings: DataFrame) -> DataFrame:
     """
     check_in = F.col("srch_ci")
     # The remaining columns break ties, so that a retried task picks the same leaders.
-    others = [name for name, data_type in bookings.dtypes if name != "id" and "map<" not in data_type]
+    others = [name for name, kind in bookings.dtypes if name != "id" and "map<" not in kind]
     order = [F.asc_nulls_last(f"`{name}`") for name in ("id", *others)]
     in_lane = Window.partitionBy("hotel_id", check_in, "_lane").orderBy(*order)
     follows = (F.row_number().over(in_lane) > 1) | check_in.isNull()
@@ -98,6 +98,27 @@ def exclude_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
     return lookup(rows, hotels.select("hotel_id"), "hotel_id", "anti")
 
 
+def seasons(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
+    """Cut each hotel's check-ins into seasons wherever a gap is too long for the band.
+
+    `gaps` counts the suspicious gaps inside a season, which shows how much of an invalid hotel's
+    history is really in doubt.
+    """
+    idle_days = F.col("idle_days")
+    by_day = Window.partitionBy("hotel_id").orderBy("srch_ci")
+    return (
+        check_in_days(bookings.dropna(subset=["hotel_id", "srch_ci"]))
+        .withColumn("season", F.count_if(idle_days > band.longest).over(by_day).cast("int") + 1)
+        .groupBy("hotel_id", "season")
+        .agg(
+            F.min("srch_ci").alias("first_ci"),
+            F.max("srch_ci").alias("last_ci"),
+            F.sum("bookings").alias("bookings"),
+            F.count_if(band.contains(idle_days)).alias("gaps"),
+        )
+    )
+
+
 def band_sensitivity(bookings: DataFrame, widest: IdleBand = IdleBand(shortest=2)) -> DataFrame:
     """For each `min_gap` in `widest`, the hotels and bookings that a band from it on removes."""
     by_largest_gap = (

@@ -124,7 +124,8 @@ def _converge(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
     while scale is not None:
         start = scores.withColumn("score", F.col("score") * scale)
         scores = advance(start, _STEPS_PER_BLOCK)
-        compared = scores.join(start.selectExpr("node", "score AS start"), "node").join(nearby, "node")
+        started = start.selectExpr("node", "score AS start")
+        compared = scores.join(started, "node").join(nearby, "node")
         error = F.expr("max(abs(score - start) / score) * (max(score / nearby) - 1)")
         error_left, scale = compared.agg(error, balance).first()
         if error_left <= tolerance / 2:

@@ -94,7 +94,8 @@ def hotel_moves(bookings: DataFrame) -> DataFrame:
     in_guest = Window.partitionBy("user_id", F.when(inner, F.col("srch_ci")))
     previous = F.lag("hotel_id").over(in_guest.orderBy("srch_ci", "hotel_id"))
     return (
-        ordered.select(F.coalesce("before", previous).alias("source"), F.col("hotel_id").alias("target"))
+        ordered.withColumn("source", F.coalesce("before", previous))
+        .withColumnRenamed("hotel_id", "target")
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -21,9 +21,10 @@ def lookup(
     matches nothing unless `match_nulls` is set.
 
     Spark broadcasts a side whose size permits it, and otherwise splits the partitions of hot keys
-    over many tasks. But it splits only if both sides are shuffled for this join alone, which they
-    are not when a neighbouring step groups by the same key. Null-safe equality is planned on
-    derived keys, so it never shares a shuffle with such a step and can always be split.
+    over many tasks. But it splits only a join that has both of its shuffles to itself, which a
+    plain join has not when a neighbouring step groups or joins by the same key. Two things keep
+    the shuffles apart here: null-safe equality is planned on derived keys, and the keys that come
+    out are copies, whose partitioning Spark does not know.
     """
     names = [on] if isinstance(on, str) else list(on)
     table_names = [on[name] for name in names] if isinstance(on, Mapping) else names
@@ -32,7 +33,8 @@ def lookup(
     if not match_nulls:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     same_key = F.expr(" AND ".join(f"`{name}` <=> {key}" for name, key in zip(names, keys)))
-    return rows.join(table, same_key, how).drop(*keys)
+    copies = {name: F.expr(f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END") for name in names}
+    return rows.join(table, same_key, how).drop(*keys).withColumns(copies)
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:

@@ -104,7 +104,8 @@ def _heavy_pairs(heavy: DataFrame, min_jaccard: float, needed: float, min_guests
         "left", F.row_number().over(from_the_end)
     )
     as_smaller = ranked.where(left >= size * (2 * needed))
-    as_larger = ranked.where(left >= F.greatest(size + min_guests, size * (1 + min_jaccard)) * needed)
+    least_sum = F.greatest(size + min_guests, size * (1 + min_jaccard))
+    as_larger = ranked.where(left >= least_sum * needed)
     return _pairs(as_smaller, as_larger, min_jaccard)
 
 

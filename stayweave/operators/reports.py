@@ -99,6 +99,25 @@ def lead_times(bookings: DataFrame) -> DataFrame:
     )
 
 
+def booking_pace(bookings: DataFrame, weeks: int = 26) -> DataFrame:
+    """Per check-in month, the stays and nights booked at least 0 to `weeks` weeks before arrival.
+
+    `share` is the part of the month's final nights that this makes up.
+    """
+    lead = F.datediff("srch_ci", utc_date(F.col("booked_at")))
+    weeks_ahead = F.least(F.greatest(F.floor(lead / 7), F.lit(0)), F.lit(weeks)).cast("int")
+    final_nights = F.max("nights").over(Window.partitionBy("month"))
+    return (
+        bookings.where(F.col("booked_at").isNotNull() & has_nights())
+        .groupBy(month_start(F.col("srch_ci")).alias("month"), weeks_ahead.alias("earliest"))
+        .agg(F.count("*").alias("bookings"), F.sum(stay_nights()).alias("nights"))
+        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(0), "earliest")))
+        .groupBy("month", "weeks_ahead")
+        .agg(F.sum("bookings").alias("bookings"), F.sum("nights").alias("nights"))
+        .withColumn("share", F.col("nights") / final_nights)
+    )
+
+
 def busiest_names(bookings: DataFrame, hotels: DataFrame, share: float = 0.002) -> DataFrame:
     """The hotel names that hold at least `share` of the bookings of named hotels.
 

@@ -97,7 +97,9 @@ def spread_to_neighbours(daily: DataFrame, steps: int = 8) -> DataFrame:
             )
         )
     named = name_cells(cells).where(F.col("geohash").isNotNull())
-    return named.select("geohash", "round_no", snap_to_zero(F.col("avg_tmpr_c")).alias("avg_tmpr_c"))
+    return named.select(
+        "geohash", "round_no", snap_to_zero(F.col("avg_tmpr_c")).alias("avg_tmpr_c")
+    )
 
 
 def _by_day() -> WindowSpec:

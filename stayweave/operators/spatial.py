@@ -3,7 +3,7 @@
 Points are placed in three dimensions, so that the poles and the date line need no special care,
 and sorted into cubes. The bounding boxes of two cubes often settle whether their points can be
 near enough. Where they do not, sparse cubes are compared point by point and crowded ones are
-halved and looked at again.
+cut up and looked at again.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _AXES = ("x", "y", "z")
 # A cube with at most this many different points is compared point by point.
 _SPARSE_POINTS = 64
 
-# A millimetre: more than any rounding error here, and the side below which cubes are not halved.
+# A millimetre: more than any rounding error here, and the side below which cubes are not cut.
 _SLACK_KM = 1e-6
 
 
@@ -46,8 +46,8 @@ def nearest_within(
 
     candidates = []
     while True:
-        side /= 2
-        cubes = _summarise_cubes(places, side).withColumn(
+        side /= 4
+        cubes = _summarise_cubes(places, side, cuts=2).withColumn(
             "crowded", (F.col("points") > sparse_points) & F.lit(side > _SLACK_KM)
         )
         point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
@@ -132,7 +132,7 @@ def _compare_cubes(
     parents: DataFrame, places: DataFrame, side: float, reach: float, sparse_points: int
 ) -> DataFrame:
     """Pair the cubes inside pairs of parents, dropping those whose boxes lie too far apart."""
-    cubes = materialize(_summarise_cubes(places, side, F.min("node").alias("node")))
+    cubes = materialize(_summarise_cubes(places, side, F.min("node").alias("node"), cuts=1))
     pairs = parents
     for end in ("a", "b"):
         pairs = lookup(pairs, _with_suffix(cubes, end), f"parent_{end}")
@@ -171,11 +171,14 @@ def _locate(points: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_cubes(places: DataFrame, side: float, *extra: Column) -> DataFrame:
-    """Per occupied `cube`: its `points`, their bounding box, and the `parent` of twice its side."""
+def _summarise_cubes(places: DataFrame, side: float, *extra: Column, cuts: int) -> DataFrame:
+    """Per occupied `cube`: its `points`, their bounding box, and its `parent`.
+
+    The parent is the cube that gives this one if its side is halved `cuts` times.
+    """
     low = [F.min(axis).alias(f"low_{axis}") for axis in _AXES]
     high = [F.max(axis).alias(f"high_{axis}") for axis in _AXES]
-    parent = F.struct(*(F.shiftright(f"cube.{axis}", 1).alias(axis) for axis in _AXES))
+    parent = F.struct(*(F.shiftright(f"cube.{axis}", cuts).alias(axis) for axis in _AXES))
     return (
         places.groupBy(_cube(side).alias("cube"))
         .agg(F.count("*").alias("points"), *low, *high, *extra)

@@ -13,6 +13,7 @@ from stayweave.functions.stays import STAY_TYPES, count_column, has_children
 from stayweave.operators.bookings import flag_children
 from stayweave.operators.joins import lookup
 from stayweave.operators.temperatures import (
+    FREEZING_C,
     attach_cell_climate,
     attach_night_weather,
     stays_in_climate,
@@ -68,47 +69,32 @@ def stay_report(name_counts: DataFrame) -> DataFrame:
 
 
 def warm_stay_counts(bookings: DataFrame, listings: DataFrame, climate: DataFrame) -> DataFrame:
-    """Count the stays in places that average above freezing, per hotel `Name`.
+    """Count the stays in places that average above freezing, per hotel `Name`."""
+    stays = stays_in_climate(bookings, listings, climate)
+    return counts_by_name(_count_warm(stays, bookings, "hotel_id"), listings)
 
-    Warmth and type are decided per id, and then hold for every row of that id. Nearly all ids
-    belong to one hotel, so they are counted in the same pass that judges them. Only the few ids
-    that span hotels are joined back to the bookings.
-    """
-    lone_hotel = F.when(F.min("hotel_id") == F.max("hotel_id"), F.min("hotel_id"))
-    about_rows = [
-        lone_hotel.alias("hotel_id"),
-        F.count("*").alias("rows"),
-        F.bool_or(has_children()).alias("with_children"),
-    ]
-    warm = warm_ids(stays_in_climate(bookings, listings, climate), extra=about_rows)
-    spans_hotels = F.col("hotel_id").isNull()
-    tally = materialize(
-        warm.groupBy("hotel_id", F.when(spans_hotels, F.col("id")).alias("id"), "stayType").agg(
-            F.sum("rows").alias("rows"), _any_children()
-        )
-    )
-    settled = count_stay_types(tally.where(~spans_hotels), "hotel_id", F.col("rows"))
-    shared = _count_rows_of(tally.where(spans_hotels), bookings, "hotel_id")
-    return counts_by_name(settled.unionByName(shared), listings)
 
+def warm_pair_counts(pairs: DataFrame, climate: DataFrame) -> DataFrame:
+    """The same counts from bookings that already carry their hotel's `Name` and `Geohash`."""
+    stays = weigh_by_nights(attach_cell_climate(pairs, materialize(climate)))
+    return _count_warm(stays, pairs, "Name")
 
-def paired_stay_statistics(pairs: DataFrame, climate: DataFrame) -> DataFrame:
-    """The report on warm stays from bookings that already carry their hotel's `Name` and `Geohash`."""
-    warm = warm_ids(weigh_by_nights(attach_cell_climate(pairs, climate)))
-    return stay_report(_count_rows_of(warm, pairs, "Name"))
 
-
-def night_weather_statistics(
-    bookings: DataFrame, listings: DataFrame, series: DataFrame
-) -> DataFrame:
-    """The report on warm stays with each id judged by the weather of its own nights."""
-    cells = listings.groupBy("hotel_id", "Geohash").agg(F.count("*").alias("listings"))
+def warm_night_counts(bookings: DataFrame, listings: DataFrame, series: DataFrame) -> DataFrame:
+    """The same counts with each id judged by the weather of its own nights."""
+    # A booking meets each cell that its hotel was listed in, but is counted with only one.
+    first_cell = F.row_number().over(Window.partitionBy("hotel_id").orderBy("Geohash")) == 1
+    cells = (
+        listings.groupBy("hotel_id", "Geohash")
+        .agg(F.count("*").alias("listings"))
+        .withColumn("first_cell", first_cell)
+    )
     stays = attach_night_weather(lookup(bookings, cells, "hotel_id"), series).withColumns(
         {name: F.col(name) * F.col("listings") for name in ("sum_c", "count_c")}
     )
     # A few nights can cancel out exactly, and rounding must not make that count as warm.
-    warm = warm_ids(stays, above_c=ROUNDING_NOISE)
-    return stay_report(counts_by_name(_count_rows_of(warm, bookings, "hotel_id"), listings))
+    counts = _count_warm(stays, bookings, "hotel_id", ROUNDING_NOISE, F.col("first_cell"))
+    return counts_by_name(counts, listings)
 
 
 def stay_type_shares(stays: DataFrame) -> DataFrame:
@@ -130,9 +116,35 @@ def stay_type_shares(stays: DataFrame) -> DataFrame:
     )
 
 
-def _count_rows_of(typed_ids: DataFrame, bookings: DataFrame, key: str) -> DataFrame:
-    typed = lookup(flag_children(bookings), typed_ids.select("id", "stayType"), "id")
-    return count_stay_types(typed, key)
+def _count_warm(
+    stays: DataFrame,
+    bookings: DataFrame,
+    key: str,
+    above_c: float = FREEZING_C,
+    is_booking: Column | None = None,
+) -> DataFrame:
+    """Count, per `key`, the `bookings` whose id is warm according to `stays`.
+
+    Warmth and type are decided per id, and then hold for every row of that id. Nearly all ids
+    have a single `key`, so they are counted in the same pass that judges them. Only the few that
+    have several are joined back to the bookings.
+    """
+    counted = F.isnotnull(key) if is_booking is None else F.isnotnull(key) & is_booking
+    about_rows = [
+        F.when(F.min(key) == F.max(key), F.min(key)).alias(key),
+        F.count_if(counted).alias("rows"),
+        F.bool_or(counted & has_children()).alias("with_children"),
+    ]
+    has_several = F.isnull(key)
+    tally = materialize(
+        warm_ids(stays, above_c, about_rows)
+        .groupBy(key, F.when(has_several, F.col("id")).alias("id"), "stayType")
+        .agg(F.sum("rows").alias("rows"), _any_children())
+    )
+    shared = lookup(flag_children(bookings), tally.select("id", "stayType"), "id")
+    rows = tally.where(~has_several).select(key, "stayType", "with_children", "rows")
+    shared_rows = shared.select(key, "stayType", "with_children", F.lit(1))
+    return count_stay_types(rows.union(shared_rows), key, F.col("rows"))
 
 
 def _any_children() -> Column:

@@ -58,7 +58,8 @@ def stay_mix_by_band(
             F.sum(stay_nights()).alias("nights"),
         )
     )
-    band = (F.floor(F.col("avg_tmpr_c") / band_width_c) * band_width_c).try_cast("int")
+    band_number = F.floor(F.col("avg_tmpr_c") / band_width_c).try_cast("int")
+    band = F.try_multiply(band_number, F.lit(band_width_c))
     bands = daily.select("geohash", "wthr_date", band.alias("band_c"))
     return (
         lookup(arrivals, bands, {"Geohash": "geohash", "srch_ci": "wthr_date"}, "left")

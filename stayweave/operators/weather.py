@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.dates import parse_date
-from stayweave.functions.geo import WEATHER_GRID, Grid
+from stayweave.functions.geo import WEATHER_GRID, Grid, is_usable_point
 from stayweave.functions.numbers import finite, is_finite
 from stayweave.operators.projection import with_columns_once
 
@@ -70,6 +70,13 @@ def usable_readings(readings: DataFrame, grid: Grid = WEATHER_GRID) -> DataFrame
     )
 
 
+def measuring_sites(readings: DataFrame) -> DataFrame:
+    """The `lat` and `lng` of the readings that have a temperature and lie on the usual map."""
+    lat, lng = F.col("lat"), F.col("lng")
+    on_map = is_usable_point(lat, lng) & lng.between(-180, 180)
+    return readings.where(on_map & is_finite(F.col("avg_tmpr_c"))).select(lat, lng)
+
+
 def daily_temperatures(readings: DataFrame) -> DataFrame:
     """The mean `avg_tmpr_c` per `cell` and calendar date, with the cell's `geohash`."""
     days = usable_readings(readings).groupBy("cell", "wthr_date")

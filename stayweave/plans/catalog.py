@@ -50,4 +50,6 @@ PLANS: dict[str, Plan] = {
 def sql_for(plan: Plan) -> str | None:
     """The constant with the plan's name in the `*_sql` module beside it, if there is one."""
     module = f"{plan.__module__}_sql"
-    return getattr(import_module(module), plan.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), plan.__name__.upper(), None)

@@ -34,7 +34,8 @@ def usable(lat: str, lng: str) -> str:
 
 
 def cell_column(lng: str) -> str:
-    return f"((TRY_CAST(floor(({lng} % 360) / 0.3515625::DOUBLE) AS SMALLINT)::BIGINT + 1536) % 1024)"
+    steps = f"TRY_CAST(floor(({lng} % 360) / 0.3515625::DOUBLE) AS SMALLINT)::BIGINT"
+    return f"(({steps} + 1536) % 1024)"
 
 
 def cell_row(lat: str) -> str:
@@ -60,6 +61,20 @@ def distance_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> str:
           * pow(sin(radians({lng_b} - {lng_a}) / 2), 2))))"""
 
 
+def nearest_site_of(table: str, key: str) -> str:
+    """The table `nearest`, for the rows of `table` with a site within 50 km. Needs `readings`."""
+    return f"""
+sites AS (
+    SELECT DISTINCT lat AS site_lat, lng AS site_lng, geohash AS site_cell FROM readings
+    WHERE geohash IS NOT NULL AND lng BETWEEN -180 AND 180 AND celsius IS NOT NULL),
+nearest AS (
+    SELECT {key}, sites.*, {distance_km("lat", "lng", "site_lat", "site_lng")} AS distance_km
+    FROM (SELECT * FROM {table} WHERE {usable("lat", "lng")}), sites
+    WHERE distance_km <= 50
+    QUALIFY row_number() OVER (
+        PARTITION BY {key} ORDER BY round(distance_km, 9), site_lat, site_lng) = 1)"""
+
+
 def stay_type_of(nights: str) -> str:
     return f"""CASE WHEN {nights} = 1 THEN 'short_stay'
         WHEN {nights} BETWEEN 2 AND 6 THEN 'standard_stay'
@@ -86,7 +101,7 @@ repaired AS (
     FROM swapped)"""
 
 
-def _payloads(table: str) -> str:
+def payloads_of(table: str) -> str:
     return f"""(
     SELECT *, CASE WHEN json_valid(text) THEN
                   CASE WHEN json_type(text) = 'OBJECT' THEN text::JSON END END AS payload
@@ -134,10 +149,12 @@ hotel_records AS (
            payload ->> 'Id' AS raw_id, {_text_fields(*HOTEL_COLUMNS.split(", "))},
            CASE WHEN regexp_full_match(payload ->> 'Id', '\s*[+-]?\d+\s*')
                 THEN TRY_CAST(payload ->> 'Id' AS BIGINT) END AS hotel_id
-    FROM {_payloads("hotel_messages")}),
-listings AS (SELECT * FROM hotel_records WHERE hotel_id IS NOT NULL),
+    FROM {payloads_of("hotel_messages")}),
+listings AS (
+    SELECT *, {decimal_of("Latitude")} AS lat, {decimal_of("Longitude")} AS lng
+    FROM hotel_records WHERE hotel_id IS NOT NULL),
 hotels AS (
-    SELECT *, {decimal_of("Latitude")} AS lat, {decimal_of("Longitude")} AS lng FROM listings
+    SELECT * FROM listings
     QUALIFY row_number() OVER (
         PARTITION BY hotel_id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1)"""
 
@@ -146,7 +163,7 @@ messages AS (
     SELECT msg_partition, msg_offset, {_text_fields("geohash")},
            {_number_fields("lng", "lat", "avg_tmpr_f", "avg_tmpr_c")},
            {_text_fields("wthr_date", "year", "month", "day")}
-    FROM {_payloads("weather_messages")})"""
+    FROM {payloads_of("weather_messages")})"""
 
 # `readings` has all rows of both weather tables, `daily` one per cell and readable date.
 WEATHER = f"""

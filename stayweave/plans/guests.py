@@ -17,6 +17,11 @@ def booking_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     return reports.lead_times(Inputs(spark, source).bookings())
 
 
+def booking_pace(spark: SparkSession, source: Source) -> DataFrame:
+    """How each month filled up: what was on the books so many weeks before arrival."""
+    return reports.booking_pace(Inputs(spark, source).bookings())
+
+
 def overlapping_guest_stays(spark: SparkSession, source: Source) -> DataFrame:
     """Stays during which the same guest is also booked into another hotel."""
     return guests.clashing_stays(Inputs(spark, source).bookings())

@@ -12,6 +12,17 @@ FROM (SELECT channel, {stay_type_of("nights")} AS stayType,
       FROM repaired WHERE booked_at IS NOT NULL AND nights > 0)
 GROUP BY channel, stayType"""
 
+BOOKING_PACE = f"""
+WITH {REPAIRED},
+stays AS (
+    SELECT date_trunc('month', srch_ci)::DATE AS month, srch_ci - booked_at::DATE AS lead,
+           nights AS stayed, sum(nights) OVER (PARTITION BY date_trunc('month', srch_ci)) AS final
+    FROM repaired WHERE booked_at IS NOT NULL AND nights > 0)
+SELECT month, weeks::INTEGER AS weeks_ahead, count(*) AS bookings, sum(stayed)::BIGINT AS nights,
+       sum(stayed) / final AS share
+FROM stays JOIN range(27) choices(weeks) ON weeks = 0 OR lead >= 7 * weeks
+GROUP BY month, weeks, final"""
+
 OVERLAPPING_GUEST_STAYS = f"""
 WITH {REPAIRED},
 stays AS (SELECT DISTINCT user_id, hotel_id, srch_ci, srch_co FROM repaired WHERE nights > 0)

@@ -24,6 +24,11 @@ def hotel_vacant_periods(spark: SparkSession, source: Source) -> DataFrame:
     return occupancy.vacant_periods(Inputs(spark, source).bookings())
 
 
+def hotel_seasons(spark: SparkSession, source: Source) -> DataFrame:
+    """Each hotel's open seasons, with their bookings and the suspicious gaps inside them."""
+    return gaps.seasons(Inputs(spark, source).bookings())
+
+
 def hotel_stay_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Stay types per single hotel and kind of party, with no booking lost to weather or dates."""
     inputs = Inputs(spark, source)

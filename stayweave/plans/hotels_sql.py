@@ -43,6 +43,15 @@ SELECT hotel_id, night + 1 AS vacant_from,
        (vacant_until - vacant_from)::INTEGER AS nights
 FROM occupancy QUALIFY vacant_until > vacant_from"""
 
+HOTEL_SEASONS = f"""
+WITH {REPAIRED}, {IDLE}
+SELECT hotel_id, season, min(srch_ci) AS first_ci, max(srch_ci) AS last_ci, count(*) AS bookings,
+       count(*) FILTER (idle_days BETWEEN 3 AND 29) AS gaps
+FROM (SELECT *, (count(*) FILTER (idle_days IS NULL OR idle_days >= 30) OVER (
+                    PARTITION BY hotel_id ORDER BY srch_ci))::INTEGER AS season
+      FROM idle WHERE hotel_id IS NOT NULL AND srch_ci IS NOT NULL)
+GROUP BY hotel_id, season"""
+
 HOTEL_STAY_MIX = f"""
 WITH {REPAIRED}, {LISTINGS},
 stays AS (

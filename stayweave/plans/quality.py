@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayweave.operators import audits, gaps, validation
 from stayweave.operators.bookings import repair_dates
-from stayweave.operators.messages import HOTEL_PAYLOAD, MESSAGE_ORDER
+from stayweave.operators.messages import HOTEL_PAYLOAD, MESSAGE_ORDER, decode_hotels
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.files import read_weather
 from stayweave.sources.sinks import write_parquet
@@ -93,6 +93,23 @@ def double_submitted_bookings(spark: SparkSession, source: Source) -> DataFrame:
     return audits.double_submissions(Inputs(spark, source).bookings())
 
 
+def reused_booking_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """Ids that stand for several stays, all of which the statistics give one type and warmth."""
+    return audits.reused_ids(Inputs(spark, source).bookings())
+
+
+def topic_partition_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Missing offsets, backdated records and broken payloads per partition of both topics."""
+    inputs = Inputs(spark, source)
+    hotels, weather = decode_hotels(inputs.hotel_records()), inputs.weather_messages()
+    return audits.partition_health(hotels.unionByName(weather, allowMissingColumns=True))
+
+
+def weather_site_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Each site's missing days, impossible values and longest spell of reporting one value."""
+    return audits.site_health(Inputs(spark, source).weather())
+
+
 def idle_band_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """How much the cleaning would remove for each choice of the shortest suspicious gap."""
     return gaps.band_sensitivity(Inputs(spark, source).bookings())

@@ -10,6 +10,7 @@ from stayweave.plans.common_sql import (
     decimal_of,
     finite,
     geohash_of,
+    payloads_of,
     usable,
 )
 from stayweave.plans.statistics_sql import WITH_TEMPERATURES
@@ -114,6 +115,44 @@ FROM repaired
 WHERE id IS NOT NULL AND user_id IS NOT NULL AND hotel_id IS NOT NULL AND nights IS NOT NULL
 GROUP BY user_id, hotel_id, srch_ci, srch_co HAVING distinct_ids >= 2"""
 
+REUSED_BOOKING_IDS = f"""
+WITH {REPAIRED}
+SELECT id, count(*) AS booking_rows, count(DISTINCT (hotel_id, srch_ci, srch_co)) AS stays,
+       count(DISTINCT hotel_id) > 1 AS spans_hotels,
+       min(nights) FILTER (nights > 0) AS fewest_nights,
+       max(nights) FILTER (nights > 0) AS most_nights
+FROM repaired WHERE id IS NOT NULL GROUP BY id HAVING stays > 1"""
+
+TOPIC_PARTITION_HEALTH = f"""
+WITH records AS (
+    SELECT *, lag(msg_time) OVER in_order AS time_before,
+           lag(msg_offset) OVER in_order AS offset_before
+    FROM (FROM {payloads_of("hotel_messages")} UNION ALL FROM {payloads_of("weather_messages")})
+    WINDOW in_order AS (PARTITION BY topic, msg_partition ORDER BY msg_offset))
+SELECT topic, msg_partition, count(*) AS records,
+       coalesce(sum(msg_offset - offset_before - 1), 0)::BIGINT AS missing_offsets,
+       count(*) FILTER (msg_time < time_before) AS backdated,
+       count(*) FILTER (payload IS NULL) AS malformed
+FROM records GROUP BY topic, msg_partition"""
+
+WEATHER_SITE_HEALTH = f"""
+WITH {WEATHER},
+measured AS (
+    SELECT * FROM readings WHERE geohash IS NOT NULL AND date IS NOT NULL AND celsius IS NOT NULL),
+flat AS (
+    SELECT lat, lng, min(celsius) AS value, date - (row_number() OVER (
+        PARTITION BY lat, lng, min(celsius) ORDER BY date))::INTEGER AS run
+    FROM measured GROUP BY lat, lng, date HAVING count(DISTINCT celsius) = 1),
+longest AS (
+    SELECT lat, lng, max(days) AS days
+    FROM (SELECT lat, lng, count(*) AS days FROM flat GROUP BY lat, lng, value, run)
+    GROUP BY lat, lng)
+SELECT lat, lng, min(date) AS first_day, max(date) AS last_day,
+       last_day - first_day + 1 - count(DISTINCT date) AS missing_days,
+       count(*) FILTER (celsius < -90 OR celsius > 55) AS spikes,
+       coalesce(max(days), 0)::INTEGER AS longest_flat_days
+FROM measured LEFT JOIN longest USING (lat, lng) GROUP BY lat, lng"""
+
 IDLE_BAND_SENSITIVITY = f"""
 WITH {REPAIRED}, {IDLE},
 choices AS (SELECT unnest(range(2, 30))::INTEGER AS min_gap),

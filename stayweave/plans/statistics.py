@@ -10,6 +10,7 @@ from stayweave.operators import bookings as prepare
 from stayweave.operators import statistics, temperatures
 from stayweave.operators.hotels import pair_with_listings
 from stayweave.operators.joins import lookup
+from stayweave.operators.sites import borrow_missing_cells
 from stayweave.operators.weather import UNITS, supplied_cell_climate
 from stayweave.plans.cleaning import clean_bookings
 from stayweave.plans.inputs import Inputs, Source
@@ -37,15 +38,25 @@ def stay_statistics_from_topic(spark: SparkSession, source: Source) -> DataFrame
 def cleaned_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Run the cleaning job, then the stay statistics on the folder that it wrote."""
     inputs = Inputs(spark, source)
-    report = statistics.paired_stay_statistics(clean_bookings(spark, source), inputs.climate())
-    return _published(report, inputs.output("cleaned_stay_statistics"))
+    counts = statistics.warm_pair_counts(clean_bookings(spark, source), inputs.climate())
+    return _published(statistics.stay_report(counts), inputs.output("cleaned_stay_statistics"))
 
 
 def stay_statistics_by_night_weather(spark: SparkSession, source: Source) -> DataFrame:
     """The stay statistics with each booking judged by the weather of its own nights."""
     inputs = Inputs(spark, source)
     series = temperatures.cell_series(inputs.daily_temperatures())
-    return statistics.night_weather_statistics(inputs.bookings(), _listings(inputs), series)
+    counts = statistics.warm_night_counts(inputs.bookings(), _listings(inputs), series)
+    return statistics.stay_report(counts)
+
+
+def stay_statistics_with_nearest_site(spark: SparkSession, source: Source) -> DataFrame:
+    """The stay statistics, with hotels whose cell has no weather served by their nearest site."""
+    inputs = Inputs(spark, source)
+    climate = materialize(inputs.climate())
+    published = inputs.listings().select("hotel_id", "Name", "Latitude", "Longitude", "Geohash")
+    listings = materialize(borrow_missing_cells(published, inputs.weather(), climate))
+    return statistics.stay_report(statistics.warm_stay_counts(inputs.bookings(), listings, climate))
 
 
 def export_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +91,8 @@ def warm_stays(spark: SparkSession, source: Source) -> DataFrame:
     """The rows behind the stay statistics: one per warm booking and listing of its hotel."""
     inputs = Inputs(spark, source)
     bookings, listings = inputs.bookings(), _listings(inputs)
-    warm = temperatures.warm_ids(temperatures.stays_in_climate(bookings, listings, inputs.climate()))
+    weighed = temperatures.stays_in_climate(bookings, listings, inputs.climate())
+    warm = temperatures.warm_ids(weighed)
     stays = pair_with_listings(lookup(bookings, warm, "id"), listings, ["Name"])
     return prepare.flag_children(stays).select(
         "id",

@@ -9,6 +9,7 @@ from stayweave.plans.common_sql import (
     WEATHER,
     WEATHER_MESSAGES,
     finite,
+    nearest_site_of,
     stay_type_of,
 )
 
@@ -85,6 +86,17 @@ STAY_STATISTICS_BY_NIGHT_WEATHER = f"""
 WITH {REPAIRED}, {LISTINGS}, {WEATHER}, {_PAIRS}, {_NIGHT_TEMPERATURES}, {_stays_above(1e-9)},
 {COUNTS} {REPORT}"""
 
+STAY_STATISTICS_WITH_NEAREST_SITE = f"""
+WITH {REPAIRED}, {LISTINGS}, {WEATHER}, {FILE_MEANS},
+{nearest_site_of("listings", "msg_partition, msg_offset")},
+pairs AS (
+    SELECT repaired.*, Name,
+           CASE WHEN Geohash IN (SELECT geohash FROM means WHERE c IS NOT NULL) THEN Geohash
+                ELSE site_cell END AS Geohash
+    FROM repaired JOIN listings USING (hotel_id)
+    LEFT JOIN nearest USING (msg_partition, msg_offset)),
+{_TEMPERATURES}, {_stays_above(0)}, {COUNTS} {REPORT}"""
+
 STAY_TYPE_COUNTS = f"""{_WITH_COUNTS}
 SELECT *, max(count) OVER (PARTITION BY Name) AS max_stay_count,
        bool_or(with_children) OVER (PARTITION BY Name) AS any_children

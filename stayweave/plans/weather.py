@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stayweave.functions.geo import is_usable_point
-from stayweave.functions.numbers import is_finite
 from stayweave.operators import estimates, series, stay_weather
-from stayweave.operators.hotels import add_coordinates
 from stayweave.operators.joins import lookup
-from stayweave.operators.spatial import nearest_within
+from stayweave.operators.sites import SITE_RADIUS_KM, attach_nearest_site
 from stayweave.operators.temperatures import cell_series
 from stayweave.operators.weather import daily_weather
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.workspace import materialize
 
-SITE_RADIUS_KM = 50.0
-
 
 def daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
     """The mean temperatures of every cell and date text."""
@@ -57,14 +51,8 @@ def nearest_weather_site(
 ) -> DataFrame:
     """Each hotel's nearest measuring site within the radius, regardless of cell borders."""
     inputs = Inputs(spark, source)
-    located = add_coordinates(inputs.hotels("Latitude", "Longitude"))
-    hotels = materialize(located.select("hotel_id", "lat", "lng"))
-    lat, lng = F.col("lat"), F.col("lng")
-    sites = inputs.weather().where(
-        is_usable_point(lat, lng) & lng.between(-180, 180) & is_finite(F.col("avg_tmpr_c"))
-    )
-    nearest = nearest_within(hotels.where(lat.isNotNull()), sites, radius_km)
-    return lookup(hotels, nearest, ["lat", "lng"], "left").drop("lat", "lng")
+    hotels = inputs.hotels("Latitude", "Longitude")
+    return attach_nearest_site(hotels, inputs.weather(), radius_km).drop("Latitude", "Longitude")
 
 
 def stay_temperature_trend(spark: SparkSession, source: Source) -> DataFrame:

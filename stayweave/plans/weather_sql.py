@@ -7,10 +7,9 @@ from stayweave.plans.common_sql import (
     cell_column,
     cell_name,
     cell_row,
-    distance_km,
+    nearest_site_of,
     snapped,
     stay_type_of,
-    usable,
 )
 
 _WITH_STAYS = f"""
@@ -62,7 +61,8 @@ WITH {WEATHER},
 frost AS (SELECT * FROM daily WHERE avg_tmpr_c <= 0),
 starts AS (
     SELECT geohash, wthr_date AS first_day FROM frost f
-    WHERE NOT EXISTS (SELECT 1 FROM frost WHERE geohash = f.geohash AND wthr_date = f.wthr_date - 1))
+    WHERE NOT EXISTS (
+        SELECT 1 FROM frost WHERE geohash = f.geohash AND wthr_date = f.wthr_date - 1))
 SELECT f.geohash, first_day, max(wthr_date) AS last_day, count(*)::INTEGER AS days,
        min(avg_tmpr_c) AS lowest_c
 FROM frost f ASOF JOIN starts s ON s.geohash = f.geohash AND first_day <= wthr_date
@@ -94,17 +94,7 @@ SELECT hotel_id, round_no, {snapped("value")} AS avg_tmpr_c
 FROM hotels LEFT JOIN (SELECT *, {cell_name("x", "y")} AS cell FROM cells_8) ON cell = Geohash"""
 
 NEAREST_WEATHER_SITE = f"""
-WITH {LISTINGS}, {WEATHER},
-sites AS (
-    SELECT DISTINCT lat AS site_lat, lng AS site_lng FROM readings
-    WHERE {usable("lat", "lng")} AND lng BETWEEN -180 AND 180 AND celsius IS NOT NULL),
-nearest AS (
-    SELECT hotel_id, site_lat, site_lng,
-           {distance_km("lat", "lng", "site_lat", "site_lng")} AS distance_km
-    FROM (SELECT * FROM hotels WHERE {usable("lat", "lng")}), sites
-    WHERE distance_km <= 50
-    QUALIFY row_number() OVER (
-        PARTITION BY hotel_id ORDER BY round(distance_km, 9), site_lat, site_lng) = 1)
+WITH {LISTINGS}, {WEATHER}, {nearest_site_of("hotels", "hotel_id")}
 SELECT hotel_id, site_lat, site_lng, distance_km FROM hotels LEFT JOIN nearest USING (hotel_id)"""
 
 STAY_TEMPERATURE_TREND = f"""{_WITH_STAYS}

@@ -69,13 +69,12 @@ def _year_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
 def _empty_year(spark: SparkSession, path: str, schema: StructType, year: str) -> None:
     """Overwrite one partition with no rows, which only Spark's SQL interface can express."""
     view = f"years_{uuid.uuid4().hex}"
-    spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(
-        path
-    ).createTempView(view)
+    years = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
+    years.createTempView(view)
     try:
         spark.sql(
             f"INSERT OVERWRITE {view} PARTITION (year = :year) "
-            f"SELECT * EXCEPT (year) FROM {{nothing}}",
+            "SELECT * EXCEPT (year) FROM {nothing}",
             args={"year": year},
             nothing=spark.createDataFrame([], schema),
         )

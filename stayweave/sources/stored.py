@@ -150,5 +150,8 @@ class KeyedTable:
         """The newest full copy up to `as_of`, and the versions that follow it."""
         versions = [v for v in self.versions() if as_of is None or v <= as_of]
         snapshots = [v for v in self._snapshots.versions() if as_of is None or v <= as_of]
-        journal, start = (self._snapshots, snapshots[-1:]) if snapshots else (self._changes, versions[:1])
+        if snapshots:
+            journal, start = self._snapshots, snapshots[-1:]
+        else:
+            journal, start = self._changes, versions[:1]
         return journal.read(start, numbered=True), [v for v in versions if v > start[0]]

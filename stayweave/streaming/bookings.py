@@ -174,9 +174,9 @@ def match_check_in_weather(
     cells = hotels.select("hotel_id", F.col("Geohash").alias("geohash"))
 
     def match(booking_side: DataFrame, reading_side: DataFrame) -> DataFrame:
-        located = lookup(booking_side.where(is_booking).select(*check_ins.columns), cells, "hotel_id")
+        booked = booking_side.where(is_booking).select(*check_ins.columns)
         measured = reading_side.where(is_reading).select(*readings.columns)
-        return lookup(located, measured, ["geohash", "day"])
+        return lookup(lookup(booked, cells, "hotel_id"), measured, ["geohash", "day"])
 
     def write(rows: DataFrame, batch: int) -> None:
         arrivals.append(rows, batch)

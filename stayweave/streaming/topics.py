@@ -28,9 +28,10 @@ def hotel_directory(records: DataFrame) -> DataFrame:
 
 def daily_topic_weather(records: DataFrame) -> DataFrame:
     """The readings and mean temperatures per supplied geohash and readable date."""
-    dated = with_columns_once(decode_weather(records), {"wthr_date": parse_date(F.col("wthr_date"))})
+    day = parse_date(F.col("wthr_date"))
     return (
-        dated.dropna(subset=["geohash", "wthr_date"])
+        with_columns_once(decode_weather(records), {"wthr_date": day})
+        .dropna(subset=["geohash", "wthr_date"])
         .groupBy("geohash", "wthr_date")
         .agg(F.count("*").alias("readings"), *mean_temperatures())
     )

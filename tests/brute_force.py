@@ -28,7 +28,7 @@ def distance_km(one: tuple[float, float], other: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(math.sqrt(min(haversine, 1)))
 
 
-def components(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def components(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> list[tuple]:
     """Each node with the smallest node and the size of its component."""
     group_of = {node: {node} for node in nodes}
     for one, other in edges:

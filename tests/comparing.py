@@ -11,13 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("bookings", "late_bookings", "hotel_messages", "weather", "weather_v2", "weather_messages")
+from tests.tables import SCHEMAS
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB, with a view for each table of `folder`."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
@@ -44,7 +44,8 @@ def _assert_same(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).removeprefix("large_").split("[")[0]) for field in table.schema]
+    types = (str(kind).removeprefix("large_").split("[")[0] for kind in table.schema.types)
+    return list(zip(table.schema.names, types))
 
 
 def _rows_of(table: pa.Table) -> list[tuple]:

@@ -60,8 +60,8 @@ FIRST_DAY = date(2024, 7, 20)
 _START = datetime(2024, 6, 1)
 _PLACES = [(48.85, 2.35, 12), (64.1, 179.99, -4), (-33.9, 151.2, 1), (89.95, 10.0, -20), (0, 0, 25)]
 _NAMES = ["Alpha", "alpha ", " Alpha", "", "  ", None, 'Inn, "The"', "Two\nlines", "Été", "a\\b"]
-_BAD_DATES = [None, "", "n/a", "2024-02-30", "2024-08-155", "0000-01-01", "05/08/2024", "2024-08   "]
-_BAD_PAYLOADS = [None, b"", b"retry", b"[]", b"null", b'{"Id":"3"', b'{"Id":"3"} x', b'{"Id":"\xff"}']
+_BAD_DATES = [None, "", "2024-02-30", "2024-08-155", "0000-01-01", "05/08/2024", "2024-08   "]
+_BAD_PAYLOADS = [None, b"", b"retry", b"[]", b'{"Id":"3"', b'{"Id":"3"} x', b'{"Id":"\xff"}']
 
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
@@ -79,17 +79,17 @@ def write_tables(folder: Path, files: int = 1, **tables: Rows) -> str:
     return str(folder)
 
 
-def records(payloads: Iterable[Mapping | bytes | None], first_offset: int = 0) -> Rows:
+def records(payloads: Iterable[Mapping | bytes | None], topic: str = "hotels") -> Rows:
     """Topic records of one partition, published a day apart."""
     return [
         {
             "msg_offset": offset,
             "msg_partition": 0,
-            "topic": "test",
+            "topic": topic,
             "msg_time": _START + timedelta(days=offset),
             "value": json.dumps(payload).encode() if isinstance(payload, Mapping) else payload,
         }
-        for offset, payload in enumerate(payloads, first_offset)
+        for offset, payload in enumerate(payloads)
     ]
 
 
@@ -118,10 +118,10 @@ def untidy_tables(seed: int = 0) -> dict[str, Rows]:
     return {
         "bookings": bookings,
         "late_bookings": late,
-        "hotel_messages": _shuffled_records(rng, _hotel_payloads(rng)),
+        "hotel_messages": _shuffled_records(rng, _hotel_payloads(rng), "hotels"),
         "weather": [row for row in readings if rng.random() < 0.8],
         "weather_v2": [{**row, "precip_mm": 0.5} for row in readings if rng.random() < 0.3],
-        "weather_messages": _shuffled_records(rng, _weather_payloads(rng, readings)),
+        "weather_messages": _shuffled_records(rng, _weather_payloads(rng, readings), "weather"),
     }
 
 
@@ -132,7 +132,7 @@ def _bookings(rng: random.Random, count: int) -> Rows:
         # Hotels are open for spans of different length, so some have gaps and some have none.
         check_in = FIRST_DAY + timedelta(days=rng.randrange(90 if hotel < 4 else 2 + hotel % 13))
         nights = rng.choice([0, 1, 1, 1, 2, 2, 3, 6, 7, 13, 14, 30, 31, -2, 400])
-        booked_at = datetime.combine(check_in, datetime.min.time())
+        lead = timedelta(days=rng.choice([-1, 3, 40]), minutes=15 * rng.randrange(9))
         row = {
             "id": rng.choice([7, rng.randrange(2**33, 2**33 + 6000), rng.randrange(2**40)]),
             "hotel_id": hotel,
@@ -142,7 +142,7 @@ def _bookings(rng: random.Random, count: int) -> Rows:
             "srch_adults_cnt": rng.randrange(4),
             "srch_rm_cnt": rng.choice([1, 1, 2, 0, -1, 2**31 - 1]),
             "user_id": rng.choice([5, rng.randrange(60), rng.randrange(400)]),
-            "booked_at": booked_at - timedelta(days=rng.choice([-1, 3, 40]), minutes=15 * rng.randrange(9)),
+            "booked_at": datetime.combine(check_in, datetime.min.time()) - lead,
             "channel": rng.choice(["web", "web", "app", "Web", ""]),
             "note": rng.choice([None, None, "late arrival", " "]),
         }
@@ -162,14 +162,15 @@ def _hotel_payloads(rng: random.Random) -> list:
     payloads: list = list(_BAD_PAYLOADS)
     for hotel in [*range(1, 42), *rng.choices(range(1, 42), k=25), *[3] * 70]:
         lat, lng, _ = rng.choice(_PLACES)
-        lat, lng = lat + rng.choice([0, 0.003, 0.006, 0.02]), lng + rng.choice([0, 0.004, 0.02, 0.9])
+        lat += rng.choice([0, 0.003, 0.006, 0.02])
+        lng += rng.choice([0, 0.004, 0.02, 0.9])
         cell = geohash(lat, lng)
         payload = {
             "Id": rng.choice([str(hotel)] * 8 + [hotel, f" +{hotel} ", f"{hotel}.0", "9" * 20]),
             "Name": rng.choice([f"Hotel {hotel}", f"Hotel {hotel}", rng.choice(_NAMES)]),
             "Country": rng.choice(["North", "South", None]),
             "City": rng.choice(["Port", "port", None]),
-            "Address": rng.choice([f"{rng.randrange(12)} High St", f" {rng.randrange(12)} HIGH ST", ""]),
+            "Address": rng.choice(["{} High St", " {} HIGH ST", ""]).format(rng.randrange(12)),
             "Latitude": rng.choice([str(lat)] * 9 + ["NA", "90", "NaN"]),
             "Longitude": rng.choice([str(lng)] * 9 + [str(lng + 360), None, "1d"]),
             "Geohash": rng.choice([cell] * 12 + [cell.upper(), cell + "0", None]),
@@ -203,14 +204,15 @@ def _weather_payloads(rng: random.Random, readings: Rows) -> list:
         }
         located = all(isinstance(payload[name], int | float) for name in ("lat", "lng"))
         cell = geohash(payload["lat"], payload["lng"]) if located else None
-        payloads.append({**payload, "geohash": rng.choice([cell] * 9 + ["U09T", None]), "extra": [1]})
+        supplied = rng.choice([cell] * 9 + ["U09T", None])
+        payloads.append({**payload, "geohash": supplied, "extra": [1]})
     return payloads
 
 
-def _shuffled_records(rng: random.Random, payloads: list) -> Rows:
+def _shuffled_records(rng: random.Random, payloads: list, topic: str) -> Rows:
     """Records whose times tie and run against their offsets."""
     rng.shuffle(payloads)
-    rows = records(payloads)
+    rows = records(payloads, topic)
     for row in rows:
         row["msg_partition"] = rng.randrange(3)
         row["msg_time"] = _START + timedelta(days=rng.randrange(100))

@@ -92,7 +92,7 @@ def test_year_labels(spark, data_type, years):
 
 
 def test_nights_leave_out_the_check_out_day(spark):
-    raw = [(1, "2016-02-28", "2016-03-01", 1), (2, "2016-02-28", "2016-02-28", 1), (3, None, None, 1)]
+    raw = [(1, "2016-02-28", "2016-03-01", 1), (2, "2016-2-28", "2016-2-28", 1), (3, None, "", 1)]
     nights = expand_nights(repair_dates(spark.createDataFrame(raw, RAW)))
     assert_rows(
         nights.select("id", "days", "night_offset", "stayedDay"),

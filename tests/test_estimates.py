@@ -69,11 +69,12 @@ def test_the_sample_fills_every_type_and_stands_for_the_whole(spark, folder):
     true_rows, estimated_rows = Counter(row.hotel_id for row in bookings), defaultdict(float)
     for row in sample:
         estimated_rows[row.hotel_id] += row.weight
-    assert all(abs(estimated_rows[h] - rows) < 0.04 * len(bookings) for h, rows in true_rows.items())
+    for hotel, rows in true_rows.items():
+        assert estimated_rows[hotel] == pytest.approx(rows, abs=0.04 * len(bookings))
 
 
 def test_the_sample_depends_on_the_rows_alone(spark):
-    rows = spark.range(5000).select((F.col("id") % 4000).alias("value"), F.lit(None).cast("int").alias("kind"))
+    rows = spark.range(5000).selectExpr("id % 4000 AS value", "CAST(NULL AS INT) AS kind")
     sample = stratified_sample(rows, "kind", 50).collect()
     assert_rows(stratified_sample(rows.orderBy(F.desc("value")).repartition(7), "kind", 50), sample)
     assert set(stratified_sample(rows, "kind", 50, seed=1).collect()) != set(sample)

@@ -26,7 +26,8 @@ def assert_gives(spark, function, data_type, cases):
 
 
 def geohashes(spark, points, grid=WEATHER_GRID):
-    return apply(spark, lambda p: grid.geohash(p.lat, p.lng), "struct<lat:double,lng:double>", points)
+    point = "struct<lat: double, lng: double>"
+    return apply(spark, lambda p: grid.geohash(p.lat, p.lng), point, points)
 
 
 def test_dates_are_read_from_the_start_of_the_text(spark):
@@ -79,9 +80,15 @@ def test_only_finite_numbers_are_known(spark):
 
 
 def test_stay_types_at_their_borders(spark):
-    cases = {1: "short_stay", 2: "standard_stay", 6: "standard_stay", 14: "long_stay", 30: "long_stay"}
-    cases |= dict.fromkeys([7, 13], "standard_extended_stay")
-    assert_gives(spark, stay_type, "int", cases | dict.fromkeys([0, -1, 31, None], "erroneous_data"))
+    borders = {
+        "short_stay": [1],
+        "standard_stay": [2, 6],
+        "standard_extended_stay": [7, 13],
+        "long_stay": [14, 30],
+        "erroneous_data": [0, -1, 31, None],
+    }
+    cases = {nights: name for name, lengths in borders.items() for nights in lengths}
+    assert_gives(spark, stay_type, "int", cases)
 
 
 def test_night_offsets_count_from_zero(spark):
@@ -100,7 +107,8 @@ def test_known_geohashes(spark):
         (0.0, 180.0): "8000",
         (42.6, 354.4): "ezs4",
     }
-    unusable = [(90.0, 0.0), (-90.1, 0.0), (math.nan, 0.0), (0.0, math.inf), (None, 0.0), (0.0, None)]
+    unusable = [(lat, 0.0) for lat in (90.0, -90.1, math.nan, None)]
+    unusable += [(0.0, lng) for lng in (math.inf, math.nan, None)]
     assert geohashes(spark, [*cases, *unusable]) == [*cases.values(), *[None] * len(unusable)]
 
 

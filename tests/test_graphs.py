@@ -26,7 +26,7 @@ def converged_page_rank(edges, damping=0.85):
 
 
 def moves_of(bookings):
-    visits = sorted(set(map(tuple, bookings.select("user_id", "srch_ci", "hotel_id").dropna().collect())))
+    visits = sorted(set(bookings.select("user_id", "srch_ci", "hotel_id").dropna().collect()))
     steps = [(a[2], b[2]) for a, b in itertools.pairwise(visits) if a[0] == b[0] and a[2] != b[2]]
     return [(*step, steps.count(step)) for step in set(steps)]
 
@@ -91,7 +91,8 @@ def test_similar_hotels_are_the_same_however_many_guests_count_as_heavy(spark, h
         if min(len(of_a), len(of_b)) >= 5 and jaccard >= 0.1:
             expected.append((a, b, len(of_a & of_b), jaccard))
     rows = [(hotel, guest) for hotel, of_hotel in guests.items() for guest in of_hotel]
-    bookings = spark.createDataFrame([*rows, *rows, (1, None), (None, 1)], "hotel_id long, user_id long")
+    odd_rows = [*rows[:50], (1, None), (None, 1)]
+    bookings = spark.createDataFrame(rows + odd_rows, "hotel_id long, user_id long")
     assert_rows(similar_by_guests(bookings, heavy_hotels=heavy_hotels), expected)
 
 

@@ -55,7 +55,7 @@ class TestRefresh:
 
         return write_tables(
             tmp_path / "data",
-            hotel_messages=records({"Id": str(hotel), "Name": f"H{hotel}"} for hotel in range(1, 5)),
+            hotel_messages=records({"Id": str(n), "Name": f"Hotel {n}"} for n in range(1, 5)),
             bookings=[
                 *(booking(100 + n, 1, "2022-05-01") for n in range(20)),
                 booking(1, 2, "2024-05-01"),
@@ -74,11 +74,11 @@ class TestRefresh:
         )
 
     @staticmethod
-    def before_deliveries(spark, source, tmp_path, **options):
+    def before_deliveries(spark, source, tmp_path):
         inputs = Inputs(spark, source)
         table = deliveries.booking_table(spark, str(tmp_path / "stored"))
         deliveries.store_first_delivery(table, inputs.raw_bookings())
-        folder = deliveries.CleanedFolder(spark, str(tmp_path / "cleaned"), **options)
+        folder = deliveries.CleanedFolder(spark, str(tmp_path / "cleaned"))
         folder.refresh(table, inputs.listings())
         return inputs, table, folder
 
@@ -105,10 +105,12 @@ class TestRefresh:
         result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
         assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
 
-    def test_patching_after_each_delivery_equals_cleaning_anew(self, spark, untidy_folder, tmp_path):
-        inputs, table, folder = self.before_deliveries(spark, untidy_folder, tmp_path, patch_up_to=1)
+    def test_repeated_patching_equals_cleaning_anew(self, spark, untidy_folder, tmp_path):
+        inputs, table, folder = self.before_deliveries(spark, untidy_folder, tmp_path)
+        folder.patch_up_to = 1
         for last in (1, 5):
-            deliveries.merge_deliveries(table, inputs.late_bookings().where(f"delivery_no <= {last}"))
+            delivered = inputs.late_bookings().where(F.col("delivery_no") <= last)
+            deliveries.merge_deliveries(table, delivered)
             patched = folder.refresh(table, inputs.listings())
         anew = deliveries.CleanedFolder(spark, str(tmp_path / "anew"))
         assert_rows(patched, anew.refresh(table, inputs.listings()).collect())

@@ -38,7 +38,10 @@ OLD_WEATHER = [
     reading(48.8566, 2.3522, "2017-01-01", -8),
     reading(57.64911, 10.40744, "2017-01-01", 0),
 ]
-NEW_WEATHER = [reading(48.8566, 2.3522, "2017-07-01", 10), reading(51.5074, -0.1278, "2017-01-01", 5)]
+NEW_WEATHER = [
+    reading(48.8566, 2.3522, "2017-07-01", 10),
+    reading(51.5074, -0.1278, "2017-01-01", 5),
+]
 
 BOOKINGS = [
     (1, 10, "2017-01-01", "2017-01-02", 0, "one night"),
@@ -62,7 +65,9 @@ REPORT = [
 
 
 def avro_bookings(spark, folder, rows):
-    schema = "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int, why string"
+    schema = (
+        "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int, why string"
+    )
     spark.createDataFrame(rows, schema).coalesce(2).write.format(AVRO_FORMAT).save(str(folder))
     return Files(str(folder), "avro")
 
@@ -153,7 +158,7 @@ def test_quarantines_split_their_input_without_loss(spark, untidy_folder, tmp_pa
     for name, (job, paths) in inputs.items():
         job(spark, config)
         accepted, rejected = stored[name] = [
-            spark.read.parquet(f"{tmp_path}/{verdict}_{name}") for verdict in ("accepted", "rejected")
+            spark.read.parquet(f"{tmp_path}/{kind}_{name}") for kind in ("accepted", "rejected")
         ]
         assert accepted.count() + rejected.count() == spark.read.parquet(*paths).count()
         assert not accepted.isEmpty() and not rejected.isEmpty()
@@ -167,7 +172,8 @@ def test_a_result_can_be_saved(spark, config, tmp_path):
 
 
 def test_the_command_line_runs_a_job_by_name(config_file, tmp_path):
-    command = [sys.executable, "-m", "stayweave", "--job", "stay_statistics", "--config", config_file]
+    arguments = ["--job", "stay_statistics", "--config", config_file]
+    command = [sys.executable, "-m", "stayweave", *arguments]
     subprocess.run(command, cwd=REPOSITORY, check=True, capture_output=True, timeout=300)
     assert csv_rows(tmp_path / "report") == REPORT
 

@@ -32,7 +32,8 @@ def records_of(spark, payloads):
 def test_a_malformed_payload_has_no_fields(spark):
     decoded = decode_hotels(records_of(spark, MALFORMED))
     nothing = (False, None, *[None] * len(HOTEL_PAYLOAD))
-    assert_rows(decoded.select("well_formed", "hotel_id", *HOTEL_PAYLOAD), [nothing] * len(MALFORMED))
+    fields = decoded.select("well_formed", "hotel_id", *HOTEL_PAYLOAD)
+    assert_rows(fields, [nothing] * len(MALFORMED))
 
 
 @pytest.mark.parametrize(

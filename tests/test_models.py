@@ -68,7 +68,8 @@ class TestForecast:
     def test_it_counts_exactly_and_ignores_later_bookings(self, untidy):
         bookings, first_day = untidy.bookings(), TRAINING_CUTOFF.date()
         everything, known = bookings.collect(), bookings.where(is_past()).collect()
-        actual, on_books = (Counter((b.hotel_id, b.srch_ci) for b in rows) for rows in (everything, known))
+        actual = Counter((row.hotel_id, row.srch_ci) for row in everything)
+        on_books = Counter((row.hotel_id, row.srch_ci) for row in known)
         days = [
             (hotel, first_day + timedelta(days=offset))
             for hotel in {row.hotel_id for row in known} - {None}
@@ -129,7 +130,8 @@ class TestTemperatureEstimates:
         assert len(estimates) == daily.count()
         assert all(math.isfinite(row.estimate_c) for row in estimates)
         is_chosen = F.col("geohash") == "u09t"
-        spoiled = daily.withColumn("avg_tmpr_c", F.when(is_chosen, 500).otherwise(F.col("avg_tmpr_c")))
+        absurd = F.when(is_chosen, 500).otherwise(F.col("avg_tmpr_c"))
+        spoiled = daily.withColumn("avg_tmpr_c", absurd)
         assert_rows(
             estimate_held_out(spoiled).where(is_chosen).select("wthr_date", "estimate_c"),
             [(row.wthr_date, row.estimate_c) for row in estimates if row.geohash == "u09t"],
@@ -141,7 +143,8 @@ class TestClimates:
         profiles = monthly_profiles(Inputs(spark, sample).daily_temperatures())
         clusters = learning.cluster_cell_climates(spark, sample).select("geohash", "cluster")
         rows = profiles.join(clusters, "geohash").orderBy("mean_c").collect()
-        points, labels = np.array([row.profile for row in rows]), np.array([row.cluster for row in rows])
+        points = np.array([row.profile for row in rows])
+        labels = np.array([row.cluster for row in rows])
         assert set(labels) == set(range(6))
         centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(6)])
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -176,7 +179,8 @@ def test_lost_data_is_told_from_quiet_hotels_closed_days_and_seasons(spark):
             if not closed and not (kind == "weekdays only" and day.weekday() >= 5):
                 chance = 0.01 if kind == "quiet" else 0.25
                 rows += [(hotel, day)] * sum(rng.random() < chance for _ in range(16))
-    bookings = spark.createDataFrame([*rows, (0, None), (None, None)], "hotel_id long, srch_ci date")
+    rows += [(0, None), (None, None)]
+    bookings = spark.createDataFrame(rows, "hotel_id long, srch_ci date")
     scores = score_hotels(bookings).collect()
 
     def wrong(verdict):

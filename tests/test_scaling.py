@@ -45,12 +45,15 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_a_lookup_splits_a_hot_key_between_two_aggregations_on_it(spark, as_if_large, capsys):
+def test_lookups_split_a_hot_key_among_other_steps_on_that_key(spark, as_if_large, capsys):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, ROWS, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+    rows = rows.withColumn("key", F.nullif("key", F.lit(1)))
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    totals = lookup(rows, sizes, "key").groupBy("key").agg(F.max("size"), F.max("value"))
-    assert "skew=true" in final_plan(totals, capsys)
+    joined = lookup(lookup(rows, sizes, "key"), sizes.where("key = 7"), "key", "anti")
+    totals = joined.groupBy("key").agg(F.max("size"), F.max("value"))
+    final = final_plan(totals, capsys).split("Initial Plan")[0]
+    assert final.count("SortMergeJoin(skew=true)") == final.count("SortMergeJoin") == 2
 
 
 def test_copies_of_one_booking_spread_over_tasks(spark, as_if_large):

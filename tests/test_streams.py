@@ -52,7 +52,8 @@ class Feed:
 @pytest.mark.parametrize("name", STREAMS)
 def test_restarts_replays_and_late_files_do_not_change_the_result(spark, tmp_path, name):
     tables, streamed = untidy_tables(seed=1), STREAMED_TABLES.get(name, ["bookings"])
-    feed = Feed(tmp_path, **{table: rows for table, rows in tables.items() if table not in streamed})
+    fixed = {table: rows for table, rows in tables.items() if table not in streamed}
+    feed = Feed(tmp_path, **fixed)
     for part, age in enumerate([timedelta(), timedelta(days=60), timedelta()]):
         for table in streamed:
             feed.deliver(table, tables[table][part::3], age)
