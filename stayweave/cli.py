@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from stayweave.config import Config
 from stayweave.plans.catalog import GROUPS, PLANS
+from stayweave.plans.cleaning import PRINTING
 from stayweave.sources.sinks import preview, write_parquet
 from stayweave.workspace import discard_run_folder
 
@@ -34,7 +35,7 @@ def run_job(spark: SparkSession, job: str, config: Config, save_to: str | None =
     result = PLANS[job](spark, config)
     if save_to:
         write_parquet(result, save_to)
-    else:
+    elif PLANS[job] not in PRINTING:
         preview(result)
 
 

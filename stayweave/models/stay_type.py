@@ -46,8 +46,12 @@ def predict_stay_types(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     # Mistyped years must not dominate the usual length of stay.
     length = F.log(F.least(stay_nights(), F.lit(2 * LONGEST_STAY)))
     past = rows.where(is_past & has_nights()).withColumn("length", length)
-    usual = {key: materialize(_total_length(past, key)) for key in _GROUPS}
-    overall = usual["channel"].agg(F.sum("total") / F.sum("stays")).first()[0] or 0.0
+    totals = materialize(
+        past.groupBy(*_GROUPS).agg(F.sum("length").alias("total"), F.count("*").alias("stays"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("total", "stays")]
+    usual = {key: totals.groupBy(key).agg(*sums) for key in _GROUPS}
+    overall = totals.agg(F.sum("total") / F.sum("stays")).first()[0] or 0.0
 
     features = _features()
     examples = (
@@ -82,10 +86,6 @@ def predict_stay_types(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _total_length(past: DataFrame, key: str) -> DataFrame:
-    return past.groupBy(key).agg(F.sum("length").alias("total"), F.count("*").alias("stays"))
-
-
 def _add_effects(
     rows: DataFrame, usual: dict[str, DataFrame], overall: float, leave_out_own: bool
 ) -> DataFrame:

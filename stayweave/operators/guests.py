@@ -1,7 +1,8 @@
 """What each guest does over time.
 
-One agency account can hold a large share of all bookings. So rows are always reduced to one per
-guest and calendar slot before a window runs over a guest.
+Ordinary guests are shuffled once and handled with windows. But one agency account can hold a large
+share of all bookings, so its rows are reduced to calendar slots, or cut into chunks, before any
+window sees them.
 """
 
 from __future__ import annotations
@@ -15,25 +16,30 @@ from pyspark.sql import functions as F
 from stayweave.functions.dates import month_start, time_slot
 from stayweave.functions.stays import has_nights
 from stayweave.operators.joins import lookup
-from stayweave.operators.projection import with_columns_once
+from stayweave.operators.ordering import ChunkedOrder
+from stayweave.operators.partitioning import treat_hot_keys_apart
 
 SESSION_GAP = timedelta(minutes=30)
 
+_PERIOD = ["user_id", "srch_ci", "srch_co"]
+
 
 def trips(bookings: DataFrame) -> DataFrame:
     """Chain each guest's overlapping or back-to-back stays into trips."""
-    stays = bookings.where(F.col("user_id").isNotNull() & has_nights())
-    check_in = F.col("srch_ci")
-    chains = _chain(stays, slot=check_in, start=check_in, end=F.col("srch_co"), gap=F.lit(0))
+    stays = bookings.where(F.col("user_id").isNotNull() & has_nights()).select(
+        "user_id", "hotel_id", F.col("srch_ci").alias("start"), F.col("srch_co").alias("end")
+    )
+    chains = _chain(stays, gap=F.lit(0), slot=F.col("start"))
     return chains.withColumnsRenamed({"start": "trip_start", "end": "trip_end"})
 
 
 def sessions(bookings: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Group each guest's bookings into sessions that a pause of more than `gap` ends."""
-    made = bookings.dropna(subset=["user_id", "booked_at"])
-    moment = F.col("booked_at")
-    slot = time_slot(moment, gap // timedelta(microseconds=1))
-    chains = _chain(made, slot=slot, start=moment, end=moment, gap=F.lit(gap))
+    made = bookings.dropna(subset=["user_id", "booked_at"]).select(
+        "user_id", "hotel_id", F.col("booked_at").alias("start"), F.col("booked_at").alias("end")
+    )
+    slot = time_slot(F.col("start"), gap // timedelta(microseconds=1))
+    chains = _chain(made, gap=F.lit(gap), slot=slot)
     return chains.withColumnsRenamed({"start": "session_start", "end": "session_end"})
 
 
@@ -43,18 +49,19 @@ def clashing_stays(bookings: DataFrame) -> DataFrame:
     `clashes` is the number of overlapping stays anywhere, less those in the same hotel. Both come
     from running counts of check-ins and check-outs, so no pairs are formed.
     """
-    period = ["user_id", "srch_ci", "srch_co"]
-    stays = bookings.where(has_nights()).select("hotel_id", *period).dropna()
-    # Counting different hotels also makes the stays distinct.
-    periods = stays.groupBy(*period).agg(F.count_distinct("hotel_id").alias("stays"))
-    anywhere = _count_overlaps(periods, ["user_id"], "anywhere").where(F.col("anywhere") > 1)
-    crowded = lookup(stays, anywhere, period).distinct().withColumn("stays", F.lit(1))
-    return (
-        _count_overlaps(crowded, ["user_id", "hotel_id"], "in_hotel", keep=["anywhere"])
-        .withColumn("clashes", F.col("anywhere") - F.col("in_hotel"))
-        .where(F.col("clashes") > 0)
-        .select("user_id", "hotel_id", "srch_ci", "srch_co", "clashes")
-    )
+
+    def directly(rows: DataFrame) -> DataFrame:
+        stays = rows.distinct().withColumn("stays", F.lit(1))
+        return _subtract_own_hotel(_count_overlaps(stays, ["user_id"], "anywhere", ["hotel_id"]))
+
+    def by_period(rows: DataFrame) -> DataFrame:
+        stays = rows.distinct()
+        periods = stays.groupBy(*_PERIOD).agg(F.count("*").alias("stays"))
+        anywhere = _count_overlaps(periods, ["user_id"], "anywhere")
+        return _subtract_own_hotel(lookup(stays, anywhere, _PERIOD))
+
+    stays = bookings.where(has_nights()).select("hotel_id", *_PERIOD).dropna()
+    return treat_hot_keys_apart(stays, "user_id", directly, by_period)
 
 
 def cohorts(bookings: DataFrame) -> DataFrame:
@@ -81,66 +88,80 @@ def cohorts(bookings: DataFrame) -> DataFrame:
 def hotel_moves(bookings: DataFrame) -> DataFrame:
     """Count how often guests go from hotel `source` straight on to another hotel `target`.
 
-    A guest's visits are ordered by check-in, then by hotel. Moves within a day come from a window
-    over that day alone; only each day's first and last hotel enter the window over the guest.
+    A guest's distinct visits are ordered by check-in, then by hotel.
     """
-    visits = bookings.select("user_id", "srch_ci", "hotel_id").dropna().distinct()
-    in_day = Window.partitionBy("user_id", "srch_ci").orderBy("hotel_id")
-    ordered = visits.withColumns(
-        {"before": F.lag("hotel_id").over(in_day), "after": F.lead("hotel_id").over(in_day)}
-    )
-    inner = F.col("before").isNotNull() & F.col("after").isNotNull()
-    # Inner visits know their predecessor already, and stay with their own day.
-    in_guest = Window.partitionBy("user_id", F.when(inner, F.col("srch_ci")))
-    previous = F.lag("hotel_id").over(in_guest.orderBy("srch_ci", "hotel_id"))
+    order = ChunkedOrder(["user_id"], ["srch_ci", "target"])
+
+    def directly(rows: DataFrame) -> DataFrame:
+        # A repeated visit follows itself, which is no move.
+        previous = F.lag("target").over(Window.partitionBy(*order.keys).orderBy(*order.order))
+        return rows.select(previous.alias("source"), "target")
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        chunked = order.cut(rows.distinct())
+        return order.add_previous(chunked, F.col("target"), "source").select("source", "target")
+
+    visits = bookings.select("user_id", "srch_ci", F.col("hotel_id").alias("target")).dropna()
     return (
-        ordered.withColumn("source", F.coalesce("before", previous))
-        .withColumnRenamed("hotel_id", "target")
+        treat_hot_keys_apart(visits, "user_id", directly, in_chunks)
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
 
 
-def _chain(rows: DataFrame, slot: Column, start: Column, end: Column, gap: Column) -> DataFrame:
+def _chain(intervals: DataFrame, gap: Column, slot: Column) -> DataFrame:
     """Merge a guest's intervals that lie at most `gap` apart, and count their rows and hotels.
 
-    All intervals that start in one `slot` must belong to the same chain.
+    All intervals that start in one calendar `slot` must belong to the same chain.
     """
-    slotted = with_columns_once(rows, {"slot": slot}).select(
-        "user_id", "slot", "hotel_id", start.alias("start"), end.alias("end")
-    )
-    slots = slotted.groupBy("user_id", "slot").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
+
+    def directly(rows: DataFrame) -> DataFrame:
+        return _summarise_chains(_label_chains(rows, gap))
+
+    def by_slot(rows: DataFrame) -> DataFrame:
+        slotted = rows.withColumn("slot", slot)
+        slots = slotted.groupBy("user_id", "slot").agg(
+            F.min("start").alias("start"), F.max("end").alias("end")
+        )
+        labels = _label_chains(slots, gap).select("user_id", "slot", "chain")
+        return _summarise_chains(lookup(slotted, labels, ["user_id", "slot"]))
+
+    return treat_hot_keys_apart(intervals, "user_id", directly, by_slot)
+
+
+def _label_chains(intervals: DataFrame, gap: Column) -> DataFrame:
+    """Add `chain`, the start of the chain that each interval belongs to."""
+    in_order = Window.partitionBy("user_id").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continues = F.coalesce(F.col("start") <= reach + gap, F.lit(False))
-    # Most slots start their own chain, so only the others need to be looked up.
-    continuing = (
-        slots.withColumn("continues", continues)
-        .withColumn("opened", F.max(F.when(~F.col("continues"), F.col("slot"))).over(so_far))
-        .where("continues")
-        .select("user_id", "slot", "opened")
+    continues = (F.col("start") <= reach + gap).eqNullSafe(True)
+    opened = intervals.withColumn("chain", F.when(~continues, F.col("start")))
+    return opened.withColumn("chain", F.max("chain").over(in_order))
+
+
+def _summarise_chains(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("user_id", F.col("chain").alias("start")).agg(
+        F.max("end").alias("end"),
+        F.count("*").alias("bookings"),
+        F.count_distinct("hotel_id").alias("hotels"),
     )
+
+
+def _subtract_own_hotel(stays: DataFrame) -> DataFrame:
+    """Turn each distinct stay's overlaps `anywhere` into its `clashes`, and keep those with any."""
+    crowded = stays.where(F.col("anywhere") > 1).withColumn("stays", F.lit(1))
     return (
-        lookup(slotted, continuing, ["user_id", "slot"], "left")
-        .groupBy("user_id", F.coalesce("opened", "slot").alias("chain"))
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.count("*").alias("bookings"),
-            F.count_distinct("hotel_id").alias("hotels"),
-        )
-        .drop("chain")
+        _count_overlaps(crowded, ["user_id", "hotel_id"], "in_hotel", ["anywhere"])
+        .withColumn("clashes", F.col("anywhere") - F.col("in_hotel"))
+        .where(F.col("clashes") > 0)
+        .select("user_id", "hotel_id", "srch_ci", "srch_co", "clashes")
     )
 
 
 def _count_overlaps(
     periods: DataFrame, keys: list[str], name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """For each distinct period, the `stays` with the same keys that overlap it, its own included.
+    """For each distinct row, the `stays` with the same keys that overlap it, its own included.
 
     Those are the stays that began before it ends, less those that ended by the time it begins.
     """

@@ -1,10 +1,41 @@
-"""Spreading rows over tasks before a step that multiplies them."""
+"""Deciding how work is spread over tasks, where Spark cannot see the need for itself."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayweave.operators.joins import lookup
+from stayweave.workspace import materialize
+
+Transform = Callable[[DataFrame], DataFrame]
+
+# A key with more rows than this is too large to be one task's burden.
+HOT_KEY_ROWS = 50_000
 
 _ROWS_PER_TASK = 100_000
+_SAMPLED_ROWS_PER_HOT_KEY = 500
+
+
+def treat_hot_keys_apart(
+    rows: DataFrame, key: str, ordinary: Transform, hot: Transform
+) -> DataFrame:
+    """Apply `hot` to the rows of very frequent keys, and `ordinary` to all other rows.
+
+    The two must compute the same thing. `ordinary` gets each key whole in one partition, so its
+    groupings and windows by that key need no further shuffle. `hot` may shuffle as often as it
+    takes to keep a key spread out. A sample decides which keys are hot, and as either way is
+    exact, the sample affects only the speed.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.sample(fraction, seed=0).groupBy(key).count()
+    hot_keys = materialize(counts.where(F.col("count") > HOT_KEY_ROWS * fraction).select(key))
+    if hot_keys.isEmpty():
+        return ordinary(rows.repartition(key))
+    others, frequent = (lookup(rows, hot_keys, key, how, True) for how in ("anti", "semi"))
+    return ordinary(others.repartition(key)).unionByName(hot(frequent))
 
 
 def spread(rows: DataFrame, expected_rows: int, *keys: str) -> DataFrame:

@@ -19,7 +19,6 @@ from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import UNITS
 from stayweave.workspace import materialize
 
-CLIMATE_COLUMNS = tuple(f"{part}_{unit}" for unit in UNITS for part in ("sum", "count"))
 FREEZING_C = 0.0
 
 
@@ -33,7 +32,7 @@ def hotel_climate(listings: DataFrame, climate: DataFrame, *extra: Column) -> Da
 
     The result is stored: knowing its size spares Spark a shuffle of the bookings if it is small.
     """
-    totals = [F.sum(name).alias(name) for name in CLIMATE_COLUMNS]
+    totals = [F.sum(name).alias(name) for name in _climate_columns(climate)]
     hotels = attach_cell_climate(listings, climate).groupBy("hotel_id").agg(*totals, *extra)
     return materialize(hotels)
 
@@ -41,7 +40,7 @@ def hotel_climate(listings: DataFrame, climate: DataFrame, *extra: Column) -> Da
 def weigh_by_nights(bookings: DataFrame) -> DataFrame:
     """Count the attached climate once for each night of the booking."""
     nights = stay_nights()
-    return bookings.withColumns({name: F.col(name) * nights for name in CLIMATE_COLUMNS})
+    return bookings.withColumns({name: F.col(name) * nights for name in _climate_columns(bookings)})
 
 
 def stays_in_climate(bookings: DataFrame, listings: DataFrame, climate: DataFrame) -> DataFrame:
@@ -49,17 +48,16 @@ def stays_in_climate(bookings: DataFrame, listings: DataFrame, climate: DataFram
     return weigh_by_nights(lookup(bookings, hotel_climate(listings, climate), "hotel_id"))
 
 
-def temperature_per_id(
-    stays: DataFrame, units: Sequence[str] = ("c",), extra: Sequence[Column] = ()
-) -> DataFrame:
+def temperature_per_id(stays: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per id: its shortest stay as `days`, and its mean temperatures.
 
-    All of them are null for an id without nights.
+    All of them are null for an id without nights. `extra` are further aggregates to compute.
     """
     days = F.min(F.when(has_nights(), stay_nights())).alias("days")
     means = [
         F.try_divide(F.sum(f"sum_{unit}"), F.sum(f"count_{unit}")).alias(f"avg_tmpr_{unit}")
-        for unit in units
+        for unit in UNITS
+        if f"sum_{unit}" in stays.columns
     ]
     return stays.groupBy("id").agg(days, *means, *extra)
 
@@ -78,22 +76,23 @@ def warm_ids(
 
 
 def cell_series(daily: DataFrame) -> DataFrame:
-    """Per `geohash`, its daily temperatures as one array `series` that starts at `first_day`.
+    """Per `geohash`, its daily temperatures in date order as the array `series`.
 
-    The array has one slot per calendar day, null where there is no temperature, so its length
-    depends on the period covered and not on the amount of data.
+    `days_so_far` has an entry for every calendar day from `first_day` on, which tells how many of
+    the temperatures lie on or before that day. Both arrays grow with the period that is covered,
+    not with the amount of data.
     """
-    previous_day = F.lag("wthr_date").over(Window.partitionBy("geohash").orderBy("wthr_date"))
-    missed = F.coalesce(F.datediff("wthr_date", previous_day) - 1, F.lit(0))
-    slots = F.concat(F.array_repeat(F.lit(None).cast("double"), missed), F.array("avg_tmpr_c"))
-    in_order = F.sort_array(F.collect_list(F.struct("wthr_date", "slots")))
+    by_day = Window.partitionBy("geohash").orderBy("wthr_date")
+    until_next = F.coalesce(F.datediff(F.lead("wthr_date").over(by_day), "wthr_date"), F.lit(1))
+    in_order = F.sort_array(F.collect_list(F.struct("wthr_date", "avg_tmpr_c", "so_far")))
     return (
-        daily.withColumn("slots", slots)
+        daily.withColumn("so_far", F.array_repeat(F.row_number().over(by_day), until_next))
         .groupBy("geohash")
         .agg(
             F.min("wthr_date").alias("first_day"),
             F.count("*").alias("weather_days"),
-            F.flatten(in_order["slots"]).alias("series"),
+            in_order["avg_tmpr_c"].alias("series"),
+            F.flatten(in_order["so_far"]).alias("days_so_far"),
         )
     )
 
@@ -104,21 +103,23 @@ def attach_night_weather(stays: DataFrame, series: DataFrame) -> DataFrame:
     `count_c` is the number of nights covered and `sum_c` the sum of their temperatures;
     `first_c` and `last_c` are those of the first and the last covered night.
     """
-    start = F.greatest(F.datediff("srch_ci", "first_day"), F.lit(0))
-    length = F.greatest(F.datediff("srch_co", "first_day") - start, F.lit(0))
-    nights = F.when(has_nights(), F.slice("series", start + 1, length))
-    cells = series.select("geohash", "first_day", "series")
-    joined = lookup(stays, cells, {"Geohash": "geohash"}, "left")
-    sliced = with_columns_once(joined, {"_nights": nights}).drop("first_day", "series")
-    return (
-        with_columns_once(sliced, {"_nights": F.array_compact("_nights")})
-        .withColumns(
-            {
-                "count_c": F.coalesce(F.array_size("_nights"), F.lit(0)),
-                "sum_c": F.aggregate("_nights", F.lit(0.0), lambda total, night: total + night),
-                "first_c": F.get("_nights", 0),
-                "last_c": F.try_element_at("_nights", F.lit(-1)),
-            }
-        )
-        .drop("_nights")
+
+    def temperatures_before(day: str) -> Column:
+        days = F.least(F.datediff(day, "first_day"), F.array_size("days_so_far"))
+        return F.coalesce(F.get("days_so_far", days - 1), F.lit(0))
+
+    skipped, reached = temperatures_before("srch_ci"), temperatures_before("srch_co")
+    nights = F.when(has_nights(), F.slice("series", skipped + 1, reached - skipped))
+    joined = lookup(stays, series.drop("weather_days"), {"Geohash": "geohash"}, "left")
+    return with_columns_once(joined, {"_nights": nights}).select(
+        *stays.columns,
+        F.coalesce(F.array_size("_nights"), F.lit(0)).alias("count_c"),
+        F.aggregate("_nights", F.lit(0.0), lambda total, night: total + night).alias("sum_c"),
+        F.get("_nights", 0).alias("first_c"),
+        F.try_element_at("_nights", F.lit(-1)).alias("last_c"),
     )
+
+
+def _climate_columns(rows: DataFrame) -> list[str]:
+    names = (f"{part}_{unit}" for unit in UNITS for part in ("sum", "count"))
+    return [name for name in names if name in rows.columns]

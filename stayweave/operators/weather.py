@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from stayweave.functions.numbers import finite, is_finite
 from stayweave.operators.projection import with_columns_once
 
 UNITS = ("c", "f")
+CELSIUS = ("c",)
 
 
 def tag_geohash(
@@ -41,19 +44,19 @@ def daily_weather(readings: DataFrame) -> DataFrame:
     return name_cells(days).select("geohash", "wthr_date", "avg_tmpr_f", "avg_tmpr_c", "filed.*")
 
 
-def cell_climate(readings: DataFrame) -> DataFrame:
-    """Per `geohash`, the sum and number of its daily means over all time, in both units.
+def cell_climate(readings: DataFrame, units: Sequence[str] = CELSIUS) -> DataFrame:
+    """Per `geohash`, the sum and number of its daily means over all time, in each of `units`.
 
     The mean of daily means is `sum_c / count_c`. Keeping both parts lets callers combine cells
     exactly. Days are told apart by their text, so undated readings make one more day.
     """
     located = _add_cell(readings).where(F.col("cell").isNotNull())
-    return name_cells(_sum_daily_means(located, "cell")).drop("cell")
+    return name_cells(_sum_daily_means(located, "cell", units)).drop("cell")
 
 
-def supplied_cell_climate(messages: DataFrame) -> DataFrame:
+def supplied_cell_climate(messages: DataFrame, units: Sequence[str] = CELSIUS) -> DataFrame:
     """Like `cell_climate`, but trusting the `geohash` that each weather message supplies."""
-    return _sum_daily_means(messages.where(F.col("geohash").isNotNull()), "geohash")
+    return _sum_daily_means(messages.where(F.col("geohash").isNotNull()), "geohash", units)
 
 
 def usable_readings(readings: DataFrame, grid: Grid = WEATHER_GRID) -> DataFrame:
@@ -87,10 +90,10 @@ def _add_cell(readings: DataFrame) -> DataFrame:
     return readings.withColumn("cell", WEATHER_GRID.cell(F.col("lat"), F.col("lng")))
 
 
-def _sum_daily_means(readings: DataFrame, key: str) -> DataFrame:
+def _sum_daily_means(readings: DataFrame, key: str, units: Sequence[str]) -> DataFrame:
     totals = [
         aggregate(f"avg_tmpr_{unit}").alias(f"{name}_{unit}")
-        for unit in UNITS
+        for unit in units
         for name, aggregate in (("sum", F.sum), ("count", F.count))
     ]
     return readings.groupBy(key, "wthr_date").agg(*mean_temperatures()).groupBy(key).agg(*totals)

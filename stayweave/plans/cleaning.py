@@ -115,3 +115,13 @@ def _previewed(report: DataFrame) -> DataFrame:
     stored = materialize(report)
     preview(stored)
     return stored
+
+
+# The plans that print for themselves.
+PRINTING = (
+    clean_bookings,
+    invalid_hotel_report,
+    worst_invalid_hotels,
+    cleaned_bookings_by_name,
+    cleaned_bookings_by_city,
+)

@@ -55,7 +55,7 @@ class Inputs:
         return decode_weather(self.weather_records())
 
     def climate(self) -> DataFrame:
-        """Per cell, the sum and number of its daily means over all time."""
+        """Per cell, the sum and number of its daily Celsius means over all time."""
         return weather.cell_climate(self.weather())
 
     def daily_temperatures(self) -> DataFrame:

@@ -11,7 +11,7 @@ from stayweave.operators import statistics, temperatures
 from stayweave.operators.hotels import pair_with_listings
 from stayweave.operators.joins import lookup
 from stayweave.operators.sites import borrow_missing_cells
-from stayweave.operators.weather import UNITS, supplied_cell_climate
+from stayweave.operators.weather import UNITS, cell_climate, supplied_cell_climate
 from stayweave.plans.cleaning import clean_bookings
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.sinks import read_csv, write_csv
@@ -110,10 +110,11 @@ def warm_stays(spark: SparkSession, source: Source) -> DataFrame:
 def booking_temperatures(spark: SparkSession, source: Source) -> DataFrame:
     """Each booking id's nights and the all-time mean temperature of its hotel's cell."""
     inputs = Inputs(spark, source)
-    stays = temperatures.stays_in_climate(
-        inputs.bookings().where(has_nights()), inputs.listings(), inputs.climate()
+    stays = inputs.bookings().where(has_nights())
+    climate = cell_climate(inputs.weather(), UNITS)
+    return temperatures.temperature_per_id(
+        temperatures.stays_in_climate(stays, inputs.listings(), climate)
     )
-    return temperatures.temperature_per_id(stays, UNITS)
 
 
 def warm_booking_temperatures(spark: SparkSession, source: Source) -> DataFrame:

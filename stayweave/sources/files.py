@@ -27,6 +27,9 @@ _FILING_DATE_WIDTHS = {"year": 4, "month": 2, "day": 2}
 # By default a file stream skips files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
 
+# A long backlog is worked off in batches, so that a failure loses only one of them.
+_BYTES_PER_BATCH = 100 * 2**30
+
 
 def read_files(spark: SparkSession, files: Files) -> DataFrame:
     """Read Avro, Parquet or other files with the schema that they carry."""
@@ -40,12 +43,11 @@ def stream_files(spark: SparkSession, files: Files) -> DataFrame:
         # A stream watches a folder or a glob, so a single file becomes a glob that matches it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return (
-        spark.readStream.format(_format_of(files))
-        .schema(read_files(spark, files).schema)
-        .options(**{"maxFileAge": _NEVER_TOO_OLD, **files.options})
-        .load(path)
-    )
+    options = {"maxFileAge": _NEVER_TOO_OLD, **files.options}
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(_BYTES_PER_BATCH))
+    schema = read_files(spark, files).schema
+    return spark.readStream.format(_format_of(files)).schema(schema).options(**options).load(path)
 
 
 def read_weather(spark: SparkSession, *paths: str) -> DataFrame:

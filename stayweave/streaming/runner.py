@@ -7,15 +7,12 @@ Parquet, where it is cheap to keep and can be skipped by range.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stayweave.operators.partitioning import Transform
 from stayweave.sources.stored import KeyedTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def run(writer: DataStreamWriter, folder: str, trigger_interval: str | None = None) -> None:
     """Run a stream until it has caught up, or for good if it has a `trigger_interval`."""

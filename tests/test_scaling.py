@@ -6,15 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stayweave.operators import partitioning
 from stayweave.operators.gaps import add_idle_days
+from stayweave.operators.guests import hotel_moves
 from stayweave.operators.joins import lookup
 from stayweave.operators.ordering import CHUNK, ChunkedOrder
-from stayweave.plans import hotels_sql, incremental_sql, statistics_sql
-from stayweave.plans.catalog import PLANS
+from stayweave.plans.catalog import PLANS, sql_for
 from stayweave.plans.cleaning import invalid_hotel_ids
-from stayweave.plans.hotels import bookings_with_hotel_as_of
-from stayweave.plans.incremental import hotel_history
-from stayweave.plans.statistics import stay_statistics, warm_stays
+from stayweave.plans.inputs import Inputs
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import write_tables
 
@@ -84,17 +83,36 @@ def test_chunked_order_equals_a_window(spark, as_if_large):
 
 
 @pytest.mark.parametrize(
-    ("plan", "sql"),
-    [
-        (stay_statistics, statistics_sql.STAY_STATISTICS),
-        (warm_stays, statistics_sql.WARM_STAYS),
-        (hotel_history, incremental_sql.HOTEL_HISTORY),
-        (bookings_with_hotel_as_of, hotels_sql.BOOKINGS_WITH_HOTEL_AS_OF),
-    ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
+    "name", ["clean_bookings", "stay_statistics", "hotel_history", "bookings_with_hotel_as_of"]
 )
-def test_split_work_gives_the_same_result(spark, untidy_folder, as_if_large, plan, sql):
-    assert_matches_sql(plan(spark, untidy_folder), untidy_folder, sql)
+def test_split_work_gives_the_same_result(spark, untidy_folder, as_if_large, name):
+    assert_matches_sql(PLANS[name](spark, untidy_folder), untidy_folder, sql_for(PLANS[name]))
+
+
+@pytest.mark.parametrize(
+    "name", ["guest_trips", "overlapping_guest_stays", "stream_guest_sessions"]
+)
+def test_hot_guests_get_the_same_result_their_own_way(spark, untidy_folder, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 12)
+    assert_matches_sql(PLANS[name](spark, untidy_folder), untidy_folder, sql_for(PLANS[name]))
+
+
+def test_hot_guests_make_the_same_moves(spark, untidy_folder, as_if_large, monkeypatch):
+    bookings = Inputs(spark, untidy_folder).bookings()
+    expected = hotel_moves(bookings).collect()
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 12)
+    assert_rows(hotel_moves(bookings), expected)
+
+
+def test_a_sample_finds_the_hot_key(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    treated = partitioning.treat_hot_keys_apart(
+        rows,
+        "key",
+        ordinary=lambda others: others.select(F.lit("ordinary").alias("way")),
+        hot=lambda frequent: frequent.select(F.lit("hot").alias("way")),
+    )
+    assert_rows(treated.groupBy("way").count(), [("ordinary", 200_000), ("hot", 100_000)])
 
 
 def test_scans_read_only_what_they_need(spark, untidy_folder, capsys):
