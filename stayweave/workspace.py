@@ -20,7 +20,7 @@ def run_folder(spark: SparkSession) -> str:
     """Return the folder that holds all scratch data of this Spark application."""
     context = spark.sparkContext
     if context not in _run_folders:
-        _run_folders[context] = f"{_shared_folder(spark)}/stayweave-{uuid.uuid4().hex}"
+        _run_folders.setdefault(context, f"{_shared_folder(spark)}/stayweave-{uuid.uuid4().hex}")
     return _run_folders[context]
 
 

@@ -1,19 +1,49 @@
-"""Every plan that has one exact result is compared with its DuckDB SQL."""
+"""Every plan runs on three data sets, and is compared with its DuckDB SQL if it has some."""
+
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from stayweave.plans.catalog import PLANS, sql_for
 from tests.comparing import assert_matches_sql
+from tests.tables import write_tables
+
+UNWANTED_PLAN_NODES = ("Python", "Pandas", "CartesianProduct", "BroadcastNestedLoopJoin")
+
 
-WITH_SQL = [name for name, plan in PLANS.items() if sql_for(plan)]
+def check(spark, plan, folder):
+    result = plan(spark, folder)
+    physical_plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNWANTED_PLAN_NODES if node in physical_plan]
+    if sql_for(plan):
+        assert_matches_sql(result, folder, sql_for(plan))
+    else:
+        result.collect()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_untidy_rows(spark, untidy_folder, name):
-    assert_matches_sql(PLANS[name](spark, untidy_folder), untidy_folder, sql_for(PLANS[name]))
+@pytest.fixture(scope="module")
+def checks(request, spark, untidy_folder, data_dir, tmp_path_factory):
+    """Start the selected checks a few at a time, since each alone would leave most cores idle."""
+    lone_booking = {"id": 1, "booked_at": datetime(2024, 10, 1)}
+    folders = {
+        "untidy": untidy_folder,
+        "sample": str(data_dir / "sf0.001"),
+        "nearly_empty": write_tables(tmp_path_factory.mktemp("empty"), bookings=[lone_booking]),
+    }
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(check, spark, PLANS[name], folders[data]) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, data_dir, name):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), folder, sql_for(PLANS[name]))
+@pytest.mark.parametrize("data", ["untidy", "sample", "nearly_empty"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan(checks, name, data):
+    checks[name, data].result()

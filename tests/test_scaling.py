@@ -1,6 +1,6 @@
 """What the plans do when nothing can be broadcast and one key holds a third of the rows."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -15,7 +15,6 @@ from stayweave.plans.catalog import PLANS, sql_for
 from stayweave.plans.cleaning import invalid_hotel_ids
 from stayweave.plans.inputs import Inputs
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.tables import write_tables
 
 ROWS = 60_000
 
@@ -119,11 +118,3 @@ def test_scans_read_only_what_they_need(spark, untidy_folder, capsys):
     plan = final_plan(invalid_hotel_ids(spark, untidy_folder), capsys)
     assert "ReadSchema: struct<hotel_id:bigint,srch_ci:string,srch_co:string>" in plan
     assert "PushedFilters: [IsNotNull(hotel_id)]" in plan
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_a_nearly_empty_data_set_needs_no_python_and_no_cross_join(spark, tmp_path, capsys, name):
-    lone_booking = {"id": 1, "booked_at": datetime(2024, 10, 1)}
-    plan = final_plan(PLANS[name](spark, write_tables(tmp_path, bookings=[lone_booking])), capsys)
-    for node in ("Python", "Pandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert node not in plan
