@@ -21,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.list:
         print(describe_plans())
         return
-    config = Config.load(options.config) if options.config else Config.for_folder(options.data)
+    config = options.config
     spark = SparkSession.builder.appName(f"{config.app_name}: {options.job}").getOrCreate()
     try:
         run_job(spark, options.job, config, options.save)
@@ -45,11 +45,19 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     action.add_argument("--job", choices=PLANS, metavar="NAME", help="the job or report to run")
     action.add_argument("--list", action="store_true", help="describe all jobs and reports")
     source = parser.add_mutually_exclusive_group()
-    source.add_argument("--config", metavar="FILE", help="JSON file with paths and topics")
-    source.add_argument("--data", metavar="FOLDER", help="folder of Parquet tables, for trial runs")
+    source.add_argument(
+        "--config", type=_config_file, metavar="FILE", help="JSON file with paths and topics"
+    )
+    source.add_argument(
+        "--data",
+        type=Config.for_folder,
+        dest="config",
+        metavar="FOLDER",
+        help="folder of Parquet tables, for trial runs",
+    )
     parser.add_argument("--save", metavar="FOLDER", help="replace this folder with the result")
     options = parser.parse_args(arguments)
-    if options.job and not (options.config or options.data):
+    if options.job and not options.config:
         parser.error("--job needs --config or --data")
     return options
 
@@ -67,5 +75,12 @@ def describe_plans() -> str:
     return "\n".join(lines).lstrip()
 
 
+def _config_file(path: str) -> Config:
+    try:
+        return Config.load(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]

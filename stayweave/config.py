@@ -67,7 +67,7 @@ class Config:
             raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}")
         for name in ("bookings", "late_bookings", "hotel_topic", "weather_topic"):
             if name in settings:
-                settings[name] = _input_from(settings[name])
+                settings[name] = _input_from(name, settings[name])
         weather = settings.get("weather", ())
         settings["weather"] = (weather,) if isinstance(weather, str) else tuple(weather)
         return cls(**settings)
@@ -80,5 +80,12 @@ class Config:
         return value
 
 
-def _input_from(setting: Mapping[str, Any]) -> Files | Topic:
-    return Topic(**setting) if "servers" in setting else Files(**setting)
+def _input_from(name: str, setting: str | Mapping[str, Any]) -> Files | Topic:
+    if isinstance(setting, str):
+        return Files(setting)
+    kind = Topic if name.endswith("_topic") and "servers" in setting else Files
+    try:
+        return kind(**setting)
+    except TypeError as error:
+        expected = ", ".join(part.name for part in fields(kind))
+        raise ValueError(f"the setting '{name}' takes the keys {expected}") from error

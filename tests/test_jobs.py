@@ -191,9 +191,21 @@ def test_the_example_configuration_loads():
     assert config.bookings.format == "avro"
 
 
-def test_wrong_and_missing_settings_are_named(spark, tmp_path):
-    (tmp_path / "config.json").write_text('{"booking": {}}')
-    with pytest.raises(ValueError, match="unknown settings: booking"):
-        Config.load(str(tmp_path / "config.json"))
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('{"booking": {}}', "unknown settings: booking"),
+        ('{"bookings": {"folder": "x"}}', "'bookings' takes the keys path, format, options"),
+        ("{", "Expecting property name"),
+    ],
+)
+def test_a_wrong_configuration_is_explained(tmp_path, capsys, text, complaint):
+    (tmp_path / "config.json").write_text(text)
+    with pytest.raises(SystemExit):
+        parse_arguments(["--job", "clean_bookings", "--config", str(tmp_path / "config.json")])
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_missing_setting_is_named(spark):
     with pytest.raises(ValueError, match="'bookings'"):
         clean_bookings(spark, Config())
