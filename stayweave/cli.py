@@ -22,7 +22,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(describe_plans())
         return
     config = options.config
-    spark = SparkSession.builder.appName(f"{config.app_name}: {options.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"{config.app_name}: {options.job}")
+        .config("spark.sql.session.timeZone", "UTC")
+        # Unlike Spark's default, this type has statistics by which readers can skip files.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .getOrCreate()
+    )
     try:
         run_job(spark, options.job, config, options.save)
     finally:

@@ -16,7 +16,7 @@ from stayweave.operators.temperatures import keep_warm
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.sinks import read_by_year
 from stayweave.sources.stored import Journal, KeyedTable
-from stayweave.streaming import bookings, runner, topics
+from stayweave.streaming import bookings, runner, sessions, topics
 from stayweave.workspace import materialize
 
 
@@ -85,7 +85,7 @@ def stream_guest_sessions(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("guest_sessions"), ["user_id", "session_start"])
     activity = Journal(spark, f"{table.path}/_activity")
-    return _fill(table, bookings.track_sessions(inputs.booking_stream(), activity, table), inputs)
+    return _fill(table, sessions.track_sessions(inputs.booking_stream(), activity, table), inputs)
 
 
 def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names one existing file, rather than a folder or a glob."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries directly in `folder`; none if it does not exist."""
-    file_system, location = _open(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -24,30 +24,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at `path`."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file, with its parent folders."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small bookkeeping file."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that this run created itself."""
-    file_system, location = _open(spark, folder)
-    file_system.delete(location, True)
-
-
-def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for `path`, and its own object for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

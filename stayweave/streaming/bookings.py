@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayweave.functions.dates import parse_date, utc_hour
 from stayweave.functions.numbers import is_finite
 from stayweave.functions.stays import has_nights
-from stayweave.operators import guests
 from stayweave.operators.bookings import classify_stays, flag_children, label_year, repair_dates
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand
 from stayweave.operators.joins import lookup, within_range_of
@@ -24,7 +21,7 @@ from stayweave.operators.statistics import (
 )
 from stayweave.operators.validation import flag_known_hotels
 from stayweave.sources.stored import Journal, KeyedTable
-from stayweave.streaming.runner import accumulate
+from stayweave.streaming.runner import accumulate, for_each_batch
 from stayweave.workspace import materialize
 
 _HEALTH_COUNTS = ("bookings", "reversed", "undated", "without_hotel")
@@ -114,45 +111,7 @@ def store_distinct(stream: DataFrame, stored: Journal) -> DataStreamWriter:
             fresh = lookup(fresh, seen, fresh.columns, "anti", match_nulls=True)
         stored.append(fresh, batch)
 
-    return stream.writeStream.foreachBatch(write)
-
-
-def track_sessions(
-    stream: DataFrame, activity: Journal, sessions: KeyedTable, gap: timedelta = guests.SESSION_GAP
-) -> DataStreamWriter:
-    """Keep each guest's sessions current, joining those that a late row connects.
-
-    A batch rebuilds only the stretch of each guest's time that it touches, widened to the stored
-    sessions that lie within `gap` of that stretch.
-    """
-
-    def stretches(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("user_id").agg(
-            F.min("session_start").alias("since"), F.max("session_end").alias("until")
-        )
-
-    def write(rows: DataFrame, batch: int) -> None:
-        activity.append(rows, batch)
-        if batch in sessions.versions():
-            return
-        if not sessions.versions():
-            sessions.upsert(guests.sessions(activity.read(), gap), batch)
-            return
-        span = ["user_id", "session_start", "session_end"]
-        new = activity.read([batch]).select("user_id", "booked_at", "booked_at").toDF(*span)
-        touches = (F.col("session_end") + gap >= F.col("since")) & (
-            F.col("session_start") - gap <= F.col("until")
-        )
-        replaced = materialize(
-            lookup(sessions.read(), stretches(new), "user_id").where(touches).select(*span)
-        )
-        affected = lookup(activity.read(), stretches(new.union(replaced)), "user_id").where(
-            F.col("booked_at").between(F.col("since"), F.col("until"))
-        )
-        sessions.upsert(guests.sessions(materialize(affected), gap), batch, removed=replaced)
-
-    made = stream.select("user_id", "hotel_id", "booked_at").dropna(subset=["user_id", "booked_at"])
-    return made.writeStream.foreachBatch(write)
+    return for_each_batch(stream, write)
 
 
 def match_check_in_weather(
@@ -189,4 +148,4 @@ def match_check_in_weather(
             found = found.union(match(within_range_of(old, new.where(is_reading), "day"), new))
         matches.append(found.drop("geohash").withColumnRenamed("day", "srch_ci"), batch)
 
-    return both.where(F.col("day").isNotNull()).writeStream.foreachBatch(write)
+    return for_each_batch(both.where(F.col("day").isNotNull()), write)

@@ -7,11 +7,14 @@ Parquet, where it is cheap to keep and can be skipped by range.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayweave.operators.partitioning import Transform
 from stayweave.sources.stored import KeyedTable
+from stayweave.workspace import short_lived_tables
 
 
 def run(writer: DataStreamWriter, folder: str, trigger_interval: str | None = None) -> None:
@@ -34,6 +37,16 @@ def start(
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call `write` with the rows and the number of each batch, and clean up after it."""
+
+    def write_and_clean_up(rows: DataFrame, batch: int) -> None:
+        with short_lived_tables(rows.sparkSession):
+            write(rows, batch)
+
+    return stream.writeStream.foreachBatch(write_and_clean_up)
+
+
 def upsert_changes(
     aggregate: DataFrame, table: KeyedTable, keep: str | None = None
 ) -> DataStreamWriter:
@@ -49,7 +62,7 @@ def upsert_changes(
         else:
             table.upsert(changed, batch, keep=keep)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(write)
+    return for_each_batch(aggregate, write).outputMode("update")
 
 
 def accumulate(
@@ -64,4 +77,4 @@ def accumulate(
     def write(rows: DataFrame, batch: int) -> None:
         table.add_to(summarise(rows), batch, combine)
 
-    return stream.writeStream.foreachBatch(write)
+    return for_each_batch(stream, write)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -14,6 +17,7 @@ from stayweave.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_tables_of_block: ContextVar[list[str]] = ContextVar("tables_of_block")
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -38,14 +42,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    _tables_of_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables that a block makes when it ends, for work that is repeated."""
+    made: list[str] = []
+    outer = _tables_of_block.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        for path in made:
+            _delete_own(spark, path)
+
+
 def discard_run_folder(spark: SparkSession) -> None:
     """Delete this application's scratch data, once nothing that was computed from it is needed."""
     folder = _run_folders.pop(spark.sparkContext, None)
     if folder:
-        folders.remove_own(spark, folder)
+        _delete_own(spark, folder)
+
+
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Only ever called with a path that this module made up, in this run."""
+    file_system, location = folders.locate(spark, path)
+    file_system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

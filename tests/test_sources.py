@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from stayweave import Files, Topic, workspace
+from stayweave.sources import folders
 from stayweave.sources.files import AVRO_FORMAT, WEATHER_COLUMNS, read_files, read_weather
 from stayweave.sources.sinks import read_by_year, read_csv, replace_years, write_by_year, write_csv
 from stayweave.sources.stored import Journal, KeyedTable
@@ -123,6 +124,13 @@ class TestScratchFolder:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             workspace.run_folder(self.session("yarn", None))
 
+    def test_short_lived_tables_go_and_earlier_ones_stay(self, spark):
+        earlier = workspace.materialize(spark.range(3))
+        with workspace.short_lived_tables(spark):
+            files = workspace.materialize(spark.range(3)).inputFiles()
+        assert files and not any(folders.exists(spark, file) for file in files)
+        assert earlier.count() == 3
+
     def test_discarding_it_leaves_the_shared_folder(self, spark):
         workspace.materialize(spark.range(3))
         folder = Path(workspace.run_folder(spark).removeprefix("file:"))

@@ -104,6 +104,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     feed = Feed(tmp_path)
     feed.deliver("bookings", [at(0, 1), at(20, 2), at(80, 1), at(111, 3)])
     assert streams.stream_guest_sessions(spark, feed.config).count() == 3
+    feed.deliver("bookings", [{"id": 1}])
+    assert streams.stream_guest_sessions(spark, feed.config).count() == 3
     feed.deliver("bookings", [at(50, None)])
     sessions = streams.stream_guest_sessions(spark, feed.config)
     assert_rows(sessions.select("bookings", "hotels"), [(4, 2), (1, 1)])
