@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.numbers import ROUNDING_NOISE
 from stayweave.functions.stays import STAY_TYPES, count_column, has_children
-from stayweave.operators.bookings import flag_children
+from stayweave.operators.bookings import classify_stays, flag_children
 from stayweave.operators.joins import lookup
 from stayweave.operators.temperatures import (
     FREEZING_C,
     attach_cell_climate,
     attach_night_weather,
+    keep_warm,
     stays_in_climate,
-    warm_ids,
+    temperature_per_id,
     weigh_by_nights,
 )
 from stayweave.workspace import materialize
@@ -136,8 +137,9 @@ def _count_warm(
         F.bool_or(counted & has_children()).alias("with_children"),
     ]
     has_several = F.isnull(key)
+    ids = temperature_per_id(stays.where(F.col("id").isNotNull()), about_rows)
     tally = materialize(
-        warm_ids(stays, above_c, about_rows)
+        classify_stays(keep_warm(ids, above_c), "days")
         .groupBy(key, F.when(has_several, F.col("id")).alias("id"), "stayType")
         .agg(F.sum("rows").alias("rows"), _any_children())
     )

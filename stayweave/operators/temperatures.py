@@ -7,14 +7,14 @@ temperatures that it stands for, as `sum_c` and `count_c`, and those add up exac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.functions.stays import has_nights, stay_nights
-from stayweave.operators.bookings import classify_stays
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import treat_hot_keys_apart
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import UNITS
 from stayweave.workspace import materialize
@@ -53,13 +53,20 @@ def temperature_per_id(stays: DataFrame, extra: Sequence[Column] = ()) -> DataFr
 
     All of them are null for an id without nights. `extra` are further aggregates to compute.
     """
-    days = F.min(F.when(has_nights(), stay_nights())).alias("days")
-    means = [
-        F.try_divide(F.sum(f"sum_{unit}"), F.sum(f"count_{unit}")).alias(f"avg_tmpr_{unit}")
-        for unit in UNITS
-        if f"sum_{unit}" in stays.columns
-    ]
-    return stays.groupBy("id").agg(days, *means, *extra)
+    return stays.groupBy("id").agg(*_summary_of_id(stays, lambda total: total), *extra)
+
+
+def attach_id_temperature(stays: DataFrame) -> DataFrame:
+    """Give every row with an id what `temperature_per_id` computes for that id."""
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        same_id = Window.partitionBy("id")
+        return rows.select("*", *_summary_of_id(rows, lambda total: total.over(same_id)))
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        return lookup(rows, materialize(temperature_per_id(rows)), "id")
+
+    return treat_hot_keys_apart(stays.where(F.col("id").isNotNull()), "id", by_window, by_join)
 
 
 def keep_warm(temperatures: DataFrame, above_c: float = FREEZING_C) -> DataFrame:
@@ -67,14 +74,6 @@ def keep_warm(temperatures: DataFrame, above_c: float = FREEZING_C) -> DataFrame
     return temperatures.where(F.col("avg_tmpr_c") > above_c)
 
 
-def warm_ids(
-    stays: DataFrame, above_c: float = FREEZING_C, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """The non-null ids that are warm enough, with `days`, `avg_tmpr_c` and `stayType`."""
-    temperatures = temperature_per_id(stays.where(F.col("id").isNotNull()), extra=extra)
-    return classify_stays(keep_warm(temperatures, above_c), "days")
-
-
 def cell_series(daily: DataFrame) -> DataFrame:
     """Per `geohash`, its daily temperatures in date order as the array `series`.
 
@@ -120,6 +119,18 @@ def attach_night_weather(stays: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def _summary_of_id(stays: DataFrame, within_id: Callable[[Column], Column]) -> list[Column]:
+    days = within_id(F.min(F.when(has_nights(), stay_nights())))
+    means = {
+        f"avg_tmpr_{unit}": F.try_divide(
+            within_id(F.sum(f"sum_{unit}")), within_id(F.sum(f"count_{unit}"))
+        )
+        for unit in UNITS
+        if f"sum_{unit}" in stays.columns
+    }
+    return [days.alias("days"), *(mean.alias(name) for name, mean in means.items())]
+
+
 def _climate_columns(rows: DataFrame) -> list[str]:
     names = (f"{part}_{unit}" for unit in UNITS for part in ("sum", "count"))
     return [name for name in names if name in rows.columns]

@@ -9,7 +9,6 @@ from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators import bookings as prepare
 from stayweave.operators import statistics, temperatures
 from stayweave.operators.hotels import pair_with_listings
-from stayweave.operators.joins import lookup
 from stayweave.operators.sites import borrow_missing_cells
 from stayweave.operators.weather import UNITS, cell_climate, supplied_cell_climate
 from stayweave.plans.cleaning import clean_bookings
@@ -90,11 +89,13 @@ def most_popular_stay_types(spark: SparkSession, source: Source) -> DataFrame:
 def warm_stays(spark: SparkSession, source: Source) -> DataFrame:
     """The rows behind the stay statistics: one per warm booking and listing of its hotel."""
     inputs = Inputs(spark, source)
-    bookings, listings = inputs.bookings(), _listings(inputs)
-    weighed = temperatures.stays_in_climate(bookings, listings, inputs.climate())
-    warm = temperatures.warm_ids(weighed)
-    stays = pair_with_listings(lookup(bookings, warm, "id"), listings, ["Name"])
-    return prepare.flag_children(stays).select(
+    listings = _listings(inputs)
+    bookings = prepare.flag_children(inputs.bookings()).select(
+        "id", "hotel_id", "srch_ci", "srch_co", "with_children"
+    )
+    stays = temperatures.stays_in_climate(bookings, listings, inputs.climate())
+    warm = temperatures.keep_warm(temperatures.attach_id_temperature(stays))
+    return pair_with_listings(prepare.classify_stays(warm, "days"), listings, ["Name"]).select(
         "id",
         "hotel_id",
         "Name",

@@ -89,9 +89,9 @@ def test_split_work_gives_the_same_result(spark, untidy_folder, as_if_large, nam
 
 
 @pytest.mark.parametrize(
-    "name", ["guest_trips", "overlapping_guest_stays", "stream_guest_sessions"]
+    "name", ["warm_stays", "guest_trips", "overlapping_guest_stays", "stream_guest_sessions"]
 )
-def test_hot_guests_get_the_same_result_their_own_way(spark, untidy_folder, monkeypatch, name):
+def test_hot_keys_get_the_same_result_their_own_way(spark, untidy_folder, monkeypatch, name):
     monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 12)
     assert_matches_sql(PLANS[name](spark, untidy_folder), untidy_folder, sql_for(PLANS[name]))
 
