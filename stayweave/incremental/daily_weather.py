@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayweave.operators.weather import name_cells, usable_readings
 from stayweave.sources import folders
-from stayweave.sources.files import read_weather
+from stayweave.sources.files import list_weather_files, read_weather
 from stayweave.sources.stored import KeyedTable
 
 _DAY = ["geohash", "wthr_date"]
@@ -30,7 +30,7 @@ class DailyWeatherTable:
         stopped run neither loses a file nor adds it twice.
         """
         merges = self._days.versions()
-        files = set(read_weather(self.spark, weather_path).inputFiles())
+        files = set(list_weather_files(self.spark, weather_path))
         for merge in merges:
             files -= set(folders.read_text(self.spark, self._file_list(merge)).splitlines())
         if not files:

@@ -22,7 +22,7 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
     The forecast is what is `on_books` plus what is expected to be booked yet. The past year shows
     which share of a day's guests has booked so many days ahead, and how weekdays differ. Dividing
     a hotel's bookings around a day by that share gives its demand, which also follows seasonal
-    openings and closures. `actual` is the later outcome, for judging the forecast.
+    openings and closures. `actual` is the later outcome, for testing the forecast.
     """
     known = F.col("booked_at") < F.lit(datetime.combine(first_day, time(), UTC))
     offset = F.col("offset")

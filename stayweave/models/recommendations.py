@@ -28,7 +28,7 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
     A hotel scores by how often it is booked just before or after the guest's own hotels, scaled
     by the demand expected for it after the cutoff. Every hotel also scores by that demand alone,
     so the list is full whenever enough hotels exist. `hit` tells whether the guest went on to
-    book the hotel, for judging the model.
+    book the hotel, for testing the model.
     """
     rows = bookings.dropna(subset=["user_id", "hotel_id", "booked_at"])
     is_past = F.col("booked_at") < F.lit(cutoff)
@@ -95,8 +95,8 @@ def _best(scored: DataFrame, count: int, *keys: str) -> DataFrame:
 def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Per hotel: its `share` of the coming demand, its `place` by that, and its `trend`.
 
-    Demand is judged by the latest bookings and by the same season a year earlier. The trend is
-    the share of the coming demand over the share of all past bookings.
+    Demand is estimated from the latest bookings and from the same season a year earlier. The
+    trend is the share of the coming demand over the share of all past bookings.
     """
     age = (F.lit(cutoff.timestamp()) - F.unix_seconds("booked_at")) / _HALF_LIFE.total_seconds()
     year_ago = cutoff.date() - timedelta(days=365)

@@ -68,8 +68,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int = 0) -
     before plus a wait divided by the number of copies left.
     """
     columns = rows.columns
-    distinct = materialize(rows.groupBy(*columns).agg(F.count("*").alias("copies")))
-    totals = distinct.groupBy(stratum).agg(F.sum("copies").alias("total"))
+    distinct = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+    totals = materialize(rows.groupBy(stratum).agg(F.count("*").alias("total")))
     copy = F.col("copy")
 
     def wait_for(number: Column) -> Column:

@@ -32,6 +32,8 @@ def lookup(
     table = table.withColumnsRenamed(dict(zip(table_names, keys)))
     if not match_nulls:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        if how in ("inner", "semi"):
+            rows = rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
     same_key = F.expr(" AND ".join(f"`{name}` <=> {key}" for name, key in zip(names, keys)))
     copies = {name: F.expr(f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END") for name in names}
     return rows.join(table, same_key, how).drop(*keys).withColumns(copies)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.functions.dates import month_start, utc_date
+from stayweave.functions.numbers import ROUNDING_NOISE
 from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.bookings import classify_stays, flag_children
 from stayweave.operators.joins import lookup
 from stayweave.operators.statistics import COUNT_COLUMNS, leading_types, type_counts
+from stayweave.workspace import materialize
 
 
 def stay_mix(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -126,8 +128,8 @@ def busiest_names(bookings: DataFrame, hotels: DataFrame, share: float = 0.002)
     """
     per_hotel = bookings.groupBy("hotel_id").count()
     named = hotels.select("hotel_id", "Name").where(F.col("Name").isNotNull())
-    per_name = (
+    per_name = materialize(
         lookup(per_hotel, named, "hotel_id").groupBy("Name").agg(F.sum("count").alias("bookings"))
     )
     total = per_name.agg(F.sum("bookings")).scalar()
-    return per_name.where(F.col("bookings") >= total * share - 1e-9)
+    return per_name.where(F.col("bookings") >= total * share - ROUNDING_NOISE)

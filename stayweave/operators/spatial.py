@@ -20,15 +20,15 @@ from stayweave.workspace import materialize
 
 _AXES = ("x", "y", "z")
 
-# A cube with at most this many different points is compared point by point.
-_SPARSE_POINTS = 64
+# A point and a cube, or two cubes, are compared directly if that takes at most so many distances.
+_FEW_DISTANCES = 128
 
 # A millimetre: more than any rounding error here, and the side below which cubes are not cut.
 _SLACK_KM = 1e-6
 
 
 def nearest_within(
-    points: DataFrame, sites: DataFrame, radius_km: float, sparse_points: int = _SPARSE_POINTS
+    points: DataFrame, sites: DataFrame, radius_km: float, few_distances: int = _FEW_DISTANCES
 ) -> DataFrame:
     """For each distinct `lat` and `lng` of `points`, the nearest of `sites` within `radius_km`.
 
@@ -48,7 +48,7 @@ def nearest_within(
     while True:
         side /= 4
         cubes = _summarise_cubes(places, side, cuts=2).withColumn(
-            "crowded", (F.col("points") > sparse_points) & F.lit(side > _SLACK_KM)
+            "crowded", (F.col("points") > few_distances) & F.lit(side > _SLACK_KM)
         )
         point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
         # Some site lies no farther away than the nearest of the boxes' far corners.
@@ -85,7 +85,7 @@ def nearest_within(
 
 
 def clusters_within(
-    points: DataFrame, key: str, radius_km: float, sparse_points: int = _SPARSE_POINTS
+    points: DataFrame, key: str, radius_km: float, few_distances: int = _FEW_DISTANCES
 ) -> DataFrame:
     """Group points that chains of steps of at most `radius_km` connect.
 
@@ -112,7 +112,7 @@ def clusters_within(
 
     links = []
     while True:
-        pairs = _compare_cubes(frontier, places, side, reach, sparse_points)
+        pairs = _compare_cubes(frontier, places, side, reach, few_distances)
         found = pairs.where("linked").select("node_a", "node_b").union(
             _links_by_points(pairs.where("NOT linked AND NOT crowded"), places, side, radius_km)
         )
@@ -129,7 +129,7 @@ def clusters_within(
 
 
 def _compare_cubes(
-    parents: DataFrame, places: DataFrame, side: float, reach: float, sparse_points: int
+    parents: DataFrame, places: DataFrame, side: float, reach: float, few_distances: int
 ) -> DataFrame:
     """Pair the cubes inside pairs of parents, dropping those whose boxes lie too far apart."""
     cubes = materialize(_summarise_cubes(places, side, F.min("node").alias("node"), cuts=1))
@@ -138,7 +138,7 @@ def _compare_cubes(
         pairs = lookup(pairs, _with_suffix(cubes, end), f"parent_{end}")
     box_a, box_b = _corners("low_{}_a", "high_{}_a"), _corners("low_{}_b", "high_{}_b")
     once_each = (F.col("parent_a") != F.col("parent_b")) | (F.col("node_a") < F.col("node_b"))
-    many = F.greatest("points_a", "points_b") > sparse_points
+    many = F.col("points_a") * F.col("points_b") > few_distances
     return materialize(
         pairs.where(once_each & (_box_distance(box_a, box_b) <= reach + _SLACK_KM)).select(
             "cube_a",

@@ -82,7 +82,7 @@ def warm_pair_counts(pairs: DataFrame, climate: DataFrame) -> DataFrame:
 
 
 def warm_night_counts(bookings: DataFrame, listings: DataFrame, series: DataFrame) -> DataFrame:
-    """The same counts with each id judged by the weather of its own nights."""
+    """The same counts with each id rated by the weather of its own nights."""
     # A booking meets each cell that its hotel was listed in, but is counted with only one.
     first_cell = F.row_number().over(Window.partitionBy("hotel_id").orderBy("Geohash")) == 1
     cells = (
@@ -127,7 +127,7 @@ def _count_warm(
     """Count, per `key`, the `bookings` whose id is warm according to `stays`.
 
     Warmth and type are decided per id, and then hold for every row of that id. Nearly all ids
-    have a single `key`, so they are counted in the same pass that judges them. Only the few that
+    have a single `key`, so they are counted in the same pass that rates them. Only the few that
     have several are joined back to the bookings.
     """
     counted = F.isnotnull(key) if is_booking is None else F.isnotnull(key) & is_booking

@@ -34,8 +34,8 @@ def flag_known_hotels(rows: DataFrame, listings: DataFrame) -> DataFrame:
     return joined.withColumn("known_hotel", F.col("known_hotel").isNotNull())
 
 
-def judge_bookings(raw_bookings: DataFrame, listings: DataFrame) -> DataFrame:
-    """Judge raw bookings, leaving their date text as it is. Reversed dates are no fault."""
+def validate_bookings(raw_bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Check raw bookings, leaving their date text as it is. Reversed dates are no fault."""
     dates = {"_one": parse_date(F.col("srch_ci")), "_other": parse_date(F.col("srch_co"))}
     nights = F.abs(F.datediff("_other", "_one"))
     reason = first_that_applies(
@@ -53,8 +53,8 @@ def judge_bookings(raw_bookings: DataFrame, listings: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).drop("known_hotel", *dates)
 
 
-def judge_hotel_records(records: DataFrame) -> DataFrame:
-    """Decode hotel records and judge each alone, so publishing a hotel again is no fault."""
+def validate_hotel_records(records: DataFrame) -> DataFrame:
+    """Decode hotel records and check each alone, so publishing a hotel again is no fault."""
     reason = first_that_applies(
         {
             "malformed": ~F.col("well_formed"),
@@ -66,8 +66,8 @@ def judge_hotel_records(records: DataFrame) -> DataFrame:
     return decode_hotels(records).withColumn("reason", reason).drop("well_formed")
 
 
-def judge_weather(readings: DataFrame) -> DataFrame:
-    """Judge weather readings by their place, date and temperature, and by their own consistency."""
+def validate_weather(readings: DataFrame) -> DataFrame:
+    """Check weather readings by their place, date and temperature, and by their own consistency."""
     day = F.col("_day")
     celsius, fahrenheit = finite(F.col("avg_tmpr_c")), finite(F.col("avg_tmpr_f"))
     filed_on_its_day = (
@@ -88,14 +88,14 @@ def judge_weather(readings: DataFrame) -> DataFrame:
     return with_columns_once(dated, {"reason": reason}).drop("_day")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(validated: DataFrame) -> DataFrame:
     """The rows that break no rule."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return validated.where(F.col("reason").isNull()).drop("reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(validated: DataFrame) -> DataFrame:
     """The rows that break a rule, with their `reason`."""
-    return judged.where(F.col("reason").isNotNull())
+    return validated.where(F.col("reason").isNotNull())
 
 
 def _reads_as(text: Column, number: Column) -> Column:

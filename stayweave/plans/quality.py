@@ -21,9 +21,9 @@ def quarantine_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Write `accepted_bookings` repaired and `rejected_bookings` raw; return the rejections."""
     inputs = Inputs(spark, source)
     published = materialize(inputs.listings().select("hotel_id").distinct())
-    judged = validation.judge_bookings(inputs.raw_bookings(), published)
-    write_parquet(repair_dates(validation.accepted(judged)), inputs.output("accepted_bookings"))
-    rejected = write_parquet(validation.rejected(judged), inputs.output("rejected_bookings"))
+    validated = validation.validate_bookings(inputs.raw_bookings(), published)
+    write_parquet(repair_dates(validation.accepted(validated)), inputs.output("accepted_bookings"))
+    rejected = write_parquet(validation.rejected(validated), inputs.output("rejected_bookings"))
     return rejected.select("id", "hotel_id", "srch_ci", "srch_co", "reason")
 
 
@@ -32,10 +32,10 @@ def quarantine_hotel_messages(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     records = inputs.hotel_records()
     # Both outputs must come from the same read of the topic.
-    judged = materialize(validation.judge_hotel_records(records))
-    accepted = validation.accepted(judged).select("hotel_id", *HOTEL_PAYLOAD, *MESSAGE_ORDER)
+    validated = materialize(validation.validate_hotel_records(records))
+    accepted = validation.accepted(validated).select("hotel_id", *HOTEL_PAYLOAD, *MESSAGE_ORDER)
     write_parquet(accepted, inputs.output("accepted_hotels"))
-    rejected = validation.rejected(judged).select(
+    rejected = validation.rejected(validated).select(
         *records.columns, F.col("Id").alias("raw_id"), "reason"
     )
     stored = write_parquet(rejected, inputs.output("rejected_hotels"))
@@ -50,9 +50,9 @@ def quarantine_weather(spark: SparkSession, source: Source) -> DataFrame:
         for path in inputs.config.required("weather")
     ]
     readings = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
-    judged = validation.judge_weather(readings)
-    write_parquet(validation.accepted(judged), inputs.output("accepted_weather"))
-    rejected = write_parquet(validation.rejected(judged), inputs.output("rejected_weather"))
+    validated = validation.validate_weather(readings)
+    write_parquet(validation.accepted(validated), inputs.output("accepted_weather"))
+    rejected = write_parquet(validation.rejected(validated), inputs.output("rejected_weather"))
     return rejected.select(
         "source", "lat", "lng", "wthr_date", "avg_tmpr_c", "avg_tmpr_f", "reason"
     )

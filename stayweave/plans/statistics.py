@@ -42,7 +42,7 @@ def cleaned_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stay_statistics_by_night_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """The stay statistics with each booking judged by the weather of its own nights."""
+    """The stay statistics with each booking rated by the weather of its own nights."""
     inputs = Inputs(spark, source)
     series = temperatures.cell_series(inputs.daily_temperatures())
     counts = statistics.warm_night_counts(inputs.bookings(), _listings(inputs), series)

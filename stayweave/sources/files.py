@@ -61,6 +61,11 @@ def read_weather(spark: SparkSession, *paths: str) -> DataFrame:
     return merged.select(*known, *(name for name in found if name not in WEATHER_COLUMNS))
 
 
+def list_weather_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the data files under `path`. Naming a schema saves opening any of them."""
+    return spark.read.schema("lat double").parquet(path).inputFiles()
+
+
 def _weather_column(name: str, found_type: str | None) -> Column | str:
     wanted_type = WEATHER_COLUMNS[name]
     if found_type == wanted_type:

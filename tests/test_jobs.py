@@ -132,7 +132,7 @@ def test_statistics_are_written_once_as_headerless_csv(spark, config, tmp_path):
     assert report.count() == len(REPORT)
 
 
-def test_an_id_in_several_hotels_is_judged_by_all_its_nights(spark, config, tmp_path):
+def test_an_id_in_several_hotels_is_rated_by_all_its_nights(spark, config, tmp_path):
     rows = [
         (1, 20, "2017-01-01", "2017-01-03", 0, "2 nights, 1 daily mean of 5"),
         (1, 10, "2017-01-01", "2017-01-09", 0, "8 nights, daily means of -6 and 10"),

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not change when what they may not see changes."""
+"""Models are tested on held-out data, and must not change when what they may not see changes."""
 
 import math
 import random

@@ -26,8 +26,8 @@ def table_of(spark, points):
     return spark.createDataFrame(rows, "key long, lat double, lng double")
 
 
-@pytest.mark.parametrize("sparse_points", [8, 1000])
-def test_nearest_site(spark, sparse_points):
+@pytest.mark.parametrize("few_distances", [8, 1000])
+def test_nearest_site(spark, few_distances):
     rng = random.Random(0)
     sites = scatter(rng, 150, 0.3) + scatter(rng, 150, 0.02)
     points = scatter(rng, 200, 0.6) + sites[:3]
@@ -37,7 +37,7 @@ def test_nearest_site(spark, sparse_points):
         distance, site = min(ranked, key=lambda pair: (round(pair[0], 9), pair[1]))
         if distance <= 50:
             expected.append((*point, *site, distance))
-    found = nearest_within(table_of(spark, points), table_of(spark, sites), 50, sparse_points)
+    found = nearest_within(table_of(spark, points), table_of(spark, sites), 50, few_distances)
     assert 0 < len(expected) < len(set(points))
     assert_rows(found, expected)
 
@@ -49,8 +49,8 @@ def test_equally_near_sites_go_by_latitude_then_longitude(spark):
     assert_rows(found.select("site_lat", "site_lng"), [(-0.1, 0.0), (20.0, -180.0)])
 
 
-@pytest.mark.parametrize("sparse_points", [2, 1000])
-def test_clusters(spark, sparse_points):
+@pytest.mark.parametrize("few_distances", [4, 100_000])
+def test_clusters(spark, few_distances):
     rng = random.Random(1)
     points = scatter(rng, 300, 0.015)
     # Two crowds 0.501 km apart at their nearest, two that are 0.499 km apart, and exact copies.
@@ -61,5 +61,5 @@ def test_clusters(spark, sparse_points):
     points += points[:5] * 3
     pairs = itertools.combinations(range(len(points)), 2)
     links = [(a, b) for a, b in pairs if brute_force.distance_km(points[a], points[b]) <= 0.5]
-    found = clusters_within(table_of(spark, points), "key", 0.5, sparse_points)
+    found = clusters_within(table_of(spark, points), "key", 0.5, few_distances)
     assert_rows(found, brute_force.components(range(len(points)), links))
