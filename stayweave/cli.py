@@ -21,6 +21,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.list:
         print(describe_plans())
         return
+    if options.describe:
+        print(inspect.getdoc(PLANS[options.describe]))
+        return
     config = options.config
     spark = (
         SparkSession.builder.appName(f"{config.app_name}: {options.job}")
@@ -49,7 +52,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser = argparse.ArgumentParser(prog="stayweave", description=__doc__)
     action = parser.add_mutually_exclusive_group(required=True)
     action.add_argument("--job", choices=PLANS, metavar="NAME", help="the job or report to run")
-    action.add_argument("--list", action="store_true", help="describe all jobs and reports")
+    action.add_argument("--list", action="store_true", help="list all jobs and reports")
+    action.add_argument("--describe", choices=PLANS, metavar="NAME", help="explain one of them")
     source = parser.add_mutually_exclusive_group()
     source.add_argument(
         "--config", type=_config_file, metavar="FILE", help="JSON file with paths and topics"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -34,6 +35,10 @@ class Config:
     A topic can be replaced by `Files` that hold an archive of its records. An output goes to its
     entry in `outputs`, else to a folder of its name under `output_root`, else to the run's scratch
     folder. Streams stop once they have caught up, unless `trigger_interval` is set.
+
+    `idle_band` replaces the shortest and the longest suspicious gap, for all jobs alike. Models
+    learn from what was booked before `training_cutoff`, and forecasts start on `forecast_from`;
+    both days begin at midnight UTC.
     """
 
     app_name: str = "stayweave"
@@ -45,6 +50,9 @@ class Config:
     output_root: str | None = None
     outputs: Mapping[str, str] = field(default_factory=dict)
     trigger_interval: str | None = None
+    idle_band: tuple[int, int] | None = None
+    training_cutoff: date = date(2024, 9, 1)
+    forecast_from: date = date(2024, 11, 1)
 
     @classmethod
     def for_folder(cls, folder: str) -> Config:
@@ -68,6 +76,11 @@ class Config:
         for name in ("bookings", "late_bookings", "hotel_topic", "weather_topic"):
             if name in settings:
                 settings[name] = _input_from(name, settings[name])
+        for name in ("training_cutoff", "forecast_from"):
+            if name in settings:
+                settings[name] = date.fromisoformat(settings[name])
+        if "idle_band" in settings:
+            settings["idle_band"] = tuple(settings["idle_band"])
         weather = settings.get("weather", ())
         settings["weather"] = (weather,) if isinstance(weather, str) else tuple(weather)
         return cls(**settings)

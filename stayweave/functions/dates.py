@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ def utc_hour(moment: Column) -> Column:
     return F.timestamp_micros(_slot_start(moment, _MICROS_PER_HOUR))
 
 
+def utc_midnight(day: date) -> datetime:
+    """The moment at which `day` begins in UTC, for comparing with timestamps."""
+    return datetime.combine(day, time(), UTC)
+
+
 def _is_tidy(text: Column) -> Column:
     """Whether `text` is shaped like `yyyy-MM-dd`, so that a plain cast can be trusted with it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayweave.operators.bookings import repair_dates
 from stayweave.operators.cleaning import clean
-from stayweave.operators.gaps import exclude_hotels, invalid_hotels
+from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, invalid_hotels
 from stayweave.operators.joins import lookup
 from stayweave.sources import folders
 from stayweave.sources.sinks import read_by_year, replace_years, write_by_year
@@ -48,8 +48,11 @@ class CleanedFolder:
     So does a refresh that finds more than the share `patch_up_to` of the rows stale.
     """
 
-    def __init__(self, spark: SparkSession, path: str, patch_up_to: float = 0.5) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, band: IdleBand = SUSPICIOUS, patch_up_to: float = 0.5
+    ) -> None:
         self.spark = spark
+        self.band = band
         self.patch_up_to = patch_up_to
         self.path = path.rstrip("/")
         self._markers = f"{self.path}/_refreshes"
@@ -57,8 +60,8 @@ class CleanedFolder:
     def refresh(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
         """Make the folder equal a cleaning of the table from scratch, and return its rows.
 
-        Hotel details are sure to be rewritten only for hotels whose bookings changed. Run the
-        cleaning job itself to take up changes in `listings`.
+        Only hotels whose bookings changed are sure to be cleaned again, so other `listings` or
+        another band call for a new folder.
         """
         latest, reflected = table.versions()[-1], self._reflected_delivery()
         bookings = repair_dates(table.read().drop(DELIVERY))
@@ -74,7 +77,7 @@ class CleanedFolder:
             current = read_by_year(self.spark, self.path, schema)
             patched = self._patch(current, changed, bookings, listings)
         if not patched:
-            write_by_year(_clean(bookings, listings), self.path)
+            write_by_year(self._clean(bookings, listings), self.path)
         self._mark(latest, "finished")
         return read_by_year(self.spark, self.path, schema)
 
@@ -93,7 +96,7 @@ class CleanedFolder:
         )
         if sum(row.stale for row in years) > self.patch_up_to * sum(row.rows for row in years):
             return False
-        fresh = materialize(_clean(lookup(bookings, hotels, "hotel_id", "semi"), listings))
+        fresh = materialize(self._clean(lookup(bookings, hotels, "hotel_id", "semi"), listings))
         fresh_years = {row.year for row in fresh.select("year").distinct().collect()}
         touched = fresh_years | {row.year for row in years if row.stale}
         emptied = {row.year for row in years if row.stale == row.rows} - fresh_years
@@ -101,6 +104,9 @@ class CleanedFolder:
         replace_years(kept.unionByName(fresh), self.path, sorted(emptied))
         return True
 
+    def _clean(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:
+        return clean(bookings, listings, materialize(invalid_hotels(bookings, self.band)))
+
     def _mark(self, delivery: int, state: str) -> None:
         folders.write_text(self.spark, f"{self._markers}/{delivery:010d}.{state}")
 
@@ -111,10 +117,6 @@ class CleanedFolder:
         return int(number) if state == "finished" else None
 
 
-def _clean(bookings: DataFrame, listings: DataFrame) -> DataFrame:
-    return clean(bookings, listings, materialize(invalid_hotels(bookings)))
-
-
 def _hotels_changed_after(table: KeyedTable, delivery: int) -> DataFrame:
     """The hotels that later deliveries name, and those that their ids belonged to before."""
     delivered = table.changes_after(delivery)

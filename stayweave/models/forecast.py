@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.functions.dates import utc_date
+from stayweave.functions.dates import utc_date, utc_midnight
 from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
@@ -24,7 +24,7 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
     a hotel's bookings around a day by that share gives its demand, which also follows seasonal
     openings and closures. `actual` is the later outcome, for testing the forecast.
     """
-    known = F.col("booked_at") < F.lit(datetime.combine(first_day, time(), UTC))
+    known = F.col("booked_at") < F.lit(utc_midnight(first_day))
     offset = F.col("offset")
     rows = bookings.where(F.col("hotel_id").isNotNull()).withColumn(
         "offset", F.datediff("srch_ci", F.lit(first_day))

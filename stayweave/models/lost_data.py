@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.operators.gaps import SUSPICIOUS, check_in_days
+from stayweave.operators.gaps import SUSPICIOUS, IdleBand, check_in_days
 from stayweave.workspace import materialize
 
 # A gap is compared with this many days on either side of it.
@@ -50,11 +50,11 @@ _USUAL_OUTAGE = Cause(rate=0.002, log_days=math.log(7), spread=0.8)
 _USUAL_CLOSURE = Cause(rate=0.005, log_days=math.log(120), spread=0.7)
 
 
-def score_hotels(bookings: DataFrame) -> DataFrame:
+def score_hotels(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
     """One row per hotel with dated bookings; `score` is the probability of at least one outage.
 
     `gap_from` and `gap_days` give its likeliest outage, `lost_bookings` is the number of bookings
-    expected to be missing, and `breaks_fixed_band` is the verdict of the cleaning job's rule.
+    expected to be missing, and `breaks_fixed_band` is the verdict of `band`, for comparison.
     """
     days = materialize(_describe_gaps(bookings))
     outage, closure = _fit_causes(days)
@@ -63,7 +63,7 @@ def score_hotels(bookings: DataFrame) -> DataFrame:
     otherwise = F.exp(closure.log_likelihood(log_days)) + F.exp("log_chance")
     p_outage = F.col("p_outage")
     likeliest = F.when(p_outage > 0, F.struct(p_outage, "srch_ci"))
-    in_band = SUSPICIOUS.contains(F.col("empty_days") + 1)
+    in_band = band.contains(F.col("empty_days") + 1)
     return (
         days.withColumn("p_outage", F.coalesce(as_outage / (as_outage + otherwise), F.lit(0.0)))
         .groupBy("hotel_id")

@@ -24,6 +24,10 @@ class IdleBand:
     shortest: int = 3
     longest: int = 29
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.shortest <= self.longest:
+            raise ValueError(f"no gap lasts from {self.shortest} to {self.longest} days")
+
     def contains(self, idle_days: Column) -> Column:
         return idle_days.between(self.shortest, self.longest)
 
@@ -119,8 +123,10 @@ def seasons(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
     )
 
 
-def band_sensitivity(bookings: DataFrame, widest: IdleBand = IdleBand(shortest=2)) -> DataFrame:
-    """For each `min_gap` in `widest`, the hotels and bookings that a band from it on removes."""
+def band_sensitivity(bookings: DataFrame, longest: int = SUSPICIOUS.longest) -> DataFrame:
+    """For each `min_gap`, the hotels and bookings that a band from it to `longest` removes."""
+    # Check-ins one day apart leave no day idle.
+    widest = IdleBand(shortest=2, longest=longest)
     by_largest_gap = (
         summarise_gaps(bookings, widest)
         .where(F.col("max_idle_days").isNotNull())

@@ -72,8 +72,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         (F.col("weight") / F.col("total") * damping).alias("share"),
     )
     # The edges stay cached in their partitions, so a step shuffles only scores.
-    links = spread(shares, edges.count(), "node", "lane").persist()
+    links = spread(materialize(shares), edges.count(), "node", "lane").persist()
     try:
+        # Spark relies on the partitioning of a cache only once it has been filled.
+        links.count()
         scores = _converge(nodes, links, damping, tolerance)
     finally:
         links.unpersist()

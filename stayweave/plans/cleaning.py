@@ -25,7 +25,7 @@ def clean_bookings(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     bookings = inputs.bookings()
     listings = materialize(inputs.listings())
-    invalid = materialize(gaps.invalid_hotels(bookings))
+    invalid = materialize(gaps.invalid_hotels(bookings, inputs.band))
     preview(describe_invalid_hotels(invalid, listings))
     cleaned = write_by_year(clean(bookings, listings, invalid), inputs.output("cleaned_bookings"))
     for field in ("Name", "City"):
@@ -34,7 +34,11 @@ def clean_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def invalid_hotel_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The hotels that cleaning removes, with their details and largest suspicious gap."""
+    """The hotels that cleaning removes, with their details and largest suspicious gap.
+
+    One row per message of such a hotel, so one that was never published does not appear. Longer
+    gaps are closed seasons and do not count towards `max_idle_days`. Prints the first rows.
+    """
     return _previewed(_invalid_listings(Inputs(spark, source)))
 
 
@@ -45,15 +49,20 @@ def worst_invalid_hotels(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cleaned_bookings_by_name(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of cleaned bookings per hotel name."""
-    inputs = Inputs(spark, source)
-    return _previewed(count_cleaned_by(inputs.bookings(), inputs.listings(), "Name"))
+    """The number of cleaned bookings per hotel name.
+
+    Hotels that share a name are counted together, and a missing name is a group too. Prints the
+    first rows.
+    """
+    return _previewed(_cleaned_counts(Inputs(spark, source), "Name"))
 
 
 def cleaned_bookings_by_city(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of cleaned bookings per city name."""
-    inputs = Inputs(spark, source)
-    return _previewed(count_cleaned_by(inputs.bookings(), inputs.listings(), "City"))
+    """The number of cleaned bookings per city name.
+
+    Cities of one name in different countries are counted together. Prints the first rows.
+    """
+    return _previewed(_cleaned_counts(Inputs(spark, source), "City"))
 
 
 def parse_booking_dates(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,12 +71,19 @@ def parse_booking_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repair_booking_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """All booking columns with parsed dates, reversed ones swapped and flagged."""
+    """All booking columns with parsed dates, reversed ones swapped and flagged.
+
+    A date is read from the start of its text, and is null if that names no real day. `swap_ci_co`
+    is true or null. No row is dropped.
+    """
     return Inputs(spark, source).bookings()
 
 
 def label_booking_years(spark: SparkSession, source: Source) -> DataFrame:
-    """The year of each raw check-in text, `Unknown` unless the text is exactly a date."""
+    """The year of each raw check-in text, `Unknown` unless the text is exactly a date.
+
+    Dates are neither tidied nor swapped first, so this shows how the files would be filed as sent.
+    """
     return label_year(Inputs(spark, source).raw_bookings().select("id", "srch_ci"))
 
 
@@ -78,26 +94,32 @@ def store_bookings_by_year(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_idle_days(spark: SparkSession, source: Source) -> DataFrame:
-    """Every booking with its hotel's previous check-in and the days since."""
+    """Every booking with its hotel's previous check-in and the days since.
+
+    Of a hotel's bookings on one day, one carries the gap and the others have 0. Bookings without a
+    hotel are treated as one more hotel.
+    """
     return gaps.add_idle_days(Inputs(spark, source).bookings().select("id", "hotel_id", "srch_ci"))
 
 
 def suspicious_check_in_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Every single gap that makes a hotel invalid, by the check-in that ends it."""
-    bookings = Inputs(spark, source).bookings().where(F.col("hotel_id").isNotNull())
-    suspicious = gaps.keep_suspicious_gaps(gaps.check_in_days(bookings))
-    return suspicious.select("hotel_id", "srch_ci", "idle_days")
+    inputs = Inputs(spark, source)
+    days = gaps.check_in_days(inputs.bookings().where(F.col("hotel_id").isNotNull()))
+    return gaps.keep_suspicious_gaps(days, inputs.band).select("hotel_id", "srch_ci", "idle_days")
 
 
 def invalid_hotel_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The hotels with a suspicious gap, published or not, and their largest such gap."""
-    return gaps.invalid_hotels(Inputs(spark, source).bookings())
+    inputs = Inputs(spark, source)
+    return gaps.invalid_hotels(inputs.bookings(), inputs.band)
 
 
 def bookings_of_valid_hotels(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings that remain once hotels with a suspicious gap are removed."""
-    bookings = Inputs(spark, source).bookings().select(*_STAY)
-    return gaps.exclude_hotels(bookings, gaps.invalid_hotels(bookings))
+    inputs = Inputs(spark, source)
+    bookings = inputs.bookings().select(*_STAY)
+    return gaps.exclude_hotels(bookings, gaps.invalid_hotels(bookings, inputs.band))
 
 
 def bookings_with_listings(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,7 +129,12 @@ def bookings_with_listings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _invalid_listings(inputs: Inputs) -> DataFrame:
-    return describe_invalid_hotels(gaps.invalid_hotels(inputs.bookings()), inputs.listings())
+    invalid = gaps.invalid_hotels(inputs.bookings(), inputs.band)
+    return describe_invalid_hotels(invalid, inputs.listings())
+
+
+def _cleaned_counts(inputs: Inputs, field: str) -> DataFrame:
+    return count_cleaned_by(inputs.bookings(), inputs.listings(), field, inputs.band)
 
 
 def _previewed(report: DataFrame) -> DataFrame:

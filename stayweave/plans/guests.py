@@ -13,7 +13,10 @@ SAMPLE_PER_TYPE = 1000
 
 
 def booking_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """How far ahead each stay type is booked in each channel."""
+    """How far ahead each stay type is booked in each channel.
+
+    The median and the 90th percentile are exact, in days from the UTC date of booking to check-in.
+    """
     return reports.lead_times(Inputs(spark, source).bookings())
 
 
@@ -23,28 +26,46 @@ def booking_pace(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overlapping_guest_stays(spark: SparkSession, source: Source) -> DataFrame:
-    """Stays during which the same guest is also booked into another hotel."""
+    """Stays during which the same guest is also booked into another hotel.
+
+    One row per such stay, however often it was sent. `clashes` counts the stays that share a night
+    with it; leaving one hotel on the day of entering the next is no clash.
+    """
     return guests.clashing_stays(Inputs(spark, source).bookings())
 
 
 def guest_trips(spark: SparkSession, source: Source) -> DataFrame:
-    """Each guest's back-to-back or overlapping stays, chained into trips across hotels."""
+    """Each guest's back-to-back or overlapping stays, chained into trips across hotels.
+
+    One row per trip, a single stay included, with its bookings and its different hotels.
+    """
     return guests.trips(Inputs(spark, source).bookings())
 
 
 def guest_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """How many guests come back in each month after that of their first check-in."""
+    """How many guests come back in each month after that of their first check-in.
+
+    `share` is the part of the cohort that checks in `months_since` months later.
+    """
     return guests.cohorts(Inputs(spark, source).bookings())
 
 
 def approx_distinct_guests(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated number of different guests per country and month, and per country."""
+    """The estimated number of different guests per country and month, and per country.
+
+    The row for all of a country's months has a null month. `bookings` is exact, and `guests` is
+    typically within 1%.
+    """
     inputs = Inputs(spark, source)
     return estimates.distinct_guests(inputs.bookings(), inputs.hotels("Country"))
 
 
 def rank_hotels_by_guest_flow(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank hotels by how strongly guests flow to them from other well-visited hotels."""
+    """Rank hotels by how strongly guests flow to them from other well-visited hotels.
+
+    `score` is the PageRank of the moves that guests make from one hotel to their next. The scores
+    add up to 1.
+    """
     ranks = page_rank(guests.hotel_moves(Inputs(spark, source).bookings()))
     return ranks.withColumnRenamed("node", "hotel_id")
 
@@ -52,7 +73,11 @@ def rank_hotels_by_guest_flow(spark: SparkSession, source: Source) -> DataFrame:
 def sample_bookings(
     spark: SparkSession, source: Source, size: int = SAMPLE_PER_TYPE, seed: int = 0
 ) -> DataFrame:
-    """A repeatable sample with equal room for every stay type, weighted to stand for the whole."""
+    """A repeatable sample with equal room for every stay type, weighted to stand for the whole.
+
+    Rare types get as many rows as common ones, 1,000 by default. `weight` is the number of bookings
+    that a row stands for.
+    """
     typed = classify_stays(Inputs(spark, source).bookings())
     candidates = typed.select("id", "hotel_id", "srch_ci", "srch_co", "stayType")
     return estimates.stratified_sample(candidates, "stayType", size, seed)

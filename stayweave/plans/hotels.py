@@ -15,28 +15,43 @@ WALKING_DISTANCE_KM = 0.5
 
 
 def hotel_nightly_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """The stays, arrivals and rooms of each hotel on every night that it has guests."""
+    """The stays, arrivals and rooms of each hotel on every night that it has guests.
+
+    Unpublished hotels are included. An unknown number of rooms counts as none.
+    """
     return occupancy.nightly_occupancy(Inputs(spark, source).bookings())
 
 
 def hotel_vacant_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """When each hotel really stood empty, which gaps between check-ins alone cannot tell."""
+    """When each hotel really stood empty, which gaps between check-ins alone cannot tell.
+
+    One row per run of nights without any guest, between the hotel's first guest and its last.
+    """
     return occupancy.vacant_periods(Inputs(spark, source).bookings())
 
 
 def hotel_seasons(spark: SparkSession, source: Source) -> DataFrame:
     """Each hotel's open seasons, with their bookings and the suspicious gaps inside them."""
-    return gaps.seasons(Inputs(spark, source).bookings())
+    inputs = Inputs(spark, source)
+    return gaps.seasons(inputs.bookings(), inputs.band)
 
 
 def hotel_stay_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Stay types per single hotel and kind of party, with no booking lost to weather or dates."""
+    """Stay types per single hotel and kind of party, with no booking lost to weather or dates.
+
+    Stays without nights or dates count as erroneous here. All types that tie for the lead are
+    listed in `most_popular_stay_types`.
+    """
     inputs = Inputs(spark, source)
     return reports.stay_mix(inputs.bookings(), inputs.hotels("Name"))
 
 
 def bookings_with_hotel_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Each booking, exactly once, with its hotel's details as they stood when it was made."""
+    """Each booking, exactly once, with its hotel's details as they stood when it was made.
+
+    The details are null if the hotel had not been published by then. Later messages never change a
+    row.
+    """
     inputs = Inputs(spark, source)
     bookings = inputs.raw_bookings().select("id", "hotel_id", "booked_at")
     return attach_listing_as_of(
@@ -45,15 +60,23 @@ def bookings_with_hotel_as_of(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Bookings, nights and guests of valid hotels by country, city and month, with totals."""
+    """Bookings, nights and guests of valid hotels by country, city and month, with totals.
+
+    `level` runs from 3, for a month in a city, down to 0 for the grand total. Guests are counted
+    exactly and once per row, so they do not add up across levels.
+    """
     inputs = Inputs(spark, source)
     bookings = inputs.bookings()
-    valid = gaps.exclude_hotels(inputs.hotels("Country", "City"), gaps.invalid_hotels(bookings))
+    invalid = gaps.invalid_hotels(bookings, inputs.band)
+    valid = gaps.exclude_hotels(inputs.hotels("Country", "City"), invalid)
     return reports.roll_up_bookings(bookings, valid)
 
 
 def top_hotels_per_city(spark: SparkSession, source: Source) -> DataFrame:
-    """The three hotels with the most nights in each city and year, keeping ties."""
+    """The three hotels with the most nights in each city and year, keeping ties.
+
+    A stay counts wholly towards the year of its check-in.
+    """
     inputs = Inputs(spark, source)
     return reports.busiest_hotels(inputs.bookings(), inputs.hotels("Name", "Country", "City"))
 
@@ -65,7 +88,11 @@ def approx_busiest_hotel_names(spark: SparkSession, source: Source) -> DataFrame
 
 
 def resolve_duplicate_hotels(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the ids that list the same hotel, following chains of equal names and addresses."""
+    """Group the ids that list the same hotel, following chains of equal names and addresses.
+
+    Two hotels match if they share a geohash and a name or an address, ignoring outer spaces and the
+    case of ASCII letters. A group is named after its smallest id.
+    """
     hotels = Inputs(spark, source).hotels("Name", "Address", "Geohash")
     return matching.group_duplicate_listings(hotels).toDF("hotel_id", "group_id", "group_size")
 
@@ -73,7 +100,11 @@ def resolve_duplicate_hotels(spark: SparkSession, source: Source) -> DataFrame:
 def hotel_districts(
     spark: SparkSession, source: Source, radius_km: float = WALKING_DISTANCE_KM
 ) -> DataFrame:
-    """Group hotels that chains of short walks connect, whatever their city text or cell."""
+    """Group hotels that chains of short walks connect, whatever their city text or cell.
+
+    A walk is at most 500 m by default. One row per hotel with usable coordinates; a district is
+    named after its smallest id.
+    """
     located = add_coordinates(Inputs(spark, source).hotels("Latitude", "Longitude"))
     hotels = materialize(located.where(F.col("lat").isNotNull()).select("hotel_id", "lat", "lng"))
     districts = clusters_within(hotels, "hotel_id", radius_km)
@@ -81,5 +112,9 @@ def hotel_districts(
 
 
 def similar_hotels_by_guests(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of hotels that share a tenth of their guests: competitors, or one listed twice."""
+    """Pairs of hotels that share a tenth of their guests: competitors, or one listed twice.
+
+    `jaccard` is the number of shared guests over the guests of either. Hotels with fewer than five
+    guests take no part.
+    """
     return matching.similar_by_guests(Inputs(spark, source).raw_bookings())

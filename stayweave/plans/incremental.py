@@ -13,7 +13,11 @@ from stayweave.workspace import materialize
 
 
 def hotel_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the hotel topic into `hotel_history`: every version, with the time it was valid."""
+    """Merge the hotel topic into `hotel_history`: every version, with the time it was valid.
+
+    A message that changes nothing opens no version, and the current version has no `valid_to`.
+    Messages may come late and repeatedly.
+    """
     inputs = Inputs(spark, source)
     history = HotelHistory(spark, inputs.output("hotel_history"))
     history.merge(inputs.listings())
@@ -21,7 +25,11 @@ def hotel_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def upsert_late_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge later deliveries into `stored_bookings`: restated ids are replaced, new ones added."""
+    """Merge later deliveries into `stored_bookings`: restated ids are replaced, new ones added.
+
+    An id keeps all rows of its highest delivery and no others. Rows without an id all stay. The
+    original bookings are delivery 0.
+    """
     inputs = Inputs(spark, source)
     table = _stored_bookings(inputs)
     deliveries.merge_deliveries(table, inputs.late_bookings())
@@ -29,10 +37,14 @@ def upsert_late_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def refresh_cleaned_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Update `cleaned_bookings` for later deliveries, which can close or open a hotel's gap."""
+    """Update `cleaned_bookings` for later deliveries, which can close or open a hotel's gap.
+
+    The folder ends up as if the merged bookings had been cleaned from scratch. A hotel whose gap is
+    filled returns with all its rows, and one with a new gap leaves every year.
+    """
     inputs = Inputs(spark, source)
     table, listings = _stored_bookings(inputs), materialize(inputs.listings())
-    cleaned = deliveries.CleanedFolder(spark, inputs.output("cleaned_bookings"))
+    cleaned = deliveries.CleanedFolder(spark, inputs.output("cleaned_bookings"), inputs.band)
     cleaned.refresh(table, listings)
     deliveries.merge_deliveries(table, inputs.late_bookings())
     refreshed = cleaned.refresh(table, listings)
@@ -40,7 +52,11 @@ def refresh_cleaned_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def upsert_daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """Merge the new files of each weather location, in turn, into `daily_temperatures`."""
+    """Merge the new files of each weather location, in turn, into `daily_temperatures`.
+
+    Late readings add to their day and never replace earlier ones. `change` tells what the latest
+    merge did to each row. A file is known by its path, and is merged only once.
+    """
     inputs = Inputs(spark, source)
     table = DailyWeatherTable(spark, inputs.output("daily_temperatures"))
     for path in inputs.config.required("weather"):

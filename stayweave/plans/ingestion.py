@@ -27,7 +27,10 @@ def weather_topic_records(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def decode_hotel_topic(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per hotel record, with its text fields and the id that bookings use."""
+    """One row per hotel record, with its text fields and the id that bookings use.
+
+    Text is kept exactly as sent. A broken payload gives a row of nulls and never stops the job.
+    """
     decoded = decode_hotels(Inputs(spark, source).hotel_records())
     return decoded.select(*_POSITION, *HOTEL_PAYLOAD, "hotel_id")
 
@@ -38,7 +41,10 @@ def decode_weather_topic(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def merge_weather_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Old and new weather files as one table, each reading tagged with its cell."""
+    """Old and new weather files as one table, each reading tagged with its cell.
+
+    Values are unchanged. A column that a file lacks is null, as is the cell of an unusable point.
+    """
     return tag_geohash(Inputs(spark, source).weather())
 
 

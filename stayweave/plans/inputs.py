@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayweave.config import Config
 from stayweave.operators import weather
 from stayweave.operators.bookings import repair_dates
+from stayweave.operators.gaps import IdleBand
 from stayweave.operators.hotels import current_hotels, hotel_listings
 from stayweave.operators.messages import decode_weather
 from stayweave.sources.files import read_files, read_weather, stream_files
@@ -23,6 +24,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.config = source if isinstance(source, Config) else Config.for_folder(str(source))
+        self.band = IdleBand(*self.config.idle_band or ())
 
     def raw_bookings(self) -> DataFrame:
         return read_files(self.spark, self.config.required("bookings"))

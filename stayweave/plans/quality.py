@@ -18,7 +18,11 @@ from stayweave.workspace import materialize
 
 
 def quarantine_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Write `accepted_bookings` repaired and `rejected_bookings` raw; return the rejections."""
+    """Write `accepted_bookings` repaired and `rejected_bookings` raw; return the rejections.
+
+    A booking is rejected for a missing id, a missing or unknown hotel, an unreadable date, no
+    nights or more than 30: all that the jobs would drop or call erroneous without a word.
+    """
     inputs = Inputs(spark, source)
     published = materialize(inputs.listings().select("hotel_id").distinct())
     validated = validation.validate_bookings(inputs.raw_bookings(), published)
@@ -28,7 +32,11 @@ def quarantine_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarantine_hotel_messages(spark: SparkSession, source: Source) -> DataFrame:
-    """Write `accepted_hotels` decoded and `rejected_hotels` as bytes; return the rejections."""
+    """Write `accepted_hotels` decoded and `rejected_hotels` as bytes; return the rejections.
+
+    A message is rejected if it is broken, or lacks what it takes to meet bookings (an integer id),
+    to be reported (a name) or to meet weather (a proper geohash).
+    """
     inputs = Inputs(spark, source)
     records = inputs.hotel_records()
     # Both outputs must come from the same read of the topic.
@@ -43,7 +51,11 @@ def quarantine_hotel_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarantine_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """Write `accepted_weather` and `rejected_weather`; return the rejections with their source."""
+    """Write `accepted_weather` and `rejected_weather`; return the rejections with their source.
+
+    A reading is rejected for an unusable point, date or temperature, for Celsius and Fahrenheit
+    values that disagree, or for being filed under another day than its own.
+    """
     inputs = Inputs(spark, source)
     tables = [
         read_weather(spark, path).withColumn("source", F.lit(PurePosixPath(path).stem))
@@ -59,13 +71,21 @@ def quarantine_weather(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reconcile_cleaning(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw booking in the cleaning job, per year and outcome."""
+    """Account for every raw booking in the cleaning job, per year and outcome.
+
+    `input_rows` add up to the raw bookings and `output_rows` to the cleaned ones, which can be more
+    than were kept because hotels are published repeatedly.
+    """
     inputs = Inputs(spark, source)
-    return audits.account_for_cleaning(inputs.bookings(), inputs.listings())
+    return audits.account_for_cleaning(inputs.bookings(), inputs.listings(), inputs.band)
 
 
 def reconcile_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw booking in the statistics job, per outcome."""
+    """Account for every raw booking in the statistics job, per outcome.
+
+    A row is lost for want of a hotel, an id, nights, weather, warmth or a name, in that order, or
+    else it is counted. `counted_pairs` is how often the counted rows appear in the report.
+    """
     inputs = Inputs(spark, source)
     return audits.account_for_statistics(inputs.bookings(), inputs.listings(), inputs.climate())
 
@@ -77,19 +97,30 @@ def unknown_hotel_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_hotel_geohashes(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each hotel's supplied geohash, on which its weather depends, fits its coordinates."""
+    """Whether each hotel's supplied geohash, on which its weather depends, fits its coordinates.
+
+    One row per hotel, from its latest message. `status` is `no_point`, `missing`, `match` or
+    `differs`; upper case differs too, since it finds no weather.
+    """
     hotels = Inputs(spark, source).hotels("Latitude", "Longitude", "Geohash")
     return audits.compare_geohashes(hotels)
 
 
 def reconcile_weather_feeds(spark: SparkSession, source: Source) -> DataFrame:
-    """The cells and days on which the weather files and the weather topic disagree."""
+    """The cells and days on which the weather files and the weather topic disagree.
+
+    Both feeds are placed by their coordinates, and only dates that the topic has are compared.
+    `status` is `files_only`, `topic_only` or `differs`.
+    """
     inputs = Inputs(spark, source)
     return audits.compare_weather_feeds(inputs.weather(), inputs.weather_messages())
 
 
 def double_submitted_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Stays that one guest booked under several ids, which inflate every count."""
+    """Stays that one guest booked under several ids, which inflate every count.
+
+    One row per guest, hotel and pair of dates. Mere copies of one id are not listed.
+    """
     return audits.double_submissions(Inputs(spark, source).bookings())
 
 
@@ -111,5 +142,9 @@ def weather_site_health(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def idle_band_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
-    """How much the cleaning would remove for each choice of the shortest suspicious gap."""
-    return gaps.band_sensitivity(Inputs(spark, source).bookings())
+    """How much the cleaning would remove for each choice of the shortest suspicious gap.
+
+    One row per `min_gap`, from 2 days to the end of the band, with unpublished hotels included.
+    """
+    inputs = Inputs(spark, source)
+    return gaps.band_sensitivity(inputs.bookings(), inputs.band.longest)

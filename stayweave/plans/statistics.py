@@ -28,21 +28,32 @@ def stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stay_statistics_from_topic(spark: SparkSession, source: Source) -> DataFrame:
-    """The stay statistics with weather from the topic, in the cells that its messages name."""
+    """The stay statistics with weather from the topic, in the cells that its messages name.
+
+    The supplied geohash is trusted as it is. Replaces the output `stay_statistics_from_topic`.
+    """
     inputs = Inputs(spark, source)
     report = _report(inputs, supplied_cell_climate(inputs.weather_messages()))
     return _published(report, inputs.output("stay_statistics_from_topic"))
 
 
 def cleaned_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Run the cleaning job, then the stay statistics on the folder that it wrote."""
+    """Run the cleaning job, then the stay statistics on the folder that it wrote.
+
+    Unlike in the plain statistics, hotels with suspicious gaps do not count. Replaces the outputs
+    `cleaned_bookings` and `cleaned_stay_statistics`.
+    """
     inputs = Inputs(spark, source)
     counts = statistics.warm_pair_counts(clean_bookings(spark, source), inputs.climate())
     return _published(statistics.stay_report(counts), inputs.output("cleaned_stay_statistics"))
 
 
 def stay_statistics_by_night_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """The stay statistics with each booking rated by the weather of its own nights."""
+    """The stay statistics with each booking rated by the weather of its own nights.
+
+    A winter stay in a place that is mild on average drops out, and a summer stay in a cold one
+    comes in. Nights without weather are skipped.
+    """
     inputs = Inputs(spark, source)
     series = temperatures.cell_series(inputs.daily_temperatures())
     counts = statistics.warm_night_counts(inputs.bookings(), _listings(inputs), series)
@@ -87,7 +98,10 @@ def most_popular_stay_types(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def warm_stays(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows behind the stay statistics: one per warm booking and listing of its hotel."""
+    """The rows behind the stay statistics: one per warm booking and listing of its hotel.
+
+    `days`, `avg_tmpr_c` and `stayType` belong to the id, while dates and children are the row's.
+    """
     inputs = Inputs(spark, source)
     listings = _listings(inputs)
     bookings = prepare.flag_children(inputs.bookings()).select(
@@ -109,7 +123,11 @@ def warm_stays(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def booking_temperatures(spark: SparkSession, source: Source) -> DataFrame:
-    """Each booking id's nights and the all-time mean temperature of its hotel's cell."""
+    """Each booking id's nights and the all-time mean temperature of its hotel's cell.
+
+    Cold places are included. `days` is the id's shortest stay, and a temperature is null if the
+    cell has no weather. Bookings without an id form one row.
+    """
     inputs = Inputs(spark, source)
     stays = inputs.bookings().where(has_nights())
     climate = cell_climate(inputs.weather(), UNITS)
@@ -139,7 +157,10 @@ def booking_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def expand_stay_nights(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per booking and night stayed."""
+    """One row per booking and night stayed.
+
+    The check-out day is no night, and bookings that lack a date give no rows.
+    """
     nights = prepare.expand_nights(Inputs(spark, source).bookings())
     return nights.select("id", "hotel_id", "days", "night_offset", "stayedDay")
 

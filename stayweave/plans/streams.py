@@ -21,7 +21,10 @@ from stayweave.workspace import materialize
 
 
 def stream_hotel_directory(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep `hotel_directory` at each hotel's current details."""
+    """Keep `hotel_directory` at each hotel's current details.
+
+    The message with the latest time wins, whenever it arrives. `messages` counts all of them.
+    """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("hotel_directory"), ["hotel_id"])
     directory = topics.hotel_directory(inputs.hotel_stream())
@@ -29,7 +32,10 @@ def stream_hotel_directory(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep `topic_daily_weather` at the daily means per cell, corrected by late readings."""
+    """Keep `topic_daily_weather` at the daily means per cell, corrected by late readings.
+
+    Cells are the geohashes that the messages supply. `readings` includes those without a value.
+    """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("topic_daily_weather"), ["geohash", "wthr_date"])
     days = topics.daily_topic_weather(inputs.weather_stream())
@@ -37,7 +43,10 @@ def stream_daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_enriched_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Append each booking once to `enriched_bookings`, repaired, with its hotel, by year."""
+    """Append each booking once to `enriched_bookings`, repaired, with its hotel, by year.
+
+    Bookings of unknown hotels are kept, with null details, and no hotel is removed for its gaps.
+    """
     inputs = Inputs(spark, source)
     folder, fields = inputs.output("enriched_bookings"), ("Name", "Country", "City", "Geohash")
     rows = bookings.enriched_bookings(inputs.booking_stream(), materialize(inputs.hotels(*fields)))
@@ -48,7 +57,10 @@ def stream_enriched_bookings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_distinct_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Append each distinct booking row once to `distinct_bookings`, dropping redeliveries."""
+    """Append each distinct booking row once to `distinct_bookings`, dropping redeliveries.
+
+    Only rows that are equal in every column are copies; a shared id is not enough.
+    """
     inputs = Inputs(spark, source)
     table = Journal(spark, inputs.output("distinct_bookings"))
     return _fill(table, bookings.store_distinct(inputs.booking_stream(), table), inputs)
@@ -58,12 +70,16 @@ def stream_invalid_hotels(spark: SparkSession, source: Source) -> DataFrame:
     """Keep `invalid_hotels` current, withdrawing hotels whose gaps later bookings fill."""
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("invalid_hotels"), ["hotel_id"])
-    gaps = bookings.suspicious_gaps(inputs.booking_stream())
+    gaps = bookings.suspicious_gaps(inputs.booking_stream(), inputs.band)
     return _fill(table, runner.upsert_changes(gaps, table, keep="gaps > 0"), inputs)
 
 
 def stream_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep `live_stay_statistics` current, counting each booking under its hotel's latest name."""
+    """Keep `live_stay_statistics` current, counting each booking under its hotel's latest name.
+
+    Unlike in the batch job, rows that share an id are rated one by one, and a hotel that was
+    published twice counts once.
+    """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("live_stay_statistics"), ["name"])
     means = inputs.climate().withColumn("avg_tmpr_c", F.try_divide("sum_c", "count_c"))
@@ -73,7 +89,11 @@ def stream_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_booking_feed_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep `feed_health` at each hour's bookings and how many of them are faulty."""
+    """Keep `feed_health` at each hour's bookings and how many of them are faulty.
+
+    The faults are reversed dates, an unreadable date, and a missing or unknown hotel. Rows without
+    a booking time are counted under a null hour.
+    """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("feed_health"), ["hour_start"])
     hotels = materialize(inputs.listings().select("hotel_id").distinct())
@@ -81,7 +101,10 @@ def stream_booking_feed_health(spark: SparkSession, source: Source) -> DataFrame
 
 
 def stream_guest_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep `guest_sessions` at the runs of bookings that a guest made close together in time."""
+    """Keep `guest_sessions` at the runs of bookings that a guest made close together in time.
+
+    A pause of more than 30 minutes ends a session, and a late booking can join two of them.
+    """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("guest_sessions"), ["user_id", "session_start"])
     activity = Journal(spark, f"{table.path}/_activity")
@@ -89,7 +112,10 @@ def stream_guest_sessions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """Append to `check_in_weather` each booking with each reading of its cell and check-in day."""
+    """Append to `check_in_weather` each booking with each reading of its cell and check-in day.
+
+    A match is written as soon as both of its rows have arrived, in either order.
+    """
     inputs = Inputs(spark, source)
     table = Journal(spark, inputs.output("check_in_weather"))
     writer = bookings.match_check_in_weather(

@@ -14,32 +14,53 @@ from stayweave.workspace import materialize
 
 
 def daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
-    """The mean temperatures of every cell and date text."""
+    """The mean temperatures of every cell and date text.
+
+    Nothing is left out or corrected: dates are compared as text, and outliers stay in.
+    """
     return daily_weather(Inputs(spark, source).weather())
 
 
 def fill_weather_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Each cell's complete daily series, with days that lack readings interpolated."""
+    """Each cell's complete daily series, with days that lack readings interpolated.
+
+    The series runs from the cell's first to its last measured day. `observed` tells measured days
+    from those on the straight line between them.
+    """
     return series.interpolate_gaps(Inputs(spark, source).daily_temperatures())
 
 
 def cell_temperature_anomalies(spark: SparkSession, source: Source) -> DataFrame:
-    """Each cell's days against its previous 30, to expose cold snaps and sensor spikes."""
+    """Each cell's days against its previous 30, to expose cold snaps and sensor spikes.
+
+    The baseline is the mean of those of the 30 calendar days before that have a temperature.
+    """
     return series.add_anomalies(Inputs(spark, source).daily_temperatures())
 
 
 def cell_frost_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """The runs of freezing days that a cell's all-time mean hides."""
+    """The runs of freezing days that a cell's all-time mean hides.
+
+    A day freezes at 0 °C or below. A warmer day ends a run, and so does a day without readings.
+    """
     return series.frost_spells(Inputs(spark, source).daily_temperatures())
 
 
 def approx_temperature_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated low, median and high temperatures per large map area and month."""
+    """Estimated low, median and high temperatures per large map area and month.
+
+    An area is a geohash of two characters. The 5th, 50th and 95th percentile come from a sketch
+    over all readings, whose number is exact.
+    """
     return estimates.temperature_quantiles(Inputs(spark, source).weather())
 
 
 def spread_cell_temperatures(spark: SparkSession, source: Source) -> DataFrame:
-    """A mean temperature for each hotel, borrowed from nearby cells if its own has none."""
+    """A mean temperature for each hotel, borrowed from nearby cells if its own has none.
+
+    Values spread outwards one ring of cells at a time, for up to eight rings. `round_no` is 0 for a
+    cell's own weather and null for a cell that is never reached.
+    """
     inputs = Inputs(spark, source)
     cells = series.spread_to_neighbours(inputs.daily_temperatures())
     reached = lookup(inputs.hotels("Geohash"), cells, {"Geohash": "geohash"}, "left")
@@ -49,14 +70,22 @@ def spread_cell_temperatures(spark: SparkSession, source: Source) -> DataFrame:
 def nearest_weather_site(
     spark: SparkSession, source: Source, radius_km: float = SITE_RADIUS_KM
 ) -> DataFrame:
-    """Each hotel's nearest measuring site within the radius, regardless of cell borders."""
+    """Each hotel's nearest measuring site within the radius, regardless of cell borders.
+
+    Only the hotel's coordinates count, so this also serves hotels whose geohash is wrong. A hotel
+    without usable coordinates or without such a site has nulls.
+    """
     inputs = Inputs(spark, source)
     hotels = inputs.hotels("Latitude", "Longitude")
     return attach_nearest_site(hotels, inputs.weather(), radius_km).drop("Latitude", "Longitude")
 
 
 def stay_temperature_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each stay's mean temperature over its own nights, and the change from first to last."""
+    """Each stay's mean temperature over its own nights, and the change from first to last.
+
+    One row per booking with nights and a known hotel. Only `covered_nights` have weather, and both
+    temperatures are null if there are none.
+    """
     inputs = Inputs(spark, source)
     return stay_weather.temperature_trends(
         inputs.bookings(), inputs.hotels("Geohash"), cell_series(inputs.daily_temperatures())
@@ -64,7 +93,10 @@ def stay_temperature_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hotel_weather_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each hotel's booked nights that has weather: where results can be trusted."""
+    """The share of each hotel's booked nights that has weather: where results can be trusted.
+
+    One row per published hotel, booked or not. `weather_days` are all days that its cell has.
+    """
     inputs = Inputs(spark, source)
     hotels = materialize(inputs.hotels("Geohash"))
     cells = materialize(cell_series(inputs.daily_temperatures()))
@@ -72,7 +104,10 @@ def hotel_weather_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stay_mix_by_temperature(spark: SparkSession, source: Source) -> DataFrame:
-    """How stay length and family travel vary with the temperature at check-in."""
+    """How stay length and family travel vary with the temperature at check-in.
+
+    One row per stay type and band of 5 °C, named by its lower end; null if that day has no weather.
+    """
     inputs = Inputs(spark, source)
     return stay_weather.stay_mix_by_band(
         inputs.bookings(), inputs.hotels("Geohash"), inputs.daily_temperatures()
@@ -80,7 +115,11 @@ def stay_mix_by_temperature(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_in_temperature_correlation(spark: SparkSession, source: Source) -> DataFrame:
-    """How closely each cell's daily check-ins follow its temperature."""
+    """How closely each cell's daily check-ins follow its temperature.
+
+    The Pearson correlation over all days with weather, those without check-ins included. It is null
+    if either series never changes.
+    """
     inputs = Inputs(spark, source)
     hotels = materialize(inputs.hotels("Geohash"))
     return stay_weather.check_in_correlation(inputs.bookings(), hotels, inputs.daily_temperatures())

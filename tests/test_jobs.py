@@ -2,9 +2,11 @@
 
 import csv
 import json
+import os
 import subprocess
 import sys
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -166,6 +168,16 @@ def test_quarantines_split_their_input_without_loss(spark, untidy_folder, tmp_pa
     assert b'{"Id":"\xff"}' in [row.value for row in stored["hotels"][1].collect()]
 
 
+def test_the_configured_band_holds_for_every_job(spark, config):
+    # Hotel 10 has gaps of 2 and 30 days, and hotel 20 one of 3.
+    strict = replace(config, idle_band=(20, 30))
+    assert clean_bookings(spark, strict).where("hotel_id IN (10, 20)").count() == 2
+    for job in ("invalid_hotel_ids", "invalid_hotel_report", "stream_invalid_hotels"):
+        assert_rows(PLANS[job](spark, strict).select("hotel_id", "max_idle_days"), [(10, 30)])
+    accounts = PLANS["reconcile_cleaning"](spark, strict).where("outcome = 'invalid_hotel'")
+    assert_rows(accounts.select("input_rows"), [(3,)])
+
+
 def test_a_result_can_be_saved(spark, config, tmp_path):
     run_job(spark, "invalid_hotel_ids", config, save_to=str(tmp_path / "saved"))
     assert_rows(spark.read.parquet(str(tmp_path / "saved")), [(20, 3)])
@@ -174,7 +186,8 @@ def test_a_result_can_be_saved(spark, config, tmp_path):
 def test_the_command_line_runs_a_job_by_name(config_file, tmp_path):
     arguments = ["--job", "stay_statistics", "--config", config_file]
     command = [sys.executable, "-m", "stayweave", *arguments]
-    subprocess.run(command, cwd=REPOSITORY, check=True, capture_output=True, timeout=300)
+    no_web_page = {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    subprocess.run(command, cwd=REPOSITORY, env=os.environ | no_web_page, check=True, timeout=300)
     assert csv_rows(tmp_path / "report") == REPORT
 
 
@@ -189,6 +202,7 @@ def test_the_example_configuration_loads():
     config = Config.load(str(REPOSITORY / "config.example.json"))
     assert config.hotel_topic == Topic("broker.example.com:9092", "hotels")
     assert config.bookings.format == "avro"
+    assert (config.idle_band, config.forecast_from) == ((3, 29), date(2024, 11, 1))
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -19,9 +19,10 @@ from stayweave.models.temperature import estimate_held_out
 from stayweave.operators.bookings import classify_stays
 from stayweave.plans import learning
 from stayweave.plans.inputs import Inputs
-from stayweave.plans.learning import TRAINING_CUTOFF
 from tests.comparing import assert_rows
 
+TRAINING_CUTOFF = datetime(2024, 9, 1, tzinfo=UTC)
+
 
 @pytest.fixture(scope="module")
 def sample(data_dir):
