@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from stayweave.config import Config
 from stayweave.plans.catalog import GROUPS, PLANS
 from stayweave.plans.cleaning import PRINTING
-from stayweave.sources.sinks import preview, write_parquet
+from stayweave.sources.sinks import preview
 from stayweave.workspace import discard_run_folder
 
 
@@ -40,10 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def run_job(spark: SparkSession, job: str, config: Config, save_to: str | None = None) -> None:
-    """Run a plan. Its result is stored as Parquet in `save_to`, or else its start is printed."""
+    """Run a plan. Its result goes to the new folder `save_to`, or else its start is printed."""
     result = PLANS[job](spark, config)
     if save_to:
-        write_parquet(result, save_to)
+        result.write.parquet(save_to)
     elif PLANS[job] not in PRINTING:
         preview(result)
 
@@ -65,7 +65,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         metavar="FOLDER",
         help="folder of Parquet tables, for trial runs",
     )
-    parser.add_argument("--save", metavar="FOLDER", help="replace this folder with the result")
+    parser.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
     options = parser.parse_args(arguments)
     if options.job and not options.config:
         parser.error("--job needs --config or --data")

@@ -14,6 +14,8 @@ from stayweave.workspace import materialize
 # A day's demand is pooled over these distances in days, so that near days count twice.
 _POOLING_DAYS = (2, 7)
 _HISTORY_DAYS = 52 * 7
+# So many bookings for one day never count as a block.
+_ORDINARY_BOOKINGS = 10
 
 
 def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) -> DataFrame:
@@ -53,11 +55,15 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
     )
     by_day = Window.partitionBy("hotel_id").orderBy("offset")
     pools = [by_day.rowsBetween(-distance, distance) for distance in _POOLING_DAYS]
-    seen = sum(F.sum("on_books").over(pool) for pool in pools)
+    # One block booking says little about the days around it, so no day may tower over the others.
+    other_days = F.sum("on_books").over(pools[-1]) - F.max("on_books").over(pools[-1])
+    ordinary = F.least("on_books", _ORDINARY_BOOKINGS + other_days / 2)
+    seen = sum(F.sum("ordinary").over(pool) for pool in pools)
     exposure = sum(F.sum(F.col("share") * F.col("weekday")).over(pool) for pool in pools)
     to_come = seen / exposure * F.col("weekday") * (1 - F.col("share"))
     return (
-        calendar.withColumn("forecast", F.col("on_books") + to_come)
+        calendar.withColumn("ordinary", ordinary)
+        .withColumn("forecast", F.col("on_books") + to_come)
         .where(offset.between(0, days - 1))
         .select(
             "hotel_id",

@@ -9,6 +9,7 @@ cut up and looked at again.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,34 +39,12 @@ def nearest_within(
     reach = _chord_km(radius_km) + _SLACK_KM
     places = materialize(_locate(sites.select("lat", "lng").distinct()))
     side = 2 * reach
-    frontier = _locate(points.select("lat", "lng").distinct())
-    for axis in _AXES:
-        ends = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
-        frontier = frontier.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
-    frontier = frontier.select("lat", "lng", *_AXES, _key("cube_{}").alias("parent"))
-
+    frontier = _cubes_around(_locate(points.select("lat", "lng").distinct()), reach, side)
     candidates = []
     while True:
         side /= 4
-        cubes = _summarise_cubes(places, side, cuts=2).withColumn(
-            "crowded", (F.col("points") > few_distances) & F.lit(side > _SLACK_KM)
-        )
-        point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
-        # Some site lies no farther away than the nearest of the boxes' far corners.
-        at_most = F.min(_box_distance(point, box, farthest=True)).over(
-            Window.partitionBy("lat", "lng")
-        )
-        hits = (
-            lookup(frontier, cubes, "parent")
-            .withColumn("at_most", F.least(at_most + _SLACK_KM, F.lit(reach)))
-            .where(_box_distance(point, box) <= F.col("at_most"))
-        )
-        hits = materialize(hits.select("lat", "lng", *_AXES, "cube", "crowded"))
-        in_cubes = places.select(
-            _cube(side).alias("cube"),
-            F.col("lat").alias("site_lat"),
-            F.col("lng").alias("site_lng"),
-        )
+        hits = _promising_cubes(frontier, places, side, reach, few_distances)
+        in_cubes = places.select(_cube(side), "lat", "lng").toDF("cube", "site_lat", "site_lng")
         candidates.append(lookup(hits.where("NOT crowded"), in_cubes, "cube"))
         frontier = hits.where("crowded").select("lat", "lng", *_AXES, F.col("cube").alias("parent"))
         if frontier.isEmpty():
@@ -73,7 +52,7 @@ def nearest_within(
 
     distance = great_circle_km(*map(F.col, ("lat", "lng", "site_lat", "site_lng")))
     # Rounding lets sites at the same true distance tie.
-    ranking = F.struct(F.round("distance_km", 9), "site_lat", "site_lng", "distance_km")
+    ranking = F.struct(F.rint(F.col("distance_km") * 1e9), "site_lat", "site_lng", "distance_km")
     return (
         _union(candidates)
         .withColumn("distance_km", distance)
@@ -101,26 +80,18 @@ def clusters_within(
     places = members.drop(key).distinct()
 
     # A block of two patches a side is wider than the radius, so links only reach the next block.
-    blocks = places.select(_cube(2 * side).alias("parent_a")).distinct()
-    move = F.col("move")
-    steps = (F.floor(move / 9) - 1, F.floor(move / 3) % 3 - 1, move % 3 - 1)
-    moved = F.struct(*((F.col(f"parent_a.{a}") + s).alias(a) for a, s in zip(_AXES, steps)))
-    # Moves 13 to 26 are the block itself and one of each two opposite neighbours.
-    frontier = blocks.withColumn("move", F.explode(F.sequence(F.lit(13), F.lit(26)))).select(
-        "parent_a", moved.alias("parent_b")
-    )
-
+    frontier = _neighbouring_cubes(places, 2 * side)
     links = []
     while True:
         pairs = _compare_cubes(frontier, places, side, reach, few_distances)
-        found = pairs.where("linked").select("node_a", "node_b").union(
-            _links_by_points(pairs.where("NOT linked AND NOT crowded"), places, side, radius_km)
-        )
-        links.append(found.distinct())
+        sparse = pairs.where("NOT linked AND NOT crowded")
+        by_points = _links_by_points(sparse, places, side, radius_km)
+        found = pairs.where("linked").select("node_a", "node_b").union(by_points).distinct()
         open_pairs = pairs.where("crowded AND NOT linked")
         if open_pairs.isEmpty():
+            links.append(found)
             break
-        links[-1] = materialize(links[-1])
+        links.append(materialize(found))
         frontier = lookup(open_pairs, links[-1], ["node_a", "node_b"], "anti").select(
             F.col("cube_a").alias("parent_a"), F.col("cube_b").alias("parent_b")
         )
@@ -128,6 +99,44 @@ def clusters_within(
     return connected_components(members, _union(links).toDF("source", "target"), key)
 
 
+def _cubes_around(points: DataFrame, reach: float, side: float) -> DataFrame:
+    """Repeat each point for every cube, as `parent`, that may hold something within `reach`."""
+    for axis in _AXES:
+        ends = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
+        points = points.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
+    return points.select("lat", "lng", *_AXES, _key("cube_{}").alias("parent"))
+
+
+def _promising_cubes(
+    points: DataFrame, places: DataFrame, side: float, reach: float, few_distances: int
+) -> DataFrame:
+    """Go from each point's parents to those cubes inside that can hold its nearest place."""
+    point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
+    # Some place lies no farther away than the nearest of the boxes' far corners.
+    at_most = F.min(_box_distance(point, box, farthest=True)).over(Window.partitionBy("lat", "lng"))
+    crowded = (F.col("points") > few_distances) & F.lit(side > _SLACK_KM)
+    return materialize(
+        lookup(points, _summarise_cubes(places, side, cuts=2), "parent")
+        .withColumn("at_most", F.least(at_most + _SLACK_KM, F.lit(reach)))
+        .where(_box_distance(point, box) <= F.col("at_most"))
+        .select("lat", "lng", *_AXES, "cube", crowded.alias("crowded"))
+    )
+
+
+def _neighbouring_cubes(places: DataFrame, side: float) -> DataFrame:
+    """Pair each occupied cube with itself and with one of each two opposite neighbours."""
+    move = F.col("move")
+    # Moves 0 to 26 number the block of three cubes a side around a cube; 13 is the cube itself.
+    steps = (F.floor(move / 9) - 1, F.floor(move / 3) % 3 - 1, move % 3 - 1)
+    moved = ((F.col(f"parent_a.{axis}") + step).alias(axis) for axis, step in zip(_AXES, steps))
+    return (
+        places.select(_cube(side).alias("parent_a"))
+        .distinct()
+        .withColumn("move", F.explode(F.sequence(F.lit(13), F.lit(26))))
+        .select("parent_a", F.struct(*moved).alias("parent_b"))
+    )
+
+
 def _compare_cubes(
     parents: DataFrame, places: DataFrame, side: float, reach: float, few_distances: int
 ) -> DataFrame:
@@ -191,7 +200,8 @@ def _cube(side: float) -> Column:
 
 
 def _key(template: str) -> Column:
-    return F.expr(f"struct({', '.join(f'{template.format(axis)} AS {axis}' for axis in _AXES)})")
+    """A struct with one field per axis, each the SQL `template` filled in with that axis."""
+    return F.struct(*(F.expr(template.format(axis)).alias(axis) for axis in _AXES))
 
 
 def _corners(low: str, high: str) -> list[tuple[str, str]]:
@@ -222,7 +232,4 @@ def _with_suffix(rows: DataFrame, suffix: str) -> DataFrame:
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    whole, *rest = parts
-    for part in rest:
-        whole = whole.union(part)
-    return whole
+    return reduce(lambda one, other: one.union(other), parts)

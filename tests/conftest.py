@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Python reads and writes timestamps in the machine's zone, and the tests state them in UTC.
     os.environ["TZ"] = "UTC"
     time.tzset()
+    os.environ["SPARK_LOCAL_DIRS"] = str(tmp_path_factory.mktemp("executor"))
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")

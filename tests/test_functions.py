@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -41,7 +41,13 @@ def test_dates_are_read_from_the_start_of_the_text(spark):
 _NEAR_DATES = st.from_regex(r"[ +]?[0-9]{3,5}-[01T ]?[0-9]-[0-3 ]?[0-9 T][0 x]?", fullmatch=True)
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@hypothesis_settings(
+    max_examples=5,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.too_slow, HealthCheck.large_base_example],
+)
 @given(texts=st.lists(_NEAR_DATES, min_size=60, max_size=100))
 def test_the_quick_and_the_thorough_way_of_reading_dates_agree(spark, texts):
     def expected(text):

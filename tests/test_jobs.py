@@ -10,6 +10,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stayweave import Config, Files, Topic
@@ -178,8 +179,10 @@ def test_the_configured_band_holds_for_every_job(spark, config):
     assert_rows(accounts.select("input_rows"), [(3,)])
 
 
-def test_a_result_can_be_saved(spark, config, tmp_path):
+def test_a_result_is_saved_only_to_a_new_folder(spark, config, tmp_path):
     run_job(spark, "invalid_hotel_ids", config, save_to=str(tmp_path / "saved"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        run_job(spark, "unknown_hotel_ids", config, save_to=str(tmp_path / "saved"))
     assert_rows(spark.read.parquet(str(tmp_path / "saved")), [(20, 3)])
 
 

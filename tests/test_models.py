@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -66,6 +66,15 @@ class TestForecast:
         error = sum((row.forecast - row.actual) ** 2 for row in rows)
         assert error < 0.6 * sum((row.on_books - row.actual) ** 2 for row in rows)
 
+    def test_a_block_booking_does_not_inflate_the_days_around_it(self, spark):
+        first_day = date(2024, 11, 1)
+        days = [first_day + timedelta(days=offset) for offset in range(-30, 0)]
+        rows = [(1, day, datetime.combine(day, time())) for day in days]
+        rows += [(1, date(2024, 11, 3), datetime(2024, 10, 1))] * 5000
+        bookings = spark.createDataFrame(rows, "hotel_id long, srch_ci date, booked_at timestamp")
+        forecast = forecast_check_ins(bookings, first_day).collect()
+        assert max(row.forecast - row.on_books for row in forecast) < 50
+
     def test_it_counts_exactly_and_ignores_later_bookings(self, untidy):
         bookings, first_day = untidy.bookings(), TRAINING_CUTOFF.date()
         everything, known = bookings.collect(), bookings.where(is_past()).collect()

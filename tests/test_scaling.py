@@ -1,6 +1,8 @@
 """What the plans do when nothing can be broadcast and one key holds a third of the rows."""
 
+import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -114,6 +116,23 @@ def test_a_sample_finds_the_hot_key(spark):
     assert_rows(treated.groupBy("way").count(), [("ordinary", 200_000), ("hot", 100_000)])
 
 
+@pytest.mark.parametrize("name", ["booking_idle_days", "warm_stays", "recommend_hotels"])
+def test_results_survive_the_loss_of_an_executors_files(spark, untidy_folder, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    local_folder = Path(os.environ["SPARK_LOCAL_DIRS"])
+    earlier = set(local_folder.rglob("shuffle_*"))
+    result = PLANS[name](spark, untidy_folder)
+    expected = result.collect()
+
+    lost = set(local_folder.rglob("shuffle_*")) - earlier
+    assert lost
+    for file in lost:
+        file.unlink(missing_ok=True)
+    assert_rows(result, expected)
+    recomputed = set(local_folder.rglob("shuffle_*")) - earlier
+    assert recomputed
+
+
 def test_scans_read_only_what_they_need(spark, untidy_folder, capsys):
     plan = final_plan(invalid_hotel_ids(spark, untidy_folder), capsys)
     assert "ReadSchema: struct<hotel_id:bigint,srch_ci:string,srch_co:string>" in plan
