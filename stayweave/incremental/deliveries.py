@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.operators.bookings import repair_dates
-from stayweave.operators.cleaning import clean
-from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, invalid_hotels
+from stayweave.operators.cleaning import clean, cleaned_schema
+from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, summarise_gaps
 from stayweave.operators.joins import lookup
 from stayweave.sources import folders
 from stayweave.sources.sinks import read_by_year, replace_years, write_by_year
@@ -65,8 +65,7 @@ class CleanedFolder:
         """
         latest, reflected = table.versions()[-1], self._reflected_delivery()
         bookings = repair_dates(table.read().drop(DELIVERY))
-        # The columns of cleaned bookings do not depend on which hotels are invalid.
-        schema = clean(bookings, listings, invalid=listings).schema
+        schema = cleaned_schema(bookings, listings)
         if reflected == latest:
             return read_by_year(self.spark, self.path, schema)
 
@@ -105,7 +104,7 @@ class CleanedFolder:
         return True
 
     def _clean(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:
-        return clean(bookings, listings, materialize(invalid_hotels(bookings, self.band)))
+        return clean(bookings, listings, materialize(summarise_gaps(bookings, self.band)))
 
     def _mark(self, delivery: int, state: str) -> None:
         folders.write_text(self.spark, f"{self._markers}/{delivery:010d}.{state}")

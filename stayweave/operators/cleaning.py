@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayweave.operators.bookings import label_year
 from stayweave.operators.gaps import (
@@ -11,6 +12,7 @@ from stayweave.operators.gaps import (
     IdleBand,
     add_idle_days,
     exclude_hotels,
+    keep_invalid,
     summarise_gaps,
 )
 from stayweave.operators.hotels import pair_with_listings
@@ -19,14 +21,21 @@ from stayweave.operators.joins import lookup
 _REPORTED_FIELDS = ("Name", "Country", "City", "Geohash")
 
 
-def clean(bookings: DataFrame, listings: DataFrame, invalid: DataFrame) -> DataFrame:
+def clean(bookings: DataFrame, listings: DataFrame, summary: DataFrame) -> DataFrame:
     """Give the bookings of valid hotels their idle days, hotel details and `year`.
 
-    Nothing is deduplicated: a hotel that was published twice doubles its bookings. The invalid
-    hotels are taken out of the listings, so the bookings go through one join instead of two.
+    `summary` is what `summarise_gaps` made of the bookings. Nothing is deduplicated: a hotel that
+    was published twice doubles its bookings. The invalid hotels are taken out of the listings, so
+    the bookings go through one join instead of two.
     """
-    with_idle_days = add_idle_days(bookings.where(F.col("hotel_id").isNotNull()))
-    return label_year(pair_with_listings(with_idle_days, exclude_hotels(listings, invalid)))
+    with_idle_days = add_idle_days(bookings.where(F.col("hotel_id").isNotNull()), summary)
+    valid = exclude_hotels(listings, keep_invalid(summary))
+    return label_year(pair_with_listings(with_idle_days, valid))
+
+
+def cleaned_schema(bookings: DataFrame, listings: DataFrame) -> StructType:
+    """The columns that `clean` gives, found without running anything."""
+    return label_year(pair_with_listings(add_idle_days(bookings), listings)).schema
 
 
 def describe_invalid_hotels(invalid: DataFrame, listings: DataFrame) -> DataFrame:

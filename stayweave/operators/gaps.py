@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import treat_hot_keys_apart
 
 # The most tasks that the bookings of one hotel and day are spread over.
 _LANES = 1024
@@ -35,31 +36,21 @@ class IdleBand:
 SUSPICIOUS = IdleBand()
 
 
-def add_idle_days(bookings: DataFrame) -> DataFrame:
+def add_idle_days(bookings: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Add `pred_ci`, the hotel's previous check-in, and `idle_days`, the days since.
 
     Both are null for undated bookings and for a hotel's first. Among equal check-ins the smallest
     id comes first, and the others are 0 days after it.
 
-    One window per hotel would put a large hotel in a single task. So each day's bookings first
-    pick a leader per input lane. Only the leaders meet in the hotel's window, which the calendar
-    bounds; all other rows already know that their previous check-in is their own.
+    Large hotels take two shuffles. Given the `summary` of `summarise_gaps`, which tells them from
+    the rest, all other hotels take only one.
     """
-    check_in = F.col("srch_ci")
-    # The remaining columns break ties, so that a retried task picks the same leaders.
-    others = [name for name, kind in bookings.dtypes if name != "id" and "map<" not in kind]
-    order = [F.asc_nulls_last(f"`{name}`") for name in ("id", *others)]
-    in_lane = Window.partitionBy("hotel_id", check_in, "_lane").orderBy(*order)
-    follows = (F.row_number().over(in_lane) > 1) | check_in.isNull()
-    in_hotel = Window.partitionBy("hotel_id", "_follower_group").orderBy(check_in, *order)
-    previous = F.when(F.col("_follower_group").isNull(), F.lag(check_in).over(in_hotel))
-    return (
-        bookings.withColumn("_lane", F.spark_partition_id() % _LANES)
-        .withColumn("_follower_group", F.when(follows, F.hash(check_in, "_lane")))
-        .withColumn("pred_ci", previous.otherwise(check_in))
-        .withColumn("idle_days", F.datediff(check_in, "pred_ci"))
-        .drop("_lane", "_follower_group")
-    )
+    if summary is None:
+        preceded = _precede_in_lanes(bookings)
+    else:
+        sizes = summary.withColumnRenamed("bookings", "rows")
+        preceded = treat_hot_keys_apart(bookings, "hotel_id", _precede, _precede_in_lanes, sizes)
+    return preceded.withColumn("idle_days", F.datediff("srch_ci", "pred_ci"))
 
 
 def check_in_days(bookings: DataFrame) -> DataFrame:
@@ -91,10 +82,14 @@ def summarise_gaps(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFram
     )
 
 
+def keep_invalid(summary: DataFrame) -> DataFrame:
+    """The hotels of a gap summary that have a gap in the band, each with the largest such gap."""
+    return summary.where(F.col("max_idle_days").isNotNull()).select("hotel_id", "max_idle_days")
+
+
 def invalid_hotels(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
     """The hotels with a gap in the band, each with the largest such gap."""
-    summary = summarise_gaps(bookings, band)
-    return summary.where(F.col("max_idle_days").isNotNull()).select("hotel_id", "max_idle_days")
+    return keep_invalid(summarise_gaps(bookings, band))
 
 
 def exclude_hotels(rows: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -143,3 +138,35 @@ def band_sensitivity(bookings: DataFrame, longest: int = SUSPICIOUS.longest) ->
         .groupBy("min_gap")
         .agg(F.sum("hotels").alias("hotels"), F.sum("bookings").alias("bookings"))
     )
+
+
+def _precede(bookings: DataFrame) -> DataFrame:
+    """Add `pred_ci` with one window per hotel. Undated rows sort first, so they get none."""
+    in_hotel = Window.partitionBy("hotel_id").orderBy("srch_ci", *_tie_breakers(bookings))
+    return bookings.withColumn("pred_ci", F.lag("srch_ci").over(in_hotel))
+
+
+def _precede_in_lanes(bookings: DataFrame) -> DataFrame:
+    """Add `pred_ci` without putting a large hotel, or the copies of one row, in a single task.
+
+    Each day's bookings first pick a leader per input lane. Only the leaders meet in the hotel's
+    window, which the calendar bounds. All other rows know that their previous check-in is their
+    own.
+    """
+    check_in, order = F.col("srch_ci"), _tie_breakers(bookings)
+    in_lane = Window.partitionBy("hotel_id", check_in, "_lane").orderBy(*order)
+    follows = (F.row_number().over(in_lane) > 1) | check_in.isNull()
+    in_hotel = Window.partitionBy("hotel_id", "_follower_group").orderBy(check_in, *order)
+    previous = F.when(F.col("_follower_group").isNull(), F.lag(check_in).over(in_hotel))
+    return (
+        bookings.withColumn("_lane", F.spark_partition_id() % _LANES)
+        .withColumn("_follower_group", F.when(follows, F.hash(check_in, "_lane")))
+        .withColumn("pred_ci", previous.otherwise(check_in))
+        .drop("_lane", "_follower_group")
+    )
+
+
+def _tie_breakers(bookings: DataFrame) -> list[Column]:
+    """The id, then all other sortable columns, so that a retried task finds the same order."""
+    others = [name for name, kind in bookings.dtypes if name != "id" and "map<" not in kind]
+    return [F.asc_nulls_last(f"`{name}`") for name in ("id", *others)]

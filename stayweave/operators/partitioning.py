@@ -20,18 +20,22 @@ _SAMPLED_ROWS_PER_HOT_KEY = 500
 
 
 def treat_hot_keys_apart(
-    rows: DataFrame, key: str, ordinary: Transform, hot: Transform
+    rows: DataFrame, key: str, ordinary: Transform, hot: Transform, sizes: DataFrame | None = None
 ) -> DataFrame:
     """Apply `hot` to the rows of very frequent keys, and `ordinary` to all other rows.
 
     The two must compute the same thing. `ordinary` gets each key whole in one partition, so its
     groupings and windows by that key need no further shuffle. `hot` may shuffle as often as it
-    takes to keep a key spread out. A sample decides which keys are hot, and as either way is
-    exact, the sample affects only the speed.
+    takes to keep a key spread out.
+
+    `sizes` gives the number of `rows` per key, if the caller knows it. Otherwise a sample decides
+    which keys are hot. As either way is exact, that choice affects only the speed.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.sample(fraction, seed=0).groupBy(key).count()
-    hot_keys = materialize(counts.where(F.col("count") > HOT_KEY_ROWS * fraction).select(key))
+    if sizes is None:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+        sample = rows.sample(fraction, seed=0)
+        sizes = sample.groupBy(key).agg((F.count("*") / fraction).alias("rows"))
+    hot_keys = materialize(sizes.where(F.col("rows") > HOT_KEY_ROWS).select(key))
     if hot_keys.isEmpty():
         return ordinary(rows.repartition(key))
     others, frequent = (lookup(rows, hot_keys, key, how, True) for how in ("anti", "semi"))

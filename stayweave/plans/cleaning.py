@@ -25,9 +25,9 @@ def clean_bookings(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
     bookings = inputs.bookings()
     listings = materialize(inputs.listings())
-    invalid = materialize(gaps.invalid_hotels(bookings, inputs.band))
-    preview(describe_invalid_hotels(invalid, listings))
-    cleaned = write_by_year(clean(bookings, listings, invalid), inputs.output("cleaned_bookings"))
+    summary = materialize(gaps.summarise_gaps(bookings, inputs.band))
+    preview(describe_invalid_hotels(gaps.keep_invalid(summary), listings))
+    cleaned = write_by_year(clean(bookings, listings, summary), inputs.output("cleaned_bookings"))
     for field in ("Name", "City"):
         preview(cleaned.groupBy(field).count())
     return cleaned

@@ -91,10 +91,17 @@ def test_split_work_gives_the_same_result(spark, untidy_folder, as_if_large, nam
 
 
 @pytest.mark.parametrize(
-    "name", ["warm_stays", "guest_trips", "overlapping_guest_stays", "stream_guest_sessions"]
+    ("name", "hot_key_rows"),
+    [
+        ("clean_bookings", 50),
+        ("warm_stays", 12),
+        ("guest_trips", 12),
+        ("overlapping_guest_stays", 12),
+        ("stream_guest_sessions", 12),
+    ],
 )
-def test_hot_keys_get_the_same_result_their_own_way(spark, untidy_folder, monkeypatch, name):
-    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 12)
+def test_hot_keys_get_the_same_result(spark, untidy_folder, monkeypatch, name, hot_key_rows):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", hot_key_rows)
     assert_matches_sql(PLANS[name](spark, untidy_folder), untidy_folder, sql_for(PLANS[name]))
 
 
