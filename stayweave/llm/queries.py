@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.llm.decontamination import find_contamination
+from stayweave.llm.jaccard_join import group_near_duplicates
+from stayweave.llm.language_id import train_languages
 from stayweave.llm.line_dedup import remove_shared_blocks
 from stayweave.llm.mixing import plan_mixture, repeating_weights
 from stayweave.llm.substring_dedup import remove_repeated_passages
+from stayweave.llm.suffix_tree import train_suffix_tree
+from stayweave.llm.toxicity import TOXIC_FROM, train_toxicity
+from stayweave.llm.vector_search import build_index
+from stayweave.llm.warc import page_id_of, read_archives, write_archives
 from stayweave.llm.words import row_key, split_words
 from stayweave.operators.joins import lookup
+from stayweave.workspace import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -20,6 +27,56 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its log probability under a suffix tree that six in seven of them train."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
+    model = train_suffix_tree(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding, with components rounded to 64ths."""
+
+    def steps(component: Column) -> Column:
+        scaled = component.cast("double") * 64
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).otherwise(scaled)
+
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", steps).alias("embedding"))
+    best = build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+    return best.select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how likely it is toxic, by a model that a quarter of the labels is kept from."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
+    model = train_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its likeliest language, by a model that a third of them is kept from."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 3)
+    found = train_languages(documents.where(~held_out)).identify("text")
+    return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many benchmark items it contains, and the most complete of them."""
     documents = read_table(spark, sf_dir, "documents")
@@ -49,12 +106,33 @@ def passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the first of those that a Jaccard similarity of 0.75 connects it to."""
+    documents = read_table(spark, sf_dir, "documents")
+    return group_near_duplicates(documents, threshold=0.75, width=5).drop("row_key")
+
+
 def line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its text without the blocks of lines that earlier documents have."""
     cut = remove_shared_blocks(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.size("removed_lines").alias("n_removed"), "text")
 
 
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page, what its record says after all pages have been archived and read back."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=100)
+    records = read_archives(spark, folder)
+    record_type = F.when(F.col("error").isNull(), F.col("record_type"))
+    return records.select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        record_type.otherwise(F.raise_error("error")).alias("record_type"),
+        page_id_of("refers_to").alias("refers_to"),
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that a mix of 150% of the corpus takes, in at most two epochs."""
     documents = read_table(spark, sf_dir, "documents")

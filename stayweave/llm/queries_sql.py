@@ -33,3 +33,75 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0) AS n_removed,
        sha256(coalesce(kept, '')) AS kept_sha256
 FROM split LEFT JOIN totals USING (row_no)
 """
+
+TOP_INNER_PRODUCTS = """
+WITH vectors AS (
+    SELECT DISTINCT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
+    FROM embeddings
+    WHERE len(embedding) > 0
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT asked.vec_id AS query_id, other.vec_id,
+           list_inner_product(asked.steps, other.steps)::BIGINT AS score
+    FROM vectors asked
+    JOIN vectors other ON asked.vec_id <> other.vec_id AND len(asked.steps) = len(other.steps)
+    WHERE asked.vec_id % 20 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
+
+NEAR_DUPLICATE_GROUPS = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words,
+           unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT one.doc_id AS source, other.doc_id AS target, count(*) AS common
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT source, target
+    FROM shared JOIN sizes one ON source = one.doc_id JOIN sizes other ON target = other.doc_id
+    WHERE 100 * common >= 75 * (one.n_shingles + other.n_shingles - common)
+), reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, target FROM reached JOIN links ON other = source
+)
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+ARCHIVE_ROUND_TRIP = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), judged AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS original,
+           coalesce(payload_bytes >= 100 AND page_id > original, false) AS revisit
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN revisit THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN revisit THEN original END AS refers_to
+FROM judged
+"""

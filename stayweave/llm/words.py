@@ -111,13 +111,9 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
 
-    def owners(self) -> np.ndarray:
-        """The number of the text that each word belongs to."""
-        return np.repeat(np.arange(len(self.counts)), self.counts)
-
-    def hashes(self, most_bytes: int | None = None) -> np.ndarray:
-        """The hash of each word, or of its stem of `most_bytes`."""
-        lengths = self.lengths if most_bytes is None else np.minimum(self.lengths, most_bytes)
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        lengths = self.lengths
         hashes = self._octets(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)
         if len(long):
@@ -128,6 +124,17 @@ class Words:
             hashes[long] += np.add.reduceat(rest, np.cumsum(further) - further)
         return hashes
 
+    def pieces(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words' pieces of up to `size` bytes, and how many each text has.
+
+        A word's first piece includes the space before it. `size` is at most eight.
+        """
+        per_word = self.lengths // size + 1
+        offsets = size * places_in_runs(per_word)
+        remaining = np.minimum(np.repeat(self.lengths + 1, per_word) - offsets, size)
+        hashes = self._octets(np.repeat(self.starts - 1, per_word) + offsets, remaining)
+        return hashes, np.diff(np.concatenate([[0], np.cumsum(per_word)])[self.bounds])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hash, text and position of each run of `width` words within one text."""
         hashes = self.hashes()
