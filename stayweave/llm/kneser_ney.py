@@ -1,8 +1,9 @@
 """A pair of interpolated Kneser-Ney models, one per class, that share their weak counts.
 
 Two models that are counted apart differ mostly by chance, on the many expressions that only a few
-documents have. So an n-gram keeps its own count per class only if the classes use it at clearly
-different rates. All others get the counts of both classes together, at every backoff level.
+documents have. So discounts, backoff weights and continuation counts come from both classes
+together. Within a context, a class's own counts redistribute the probability only where they
+differ clearly; a rarer n-gram is as typical of a class as the suffix that it backs off to.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import pandas as pd
 from stayweave.llm.words import chain
 
 DISCOUNT = 0.75
+_PRIOR_COUNT = 0.5
 
-# Per order: the n-gram keys, their log probabilities per class, and the log backoff weights per
-# class of the n-grams one shorter. Both tables end in a row for what was never seen.
+# Per order: the n-gram keys, their log probabilities per class, and the shared log backoff weights
+# of the n-grams one shorter. Both tables end in a row for what was never seen.
 Tables = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -45,44 +47,35 @@ class Sample:
 
     def fit(self, chosen: np.ndarray, min_evidence: float) -> Tables:
         """The models of the `chosen` texts. Own counts need a G statistic of `min_evidence`."""
-        counts, telling = [], []
-        for level, (texts, grams, repeats) in enumerate(self.per_text):
+        counts = []
+        for keys, (texts, grams, repeats) in zip(self.keys, self.per_text):
             used = chosen[texts]
-            cells, size = 2 * grams[used] + self.labels[texts[used]], 2 * len(self.keys[level])
-            counts.append(np.bincount(cells, repeats[used], size).reshape(-1, 2))
+            cells = 2 * grams[used] + self.labels[texts[used]]
             # Repeats within one text are far from independent evidence.
-            damped = np.bincount(cells, np.sqrt(repeats[used]), size).reshape(-1, 2)
-            inherited = telling[-1][self.suffixes[level]] if telling else False
-            telling.append((_g_statistic(damped) >= min_evidence) | inherited)
-
-        tables, lower = [], np.full((1, 2), 1 / (np.count_nonzero(counts[0].any(axis=1)) + 1))
-        for level, keys in enumerate(self.keys):
-            own, shared = self._smoothing_counts(level, counts)
-            scale = shared.sum() / np.maximum(own.sum(axis=0), 1)
-            mass = np.where(
-                telling[level][:, None],
-                np.maximum(own - DISCOUNT, 0) * scale,
-                np.maximum(shared - DISCOUNT, 0),
-            )
-            context = self.contexts[level]
-            spare = np.bincount(context, DISCOUNT * (shared[:, 0] > 0), len(lower))[:, None]
-            spare[spare == 0] = 1
-            total = spare + np.stack([np.bincount(context, of, len(lower)) for of in mass.T], 1)
-            backoff = spare / total
-            unseen = lower[:1] * backoff[:1] if level == 0 else np.ones((1, 2))
-            lower = mass / total[context] + backoff[context] * lower[self.suffixes[level]]
-            logs = np.log(np.vstack([lower, unseen])), np.log(np.vstack([backoff, [1, 1]]))
-            tables.append((keys, *(table.astype(np.float32) for table in logs)))
+            counts.append(np.bincount(cells, np.sqrt(repeats[used]), 2 * len(keys)).reshape(-1, 2))
+
+        tables, lift = [], np.ones((1, 2))
+        lower = np.full((1, 2), 1 / (np.count_nonzero(counts[0].any(axis=1)) + 1))
+        for level, (own, context, suffix) in enumerate(zip(counts, self.contexts, self.suffixes)):
+            lift = _lift(own, context, lift[suffix], min_evidence)
+            shared = self._shared_counts(level, counts)
+            discounted = np.maximum(shared - DISCOUNT, 0)
+            total = np.bincount(context, shared, len(lower))
+            kept = _ratio(np.bincount(context, discounted, len(lower)), total)[:, None]
+            mass = discounted[:, None] * lift
+            within_context = _ratio(mass, _sums(mass, context)[context])
+            unseen = lower[0] * (1 - kept[0]) if level == 0 else [1, 1]
+            lower = kept[context] * within_context + (1 - kept[context]) * lower[suffix]
+            logs = np.log(np.vstack([lower, unseen])), np.log(np.vstack([1 - kept, [1]]))
+            tables.append((self.keys[level], *(table.astype(np.float32) for table in logs)))
         return tables
 
-    def _smoothing_counts(self, level: int, counts: list[np.ndarray]) -> list[np.ndarray]:
-        """Per class and shared: plain counts at the top, and else those of distinct extensions."""
+    def _shared_counts(self, level: int, counts: list[np.ndarray]) -> np.ndarray:
+        """Over both classes: the counts at the top order, and below it distinct extensions."""
         if level == len(counts) - 1:
-            return [counts[level], counts[level].sum(axis=1, keepdims=True)]
-        seen = counts[level + 1] > 0
-        columns = [*seen.T, seen.any(axis=1)]
-        extended = [np.bincount(self.suffixes[level + 1], of, len(counts[level])) for of in columns]
-        return np.split(np.stack(extended, axis=1), [2], axis=1)
+            return counts[level].sum(axis=1)
+        seen = counts[level + 1].any(axis=1)
+        return np.bincount(self.suffixes[level + 1], seen, len(counts[level]))
 
 
 class Scorer:
@@ -128,9 +121,28 @@ def previous(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return shifted
 
 
-def _g_statistic(observed: np.ndarray) -> np.ndarray:
-    """How unlikely each row's split over the two classes is, if they use it at one rate."""
-    share = observed.sum(axis=0) / max(observed.sum(), 1)
-    expected = observed.sum(axis=1, keepdims=True) * share
-    ratio = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-    return 2 * (observed * np.log(ratio)).sum(axis=1)
+def _lift(
+    own: np.ndarray, context: np.ndarray, of_suffix: np.ndarray, min_evidence: float
+) -> np.ndarray:
+    """By what factor each class uses an n-gram more than both do, after the same context.
+
+    Unless the class counts clearly refute it, the factor is that of the n-gram's suffix.
+    """
+    exposure = _sums(own, context)[context]
+    expected = own.sum(axis=1, keepdims=True) * _shares(exposure * of_suffix)
+    logs = np.log(_ratio(own, expected), out=np.zeros(own.shape), where=own > 0)
+    refuted = 2 * (own * logs).sum(axis=1, keepdims=True) >= min_evidence
+    evenly = own.sum(axis=1, keepdims=True) * _shares(exposure)
+    return np.where(refuted, (own + _PRIOR_COUNT) / (evenly + _PRIOR_COUNT), of_suffix)
+
+
+def _sums(per_class: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(context, column) for column in per_class.T], axis=1)
+
+
+def _shares(per_class: np.ndarray) -> np.ndarray:
+    return _ratio(per_class, per_class.sum(axis=1, keepdims=True))
+
+
+def _ratio(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
+    return np.divide(parts, wholes, out=np.zeros(parts.shape), where=wholes > 0)
