@@ -54,7 +54,9 @@ def remove_shared_blocks(
     cuts = aligned.groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    marked = lookup(rows, store(cuts), "row_key", "left")
+    # The cuts grow with the corpus and compress well, so their stored size must not get them
+    # broadcast. A hash join spares sorting the texts.
+    marked = lookup(rows, store(cuts).hint("shuffle_hash"), "row_key", "left")
     lines = _lines("row.text")
     kept = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), "lines")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("all_lines", number)), "\n")
