@@ -14,7 +14,8 @@ from stayweave.functions.numbers import ROUNDING_NOISE, snap_to_zero
 from stayweave.workspace import materialize
 
 _MONTHS = 12
-_MOST_STEPS = 100
+# MLlib only supplies a starting point, so it need not converge.
+_STARTING_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,12 @@ def cluster_climates(daily: DataFrame, climates: int = 6) -> DataFrame:
         return profiles.select("geohash", "mean_c", F.lit(0).alias("cluster"))
     starts = (_kmeans_centres(profiles, climates), _band_centres(profiles, climates))
     step = min((_refine(profiles, start, climates) for start in starts), key=lambda s: s.cost)
-    for _ in range(_MOST_STEPS):
-        if step.settled:
-            break
+    # Each step lowers the cost, so only rounding could bring the same centres back.
+    visited = set()
+    while not step.settled:
+        if (centres := step.centres.tobytes()) in visited:
+            raise ArithmeticError("the clusters go round in a circle instead of settling")
+        visited.add(centres)
         step = _refine(profiles, step.centres, climates)
     by_warmth = step.centres[np.argsort(step.centres.mean(axis=1), kind="stable")]
     return profiles.select(
@@ -66,7 +70,7 @@ def monthly_profiles(daily: DataFrame) -> DataFrame:
 
 def _kmeans_centres(profiles: DataFrame, climates: int) -> np.ndarray:
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    return np.array(KMeans(k=climates, maxIter=_MOST_STEPS, seed=0).fit(points).clusterCenters())
+    return np.array(KMeans(k=climates, maxIter=_STARTING_STEPS, seed=0).fit(points).clusterCenters())
 
 
 def _band_centres(profiles: DataFrame, climates: int) -> np.ndarray:

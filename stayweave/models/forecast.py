@@ -13,15 +13,16 @@ from stayweave.workspace import materialize
 
 # A day's demand is pooled over these distances in days, so that near days count twice.
 _POOLING_DAYS = (2, 7)
-_HISTORY_DAYS = 52 * 7
-# So many bookings for one day never count as a block.
+# A past check-in counts half as much for every so many days of age.
+_HALF_LIFE_DAYS = 182
+# So many bookings for one day are hardly a sign of a block.
 _ORDINARY_BOOKINGS = 10
 
 
 def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast each hotel's check-ins on `days` days, using only rows booked before `first_day`.
 
-    The forecast is what is `on_books` plus what is expected to be booked yet. The past year shows
+    The forecast is what is `on_books` plus what is expected to be booked yet. The past shows
     which share of a day's guests has booked so many days ahead, and how weekdays differ. Dividing
     a hotel's bookings around a day by that share gives its demand, which also follows seasonal
     openings and closures. `actual` is the later outcome, for testing the forecast.
@@ -55,9 +56,11 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
     )
     by_day = Window.partitionBy("hotel_id").orderBy("offset")
     pools = [by_day.rowsBetween(-distance, distance) for distance in _POOLING_DAYS]
-    # One block booking says little about the days around it, so no day may tower over the others.
+    # One block booking says little about the days around it, so a day that towers over the
+    # others counts for less and less: its weight falls smoothly beyond what would be plausible.
     other_days = F.sum("on_books").over(pools[-1]) - F.max("on_books").over(pools[-1])
-    ordinary = F.least("on_books", _ORDINARY_BOOKINGS + other_days / 2)
+    plausible = _ORDINARY_BOOKINGS + other_days / 2
+    ordinary = F.col("on_books") / F.hypot(F.col("on_books") / plausible, F.lit(1))
     seen = sum(F.sum("ordinary").over(pool) for pool in pools)
     exposure = sum(F.sum(F.col("share") * F.col("weekday")).over(pool) for pool in pools)
     to_come = seen / exposure * F.col("weekday") * (1 - F.col("share"))
@@ -78,17 +81,17 @@ def forecast_check_ins(bookings: DataFrame, first_day: date, days: int = 28) ->
 def _learn_habits(known: DataFrame, horizon: int) -> tuple[list[float], list[float]]:
     """The share of guests who book more than 0, 1, ... days ahead, and a weight per weekday.
 
-    Both come from a histogram of at most `7 * (horizon + 1)` rows. Each count starts at one,
-    which keeps every share and weight above zero.
+    Both come from a histogram of all past check-ins, weighted by age, of at most
+    `7 * (horizon + 1)` rows. Each count starts at one, which keeps every result above zero.
     """
     lead = F.datediff("srch_ci", utc_date(F.col("booked_at")))
     histogram = (
-        known.where(F.col("offset").between(-_HISTORY_DAYS, -1))
+        known.where(F.col("offset") < 0)
         .groupBy(
             F.pmod("offset", F.lit(7)).alias("weekday"),
             F.least(F.greatest(lead, F.lit(0)), F.lit(horizon)).alias("lead"),
         )
-        .agg(F.count("*").alias("guests"))
+        .agg(F.sum(F.pow(2.0, F.col("offset") / _HALF_LIFE_DAYS)).alias("guests"))
         .collect()
     )
     total = sum(row.guests for row in histogram)

@@ -20,10 +20,9 @@ from stayweave.workspace import materialize
 
 # A gap is compared with this many days on either side of it.
 _CONTEXT_DAYS = 28
-# Gaps are told apart up to this length, and chances down to e to this power.
-_LONGEST_GAP = 1000
-_LEAST_LOG_CHANCE = -40
-_FITTING_STEPS = 200
+# The fit pools gaps whose length and improbability differ by less than about this share.
+_BIN_WIDTH = 0.02
+_SETTLED = 1e-9
 
 
 @dataclass(frozen=True)
@@ -59,13 +58,13 @@ def score_hotels(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
     days = materialize(_describe_gaps(bookings))
     outage, closure = _fit_causes(days)
     log_days = F.log("empty_days")
-    as_outage = F.exp(outage.log_likelihood(log_days))
-    otherwise = F.exp(closure.log_likelihood(log_days)) + F.exp("log_chance")
+    causes = outage.log_likelihood(log_days), closure.log_likelihood(log_days), F.col("log_chance")
+    as_outage, *otherwise = (F.exp(cause - F.greatest(*causes)) for cause in causes)
     p_outage = F.col("p_outage")
     likeliest = F.when(p_outage > 0, F.struct(p_outage, "srch_ci"))
     in_band = band.contains(F.col("empty_days") + 1)
     return (
-        days.withColumn("p_outage", F.coalesce(as_outage / (as_outage + otherwise), F.lit(0.0)))
+        days.withColumn("p_outage", F.coalesce(as_outage / sum(otherwise, as_outage), F.lit(0.0)))
         .groupBy("hotel_id")
         .agg(
             F.sum("bookings").alias("bookings"),
@@ -119,38 +118,41 @@ def _describe_gaps(bookings: DataFrame) -> DataFrame:
     )
     seen = F.lag("seen_before").over(by_day) + F.col("seen_after")
     time = F.lag("time_before").over(by_day) + F.col("time_after")
-    last_closed = F.lag("closes").over(by_day)
-
-    def stays_empty(until: str) -> Column:
-        return F.pow(time / (time + F.col(until) - last_closed), seen)
-
-    chance = stays_empty("opens") - stays_empty("closes")
+    idle = F.col("opens") - F.lag("closes").over(by_day)
+    # The logarithms of the chances that the gap stays empty, and that the day after it does too.
+    stays_empty = -seen * F.log1p(idle / time)
+    then_too = -seen * F.log1p((F.col("closes") - F.col("opens")) / (time + idle))
     return context.select(
         "hotel_id",
         "srch_ci",
         "bookings",
         (F.col("idle_days") - 1).alias("empty_days"),
-        F.greatest(F.log(chance), F.lit(_LEAST_LOG_CHANCE)).alias("log_chance"),
-        (seen / time * (F.col("opens") - last_closed)).alias("expected"),
+        (stays_empty + F.log(-F.expm1(then_too))).alias("log_chance"),
+        (seen / time * idle).alias("expected"),
     )
 
 
 def _fit_causes(days: DataFrame) -> tuple[Cause, Cause]:
-    """Fit both rates by expectation-maximisation, on a histogram of bounded size."""
+    """Fit both rates by expectation-maximisation, on a histogram with logarithmic bins.
+
+    Every step raises the posterior, which is bounded, so the rates settle.
+    """
+    bins = (F.rint(F.log1p(F.abs(name)) / _BIN_WIDTH) for name in ("empty_days", "log_chance"))
     histogram = (
         days.where(F.col("empty_days").isNotNull())
-        .groupBy(F.least("empty_days", F.lit(_LONGEST_GAP)), F.rint("log_chance"))
-        .count()
+        .groupBy(*bins)
+        .agg(F.avg("empty_days"), F.avg("log_chance"), F.count("*"))
         .collect()
     )
-    empty_days, log_chance, counts = np.array(sorted(histogram), dtype=float).reshape(-1, 3).T
+    *_, empty_days, log_chance, counts = np.array(sorted(histogram), dtype=float).reshape(-1, 5).T
     is_gap = empty_days > 0
-    log_days, chance = np.log(empty_days[is_gap]), np.exp(log_chance[is_gap])
-    outage, closure, occasions = _USUAL_OUTAGE, _USUAL_CLOSURE, counts.sum()
-    for _ in range(_FITTING_STEPS):
-        as_outage = np.exp(outage.log_likelihood(log_days))
-        as_closure = np.exp(closure.log_likelihood(log_days))
-        scale = counts[is_gap] / (as_outage + as_closure + chance)
-        outage = _USUAL_OUTAGE.with_rate_of(as_outage * scale, occasions)
-        closure = _USUAL_CLOSURE.with_rate_of(as_closure * scale, occasions)
-    return outage, closure
+    log_days, occasions = np.log(empty_days[is_gap]), counts.sum()
+    fitted = usual = _USUAL_OUTAGE, _USUAL_CLOSURE
+    while True:
+        logs = [cause.log_likelihood(log_days) for cause in fitted]
+        either = np.logaddexp.reduce([*logs, log_chance[is_gap]])
+        blamed = (counts[is_gap] * np.exp(log - either) for log in logs)
+        before = fitted
+        fitted = tuple(cause.with_rate_of(gaps, occasions) for cause, gaps in zip(usual, blamed))
+        if all(math.isclose(a.rate, b.rate, rel_tol=_SETTLED) for a, b in zip(before, fitted)):
+            return fitted

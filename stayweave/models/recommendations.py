@@ -12,12 +12,11 @@ from stayweave.operators.ordering import ChunkedOrder
 from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
-# The k of this k-nearest-neighbour model, and the evidence that it takes to trust a share.
-_RELATED_HOTELS = 10
+# The evidence that it takes to trust a share.
 _PRIOR_LINKS = 10
 # The weight of plain demand beside the guest's own taste.
 _POPULARITY_WEIGHT = 0.2
-# An account with more hotels than this is handled in several lanes of about this size.
+# The candidates of a large account are ranked in lanes first, which does not affect the result.
 _HOTELS_PER_LANE = 256
 _HALF_LIFE = timedelta(days=14)
 
@@ -25,10 +24,13 @@ _HALF_LIFE = timedelta(days=14)
 def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFrame:
     """Rank `count` unbooked hotels for every guest, using only rows booked before `cutoff`.
 
-    A hotel scores by how often it is booked just before or after the guest's own hotels, scaled
-    by the demand expected for it after the cutoff. Every hotel also scores by that demand alone,
-    so the list is full whenever enough hotels exist. `hit` tells whether the guest went on to
-    book the hotel, for testing the model.
+    A hotel scores by the best reason for it: how often it goes with one of the guest's own hotels,
+    scaled by the demand expected for it after the cutoff, or that demand alone. So the list is
+    full whenever enough hotels exist. `hit` tells whether the guest went on to book the hotel,
+    for testing the model.
+
+    The ranking is exact over all hotels. Each reason orders the hotels in the same way for every
+    guest, and its first `count` unbooked ones beat all that it ranks lower.
     """
     rows = bookings.dropna(subset=["user_id", "hotel_id", "booked_at"])
     is_past = F.col("booked_at") < F.lit(cutoff)
@@ -47,15 +49,19 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
     demand = materialize(_rank_by_demand(history, cutoff))
 
     related = materialize(_related_hotels(visits, demand))
-    by_taste = lookup(visits, related, "hotel_id").select(
+    # Among as many hotels as a guest has booked plus `count`, at least `count` are new to them.
+    depth = F.col("hotels") + count
+    lengths = related.groupBy("hotel_id").agg(F.count("*").alias("length"))
+    asked = lookup(spread(visits, visits.count() * count, "user_id", "hotel_id"), lengths, "hotel_id")
+    asked = asked.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, "length"))))
+    by_taste = lookup(asked, related, ["hotel_id", "place"]).select(
         "user_id",
         "hotels",
         F.col("related").alias("hotel_id"),
         (F.col("affinity") * F.col("bookings") / F.col("all_bookings")).alias("score"),
     )
-    # Among as many hotels as a guest has booked plus `count`, at least `count` are new to them.
     places = spread(guests, guests.count() * count, "user_id").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.col("hotels") + count))
+        "place", F.explode(F.sequence(F.lit(1), depth))
     )
     by_demand = lookup(places, demand, "place").select(
         "user_id", "hotels", "hotel_id", F.col("share") * _POPULARITY_WEIGHT
@@ -69,9 +75,7 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
         .repartition("user_id", "lane")
         .groupBy("user_id", "lane", "hotel_id")
         .agg(
-            # Rounding keeps the order of equal scores independent of how they were summed.
-            F.rint(F.sum("score") * 1e12).alias("score"),
-            F.count_if(F.isnull("score")).alias("own"),
+            F.max("score").alias("score"), F.count_if(F.isnull("score")).alias("own")
         )
         .where(F.col("own") == 0)
     )
@@ -107,8 +111,10 @@ def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
     )
     order = ChunkedOrder([], ["least_wanted", "hotel_id"])
     chunked = order.cut(materialize(hotels).withColumn("least_wanted", -F.col("demand")))
-    all_demand, all_past = chunked.agg(F.sum("demand"), F.sum("past")).first()
-    share = F.col("demand") / (all_demand or 1)
+    # A decimal sum does not depend on the order of its terms, so neither do ties between scores.
+    exact_demand = F.col("demand").cast("decimal(28, 6)")
+    all_demand, all_past = chunked.agg(F.sum(exact_demand), F.sum("past")).first()
+    share = F.col("demand") / float(all_demand or 1)
     return order.add_position(chunked, "place").select(
         "hotel_id",
         "place",
@@ -118,24 +124,36 @@ def _rank_by_demand(history: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _related_hotels(visits: DataFrame, demand: DataFrame) -> DataFrame:
-    """Per hotel, the `related` hotels that its guests are likeliest to book, with an `affinity`."""
-    in_order = Window.partitionBy("user_id", _lane()).orderBy("first_booked", "hotel_id")
-    around = F.array(*(F.lag("hotel_id", steps).over(in_order) for steps in (-2, -1, 1, 2)))
+    """Per hotel, every `related` hotel with its `affinity`, and its `place` by that.
+
+    A guest's hotels, in the order of booking, are linked 1, 2, 4, ... steps apart. So the whole
+    of any history counts, near bookings count most, and no account forms all its pairs.
+    """
+    in_time = ChunkedOrder(["user_id"], ["first_booked", "hotel_id"])
+    steps = materialize(
+        in_time.add_position(in_time.cut(visits), "step").select(
+            "user_id", "step", "hotel_id", "hotels"
+        )
+    )
+    doublings = F.sequence(F.lit(0), F.length(F.bin(F.col("hotels") - F.col("step"))) - 1)
+    onwards = (
+        steps.where("step < hotels")
+        .withColumn("doubling", F.explode(doublings))
+        .selectExpr("user_id", "step + shiftleft(1L, doubling) AS step", "hotel_id AS earlier")
+    )
+    both_ways = "stack(2, earlier, hotel_id, hotel_id, earlier) AS (hotel_id, related)"
     links = materialize(
-        visits.select("hotel_id", around.alias("around"))
-        .select("hotel_id", F.explode("around").alias("related"))
-        .where(F.col("related").isNotNull())
+        lookup(onwards, steps, ["user_id", "step"])
+        .selectExpr(both_ways)
         .groupBy("hotel_id", "related")
         .agg(F.count("*").alias("links"))
     )
     totals = links.groupBy("hotel_id").agg(F.sum("links").alias("all_links"))
     affinity = F.col("links") / (F.col("all_links") + _PRIOR_LINKS) * F.col("trend")
-    strongest = Window.partitionBy("hotel_id").orderBy(F.desc("affinity"), "related")
     trends = demand.select(F.col("hotel_id").alias("related"), "trend")
-    return (
-        lookup(lookup(links, totals, "hotel_id"), trends, "related")
-        .withColumn("affinity", affinity)
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= _RELATED_HOTELS)
-        .select("hotel_id", "related", "affinity")
+    rated = lookup(lookup(links, totals, "hotel_id"), trends, "related").select(
+        "hotel_id", "related", affinity.alias("affinity"), (-affinity).alias("weakness")
     )
+    strongest = ChunkedOrder(["hotel_id"], ["weakness", "related"])
+    placed = strongest.add_position(strongest.cut(materialize(rated)), "place")
+    return placed.select("hotel_id", "place", "related", "affinity")

@@ -29,6 +29,7 @@ CLASSES = (*NIGHTS_BY_TYPE, ERRONEOUS)
 _GROUPS = ("hotel_id", "channel")
 # A group's usual length is pulled towards the overall one as if by this many bookings.
 _PRIOR_BOOKINGS = 2
+_MOST_STEPS = 1000
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -66,10 +67,12 @@ def predict_stay_types(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     label = F.array_position(F.lit(list(CLASSES)), F.col("stayType")) - 1
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     learner = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4
+        family="multinomial", weightCol="weight", regParam=1e-4, maxIter=_MOST_STEPS, tol=1e-4
     )
     training = materialize(examples.union(anchors).withColumn("label", label))
     model = learner.fit(assembler.transform(training))
+    if model.summary.totalIterations >= _MOST_STEPS:
+        raise ArithmeticError(f"the stay type model has not converged in {_MOST_STEPS} steps")
 
     future = _add_effects(rows.where(~is_past), usual, overall, leave_out_own=False)
     scored = model.transform(assembler.transform(future.withColumns(features)))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.functions.stays import has_nights
+from stayweave.models import recommendations
 from stayweave.models.climates import cluster_climates, monthly_profiles
 from stayweave.models.forecast import forecast_check_ins
 from stayweave.models.lost_data import score_hotels
@@ -17,6 +18,7 @@ from stayweave.models.recommendations import recommend
 from stayweave.models.stay_type import CLASSES, predict_stay_types
 from stayweave.models.temperature import estimate_held_out
 from stayweave.operators.bookings import classify_stays
+from stayweave.operators.weather import daily_temperatures
 from stayweave.plans import learning
 from stayweave.plans.inputs import Inputs
 from tests.comparing import assert_rows
@@ -126,6 +128,19 @@ class TestRecommendations:
         blind = recommend(untidy.bookings().where(is_past()), TRAINING_CUTOFF)
         assert_rows(blind.drop("hit"), [row[:3] for row in rows])
 
+    def test_lanes_and_partitions_do_not_change_the_lists(self, spark, settings, monkeypatch):
+        rng, start = random.Random(0), datetime(2024, 1, 1)
+        rows = [(0, hotel) for hotel in range(0, 600, 2)]
+        rows += [(guest, guest + rng.randrange(9)) for guest in range(1, 590) for _ in range(3)]
+        bookings = spark.createDataFrame(
+            [(*row, start + timedelta(hours=rng.randrange(5000)), None) for row in rows],
+            "user_id long, hotel_id long, booked_at timestamp, srch_ci date",
+        )
+        expected = recommend(bookings, TRAINING_CUTOFF).collect()
+        monkeypatch.setattr(recommendations, "_HOTELS_PER_LANE", 2)
+        settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+        assert_rows(recommend(bookings, TRAINING_CUTOFF), expected)
+
 
 class TestTemperatureEstimates:
     def test_they_beat_the_mean_of_the_day(self, spark, sample):
@@ -134,6 +149,15 @@ class TestTemperatureEstimates:
         error = (days.estimate_c - days.actual_c).abs().mean()
         assert error < (mean_of_day - days.actual_c).abs().mean() / 4
 
+    def test_any_cell_with_the_day_counts_and_else_other_days_do(self, spark):
+        monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
+        rows = [(0.0, 179.9, monday, 1.0), (0.0, 179.9, tuesday, 2.0), (80.0, 0.0, monday, 30.0)]
+        rows += [(0.2 * n, -179.9, date(2024, 1, 3), 7.0) for n in range(8)]
+        readings = spark.createDataFrame(rows, "lat double, lng double, day date, avg_tmpr_c double")
+        daily = daily_temperatures(readings.withColumn("wthr_date", F.col("day").cast("string")))
+        estimates = {row.actual_c: row.estimate_c for row in estimate_held_out(daily).collect()}
+        assert estimates == pytest.approx({1.0: 30.0, 30.0: 1.0, 2.0: 7.0, 7.0: 7.0}, abs=1e-6)
+
     def test_a_cell_has_no_say_in_its_own_estimate(self, untidy):
         daily = untidy.daily_temperatures()
         estimates = estimate_held_out(daily).collect()
