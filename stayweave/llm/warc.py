@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayweave.llm import warc_format
-from stayweave.llm.exchange import store
+from stayweave.llm.exchange import broadcast_if_few, store
 from stayweave.llm.words import slices, utf8
 from stayweave.operators.joins import lookup
 from stayweave.sources import folders
@@ -92,7 +92,8 @@ def write_archives(
         .drop("last")
     )
     encode = partial(_encode, _train_dictionary(rows, date), date, archive_bytes)
-    archives = lookup(rows, originals, "digest", "left").mapInArrow(encode, "archive binary")
+    marked = lookup(rows, broadcast_if_few(originals), "digest", "left")
+    archives = marked.mapInArrow(encode, "archive binary")
     archives.select(F.col("archive").cast("string")).write.options(
         lineSep=_EMPTY_FRAME, maxRecordsPerFile=1, compression="none"
     ).text(folder)
