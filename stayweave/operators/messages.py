@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.numbers import parse_integer
@@ -28,6 +29,7 @@ WEATHER_PAYLOAD = {
 # Messages are ordered by the producer's time; their position in the topic breaks ties.
 MESSAGE_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,18 +38,21 @@ def decode_payloads(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
     A payload is well formed if it is one complete JSON object in UTF-8; otherwise all its fields
     are null. Spark's parser ignores whatever follows an object, so the payload is parsed as the
-    first element of an array: the closing element is only reached if nothing stands in between.
+    first element of an array. The second is only reached if nothing stands in between, and holds
+    the payload's hash, which the payload cannot imitate. A number in a text field keeps its digits.
     """
-    text = F.try_validate_utf8(F.col("value").cast("string"))
-    layout = ", ".join(f"`{name}`: {data_type}" for name, data_type in fields.items())
-    wrapped = F.concat(F.lit("["), text, F.lit(", null]"))
+    seal = F.xxhash64("value")
+    text = _quote_numbers(F.try_validate_utf8(F.col("value").cast("string")), fields)
+    layout = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, "_seal": "long"}.items())
+    wrapped = F.concat(F.lit("["), text, F.lit(', {"_seal":'), seal.cast("string"), F.lit("}]"))
     elements = F.from_json(wrapped, f"array<struct<{layout}>>", _STRICT_JSON)
-    payload = F.when(F.size("_elements") == 2, F.get("_elements", 0))
+    sealed = (F.size("_elements") == 2) & (F.get("_elements", 1)["_seal"] == seal)
+    payload = F.when(sealed, F.get("_elements", 0))
     return (
         with_columns_once(records, {"_elements": elements})
         .withColumn("_payload", payload)
         .select("*", "_payload.*", F.col("_payload").isNotNull().alias("well_formed"))
-        .drop("_elements", "_payload")
+        .drop("_elements", "_payload", "_seal")
     )
 
 
@@ -60,3 +65,12 @@ def decode_hotels(records: DataFrame) -> DataFrame:
 def decode_weather(records: DataFrame) -> DataFrame:
     """Add the weather fields. A numeric field that holds no number is null on its own."""
     return decode_payloads(records, WEATHER_PAYLOAD)
+
+
+def _quote_numbers(text: Column, fields: Mapping[str, str]) -> Column:
+    """Put quotes around the numbers of text fields, which Spark would rewrite as doubles.
+
+    A quote inside a string is escaped, so a name with a bare quote and a colon after it is a key.
+    """
+    names = "|".join(re.escape(name) for name, kind in fields.items() if kind == "string")
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')

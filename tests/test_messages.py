@@ -19,6 +19,9 @@ MALFORMED = [
     b'{"Id":"1"}}',
     b'{"Id":"1"}]',
     b'{"Id":"1"},{"Id":"2"}',
+    b'{"Id":"1","Name":"A"}, null] junk',
+    b'{"Id":"1"}, {"_seal":0}] junk',
+    b'{"Id":01}',
     b"{'Id':'1'}",
     b'{"Id":"1","Name":NaN}',
     b'{"Id":"1","Name":"\xff"}',
@@ -43,6 +46,9 @@ def test_a_malformed_payload_has_no_fields(spark):
         (b' {"Id":" 12 ","Name":"\\u00c9 \\"x\\"\\n","Stars":[4]}\n', (" 12 ", 'É "x"\n', 12)),
         (b'{"id":"12","name":"lower"}', (None, None, None)),
         (b'{"Id":"12.7","Name":null}', ("12.7", None, None)),
+        (b'{"Id":1e3,"Name": 48.10 }', ("1e3", "48.10", None)),
+        (b'{"Name":12345678901234567890.5,"Id":-0}', ("-0", "12345678901234567890.5", 0)),
+        (b'{"Name":"\\"Id\\":1.0, x","_seal":5}', (None, '"Id":1.0, x', None)),
         (b"{}", (None, None, None)),
     ],
 )
