@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.operators.weather import name_cells, usable_readings
-from stayweave.sources import folders
 from stayweave.sources.files import list_weather_files, read_weather
-from stayweave.sources.stored import KeyedTable
+from stayweave.sources.stored import InputLedger, KeyedTable
+from stayweave.workspace import materialize
 
 _DAY = ["geohash", "wthr_date"]
 
@@ -22,21 +22,17 @@ class DailyWeatherTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._days = KeyedTable(spark, f"{self.path}/days", _DAY)
+        self._files = InputLedger(self._days)
 
     def merge(self, weather_path: str) -> None:
-        """Add the readings of the files under `weather_path` that no earlier merge has taken in.
-
-        The list of files is written first and counts only once its merge is complete, so a
-        stopped run neither loses a file nor adds it twice.
-        """
-        merges = self._days.versions()
-        files = set(list_weather_files(self.spark, weather_path))
-        for merge in merges:
-            files -= set(folders.read_text(self.spark, self._file_list(merge)).splitlines())
+        """Add the readings of the files under `weather_path` that no earlier merge has taken in."""
+        listed = [(file,) for file in list_weather_files(self.spark, weather_path)]
+        pending = materialize(self._files.pending(self.spark.createDataFrame(listed, "file string")))
+        files = [row.file for row in pending.collect()]
         if not files:
             return
-        merge = merges[-1] + 1 if merges else 0
-        folders.write_text(self.spark, self._file_list(merge), "\n".join(sorted(files)))
+        merge = self._days.next_version()
+        self._files.announce(pending, merge)
         days = (
             usable_readings(read_weather(self.spark, *map(unquote, sorted(files))))
             .groupBy("cell", "wthr_date")
@@ -57,9 +53,6 @@ class DailyWeatherTable:
         mean = F.col("sum_c") / F.col("readings")
         return days.select(*_DAY, "readings", mean.alias("avg_tmpr_c"), change.alias("change"))
 
-    def _file_list(self, merge: int) -> str:
-        return f"{self.path}/files/{merge:010d}.txt"
-
 
 def _add_up(days: DataFrame) -> DataFrame:
     return days.groupBy(*_DAY).agg(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,17 @@ from stayweave.operators.bookings import repair_dates
 from stayweave.operators.cleaning import clean, cleaned_schema
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, summarise_gaps
 from stayweave.operators.joins import lookup
+from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.sources import folders
 from stayweave.sources.sinks import read_by_year, replace_years, write_by_year
-from stayweave.sources.stored import KeyedTable
+from stayweave.sources.stored import InputLedger, KeyedTable
 from stayweave.workspace import materialize
 
 DELIVERY = "delivery_no"
 
 
 def booking_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored raw bookings. Its versions are the deliveries; rows without an id only add."""
+    """The stored raw bookings. Each merge is a version; rows without an id only add."""
     return KeyedTable(spark, path, ["id"], null_keys_replace=False)
 
 
@@ -28,24 +32,48 @@ def store_first_delivery(table: KeyedTable, raw_bookings: DataFrame) -> None:
 
 
 def merge_deliveries(table: KeyedTable, late_bookings: DataFrame) -> None:
-    """Merge the deliveries that the table lacks, lowest number first.
+    """Merge what the table lacks of the files that `late_bookings` reads, lowest delivery first.
 
-    A delivery replaces all stored rows of its ids. Each is written as a version of its own, so
-    the cost follows the size of the delivery and a stopped run goes on with the next one.
+    An id keeps all rows of its highest delivery, in whatever order and however many files the
+    deliveries come. A file is known by its path. Each delivery's new files make a version of
+    their own, so the cost follows their size and a stopped run goes on with the next one.
     """
-    delivered = {row[DELIVERY] for row in late_bookings.select(DELIVERY).distinct().collect()}
-    if min(delivered, default=1) < 1:
+    ledger, part = InputLedger(table), ["file", DELIVERY]
+    rows = late_bookings.withColumn("file", F.col("_metadata.file_path"))
+    pending = materialize(ledger.pending(rows.select(*part).distinct()))
+    numbers = [row[DELIVERY] for row in pending.select(DELIVERY).distinct().collect()]
+    if any(number is None or number < 1 for number in numbers):
         raise ValueError("later deliveries are numbered from 1; 0 stands for the original bookings")
-    for number in sorted(delivered - set(table.versions())):
-        table.upsert(late_bookings.where(F.col(DELIVERY) == number), number)
+    if not numbers:
+        return
+    taken = ledger.taken()
+    highest = 0 if taken is None else taken.agg(F.max(DELIVERY)).first()[0]
+    # Sorted like this, the rows of the other deliveries can be skipped.
+    fresh = lookup(rows, pending, part, "semi").select(*late_bookings.columns)
+    fresh = materialize(fresh.sortWithinPartitions(DELIVERY))
+    for number in sorted(numbers):
+        version, in_delivery = table.next_version(), F.col(DELIVERY) == number
+        delivered = fresh.where(in_delivery)
+        ledger.announce(pending.where(in_delivery), version)
+        table.upsert(delivered if number > highest else _out_of_turn(table, delivered, number), version)
+
+
+def _out_of_turn(table: KeyedTable, delivered: DataFrame, number: int) -> DataFrame:
+    """What a delivery leaves for its ids, if the table has that delivery or a higher one."""
+    ids = delivered.select("id").distinct()
+    stored = materialize(lookup(table.read().where(F.col(DELIVERY) >= number), ids, "id", "semi"))
+    overtaken = stored.where(F.col(DELIVERY) > number).select("id").distinct()
+    kept = lookup(delivered, overtaken, "id", "anti")
+    return kept.unionByName(stored.where(F.col(DELIVERY) == number))
 
 
 class CleanedFolder:
-    """A folder of cleaned bookings by year that follows a table of stored bookings.
+    """A folder of cleaned bookings by year that follows the stored bookings and the hotel topic.
 
-    Marker files record each delivery that a refresh began and finished with. If they show that a
-    refresh was stopped halfway, the next one trusts nothing in the folder and rewrites all of it.
-    So does a refresh that finds more than the share `patch_up_to` of the rows stale.
+    Each refresh leaves marks of its start and its end, with the table version, the band and a
+    digest of each hotel's listings. If the marks show that a refresh was stopped halfway, the next
+    one trusts nothing in the folder and rewrites all of it. So does a refresh with another band,
+    or one that finds more than the share `patch_up_to` of the rows stale.
     """
 
     def __init__(
@@ -58,26 +86,30 @@ class CleanedFolder:
         self._markers = f"{self.path}/_refreshes"
 
     def refresh(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
-        """Make the folder equal a cleaning of the table from scratch, and return its rows.
-
-        Only hotels whose bookings changed are sure to be cleaned again, so other `listings` or
-        another band call for a new folder.
-        """
-        latest, reflected = table.versions()[-1], self._reflected_delivery()
+        """Make the folder equal a cleaning of the table from scratch, and return its rows."""
+        latest, (last_refresh, reflected) = table.versions()[-1], self._state()
         bookings = repair_dates(table.read().drop(DELIVERY))
-        schema = cleaned_schema(bookings, listings)
-        if reflected == latest:
-            return read_by_year(self.spark, self.path, schema)
-
-        self._mark(latest, "began")
-        patched = False
-        if reflected is not None and reflected < latest:
-            changed = materialize(_hotels_changed_after(table, reflected))
-            current = read_by_year(self.spark, self.path, schema)
-            patched = self._patch(current, changed, bookings, listings)
-        if not patched:
+        schema, digests = cleaned_schema(bookings, listings), materialize(_digests(listings))
+        changed = None
+        if reflected is not None and reflected <= latest:
+            known = self.spark.read.parquet(self._marker(last_refresh, "digests"))
+            changed = digests.subtract(known).union(known.subtract(digests)).select("hotel_id")
+            if reflected < latest:
+                changed = changed.union(_hotels_changed_after(table, reflected))
+            changed = materialize(changed.distinct())
+            if changed.isEmpty():
+                return read_by_year(self.spark, self.path, schema)
+
+        refresh = last_refresh + 1
+        folders.write_text(self.spark, self._marker(refresh, "began"))
+        if changed is None or not self._patch(
+            read_by_year(self.spark, self.path, schema), changed, bookings, listings
+        ):
             write_by_year(self._clean(bookings, listings), self.path)
-        self._mark(latest, "finished")
+        digests.write.parquet(self._marker(refresh, "digests"))
+        settings = {"version": latest, "band": astuple(self.band)}
+        folders.write_text(self.spark, self._marker(refresh, "done"), json.dumps(settings))
+        folders.write_text(self.spark, self._marker(refresh, "finished"))
         return read_by_year(self.spark, self.path, schema)
 
     def _patch(
@@ -106,18 +138,29 @@ class CleanedFolder:
     def _clean(self, bookings: DataFrame, listings: DataFrame) -> DataFrame:
         return clean(bookings, listings, materialize(summarise_gaps(bookings, self.band)))
 
-    def _mark(self, delivery: int, state: str) -> None:
-        folders.write_text(self.spark, f"{self._markers}/{delivery:010d}.{state}")
+    def _marker(self, refresh: int, name: str) -> str:
+        """A refresh writes its markers in the order of their names."""
+        return f"{self._markers}/{refresh:010d}.{name}"
 
-    def _reflected_delivery(self) -> int | None:
-        """The delivery that the folder is complete for, if any."""
+    def _state(self) -> tuple[int, int | None]:
+        """The number of the last refresh, and the table version that it can be trusted for."""
         markers = folders.list_names(self.spark, self._markers)
-        number, _, state = markers[-1].partition(".") if markers else ("", "", "")
-        return int(number) if state == "finished" else None
+        number, _, name = markers[-1].partition(".") if markers else ("0", "", "")
+        if name != "finished":
+            return int(number), None
+        settings = json.loads(folders.read_text(self.spark, self._marker(int(number), "done")))
+        return int(number), settings["version"] if IdleBand(*settings["band"]) == self.band else None
+
+
+def _digests(listings: DataFrame) -> DataFrame:
+    """Per hotel, a number that changes when a listing is added, changed or expires."""
+    # As JSON, a null in one field differs from a null in the next.
+    digest = F.xxhash64(F.to_json(F.struct(*HOTEL_FIELDS))).cast("decimal(28, 0)")
+    return listings.groupBy("hotel_id").agg(F.sum(digest).alias("digest"))
 
 
-def _hotels_changed_after(table: KeyedTable, delivery: int) -> DataFrame:
-    """The hotels that later deliveries name, and those that their ids belonged to before."""
-    delivered = table.changes_after(delivery)
-    restated = lookup(table.read(as_of=delivery), delivered.select("id").distinct(), "id", "semi")
-    return delivered.select("hotel_id").union(restated.select("hotel_id")).dropna().distinct()
+def _hotels_changed_after(table: KeyedTable, version: int) -> DataFrame:
+    """The hotels that later versions name, and those that their ids belonged to before."""
+    delivered = table.changes_after(version)
+    restated = lookup(table.read(as_of=version), delivered.select("id").distinct(), "id", "semi")
+    return delivered.select("hotel_id").union(restated.select("hotel_id")).dropna()

@@ -37,12 +37,3 @@ def lookup(
     same_key = F.expr(" AND ".join(f"`{name}` <=> {key}" for name, key in zip(names, keys)))
     copies = {name: F.expr(f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END") for name in names}
     return rows.join(table, same_key, how).drop(*keys).withColumns(copies)
-
-
-def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose `column` is null or lies within the range that `others` spans.
-
-    The bounds are fetched first, so that Parquet can skip whole files before an exact join.
-    """
-    low, high = others.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(low), F.lit(high)) | F.col(column).isNull())

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayweave.incremental import deliveries
+from stayweave.incremental.change_feed import delivery_changes
 from stayweave.incremental.daily_weather import DailyWeatherTable
 from stayweave.incremental.hotel_history import HotelHistory
 from stayweave.plans.inputs import Inputs, Source
+from stayweave.sources.sinks import write_partitioned
 from stayweave.sources.stored import KeyedTable
 from stayweave.workspace import materialize
 
@@ -28,7 +30,7 @@ def upsert_late_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Merge later deliveries into `stored_bookings`: restated ids are replaced, new ones added.
 
     An id keeps all rows of its highest delivery and no others. Rows without an id all stay. The
-    original bookings are delivery 0.
+    original bookings are delivery 0. Deliveries may come out of order, or in several parts.
     """
     inputs = Inputs(spark, source)
     table = _stored_bookings(inputs)
@@ -40,17 +42,30 @@ def refresh_cleaned_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Update `cleaned_bookings` for later deliveries, which can close or open a hotel's gap.
 
     The folder ends up as if the merged bookings had been cleaned from scratch. A hotel whose gap is
-    filled returns with all its rows, and one with a new gap leaves every year.
+    filled returns with all its rows, and one with a new gap leaves every year. Hotels that were
+    published or changed since the last run are cleaned anew too.
     """
     inputs = Inputs(spark, source)
-    table, listings = _stored_bookings(inputs), materialize(inputs.listings())
     cleaned = deliveries.CleanedFolder(spark, inputs.output("cleaned_bookings"), inputs.band)
+    table, listings = _stored_bookings(inputs), materialize(inputs.listings())
     cleaned.refresh(table, listings)
     deliveries.merge_deliveries(table, inputs.late_bookings())
     refreshed = cleaned.refresh(table, listings)
     return refreshed.select("id", "hotel_id", "srch_ci", "srch_co", "Name", "year")
 
 
+def booking_change_feed(spark: SparkSession, source: Source) -> DataFrame:
+    """Write to `booking_changes` the rows that each later delivery adds or removes.
+
+    There is one folder per delivery. Applying them in order to the original bookings gives the
+    stored bookings, so consumers can follow without rereading those.
+    """
+    inputs = Inputs(spark, source)
+    folder = inputs.output("booking_changes")
+    changes = delivery_changes(inputs.raw_bookings(), inputs.late_bookings())
+    return write_partitioned(changes, folder, deliveries.DELIVERY)
+
+
 def upsert_daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Merge the new files of each weather location, in turn, into `daily_temperatures`.
 

@@ -1,7 +1,15 @@
 """DuckDB SQL for what the tables of the plans in `incremental` hold in the end."""
 
 from stayweave.plans.cleaning_sql import CLEANED
-from stayweave.plans.common_sql import HOTEL_COLUMNS, IDLE, LISTINGS, WEATHER, repaired_from, utc
+from stayweave.plans.common_sql import (
+    BOOKING_COLUMNS,
+    HOTEL_COLUMNS,
+    IDLE,
+    LISTINGS,
+    WEATHER,
+    repaired_from,
+    utc,
+)
 
 _STORED = """
 stored AS (
@@ -27,6 +35,20 @@ REFRESH_CLEANED_BOOKINGS = f"""
 WITH {_STORED}, {repaired_from("stored")}, {IDLE}, {LISTINGS}, {CLEANED}
 SELECT id, hotel_id, srch_ci, srch_co, Name, year FROM cleaned"""
 
+BOOKING_CHANGE_FEED = f"""
+WITH delivered AS (SELECT *, 0 AS delivery_no FROM bookings UNION ALL SELECT * FROM late_bookings),
+new AS (SELECT delivery_no, {BOOKING_COLUMNS} FROM late_bookings),
+old AS (
+    SELECT later.delivery_no, earlier.* EXCLUDE (delivery_no)
+    FROM (SELECT DISTINCT id, delivery_no FROM late_bookings) later
+    JOIN delivered earlier ON earlier.id = later.id AND earlier.delivery_no < later.delivery_no
+    QUALIFY earlier.delivery_no
+        = max(earlier.delivery_no) OVER (PARTITION BY later.id, later.delivery_no))
+SELECT * REPLACE ({utc("booked_at")} AS booked_at) FROM (
+    SELECT delivery_no, 'added' AS change, {BOOKING_COLUMNS} FROM (FROM new EXCEPT ALL FROM old)
+    UNION ALL
+    SELECT delivery_no, 'removed', {BOOKING_COLUMNS} FROM (FROM old EXCEPT ALL FROM new))"""
+
 UPSERT_DAILY_CELL_WEATHER = f"""
 WITH {WEATHER}
 SELECT geohash, date AS wthr_date, count(*) AS readings, avg(celsius) AS avg_tmpr_c,

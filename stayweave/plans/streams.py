@@ -15,7 +15,7 @@ from stayweave.operators.messages import decode_weather
 from stayweave.operators.temperatures import keep_warm
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.sinks import read_by_year
-from stayweave.sources.stored import Journal, KeyedTable
+from stayweave.sources.stored import DailyLog, Journal, KeyedTable
 from stayweave.streaming import bookings, runner, sessions, topics
 from stayweave.workspace import materialize
 
@@ -107,7 +107,7 @@ def stream_guest_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("guest_sessions"), ["user_id", "session_start"])
-    activity = Journal(spark, f"{table.path}/_activity")
+    activity = DailyLog(spark, f"{table.path}/_activity")
     return _fill(table, sessions.track_sessions(inputs.booking_stream(), activity, table), inputs)
 
 
@@ -122,8 +122,7 @@ def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
         inputs.booking_stream(),
         decode_weather(inputs.weather_stream()),
         materialize(inputs.hotels("Geohash")),
-        arrivals=Journal(spark, f"{table.path}/_arrivals"),
-        matches=table,
+        table,
     )
     return _fill(table, writer, inputs)
 

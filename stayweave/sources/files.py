@@ -61,6 +61,14 @@ def read_weather(spark: SparkSession, *paths: str) -> DataFrame:
     return merged.select(*known, *(name for name in found if name not in WEATHER_COLUMNS))
 
 
+def read_weather_by_location(spark: SparkSession, *paths: str) -> DataFrame:
+    """Like `read_weather`, with the position in `paths` that each row came from as `location`."""
+    roots = (folders.qualified_uri(spark, path) for path in paths)
+    file = F.concat(F.col("_metadata.file_path"), F.lit("/"))
+    found = (F.when(file.startswith(f"{root}/"), number) for number, root in enumerate(roots))
+    return read_weather(spark, *paths).withColumn("location", F.coalesce(*found, F.lit(0)))
+
+
 def list_weather_files(spark: SparkSession, path: str) -> list[str]:
     """The URIs of the data files under `path`. Naming a schema saves opening any of them."""
     return spark.read.schema("lat double").parquet(path).inputFiles()

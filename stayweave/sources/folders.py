@@ -28,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """`path` as Spark spells it in the metadata of the files that it reads."""
+    file_system, location = locate(spark, path)
+    _, plain = locate(spark, file_system.makeQualified(location).toString())
+    return plain.toUri().toString().rstrip("/")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file, with its parent folders."""
     file_system, location = locate(spark, path)

@@ -35,6 +35,13 @@ def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     return read_by_year(rows.sparkSession, path, rows.schema)
 
 
+def write_partitioned(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Replace `path` with a Parquet folder per value of `keys` and return what it now holds."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*keys).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def replace_years(rows: DataFrame, path: str, emptied_years: Iterable[str] = ()) -> None:
     """Replace only the years that `rows` has, and overwrite `emptied_years` with nothing.
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayweave.operators.joins import lookup
 from stayweave.sources import folders
@@ -18,6 +19,7 @@ from stayweave.workspace import materialize
 
 VERSION = "_version"
 _REMOVED = "_removed"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Journal:
@@ -41,8 +43,7 @@ class Journal:
             raise ValueError(f"versions start at 0, not {version}")
         if not self._is_complete(version):
             writer = rows.withColumn(VERSION, F.lit(version).cast("long")).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self.folder(version))
+            writer.option(_MARK_SUCCESS, True).parquet(self.folder(version))
 
     def read(self, versions: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of `versions`, by default of all; with their version's number if `numbered`."""
@@ -60,6 +61,30 @@ class Journal:
         return version in self._complete or folders.exists(self.spark, marker)
 
 
+class DailyLog:
+    """An append-only table with a folder per `day`, so that reading some days costs only those."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store `rows` as `batch`, replacing what an earlier attempt at that batch has left."""
+        numbered = rows.withColumn("batch", F.lit(batch)).hint("rebalance", "day")
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "batch").parquet(self.path)
+
+    def read(self, days: DataFrame, schema: StructType, before: int) -> DataFrame | None:
+        """What the batches `before` a given one stored for each `day` of `days`, if anything."""
+        names = days.select(F.col("day").cast("string")).distinct().collect()
+        wanted = (f"{self.path}/day={row.day}" for row in names)
+        found = [folder for folder in wanted if folders.exists(self.spark, folder)]
+        if not found:
+            return None
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*found)
+        return rows.where(F.col("batch") < before).select(*schema.names)
+
+
 class KeyedTable:
     """A table in which every version replaces all rows of the keys that it mentions.
 
@@ -76,6 +101,7 @@ class KeyedTable:
         null_keys_replace: bool = True,
         snapshot_every: int = 32,
     ) -> None:
+        self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.null_keys_replace = null_keys_replace
@@ -87,6 +113,10 @@ class KeyedTable:
         """The numbers of the complete versions, in rising order."""
         return self._changes.versions()
 
+    def next_version(self) -> int:
+        """The number after that of the last complete version."""
+        return max(self.versions(), default=-1) + 1
+
     def upsert(
         self,
         rows: DataFrame,
@@ -155,3 +185,31 @@ class KeyedTable:
         else:
             journal, start = self._changes, versions[:1]
         return journal.read(start, numbered=True), [v for v in versions if v > start[0]]
+
+
+class InputLedger:
+    """Which inputs, such as files, each version of a keyed table has taken in.
+
+    An entry is written before its version and counts only once that is complete, so a stopped run
+    neither loses an input nor takes it twice. Entries are rows, and never all reach the driver.
+    """
+
+    def __init__(self, table: KeyedTable) -> None:
+        self._table = table
+        self._entries = Journal(table.spark, f"{table.path}/inputs")
+
+    def taken(self) -> DataFrame | None:
+        """The entries of all complete versions, if there are any."""
+        versions = sorted(set(self._entries.versions()) & set(self._table.versions()))
+        return self._entries.read(versions) if versions else None
+
+    def pending(self, inputs: DataFrame) -> DataFrame:
+        """The rows of `inputs` that no complete version has taken in."""
+        taken = self.taken()
+        return inputs if taken is None else inputs.join(taken, inputs.columns, "anti")
+
+    def announce(self, inputs: DataFrame, version: int) -> None:
+        """Note that `version`, which is about to be written, takes in `inputs`."""
+        inputs.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(
+            self._entries.folder(version)
+        )

@@ -11,7 +11,7 @@ from stayweave.functions.numbers import is_finite
 from stayweave.functions.stays import has_nights
 from stayweave.operators.bookings import classify_stays, flag_children, label_year, repair_dates
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand
-from stayweave.operators.joins import lookup, within_range_of
+from stayweave.operators.joins import lookup
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.statistics import (
     add_up_counts,
@@ -21,10 +21,10 @@ from stayweave.operators.statistics import (
 )
 from stayweave.operators.validation import flag_known_hotels
 from stayweave.sources.stored import Journal, KeyedTable
-from stayweave.streaming.runner import accumulate, for_each_batch
-from stayweave.workspace import materialize
+from stayweave.streaming.runner import accumulate, append_rows
 
 _HEALTH_COUNTS = ("bookings", "reversed", "undated", "without_hotel")
+_LANES_PER_HOTEL = 16
 
 
 def enriched_bookings(stream: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -98,54 +98,35 @@ def count_stays(stream: DataFrame, warm_hotels: DataFrame, report: KeyedTable) -
 def store_distinct(stream: DataFrame, stored: Journal) -> DataStreamWriter:
     """Append the rows that equal no row stored before, however long ago that was.
 
-    Copies within a batch are merged before the shuffle. Copies share their id, so only stored
-    rows in the batch's range of ids are compared.
+    The state store holds each distinct row with the times of the first and the last batch that
+    brought it, and a row is new while the two are equal. Unlike `dropDuplicates`, this merges a
+    batch's copies before the shuffle, so a flood of them does not land on one task.
     """
-
-    def write(rows: DataFrame, batch: int) -> None:
-        earlier = [version for version in stored.versions() if version < batch]
-        fresh = rows.distinct()
-        if earlier:
-            fresh = materialize(fresh)
-            seen = within_range_of(stored.read(earlier), fresh, "id")
-            fresh = lookup(fresh, seen, fresh.columns, "anti", match_nulls=True)
-        stored.append(fresh, batch)
-
-    return for_each_batch(stream, write)
+    seen = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+    return append_rows(seen.where("_is_new").drop("_is_new"), stored).outputMode("update")
 
 
 def match_check_in_weather(
-    stream: DataFrame, weather: DataFrame, hotels: DataFrame, arrivals: Journal, matches: Journal
+    stream: DataFrame, weather: DataFrame, hotels: DataFrame, matches: Journal
 ) -> DataStreamWriter:
     """Append a row for each booking and each decoded `weather` message of its cell and check-in.
 
-    Either side may come first by any length of time, so both are kept in `arrivals`. A match is
-    written by the batch that brings the later of its two rows, and thus exactly once.
+    Either side may come first by any length of time, so both stay in the state store, by cell and
+    day. A match is written by the batch that brings the later of its two rows, exactly once.
     """
-    check_ins = repair_dates(stream).select("id", "hotel_id", F.col("srch_ci").alias("day"))
-    readings = with_columns_once(weather, {"day": parse_date(F.col("wthr_date"))}).select(
-        "geohash", "day", "msg_partition", "msg_offset", "avg_tmpr_c"
-    )
-    is_booking, is_reading = F.col("hotel_id").isNotNull(), F.col("geohash").isNotNull()
-    both = check_ins.where(is_booking).unionByName(
-        readings.where(is_reading & is_finite(F.col("avg_tmpr_c"))), allowMissingColumns=True
-    )
-    cells = hotels.select("hotel_id", F.col("Geohash").alias("geohash"))
-
-    def match(booking_side: DataFrame, reading_side: DataFrame) -> DataFrame:
-        booked = booking_side.where(is_booking).select(*check_ins.columns)
-        measured = reading_side.where(is_reading).select(*readings.columns)
-        return lookup(lookup(booked, cells, "hotel_id"), measured, ["geohash", "day"])
-
-    def write(rows: DataFrame, batch: int) -> None:
-        arrivals.append(rows, batch)
-        new = arrivals.read([batch])
-        found = match(new, new)
-        earlier = [version for version in arrivals.versions() if version < batch]
-        if earlier:
-            old = arrivals.read(earlier)
-            found = found.union(match(new, within_range_of(old, new.where(is_booking), "day")))
-            found = found.union(match(within_range_of(old, new.where(is_reading), "day"), new))
-        matches.append(found.drop("geohash").withColumnRenamed("day", "srch_ci"), batch)
-
-    return for_each_batch(both.where(F.col("day").isNotNull()), write)
+    check_ins = repair_dates(stream).select("id", "hotel_id", "srch_ci")
+    # A stream's joins do not adapt to skew, so a large hotel is dealt into lanes beforehand.
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES_PER_HOTEL - 1)))
+    cells = hotels.where("Geohash IS NOT NULL").select("hotel_id", "Geohash", lanes.alias("lane"))
+    located = check_ins.withColumn("lane", F.pmod(F.hash("id", "srch_ci"), _LANES_PER_HOTEL))
+    located = located.join(cells, ["hotel_id", "lane"]).drop("lane")
+    measured = ["msg_partition", "msg_offset", "avg_tmpr_c"]
+    readings = with_columns_once(
+        weather.where(is_finite(F.col("avg_tmpr_c"))), {"srch_ci": parse_date(F.col("wthr_date"))}
+    ).select("geohash", "srch_ci", *measured)
+    found = located.join(readings, ["geohash", "srch_ci"]).select(*check_ins.columns, *measured)
+    return append_rows(found, matches)

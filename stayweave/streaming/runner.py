@@ -1,8 +1,8 @@
 """Starting streams, and the ways in which they write to stored tables.
 
-Late rows must never be lost, so no stream has a watermark. State that grows only with the number
-of hotels or days lives in Spark's state store. State that would grow with the bookings lives in
-Parquet, where it is cheap to keep and can be skipped by range.
+Late rows must never be lost, so no stream has a watermark. State is looked up by key, in Spark's
+state store or in Parquet folders by day, so a batch costs what it holds and not what came before.
+Some of that state grows with the bookings, which calls for the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayweave.operators.partitioning import Transform
-from stayweave.sources.stored import KeyedTable
+from stayweave.sources.stored import Journal, KeyedTable
 from stayweave.workspace import short_lived_tables
 
 
@@ -47,6 +47,18 @@ def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -
     return stream.writeStream.foreachBatch(write_and_clean_up)
 
 
+def append_rows(stream: DataFrame, journal: Journal) -> DataStreamWriter:
+    """Append the rows of each batch to `journal`, once."""
+
+    def write(rows: DataFrame, batch: int) -> None:
+        if batch in journal.versions():
+            _recompute(rows)
+        else:
+            journal.append(rows, batch)
+
+    return for_each_batch(stream, write)
+
+
 def upsert_changes(
     aggregate: DataFrame, table: KeyedTable, keep: str | None = None
 ) -> DataStreamWriter:
@@ -57,8 +69,7 @@ def upsert_changes(
 
     def write(changed: DataFrame, batch: int) -> None:
         if batch in table.versions():
-            # Spark saves a batch's state only if the batch is computed, even when it is a repeat.
-            changed.write.format("noop").mode("overwrite").save()
+            _recompute(changed)
         else:
             table.upsert(changed, batch, keep=keep)
 
@@ -78,3 +89,8 @@ def accumulate(
         table.add_to(summarise(rows), batch, combine)
 
     return for_each_batch(stream, write)
+
+
+def _recompute(repeated_batch: DataFrame) -> None:
+    """Spark saves a batch's state only if the batch is computed, even when it is a repeat."""
+    repeated_batch.write.format("noop").mode("overwrite").save()

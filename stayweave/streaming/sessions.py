@@ -2,63 +2,70 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayweave.functions.dates import utc_date
 from stayweave.operators import guests
 from stayweave.operators.joins import lookup
-from stayweave.sources.stored import Journal, KeyedTable
+from stayweave.sources.stored import DailyLog, KeyedTable
 from stayweave.streaming.runner import for_each_batch
 from stayweave.workspace import materialize
 
-_SPAN = ["user_id", "session_start", "session_end"]
+_GUEST_DAY = ["user_id", "day"]
 
 
 def track_sessions(
-    stream: DataFrame, activity: Journal, sessions: KeyedTable, gap: timedelta = guests.SESSION_GAP
+    stream: DataFrame, activity: DailyLog, sessions: KeyedTable, gap: timedelta = guests.SESSION_GAP
 ) -> DataStreamWriter:
     """Keep each guest's sessions current, joining those that a late row connects.
 
     Spark's session windows need a watermark, which would drop late rows. Instead `activity` keeps
-    who booked when. A batch rebuilds only the stretch of each guest's time that it touches,
-    widened to the stored sessions that lie within `gap` of that stretch.
+    who booked when, by day. A batch opens only the days that its sessions reach, so a very late
+    row costs its own day and not all the time since.
     """
 
     def write(rows: DataFrame, batch: int) -> None:
-        activity.append(rows, batch)
-        stored = sessions.versions()
-        if not stored:
-            sessions.upsert(guests.sessions(activity.read(), gap), batch)
-        elif batch not in stored:
-            new = activity.read([batch]).select("user_id", "booked_at", "booked_at").toDF(*_SPAN)
-            replaced = _touching(sessions.read(), new, "session_start", "session_end", gap)
-            spans = new.union(replaced.select(*_SPAN))
-            affected = _touching(activity.read(), spans, "booked_at", "booked_at", timedelta())
-            sessions.upsert(guests.sessions(affected, gap), batch, removed=replaced)
+        if batch in sessions.versions():
+            return
+        new = materialize(rows)
+        current, replaced = _rebuild(new, activity, batch, gap)
+        activity.append(new, batch)
+        sessions.upsert(current, batch, removed=replaced)
 
     made = stream.select("user_id", "hotel_id", "booked_at").dropna(subset=["user_id", "booked_at"])
-    return for_each_batch(made, write)
+    return for_each_batch(made.withColumn("day", utc_date(F.col("booked_at"))), write)
 
 
-def _touching(
-    rows: DataFrame, spans: DataFrame, start: str, end: str, margin: timedelta
-) -> DataFrame:
-    """The rows that come within `margin` of the stretch of time that their guest's spans cover."""
-    stretches = materialize(
-        spans.groupBy("user_id").agg(
-            (F.min("session_start") - margin).alias("since"),
-            (F.max("session_end") + margin).alias("until"),
-        )
-    )
+def _rebuild(
+    new: DataFrame, activity: DailyLog, batch: int, gap: timedelta
+) -> tuple[DataFrame, DataFrame | None]:
+    """The sessions that have `new` rows, and the earlier ones that they replace.
+
+    While such a session comes within `gap` of a day that has not been read, the stretch to read
+    is widened by twice as much as before.
+    """
+    wanted = materialize(_days_around(new, "booked_at", "booked_at", gap))
+    for doubling in itertools.count():
+        stored = activity.read(wanted, new.schema, before=batch)
+        if stored is None:
+            return guests.sessions(new, gap), None
+        old = materialize(lookup(stored, wanted, _GUEST_DAY, "semi"))
+        before = materialize(guests.sessions(old, gap))
+        after = materialize(guests.sessions(old.union(new), gap))
+        changed = after.subtract(before)
+        reached = _days_around(changed, "session_start", "session_end", gap)
+        if reached.subtract(wanted).isEmpty():
+            return changed, before.subtract(after)
+        margin = gap + timedelta(days=2**doubling - 1)
+        wider = _days_around(changed, "session_start", "session_end", margin)
+        wanted = materialize(wanted.union(wider).distinct())
 
-    def overlaps(since: Column, until: Column) -> Column:
-        return (F.col(end) >= since) & (F.col(start) <= until)
 
-    # The bounds over all guests let Parquet skip the files of other times.
-    bounds = stretches.agg(F.unix_micros(F.min("since")), F.unix_micros(F.max("until"))).first()
-    recent = rows.where(overlaps(*(F.timestamp_micros(F.lit(bound)) for bound in bounds)))
-    touching = lookup(recent, stretches, "user_id").where(overlaps(F.col("since"), F.col("until")))
-    return materialize(touching.drop("since", "until"))
+def _days_around(rows: DataFrame, start: str, end: str, margin: timedelta) -> DataFrame:
+    days = F.sequence(utc_date(F.col(start) - margin), utc_date(F.col(end) + margin))
+    return rows.select("user_id", F.explode(days).alias("day")).distinct()

@@ -9,7 +9,7 @@ from stayweave.incremental import deliveries
 from stayweave.incremental.daily_weather import DailyWeatherTable
 from stayweave.incremental.hotel_history import HotelHistory
 from stayweave.plans import incremental_sql
-from stayweave.plans.incremental import upsert_late_bookings
+from stayweave.plans.incremental import refresh_cleaned_bookings, upsert_late_bookings
 from stayweave.plans.inputs import Inputs
 from stayweave.sources.stored import KeyedTable
 from tests.comparing import assert_matches_sql, assert_rows
@@ -47,6 +47,27 @@ def test_deliveries_resume_after_a_stop_and_repeat_without_effect(spark, untidy_
     assert complete.items() <= written.items() and files_in(tmp_path) == written
 
 
+def test_deliveries_may_come_in_parts_and_out_of_order(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", bookings=[{"id": n, "note": "first"} for n in (1, 2, 3)])
+    config = replace(Config.for_folder(folder), output_root=str(tmp_path / "out"))
+    arrivals = [
+        [(1, 1), (None, 1)],
+        [(1, 1), (4, 1), (None, 1)],
+        [(2, 3), (2, 3)],
+        [(1, 2), (2, 2), (None, 2), (3, 1), (3, 3)],
+        [],
+    ]
+    for number, arrival in enumerate(arrivals):
+        rows = [{"id": key, "delivery_no": no, "note": f"file {number}"} for key, no in arrival]
+        write_table(Path(folder, f"late_bookings.parquet/new {number}.parquet"), "late_bookings", rows)
+        stored = upsert_late_bookings(spark, config)
+        assert_matches_sql(stored, folder, incremental_sql.UPSERT_LATE_BOOKINGS)
+    assert_rows(
+        stored.select("id", "delivery_no"),
+        [(1, 2), (2, 3), (2, 3), (3, 3), (4, 1), (None, 1), (None, 1), (None, 2)],
+    )
+
+
 class TestRefresh:
     @pytest.fixture
     def small(self, tmp_path):
@@ -105,6 +126,27 @@ class TestRefresh:
         result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
         assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
 
+    @pytest.mark.parametrize("patch_up_to", [0, 1])
+    def test_it_follows_the_hotel_topic(self, spark, small, tmp_path, patch_up_to):
+        inputs, table, folder = self.before_deliveries(spark, small, tmp_path)
+        deliveries.merge_deliveries(table, inputs.late_bookings())
+        folder.patch_up_to = patch_up_to
+        folder.refresh(table, inputs.listings())
+        published, renamed, republished = (9, "Hotel 9"), (2, "Other"), (2, "Hotel 2")
+        for number, (hotel, name) in enumerate([published, renamed, republished]):
+            message = records([{"Id": str(hotel), "Name": name}])[0] | {"msg_offset": 9 + number}
+            path = Path(small, f"hotel_messages.parquet/new-{number}.parquet")
+            write_table(path, "hotel_messages", [message])
+            result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
+            assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
+        assert result.where("hotel_id = 2").count() == 9
+
+    def test_another_band_rewrites_the_folder(self, spark, small, tmp_path):
+        config = replace(Config.for_folder(small), output_root=str(tmp_path / "out"))
+        assert refresh_cleaned_bookings(spark, config).where("hotel_id = 3").isEmpty()
+        narrow = refresh_cleaned_bookings(spark, replace(config, idle_band=(2, 5)))
+        assert_rows(narrow.groupBy("hotel_id").count(), [(1, 20), (3, 3)])
+
     def test_repeated_patching_equals_cleaning_anew(self, spark, untidy_folder, tmp_path):
         inputs, table, folder = self.before_deliveries(spark, untidy_folder, tmp_path)
         folder.patch_up_to = 1

@@ -2,10 +2,14 @@
 
 import os
 import time
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from stayweave import Config
 from stayweave.plans import streams
@@ -73,6 +77,59 @@ def test_one_run_can_take_many_batches(spark, tmp_path):
     assert len(Journal(spark, f"{feed.output}/distinct_bookings").versions()) == 4
 
 
+@pytest.fixture
+def rows_reread(spark, monkeypatch):
+    """Per batch of a stream, the rows of all stored files that it opens."""
+    opened, read = Counter(), DataFrameReader.parquet
+
+    def count_and_read(reader, *paths):
+        rows = read(reader, *paths)
+        batch = spark.sparkContext.getLocalProperty("streaming.sql.batchId")
+        files = (unquote(urlparse(file).path) for file in rows.inputFiles())
+        opened[batch] += sum(pq.read_metadata(file).num_rows for file in files)
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", count_and_read)
+    return opened
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_distinct_bookings", "stream_check_in_weather", "stream_guest_sessions"]
+)
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, settings, rows_reread, name):
+    def booking(number, day):
+        at = datetime(2024, 1, 1, 12) + timedelta(days=day)
+        made = {"user_id": number % 50, "booked_at": at, "srch_ci": str(at.date())}
+        return {"id": number, "hotel_id": 1, **made}
+
+    settings({"spark.sql.shuffle.partitions": 2})
+    weather = {"geohash": "u09t", "wthr_date": "2024-01-01", "avg_tmpr_c": 1.0}
+    feed = Feed(
+        tmp_path,
+        hotel_messages=records([{"Id": "1", "Geohash": "u09t"}]),
+        weather_messages=records([weather]),
+    )
+    for day in range(20):
+        rows = [booking(200 * day + number, day) for number in range(200)]
+        feed.deliver("bookings", [*rows, booking(0, 0)], age=timedelta(hours=-1 - day))
+    one_file = replace(feed.config.bookings, options={"maxFilesPerTrigger": "1"})
+    result = PLANS[name](spark, replace(feed.config, bookings=one_file))
+
+    assert next(feed.output.glob("*/_checkpoint/commits/20"))
+    assert rows_reread["20"] <= 1.2 * rows_reread["4"]
+    assert (rows_reread["4"] > 0) == (name == "stream_guest_sessions")
+    assert_matches_sql(result, feed.folder, sql_for(PLANS[name]))
+
+
+def test_a_late_row_joins_sessions_that_span_days(spark, tmp_path):
+    start, feed = datetime(2024, 1, 1), Feed(tmp_path)
+    rows = [{"user_id": 1, "booked_at": start + timedelta(minutes=30 * n)} for n in range(600)]
+    feed.deliver("bookings", rows[:300] + rows[301:])
+    assert streams.stream_guest_sessions(spark, feed.config).count() == 2
+    feed.deliver("bookings", [rows[300]])
+    assert_rows(streams.stream_guest_sessions(spark, feed.config).select("bookings"), [(600,)])
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     feed, table = Feed(tmp_path), Journal(spark, str(tmp_path / "table"))
     writer = bookings.store_distinct(Inputs(spark, feed.config).booking_stream(), table)
