@@ -33,8 +33,9 @@ class Config:
     """The settings of a deployment. Inputs that no chosen job reads may be left out.
 
     A topic can be replaced by `Files` that hold an archive of its records. An output goes to its
-    entry in `outputs`, else to a folder of its name under `output_root`, else to the run's scratch
-    folder. Streams stop once they have caught up, unless `trigger_interval` is set.
+    entry in `outputs`, else to a folder of its name under `output_root`. A job that has neither
+    refuses to start, unless this is a `trial`, whose outputs may go to the run's scratch folder.
+    Streams stop once they have caught up, unless `trigger_interval` is set.
 
     `idle_band` replaces the shortest and the longest suspicious gap, for all jobs alike. Models
     learn from what was booked before `training_cutoff`, and forecasts start on `forecast_from`;
@@ -44,11 +45,13 @@ class Config:
     app_name: str = "stayweave"
     bookings: Files | None = None
     late_bookings: Files | None = None
+    hotel_notices: Files | None = None
     weather: tuple[str, ...] = ()
     hotel_topic: Topic | Files | None = None
     weather_topic: Topic | Files | None = None
     output_root: str | None = None
     outputs: Mapping[str, str] = field(default_factory=dict)
+    trial: bool = False
     trigger_interval: str | None = None
     idle_band: tuple[int, int] | None = None
     training_cutoff: date = date(2024, 9, 1)
@@ -56,14 +59,16 @@ class Config:
 
     @classmethod
     def for_folder(cls, folder: str) -> Config:
-        """Describe a folder that holds every input as a Parquet table."""
+        """Describe a folder that holds every input as a Parquet table, for a trial."""
         root = folder.rstrip("/")
         return cls(
             bookings=Files(f"{root}/bookings.parquet"),
             late_bookings=Files(f"{root}/late_bookings.parquet"),
+            hotel_notices=Files(f"{root}/hotel_notices.parquet"),
             weather=(f"{root}/weather.parquet", f"{root}/weather_v2.parquet"),
             hotel_topic=Files(f"{root}/hotel_messages.parquet"),
             weather_topic=Files(f"{root}/weather_messages.parquet"),
+            trial=True,
         )
 
     @classmethod
@@ -73,7 +78,7 @@ class Config:
         unknown = sorted(settings.keys() - {setting.name for setting in fields(cls)})
         if unknown:
             raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}")
-        for name in ("bookings", "late_bookings", "hotel_topic", "weather_topic"):
+        for name in ("bookings", "late_bookings", "hotel_notices", "hotel_topic", "weather_topic"):
             if name in settings:
                 settings[name] = _input_from(name, settings[name])
         for name in ("training_cutoff", "forecast_from"):

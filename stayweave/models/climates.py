@@ -70,7 +70,8 @@ def monthly_profiles(daily: DataFrame) -> DataFrame:
 
 def _kmeans_centres(profiles: DataFrame, climates: int) -> np.ndarray:
     points = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    return np.array(KMeans(k=climates, maxIter=_STARTING_STEPS, seed=0).fit(points).clusterCenters())
+    model = KMeans(k=climates, maxIter=_STARTING_STEPS, seed=0).fit(points)
+    return np.array(model.clusterCenters())
 
 
 def _band_centres(profiles: DataFrame, climates: int) -> np.ndarray:

@@ -52,7 +52,8 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
     # Among as many hotels as a guest has booked plus `count`, at least `count` are new to them.
     depth = F.col("hotels") + count
     lengths = related.groupBy("hotel_id").agg(F.count("*").alias("length"))
-    asked = lookup(spread(visits, visits.count() * count, "user_id", "hotel_id"), lengths, "hotel_id")
+    asked = lookup(visits, lengths, "hotel_id")
+    asked = spread(asked, visits.count() * count, "user_id", "hotel_id")
     asked = asked.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, "length"))))
     by_taste = lookup(asked, related, ["hotel_id", "place"]).select(
         "user_id",

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.operators.joins import lookup
-from stayweave.operators.partitioning import treat_hot_keys_apart
 
 # The most tasks that the bookings of one hotel and day are spread over.
 _LANES = 1024
@@ -36,30 +35,27 @@ class IdleBand:
 SUSPICIOUS = IdleBand()
 
 
-def add_idle_days(bookings: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def add_idle_days(bookings: DataFrame, whole_hotels: bool = False) -> DataFrame:
     """Add `pred_ci`, the hotel's previous check-in, and `idle_days`, the days since.
 
     Both are null for undated bookings and for a hotel's first. Among equal check-ins the smallest
     id comes first, and the others are 0 days after it.
 
-    Large hotels take two shuffles. Given the `summary` of `summarise_gaps`, which tells them from
-    the rest, all other hotels take only one.
+    This takes two shuffles, which keep a large hotel spread out. With `whole_hotels`, for hotels
+    that are known to fit in a task, it takes one.
     """
-    if summary is None:
-        preceded = _precede_in_lanes(bookings)
-    else:
-        sizes = summary.withColumnRenamed("bookings", "rows")
-        preceded = treat_hot_keys_apart(bookings, "hotel_id", _precede, _precede_in_lanes, sizes)
+    preceded = _precede(bookings) if whole_hotels else _precede_in_lanes(bookings)
     return preceded.withColumn("idle_days", F.datediff("srch_ci", "pred_ci"))
 
 
-def check_in_days(bookings: DataFrame) -> DataFrame:
+def check_in_days(bookings: DataFrame, *extra: Column) -> DataFrame:
     """One row per hotel and check-in, with its `bookings` and the `idle_days` before it.
 
     Undated bookings and those without a hotel form groups too, so the counts are complete.
+    `extra` are further aggregates to compute.
     """
     previous = F.lag("srch_ci").over(Window.partitionBy("hotel_id").orderBy("srch_ci"))
-    days = bookings.groupBy("hotel_id", "srch_ci").agg(F.count("*").alias("bookings"))
+    days = bookings.groupBy("hotel_id", "srch_ci").agg(F.count("*").alias("bookings"), *extra)
     return days.withColumn("idle_days", F.datediff("srch_ci", previous))
 
 

@@ -10,6 +10,7 @@ from stayweave.operators.bookings import repair_dates
 from stayweave.operators.gaps import IdleBand
 from stayweave.operators.hotels import current_hotels, hotel_listings
 from stayweave.operators.messages import decode_weather
+from stayweave.sources import folders
 from stayweave.sources.files import read_files, read_weather, stream_files
 from stayweave.sources.topics import read_topic, stream_topic
 from stayweave.workspace import scratch_path
@@ -36,6 +37,13 @@ class Inputs:
     def late_bookings(self) -> DataFrame:
         return read_files(self.spark, self.config.required("late_bookings"))
 
+    def notices(self) -> DataFrame | None:
+        """What staff reported about gaps, if configured. A trial may lack the table."""
+        files = self.config.hotel_notices
+        if files is None or self.config.trial and not folders.exists(self.spark, files.path):
+            return None
+        return read_files(self.spark, files)
+
     def hotel_records(self) -> DataFrame:
         return read_topic(self.spark, self.config.required("hotel_topic"))
 
@@ -73,9 +81,11 @@ class Inputs:
         return stream_topic(self.spark, self.config.required("weather_topic"))
 
     def output(self, name: str) -> str:
-        """The folder of the output `name`. If none is configured, each call gives a new one."""
+        """The folder of the output `name`. In a trial without one, each call gives a new one."""
         if name in self.config.outputs:
             return self.config.outputs[name].rstrip("/")
         if self.config.output_root:
             return f"{self.config.output_root.rstrip('/')}/{name}"
+        if not self.config.trial:
+            raise ValueError(f"this job needs the setting 'output_root', or '{name}' in 'outputs'")
         return scratch_path(self.spark, name)

@@ -13,7 +13,8 @@ from stayweave.functions.stays import has_nights
 from stayweave.models import recommendations
 from stayweave.models.climates import cluster_climates, monthly_profiles
 from stayweave.models.forecast import forecast_check_ins
-from stayweave.models.lost_data import score_hotels
+from stayweave.models.lost_data import rate_gaps, score_hotels
+from stayweave.models.notices import label_gaps
 from stayweave.models.recommendations import recommend
 from stayweave.models.stay_type import CLASSES, predict_stay_types
 from stayweave.models.temperature import estimate_held_out
@@ -153,7 +154,8 @@ class TestTemperatureEstimates:
         monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
         rows = [(0.0, 179.9, monday, 1.0), (0.0, 179.9, tuesday, 2.0), (80.0, 0.0, monday, 30.0)]
         rows += [(0.2 * n, -179.9, date(2024, 1, 3), 7.0) for n in range(8)]
-        readings = spark.createDataFrame(rows, "lat double, lng double, day date, avg_tmpr_c double")
+        schema = "lat double, lng double, day date, avg_tmpr_c double"
+        readings = spark.createDataFrame(rows, schema)
         daily = daily_temperatures(readings.withColumn("wthr_date", F.col("day").cast("string")))
         estimates = {row.actual_c: row.estimate_c for row in estimate_held_out(daily).collect()}
         assert estimates == pytest.approx({1.0: 30.0, 30.0: 1.0, 2.0: 7.0, 7.0: 7.0}, abs=1e-6)
@@ -215,6 +217,7 @@ def test_lost_data_is_told_from_quiet_hotels_closed_days_and_seasons(spark):
                 rows += [(hotel, day)] * sum(rng.random() < chance for _ in range(16))
     rows += [(0, None), (None, None)]
     bookings = spark.createDataFrame(rows, "hotel_id long, srch_ci date")
+    bookings = bookings.withColumn("srch_co", F.date_add("srch_ci", 2))
     scores = score_hotels(bookings).collect()
 
     def wrong(verdict):
@@ -223,3 +226,35 @@ def test_lost_data_is_told_from_quiet_hotels_closed_days_and_seasons(spark):
     assert len(scores) == len(kinds) and all(0 <= row.score <= 1 for row in scores)
     assert wrong(lambda row: row.score > 0.5) <= 3
     assert wrong(lambda row: row.breaks_fixed_band) >= 40
+
+
+def test_notices_label_the_gaps_that_they_describe(spark):
+    def day(number):
+        return number and date(2024, 1, number)
+
+    gaps = [(hotel, day(20), 9) for hotel in range(6)]
+    reports = [(0, " Outage", 13, 17), (1, "closure", 19, 11), (2, "outage", 8, 19)]
+    reports += [(3, "outage", 11, 19), (3, "closure", 11, 19), (4, "other", 11, 19)]
+    reports += [(5, "outage", None, 19)]
+    notices = [(n, hotel, kind, day(a), day(b)) for n, (hotel, kind, a, b) in enumerate(reports)]
+    labelled = label_gaps(
+        spark.createDataFrame(gaps, "hotel_id long, srch_ci date, empty_days int"),
+        spark.createDataFrame(
+            [*notices, notices[3]],
+            "notice_id long, hotel_id long, kind string, first_day date, last_day date",
+        ),
+    )
+    assert_rows(labelled.select("hotel_id", "outage"), [(0, 1), (1, 0)])
+
+
+def test_notices_about_some_hotels_tell_outages_from_closures_in_others(spark, data_dir):
+    inputs = Inputs(spark, str(data_dir / "sf0.1"))
+    notices, is_held_out = inputs.notices(), F.xxhash64("hotel_id") < 0
+
+    def area_under_curve(taught):
+        gaps = label_gaps(rate_gaps(inputs.bookings(), taught), notices.where(is_held_out))
+        odds, outage = np.array(gaps.select("outage_odds", "outage").collect()).T
+        return (odds[outage == 1, None] > odds[outage == 0]).mean()
+
+    learned, assumed = area_under_curve(notices.where(~is_held_out)), area_under_curve(None)
+    assert learned > max(0.75, assumed + 0.1)
