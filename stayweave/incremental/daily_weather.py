@@ -26,8 +26,7 @@ class DailyWeatherTable:
 
     def merge(self, weather_path: str) -> None:
         """Add the readings of the files under `weather_path` that no earlier merge has taken in."""
-        listed = [(file,) for file in list_weather_files(self.spark, weather_path)]
-        pending = materialize(self._files.pending(self.spark.createDataFrame(listed, "file string")))
+        pending = materialize(self._files.pending(list_weather_files(self.spark, weather_path)))
         files = [row.file for row in pending.collect()]
         if not files:
             return

@@ -54,8 +54,10 @@ def merge_deliveries(table: KeyedTable, late_bookings: DataFrame) -> None:
     for number in sorted(numbers):
         version, in_delivery = table.next_version(), F.col(DELIVERY) == number
         delivered = fresh.where(in_delivery)
+        if number <= highest:
+            delivered = _out_of_turn(table, delivered, number)
         ledger.announce(pending.where(in_delivery), version)
-        table.upsert(delivered if number > highest else _out_of_turn(table, delivered, number), version)
+        table.upsert(delivered, version)
 
 
 def _out_of_turn(table: KeyedTable, delivered: DataFrame, number: int) -> DataFrame:
@@ -149,7 +151,8 @@ class CleanedFolder:
         if name != "finished":
             return int(number), None
         settings = json.loads(folders.read_text(self.spark, self._marker(int(number), "done")))
-        return int(number), settings["version"] if IdleBand(*settings["band"]) == self.band else None
+        same_band = IdleBand(*settings["band"]) == self.band
+        return int(number), settings["version"] if same_band else None
 
 
 def _digests(listings: DataFrame) -> DataFrame:

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayweave.operators.bookings import label_year
-from stayweave.operators.gaps import (
-    SUSPICIOUS,
-    IdleBand,
-    add_idle_days,
-    exclude_hotels,
-    keep_invalid,
-    summarise_gaps,
-)
+from stayweave.operators.gaps import SUSPICIOUS, IdleBand, add_idle_days, summarise_gaps
 from stayweave.operators.hotels import pair_with_listings
 from stayweave.operators.joins import lookup
+from stayweave.operators.messages import HOTEL_FIELDS
+from stayweave.operators.partitioning import treat_hot_keys_apart
+from stayweave.workspace import materialize
 
 _REPORTED_FIELDS = ("Name", "Country", "City", "Geohash")
 
@@ -25,12 +21,26 @@ def clean(bookings: DataFrame, listings: DataFrame, summary: DataFrame) -> DataF
     """Give the bookings of valid hotels their idle days, hotel details and `year`.
 
     `summary` is what `summarise_gaps` made of the bookings. Nothing is deduplicated: a hotel that
-    was published twice doubles its bookings. The invalid hotels are taken out of the listings, so
-    the bookings go through one join instead of two.
+    was published twice doubles its bookings.
+
+    Invalid and unknown hotels are dropped before anything is sorted. For ordinary hotels, that
+    filter, the window and the join with the listings share one shuffle.
     """
-    with_idle_days = add_idle_days(bookings.where(F.col("hotel_id").isNotNull()), summary)
-    valid = exclude_hotels(listings, keep_invalid(summary))
-    return label_year(pair_with_listings(with_idle_days, valid))
+    published = listings.groupBy("hotel_id").agg(F.count("*").alias("listings"))
+    valid = summary.where("gaps = 0").join(published, "hotel_id")
+    sizes = materialize(valid.selectExpr("hotel_id", "bookings * listings AS rows"))
+    details = listings.select("hotel_id", *HOTEL_FIELDS)
+
+    def together(rows: DataFrame) -> DataFrame:
+        kept = rows.join(sizes.select("hotel_id"), "hotel_id", "semi").select(*rows.columns)
+        preceded = add_idle_days(kept, whole_hotels=True)
+        return preceded.join(details, "hotel_id").select(*preceded.columns, *HOTEL_FIELDS)
+
+    def spread_out(rows: DataFrame) -> DataFrame:
+        return pair_with_listings(add_idle_days(rows), listings)
+
+    known = bookings.where(F.col("hotel_id").isNotNull())
+    return label_year(treat_hot_keys_apart(known, "hotel_id", together, spread_out, sizes))
 
 
 def cleaned_schema(bookings: DataFrame, listings: DataFrame) -> StructType:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.operators.graphs import connected_components
 from stayweave.operators.joins import lookup
+from stayweave.operators.ordering import ChunkedOrder
+from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
 _PAIR = ["hotel_a", "size_a", "heavy_a", "hotel_b", "size_b", "heavy_b"]
+_TILE = ["user_id", "block_of_ones", "block_of_others"]
+_BLOCK_HOTELS = 256
 
 
 def group_duplicate_listings(hotels: DataFrame) -> DataFrame:
@@ -99,25 +104,54 @@ def _heavy_pairs(heavy: DataFrame, min_jaccard: float, needed: float, min_guests
     the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection".
     """
     size, left = F.col("size"), F.col("left")
-    from_the_end = Window.partitionBy("hotel_id").orderBy(F.desc("degree"), F.desc("user_id"))
-    ranked = heavy.where(F.col("heavy") >= size * (min_jaccard - 1e-12)).withColumn(
-        "left", F.row_number().over(from_the_end)
-    )
+    order = ChunkedOrder(["hotel_id"], ["degree", "user_id"])
+    chunked = order.cut(heavy.where(F.col("heavy") >= size * (min_jaccard - 1e-12)))
+    ranked = order.add_position(chunked, "position")
+    ranked = materialize(ranked.withColumn("left", F.col("heavy") - F.col("position") + 1))
     as_smaller = ranked.where(left >= size * (2 * needed))
     least_sum = F.greatest(size + min_guests, size * (1 + min_jaccard))
     as_larger = ranked.where(left >= least_sum * needed)
-    return _pairs(as_smaller, as_larger, min_jaccard)
+    return _pairs(*tile_by_guest(as_smaller, as_larger), min_jaccard, _TILE)
+
+
+def tile_by_guest(one: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Partition two tables of visits so that each pair of one guest meets in exactly one tile.
+
+    Spark sizes a join by its input, but a guest's pairs grow with the square of it. So a guest's
+    hotels are dealt into blocks, and the number of partitions follows the number of pairs.
+    """
+    sides = one.withColumn("is_one", F.lit(True)).union(other.withColumn("is_one", F.lit(False)))
+    guests = materialize(
+        sides.groupBy("user_id").agg(
+            F.count_if("is_one").alias("ones"), F.count_if(~F.col("is_one")).alias("others")
+        )
+    )
+    pairs = guests.agg(F.sum(F.col("ones").cast("double") * F.col("others"))).first()[0] or 0
+
+    def tiled(visits: DataFrame, own: str, opposite: str) -> DataFrame:
+        blocks = {side: F.ceil(F.col(side) / _BLOCK_HOTELS) for side in (own, opposite)}
+        every_opposite = F.explode(F.sequence(F.lit(0), blocks[opposite] - 1))
+        dealt = (
+            lookup(visits, guests.where("ones > 0 AND others > 0"), "user_id")
+            .withColumn(f"block_of_{own}", F.pmod(F.xxhash64("hotel_id"), blocks[own]))
+            .withColumn(f"block_of_{opposite}", every_opposite)
+        )
+        return spread(dealt, int(pairs), *_TILE)
 
+    return tiled(one, "ones", "others"), tiled(other, "others", "ones")
 
-def _pairs(smaller: DataFrame, larger: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pair visits of one guest, the smaller hotel first, if their sizes allow the similarity."""
+
+def _pairs(
+    smaller: DataFrame, larger: DataFrame, min_jaccard: float, keys: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Pair visits with equal `keys`, the smaller hotel first, if their sizes are close enough."""
     one, other = (
-        side.select("user_id", "hotel_id", "size", "heavy").toDF("user_id", *names)
+        side.select(*keys, "hotel_id", "size", "heavy").toDF(*keys, *names)
         for side, names in ((smaller, _PAIR[:3]), (larger, _PAIR[3:]))
     )
     in_order = F.expr("size_a < size_b OR (size_a = size_b AND hotel_a < hotel_b)")
     comparable = F.col("size_a") / F.col("size_b") >= min_jaccard
-    return lookup(one, other, "user_id").where(in_order & comparable)
+    return one.join(other.hint("shuffle_hash"), list(keys)).where(in_order & comparable)
 
 
 def _comparable(column: str) -> Column:

@@ -15,6 +15,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # A key with more rows than this is too large to be one task's burden.
 HOT_KEY_ROWS = 50_000
 
+_BROADCAST_HOT_KEYS = 1_000_000
 _ROWS_PER_TASK = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 500
 
@@ -36,8 +37,11 @@ def treat_hot_keys_apart(
         sample = rows.sample(fraction, seed=0)
         sizes = sample.groupBy(key).agg((F.count("*") / fraction).alias("rows"))
     hot_keys = materialize(sizes.where(F.col("rows") > HOT_KEY_ROWS).select(key))
-    if hot_keys.isEmpty():
+    found = hot_keys.count()
+    if not found:
         return ordinary(rows.repartition(key))
+    if found <= _BROADCAST_HOT_KEYS:
+        hot_keys = F.broadcast(hot_keys)
     others, frequent = (lookup(rows, hot_keys, key, how, True) for how in ("anti", "semi"))
     return ordinary(others.repartition(key)).unionByName(hot(frequent))
 

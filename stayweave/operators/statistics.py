@@ -90,7 +90,8 @@ def warm_night_counts(bookings: DataFrame, listings: DataFrame, series: DataFram
         .agg(F.count("*").alias("listings"))
         .withColumn("first_cell", first_cell)
     )
-    stays = attach_night_weather(lookup(bookings, cells, "hotel_id"), series).withColumns(
+    needed = bookings.select("id", "hotel_id", "srch_ci", "srch_co", "srch_children_cnt")
+    stays = attach_night_weather(lookup(needed, cells, "hotel_id"), series).withColumns(
         {name: F.col(name) * F.col("listings") for name in ("sum_c", "count_c")}
     )
     # A few nights can cancel out exactly, and rounding must not make that count as warm.
@@ -143,10 +144,13 @@ def _count_warm(
         .groupBy(key, F.when(has_several, F.col("id")).alias("id"), "stayType")
         .agg(F.sum("rows").alias("rows"), _any_children())
     )
-    shared = lookup(flag_children(bookings), tally.select("id", "stayType"), "id")
     rows = tally.where(~has_several).select(key, "stayType", "with_children", "rows")
-    shared_rows = shared.select(key, "stayType", "with_children", F.lit(1))
-    return count_stay_types(rows.union(shared_rows), key, F.col("rows"))
+    # In a table of their own, Spark sees how few these ids are.
+    shared_ids = materialize(tally.where(has_several).select("id", "stayType"))
+    if not shared_ids.isEmpty():
+        shared = lookup(flag_children(bookings), shared_ids, "id")
+        rows = rows.union(shared.select(key, "stayType", "with_children", F.lit(1)))
+    return count_stay_types(rows, key, F.col("rows"))
 
 
 def _any_children() -> Column:

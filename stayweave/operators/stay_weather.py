@@ -14,7 +14,8 @@ from stayweave.operators.temperatures import attach_night_weather
 
 def temperature_trends(bookings: DataFrame, hotels: DataFrame, series: DataFrame) -> DataFrame:
     """Per stay, the mean of its nights with weather and the change from the first to the last."""
-    stays = lookup(bookings.where(has_nights()), hotels.select("hotel_id", "Geohash"), "hotel_id")
+    dated = bookings.where(has_nights()).select("id", "hotel_id", "srch_ci", "srch_co")
+    stays = lookup(dated, hotels.select("hotel_id", "Geohash"), "hotel_id")
     return attach_night_weather(stays, series).select(
         "id",
         "hotel_id",
@@ -29,13 +30,13 @@ def temperature_trends(bookings: DataFrame, hotels: DataFrame, series: DataFrame
 def weather_coverage(bookings: DataFrame, hotels: DataFrame, series: DataFrame) -> DataFrame:
     """Per hotel, booked or not, its days with weather and the share of its nights they cover."""
     cells = hotels.select("hotel_id", "Geohash")
-    stays = attach_night_weather(lookup(bookings.where(has_nights()), cells, "hotel_id"), series)
+    dated = bookings.where(has_nights()).select("hotel_id", "srch_ci", "srch_co")
+    stays = attach_night_weather(lookup(dated, cells, "hotel_id"), series)
     booked = stays.groupBy("hotel_id").agg(
         F.sum(stay_nights()).alias("nights"), F.sum("count_c").alias("covered_nights")
     )
-    measured = lookup(
-        cells, series.select("geohash", "weather_days"), {"Geohash": "geohash"}, "left"
-    )
+    days = series.groupBy("geohash").agg(F.sum(F.size("readings")).alias("weather_days"))
+    measured = lookup(cells, days, {"Geohash": "geohash"}, "left")
     return (
         measured.join(booked, "hotel_id", "left")
         .select("hotel_id", "weather_days", "nights", "covered_nights")

@@ -1,7 +1,7 @@
 """The temperature of a booking, by its cell's all-time climate or by its own nights.
 
 A booking id's temperature is a mean over all of its nights, listings and matching daily means.
-No operator here makes a row per night. Instead each row carries the sum and the number of the
+No operator here shuffles a row per night. Instead each row carries the sum and the number of the
 temperatures that it stands for, as `sum_c` and `count_c`, and those add up exactly.
 """
 
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.joins import lookup
 from stayweave.operators.partitioning import treat_hot_keys_apart
-from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import UNITS
 from stayweave.workspace import materialize
 
 FREEZING_C = 0.0
 
+_PERIOD_DAYS = 16
+
 
 def attach_cell_climate(rows: DataFrame, climate: DataFrame) -> DataFrame:
     """Add the climate of each row's `Geohash`, or nulls. Only the exact text matches."""
@@ -75,50 +76,51 @@ def keep_warm(temperatures: DataFrame, above_c: float = FREEZING_C) -> DataFrame
 
 
 def cell_series(daily: DataFrame) -> DataFrame:
-    """Per `geohash`, its daily temperatures in date order as the array `series`.
+    """Per `geohash` and `period` of 16 days with weather, its `readings` in date order.
 
-    `days_so_far` has an entry for every calendar day from `first_day` on, which tells how many of
-    the temperatures lie on or before that day. Both arrays grow with the period that is covered,
-    not with the amount of data.
+    Periods without weather have no row, so a reading with a far-off date adds one small row. The
+    result is stored, as its users read it more than once.
     """
-    by_day = Window.partitionBy("geohash").orderBy("wthr_date")
-    until_next = F.coalesce(F.datediff(F.lead("wthr_date").over(by_day), "wthr_date"), F.lit(1))
-    in_order = F.sort_array(F.collect_list(F.struct("wthr_date", "avg_tmpr_c", "so_far")))
-    return (
-        daily.withColumn("so_far", F.array_repeat(F.row_number().over(by_day), until_next))
-        .groupBy("geohash")
-        .agg(
-            F.min("wthr_date").alias("first_day"),
-            F.count("*").alias("weather_days"),
-            in_order["avg_tmpr_c"].alias("series"),
-            F.flatten(in_order["so_far"]).alias("days_so_far"),
-        )
-    )
+    readings = F.sort_array(F.collect_list(F.struct("wthr_date", "avg_tmpr_c")))
+    by_period = daily.groupBy("geohash", _period("wthr_date").alias("period"))
+    return materialize(by_period.agg(readings.alias("readings")))
 
 
 def attach_night_weather(stays: DataFrame, series: DataFrame) -> DataFrame:
     """Add the weather of each stay's own nights in its `Geohash`, skipping nights without any.
 
     `count_c` is the number of nights covered and `sum_c` the sum of their temperatures;
-    `first_c` and `last_c` are those of the first and the last covered night.
+    `first_c` and `last_c` are those of the first and the last covered night. Stays with the same
+    cell and dates are worked out once, from only the periods that they touch.
     """
-
-    def temperatures_before(day: str) -> Column:
-        days = F.least(F.datediff(day, "first_day"), F.array_size("days_so_far"))
-        return F.coalesce(F.get("days_so_far", days - 1), F.lit(0))
-
-    skipped, reached = temperatures_before("srch_ci"), temperatures_before("srch_co")
-    nights = F.when(has_nights(), F.slice("series", skipped + 1, reached - skipped))
-    joined = lookup(stays, series.drop("weather_days"), {"Geohash": "geohash"}, "left")
-    return with_columns_once(joined, {"_nights": nights}).select(
-        *stays.columns,
-        F.coalesce(F.array_size("_nights"), F.lit(0)).alias("count_c"),
-        F.aggregate("_nights", F.lit(0.0), lambda total, night: total + night).alias("sum_c"),
-        F.get("_nights", 0).alias("first_c"),
-        F.try_element_at("_nights", F.lit(-1)).alias("last_c"),
+    span = ["Geohash", "srch_ci", "srch_co"]
+    stays = materialize(stays)
+    series = series.withColumnRenamed("geohash", "Geohash")
+    known = series.groupBy("Geohash").agg(F.collect_list("period").alias("periods"))
+    first, last = _period("srch_ci"), _period(F.date_sub("srch_co", 1))
+    touched = F.explode(F.filter("periods", lambda period: period.between(first, last)))
+    spans = lookup(stays.where(has_nights()).select(*span).distinct(), known, "Geohash")
+    nights = (
+        lookup(spans.select(*span, touched.alias("period")), series, ["Geohash", "period"])
+        .select(*span, F.inline("readings"))
+        .where("wthr_date >= srch_ci AND wthr_date < srch_co")
+        .groupBy(*span)
+        .agg(
+            F.count("*").alias("count_c"),
+            F.sum("avg_tmpr_c").alias("sum_c"),
+            F.min_by("avg_tmpr_c", "wthr_date").alias("first_c"),
+            F.max_by("avg_tmpr_c", "wthr_date").alias("last_c"),
+        )
+    )
+    return lookup(stays, nights, span, "left").withColumn(
+        "count_c", F.coalesce("count_c", F.lit(0)).cast("int")
     )
 
 
+def _period(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
+
+
 def _summary_of_id(stays: DataFrame, within_id: Callable[[Column], Column]) -> list[Column]:
     days = within_id(F.min(F.when(has_nights(), stay_nights())))
     means = {

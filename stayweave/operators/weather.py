@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayweave.functions.dates import parse_date
 from stayweave.functions.geo import WEATHER_GRID, Grid, is_usable_point
-from stayweave.functions.numbers import finite, is_finite
+from stayweave.functions.numbers import finite, is_finite, snap_to_zero
 from stayweave.operators.projection import with_columns_once
 
 UNITS = ("c", "f")
@@ -86,6 +86,35 @@ def daily_temperatures(readings: DataFrame) -> DataFrame:
     return name_cells(days.agg(F.avg("avg_tmpr_c").alias("avg_tmpr_c")))
 
 
+def consolidate_readings(readings: DataFrame) -> DataFrame:
+    """One row per site and date, from readings with a `source` and its `priority`, lowest first.
+
+    `avg_tmpr_c` is the median of the best source alone, and `readings` counts those of all.
+    Fahrenheit stands in for a missing Celsius value. Equal readings are counted before the median
+    is taken, so a site that repeats itself is not a burden.
+    """
+    celsius = F.coalesce(finite(F.col("avg_tmpr_c")), (finite(F.col("avg_tmpr_f")) - 32) / 1.8)
+    usable = readings.where(is_usable_point(F.col("lat"), F.col("lng")) & celsius.isNotNull())
+    parsed = with_columns_once(usable, {"wthr_date": parse_date(F.col("wthr_date"))})
+    day = ["lat", "lng", "wthr_date"]
+    medians = (
+        parsed.where(F.col("wthr_date").isNotNull())
+        .groupBy(*day, "priority", "source", celsius.alias("celsius"))
+        .count()
+        .repartition(*day)
+        .groupBy(*day, "priority", "source")
+        .agg(F.expr("percentile(celsius, 0.5, count) AS median"), F.sum("count").alias("count"))
+    )
+    best = medians.groupBy(*day).agg(
+        snap_to_zero(F.min_by("median", "priority")).alias("avg_tmpr_c"),
+        F.min_by("source", "priority").alias("source"),
+        F.sum("count").alias("readings"),
+    )
+    filed = {"year": F.year("wthr_date"), "month": F.month("wthr_date")}
+    named = tag_geohash(best).select(*day, "geohash", "avg_tmpr_c", "source", "readings")
+    return named.withColumns(filed)
+
+
 def _add_cell(readings: DataFrame) -> DataFrame:
     return readings.withColumn("cell", WEATHER_GRID.cell(F.col("lat"), F.col("lng")))
 

@@ -23,11 +23,11 @@ def clean_bookings(spark: SparkSession, source: Source) -> DataFrame:
     `cleaned_bookings`, and returns what that folder now holds.
     """
     inputs = Inputs(spark, source)
-    bookings = inputs.bookings()
+    bookings, folder = inputs.bookings(), inputs.output("cleaned_bookings")
     listings = materialize(inputs.listings())
     summary = materialize(gaps.summarise_gaps(bookings, inputs.band))
     preview(describe_invalid_hotels(gaps.keep_invalid(summary), listings))
-    cleaned = write_by_year(clean(bookings, listings, summary), inputs.output("cleaned_bookings"))
+    cleaned = write_by_year(clean(bookings, listings, summary), folder)
     for field in ("Name", "City"):
         preview(cleaned.groupBy(field).count())
     return cleaned

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayweave.operators.messages import HOTEL_PAYLOAD, WEATHER_PAYLOAD, decode_hotels
-from stayweave.operators.weather import tag_geohash
+from stayweave.operators.weather import consolidate_readings, tag_geohash
 from stayweave.plans.inputs import Inputs, Source
+from stayweave.sources.files import read_weather_by_location
+from stayweave.sources.sinks import write_partitioned
 
 _POSITION = ("msg_partition", "msg_offset")
 
@@ -48,6 +53,24 @@ def merge_weather_files(spark: SparkSession, source: Source) -> DataFrame:
     return tag_geohash(Inputs(spark, source).weather())
 
 
+def consolidate_weather_archive(spark: SparkSession, source: Source) -> DataFrame:
+    """Replace `weather_archive` with one temperature per site and day, by year and month.
+
+    It is the median of the best `source` that has the day: the weather locations from the last
+    to the first, and then the topic. `readings` counts those of all sources.
+    """
+    inputs = Inputs(spark, source)
+    folder, locations = inputs.output("weather_archive"), inputs.config.required("weather")
+    names = F.lit([PurePosixPath(location).stem for location in locations])
+    measured = ["lat", "lng", "wthr_date", "avg_tmpr_c", "avg_tmpr_f"]
+    files = read_weather_by_location(spark, *locations).select(
+        *measured, F.get(names, "location").alias("source"), (-F.col("location")).alias("priority")
+    )
+    messages = inputs.weather_messages().select(*measured, F.lit("weather_messages"), F.lit(1))
+    days = consolidate_readings(files.union(messages))
+    return write_partitioned(days.hint("rebalance", "year", "month"), folder, "year", "month")
+
+
 def weather_site_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Every place that reports weather, with its number of readings and its cell."""
     return tag_geohash(Inputs(spark, source).weather().groupBy("lat", "lng").count())

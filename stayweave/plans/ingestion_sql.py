@@ -1,6 +1,17 @@
 """DuckDB SQL for the plans in `ingestion`."""
 
-from stayweave.plans.common_sql import HOTEL_COLUMNS, LISTINGS, WEATHER, WEATHER_MESSAGES, utc
+from stayweave.plans.common_sql import (
+    HOTEL_COLUMNS,
+    LISTINGS,
+    WEATHER,
+    WEATHER_MESSAGES,
+    date_of,
+    finite,
+    geohash_of,
+    snapped,
+    usable,
+    utc,
+)
 
 _RECORD = f"msg_offset, msg_partition, topic, {utc('msg_time')} AS msg_time, msg_key, value"
 
@@ -24,3 +35,24 @@ FROM readings"""
 WEATHER_SITE_CELLS = f"""
 WITH {WEATHER}
 SELECT lat, lng, count(*) AS count, geohash FROM readings GROUP BY lat, lng, geohash"""
+
+CONSOLIDATE_WEATHER_ARCHIVE = f"""
+WITH {WEATHER}, {WEATHER_MESSAGES},
+every_reading AS (
+    SELECT lat, lng, source, {date_of("wthr_date")} AS date,
+           list_position(['weather_v2', 'weather', 'weather_messages'], source) AS priority,
+           coalesce({finite("avg_tmpr_c")}, ({finite("avg_tmpr_f")} - 32) / 1.8::DOUBLE) AS celsius
+    FROM (SELECT lat, lng, wthr_date, avg_tmpr_c, avg_tmpr_f, source FROM readings
+          UNION ALL
+          SELECT lat, lng, wthr_date, avg_tmpr_c, avg_tmpr_f, 'weather_messages' FROM messages)
+    WHERE {usable("lat", "lng")}),
+medians AS (
+    SELECT lat, lng, date, source, priority, median(celsius) AS median_c, count(*) AS own
+    FROM every_reading WHERE date IS NOT NULL AND celsius IS NOT NULL GROUP BY ALL)
+SELECT lat, lng, date AS wthr_date, {geohash_of("lat", "lng")} AS geohash,
+       {snapped("median_c")} AS avg_tmpr_c, source,
+       (sum(own) OVER site_day)::BIGINT AS readings,
+       year(date)::INTEGER AS year, month(date)::INTEGER AS month
+FROM medians
+WINDOW site_day AS (PARTITION BY lat, lng, date)
+QUALIFY priority = min(priority) OVER site_day"""

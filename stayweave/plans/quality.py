@@ -11,12 +11,31 @@ from pyspark.sql import functions as F
 from stayweave.operators import audits, gaps, validation
 from stayweave.operators.bookings import repair_dates
 from stayweave.operators.messages import HOTEL_PAYLOAD, MESSAGE_ORDER, decode_hotels
+from stayweave.operators.profiling import profile_columns
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.files import read_weather
 from stayweave.sources.sinks import write_parquet
 from stayweave.workspace import materialize
 
 
+def profile_raw_inputs(spark: SparkSession, source: Source) -> DataFrame:
+    """Per input and column, its missing, blank and different values, and the most frequent one.
+
+    Values are compared as they are, without parsing. A broken hotel payload is all missing.
+    """
+    inputs = Inputs(spark, source)
+    tables = {
+        "bookings": inputs.raw_bookings(),
+        "hotels": decode_hotels(inputs.hotel_records()).select(*HOTEL_PAYLOAD),
+        "weather": inputs.weather(),
+    }
+    profiles = (
+        profile_columns(table).select(F.lit(name).alias("source"), "*")
+        for name, table in tables.items()
+    )
+    return reduce(lambda one, other: one.union(other), profiles)
+
+
 def quarantine_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """Write `accepted_bookings` repaired and `rejected_bookings` raw; return the rejections.
 
@@ -24,10 +43,11 @@ def quarantine_bookings(spark: SparkSession, source: Source) -> DataFrame:
     nights or more than 30: all that the jobs would drop or call erroneous without a word.
     """
     inputs = Inputs(spark, source)
+    accepted_to, rejected_to = map(inputs.output, ("accepted_bookings", "rejected_bookings"))
     published = materialize(inputs.listings().select("hotel_id").distinct())
     validated = validation.validate_bookings(inputs.raw_bookings(), published)
-    write_parquet(repair_dates(validation.accepted(validated)), inputs.output("accepted_bookings"))
-    rejected = write_parquet(validation.rejected(validated), inputs.output("rejected_bookings"))
+    write_parquet(repair_dates(validation.accepted(validated)), accepted_to)
+    rejected = write_parquet(validation.rejected(validated), rejected_to)
     return rejected.select("id", "hotel_id", "srch_ci", "srch_co", "reason")
 
 
@@ -38,15 +58,16 @@ def quarantine_hotel_messages(spark: SparkSession, source: Source) -> DataFrame:
     to be reported (a name) or to meet weather (a proper geohash).
     """
     inputs = Inputs(spark, source)
+    accepted_to, rejected_to = map(inputs.output, ("accepted_hotels", "rejected_hotels"))
     records = inputs.hotel_records()
     # Both outputs must come from the same read of the topic.
     validated = materialize(validation.validate_hotel_records(records))
     accepted = validation.accepted(validated).select("hotel_id", *HOTEL_PAYLOAD, *MESSAGE_ORDER)
-    write_parquet(accepted, inputs.output("accepted_hotels"))
+    write_parquet(accepted, accepted_to)
     rejected = validation.rejected(validated).select(
         *records.columns, F.col("Id").alias("raw_id"), "reason"
     )
-    stored = write_parquet(rejected, inputs.output("rejected_hotels"))
+    stored = write_parquet(rejected, rejected_to)
     return stored.select("msg_partition", "msg_offset", "raw_id", "reason")
 
 
@@ -57,14 +78,15 @@ def quarantine_weather(spark: SparkSession, source: Source) -> DataFrame:
     values that disagree, or for being filed under another day than its own.
     """
     inputs = Inputs(spark, source)
+    accepted_to, rejected_to = map(inputs.output, ("accepted_weather", "rejected_weather"))
     tables = [
         read_weather(spark, path).withColumn("source", F.lit(PurePosixPath(path).stem))
         for path in inputs.config.required("weather")
     ]
     readings = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
     validated = validation.validate_weather(readings)
-    write_parquet(validation.accepted(validated), inputs.output("accepted_weather"))
-    rejected = write_parquet(validation.rejected(validated), inputs.output("rejected_weather"))
+    write_parquet(validation.accepted(validated), accepted_to)
+    rejected = write_parquet(validation.rejected(validated), rejected_to)
     return rejected.select(
         "source", "lat", "lng", "wthr_date", "avg_tmpr_c", "avg_tmpr_f", "reason"
     )

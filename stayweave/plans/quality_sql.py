@@ -1,6 +1,8 @@
 """DuckDB SQL for the plans in `quality`."""
 
 from stayweave.plans.common_sql import (
+    BOOKING_COLUMNS,
+    HOTEL_COLUMNS,
     IDLE,
     LISTINGS,
     REPAIRED,
@@ -12,6 +14,7 @@ from stayweave.plans.common_sql import (
     geohash_of,
     payloads_of,
     usable,
+    utc,
 )
 from stayweave.plans.statistics_sql import WITH_TEMPERATURES
 
@@ -162,3 +165,29 @@ SELECT min_gap, count(DISTINCT repaired.hotel_id) AS hotels, count(repaired.hote
 FROM choices LEFT JOIN removed USING (min_gap)
 LEFT JOIN repaired ON repaired.hotel_id = removed.hotel_id
 GROUP BY min_gap"""
+
+
+def _profiles(source: str, table: str, columns: dict[str, str]) -> list[str]:
+    return [
+        f"""
+SELECT '{source}' AS source, '{name}' AS column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS missing,
+       coalesce(sum(n) FILTER (trim(value::VARCHAR, ' ') = ''), 0)::BIGINT AS blank,
+       count(value) AS distinct_values, coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count
+FROM (SELECT {value} AS value, count(*) AS n FROM {table} GROUP BY ALL)"""
+        for name, value in columns.items()
+    ]
+
+
+def _as_they_are(names: str) -> dict[str, str]:
+    return {name.strip(): name.strip() for name in names.split(",")}
+
+
+_BOOKING_VALUES = _as_they_are(BOOKING_COLUMNS) | {"booked_at": utc("booked_at")}
+_MEASURES = {name: finite(name) for name in ("lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "precip_mm")}
+
+PROFILE_RAW_INPUTS = f"WITH {LISTINGS}, {WEATHER}" + " UNION ALL".join(
+    _profiles("bookings", "bookings", _BOOKING_VALUES)
+    + _profiles("hotels", "hotel_records", {"Id": "raw_id"} | _as_they_are(HOTEL_COLUMNS))
+    + _profiles("weather", "readings", _MEASURES | _as_they_are("wthr_date, year, month, day"))
+)

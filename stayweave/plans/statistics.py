@@ -24,7 +24,8 @@ def stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
     mean of its cell's daily means over the whole weather history, not over its own nights.
     """
     inputs = Inputs(spark, source)
-    return _published(_report(inputs, inputs.climate()), inputs.output("stay_statistics"))
+    folder = inputs.output("stay_statistics")
+    return _published(_report(inputs, inputs.climate()), folder)
 
 
 def stay_statistics_from_topic(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,8 +34,8 @@ def stay_statistics_from_topic(spark: SparkSession, source: Source) -> DataFrame
     The supplied geohash is trusted as it is. Replaces the output `stay_statistics_from_topic`.
     """
     inputs = Inputs(spark, source)
-    report = _report(inputs, supplied_cell_climate(inputs.weather_messages()))
-    return _published(report, inputs.output("stay_statistics_from_topic"))
+    folder = inputs.output("stay_statistics_from_topic")
+    return _published(_report(inputs, supplied_cell_climate(inputs.weather_messages())), folder)
 
 
 def cleaned_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,8 +45,9 @@ def cleaned_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
     `cleaned_bookings` and `cleaned_stay_statistics`.
     """
     inputs = Inputs(spark, source)
+    folder = inputs.output("cleaned_stay_statistics")
     counts = statistics.warm_pair_counts(clean_bookings(spark, source), inputs.climate())
-    return _published(statistics.stay_report(counts), inputs.output("cleaned_stay_statistics"))
+    return _published(statistics.stay_report(counts), folder)
 
 
 def stay_statistics_by_night_weather(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +74,7 @@ def stay_statistics_with_nearest_site(spark: SparkSession, source: Source) -> Da
 def export_stay_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Write the stay statistics as CSV and return them as a reader of those files sees them."""
     inputs = Inputs(spark, source)
-    report, path = _report(inputs, inputs.climate()), inputs.output("stay_statistics")
+    path, report = inputs.output("stay_statistics"), _report(inputs, inputs.climate())
     write_csv(report, path)
     return read_csv(spark, path, report.schema)
 

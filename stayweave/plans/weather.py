@@ -99,7 +99,7 @@ def hotel_weather_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     hotels = materialize(inputs.hotels("Geohash"))
-    cells = materialize(cell_series(inputs.daily_temperatures()))
+    cells = cell_series(inputs.daily_temperatures())
     return stay_weather.weather_coverage(inputs.bookings(), hotels, cells)
 
 

@@ -69,9 +69,10 @@ def read_weather_by_location(spark: SparkSession, *paths: str) -> DataFrame:
     return read_weather(spark, *paths).withColumn("location", F.coalesce(*found, F.lit(0)))
 
 
-def list_weather_files(spark: SparkSession, path: str) -> list[str]:
-    """The URIs of the data files under `path`. Naming a schema saves opening any of them."""
-    return spark.read.schema("lat double").parquet(path).inputFiles()
+def list_weather_files(spark: SparkSession, path: str) -> DataFrame:
+    """The URI of each `file` under `path` that has rows. No column of them is read."""
+    rows = spark.read.schema("lat double").parquet(path)
+    return rows.select(F.col("_metadata.file_path").alias("file")).distinct()
 
 
 def _weather_column(name: str, found_type: str | None) -> Column | str:

@@ -48,7 +48,7 @@ def test_deliveries_resume_after_a_stop_and_repeat_without_effect(spark, untidy_
 
 
 def test_deliveries_may_come_in_parts_and_out_of_order(spark, tmp_path):
-    folder = write_tables(tmp_path / "data", bookings=[{"id": n, "note": "first"} for n in (1, 2, 3)])
+    folder = write_tables(tmp_path / "data", bookings=[{"id": number} for number in (1, 2, 3)])
     config = replace(Config.for_folder(folder), output_root=str(tmp_path / "out"))
     arrivals = [
         [(1, 1), (None, 1)],
@@ -59,7 +59,8 @@ def test_deliveries_may_come_in_parts_and_out_of_order(spark, tmp_path):
     ]
     for number, arrival in enumerate(arrivals):
         rows = [{"id": key, "delivery_no": no, "note": f"file {number}"} for key, no in arrival]
-        write_table(Path(folder, f"late_bookings.parquet/new {number}.parquet"), "late_bookings", rows)
+        path = Path(folder, f"late_bookings.parquet/new {number}.parquet")
+        write_table(path, "late_bookings", rows)
         stored = upsert_late_bookings(spark, config)
         assert_matches_sql(stored, folder, incremental_sql.UPSERT_LATE_BOOKINGS)
     assert_rows(

@@ -20,6 +20,7 @@ from stayweave.plans.catalog import PLANS
 from stayweave.plans.cleaning import clean_bookings
 from stayweave.plans.statistics import booking_temperatures, stay_statistics
 from stayweave.sources.files import AVRO_FORMAT
+from stayweave.workspace import run_folder
 from tests.comparing import assert_rows
 from tests.tables import reading, records, write_table
 
@@ -226,3 +227,15 @@ def test_a_wrong_configuration_is_explained(tmp_path, capsys, text, complaint):
 def test_a_missing_setting_is_named(spark):
     with pytest.raises(ValueError, match="'bookings'"):
         clean_bookings(spark, Config())
+
+
+@pytest.mark.parametrize(
+    "job", ["clean_bookings", "stay_statistics", "quarantine_weather", "stream_distinct_bookings"]
+)
+def test_a_job_without_an_output_refuses_to_start(spark, config, job):
+    nowhere = replace(config, output_root=None, outputs={})
+    scratch = Path(run_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*"))
+    with pytest.raises(ValueError, match="output_root"):
+        run_job(spark, job, nowhere)
+    assert set(scratch.glob("*")) == before

@@ -12,10 +12,29 @@ from tests.tables import write_tables
 UNWANTED_PLAN_NODES = ("Python", "Pandas", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+def assert_wanted_plan(rows):
+    physical_plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [node for node in UNWANTED_PLAN_NODES if node in physical_plan]
+
+
+@pytest.fixture(scope="module")
+def inspected_writes(spark):
+    """Check the plan of everything that is written, since a job's result may be a bare scan."""
+    frame = type(spark.range(0))
+    write = frame.write.fget
+
+    def inspect_and_write(rows):
+        assert_wanted_plan(rows)
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(inspect_and_write))
+        yield
+
+
 def check(spark, plan, folder):
     result = plan(spark, folder)
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNWANTED_PLAN_NODES if node in physical_plan]
+    assert_wanted_plan(result)
     if sql_for(plan):
         assert_matches_sql(result, folder, sql_for(plan))
     else:
@@ -23,7 +42,7 @@ def check(spark, plan, folder):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, untidy_folder, data_dir, tmp_path_factory):
+def checks(request, spark, inspected_writes, untidy_folder, data_dir, tmp_path_factory):
     """Start the selected checks a few at a time, since each alone would leave most cores idle."""
     lone_booking = {"id": 1, "booked_at": datetime(2024, 10, 1)}
     folders = {

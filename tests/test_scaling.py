@@ -1,23 +1,30 @@
 """What the plans do when nothing can be broadcast and one key holds a third of the rows."""
 
-import os
+import re
+import subprocess
+import sys
 from datetime import date
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stayweave.operators import partitioning
-from stayweave.operators.gaps import add_idle_days
+from stayweave.operators import matching, partitioning
+from stayweave.operators.cleaning import clean
+from stayweave.operators.gaps import add_idle_days, summarise_gaps
 from stayweave.operators.guests import hotel_moves
 from stayweave.operators.joins import lookup
 from stayweave.operators.ordering import CHUNK, ChunkedOrder
+from stayweave.operators.temperatures import attach_night_weather, cell_series
 from stayweave.plans.catalog import PLANS, sql_for
 from stayweave.plans.cleaning import invalid_hotel_ids
 from stayweave.plans.inputs import Inputs
+from stayweave.workspace import materialize
 from tests.comparing import assert_matches_sql, assert_rows
 
+REPOSITORY = Path(__file__).parent.parent
 ROWS = 60_000
 
 
@@ -123,21 +130,54 @@ def test_a_sample_finds_the_hot_key(spark):
     assert_rows(treated.groupBy("way").count(), [("ordinary", 200_000), ("hot", 100_000)])
 
 
-@pytest.mark.parametrize("name", ["booking_idle_days", "warm_stays", "recommend_hotels"])
-def test_results_survive_the_loss_of_an_executors_files(spark, untidy_folder, settings, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
-    local_folder = Path(os.environ["SPARK_LOCAL_DIRS"])
-    earlier = set(local_folder.rglob("shuffle_*"))
-    result = PLANS[name](spark, untidy_folder)
-    expected = result.collect()
-
-    lost = set(local_folder.rglob("shuffle_*")) - earlier
-    assert lost
-    for file in lost:
-        file.unlink(missing_ok=True)
-    assert_rows(result, expected)
-    recomputed = set(local_folder.rglob("shuffle_*")) - earlier
-    assert recomputed
+def test_results_survive_the_loss_of_an_executors_files(untidy_folder, tmp_path):
+    """The loss harms the whole session, so it happens in a process of its own."""
+    plans = ["booking_idle_days", "warm_stays", "recommend_hotels"]
+    command = [sys.executable, "-m", "tests.lost_files", untidy_folder, str(tmp_path), *plans]
+    ended = subprocess.run(command, cwd=REPOSITORY, capture_output=True, text=True, timeout=900)
+    assert ended.returncode == 0, ended.stderr[-3000:]
+
+
+@pytest.mark.parametrize("hot_key_rows", [10**6, 50])
+def test_cleaning_shuffles_ordinary_hotels_once_and_filters_before_sorting(
+    spark, untidy_folder, as_if_large, monkeypatch, hot_key_rows
+):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", hot_key_rows)
+    inputs = Inputs(spark, untidy_folder)
+    summary = materialize(summarise_gaps(inputs.bookings()))
+    cleaned = clean(inputs.bookings(), materialize(inputs.listings()), summary)
+    lines = cleaned._jdf.queryExecution().executedPlan().toString().splitlines()
+    # The first scan of the bookings is that of the ordinary hotels.
+    above_scan = takewhile(lambda line: "FileScan" not in line, lines)
+    steps = re.findall(r"Window|SortMergeJoin(?=.*LeftSemi)|Exchange hash", "\n".join(above_scan))
+    assert steps == ["Window", "SortMergeJoin", "Exchange hash"]
+
+
+def test_the_pairs_of_an_agency_spread_over_tasks(spark, as_if_large):
+    visits = spark.range(4500).selectExpr("id % 3 AS user_id", "id DIV 3 AS hotel_id")
+    one, other = matching.tile_by_guest(visits, visits)
+    tile = [name for name in one.columns if name == "user_id" or name.startswith("block")]
+    pairs = one.join(other.hint("shuffle_hash"), tile)
+    assert pairs.count() == 3 * 1500**2
+    assert largest_partition(pairs) < 3 * 1500**2 / 4
+
+
+def test_blocks_of_heavy_guests_do_not_change_the_similar_hotels(spark, untidy_folder, monkeypatch):
+    bookings = Inputs(spark, untidy_folder).bookings()
+    expected = matching.similar_by_guests(bookings, heavy_hotels=1000).collect()
+    monkeypatch.setattr(matching, "_BLOCK_HOTELS", 2)
+    assert expected
+    assert_rows(matching.similar_by_guests(bookings, heavy_hotels=1), expected)
+
+
+def test_a_far_off_reading_adds_one_small_row(spark):
+    days = [("u09t", date(2024, 1, 1), 1.0), ("u09t", date(9024, 1, 1), 5.0)]
+    daily = spark.createDataFrame(days, "geohash string, wthr_date date, avg_tmpr_c double")
+    series = cell_series(daily)
+    assert_rows(series.select(F.size("readings")), [(1,), (1,)])
+    stay = [("u09t", date(2023, 12, 31), date(9999, 1, 1))]
+    stays = spark.createDataFrame(stay, "Geohash string, srch_ci date, srch_co date")
+    assert_rows(attach_night_weather(stays, series), [(*stay[0], 2, 6.0, 1.0, 5.0)])
 
 
 def test_scans_read_only_what_they_need(spark, untidy_folder, capsys):
