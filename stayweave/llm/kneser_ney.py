@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from stayweave.llm.words import chain
+from stayweave.llm.words import chain, run_starts
 
 DISCOUNT = 0.75
 _PRIOR_COUNT = 0.5
@@ -29,45 +29,40 @@ class Sample:
     def __init__(self, symbols: np.ndarray, sizes: np.ndarray, labels: np.ndarray, order: int):
         self.labels = labels
         self.keys, self.contexts, self.suffixes, self.per_text = [], [], [], []
-        owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         shorter = np.zeros(len(symbols), np.int32)
         for keys in ngram_keys(symbols, sizes, order):
-            # Number 0 stands for the padding before a text.
-            numbers, distinct = pd.factorize(np.concatenate([[0], keys]))
-            numbers = numbers[1:].astype(np.int32)
+            numbers, distinct = _numbered(keys)
             context, suffix = np.zeros((2, len(distinct)), np.int32)
             context[numbers], suffix[numbers] = previous(shorter, sizes), shorter
-            pairs, counts = np.unique(owners * np.int64(len(distinct)) + numbers, return_counts=True)
-            texts, grams = np.divmod(pairs, len(distinct))
             self.keys.append(distinct)
             self.contexts.append(context)
             self.suffixes.append(suffix)
-            self.per_text.append([part.astype(np.int32) for part in (texts, grams, counts)])
+            self.per_text.append(_counts_per_text(numbers, sizes))
             shorter = numbers
 
     def fit(self, chosen: np.ndarray, min_evidence: float) -> Tables:
         """The models of the `chosen` texts. Own counts need a G statistic of `min_evidence`."""
         counts = []
-        for keys, (texts, grams, repeats) in zip(self.keys, self.per_text):
-            used = chosen[texts]
-            cells = 2 * grams[used] + self.labels[texts[used]]
-            # Repeats within one text are far from independent evidence.
-            counts.append(np.bincount(cells, np.sqrt(repeats[used]), 2 * len(keys)).reshape(-1, 2))
-
-        tables, lift = [], np.ones((1, 2))
-        lower = np.full((1, 2), 1 / (np.count_nonzero(counts[0].any(axis=1)) + 1))
+        for keys, (texts, grams, uses) in zip(self.keys, self.per_text):
+            classes = ((chosen & (self.labels == label))[texts] for label in (0, 1))
+            own = [np.bincount(grams[used], uses[used], len(keys)) for used in classes]
+            counts.append(np.stack(own, axis=1, dtype=np.float32))
+
+        tables, lift = [], np.ones((1, 2), np.float32)
+        lower = lift / (int(counts[0].any(axis=1).sum()) + 1)
         for level, (own, context, suffix) in enumerate(zip(counts, self.contexts, self.suffixes)):
             lift = _lift(own, context, lift[suffix], min_evidence)
             shared = self._shared_counts(level, counts)
             discounted = np.maximum(shared - DISCOUNT, 0)
+            spare = np.bincount(context, shared - discounted, len(lower))
             total = np.bincount(context, shared, len(lower))
-            kept = _ratio(np.bincount(context, discounted, len(lower)), total)[:, None]
+            backoff = np.where(total > 0, _ratio(spare, total), 1)[:, None]
             mass = discounted[:, None] * lift
-            within_context = _ratio(mass, _sums(mass, context)[context])
-            unseen = lower[0] * (1 - kept[0]) if level == 0 else [1, 1]
-            lower = kept[context] * within_context + (1 - kept[context]) * lower[suffix]
-            logs = np.log(np.vstack([lower, unseen])), np.log(np.vstack([1 - kept, [1]]))
-            tables.append((self.keys[level], *(table.astype(np.float32) for table in logs)))
+            mass *= _ratio(1 - backoff, _sums(mass, context, len(lower)))[context]
+            unseen = lower[0] * backoff[0] if level == 0 else np.float32(1)
+            lower = mass + backoff[context] * lower[suffix]
+            logs = _log_table(lower, unseen), _log_table(backoff, np.float32(1))
+            tables.append((self.keys[level], *logs))
         return tables
 
     def _shared_counts(self, level: int, counts: list[np.ndarray]) -> np.ndarray:
@@ -75,7 +70,7 @@ class Sample:
         if level == len(counts) - 1:
             return counts[level].sum(axis=1)
         seen = counts[level + 1].any(axis=1)
-        return np.bincount(self.suffixes[level + 1], seen, len(counts[level]))
+        return np.bincount(self.suffixes[level + 1], seen, len(counts[level])).astype(np.float32)
 
 
 class Scorer:
@@ -130,14 +125,35 @@ def _lift(
     """
     exposure = _sums(own, context)[context]
     expected = own.sum(axis=1, keepdims=True) * _shares(exposure * of_suffix)
-    logs = np.log(_ratio(own, expected), out=np.zeros(own.shape), where=own > 0)
+    logs = np.log(_ratio(own, expected), out=np.zeros_like(own), where=own > 0)
     refuted = 2 * (own * logs).sum(axis=1, keepdims=True) >= min_evidence
     evenly = own.sum(axis=1, keepdims=True) * _shares(exposure)
     return np.where(refuted, (own + _PRIOR_COUNT) / (evenly + _PRIOR_COUNT), of_suffix)
 
 
-def _sums(per_class: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(context, column) for column in per_class.T], axis=1)
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's number, and the keys by number. Number 0 is the padding before a text."""
+    distinct = np.sort(keys)
+    distinct = distinct[run_starts(distinct)]
+    return (np.searchsorted(distinct, keys) + 1).astype(np.int32), np.append(0, distinct)
+
+
+def _counts_per_text(numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Triples of text, n-gram and count. Repeats within a text count by their square root."""
+    of_texts = [np.unique(own, return_counts=True) for own in np.split(numbers, np.cumsum(sizes))]
+    texts = np.repeat(np.arange(len(of_texts), dtype=np.int32), [len(own) for own, _ in of_texts])
+    grams, repeats = zip(*of_texts)
+    return texts, np.concatenate(grams), np.sqrt(np.concatenate(repeats, dtype=np.float32))
+
+
+def _log_table(values: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    table = np.vstack([values, np.broadcast_to(unseen, values.shape[1:])])
+    return np.log(table, out=table)
+
+
+def _sums(per_class: np.ndarray, context: np.ndarray, contexts: int = 0) -> np.ndarray:
+    sums = [np.bincount(context, column, contexts) for column in per_class.T]
+    return np.stack(sums, axis=1, dtype=np.float32)
 
 
 def _shares(per_class: np.ndarray) -> np.ndarray:
@@ -145,4 +161,5 @@ def _shares(per_class: np.ndarray) -> np.ndarray:
 
 
 def _ratio(parts: np.ndarray, wholes: np.ndarray) -> np.ndarray:
-    return np.divide(parts, wholes, out=np.zeros(parts.shape), where=wholes > 0)
+    shape = np.broadcast_shapes(parts.shape, wholes.shape)
+    return np.divide(parts, wholes, out=np.zeros(shape, np.float32), where=wholes > 0)

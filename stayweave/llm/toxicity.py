@@ -21,6 +21,7 @@ from stayweave.llm.words import NO_PUNCTUATION, Words, slices, utf8
 TOXIC_FROM = 0.3
 
 _PIECE_BYTES = 5
+_FITTING_BYTES = 1 << 20
 _FOLDS = 4
 # The G statistics that an expression might need to count per class. Cross-validation picks one.
 _EVIDENCE_LEVELS = (15, 22, 33, 50)
@@ -95,7 +96,10 @@ def train_toxicity(
     sample = _sample(documents, known, max_class_documents, max_class_bytes).toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("turn", "ascending")])
     classes = sample["toxic"].to_numpy()
-    symbols, sizes = _pieces(sample["text"])
+    texts = sample["text"].combine_chunks()
+    parts = [_pieces(texts[part]) for part in slices(texts, _FITTING_BYTES)] or [_pieces(texts)]
+    symbols, sizes = map(np.concatenate, zip(*parts))
+    del sample, texts, parts
     counted = Sample(symbols, sizes, classes, order)
 
     evidence, calibration = np.inf, Calibration(0.0, 0.0, _logit(toxic_share))
