@@ -10,17 +10,26 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayweave.llm.exchange import store
 from stayweave.llm.words import row_key
 from stayweave.operators.joins import lookup
+from stayweave.operators.projection import with_columns_once
 
 _BLANKS = " \t\r\x0b\x0c"
 _PAIRS_AT_ONCE = 256
+# A line to delete, and how many lines of its document are not blank.
+_DELETION = pa.schema(
+    {"row_key": pa.int64(), "line": pa.int32(), "blank": pa.bool_(), "filled": pa.int32()}
+)
 
 
 def remove_shared_blocks(
-    documents: DataFrame, min_block_chars: int = 50, rare_documents: int = 100
+    documents: DataFrame,
+    min_block_chars: int = 50,
+    rare_documents: int = 100,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """Return `documents` with a shorter `text`, and the numbers of its `removed_lines`, from 0.
 
@@ -30,9 +39,10 @@ def remove_shared_blocks(
     is aligned, and every aligned block of at least `min_block_chars` characters is deleted from
     the later document. Lines are compared without the blanks around them, on the input.
 
-    Each row gives one row, and no rows give none. Null and empty texts stay as they are, and long
-    ones are aligned whole. Repeats within a document, or between rows with one id, stay. A row
-    with a null id takes no part. Other columns pass through, but `removed_lines` is replaced.
+    Each row gives one row, unless it loses its last word and `drop_emptied` is set. Null and empty
+    texts stay as they are, and long ones are aligned whole. Repeats within a document, or between
+    rows with one id, stay. A row with a null id takes no part. Other columns pass through, but
+    `removed_lines` is replaced. No rows give none.
     """
     stripped = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     outlines = store(
@@ -49,21 +59,26 @@ def remove_shared_blocks(
     pairs = _overlapping_pairs(outlines, min_block_chars, rare_documents)
     earlier = outlines.select(F.col("row_key").alias("partner"), F.col("hashes").alias("earlier"))
     aligned = lookup(lookup(pairs, earlier, "partner"), outlines, "row_key").mapInArrow(
-        partial(_lines_to_delete, min_block_chars), "row_key long, line int"
+        partial(_lines_to_delete, min_block_chars), from_arrow_schema(_DELETION)
+    )
+    cuts = aligned.groupBy("row_key").agg(
+        F.array_sort(F.collect_set("line")).alias("lines"),
+        F.expr("size(collect_set(IF(blank, NULL, line))) = max(filled) AS emptied"),
     )
-    cuts = aligned.groupBy("row_key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     # The cuts grow with the corpus and compress well, so their stored size must not get them
     # broadcast. A hash join spares sorting the texts.
     marked = lookup(rows, store(cuts).hint("shuffle_hash"), "row_key", "left")
-    lines = _lines("row.text")
+    if drop_emptied:
+        marked = marked.where("emptied IS NOT TRUE")
+    lines = F.when(F.col("lines").isNotNull(), _lines("row.text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), "lines")
     shortened = F.array_join(F.transform(kept, lambda number: F.get("all_lines", number)), "\n")
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(shortened)
     removed = F.coalesce("lines", F.array().cast("array<int>"))
     return (
-        marked.withColumn("all_lines", lines)
+        with_columns_once(marked, {"all_lines": lines})
         .select(F.col("row").withField("text", text).withField("removed_lines", removed).alias("r"))
         .select("r.*")
     )
@@ -134,16 +149,15 @@ def _overlapping_pairs(outlines: DataFrame, min_chars: int, rare_documents: int)
 
 def _lines_to_delete(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, lines = [], []
         for start in range(0, len(batch), _PAIRS_AT_ONCE):
+            deletions = []
             for pair in batch.slice(start, _PAIRS_AT_ONCE).to_pylist():
+                key, chars = pair["row_key"], pair["chars"]
+                filled = len(chars) - chars.count(0)
                 for block in common_blocks(pair["earlier"], pair["hashes"]):
-                    if sum(pair["chars"][line] for line in block) >= min_chars:
-                        keys.extend([pair["row_key"]] * len(block))
-                        lines.extend(block)
-        yield pa.record_batch(
-            {"row_key": pa.array(keys, pa.int64()), "line": pa.array(lines, pa.int32())}
-        )
+                    if sum(chars[line] for line in block) >= min_chars:
+                        deletions += [(key, line, not chars[line], filled) for line in block]
+            yield pa.RecordBatch.from_struct_array(pa.array(deletions, pa.struct(_DELETION)))
 
 
 def _unique(lines: Sequence[Hashable], start: int, end: int) -> dict[Hashable, int]:

@@ -16,7 +16,6 @@ from stayweave.llm.line_dedup import remove_shared_blocks
 from stayweave.llm.mixing import plan_mixture, repeating_weights
 from stayweave.llm.queries import SOURCE_WEIGHTS, read_table
 from stayweave.llm.toxicity import drop_toxic, train_toxicity
-from stayweave.llm.words import WORD
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,17 +32,14 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A document that loses its last word goes. Rows that lose nothing stay as they are, including
     those with a null id, a null or empty text, or the id of another row.
     """
-    cut = remove_shared_blocks(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    shortened = F.col("row").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_shared_blocks(docs.select("doc_id", "text", others), drop_emptied=True)
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", length)
-    untouched = F.size("removed_lines") == 0
-    return (
-        cut.where(untouched | F.col("text").rlike(WORD))
-        .select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row"))
-        .select("row.*")
-    )
+        untouched = F.size("removed_lines") == 0
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
