@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import broadcast_if_few, lists, store
+from stayweave.llm.exchange import broadcast_if_few, limit_batches, lists, store
 from stayweave.llm.words import NO_PUNCTUATION, Words, row_key, text_blocks, utf8
 from stayweave.operators.joins import lookup
 
@@ -46,6 +46,7 @@ def find_contamination(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    limit_batches(documents.sparkSession)
     sets = store(_sketched_items(items, width, threshold))
     slots = documents.sparkSession.sparkContext.broadcast(_filter_of(sets))
     suspects = store(

@@ -8,19 +8,31 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayweave.llm.words import run_starts
+from stayweave.llm.words import BLOCK_BYTES, run_starts
 from stayweave.workspace import materialize
 
 _ENTRIES_PER_SHARD = 700_000
 _BYTES_PER_WORD = 6
 _SHARDS_PER_PARTITION = 4
 _BROADCAST_ROWS = 300_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches that go to Python, unless the session has chosen one.
+
+    A batch is copied several times on its way, outside the heap. With whole documents as rows,
+    Spark's default costs each running task hundreds of megabytes. The setting has to outlast the
+    call, since results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * BLOCK_BYTES)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table and free the shuffle files that went into it."""
     settings = rows.sparkSession.conf

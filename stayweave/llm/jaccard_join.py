@@ -24,7 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import broadcast_if_few, deal, entries, lists, shards_for_words, store
+from stayweave.llm.exchange import (
+    broadcast_if_few,
+    deal,
+    entries,
+    limit_batches,
+    lists,
+    shards_for_words,
+    store,
+)
 from stayweave.llm.signature_tree import SignatureJoin
 from stayweave.llm.words import LOWER_CASE, Words, mix, row_key, run_starts, text_blocks, utf8
 from stayweave.operators.graphs import connected_components
@@ -69,6 +77,7 @@ def group_near_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    limit_batches(documents.sparkSession)
     rule = _Rule(width, Fraction(str(threshold)).limit_denominator(10**6))
     texts = documents.select(
         F.col("doc_id").cast("long"), row_key().alias("row_key"), utf8("text").alias("text")

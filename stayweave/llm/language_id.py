@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import store
+from stayweave.llm.exchange import limit_batches, store
 from stayweave.llm.words import LETTERS_ONLY, slices, utf8
 
 UNDETERMINED = "und"
@@ -74,6 +74,7 @@ def train_languages(
     Rows with a null `lang` or without a letter are ignored, as are other columns, and repeated
     excerpts count once. Without usable rows the model knows no language.
     """
+    limit_batches(documents.sparkSession)
     labelled = documents.select(F.col("lang").cast("string"), "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )

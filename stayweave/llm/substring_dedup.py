@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import broadcast_if_few, deal, entries, shards_for_words, store
+from stayweave.llm.exchange import (
+    broadcast_if_few,
+    deal,
+    entries,
+    limit_batches,
+    shards_for_words,
+    store,
+)
 from stayweave.llm.words import AS_WRITTEN, Words, chain, run_starts, split_words, text_blocks, utf8
 from stayweave.operators.joins import lookup
 
@@ -51,6 +58,7 @@ def remove_repeated_passages(
     length is parsed whole. Repeats within a document, or between rows with one id, stay. A row
     with a null id is neither cut nor used as a reference. Other columns are ignored.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
     index = known.mapInArrow(

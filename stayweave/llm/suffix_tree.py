@@ -21,7 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import deal, entries, shard_count, shards_for_words, store
+from stayweave.llm.exchange import (
+    deal,
+    entries,
+    limit_batches,
+    shard_count,
+    shards_for_words,
+    store,
+)
 from stayweave.llm.words import (
     LOWER_CASE,
     Words,
@@ -132,6 +139,7 @@ def train_suffix_tree(
     A null text counts as empty, repeated rows count each time, and other columns are ignored.
     Without rows, every token is unknown and has probability 1.
     """
+    limit_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     texts = documents.select(utf8("text").alias("text"))
     tree, tokens = _candidate_tree(texts, max_depth, min_share)

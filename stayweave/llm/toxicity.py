@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.llm.exchange import store
+from stayweave.llm.exchange import limit_batches, store
 from stayweave.llm.kneser_ney import Sample, Scorer
 from stayweave.llm.words import NO_PUNCTUATION, Words, slices, utf8
 
@@ -87,6 +87,7 @@ def train_toxicity(
     repeated text counts once per class. If a class has no text to learn from, as with an empty
     table, every text scores the share of toxic labels, or 0 without labels.
     """
+    limit_batches(documents.sparkSession)
     known = store(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")

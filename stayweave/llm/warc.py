@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayweave.llm import warc_format
-from stayweave.llm.exchange import broadcast_if_few, store
+from stayweave.llm.exchange import broadcast_if_few, limit_batches, store
 from stayweave.llm.words import slices, utf8
 from stayweave.operators.joins import lookup
 from stayweave.sources import folders
@@ -59,6 +59,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     the rest of the archive is still read. A dictionary is optional and may be compressed. Empty
     files and folders give no rows. A task holds one archive, compressed, which limits it to 2 GB.
     """
+    limit_batches(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_decode, from_arrow_schema(_RECORDS))
 
@@ -81,6 +82,7 @@ def write_archives(
     a response that nothing revisits. Repeated rows give repeated records, other columns are
     ignored, and no pages give a folder without records.
     """
+    limit_batches(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
