@@ -61,8 +61,8 @@ def find_contamination(
     probes = suspects.select(
         "row_key", F.size("found").alias("n_found"), F.explode("probes").alias("value")
     )
-    sketch = F.slice("shingles", 1, F.col("sketch_size"))
-    sketches = sets.select("item_key", "needed", "needed_in_sketch", F.explode(sketch).alias("value"))
+    sketch = F.explode(F.slice("shingles", 1, F.col("sketch_size")))
+    sketches = sets.select("item_key", "needed", "needed_in_sketch", sketch.alias("value"))
     candidates = (
         lookup(probes, sketches, "value")
         .where("n_found >= needed")

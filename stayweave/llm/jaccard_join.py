@@ -104,12 +104,22 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """Keep, unchanged, the row with the smallest id of each group, and all rows without links.
 
-    Identical rows cannot be told apart, so all of them stay if one does.
+    Of several rows with that id and the same text, any one stays.
     """
-    groups = group_near_duplicates(documents, **options)
-    copies = store(groups.where("doc_id > component_id").select("row_key"))
+    linkable = group_near_duplicates(documents, **options).where("n_shingles > 0")
+    surplus = store(
+        linkable.where("doc_id IS NOT NULL")
+        .groupBy("row_key", (F.col("doc_id") == F.col("component_id")).alias("is_first"))
+        .count()
+        .where("NOT is_first OR count > 1")
+    )
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    return rows.join(broadcast_if_few(copies), "row_key", "anti").select("row.*")
+    kept = rows.join(broadcast_if_few(surplus.select("row_key")), "row_key", "anti")
+    repeated = surplus.where("is_first").select("row_key")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_few(repeated), "row_key", "semi")
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def _length_of_prefix(size: Column | np.ndarray, overlap: Fraction) -> Column | np.ndarray:

@@ -185,7 +185,7 @@ def _references(labelled: DataFrame, counts: DataFrame, budget: int) -> DataFram
         .select("lang", F.xxhash64("excerpt").alias("turn"), utf8("excerpt").alias("excerpt"))
         .withColumn("room", budget - F.sum(F.length("excerpt")).over(in_turn) + F.length("excerpt"))
         .where("room > 0")
-        .select("lang", F.struct("turn", F.expr("substring(excerpt, 1, room) AS text")).alias("part"))
+        .selectExpr("lang", "struct(turn, substring(excerpt, 1, room) AS text) AS part")
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list("part"))["text"].alias("excerpts"))
     )

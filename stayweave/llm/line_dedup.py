@@ -102,7 +102,8 @@ def patience_matches(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[t
         if old_start == old_end or new_start == new_end:
             continue
         in_old, in_new = _unique(old, old_start, old_end), _unique(new, new_start, new_end)
-        anchors = _longest_chain([(in_old[line], at) for line, at in in_new.items() if line in in_old])
+        in_both = [(in_old[line], at) for line, at in in_new.items() if line in in_old]
+        anchors = _longest_chain(in_both)
         for old_at, new_at in anchors:
             matches.append((old_at, new_at))
             gaps.append((old_start, old_at, new_start, new_at))

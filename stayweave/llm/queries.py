@@ -61,15 +61,16 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how likely it is toxic, by a model that a quarter of the labels is kept from."""
+    """Per document, how likely it is toxic, by a model of three quarters of the labels."""
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
     model = train_toxicity(documents, read_table(spark, sf_dir, "labels").where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text")
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its likeliest language, by a model that a third of them is kept from."""
+    """Per document, its likeliest language, by a model of two thirds of the documents."""
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(1, 3)
     found = train_languages(documents.where(~held_out)).identify("text")
     return documents.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(

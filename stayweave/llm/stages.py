@@ -45,7 +45,7 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group with a 5-word Jaccard similarity of 0.75.
 
-    Rows with a null id or without words belong to no group, and stay.
+    Rows with a null id or without words belong to no group, and stay. Of repeated rows one stays.
     """
     return drop_near_duplicates(docs, threshold=0.75, width=5)
 

@@ -224,7 +224,10 @@ class _Counts:
         base = (count - left_out + 1) / (totals[_ROOT] - left_out + types[_ROOT] + 1)
         return own + weight * base, base, count
 
-    def sum_scores(self, tokens: np.ndarray, nodes: np.ndarray, owners: np.ndarray, size: int):
+    def sum_scores(
+        self, tokens: np.ndarray, nodes: np.ndarray, owners: np.ndarray, size: int
+    ) -> dict[str, np.ndarray]:
+        """What the tokens add to the figures of each of `size` texts."""
         probability, base, count = self.estimate(tokens, nodes)
         return {
             "n_known": np.bincount(owners[count > 0], minlength=size),
@@ -264,7 +267,7 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> tuple
     tokens = reported.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     nodes = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
     nodes = nodes.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    keys, suffixes, depths = (np.append(0, nodes[name].to_numpy()) for name in nodes.column_names[:3])
+    keys, suffixes, depths = (np.append(0, nodes[name]) for name in ("key", "suffix", "depth"))
     parents = pd.Index(keys).get_indexer(suffixes).astype(np.int32)
     return {"key": keys, "parent": parents, "depth": depths}, tokens
 
@@ -281,8 +284,14 @@ def _count_in_blocks(
 
 
 def _summed(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """One count per token and node, ordered by token so that the repeats compress."""
+    """One count per token and node, ordered by token so that the repeats compress.
+
+    Hashes lie far apart and node numbers are small, so their sum sorts by both at once. Only if
+    two different pairs have the same sum does it take a slower sort.
+    """
     order = np.argsort(tokens + nodes)
+    if len(run_starts((tokens + nodes)[order])) < len(run_starts(tokens[order], nodes[order])):
+        order = np.lexsort((nodes, tokens))
     tokens, nodes = tokens[order], nodes[order]
     starts = run_starts(tokens, nodes)
     return [tokens[starts], nodes[starts], np.add.reduceat(counts[order], starts)]
@@ -390,4 +399,5 @@ def _score_shard(tree: Tree, requests: pa.Table, counts: pa.Table) -> pa.Table:
     tokens, states, row_keys = entries(requests, "key", "node", "row_key")
     owners, distinct = pd.factorize(row_keys)
     known = _Counts(tree, *entries(counts, "key", "node", "count"))
-    return pa.table({"row_key": distinct, **known.sum_scores(tokens, states, owners, len(distinct))})
+    sums = known.sum_scores(tokens, states, owners, len(distinct))
+    return pa.table({"row_key": distinct, **sums})

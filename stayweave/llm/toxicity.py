@@ -63,8 +63,10 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer = Scorer(tables.value)
             for texts in batches:
-                pieces = (_pieces(texts[part]) for part in slices(texts))
-                scores = [calibration.probability(scorer.log_ratios(*p), p[1]) for p in pieces]
+                scores = [
+                    calibration.probability(scorer.log_ratios(symbols, sizes), sizes)
+                    for symbols, sizes in (_pieces(texts[part]) for part in slices(texts))
+                ]
                 yield pa.array(np.concatenate(scores))
 
         return toxicity(utf8(text))
@@ -97,10 +99,7 @@ def train_toxicity(
     sample = _sample(documents, known, max_class_documents, max_class_bytes).toArrow()
     sample = sample.sort_by([("toxic", "ascending"), ("turn", "ascending")])
     classes = sample["toxic"].to_numpy()
-    texts = sample["text"].combine_chunks()
-    parts = [_pieces(texts[part]) for part in slices(texts, _FITTING_BYTES)] or [_pieces(texts)]
-    symbols, sizes = map(np.concatenate, zip(*parts))
-    del sample, texts, parts
+    symbols, sizes = _pieces_of_all(sample["text"].combine_chunks())
     counted = Sample(symbols, sizes, classes, order)
 
     evidence, calibration = np.inf, Calibration(0.0, 0.0, _logit(toxic_share))
@@ -124,6 +123,11 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return Words(texts, NO_PUNCTUATION).pieces(_PIECE_BYTES)
 
 
+def _pieces_of_all(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    parts = [_pieces(texts[part]) for part in slices(texts, _FITTING_BYTES)] or [_pieces(texts)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int) -> DataFrame:
     """The `text` and class of the sampled documents. Only ids are ranked, so no text shuffles."""
     present = labels.join(documents.select("doc_id"), "doc_id", "semi")
@@ -138,7 +142,8 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int)
         texts.select("toxic", "text")
         .where(F.length("text") <= most_bytes)
         .distinct()
-        .withColumns({"turn": F.rank().over(in_turn), "bytes": F.sum(F.length("text")).over(in_turn)})
+        .withColumn("turn", F.rank().over(in_turn))
+        .withColumn("bytes", F.sum(F.length("text")).over(in_turn))
         .where((F.col("turn") <= most) & (F.col("bytes") <= most_bytes))
     )
 

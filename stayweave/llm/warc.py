@@ -127,7 +127,8 @@ def _page_record(page: dict, date: str) -> bytes:
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(page['payload'])}\r\n\r\n"
     )
-    return warc_format.record_bytes(fields, http_head.encode() + (b"" if revisit else page["payload"]))
+    body = b"" if revisit else page["payload"]
+    return warc_format.record_bytes(fields, http_head.encode() + body)
 
 
 def _train_dictionary(rows: DataFrame, date: str) -> bytes:
