@@ -191,7 +191,7 @@ class InputLedger:
     """Which inputs, such as files, each version of a keyed table has taken in.
 
     An entry is written before its version and counts only once that is complete, so a stopped run
-    neither loses an input nor takes it twice. Entries are rows, and never all reach the driver.
+    neither loses an input nor takes it twice. Entries are rows, and are compared by a join.
     """
 
     def __init__(self, table: KeyedTable) -> None:
