@@ -70,9 +70,9 @@ def read_weather_by_location(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def list_weather_files(spark: SparkSession, path: str) -> DataFrame:
-    """The URI of each `file` under `path` that has rows. No column of them is read."""
-    rows = spark.read.schema("lat double").parquet(path)
-    return rows.select(F.col("_metadata.file_path").alias("file")).distinct()
+    """The URI of each data `file` under `path`. Naming a schema saves opening any of them."""
+    files = spark.read.schema("lat double").parquet(path).inputFiles()
+    return spark.createDataFrame([(file,) for file in files], "file string")
 
 
 def _weather_column(name: str, found_type: str | None) -> Column | str:
