@@ -7,13 +7,14 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayweave.llm.exchange import store
-from stayweave.llm.words import row_key
+from stayweave.llm.words import row_key, run_starts, span_hashes
 from stayweave.operators.joins import lookup
 from stayweave.operators.projection import with_columns_once
 
@@ -34,10 +35,11 @@ def remove_shared_blocks(
     """Return `documents` with a shorter `text`, and the numbers of its `removed_lines`, from 0.
 
     A line that at most `rare_documents` documents have pairs each of them with the first, by id.
-    More frequent lines are not dropped: they pair a document with their first holder if they add
-    up to `min_block_chars`, so a page that was copied a million times is found as well. Each pair
-    is aligned, and every aligned block of at least `min_block_chars` characters is deleted from
-    the later document. Lines are compared without the blanks around them, on the input.
+    More frequent lines are not dropped: each shortest run of lines that has `min_block_chars`
+    characters pairs a document with the run's first holder. So every line of a shared block meets
+    a partner that has it in such a run, however common the line or the block is. Each pair is
+    aligned, and every aligned block of at least `min_block_chars` characters is deleted from the
+    later document. Lines are compared without the blanks around them, on the input.
 
     Each row gives one row, unless it loses its last word and `drop_emptied` is set. Null and empty
     texts stay as they are, and long ones are aligned whole. Repeats within a document, or between
@@ -130,9 +132,11 @@ def _lines(text: str) -> Column:
 
 
 def _overlapping_pairs(outlines: DataFrame, min_chars: int, rare_documents: int) -> DataFrame:
-    """Each `row_key` with its earlier `partner`s: at most one per line, however frequent it is."""
+    """Each `row_key` with its earlier `partner`s: one per line or run, however frequent it is."""
     distinct_lines = F.inline(F.array_distinct(F.arrays_zip("hashes", "chars")))
-    held = outlines.select("doc_id", "row_key", distinct_lines).where("chars > 0")
+    lines = outlines.select("doc_id", "row_key", distinct_lines).where("chars > 0")
+    runs = outlines.mapInArrow(partial(_shortest_runs, min_chars), lines.schema)
+    held = lines.union(runs)
     shared = store(
         held.groupBy("hashes")
         .agg(F.count("*").alias("holders"), F.min(F.struct("doc_id", "row_key")).alias("first"))
@@ -148,6 +152,32 @@ def _overlapping_pairs(outlines: DataFrame, min_chars: int, rare_documents: int)
     )
 
 
+def _shortest_runs(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs that start or end at a short line and just reach `min_chars`.
+
+    Together with its long lines, these cover any block of that size without leaving it.
+    """
+    for batch in batches:
+        hashes, chars = (batch[name].flatten().to_numpy() for name in ("hashes", "chars"))
+        owners = np.repeat(np.arange(len(batch)), batch["chars"].value_lengths().to_numpy())
+        before = np.concatenate([[0], np.cumsum(chars)])
+        short = np.flatnonzero((chars > 0) & (chars < min_chars))
+        back = np.searchsorted(before, before[short + 1] - min_chars, side="right") - 1
+        onward = np.searchsorted(before, before[short] + min_chars)
+        starts, ends = np.concatenate([short, back]), np.concatenate([onward, short + 1])
+        whole = np.flatnonzero((starts >= 0) & (ends <= len(chars)))
+        whole = whole[owners[starts[whole]] == owners[ends[whole] - 1]]
+        keys, owners = span_hashes(hashes, starts[whole], ends[whole]), owners[starts[whole]]
+        order = np.lexsort((keys, owners))
+        order = order[run_starts(owners[order], keys[order])]
+        yield (
+            batch.select(["doc_id", "row_key"])
+            .take(owners[order])
+            .append_column("hashes", pa.array(keys[order]))
+            .append_column("chars", pa.array(np.full(len(order), min_chars, np.int32)))
+        )
+
+
 def _lines_to_delete(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAIRS_AT_ONCE):

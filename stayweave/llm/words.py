@@ -18,6 +18,7 @@ BLOCK_BYTES = 3 << 20
 
 _SPACE = ord(" ")
 _ODD = np.int64(0x2545F4914F6CDD1D)
+_INVERSE_OF_ODD = np.uint64(pow(int(_ODD), -1, 1 << 64)).view(np.int64)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
@@ -78,6 +79,13 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mix(earlier * _ODD + later)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each `hashes[start:end]`, which must not be empty, at one cost for any length."""
+    powers, inverses = (np.cumprod(np.full(len(hashes), base)) for base in (_ODD, _INVERSE_OF_ODD))
+    sums = np.concatenate([[0], np.cumsum(hashes * powers)])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which any of the equally long `columns` takes a new value."""
     changed = np.zeros(len(columns[0]), bool)

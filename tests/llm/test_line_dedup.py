@@ -1,3 +1,6 @@
+import random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,6 +62,29 @@ def test_frequent_lines_are_not_exempt(spark):
     assert after == {number: ([f"own {number}"], [0, 1]) for number in range(1, 60)}
 
 
+@pytest.mark.parametrize("rare_documents", [1, 100])
+def test_a_block_is_found_although_other_documents_had_each_line_first(spark, rare_documents):
+    menu = ["Home and garden", "Offers of the week", "", "Contact our team", "Log in"]
+    rows = [(number, f"{line}\n{prose(number + 10, 12)}") for number, line in enumerate(menu)]
+    rows += [(10, "\n".join([A, *menu])), (11, "\n".join([*menu, B]))]
+    after = texts_after(spark, rows, rare_documents=rare_documents)
+    assert after.pop(11) == ([B], [0, 1, 2, 3, 4])
+    assert not any(removed for _, removed in after.values())
+
+
+def test_the_lines_deleted_are_those_of_comparing_all_pairs(spark):
+    rng = random.Random(0)
+    stock = [f"{number} ".ljust(rng.choice([4, 15, 30, 60]), "x") for number in range(14)]
+    pages = [[line for line in stock if rng.random() < 0.6] for _ in range(120)]
+    expected = {}
+    for number, page in enumerate(pages):
+        blocks = (block for earlier in pages[:number] for block in common_blocks(earlier, page))
+        long = (block for block in blocks if sum(len(page[line]) for line in block) >= 50)
+        expected[number] = sorted({line for block in long for line in block})
+    after = texts_after(spark, list(enumerate(map("\n".join, pages))), rare_documents=3)
+    assert {number: removed for number, (_, removed) in after.items()} == expected
+
+
 def test_a_document_that_loses_its_last_word_can_be_dropped(spark):
     rows = [(1, f"{A}\n{B}"), (2, f" \n{A}\n{B}\n"), (3, f"{B}\n."), (4, " ")]
     assert texts_after(spark, rows, drop_emptied=True).keys() == {1, 3, 4}

@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stayweave.llm.exchange import deal, entries
-from stayweave.llm.words import AS_WRITTEN, LOWER_CASE, Words, slices
+from stayweave.llm.words import AS_WRITTEN, LOWER_CASE, Words, mix, slices, span_hashes
 from tests.llm.corpus import shingles_of, words_of
 
 TEXTS = st.lists(st.text("aAbé\x00 \n\x0b\x1c", max_size=40), max_size=6)
@@ -50,3 +50,11 @@ def test_dealing_keeps_entries_whole_and_keys_together(keys, shards):
     assert sorted(zip(places, dealt_keys)) == list(enumerate(keys))
     for row in rows.to_pylist():
         assert {key % 2**64 % shards for key in row["key"]} == {row["shard"]}
+
+
+@given(st.lists(st.integers(1, 3), min_size=1, max_size=12))
+def test_spans_hash_alike_exactly_if_they_are_equal_wherever_they_stand(values):
+    starts, ends = np.triu_indices(len(values) + 1, 1)
+    hashes = span_hashes(mix(np.array(values)), starts, ends).tolist()
+    plain = [tuple(values[start:end]) for start, end in zip(starts, ends)]
+    assert len(set(zip(plain, hashes, strict=True))) == len(set(plain)) == len(set(hashes))
