@@ -22,6 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under `folder`, and their total size."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at `path`."""
     file_system, location = locate(spark, path)

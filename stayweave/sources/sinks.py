@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayweave.sources import folders
+
 PREVIEW_ROWS = 20
 
+# A year is scattered if it has more than a few files, and they are tiny on average.
+_FEW_FILES = 16
+_TINY_FILE_BYTES = 1 << 20
+
 # Spark trims text on its way into CSV unless told not to, which would merge different names.
 _CSV_OPTIONS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -29,9 +36,11 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     """Replace `path` with one Parquet folder per `year` and return what it now holds.
 
-    Years that `rows` lacks disappear, whatever the session's overwrite mode is.
+    Years that `rows` lacks disappear, whatever the session's overwrite mode is. The rows are not
+    shuffled, except those of years so rare that they would be left in many tiny files.
     """
     _year_writer(rows, "static").parquet(path)
+    _gather_scattered_years(rows.sparkSession, path, rows.schema)
     return read_by_year(rows.sparkSession, path, rows.schema)
 
 
@@ -50,6 +59,7 @@ def replace_years(rows: DataFrame, path: str, emptied_years: Iterable[str] = ())
     _year_writer(rows, "dynamic").parquet(path)
     for year in emptied_years:
         _empty_year(rows.sparkSession, path, rows.schema, year)
+    _gather_scattered_years(rows.sparkSession, path, rows.schema)
 
 
 def read_by_year(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -73,6 +83,19 @@ def _year_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
     return writer.partitionBy("year")
 
 
+def _gather_scattered_years(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Rewrite the years to which many tasks gave a few rows each, reading no other year."""
+    scattered = []
+    for name in folders.list_names(spark, path):
+        if name.startswith("year="):
+            files, size = folders.files_and_bytes(spark, f"{path}/{name}")
+            if files > _FEW_FILES and size < files * _TINY_FILE_BYTES:
+                scattered.append(unquote(name.removeprefix("year=")))
+    if scattered:
+        rows = read_by_year(spark, path, schema).where(F.col("year").isin(scattered))
+        _year_writer(rows.hint("rebalance", "year"), "dynamic").parquet(path)
+
+
 def _empty_year(spark: SparkSession, path: str, schema: StructType, year: str) -> None:
     """Overwrite one partition with no rows, which only Spark's SQL interface can express."""
     view = f"years_{uuid.uuid4().hex}"

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from stayweave import Files, Topic, workspace
-from stayweave.sources import folders
+from stayweave.sources import folders, sinks
 from stayweave.sources.files import AVRO_FORMAT, WEATHER_COLUMNS, read_files, read_weather
 from stayweave.sources.sinks import read_by_year, read_csv, replace_years, write_by_year, write_csv
 from stayweave.sources.stored import Journal, KeyedTable
@@ -71,6 +71,15 @@ def test_single_years_can_be_replaced_and_emptied(spark, tmp_path):
     assert not (tmp_path / "year=2025").exists()
 
 
+def test_a_rare_year_is_gathered_and_a_large_one_is_left_as_written(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_TINY_FILE_BYTES", 5_000)
+    year = "CASE WHEN id % 2000 = 0 THEN '0024' WHEN id % 2000 = 1 THEN 'n/a' ELSE '2024' END"
+    rows = spark.range(40_000, numPartitions=20).selectExpr("id", f"{year} AS year")
+    assert_rows(write_by_year(rows, str(tmp_path)), rows.collect())
+    files = {year.name: len(list(year.glob("*.parquet"))) for year in tmp_path.glob("year=*")}
+    assert files == {"year=0024": 1, "year=n%2Fa": 1, "year=2024": 20}
+
+
 class TestStoredTables:
     @pytest.fixture
     def rows(self, spark):
