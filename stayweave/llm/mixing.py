@@ -63,16 +63,23 @@ class Mixture:
 
         `documents` are those that were planned. A space joins words, a line break documents.
         """
-        row, slot = ["doc_id", "row_key"], ["shard", "slot", "source_no", "epoch", "length"]
-        wanted = self.pieces().groupBy(*row).agg(
-            F.collect_list(F.struct(*slot, "start", "skipped", "tokens")).alias("pieces")
+        slot = ["shard", "slot", "source_no", "epoch", "length"]
+        # A struct equals its copy also if the id is null. So the join needs no keys of its own, and
+        # shares one shuffle of the texts with dropping their repeats.
+        row = F.struct("doc_id", "row_key").alias("row")
+        wanted = (
+            self.pieces()
+            .groupBy("doc_id", "row_key", "source_no", "start")
+            .agg(F.collect_list(F.struct(*slot, "start", "skipped", "tokens")).alias("pieces"))
+            .select(row, "pieces")
         )
-        texts = documents.select("doc_id", row_key().alias("row_key"), "text").dropDuplicates(row)
+        keyed = documents.select("doc_id", row_key().alias("row_key"), "text")
+        texts = keyed.select(row, "text").dropDuplicates(["row"])
         words = F.slice("words", (F.col("skipped") + 1).cast("int"), F.col("tokens").cast("int"))
         part = F.struct("start", "doc_id", F.array_join(words, " ").alias("text"))
         filled = (
-            texts.join(wanted, [texts[name].eqNullSafe(wanted[name]) for name in row])
-            .select(texts["doc_id"], "pieces", split_words("text").alias("words"))
+            texts.join(wanted.hint("merge"), "row")
+            .select("row.doc_id", "pieces", split_words("text").alias("words"))
             .select("doc_id", "words", F.inline("pieces"))
             .select(*slot, part.alias("part"))
             .repartition("shard", "slot")

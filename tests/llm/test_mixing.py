@@ -84,3 +84,13 @@ def test_no_documents_give_an_empty_mixture(spark):
     mixture = plan_mixture(documents, repeating_weights(documents, (1,)))
     assert_rows(mixture.usage(), [])
     assert_rows(mixture.blocks(documents), [])
+
+
+def test_texts_are_shuffled_once_to_meet_their_pieces(spark, capsys):
+    rows = [(None, "a b c", "web"), (None, "a b c", "web"), (1, "d e", "web")]
+    documents = frame(spark, rows, "doc_id long, text string, source string")
+    mixture = plan_mixture(documents, repeating_weights(documents, [1]), budget=1)
+    blocks = mixture.blocks(documents)
+    blocks.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(row#") == 2
+    assert sorted(blocks.first().text.split("\n")) == ["a b c", "a b c", "d e"]
