@@ -58,7 +58,11 @@ def temperature_per_id(stays: DataFrame, extra: Sequence[Column] = ()) -> DataFr
 
 
 def attach_id_temperature(stays: DataFrame) -> DataFrame:
-    """Give every row with an id what `temperature_per_id` computes for that id."""
+    """Give every row with an id what `temperature_per_id` computes for that id.
+
+    `stays` should be narrow. They are stored, so that looking for hot ids and treating those apart
+    does not read, parse and join the bookings again.
+    """
 
     def by_window(rows: DataFrame) -> DataFrame:
         same_id = Window.partitionBy("id")
@@ -67,7 +71,8 @@ def attach_id_temperature(stays: DataFrame) -> DataFrame:
     def by_join(rows: DataFrame) -> DataFrame:
         return lookup(rows, materialize(temperature_per_id(rows)), "id")
 
-    return treat_hot_keys_apart(stays.where(F.col("id").isNotNull()), "id", by_window, by_join)
+    identified = materialize(stays.where(F.col("id").isNotNull()))
+    return treat_hot_keys_apart(identified, "id", by_window, by_join)
 
 
 def keep_warm(temperatures: DataFrame, above_c: float = FREEZING_C) -> DataFrame:
