@@ -1,18 +1,21 @@
 """A probabilistic suffix tree: a language model whose contexts are as long as they are useful.
 
-As in the algorithm of Ron, Singer and Tishby, a context is a candidate if it precedes a given
-share of all tokens, and is retained if its next-token distribution diverges from that of its
-suffix. The share bounds the tree, which is broadcast. The next-token counts grow with the corpus
-and stay in a table, sharded by the token that they predict.
+As in the algorithm of Ron, Singer and Tishby, a context is retained if its next-token distribution
+diverges from that of its suffix. Every context with a least count is tested, in any size of corpus.
+
+The most frequent contexts form the top of the tree, which is broadcast, and their next-token counts
+are sharded by the token that they predict. Every other context lies in a branch: a rare context
+whose suffix is in the top, with all that extend it. Branches are sharded by the hash of that first
+context, so no frequent context fills a shard. Where the top ends has no effect on the scores.
 
 A token is a word, with A to Z in lower case, or the end of a text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -43,10 +46,21 @@ from stayweave.llm.words import (
 DISCOUNT = 0.9
 
 _END = 1
+_NO_WORD = 2
 _ROOT = 0
 _COUNTS = "token long, node int, count long"
 _DEALT_COUNTS = "shard int, key array<long>, node array<int>, count array<long>"
 _SUMS = "row_key long, n_known long, base_score double, score double"
+# How often `token` followed `context`, in the branch `key`, which hangs from `node` of the top.
+_BRANCH_COUNTS = "key long, node int, context long, suffix long, depth int, token long, count long"
+# A token's probability is `own` plus `weight` times its probability at `node` of the top.
+_REQUESTS = (
+    "shard int, key array<long>, node array<int>, row_key array<long>, "
+    "own array<double>, weight array<double>"
+)
+# Branches are counted in parts, each of which frees its shuffle files before the next begins.
+_BRANCH_PARTS = 2
+_FILTER_WORDS = 1 << 20
 
 # Arrays with an entry per node, the root first: the `key` of its context, its `parent` (the context
 # without its oldest token), its `depth`, the `total` and the number of `types` that followed it,
@@ -56,10 +70,15 @@ Tree = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The `tree`, and the `counts` (`token`, `node`, `count`) of the nodes that scoring reaches."""
+    """The top of the `tree`, its `counts` (`token`, `node`, `count`), and the `branches` below it.
+
+    Both tables hold only the contexts that scoring reaches.
+    """
 
     tree: Tree
     counts: DataFrame
+    branches: DataFrame
+    max_depth: int
 
     @property
     def train_tokens(self) -> int:
@@ -68,7 +87,11 @@ class SuffixTreeModel:
     def retained_by_depth(self) -> list[int]:
         """How many contexts of each length were retained."""
         retained = self.tree["state"] == np.arange(len(self.tree["state"]))
-        return np.bincount(self.tree["depth"][retained]).tolist()
+        sizes = np.bincount(self.tree["depth"][retained], minlength=self.max_depth + 1)
+        rare = self.branches.where("retained").groupBy("depth").agg(F.count_distinct("context"))
+        for depth, size in rare.collect():
+            sizes[depth] += size
+        return np.trim_zeros(sizes, "b").tolist()
 
     def score(self, documents: DataFrame, broadcast_counts: int = 600_000) -> DataFrame:
         """Give each row its `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -90,15 +113,26 @@ class SuffixTreeModel:
             F.col("doc_id").cast("long"), row_key().alias("row_key"), utf8("text").alias("text")
         )
         shards = max(shards_for_words(texts), shard_count(texts, self.counts.count()))
+        marks = context.broadcast(_context_filter(self.branches.where("retained")))
+        walk = partial(_walk, tree, common, marks, self.max_depth)
         near = texts.mapInArrow(
-            partial(_score_common, tree, common), f"{_SUMS}, doc_id long, n_tokens long"
+            partial(_score_common, walk), f"{_SUMS}, doc_id long, n_tokens long"
         )
-        requests = texts.mapInArrow(
-            partial(_request_others, tree, common, shards),
-            "shard int, key array<long>, node array<int>, row_key array<long>",
+        in_top = texts.mapInArrow(partial(_request_others, walk, shards), _REQUESTS)
+        in_branches = (
+            texts.mapInArrow(
+                partial(_request_branches, walk, shards),
+                f"{_occurrence_schema(self.max_depth)}, row_key array<long>",
+            )
+            .groupBy("shard")
+            .cogroup(_by_key(self.branches, shards).groupBy("shard"))
+            .applyInArrow(
+                lambda asked, rows: _smooth_in_branches(tree.value, shards, asked, rows), _REQUESTS
+            )
         )
         far = (
-            requests.groupBy("shard")
+            in_top.union(in_branches)
+            .groupBy("shard")
             .cogroup(_by_token(self.counts, shards).groupBy("shard"))
             .applyInArrow(lambda asked, counts: _score_shard(tree.value, asked, counts), _SUMS)
         )
@@ -124,17 +158,21 @@ class SuffixTreeModel:
 def train_suffix_tree(
     documents: DataFrame,
     max_depth: int = 3,
-    min_share: float = 2e-5,
+    min_share: float = 0.0,
     min_count: int = 4,
     min_divergence: float = 4.0,
+    broadcast_share: float = 2e-5,
 ) -> SuffixTreeModel:
     """Learn from every token of the `text` of `documents`.
 
-    A context of up to `max_depth` tokens is tested if it precedes `min_share` of all tokens, and
-    at least `min_count`. It is retained if its count times the Kullback-Leibler divergence from
-    its suffix is at least `min_divergence` nats. Each token is left out of the estimates that
-    judge it, so chance alone retains nothing. Distributions are smoothed towards their suffix's
-    by absolute discounting.
+    Every context of up to `max_depth` tokens that occurs `min_count` times is tested, unless a
+    `min_share` of all tokens is asked for as well. It is retained if its count times the
+    Kullback-Leibler divergence from its suffix is at least `min_divergence` nats. Each token is
+    left out of the estimates that judge it, so chance alone retains next to nothing. Distributions
+    are smoothed towards their suffix's by absolute discounting.
+
+    Contexts that precede `broadcast_share` of all tokens go to every task, and each branch holds
+    less than that share. It changes where the work is done, and never the model.
 
     A null text counts as empty, repeated rows count each time, and other columns are ignored.
     Without rows, every token is unknown and has probability 1.
@@ -142,7 +180,7 @@ def train_suffix_tree(
     limit_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     texts = documents.select(utf8("text").alias("text"))
-    tree, tokens = _candidate_tree(texts, max_depth, min_share)
+    tree, tokens = _top_of_tree(texts, max_depth, broadcast_share)
     shards, candidates = shard_count(texts, tokens), context.broadcast(tree)
     counts = store(
         texts.mapInArrow(partial(_count_in_blocks, candidates, shards), _DEALT_COUNTS)
@@ -152,7 +190,8 @@ def train_suffix_tree(
     totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("types"))
     tree = tree | _per_node(totals, len(tree["key"]))
 
-    tested = tree["total"] >= max(min_count, 2, min_share * tokens)
+    least = max(min_count, 2, min_share * tokens)
+    tested = tree["total"] >= least
     counted = context.broadcast(tree | {"tested": tested})
     gains = (
         _by_token(counts, shards)
@@ -162,13 +201,16 @@ def train_suffix_tree(
         .agg(F.sum("gain").alias("gain"))
     )
     retained = tested & (_per_node(store(gains), len(tested))["gain"] >= min_divergence)
-    tree["state"], reachable = _prune(tree, retained)
+    branches = _grow_branches(texts, counted, counts, shards, max_depth, least, min_divergence)
+    bearing = branches.select("node").distinct().toArrow()["node"].to_numpy()
+    tree["state"], reachable = _prune(tree, retained, bearing)
     kept = context.broadcast(reachable)
 
     def keep_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.filter(kept.value[batch["node"].to_numpy()]) for batch in batches)
 
-    return SuffixTreeModel(tree, store(counts.mapInArrow(keep_reachable, _COUNTS)))
+    reached = store(counts.mapInArrow(keep_reachable, _COUNTS))
+    return SuffixTreeModel(tree, reached, branches, max_depth)
 
 
 class _Tokens:
@@ -195,6 +237,23 @@ class _Tokens:
             nodes[at] = found[found >= 0]
         return nodes
 
+    def below_top(
+        self, tree: Tree, nodes: np.ndarray, max_depth: int
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The tokens with a context beyond their deepest node, and their occurrences in a branch.
+
+        An occurrence has the branch's `key` and `node`, the `token`, and the older words.
+        """
+        depths, longest = tree["depth"][nodes], np.minimum(self._places + 1, max_depth)
+        at = np.flatnonzero(depths < longest)
+        nodes, depths, longest = nodes[at], depths[at] + 1, longest[at]
+        keys = chain(tree["key"][nodes], self.hashes[at - depths])
+        occurrences = {"key": keys, "node": nodes, "token": self.hashes[at]}
+        for step, name in enumerate(_older_words(max_depth), 1):
+            words = self.hashes.take(at - depths - step, mode="wrap")
+            occurrences[name] = np.where(depths + step <= longest, words, _NO_WORD)
+        return at, occurrences
+
 
 class _Counts:
     """Some of the counts. With each count of a token come its counts at that node's ancestors."""
@@ -206,10 +265,10 @@ class _Counts:
     def of(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return self._counts[self._index.get_indexer(chain(tokens, nodes))]
 
-    def estimate(
+    def smooth(
         self, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's probability at its node and at the root, and its count at the root."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each token gets below the root, and the weight left for the root."""
         totals, types, parents = (self._tree[name] for name in ("total", "types", "parent"))
         own, weight = np.zeros(len(tokens)), np.ones(len(tokens))
         at = np.flatnonzero(nodes != _ROOT)
@@ -220,28 +279,42 @@ class _Counts:
             weight[at] *= DISCOUNT * (types[nodes] - left_out * (count == 0)) / total
             nodes = parents[nodes]
             at, nodes = at[nodes != _ROOT], nodes[nodes != _ROOT]
+        return own, weight
+
+    def estimate(
+        self, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's probability at its node and at the root, and its count at the root."""
+        totals, types = self._tree["total"], self._tree["types"]
+        own, weight = self.smooth(tokens, nodes, left_out)
         count = self.of(tokens, np.int32(_ROOT))
         base = (count - left_out + 1) / (totals[_ROOT] - left_out + types[_ROOT] + 1)
         return own + weight * base, base, count
 
     def sum_scores(
-        self, tokens: np.ndarray, nodes: np.ndarray, owners: np.ndarray, size: int
+        self,
+        tokens: np.ndarray,
+        nodes: np.ndarray,
+        owners: np.ndarray,
+        size: int,
+        own: np.ndarray | float = 0.0,
+        weight: np.ndarray | float = 1.0,
     ) -> dict[str, np.ndarray]:
         """What the tokens add to the figures of each of `size` texts."""
         probability, base, count = self.estimate(tokens, nodes)
         return {
             "n_known": np.bincount(owners[count > 0], minlength=size),
             "base_score": np.bincount(owners, np.log10(base), size).astype(float),
-            "score": np.bincount(owners, np.log10(probability), size).astype(float),
+            "score": np.bincount(owners, np.log10(own + weight * probability), size).astype(float),
         }
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Tree, int]:
-    """A tree with every context that has `min_share`, and the number of tokens.
+def _top_of_tree(texts: DataFrame, max_depth: int, share: float) -> tuple[Tree, int]:
+    """A tree with every context that has `share`, and the number of tokens.
 
     A block reports the contexts that have half that share in it. What goes unreported is less
-    than half of `min_share` overall, so keeping those with the other half loses none of them,
-    and keeps at most 2 / `min_share` per depth.
+    than half of `share` overall, so keeping those with the other half loses none of them,
+    and keeps at most 2 / `share` per depth.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +327,7 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> tuple
                 numbers, distinct = pd.factorize(longer)
                 counts, suffixes = np.bincount(numbers), np.empty_like(distinct)
                 suffixes[numbers] = keys[possible]
-                frequent = counts >= min_share / 2 * len(tokens.hashes)
+                frequent = counts >= share / 2 * len(tokens.hashes)
                 columns = [distinct, suffixes, np.full(len(counts), depth), counts]
                 yield pa.record_batch(columns, ["key", "suffix", "depth", "count"]).filter(frequent)
                 at, keys = at[possible][frequent[numbers]], longer[frequent[numbers]]
@@ -265,7 +338,7 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float) -> tuple
         .agg(F.sum("count").alias("count"))
     )
     tokens = reported.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    nodes = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
+    nodes = reported.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * tokens))
     nodes = nodes.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
     keys, suffixes, depths = (np.append(0, nodes[name]) for name in ("key", "suffix", "depth"))
     parents = pd.Index(keys).get_indexer(suffixes).astype(np.int32)
@@ -313,12 +386,17 @@ def _count_at_all_depths(tree: Tree, shard: pa.Table) -> pa.Table:
 
 
 def _by_token(counts: DataFrame, shards: int) -> DataFrame:
+    return _by_key(counts.withColumnRenamed("token", "key"), shards)
+
+
+def _by_key(rows: DataFrame, shards: int) -> DataFrame:
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, nodes, totals = (column.to_numpy() for column in batch.columns)
-            yield deal(shards, tokens, node=nodes, count=totals)
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield deal(shards, **dict(zip(batch.column_names, columns)))
 
-    return counts.mapInArrow(regroup, _DEALT_COUNTS)
+    arrays = (f"{name} array<{kind}>" for name, kind in rows.dtypes if name != "key")
+    return rows.mapInArrow(regroup, ", ".join(["shard int", "key array<long>", *arrays]))
 
 
 def _per_node(figures: DataFrame, size: int) -> Tree:
@@ -343,16 +421,195 @@ def _divergences(tree: Tree, shard: pa.Table) -> pa.Table:
     return pa.table({"node": np.flatnonzero(gains).astype(np.int32), "gain": gains[gains != 0]})
 
 
-def _prune(tree: Tree, retained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's state, and whether it is a retained node or one that smooths a retained node."""
+def _prune(
+    tree: Tree, retained: np.ndarray, bearing: np.ndarray | int = _ROOT
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's state, and whether it is retained or smooths a retained node or a branch."""
     states, reachable = np.arange(len(retained), dtype=np.int32), retained.copy()
-    reachable[_ROOT] = True
-    for _ in range(tree["depth"][-1]):
+    reachable[_ROOT] = reachable[bearing] = True
+    for _ in range(tree["depth"].max()):
         states = np.where(retained[states], states, tree["parent"][states])
         reachable[tree["parent"][reachable]] = True
     return states, reachable
 
 
+def _older_words(max_depth: int) -> list[str]:
+    return [f"older_{step}" for step in range(1, max_depth)]
+
+
+def _occurrence_schema(max_depth: int) -> str:
+    words = (f"{name} array<long>" for name in ["token", *_older_words(max_depth)])
+    return ", ".join(["shard int", "key array<long>", "node array<int>", *words])
+
+
+def _columns(shard: pa.Table) -> dict[str, np.ndarray]:
+    return {
+        name: shard[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        for name in shard.column_names
+        if name != "shard"
+    }
+
+
+def _contexts(occurrences: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level of the branches: the occurrences that reach it, and their contexts there."""
+    at, keys = np.arange(len(occurrences["key"])), occurrences["key"]
+    yield at, keys
+    for name in occurrences:
+        if name.startswith("older_"):
+            words = occurrences[name][at]
+            possible = words != _NO_WORD
+            at, keys = at[possible], chain(keys[possible], words[possible])
+            yield at, keys
+
+
+def _deal_occurrences(
+    shards: int, occurrences: dict[str, np.ndarray], chosen: np.ndarray
+) -> pa.RecordBatch:
+    """Deal the `chosen` occurrences, ordered by branch so that the repeats compress."""
+    order = np.flatnonzero(chosen)
+    order = order[np.argsort(occurrences["key"][order])]
+    return deal(shards, **{name: column[order] for name, column in occurrences.items()})
+
+
+def _grow_branches(
+    texts: DataFrame,
+    top: Broadcast,
+    counts: DataFrame,
+    shards: int,
+    max_depth: int,
+    least: float,
+    min_divergence: float,
+) -> DataFrame:
+    """The counts of the contexts below the top that are `retained` or smooth a retained one."""
+    shards *= _BRANCH_PARTS
+
+    def find(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(top.value["key"])
+        for batch in text_blocks(batches):
+            tokens = _Tokens(batch["text"])
+            nodes = tokens.deepest_nodes(top.value, index)
+            _, found = tokens.below_top(top.value, nodes, max_depth)
+            yield _deal_occurrences(shards, found, found["key"] % _BRANCH_PARTS == part)
+
+    parts = [
+        store(
+            texts.mapInArrow(partial(find, part), _occurrence_schema(max_depth))
+            .groupBy("shard")
+            .applyInArrow(
+                lambda shard: _count_branches(top.value, least, min_divergence, shard),
+                _BRANCH_COUNTS,
+            )
+        )
+        for part in range(_BRANCH_PARTS)
+    ]
+    candidates = reduce(lambda rows, more: rows.union(more), parts)
+    # Left out, a token that a branch has seen once owes all its probability to the top. That
+    # factor cancels in the divergence, so only the repeated tokens have to look it up.
+    repeated = candidates.where("context = key AND count > 1").selectExpr(
+        "token", "node", "key AS branch"
+    )
+    chances = store(
+        _by_token(repeated, shards)
+        .groupBy("shard")
+        .cogroup(_by_token(counts, shards).groupBy("shard"))
+        .applyInArrow(
+            lambda asked, known: _chances_in_top(top.value, asked, known),
+            "key long, token long, chance double",
+        )
+    )
+    return store(
+        _by_key(candidates, shards)
+        .groupBy("shard")
+        .cogroup(_by_key(chances, shards).groupBy("shard"))
+        .applyInArrow(
+            lambda rows, known: _test_branches(min_divergence, rows, known),
+            f"{_BRANCH_COUNTS}, retained boolean",
+        )
+    )
+
+
+def _count_branches(top: Tree, least: float, min_divergence: float, shard: pa.Table) -> pa.Table:
+    """The next-token counts of the contexts that occur `least` times and could pass the test.
+
+    If no token follows a context twice, none follows a longer one twice either, and all their
+    divergences are negative.
+    """
+    found = _columns(shard)
+    suffixes, levels = top["key"][found["node"]], []
+    for level, (at, keys) in enumerate(_contexts(found), 1):
+        numbers, _ = pd.factorize(keys)
+        frequent = np.flatnonzero(np.bincount(numbers)[numbers] >= least)
+        pairs, distinct = pd.factorize(chain(keys[frequent], found["token"][at[frequent]]))
+        counts, examples = np.bincount(pairs), np.empty(len(distinct), np.int64)
+        examples[pairs] = frequent
+        hopeful = np.full(len(keys), min_divergence <= 0)
+        hopeful[numbers[examples[counts > 1]]] = True
+        kept = np.flatnonzero(hopeful[numbers[examples]])
+        kept = kept[np.argsort(numbers[examples[kept]])]
+        rows = at[examples[kept]]
+        columns = {
+            "key": found["key"][rows],
+            "node": found["node"][rows],
+            "context": keys[examples[kept]],
+            "suffix": suffixes[rows],
+            "depth": (top["depth"][found["node"][rows]] + level).astype(np.int32),
+            "token": found["token"][rows],
+            "count": counts[kept],
+        }
+        levels.append(pa.table(columns))
+        suffixes[at] = keys
+    return pa.concat_tables(levels)
+
+
+def _chances_in_top(top: Tree, asked: pa.Table, counts: pa.Table) -> pa.Table:
+    tokens, nodes, branches = entries(asked, "key", "node", "branch")
+    known = _Counts(top, *entries(counts, "key", "node", "count"))
+    chances = known.estimate(tokens, nodes, 1)[0]
+    return pa.table({"key": branches, "token": tokens, "chance": chances})
+
+
+def _branch_tree(rows: dict[str, np.ndarray]) -> tuple[Tree, np.ndarray]:
+    """A shard's branches as one tree, whose root stands for the top, and the node of each row."""
+    numbers, keys = pd.factorize(rows["context"])
+    nodes, size = numbers + 1, len(keys) + 1
+    parents, depths = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    parents[nodes] = pd.Index(keys).get_indexer(rows["suffix"]) + 1
+    depths[nodes] = rows["depth"]
+    tree = {
+        "key": np.append(0, keys),
+        "parent": parents,
+        "depth": depths,
+        "total": np.bincount(nodes, rows["count"], size),
+        "types": np.bincount(nodes, minlength=size),
+    }
+    return tree, nodes
+
+
+def _test_branches(min_divergence: float, shard: pa.Table, chances: pa.Table) -> pa.Table:
+    rows = _columns(shard)
+    tree, nodes = _branch_tree(rows)
+    tokens, counts = rows["token"], rows["count"]
+    branches, repeated, values = entries(chances, "key", "token", "chance")
+    places = pd.Index(chain(branches, repeated)).get_indexer(chain(rows["key"], tokens))
+    in_top, known = np.append(values, 1.0)[places], _Counts(tree, tokens, nodes, counts)
+    smoothed = (known.smooth(tokens, at, 1) for at in (nodes, tree["parent"][nodes]))
+    longer, shorter = (own + weight * in_top for own, weight in smoothed)
+    gains = np.bincount(nodes, counts * np.log(longer / shorter), len(tree["key"]))
+    retained = gains >= min_divergence
+    _, reachable = _prune(tree, retained)
+    return pa.table(rows | {"retained": retained[nodes]}).filter(reachable[nodes])
+
+
+def _context_filter(rows: DataFrame) -> np.ndarray:
+    """A bit set of fixed size that marks every `context`, and some others by chance."""
+    bits = rows.selectExpr(
+        f"shiftright(context, 6) & {_FILTER_WORDS - 1} AS node",
+        "shiftleft(1L, CAST(context & 63 AS int)) AS bits",
+    )
+    words = bits.groupBy("node").agg(F.bit_or("bits").alias("bits"))
+    return _per_node(words, _FILTER_WORDS)["bits"]
+
+
 def _largest(counts: DataFrame, most: int) -> list[np.ndarray]:
     """All counts from the lowest power of two that leaves no more than `most` of them.
 
@@ -364,40 +621,100 @@ def _largest(counts: DataFrame, most: int) -> list[np.ndarray]:
     return [column.to_numpy() for column in counts.where(digits >= lowest).toArrow().columns]
 
 
+@dataclass(frozen=True)
+class _Block:
+    """A block's `tokens`, with their `states` in the top and the texts that are their `owners`.
+
+    Those `in_branch` may have a retained context below the top, and are the `marked` ones of the
+    `occurrences`. Of the others, those that are `near` have a count in `common`.
+    """
+
+    batch: pa.RecordBatch
+    common: _Counts
+    tokens: np.ndarray
+    states: np.ndarray
+    owners: np.ndarray
+    in_branch: np.ndarray
+    near: np.ndarray
+    occurrences: dict[str, np.ndarray]
+    marked: np.ndarray
+
+
+_Walk = Callable[[Iterator[pa.RecordBatch]], Iterator[_Block]]
+
+
 def _walk(
-    tree: Tree, common: _Counts, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per block: its tokens, their states and texts, and which of them have a broadcast count."""
-    index = pd.Index(tree["key"])
+    top: Broadcast,
+    common: Broadcast,
+    marks: Broadcast,
+    max_depth: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[_Block]:
+    tree = top.value
+    index, counts = pd.Index(tree["key"]), _Counts(tree, *common.value)
     for batch in text_blocks(batches):
         tokens = _Tokens(batch["text"])
-        states = tree["state"][tokens.deepest_nodes(tree, index)]
-        owners = np.repeat(np.arange(len(batch)), tokens.sizes)
-        yield batch, tokens.hashes, states, owners, common.of(tokens.hashes, states) > 0
+        nodes = tokens.deepest_nodes(tree, index)
+        states, owners = tree["state"][nodes], np.repeat(np.arange(len(batch)), tokens.sizes)
+        below, found = tokens.below_top(tree, nodes, max_depth)
+        marked = np.zeros(len(below), bool)
+        for at, keys in _contexts(found):
+            marked[at] |= (marks.value[(keys >> 6) & (_FILTER_WORDS - 1)] >> (keys & 63)) & 1 == 1
+        in_branch = np.zeros(len(nodes), bool)
+        in_branch[below] = marked
+        near = ~in_branch & (counts.of(tokens.hashes, states) > 0)
+        found["row_key"] = batch["row_key"].to_numpy()[owners[below]]
+        yield _Block(batch, counts, tokens.hashes, states, owners, in_branch, near, found, marked)
+
+
+def _score_common(walk: _Walk, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in walk(batches):
+        batch, near = block.batch, block.near
+        sums = block.common.sum_scores(
+            block.tokens[near], block.states[near], block.owners[near], len(batch)
+        )
+        own = {"doc_id": batch["doc_id"], "n_tokens": np.bincount(block.owners)}
+        yield pa.record_batch({"row_key": batch["row_key"], **sums, **own})
 
 
-def _score_common(
-    tree: Broadcast, common: Broadcast, batches: Iterator[pa.RecordBatch]
+def _request_others(
+    walk: _Walk, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = _Counts(tree.value, *common.value)
-    for batch, tokens, states, owners, near in _walk(tree.value, counts, batches):
-        sums = counts.sum_scores(tokens[near], states[near], owners[near], len(batch))
-        own = {"doc_id": batch["doc_id"], "n_tokens": np.bincount(owners)}
-        yield pa.record_batch({"row_key": batch["row_key"], **sums, **own})
+    for block in walk(batches):
+        far = ~block.near & ~block.in_branch
+        row_keys = block.batch["row_key"].to_numpy()[block.owners[far]]
+        plain = {"own": np.zeros(len(row_keys)), "weight": np.ones(len(row_keys))}
+        yield deal(shards, block.tokens[far], node=block.states[far], row_key=row_keys, **plain)
 
 
-def _request_others(
-    tree: Broadcast, common: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
+def _request_branches(
+    walk: _Walk, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = _Counts(tree.value, *common.value)
-    for batch, tokens, states, owners, near in _walk(tree.value, counts, batches):
-        row_keys = batch["row_key"].to_numpy()[owners[~near]]
-        yield deal(shards, tokens[~near], node=states[~near], row_key=row_keys)
+    for block in walk(batches):
+        yield _deal_occurrences(shards, block.occurrences, block.marked)
+
+
+def _smooth_in_branches(top: Tree, shards: int, requests: pa.Table, shard: pa.Table) -> pa.Table:
+    """Score each token under its longest retained context in a branch, and ask the top for more."""
+    asked, rows = _columns(requests), _columns(shard)
+    tree, nodes = _branch_tree(rows)
+    retained = np.zeros(len(tree["key"]), bool)
+    retained[nodes] = rows["retained"]
+    index, states = pd.Index(tree["key"][1:]), np.full(len(asked["key"]), _ROOT)
+    for at, keys in _contexts(asked):
+        found = index.get_indexer(keys) + 1
+        states[at] = np.where(retained[found], found, states[at])
+    own, weight = _Counts(tree, rows["token"], nodes, rows["count"]).smooth(asked["token"], states)
+    in_top = np.where(states == _ROOT, top["state"][asked["node"]], asked["node"])
+    passed = {"node": in_top, "row_key": asked["row_key"], "own": own, "weight": weight}
+    return pa.table(deal(shards, asked["token"], **passed))
 
 
 def _score_shard(tree: Tree, requests: pa.Table, counts: pa.Table) -> pa.Table:
-    tokens, states, row_keys = entries(requests, "key", "node", "row_key")
+    tokens, states, row_keys, own, weight = entries(
+        requests, "key", "node", "row_key", "own", "weight"
+    )
     owners, distinct = pd.factorize(row_keys)
     known = _Counts(tree, *entries(counts, "key", "node", "count"))
-    sums = known.sum_scores(tokens, states, owners, len(distinct))
+    sums = known.sum_scores(tokens, states, owners, len(distinct), own, weight)
     return pa.table({"row_key": distinct, **sums})

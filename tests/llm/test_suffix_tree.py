@@ -77,6 +77,28 @@ def test_scores_equal_those_of_a_plain_tree(spark, min_share):
         assert_rows(model.score(frame(spark, scored), broadcast_counts), expected)
 
 
+def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
+    training = [(seed, "la " * 5000) for seed in range(100)]
+    training += [(seed, "open the pod bay doors") for seed in range(100, 104)]
+    plain = PlainTree([text for _, text in training], 3, 0, 4, 4.0)
+    assert (b"pod",) in plain.retained
+    scored = [(1, "open the pod bay doors"), (2, "la pod la bay")]
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
+    assert_rows(train_suffix_tree(frame(spark, training)).score(frame(spark, scored)), expected)
+
+
+@pytest.mark.parametrize("broadcast_share", [1e-2, 3.0])
+def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, broadcast_share):
+    training = [(seed, phrases(seed)) for seed in range(300)] + odd_documents()
+    scored = training[250:] + [(seed, phrases(seed)) for seed in range(1000, 1040)]
+    plain = PlainTree([text for _, text in training], 3, 0, 4, 4.0)
+    model = train_suffix_tree(frame(spark, training), broadcast_share=broadcast_share)
+    lengths = Counter(map(len, plain.retained))
+    assert model.retained_by_depth() == [lengths[depth] for depth in range(4)]
+    expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
+    assert_rows(model.score(frame(spark, scored), broadcast_counts=100), expected)
+
+
 def test_the_plain_trees_distributions_sum_to_one():
     plain = PlainTree(map(phrases, range(200)), 3, 0, 4, 4.0)
     for context in plain.retained:
