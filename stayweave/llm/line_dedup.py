@@ -20,6 +20,9 @@ from stayweave.operators.projection import with_columns_once
 
 _BLANKS = " \t\r\x0b\x0c"
 _PAIRS_AT_ONCE = 256
+# Each pass over the runs that remain tries this many times as many of their holders.
+_GROWTH = 16
+_HELD = "doc_id long, row_key long, hashes long, chars int"
 # A line to delete, and how many lines of its document are not blank.
 _DELETION = pa.schema(
     {"row_key": pa.int64(), "line": pa.int32(), "blank": pa.bool_(), "filled": pa.int32()}
@@ -34,12 +37,13 @@ def remove_shared_blocks(
 ) -> DataFrame:
     """Return `documents` with a shorter `text`, and the numbers of its `removed_lines`, from 0.
 
-    A line that at most `rare_documents` documents have pairs each of them with the first, by id.
-    More frequent lines are not dropped: each shortest run of lines that has `min_block_chars`
-    characters pairs a document with the run's first holder. So every line of a shared block meets
-    a partner that has it in such a run, however common the line or the block is. Each pair is
-    aligned, and every aligned block of at least `min_block_chars` characters is deleted from the
-    later document. Lines are compared without the blanks around them, on the input.
+    A line is deleted if alignment with any earlier document, by id, puts it in a block of at least
+    `min_block_chars` characters. Lines are compared without the blanks around them, on the input.
+
+    Two documents with such a block share a shortest run of lines that has `min_block_chars`
+    characters, so only those are aligned. A document first meets the first holder of each of its
+    runs, and of each line that at most `rare_documents` documents have. A run that still has a line
+    left then meets its other earlier holders, until it is gone or all of them have been tried.
 
     Each row gives one row, unless it loses its last word and `drop_emptied` is set. Null and empty
     texts stay as they are, and long ones are aligned whole. Repeats within a document, or between
@@ -59,15 +63,15 @@ def remove_shared_blocks(
         )
         .distinct()
     )
-    pairs = _overlapping_pairs(outlines, min_block_chars, rare_documents)
-    earlier = outlines.select(F.col("row_key").alias("partner"), F.col("hashes").alias("earlier"))
-    aligned = lookup(lookup(pairs, earlier, "partner"), outlines, "row_key").mapInArrow(
-        partial(_lines_to_delete, min_block_chars), from_arrow_schema(_DELETION)
-    )
-    cuts = aligned.groupBy("row_key").agg(
-        F.array_sort(F.collect_set("line")).alias("lines"),
-        F.expr("size(collect_set(IF(blank, NULL, line))) = max(filled) AS emptied"),
+    held = _lines_and_runs(outlines, min_block_chars)
+    shared = store(
+        held.groupBy("hashes")
+        .agg(F.count("*").alias("holders"), F.min(F.struct("doc_id", "row_key")).alias("first"))
+        .where("holders > 1")
     )
+    pairs = _first_pairs(held, shared, min_block_chars, rare_documents)
+    deletions = _align(pairs, outlines, min_block_chars)
+    cuts = _cuts(_try_other_holders(outlines, shared, deletions, min_block_chars))
 
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     # The cuts grow with the corpus and compress well, so their stored size must not get them
@@ -132,17 +136,25 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _overlapping_pairs(outlines: DataFrame, min_chars: int, rare_documents: int) -> DataFrame:
-    """Each `row_key` with its earlier `partner`s: one per line or run, however frequent it is."""
+def _lines_and_runs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Each document's distinct lines that are not blank, and its distinct runs."""
     distinct_lines = F.inline(F.array_distinct(F.arrays_zip("hashes", "chars")))
-    lines = outlines.select("doc_id", "row_key", distinct_lines).where("chars > 0")
-    runs = outlines.mapInArrow(partial(_shortest_runs, min_chars), lines.schema)
-    held = lines.union(runs)
-    shared = store(
-        held.groupBy("hashes")
-        .agg(F.count("*").alias("holders"), F.min(F.struct("doc_id", "row_key")).alias("first"))
-        .where("holders > 1")
-    )
+    lines = outlines.select("doc_id", "row_key", distinct_lines)
+    return lines.where(f"chars > 0 AND chars < {min_chars}").union(_runs(outlines, min_chars))
+
+
+def _runs(outlines: DataFrame, min_chars: int, deletions: DataFrame | None = None) -> DataFrame:
+    """Each document's distinct runs, without those that `deletions` cover whole."""
+    if deletions is not None:
+        cuts = _cuts(deletions).select("row_key", "lines").hint("shuffle_hash")
+        outlines = lookup(outlines, cuts, "row_key", "left")
+    return outlines.mapInArrow(partial(_shortest_runs, min_chars), _HELD)
+
+
+def _first_pairs(
+    held: DataFrame, shared: DataFrame, min_chars: int, rare_documents: int
+) -> DataFrame:
+    """Each `row_key` with the first holder of each of its lines and runs, as its `partner`."""
     return (
         lookup(held, shared, "hashes")
         .where("doc_id > first.doc_id")
@@ -153,22 +165,136 @@ def _overlapping_pairs(outlines: DataFrame, min_chars: int, rare_documents: int)
     )
 
 
+def _align(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The stored deletions that come of aligning each `row_key` with its `partner`."""
+    earlier = outlines.select(F.col("row_key").alias("partner"), F.col("hashes").alias("earlier"))
+    aligned = lookup(lookup(pairs, earlier, "partner"), outlines, "row_key").mapInArrow(
+        partial(_lines_to_delete, min_chars), from_arrow_schema(_DELETION)
+    )
+    return store(aligned.distinct())
+
+
+def _cuts(deletions: DataFrame) -> DataFrame:
+    return deletions.groupBy("row_key").agg(
+        F.array_sort(F.collect_set("line")).alias("lines"),
+        F.expr("size(collect_set(IF(blank, NULL, line))) = max(filled) AS emptied"),
+    )
+
+
+def _try_other_holders(
+    outlines: DataFrame, shared: DataFrame, deletions: DataFrame, min_chars: int
+) -> DataFrame:
+    """`deletions`, with all that the later holders of the remaining runs add to them.
+
+    The holders of a run take turns in ever larger lots. Most runs go in the first lot, so only
+    one that no holder aligns has to meet them all.
+    """
+    waiting = store(
+        lookup(_runs(outlines, min_chars, deletions), shared.where("holders > 2"), "hashes")
+        .where("doc_id > first.doc_id")
+        .select("doc_id", "row_key", "hashes")
+    )
+    if waiting.isEmpty():
+        return deletions
+    holding = store(
+        lookup(_runs(outlines, min_chars), waiting.select("hashes").distinct(), "hashes", "semi")
+    )
+    involved = store(lookup(outlines, holding.select("row_key").distinct(), "row_key", "semi"))
+    alike = _first_alike(involved, shared)
+    holders = _holders_in_turns(holding, alike)
+    copies = lookup(alike.where("doc_id > first.doc_id"), waiting, "row_key", "semi")
+    start, end = 0, _GROWTH
+    while not waiting.isEmpty():
+        lot = holders.where(f"turn >= {start} AND turn < {end}")
+        pairs = lookup(waiting, lot, "hashes").where("doc_id > partner_id")
+        pairs = pairs.select("row_key", "partner")
+        if not start:
+            pairs = pairs.union(copies.select("row_key", "first.row_key"))
+        deletions = deletions.union(_align(pairs.distinct(), involved, min_chars))
+        untried = holders.where(f"turn >= {end}").select("hashes").distinct()
+        if untried.isEmpty():
+            break
+        unsettled = lookup(involved, waiting.select("row_key").distinct(), "row_key", "semi")
+        left = lookup(_runs(unsettled, min_chars, deletions), untried, "hashes", "semi")
+        waiting = store(lookup(waiting, left, ["row_key", "hashes"], "semi"))
+        start, end = end, end * _GROWTH
+    return deletions
+
+
+def _first_alike(outlines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each document with the `first` that differs from it only in lines that no other has.
+
+    Such lines match nothing, so all that counts is where they interrupt the others. The first
+    document therefore aligns with any third one as the later ones do, and can stand for them.
+    """
+    lines = outlines.selectExpr(
+        "doc_id",
+        "row_key",
+        "size(hashes) AS size",
+        "posexplode(arrays_zip(hashes, chars)) AS (place, line)",
+    ).select("doc_id", "row_key", "size", "place", "line.*")
+    interrupted = "line.place > IF(n = 0, 0, get(lines, n - 1).place + 1)"
+    patterns = store(
+        lookup(lines.where("chars > 0"), shared.select("hashes"), "hashes", "semi")
+        .union(lines.where("chars = 0"))
+        .groupBy("doc_id", "row_key", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "hashes"))).alias("lines"))
+        .selectExpr(
+            "doc_id",
+            "row_key",
+            f"xxhash64(transform(lines, (line, n) -> struct(line.hashes, {interrupted})), "
+            "element_at(lines, -1).place < size - 1) AS pattern",
+        )
+    )
+    firsts = patterns.groupBy("pattern").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return store(lookup(patterns, firsts, "pattern").drop("pattern"))
+
+
+def _holders_in_turns(holding: DataFrame, alike: DataFrame) -> DataFrame:
+    """Per run, each holder that is the first of its kind, with a `turn` below their number.
+
+    Turns are drawn by hash, since ranking the holders of a frequent run would fall to one task.
+    """
+    firsts = lookup(holding, alike.where("row_key = first.row_key"), "row_key", "semi")
+    sizes = firsts.groupBy("hashes").agg(F.count("*").alias("holders"))
+    return store(
+        lookup(firsts, sizes, "hashes").selectExpr(
+            "hashes",
+            "row_key AS partner",
+            "doc_id AS partner_id",
+            "pmod(xxhash64(row_key), holders) AS turn",
+        )
+    )
+
+
 def _shortest_runs(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct runs that start or end at a short line and just reach `min_chars`.
+    """The distinct runs that start or end at a line and just reach `min_chars`.
 
-    Together with its long lines, these cover any block of that size without leaving it.
+    These cover any block of that size, and its blank lines too, without leaving it. A long line is
+    a run by itself, with the same hash. If the deleted `lines` are given, a run must have another.
     """
     for batch in batches:
         hashes, chars = (batch[name].flatten().to_numpy() for name in ("hashes", "chars"))
-        owners = np.repeat(np.arange(len(batch)), batch["chars"].value_lengths().to_numpy())
+        sizes = batch["chars"].value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(batch)), sizes)
         before = np.concatenate([[0], np.cumsum(chars)])
-        short = np.flatnonzero((chars > 0) & (chars < min_chars))
+        short, long = np.flatnonzero(chars < min_chars), np.flatnonzero(chars >= min_chars)
         back = np.searchsorted(before, before[short + 1] - min_chars, side="right") - 1
         onward = np.searchsorted(before, before[short] + min_chars)
-        starts, ends = np.concatenate([short, back]), np.concatenate([onward, short + 1])
+        starts = np.concatenate([short, back, long])
+        ends = np.concatenate([onward, short + 1, long + 1])
         whole = np.flatnonzero((starts >= 0) & (ends <= len(chars)))
         whole = whole[owners[starts[whole]] == owners[ends[whole] - 1]]
-        keys, owners = span_hashes(hashes, starts[whole], ends[whole]), owners[starts[whole]]
+        if "lines" in batch.column_names:
+            counts = batch["lines"].value_lengths().fill_null(0).to_numpy()
+            offsets = np.repeat(np.cumsum(sizes) - sizes, counts)
+            left = np.ones(len(chars), bool)
+            left[offsets + batch["lines"].flatten().to_numpy()] = False
+            left_before = np.concatenate([[0], np.cumsum(left)])
+            whole = whole[left_before[ends[whole]] > left_before[starts[whole]]]
+        starts, ends = starts[whole], ends[whole]
+        keys = np.where(ends - starts == 1, hashes[starts], span_hashes(hashes, starts, ends))
+        owners = owners[starts]
         order = np.lexsort((keys, owners))
         order = order[run_starts(owners[order], keys[order])]
         yield (

@@ -85,6 +85,30 @@ def test_the_lines_deleted_are_those_of_comparing_all_pairs(spark):
     assert {number: removed for number, (_, removed) in after.items()} == expected
 
 
+def test_copies_of_a_reordered_document_lose_every_line(spark):
+    rows = [(1, f"{A}\n{B}\n{C}")] + [(number, f"{B}\n{C}\n{A}") for number in range(2, 300)]
+    after = texts_after(spark, rows)
+    assert (after.pop(1), after.pop(2)) == (([A, B, C], []), ([A], [0, 1]))
+    assert after == {number: ([""], [0, 1, 2]) for number in range(3, 300)}
+
+
+def test_repeated_and_reordered_lines_are_deleted_as_by_comparing_all_pairs(spark):
+    rng = random.Random(1)
+    stock = [f"{number} ".ljust(rng.choice([4, 15, 30, 60]), "x") for number in range(10)]
+    pages = [
+        rng.choices([*stock, "", "", f"own {number}", prose(number, 12)], k=rng.randint(1, 9))
+        for number in range(500)
+    ]
+    pages += rng.choices(pages, k=30)
+    expected = {}
+    for number, page in enumerate(pages):
+        blocks = (block for earlier in pages[:number] for block in common_blocks(earlier, page))
+        long = (block for block in blocks if sum(len(page[line]) for line in block) >= 50)
+        expected[number] = sorted({line for block in long for line in block})
+    after = texts_after(spark, list(enumerate(map("\n".join, pages))))
+    assert {number: removed for number, (_, removed) in after.items()} == expected
+
+
 def test_a_document_that_loses_its_last_word_can_be_dropped(spark):
     rows = [(1, f"{A}\n{B}"), (2, f" \n{A}\n{B}\n"), (3, f"{B}\n."), (4, " ")]
     assert texts_after(spark, rows, drop_emptied=True).keys() == {1, 3, 4}
