@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -14,6 +15,9 @@ from stayweave.sources import folders
 
 PREVIEW_ROWS = 20
 
+_MARKER = "_SUCCESS"
+_SPARK_WRITES_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # A year is scattered if it has more than a few files, and they are tiny on average.
 _FEW_FILES = 16
 _TINY_FILE_BYTES = 1 << 20
@@ -37,10 +41,11 @@ def write_by_year(rows: DataFrame, path: str) -> DataFrame:
     """Replace `path` with one Parquet folder per `year` and return what it now holds.
 
     Years that `rows` lacks disappear, whatever the session's overwrite mode is. The rows are not
-    shuffled, except those of years so rare that they would be left in many tiny files.
+    shuffled, except those of years so rare that they would be left in many tiny files. The
+    `_SUCCESS` marker is written after the last of these steps, so a stopped run leaves none.
     """
     _year_writer(rows, "static").parquet(path)
-    _gather_scattered_years(rows.sparkSession, path, rows.schema)
+    _finish_years(rows.sparkSession, path, rows.schema)
     return read_by_year(rows.sparkSession, path, rows.schema)
 
 
@@ -54,12 +59,30 @@ def write_partitioned(rows: DataFrame, path: str, *keys: str) -> DataFrame:
 def replace_years(rows: DataFrame, path: str, emptied_years: Iterable[str] = ()) -> None:
     """Replace only the years that `rows` has, and overwrite `emptied_years` with nothing.
 
-    `rows` may be computed from `path` itself: Spark swaps the folders once all are written.
+    `rows` may be computed from `path` itself: Spark swaps the folders once all are written. From
+    the first swap until the end the old marker no longer fits the folder, as `is_complete` tells.
     """
     _year_writer(rows, "dynamic").parquet(path)
     for year in emptied_years:
         _empty_year(rows.sparkSession, path, rows.schema, year)
-    _gather_scattered_years(rows.sparkSession, path, rows.schema)
+    _finish_years(rows.sparkSession, path, rows.schema)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of years has its marker, and just the years and files that this lists."""
+    marker = f"{path}/{_MARKER}"
+    if not folders.exists(spark, marker):
+        return False
+    return folders.read_text(spark, marker) == _inventory(spark, path)
+
+
+def read_complete_years(
+    spark: SparkSession, path: str, schema: StructType | None = None
+) -> DataFrame:
+    """Like `read_by_year`, for a folder that another run wrote and may not have finished."""
+    if not is_complete(spark, path):
+        raise OSError(f"{path} is incomplete; run the job that writes it again")
+    return read_by_year(spark, path, schema)
 
 
 def read_by_year(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -80,17 +103,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def _year_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy("year")
+    return writer.option(_SPARK_WRITES_MARKER, False).partitionBy("year")
+
+
+def _finish_years(spark: SparkSession, path: str, schema: StructType) -> None:
+    _gather_scattered_years(spark, path, schema)
+    folders.write_text(spark, f"{path}/{_MARKER}", _inventory(spark, path))
+
+
+def _year_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    return {
+        unquote(name.removeprefix("year=")): folders.files_and_bytes(spark, f"{path}/{name}")
+        for name in folders.list_names(spark, path)
+        if name.startswith("year=")
+    }
+
+
+def _inventory(spark: SparkSession, path: str) -> str:
+    """The text of the marker: each year with the number and the total size of its files."""
+    sizes = _year_sizes(spark, path).items()
+    return json.dumps({year: {"files": files, "bytes": size} for year, (files, size) in sizes})
 
 
 def _gather_scattered_years(spark: SparkSession, path: str, schema: StructType) -> None:
     """Rewrite the years to which many tasks gave a few rows each, reading no other year."""
-    scattered = []
-    for name in folders.list_names(spark, path):
-        if name.startswith("year="):
-            files, size = folders.files_and_bytes(spark, f"{path}/{name}")
-            if files > _FEW_FILES and size < files * _TINY_FILE_BYTES:
-                scattered.append(unquote(name.removeprefix("year=")))
+    scattered = [
+        year
+        for year, (files, size) in _year_sizes(spark, path).items()
+        if files > _FEW_FILES and size < files * _TINY_FILE_BYTES
+    ]
     if scattered:
         rows = read_by_year(spark, path, schema).where(F.col("year").isin(scattered))
         _year_writer(rows.hint("rebalance", "year"), "dynamic").parquet(path)

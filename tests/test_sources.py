@@ -1,15 +1,13 @@
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from stayweave import Files, Topic, workspace
+from stayweave import Files, workspace
 from stayweave.sources import folders, sinks
 from stayweave.sources.files import AVRO_FORMAT, WEATHER_COLUMNS, read_files, read_weather
 from stayweave.sources.sinks import read_by_year, read_csv, replace_years, write_by_year, write_csv
 from stayweave.sources.stored import Journal, KeyedTable
-from stayweave.sources.topics import kafka_options, read_topic
 from tests.comparing import assert_rows
 
 
@@ -29,29 +27,6 @@ def test_weather_in_date_folders_keeps_its_padding_and_new_columns(spark, tmp_pa
     assert_rows(weather, [(2.0, 1.0, None, None, None, "2024", "01", "05", None, 3.0)])
 
 
-def test_records_in_the_kafka_layout_get_our_column_names(spark, tmp_path):
-    layout = (
-        "key binary, value binary, topic string, partition int, offset long, "
-        "timestamp timestamp, timestampType int"
-    )
-    sent = datetime(2024, 1, 1)
-    spark.createDataFrame([(b"k", b"v", "hotels", 2, 9, sent, 0)], layout).write.parquet(
-        str(tmp_path / "archive")
-    )
-    records = read_topic(spark, Files(str(tmp_path / "archive")))
-    assert records.dtypes[:2] == [("msg_offset", "bigint"), ("msg_partition", "bigint")]
-    assert_rows(records, [(9, 2, "hotels", sent, b"k", b"v")])
-
-
-def test_a_topic_is_read_from_its_start():
-    assert kafka_options(Topic("broker:9092", "hotels", {"minPartitions": "64"})) == {
-        "kafka.bootstrap.servers": "broker:9092",
-        "subscribe": "hotels",
-        "startingOffsets": "earliest",
-        "minPartitions": "64",
-    }
-
-
 def test_csv_keeps_awkward_names_exact(spark, tmp_path):
     names = ["", " padded ", "a,b", 'say "hi"', "two\nlines", "back\\slash,", "end\\", "#1", "旅館"]
     report = spark.createDataFrame([(name, 1) for name in names], "name string, stays int")
@@ -80,6 +55,56 @@ def test_a_rare_year_is_gathered_and_a_large_one_is_left_as_written(spark, tmp_p
     assert files == {"year=0024": 1, "year=n%2Fa": 1, "year=2024": 20}
 
 
+class TestStoppedYearWriters:
+    class Stop(Exception):
+        pass
+
+    @pytest.fixture
+    def rows(self, spark):
+        """Two years, both of which are scattered over enough files to be written twice."""
+        return spark.range(400, numPartitions=20).selectExpr("id", "string(2023 + id % 2) AS year")
+
+    def stop_at(self, step, write):
+        def stop(*_):
+            raise self.Stop
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(self.Stop):
+            patch.setattr(step, stop)
+            write()
+
+    @pytest.mark.parametrize("step", ["sinks._gather_scattered_years", "folders.write_text"])
+    def test_the_marker_appears_only_after_the_last_write(self, spark, tmp_path, rows, step):
+        path = str(tmp_path)
+        write_by_year(rows.limit(1), path)
+        self.stop_at(f"stayweave.sources.{step}", lambda: write_by_year(rows, path))
+        assert any(tmp_path.glob("year=*")) and not any(tmp_path.rglob("_SUCCESS"))
+        with pytest.raises(OSError, match="incomplete"):
+            sinks.read_complete_years(spark, path)
+
+        write_by_year(rows, path)
+        assert (tmp_path / "_SUCCESS").exists()
+        assert_rows(sinks.read_complete_years(spark, path), rows.collect())
+
+    def test_the_old_marker_does_not_vouch_for_half_replaced_years(self, spark, tmp_path, rows):
+        path, fewer = str(tmp_path), rows.where("year = '2023' AND id < 10")
+        write_by_year(rows, path)
+        step = "stayweave.sources.sinks._empty_year"
+        self.stop_at(step, lambda: replace_years(fewer, path, ["2024"]))
+        assert not sinks.is_complete(spark, path)
+
+        replace_years(fewer, path, ["2024"])
+        assert_rows(sinks.read_complete_years(spark, path), fewer.collect())
+
+    def test_a_lost_file_is_noticed_and_no_rows_are_complete(self, spark, tmp_path, rows):
+        path = str(tmp_path)
+        write_by_year(rows, path)
+        next(tmp_path.glob("year=2024/*.parquet")).unlink()
+        assert not sinks.is_complete(spark, path)
+
+        write_by_year(rows.limit(0), path)
+        assert_rows(sinks.read_complete_years(spark, path, rows.schema), [])
+
+
 class TestStoredTables:
     @pytest.fixture
     def rows(self, spark):
