@@ -21,11 +21,15 @@ class Files:
 
 @dataclass(frozen=True)
 class Topic:
-    """A Kafka topic. `options` go to Spark's Kafka reader unchanged."""
+    """A Kafka topic. `options` go to Spark's Kafka reader unchanged.
+
+    `format` may name another connector that has the same options and columns.
+    """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    format: str = "kafka"
 
 
 @dataclass(frozen=True)

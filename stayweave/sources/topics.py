@@ -18,27 +18,37 @@ _RECORD_NAMES = {
     "value": "value",
 }
 
+# Left to itself, the connector reads each partition of a topic in one task, however long it is,
+# and a stream takes its whole backlog as one batch.
+_RECORDS_PER_TASK = 1_000_000
+_RECORDS_PER_BATCH = 500_000_000
+
 
 def read_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
-    """Read every retained record once, from the earliest to the latest."""
+    """Read every retained record once, from the earliest to the latest.
+
+    Each action asks the broker anew for the latest. Store the result to use it more than once.
+    """
     if isinstance(topic, Files):
         return as_records(read_files(spark, topic))
-    return as_records(spark.read.format("kafka").options(**kafka_options(topic)).load())
+    return as_records(spark.read.format(topic.format).options(**kafka_options(topic)).load())
 
 
 def stream_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
-    """Read the retained records, then new ones as they are published."""
+    """Read the retained records, then new ones as they are published, in bounded batches."""
     if isinstance(topic, Files):
         return as_records(stream_files(spark, topic))
-    return as_records(spark.readStream.format("kafka").options(**kafka_options(topic)).load())
+    options = {"maxOffsetsPerTrigger": str(_RECORDS_PER_BATCH), **kafka_options(topic)}
+    return as_records(spark.readStream.format(topic.format).options(**options).load())
 
 
 def kafka_options(topic: Topic) -> dict[str, str]:
-    """The options of Spark's Kafka source for `topic`."""
+    """The options of Spark's Kafka source for `topic`. The topic's own come last, and so win."""
     return {
         "kafka.bootstrap.servers": topic.servers,
         "subscribe": topic.name,
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": str(_RECORDS_PER_TASK),
         **topic.options,
     }
 
