@@ -14,9 +14,6 @@ from stayweave.plans.cleaning import PRINTING
 from stayweave.sources.sinks import preview
 from stayweave.workspace import discard_run_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job in a session of its own, and leave no scratch data behind."""
@@ -35,9 +32,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .getOrCreate()
     )
-    # Streams keep more state than fits on the heap. A store that the submitter chose stays.
-    if not spark.sparkContext.getConf().contains(_STATE_STORE):
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
         run_job(spark, options.job, config, options.save)
     finally:

@@ -118,13 +118,12 @@ def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     table = Journal(spark, inputs.output("check_in_weather"))
-    writer = bookings.match_check_in_weather(
+    matches = bookings.match_check_in_weather(
         inputs.booking_stream(),
         decode_weather(inputs.weather_stream()),
         materialize(inputs.hotels("Geohash")),
-        table,
     )
-    return _fill(table, writer, inputs)
+    return _fill(table, runner.append_rows(matches, table), inputs)
 
 
 def _fill(table: KeyedTable | Journal, writer: DataStreamWriter, inputs: Inputs) -> DataFrame:

@@ -24,7 +24,6 @@ from stayweave.sources.stored import Journal, KeyedTable
 from stayweave.streaming.runner import accumulate, append_rows
 
 _HEALTH_COUNTS = ("bookings", "reversed", "undated", "without_hotel")
-_LANES_PER_HOTEL = 16
 
 
 def enriched_bookings(stream: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -111,22 +110,26 @@ def store_distinct(stream: DataFrame, stored: Journal) -> DataStreamWriter:
 
 
 def match_check_in_weather(
-    stream: DataFrame, weather: DataFrame, hotels: DataFrame, matches: Journal
-) -> DataStreamWriter:
-    """Append a row for each booking and each decoded `weather` message of its cell and check-in.
+    stream: DataFrame, weather: DataFrame, hotels: DataFrame, lanes: int = 16
+) -> DataFrame:
+    """A row for each booking and each decoded `weather` message of its cell and check-in.
 
     Either side may come first by any length of time, so both stay in the state store, by cell and
-    day. A match is written by the batch that brings the later of its two rows, exactly once.
+    day. A match appears in the batch that brings the later of its two rows, exactly once.
+
+    A stream's joins do not adapt to skew. So bookings are dealt into `lanes`, and every lane gets
+    a copy of each hotel and reading. The number must not change once a stream has a checkpoint.
     """
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+    cells = hotels.where("Geohash IS NOT NULL").select("hotel_id", "Geohash", every_lane)
     check_ins = repair_dates(stream).select("id", "hotel_id", "srch_ci")
-    # A stream's joins do not adapt to skew, so a large hotel is dealt into lanes beforehand.
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(_LANES_PER_HOTEL - 1)))
-    cells = hotels.where("Geohash IS NOT NULL").select("hotel_id", "Geohash", lanes.alias("lane"))
-    located = check_ins.withColumn("lane", F.pmod(F.hash("id", "srch_ci"), _LANES_PER_HOTEL))
-    located = located.join(cells, ["hotel_id", "lane"]).drop("lane")
+    dealt = check_ins.withColumn("lane", F.pmod(F.xxhash64("id", "hotel_id"), lanes).cast("int"))
     measured = ["msg_partition", "msg_offset", "avg_tmpr_c"]
     readings = with_columns_once(
         weather.where(is_finite(F.col("avg_tmpr_c"))), {"srch_ci": parse_date(F.col("wthr_date"))}
-    ).select("geohash", "srch_ci", *measured)
-    found = located.join(readings, ["geohash", "srch_ci"]).select(*check_ins.columns, *measured)
-    return append_rows(found, matches)
+    ).select("geohash", "srch_ci", *measured, every_lane)
+    return (
+        dealt.join(cells, ["hotel_id", "lane"])
+        .join(readings, ["geohash", "srch_ci", "lane"])
+        .select(*check_ins.columns, *measured)
+    )

@@ -2,20 +2,28 @@
 
 Late rows must never be lost, so no stream has a watermark. State is looked up by key, in Spark's
 state store or in Parquet folders by day, so a batch costs what it holds and not what came before.
-Some of that state grows with the bookings, which calls for the RocksDB state store.
+Some of that state grows with the bookings, so it is kept in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayweave.operators.partitioning import Transform
 from stayweave.sources.stored import Journal, KeyedTable
 from stayweave.workspace import short_lived_tables
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only what it has changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run(writer: DataStreamWriter, folder: str, trigger_interval: str | None = None) -> None:
     """Run a stream until it has caught up, or for good if it has a `trigger_interval`."""
@@ -37,8 +45,19 @@ def start(
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the state store from now on, unless the session has chosen one.
+
+    A stream that resumes keeps the store that its checkpoint names.
+    """
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call `write` with the rows and the number of each batch, and clean up after it."""
+    keep_state_on_disk(stream.sparkSession)
 
     def write_and_clean_up(rows: DataFrame, batch: int) -> None:
         with short_lived_tables(rows.sparkSession):

@@ -121,6 +121,31 @@ def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, settings, r
     assert_matches_sql(result, feed.folder, sql_for(PLANS[name]))
 
 
+def test_state_is_kept_on_disk_unless_the_session_has_chosen_a_store(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    feed, plain, decided = Feed(tmp_path, bookings=[{}]), spark.newSession(), spark.newSession()
+    streams.stream_distinct_bookings(plain, feed.config)
+    assert "RocksDBStateStore" in next(feed.output.glob("*/_checkpoint/offsets/0")).read_text()
+
+    on_heap = decided.conf.get(setting)
+    decided.conf.set(setting, on_heap)
+    runner.keep_state_on_disk(decided)
+    assert decided.conf.get(setting) == on_heap != plain.conf.get(setting)
+
+
+def test_the_bookings_of_one_cell_and_day_spread_over_tasks(spark, tmp_path):
+    weather = {"geohash": "u09t", "wthr_date": "2024-01-01", "avg_tmpr_c": 1.0}
+    feed = Feed(
+        tmp_path,
+        bookings=[{"id": number, "hotel_id": 1, "srch_ci": "2024-01-01"} for number in range(3000)],
+        hotel_messages=records([{"Id": "1", "Geohash": "u09t"}]),
+        weather_messages=records([weather]),
+    )
+    files = streams.stream_check_in_weather(spark, feed.config).inputFiles()
+    per_task = [pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files]
+    assert sum(per_task) == 3000 and max(per_task) < 1100
+
+
 def test_a_late_row_joins_sessions_that_span_days(spark, tmp_path):
     start, feed = datetime(2024, 1, 1), Feed(tmp_path)
     rows = [{"user_id": 1, "booked_at": start + timedelta(minutes=30 * n)} for n in range(600)]
