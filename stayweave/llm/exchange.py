@@ -6,6 +6,11 @@ of shards grows with the corpus, so that a shard always fits in a task.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +26,10 @@ _BROADCAST_ROWS = 300_000
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleanup_lock = threading.Lock()
+_running_stores: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Lower the size of the batches that go to Python, unless the session has chosen one.
@@ -35,13 +44,8 @@ def limit_batches(spark: SparkSession) -> None:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a scratch table and free the shuffle files that went into it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
@@ -81,3 +85,20 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 def entries(rows: pa.Table, *names: str) -> list[np.ndarray]:
     """Each named array column of `rows`, with the arrays of all rows end to end."""
     return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so of concurrent writes the last one restores it."""
+    with _cleanup_lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _running_stores[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _running_stores[spark] -= 1
+            if not _running_stores[spark]:
+                del _running_stores[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
