@@ -9,12 +9,15 @@ from stayweave.llm.decontamination import find_contamination
 from stayweave.llm.jaccard_join import group_near_duplicates
 from stayweave.llm.language_id import train_languages
 from stayweave.llm.line_dedup import remove_shared_blocks
+from stayweave.llm.manifest import build_manifest
 from stayweave.llm.mixing import plan_mixture, repeating_weights
+from stayweave.llm.simhash import group_near_copies
 from stayweave.llm.substring_dedup import remove_repeated_passages
 from stayweave.llm.suffix_tree import train_suffix_tree
 from stayweave.llm.toxicity import TOXIC_FROM, train_toxicity
 from stayweave.llm.vector_search import build_index
 from stayweave.llm.warc import page_id_of, read_archives, write_archives
+from stayweave.llm.whitening import fit_whitening
 from stayweave.llm.words import row_key, split_words
 from stayweave.operators.joins import lookup
 from stayweave.workspace import scratch_path
@@ -139,3 +142,44 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     weights = repeating_weights(documents, SOURCE_WEIGHTS)
     return plan_mixture(documents, weights, budget=1.5, max_epochs=2).usage()
+
+
+def manifest_report(documents: DataFrame, received: DataFrame) -> DataFrame:
+    """Per document, its digests in the manifest, and whether its `received` copy verifies."""
+    checked = build_manifest(documents, arity=3).verify(received)
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Per `embedding` of whole numbers, a row for each of its 16 leading whitened coordinates.
+
+    `deviation` is the exact squared distance from the mean times `n` squared, or null if that does
+    not fit a long.
+    """
+    fit = fit_whitening(vectors, components=16)
+    count, sums = F.lit(fit.count).cast("long"), F.lit(fit.sums).try_cast("array<long>")
+    apart = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
+    deviation = F.aggregate(
+        apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))
+    )
+    return (
+        vectors.select("vec_id", deviation.alias("deviation"), fit.whiten("embedding").alias("all"))
+        .select("vec_id", "deviation", F.posexplode("all").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            count.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(fit.explained), "place").alias("explained"),
+            F.lit(fit.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its SimHash and the first of those that steps of four bits connect it to."""
+    groups = group_near_copies(read_table(spark, sf_dir, "documents"), max_distance=4, width=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
