@@ -52,7 +52,12 @@ def test_archived_records_in_the_kafka_layout_get_our_column_names(spark, tmp_pa
 
 @pytest.mark.parametrize(
     "name",
-    ["hotel_topic_records", "weather_topic_records", "clean_bookings", "stay_statistics_from_topic"],
+    [
+        "hotel_topic_records",
+        "weather_topic_records",
+        "clean_bookings",
+        "stay_statistics_from_topic",
+    ],
 )
 def test_jobs_get_every_record_through_the_connector(spark, untidy_folder, name):
     result = PLANS[name](spark, with_topics(untidy_folder))
