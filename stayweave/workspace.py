@@ -17,6 +17,7 @@ from stayweave.sources import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _tables_of_block: ContextVar[list[str]] = ContextVar("tables_of_block")
 
 
@@ -43,7 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     _tables_of_block.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that `materialize` returned, once nothing will read it any more."""
+    _delete_own(table.sparkSession, _table_paths.pop(table))
 
 
 @contextmanager

@@ -165,6 +165,14 @@ class TestScratchFolder:
         assert files and not any(folders.exists(spark, file) for file in files)
         assert earlier.count() == 3
 
+    def test_only_scratch_tables_can_be_discarded(self, spark, untidy_folder):
+        table = workspace.materialize(spark.range(3))
+        files = table.inputFiles()
+        workspace.discard(table)
+        assert files and not any(folders.exists(spark, file) for file in files)
+        with pytest.raises(KeyError):
+            workspace.discard(spark.read.parquet(f"{untidy_folder}/bookings.parquet"))
+
     def test_discarding_it_leaves_the_shared_folder(self, spark):
         workspace.materialize(spark.range(3))
         folder = Path(workspace.run_folder(spark).removeprefix("file:"))
