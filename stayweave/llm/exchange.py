@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from stayweave.llm.words import BLOCK_BYTES, run_starts
 from stayweave.workspace import materialize
 
-_ENTRIES_PER_SHARD = 700_000
+ENTRIES_PER_SHARD = 700_000
+
 _BYTES_PER_WORD = 6
 _SHARDS_PER_PARTITION = 4
 _BROADCAST_ROWS = 300_000
@@ -56,13 +57,17 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 def shard_count(rows: DataFrame, entries: int) -> int:
     """Enough shards for `entries`, and for an even load on the session's shuffle partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(_SHARDS_PER_PARTITION * partitions, entries // _ENTRIES_PER_SHARD)
+    return max(_SHARDS_PER_PARTITION * partitions, entries // ENTRIES_PER_SHARD)
+
+
+def estimate_words(texts: DataFrame) -> int:
+    """About how many words the `text` column has."""
+    return (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
 def shards_for_words(texts: DataFrame) -> int:
     """Enough shards for one entry per word of the `text` column."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return shard_count(texts, size // _BYTES_PER_WORD)
+    return shard_count(texts, estimate_words(texts))
 
 
 def deal(shards: int, key: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

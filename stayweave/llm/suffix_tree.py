@@ -2,719 +2,457 @@
 
 As in the algorithm of Ron, Singer and Tishby, a context is retained if its next-token distribution
 diverges from that of its suffix. Every context with a least count is tested, in any size of corpus.
+A token is a word, with A to Z in lower case, or the end of a text.
 
-The most frequent contexts form the top of the tree, which is broadcast, and their next-token counts
-are sharded by the token that they predict. Every other context lies in a branch: a rare context
-whose suffix is in the top, with all that extend it. Branches are sharded by the hash of that first
-context, so no frequent context fills a shard. Where the top ends has no effect on the scores.
+The model lies in three places, so that nothing frequent fills a shard. Where each ends has no
+effect on the scores.
 
-A token is a word, with A to Z in lower case, or the end of a text.
+- The top of the tree, its most frequent contexts, is broadcast, with the most frequent tokens.
+- The top's next-token counts are sharded by that token, and if it is frequent by the one before it
+  too. The largest are also broadcast.
+- Every other context is in a branch: a rare context whose suffix is in the top, with all that
+  extend it. Branches are sharded by that first context.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from stayweave.llm.exchange import (
-    deal,
-    entries,
-    limit_batches,
-    shard_count,
-    shards_for_words,
-    store,
-)
-from stayweave.llm.words import (
-    LOWER_CASE,
-    Words,
-    chain,
-    places_in_runs,
-    row_key,
-    run_starts,
-    text_blocks,
-    utf8,
-)
-
-DISCOUNT = 0.9
-
-_END = 1
-_NO_WORD = 2
-_ROOT = 0
-_COUNTS = "token long, node int, count long"
-_DEALT_COUNTS = "shard int, key array<long>, node array<int>, count array<long>"
-_SUMS = "row_key long, n_known long, base_score double, score double"
-# How often `token` followed `context`, in the branch `key`, which hangs from `node` of the top.
-_BRANCH_COUNTS = "key long, node int, context long, suffix long, depth int, token long, count long"
-# A token's probability is `own` plus `weight` times its probability at `node` of the top.
-_REQUESTS = (
-    "shard int, key array<long>, node array<int>, row_key array<long>, "
-    "own array<double>, weight array<double>"
+from pyspark.sql.pandas.types import from_arrow_schema as as_struct
+
+from stayweave.llm import exchange
+from stayweave.llm.contexts import (
+    NO_WORD,
+    ROOT,
+    Branches,
+    ByPair,
+    Top,
+    divergences,
+    number,
+    smooth,
+    tally,
 )
-# Branches are counted in parts, each of which frees its shuffle files before the next begins.
-_BRANCH_PARTS = 2
-_FILTER_WORDS = 1 << 20
+from stayweave.llm.exchange import estimate_words, limit_batches, shards_for_words, store
+from stayweave.llm.parcels import LAYOUT, receive, receive_in_lots, send
+from stayweave.llm.words import LOWER_CASE, Words, chain, places_in_runs, row_key, text_blocks, utf8
+from stayweave.operators.joins import lookup
+from stayweave.workspace import discard
+
+_END = -1
+# By default no branch has more than a quarter of a shard's even share, if the top can stay bounded.
+_BRANCHES_PER_SHARD = 4
+_LEAST_BROADCAST_SHARE = 1e-6
+# A large corpus is scored in so many parts, each of which frees its shuffle files before the next.
+_SCORING_PARTS = 3
+
+# The kinds of parcels, with their columns. A `lead` is what a branch adds to a token's probability
+# in the top, and the sums are the columns of `_SCORES`.
+_COUNTS = 0  # token, node, count
+_OCCURRENCES = 1  # token, history
+_CONTEXTS = 2  # as in `Branches`
+_FOLLOWERS = 3  # as in `Branches`
+_REPEATED = 4  # token, node
+_QUESTIONS = 5  # token, node, asking shard
+_CHANCES = 6  # token, node, probability
+_FOR_BRANCHES = 7  # row key, token, history
+_FOR_COUNTS = 8  # row key, token, node, lead
+_SUMS = 9  # row key, sums
+
+_FIGURES = ("copies", "n_tokens", "n_known", "base_score", "score")
+_SCORES = pa.schema({"row_key": pa.int64(), **dict.fromkeys(_FIGURES, pa.float64())})
+_REPORTS = pa.schema(dict.fromkeys(("depth", "key", "suffix", "word", "count"), pa.int64()))
+_PLAIN_COUNTS = pa.schema(dict.fromkeys(("token", "node", "count"), pa.int64()))
+_GAINS = pa.schema({"node": pa.int64(), "gain": pa.float64()})
+
+_Batches = Iterable[pa.RecordBatch]
+
+
+class _Tasks:
+    """Runs steps that take the `Top` and some rows, and give batches of the `layout`."""
+
+    def __init__(self, spark: SparkSession, top: Top) -> None:
+        self._top = spark.sparkContext.broadcast(vars(top))
+
+    def per_block(self, texts: DataFrame, step: Callable[..., _Batches]) -> DataFrame:
+        return texts.mapInArrow(lambda own: self._run(step, text_blocks(own)), as_struct(LAYOUT))
+
+    def per_parcel(
+        self, parcels: DataFrame, step: Callable[..., _Batches], layout: pa.Schema = LAYOUT
+    ) -> DataFrame:
+        def one_by_one(batches: _Batches) -> _Batches:
+            return self._run(step, (own.slice(n, 1) for own in batches for n in range(len(own))))
+
+        return parcels.mapInArrow(one_by_one, as_struct(layout))
+
+    def per_shard(
+        self, parcels: DataFrame, step: Callable[..., _Batches], layout: pa.Schema = LAYOUT
+    ) -> DataFrame:
+        return parcels.groupBy("shard").applyInArrow(
+            lambda shard: pa.Table.from_batches(self._run(step, [shard]), layout), as_struct(layout)
+        )
 
-# Arrays with an entry per node, the root first: the `key` of its context, its `parent` (the context
-# without its oldest token), its `depth`, the `total` and the number of `types` that followed it,
-# and its `state`, the longest retained context among itself and its ancestors.
-Tree = dict[str, np.ndarray]
+    def _run(self, step: Callable[..., _Batches], parts: Iterable) -> Iterator[pa.RecordBatch]:
+        top = Top(**self._top.value)
+        return (batch for part in parts for batch in step(top, part))
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The top of the `tree`, its `counts` (`token`, `node`, `count`), and the `branches` below it.
-
-    Both tables hold only the contexts that scoring reaches.
-    """
+    """The `top` of the tree, and as stored parcels its `counts` and the `branches` below it."""
 
-    tree: Tree
+    top: Top
     counts: DataFrame
     branches: DataFrame
-    max_depth: int
 
     @property
     def train_tokens(self) -> int:
-        return int(self.tree["total"][_ROOT])
+        return int(self.top.total[ROOT])
 
     def retained_by_depth(self) -> list[int]:
         """How many contexts of each length were retained."""
-        retained = self.tree["state"] == np.arange(len(self.tree["state"]))
-        sizes = np.bincount(self.tree["depth"][retained], minlength=self.max_depth + 1)
-        rare = self.branches.where("retained").groupBy("depth").agg(F.count_distinct("context"))
-        for depth, size in rare.collect():
+
+        def retained_depths(_: Top, parcel: pa.RecordBatch) -> _Batches:
+            *_, depths, _, retained = receive(parcel, _CONTEXTS, 5)
+            yield pa.record_batch({"depth": depths[retained == 1]})
+
+        top, layout = self.top, pa.schema({"depth": pa.int64()})
+        in_top = top.depth[top.state == np.arange(len(top.state))]
+        sizes = np.bincount(in_top, minlength=top.max_depth + 1)
+        tasks = _Tasks(self.branches.sparkSession, top)
+        below = tasks.per_parcel(self.branches, retained_depths, layout)
+        for depth, size in below.groupBy("depth").count().collect():
             sizes[depth] += size
         return np.trim_zeros(sizes, "b").tolist()
 
-    def score(self, documents: DataFrame, broadcast_counts: int = 600_000) -> DataFrame:
+    def score(self, documents: DataFrame) -> DataFrame:
         """Give each row its `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the log10 probability of the whole text, each token under the longest retained
         suffix of what precedes it. `base_score` is that under the root alone, which adds one to
         every count and treats all unknown tokens as one. `n_known` tokens were seen in training.
 
-        The largest counts, at most `broadcast_counts`, go to every task, so frequent tokens are
-        never shuffled. All others are scored in their shard, with the same result.
+        A token visits its branch, and then the shard of its counts unless those were broadcast.
+        For a corpus much larger than that of the training, each shard is copied into lanes.
 
-        A null or empty text is just its end token. Repeated rows and null ids are scored like
-        any others, other columns are ignored, and no rows give none.
+        A null or empty text is just its end token. A long one is scored whole, and takes about
+        fifty times its size in a task. Repeated rows and null ids are scored like any others,
+        other columns are ignored, and no rows give none.
         """
-        context = documents.sparkSession.sparkContext
-        tree = context.broadcast(self.tree)
-        common = context.broadcast(_largest(self.counts, broadcast_counts))
-        texts = documents.select(
-            F.col("doc_id").cast("long"), row_key().alias("row_key"), utf8("text").alias("text")
-        )
-        shards = max(shards_for_words(texts), shard_count(texts, self.counts.count()))
-        marks = context.broadcast(_context_filter(self.branches.where("retained")))
-        walk = partial(_walk, tree, common, marks, self.max_depth)
-        near = texts.mapInArrow(
-            partial(_score_common, walk), f"{_SUMS}, doc_id long, n_tokens long"
-        )
-        in_top = texts.mapInArrow(partial(_request_others, walk, shards), _REQUESTS)
-        in_branches = (
-            texts.mapInArrow(
-                partial(_request_branches, walk, shards),
-                f"{_occurrence_schema(self.max_depth)}, row_key array<long>",
-            )
-            .groupBy("shard")
-            .cogroup(_by_key(self.branches, shards).groupBy("shard"))
-            .applyInArrow(
-                lambda asked, rows: _smooth_in_branches(tree.value, shards, asked, rows), _REQUESTS
-            )
-        )
-        far = (
-            in_top.union(in_branches)
-            .groupBy("shard")
-            .cogroup(_by_token(self.counts, shards).groupBy("shard"))
-            .applyInArrow(lambda asked, counts: _score_shard(tree.value, asked, counts), _SUMS)
-        )
-        sums = (
-            near.unionByName(far, allowMissingColumns=True)
-            .groupBy("row_key")
-            .agg(
-                F.max("doc_id").alias("doc_id"),
-                F.max("n_tokens").alias("n_tokens"),
-                F.count("n_tokens").alias("copies"),
-                *(F.sum(name).alias(name) for name in ("n_known", "base_score", "score")),
-            )
-        )
-        return sums.withColumn("copy", F.expr("explode(sequence(1L, copies))")).selectExpr(
+        limit_batches(documents.sparkSession)
+        tasks = _Tasks(documents.sparkSession, self.top)
+        texts = documents.select(row_key().alias("row_key"), utf8("text").alias("text"))
+        load = (estimate_words(texts) + 1) / (self.top.shards * exchange.ENTRIES_PER_SHARD)
+        parts = min(math.ceil(_SCORING_PARTS * load), _SCORING_PARTS)
+        lanes, part = math.ceil(load / parts), F.pmod(F.xxhash64("row_key"), F.lit(parts))
+        sums = [store(self._sums(tasks, texts.where(part == n), lanes)) for n in range(parts)]
+        rows = documents.select("doc_id", row_key().alias("row_key"))
+        return lookup(rows, reduce(lambda some, more: some.union(more), sums), "row_key").select(
             "doc_id",
-            "n_tokens",
-            "n_known DIV copies AS n_known",
-            "base_score / copies AS base_score",
-            "score / copies AS score",
+            *((F.col(name) / F.col("copies")).cast("long").alias(name) for name in _FIGURES[1:3]),
+            *((F.col(name) / F.col("copies")).alias(name) for name in _FIGURES[3:]),
         )
 
+    def _sums(self, tasks: _Tasks, texts: DataFrame, lanes: int) -> DataFrame:
+        in_lanes = F.explode(F.expr(f"sequence(shard * {lanes}, shard * {lanes} + {lanes - 1})"))
+        branches = self.branches.withColumn("shard", in_lanes)
+        counts = self.counts.withColumn("shard", in_lanes)
+        walked = tasks.per_block(texts, partial(_score_in_block, lanes))
+        passed = tasks.per_shard(walked.union(branches), partial(_score_in_branches, lanes))
+        scored = tasks.per_shard(passed.union(counts), _score_with_counts, _SCORES)
+        return scored.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+
 
 def train_suffix_tree(
     documents: DataFrame,
     max_depth: int = 3,
-    min_share: float = 0.0,
     min_count: int = 4,
     min_divergence: float = 4.0,
-    broadcast_share: float = 2e-5,
+    broadcast_share: float | None = None,
+    broadcast_counts: int = 600_000,
 ) -> SuffixTreeModel:
     """Learn from every token of the `text` of `documents`.
 
-    Every context of up to `max_depth` tokens that occurs `min_count` times is tested, unless a
-    `min_share` of all tokens is asked for as well. It is retained if its count times the
-    Kullback-Leibler divergence from its suffix is at least `min_divergence` nats. Each token is
-    left out of the estimates that judge it, so chance alone retains next to nothing. Distributions
-    are smoothed towards their suffix's by absolute discounting.
+    Every context of up to `max_depth` tokens that occurs `min_count` times is tested. It is
+    retained if its count times the Kullback-Leibler divergence from its suffix is at least
+    `min_divergence` nats. Each token is left out of the estimates that judge it, so chance alone
+    retains next to nothing. Distributions are smoothed towards their suffix's by absolute
+    discounting.
 
-    Contexts that precede `broadcast_share` of all tokens go to every task, and each branch holds
-    less than that share. It changes where the work is done, and never the model.
+    Every task gets the contexts that precede `broadcast_share` of all tokens, and at most
+    `broadcast_counts` tokens and as many counts. Both change where work is done, never the model.
 
-    A null text counts as empty, repeated rows count each time, and other columns are ignored.
-    Without rows, every token is unknown and has probability 1.
+    A null text counts as empty, a long one whole, and a repeated row each time. Other columns are
+    ignored. Without rows, every token is unknown and has probability 1.
     """
-    limit_batches(documents.sparkSession)
-    context = documents.sparkSession.sparkContext
+    spark, min_count = documents.sparkSession, max(min_count, 2)
+    limit_batches(spark)
     texts = documents.select(utf8("text").alias("text"))
-    tree, tokens = _top_of_tree(texts, max_depth, broadcast_share)
-    shards, candidates = shard_count(texts, tokens), context.broadcast(tree)
-    counts = store(
-        texts.mapInArrow(partial(_count_in_blocks, candidates, shards), _DEALT_COUNTS)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _count_at_all_depths(candidates.value, shard), _COUNTS)
-    )
-    totals = counts.groupBy("node").agg(F.sum("count").alias("total"), F.count("*").alias("types"))
-    tree = tree | _per_node(totals, len(tree["key"]))
-
-    least = max(min_count, 2, min_share * tokens)
-    tested = tree["total"] >= least
-    counted = context.broadcast(tree | {"tested": tested})
-    gains = (
-        _by_token(counts, shards)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _divergences(counted.value, shard), "node int, gain double")
-        .groupBy("node")
-        .agg(F.sum("gain").alias("gain"))
-    )
-    retained = tested & (_per_node(store(gains), len(tested))["gain"] >= min_divergence)
-    branches = _grow_branches(texts, counted, counts, shards, max_depth, least, min_divergence)
-    bearing = branches.select("node").distinct().toArrow()["node"].to_numpy()
-    tree["state"], reachable = _prune(tree, retained, bearing)
-    kept = context.broadcast(reachable)
-
-    def keep_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.filter(kept.value[batch["node"].to_numpy()]) for batch in batches)
-
-    reached = store(counts.mapInArrow(keep_reachable, _COUNTS))
-    return SuffixTreeModel(tree, reached, branches, max_depth)
-
-
-class _Tokens:
-    """The tokens of a block of texts. The end of one text also marks the start of the next."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts, LOWER_CASE)
-        self.hashes = np.insert(words.hashes(), words.bounds[1:], _END)
-        self.sizes = words.counts + 1
-        self._places = places_in_runs(self.sizes)
-
-    def extend(self, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """Which of the tokens `at` have a context of `depth`, and its key, from the shorter one."""
-        possible = self._places[at] >= depth - 1
-        return possible, chain(keys[possible], self.hashes[at[possible] - depth])
-
-    def deepest_nodes(self, tree: Tree, index: pd.Index) -> np.ndarray:
-        """For each token, the node of its longest context in the tree."""
-        nodes, at = np.full(len(self.hashes), _ROOT, np.int32), np.arange(len(self.hashes))
-        for depth in range(1, tree["depth"][-1] + 1):
-            possible, keys = self.extend(at, tree["key"][nodes[at]], depth)
-            found = index.get_indexer(keys)
-            at = at[possible][found >= 0]
-            nodes[at] = found[found >= 0]
-        return nodes
-
-    def below_top(
-        self, tree: Tree, nodes: np.ndarray, max_depth: int
-    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The tokens with a context beyond their deepest node, and their occurrences in a branch.
-
-        An occurrence has the branch's `key` and `node`, the `token`, and the older words.
-        """
-        depths, longest = tree["depth"][nodes], np.minimum(self._places + 1, max_depth)
-        at = np.flatnonzero(depths < longest)
-        nodes, depths, longest = nodes[at], depths[at] + 1, longest[at]
-        keys = chain(tree["key"][nodes], self.hashes[at - depths])
-        occurrences = {"key": keys, "node": nodes, "token": self.hashes[at]}
-        for step, name in enumerate(_older_words(max_depth), 1):
-            words = self.hashes.take(at - depths - step, mode="wrap")
-            occurrences[name] = np.where(depths + step <= longest, words, _NO_WORD)
-        return at, occurrences
-
-
-class _Counts:
-    """Some of the counts. With each count of a token come its counts at that node's ancestors."""
-
-    def __init__(self, tree: Tree, tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray):
-        self._tree, self._index = tree, pd.Index(chain(tokens, nodes))
-        self._counts = np.append(counts, 0)
-
-    def of(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self._counts[self._index.get_indexer(chain(tokens, nodes))]
-
-    def smooth(
-        self, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that each token gets below the root, and the weight left for the root."""
-        totals, types, parents = (self._tree[name] for name in ("total", "types", "parent"))
-        own, weight = np.zeros(len(tokens)), np.ones(len(tokens))
-        at = np.flatnonzero(nodes != _ROOT)
-        nodes = nodes[at]
-        while len(at):
-            count, total = self.of(tokens[at], nodes) - left_out, totals[nodes] - left_out
-            own[at] += weight[at] * np.maximum(count - DISCOUNT, 0) / total
-            weight[at] *= DISCOUNT * (types[nodes] - left_out * (count == 0)) / total
-            nodes = parents[nodes]
-            at, nodes = at[nodes != _ROOT], nodes[nodes != _ROOT]
-        return own, weight
-
-    def estimate(
-        self, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's probability at its node and at the root, and its count at the root."""
-        totals, types = self._tree["total"], self._tree["types"]
-        own, weight = self.smooth(tokens, nodes, left_out)
-        count = self.of(tokens, np.int32(_ROOT))
-        base = (count - left_out + 1) / (totals[_ROOT] - left_out + types[_ROOT] + 1)
-        return own + weight * base, base, count
-
-    def sum_scores(
-        self,
-        tokens: np.ndarray,
-        nodes: np.ndarray,
-        owners: np.ndarray,
-        size: int,
-        own: np.ndarray | float = 0.0,
-        weight: np.ndarray | float = 1.0,
-    ) -> dict[str, np.ndarray]:
-        """What the tokens add to the figures of each of `size` texts."""
-        probability, base, count = self.estimate(tokens, nodes)
-        return {
-            "n_known": np.bincount(owners[count > 0], minlength=size),
-            "base_score": np.bincount(owners, np.log10(base), size).astype(float),
-            "score": np.bincount(owners, np.log10(own + weight * probability), size).astype(float),
-        }
-
-
-def _top_of_tree(texts: DataFrame, max_depth: int, share: float) -> tuple[Tree, int]:
-    """A tree with every context that has `share`, and the number of tokens.
+    shards = shards_for_words(texts)
+    share = broadcast_share or max(1 / (_BRANCHES_PER_SHARD * shards), _LEAST_BROADCAST_SHARE)
+    top = _find_top(texts, shards, max_depth, share, broadcast_counts)
+
+    # If no token follows a context twice, its divergence is negative, as is that of longer ones.
+    count = partial(_count_in_shard, min_count, 2 if min_divergence > 0 else 1)
+    tasks = _Tasks(spark, top)
+    counted = store(tasks.per_shard(tasks.per_block(texts, _count_in_block), count))
+    counts = store(counted.where(F.col("kind") == _COUNTS))
+    top = _with_totals(top, tasks.per_parcel(counts, _list_counts, _PLAIN_COUNTS), broadcast_counts)
+
+    tasks = _Tasks(spark, top)
+    gains = tasks.per_parcel(counts, partial(_gains_in_top, min_count), _GAINS)
+    questions = tasks.per_parcel(counted.where(F.col("kind") == _REPEATED), _ask_for_chances)
+    chances = tasks.per_shard(questions.union(counts), _answer_with_chances)
+    candidates = counted.where(F.col("kind") != _COUNTS).union(chances)
+    branches = store(tasks.per_shard(candidates, partial(_test_branches, min_divergence)))
+    discard(counted)
+    return SuffixTreeModel(_with_states(top, gains, min_divergence), counts, branches)
+
+
+def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's tokens, and how many each text has."""
+    words = Words(block["text"], LOWER_CASE)
+    return np.insert(words.hashes(), words.bounds[1:], _END), words.counts + 1
+
+
+def _coded(words: pd.Index, hashes: np.ndarray) -> np.ndarray:
+    ranks = words.get_indexer(hashes)
+    return np.where(ranks < 0, hashes, ranks + 1)
+
+
+def _history(tokens: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+    """The end of one text also marks the start of the next."""
+    places = places_in_runs(sizes)
+    return np.stack([np.where(places >= n, np.roll(tokens, n + 1), NO_WORD) for n in range(depth)])
+
+
+def _report_frequent(max_depth: int, share: float, batches: _Batches) -> _Batches:
+    """Per block, each `word` at depth 0, and each context with `share`, by its oldest `word`."""
+    for block in text_blocks(batches):
+        tokens, sizes = _tokens(block)
+        words, zeros, counts = tally(tokens, np.zeros_like(tokens))
+        yield pa.record_batch([zeros, zeros, zeros, words, counts], _REPORTS)
+        at, suffixes = np.arange(len(tokens)), np.zeros_like(tokens)
+        for depth, words in enumerate(_history(tokens, sizes, max_depth), 1):
+            keys = chain(suffixes, words[at])
+            numbers, examples = number(keys)
+            counts, oldest = np.bincount(numbers), words[at[examples]]
+            frequent = (counts >= share * len(tokens)) & (oldest != NO_WORD)
+            found = [keys[examples], suffixes[examples], oldest, counts]
+            yield pa.record_batch([np.full_like(counts, depth), *found], _REPORTS).filter(frequent)
+            at, suffixes = at[frequent[numbers]], keys[frequent[numbers]]
+
+
+def _find_top(texts: DataFrame, shards: int, max_depth: int, share: float, most_words: int) -> Top:
+    """A top with every context that has `share`, and with totals for the root alone.
 
     A block reports the contexts that have half that share in it. What goes unreported is less
     than half of `share` overall, so keeping those with the other half loses none of them,
     and keeps at most 2 / `share` per depth.
     """
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
-            tokens = _Tokens(batch["text"])
-            at, keys = np.arange(len(tokens.hashes)), np.zeros(len(tokens.hashes), np.int64)
-            yield pa.record_batch({"key": [0], "suffix": [0], "depth": [0], "count": [len(at)]})
-            for depth in range(1, max_depth + 1):
-                possible, longer = tokens.extend(at, keys, depth)
-                numbers, distinct = pd.factorize(longer)
-                counts, suffixes = np.bincount(numbers), np.empty_like(distinct)
-                suffixes[numbers] = keys[possible]
-                frequent = counts >= share / 2 * len(tokens.hashes)
-                columns = [distinct, suffixes, np.full(len(counts), depth), counts]
-                yield pa.record_batch(columns, ["key", "suffix", "depth", "count"]).filter(frequent)
-                at, keys = at[possible][frequent[numbers]], longer[frequent[numbers]]
-
     reported = store(
-        texts.mapInArrow(report, "key long, suffix long, depth long, count long")
-        .groupBy("key", "suffix", "depth")
+        texts.mapInArrow(partial(_report_frequent, max_depth, share / 2), as_struct(_REPORTS))
+        .groupBy("depth", "key", "suffix", "word")
         .agg(F.sum("count").alias("count"))
     )
-    tokens = reported.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    nodes = reported.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * tokens))
-    nodes = nodes.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    keys, suffixes, depths = (np.append(0, nodes[name]) for name in ("key", "suffix", "depth"))
-    parents = pd.Index(keys).get_indexer(suffixes).astype(np.int32)
-    return {"key": keys, "parent": parents, "depth": depths}, tokens
-
-
-def _count_in_blocks(
-    tree: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(tree.value["key"])
-    for batch in text_blocks(batches):
-        tokens = _Tokens(batch["text"])
-        nodes = tokens.deepest_nodes(tree.value, index)
-        hashes, nodes, counts = _summed(tokens.hashes, nodes, np.ones(len(nodes), np.int64))
-        yield deal(shards, hashes, node=nodes, count=counts)
-
-
-def _summed(tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """One count per token and node, ordered by token so that the repeats compress.
-
-    Hashes lie far apart and node numbers are small, so their sum sorts by both at once. Only if
-    two different pairs have the same sum does it take a slower sort.
-    """
-    order = np.argsort(tokens + nodes)
-    if len(run_starts((tokens + nodes)[order])) < len(run_starts(tokens[order], nodes[order])):
-        order = np.lexsort((nodes, tokens))
-    tokens, nodes = tokens[order], nodes[order]
-    starts = run_starts(tokens, nodes)
-    return [tokens[starts], nodes[starts], np.add.reduceat(counts[order], starts)]
-
-
-def _count_at_all_depths(tree: Tree, shard: pa.Table) -> pa.Table:
-    """Add what was counted at each node to its parent, from the deepest nodes up to the root."""
-    dealt = entries(shard, "key", "node", "count")
-    depths = tree["depth"][dealt[1]]
-    levels, inherited = [], [column[:0] for column in dealt]
-    for depth in range(depths.max(), -1, -1):
+    vocabulary = reported.where("depth = 0").select("word", "count")
+    tokens, kinds = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    frequent = _largest(vocabulary, most_words).sort_by([("count", "descending")])
+    nodes = reported.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * tokens)).toArrow()
+    discard(reported)
+
+    words, counts = pd.Index(frequent["word"].to_numpy()), np.pad(frequent["count"].to_numpy(), 1)
+    depths, names, suffixes, oldest = (np.append(0, own.to_numpy()) for own in nodes.columns[:4])
+    parents, oldest = pd.Index(names).get_indexer(suffixes), _coded(words, oldest)
+    keys, newest, total, types = np.zeros((4, len(depths)), np.int64)
+    total[ROOT], types[ROOT] = tokens, kinds
+    for depth in range(1, max_depth + 1):
         here = depths == depth
-        tokens, nodes, counts = _summed(
-            *(np.append(own[here], more) for own, more in zip(dealt, inherited))
-        )
-        levels.append(pa.table({"token": tokens, "node": nodes, "count": counts}))
-        inherited = [tokens, tree["parent"][nodes], counts]
-    return pa.concat_tables(levels)
-
-
-def _by_token(counts: DataFrame, shards: int) -> DataFrame:
-    return _by_key(counts.withColumnRenamed("token", "key"), shards)
-
-
-def _by_key(rows: DataFrame, shards: int) -> DataFrame:
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            yield deal(shards, **dict(zip(batch.column_names, columns)))
-
-    arrays = (f"{name} array<{kind}>" for name, kind in rows.dtypes if name != "key")
-    return rows.mapInArrow(regroup, ", ".join(["shard int", "key array<long>", *arrays]))
-
-
-def _per_node(figures: DataFrame, size: int) -> Tree:
-    """An array for each column beside `node`, with zero for the nodes that have no row."""
-    rows = figures.toArrow()
-    arrays = {name: rows[name].to_numpy() for name in rows.column_names}
-    nodes, spread = arrays.pop("node"), {}
-    for name, values in arrays.items():
-        spread[name] = np.zeros(size, values.dtype)
-        spread[name][nodes] = values
-    return spread
-
-
-def _divergences(tree: Tree, shard: pa.Table) -> pa.Table:
-    """Per tested node, the log-likelihood that it gains over its parent on this shard's tokens."""
-    tokens, nodes, counts = entries(shard, "key", "node", "count")
-    known = _Counts(tree, tokens, nodes, counts)
-    tested = tree["tested"][nodes] & (nodes != _ROOT)
-    tokens, nodes, counts = tokens[tested], nodes[tested], counts[tested]
-    own, shorter = (known.estimate(tokens, at, 1)[0] for at in (nodes, tree["parent"][nodes]))
-    gains = np.bincount(nodes, counts * np.log(own / shorter)).astype(float)
-    return pa.table({"node": np.flatnonzero(gains).astype(np.int32), "gain": gains[gains != 0]})
-
-
-def _prune(
-    tree: Tree, retained: np.ndarray, bearing: np.ndarray | int = _ROOT
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's state, and whether it is retained or smooths a retained node or a branch."""
-    states, reachable = np.arange(len(retained), dtype=np.int32), retained.copy()
-    reachable[_ROOT] = reachable[bearing] = True
-    for _ in range(tree["depth"].max()):
-        states = np.where(retained[states], states, tree["parent"][states])
-        reachable[tree["parent"][reachable]] = True
-    return states, reachable
-
-
-def _older_words(max_depth: int) -> list[str]:
-    return [f"older_{step}" for step in range(1, max_depth)]
-
-
-def _occurrence_schema(max_depth: int) -> str:
-    words = (f"{name} array<long>" for name in ["token", *_older_words(max_depth)])
-    return ", ".join(["shard int", "key array<long>", "node array<int>", *words])
-
-
-def _columns(shard: pa.Table) -> dict[str, np.ndarray]:
-    return {
-        name: shard[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        for name in shard.column_names
-        if name != "shard"
-    }
-
-
-def _contexts(occurrences: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level of the branches: the occurrences that reach it, and their contexts there."""
-    at, keys = np.arange(len(occurrences["key"])), occurrences["key"]
-    yield at, keys
-    for name in occurrences:
-        if name.startswith("older_"):
-            words = occurrences[name][at]
-            possible = words != _NO_WORD
-            at, keys = at[possible], chain(keys[possible], words[possible])
-            yield at, keys
-
-
-def _deal_occurrences(
-    shards: int, occurrences: dict[str, np.ndarray], chosen: np.ndarray
-) -> pa.RecordBatch:
-    """Deal the `chosen` occurrences, ordered by branch so that the repeats compress."""
-    order = np.flatnonzero(chosen)
-    order = order[np.argsort(occurrences["key"][order])]
-    return deal(shards, **{name: column[order] for name, column in occurrences.items()})
-
-
-def _grow_branches(
-    texts: DataFrame,
-    top: Broadcast,
-    counts: DataFrame,
-    shards: int,
-    max_depth: int,
-    least: float,
-    min_divergence: float,
-) -> DataFrame:
-    """The counts of the contexts below the top that are `retained` or smooth a retained one."""
-    shards *= _BRANCH_PARTS
-
-    def find(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(top.value["key"])
-        for batch in text_blocks(batches):
-            tokens = _Tokens(batch["text"])
-            nodes = tokens.deepest_nodes(top.value, index)
-            _, found = tokens.below_top(top.value, nodes, max_depth)
-            yield _deal_occurrences(shards, found, found["key"] % _BRANCH_PARTS == part)
-
-    parts = [
-        store(
-            texts.mapInArrow(partial(find, part), _occurrence_schema(max_depth))
-            .groupBy("shard")
-            .applyInArrow(
-                lambda shard: _count_branches(top.value, least, min_divergence, shard),
-                _BRANCH_COUNTS,
-            )
-        )
-        for part in range(_BRANCH_PARTS)
-    ]
-    candidates = reduce(lambda rows, more: rows.union(more), parts)
-    # Left out, a token that a branch has seen once owes all its probability to the top. That
-    # factor cancels in the divergence, so only the repeated tokens have to look it up.
-    repeated = candidates.where("context = key AND count > 1").selectExpr(
-        "token", "node", "key AS branch"
-    )
-    chances = store(
-        _by_token(repeated, shards)
-        .groupBy("shard")
-        .cogroup(_by_token(counts, shards).groupBy("shard"))
-        .applyInArrow(
-            lambda asked, known: _chances_in_top(top.value, asked, known),
-            "key long, token long, chance double",
-        )
-    )
-    return store(
-        _by_key(candidates, shards)
-        .groupBy("shard")
-        .cogroup(_by_key(chances, shards).groupBy("shard"))
-        .applyInArrow(
-            lambda rows, known: _test_branches(min_divergence, rows, known),
-            f"{_BRANCH_COUNTS}, retained boolean",
-        )
-    )
-
+        keys[here] = chain(keys[parents[here]], oldest[here])
+        newest[here] = newest[parents[here]] if depth > 1 else oldest[here]
+    tree = pd.Index(keys), parents, depths, newest, total, types
+    return Top(shards, max_depth, words, counts, *tree)
 
-def _count_branches(top: Tree, least: float, min_divergence: float, shard: pa.Table) -> pa.Table:
-    """The next-token counts of the contexts that occur `least` times and could pass the test.
 
-    If no token follows a context twice, none follows a longer one twice either, and all their
-    divergences are negative.
-    """
-    found = _columns(shard)
-    suffixes, levels = top["key"][found["node"]], []
-    for level, (at, keys) in enumerate(_contexts(found), 1):
-        numbers, _ = pd.factorize(keys)
-        frequent = np.flatnonzero(np.bincount(numbers)[numbers] >= least)
-        pairs, distinct = pd.factorize(chain(keys[frequent], found["token"][at[frequent]]))
-        counts, examples = np.bincount(pairs), np.empty(len(distinct), np.int64)
-        examples[pairs] = frequent
-        hopeful = np.full(len(keys), min_divergence <= 0)
-        hopeful[numbers[examples[counts > 1]]] = True
-        kept = np.flatnonzero(hopeful[numbers[examples]])
-        kept = kept[np.argsort(numbers[examples[kept]])]
-        rows = at[examples[kept]]
-        columns = {
-            "key": found["key"][rows],
-            "node": found["node"][rows],
-            "context": keys[examples[kept]],
-            "suffix": suffixes[rows],
-            "depth": (top["depth"][found["node"][rows]] + level).astype(np.int32),
-            "token": found["token"][rows],
-            "count": counts[kept],
-        }
-        levels.append(pa.table(columns))
-        suffixes[at] = keys
-    return pa.concat_tables(levels)
-
-
-def _chances_in_top(top: Tree, asked: pa.Table, counts: pa.Table) -> pa.Table:
-    tokens, nodes, branches = entries(asked, "key", "node", "branch")
-    known = _Counts(top, *entries(counts, "key", "node", "count"))
-    chances = known.estimate(tokens, nodes, 1)[0]
-    return pa.table({"key": branches, "token": tokens, "chance": chances})
-
-
-def _branch_tree(rows: dict[str, np.ndarray]) -> tuple[Tree, np.ndarray]:
-    """A shard's branches as one tree, whose root stands for the top, and the node of each row."""
-    numbers, keys = pd.factorize(rows["context"])
-    nodes, size = numbers + 1, len(keys) + 1
-    parents, depths = np.zeros(size, np.int32), np.zeros(size, np.int32)
-    parents[nodes] = pd.Index(keys).get_indexer(rows["suffix"]) + 1
-    depths[nodes] = rows["depth"]
-    tree = {
-        "key": np.append(0, keys),
-        "parent": parents,
-        "depth": depths,
-        "total": np.bincount(nodes, rows["count"], size),
-        "types": np.bincount(nodes, minlength=size),
-    }
-    return tree, nodes
-
-
-def _test_branches(min_divergence: float, shard: pa.Table, chances: pa.Table) -> pa.Table:
-    rows = _columns(shard)
-    tree, nodes = _branch_tree(rows)
-    tokens, counts = rows["token"], rows["count"]
-    branches, repeated, values = entries(chances, "key", "token", "chance")
-    places = pd.Index(chain(branches, repeated)).get_indexer(chain(rows["key"], tokens))
-    in_top, known = np.append(values, 1.0)[places], _Counts(tree, tokens, nodes, counts)
-    smoothed = (known.smooth(tokens, at, 1) for at in (nodes, tree["parent"][nodes]))
-    longer, shorter = (own + weight * in_top for own, weight in smoothed)
-    gains = np.bincount(nodes, counts * np.log(longer / shorter), len(tree["key"]))
-    retained = gains >= min_divergence
-    _, reachable = _prune(tree, retained)
-    return pa.table(rows | {"retained": retained[nodes]}).filter(reachable[nodes])
-
-
-def _context_filter(rows: DataFrame) -> np.ndarray:
-    """A bit set of fixed size that marks every `context`, and some others by chance."""
-    bits = rows.selectExpr(
-        f"shiftright(context, 6) & {_FILTER_WORDS - 1} AS node",
-        "shiftleft(1L, CAST(context & 63 AS int)) AS bits",
-    )
-    words = bits.groupBy("node").agg(F.bit_or("bits").alias("bits"))
-    return _per_node(words, _FILTER_WORDS)["bits"]
-
-
-def _largest(counts: DataFrame, most: int) -> list[np.ndarray]:
-    """All counts from the lowest power of two that leaves no more than `most` of them.
-
-    A token's count at an ancestor is at least as large, so it is among them too.
-    """
+def _largest(rows: DataFrame, most: int) -> pa.Table:
+    """The rows whose `count` reaches the lowest power of two that leaves no more than `most`."""
     digits = F.length(F.bin("count"))
-    sizes = dict(counts.groupBy(digits).count().collect())
+    sizes = dict(rows.groupBy(digits).count().collect())
     lowest = next(n for n in range(1, 66) if sum(v for k, v in sizes.items() if k >= n) <= most)
-    return [column.to_numpy() for column in counts.where(digits >= lowest).toArrow().columns]
+    return rows.where(F.col("count") >= 1 << lowest - 1).toArrow()
 
 
-@dataclass(frozen=True)
-class _Block:
-    """A block's `tokens`, with their `states` in the top and the texts that are their `owners`.
+def _with_totals(top: Top, counts: DataFrame, most_counts: int) -> Top:
+    sums = counts.where(F.col("node") != ROOT).groupBy("node").agg(F.sum("count"), F.count("*"))
+    nodes, *figures = (column.to_numpy() for column in sums.toArrow().columns)
+    total, types = top.total.copy(), top.types.copy()
+    total[nodes], types[nodes] = figures
+    common = ByPair.of(*(column.to_numpy() for column in _largest(counts, most_counts).columns))
+    top = replace(top, common_pairs=common.pairs, common_counts=common.values)
+    return replace(top, total=total, types=types)
 
-    Those `in_branch` may have a retained context below the top, and are the `marked` ones of the
-    `occurrences`. Of the others, those that are `near` have a count in `common`.
-    """
 
-    batch: pa.RecordBatch
-    common: _Counts
-    tokens: np.ndarray
-    states: np.ndarray
-    owners: np.ndarray
-    in_branch: np.ndarray
-    near: np.ndarray
-    occurrences: dict[str, np.ndarray]
-    marked: np.ndarray
-
-
-_Walk = Callable[[Iterator[pa.RecordBatch]], Iterator[_Block]]
-
-
-def _walk(
-    top: Broadcast,
-    common: Broadcast,
-    marks: Broadcast,
-    max_depth: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[_Block]:
-    tree = top.value
-    index, counts = pd.Index(tree["key"]), _Counts(tree, *common.value)
-    for batch in text_blocks(batches):
-        tokens = _Tokens(batch["text"])
-        nodes = tokens.deepest_nodes(tree, index)
-        states, owners = tree["state"][nodes], np.repeat(np.arange(len(batch)), tokens.sizes)
-        below, found = tokens.below_top(tree, nodes, max_depth)
-        marked = np.zeros(len(below), bool)
-        for at, keys in _contexts(found):
-            marked[at] |= (marks.value[(keys >> 6) & (_FILTER_WORDS - 1)] >> (keys & 63)) & 1 == 1
-        in_branch = np.zeros(len(nodes), bool)
-        in_branch[below] = marked
-        near = ~in_branch & (counts.of(tokens.hashes, states) > 0)
-        found["row_key"] = batch["row_key"].to_numpy()[owners[below]]
-        yield _Block(batch, counts, tokens.hashes, states, owners, in_branch, near, found, marked)
-
-
-def _score_common(walk: _Walk, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in walk(batches):
-        batch, near = block.batch, block.near
-        sums = block.common.sum_scores(
-            block.tokens[near], block.states[near], block.owners[near], len(batch)
-        )
-        own = {"doc_id": batch["doc_id"], "n_tokens": np.bincount(block.owners)}
-        yield pa.record_batch({"row_key": batch["row_key"], **sums, **own})
-
-
-def _request_others(
-    walk: _Walk, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in walk(batches):
-        far = ~block.near & ~block.in_branch
-        row_keys = block.batch["row_key"].to_numpy()[block.owners[far]]
-        plain = {"own": np.zeros(len(row_keys)), "weight": np.ones(len(row_keys))}
-        yield deal(shards, block.tokens[far], node=block.states[far], row_key=row_keys, **plain)
-
-
-def _request_branches(
-    walk: _Walk, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in walk(batches):
-        yield _deal_occurrences(shards, block.occurrences, block.marked)
-
-
-def _smooth_in_branches(top: Tree, shards: int, requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """Score each token under its longest retained context in a branch, and ask the top for more."""
-    asked, rows = _columns(requests), _columns(shard)
-    tree, nodes = _branch_tree(rows)
-    retained = np.zeros(len(tree["key"]), bool)
-    retained[nodes] = rows["retained"]
-    index, states = pd.Index(tree["key"][1:]), np.full(len(asked["key"]), _ROOT)
-    for at, keys in _contexts(asked):
-        found = index.get_indexer(keys) + 1
-        states[at] = np.where(retained[found], found, states[at])
-    own, weight = _Counts(tree, rows["token"], nodes, rows["count"]).smooth(asked["token"], states)
-    in_top = np.where(states == _ROOT, top["state"][asked["node"]], asked["node"])
-    passed = {"node": in_top, "row_key": asked["row_key"], "own": own, "weight": weight}
-    return pa.table(deal(shards, asked["token"], **passed))
-
-
-def _score_shard(tree: Tree, requests: pa.Table, counts: pa.Table) -> pa.Table:
-    tokens, states, row_keys, own, weight = entries(
-        requests, "key", "node", "row_key", "own", "weight"
-    )
-    owners, distinct = pd.factorize(row_keys)
-    known = _Counts(tree, *entries(counts, "key", "node", "count"))
-    sums = known.sum_scores(tokens, states, owners, len(distinct), own, weight)
-    return pa.table({"row_key": distinct, **sums})
+def _with_states(top: Top, gains: DataFrame, min_divergence: float) -> Top:
+    sums = gains.groupBy("node").agg(F.sum("gain").alias("gain"))
+    retained = sums.where(F.col("gain") >= min_divergence).toArrow()["node"].to_numpy()
+    states = np.arange(len(top.parent))
+    for _ in range(top.max_depth):
+        states = np.where(np.isin(states, retained), states, top.parent[states])
+    return replace(top, state=states)
+
+
+def _count_in_block(top: Top, block: pa.RecordBatch) -> _Batches:
+    hashes, sizes = _tokens(block)
+    tokens = _coded(top.words, hashes)
+    history = _history(tokens, sizes, top.max_depth)
+    nodes, branches = top.locate(history)
+    unknown = np.flatnonzero(~top.is_word_count(tokens, nodes))
+    counted = tally(tokens[unknown], nodes[unknown])
+    yield send(_COUNTS, top.home(*counted[:2]), *counted)
+    below = np.flatnonzero(branches)
+    yield send(_OCCURRENCES, branches[below] % top.shards, tokens[below], *history.take(below, 1))
+
+
+def _count_in_shard(min_count: int, min_repeats: int, top: Top, parcels: pa.Table) -> _Batches:
+    shard, counted = parcels["shard"][0].as_py(), [tally(*receive(parcels, _COUNTS, 3))]
+    for _ in range(top.max_depth):
+        tokens, nodes, counts = (column[counted[-1][1] != ROOT] for column in counted[-1])
+        counted.append((tokens, top.parent[nodes], counts))
+    summed = np.stack(tally(*map(np.concatenate, zip(*counted))))
+    yield send(_COUNTS, shard, *summed[:, ~top.is_word_count(*summed[:2])])
+
+    occurrences = receive(parcels, _OCCURRENCES, 1 + top.max_depth)
+    branches = Branches.count(top, occurrences[0], occurrences[1:], min_count, min_repeats)
+    yield from _send_branches(shard, branches)
+    yield send(_REPEATED, shard, *branches.repeated())
+
+
+def _send_branches(shard: int, branches: Branches) -> _Batches:
+    return send(_CONTEXTS, shard, *branches.contexts), send(_FOLLOWERS, shard, *branches.followers)
+
+
+def _receive_branches(parcels: pa.Table) -> Branches:
+    return Branches(receive(parcels, _CONTEXTS, 5), receive(parcels, _FOLLOWERS, 3))
+
+
+def _list_counts(_: Top, parcel: pa.RecordBatch) -> _Batches:
+    yield pa.record_batch(list(receive(parcel, _COUNTS, 3)), _PLAIN_COUNTS)
+
+
+def _gains_in_top(min_count: int, top: Top, parcel: pa.RecordBatch) -> _Batches:
+    """What the tokens of one shard add to the divergence of each tested node."""
+    own = receive(parcel, _COUNTS, 3)
+    tokens, nodes, counts = own[:, (own[1] != ROOT) & (top.total[own[1]] >= min_count)]
+    shorter, _ = top.estimate(ByPair.of(*own), tokens, top.parent[nodes], left_out=1)
+    gains, tested = divergences(top, nodes, counts, shorter).astype(float), np.unique(nodes)
+    yield pa.record_batch([tested, gains[tested]], _GAINS)
+
+
+def _ask_for_chances(top: Top, parcel: pa.RecordBatch) -> _Batches:
+    pairs = receive(parcel, _REPEATED, 2)
+    tokens, nodes = pairs[:, ~top.covers(*pairs)]
+    asking = np.full(len(tokens), parcel["shard"][0].as_py())
+    yield send(_QUESTIONS, top.home(tokens, nodes), tokens, nodes, asking)
+
+
+def _answer_with_chances(top: Top, parcels: pa.Table) -> _Batches:
+    counts = ByPair.of(*receive(parcels, _COUNTS, 3))
+    for tokens, nodes, asking in receive_in_lots(parcels, _QUESTIONS, 3):
+        yield send(_CHANCES, asking, tokens, nodes, top.estimate(counts, tokens, nodes, 1)[0])
+
+
+def _test_branches(min_divergence: float, top: Top, parcels: pa.Table) -> _Batches:
+    pairs, answers = receive(parcels, _REPEATED, 2), receive(parcels, _CHANCES, 3)
+    covered = pairs[:, top.covers(*pairs)]
+    chances = np.append(top.estimate(top.common, *covered, left_out=1)[0], answers[2].view(float))
+    in_top = ByPair.of(*np.hstack([covered, answers[:2]]), chances, other=1.0)
+    tested = _receive_branches(parcels).tested(in_top, min_divergence)
+    return _send_branches(parcels["shard"][0].as_py(), tested)
+
+
+class _Sums:
+    """What one task adds to the `_FIGURES` of some rows. Tokens name their row by its position."""
+
+    def __init__(self, top: Top, row_keys: np.ndarray, lanes: int = 1) -> None:
+        self._top, self._lanes = top, lanes
+        self.row_keys, self.figures = row_keys, np.zeros((len(_FIGURES), len(row_keys)))
+
+    def add(self, owners: np.ndarray, **amounts: np.ndarray | None) -> None:
+        """Add an amount for each of the `owners` to the named figures. None counts them."""
+        for name, values in amounts.items():
+            self.figures[_FIGURES.index(name)] += np.bincount(owners, values, len(self.row_keys))
+
+    def finish(self, counts: ByPair, owners: np.ndarray, *asked: np.ndarray) -> None:
+        """Add the scores of tokens, given with their nodes and leads, whose `counts` are here."""
+        tokens, nodes, leads = asked
+        chances, rare = self._top.estimate(counts, tokens, nodes)
+        self.add(owners, score=np.log10(leads + chances))
+        self.add(owners[rare > 0], n_known=None, base_score=np.log10(rare[rare > 0] + 1))
+
+    def finish_or_pass_on(self, owners: np.ndarray, *asked: np.ndarray) -> _Batches:
+        """Finish the tokens that the broadcast covers. Send on the others, and the sums."""
+        top, covered = self._top, self._top.covers(*asked[:2])
+        near, far = np.flatnonzero(covered), np.flatnonzero(~covered)
+        self.finish(top.common, owners[near], *(column[near] for column in asked))
+        others = [column[far] for column in asked]
+        yield self.send(_FOR_COUNTS, top.home(*others[:2]), owners[far], *others)
+        everyone = np.arange(len(self.row_keys))
+        yield self.send(_SUMS, (self.row_keys >> 32) % top.shards, everyone, *self.figures)
+
+    def send(
+        self, kind: int, shards: np.ndarray, owners: np.ndarray, *columns: np.ndarray
+    ) -> pa.RecordBatch:
+        """Pack entries, each with the key of its row, for that row's lane of their shard."""
+        lanes = (self.row_keys % self._lanes)[owners]
+        return send(kind, shards * self._lanes + lanes, self.row_keys[owners], *columns)
+
+
+def _score_in_block(lanes: int, top: Top, block: pa.RecordBatch) -> _Batches:
+    """Until its count is found, a token that is not frequent is taken to be unknown."""
+    (hashes, sizes), rows = _tokens(block), np.arange(len(block))
+    tokens, owners = _coded(top.words, hashes), np.repeat(rows, sizes)
+    sums, counts = _Sums(top, block["row_key"].to_numpy(), lanes), top.count_if_frequent(tokens)
+    sums.add(rows, copies=None, n_tokens=sizes)
+    sums.add(owners, n_known=counts > 0, base_score=np.log10(top.base(counts)))
+
+    history = _history(tokens, sizes, top.max_depth)
+    nodes, branches = top.locate(history)
+    below, rest = np.flatnonzero(branches), np.flatnonzero(branches == 0)
+    occurrences = owners[below], tokens[below], *history.take(below, 1)
+    yield sums.send(_FOR_BRANCHES, branches[below] % top.shards, *occurrences)
+    states = top.state[nodes[rest]]
+    yield from sums.finish_or_pass_on(owners[rest], tokens[rest], states, np.zeros(len(rest)))
+
+
+def _score_in_branches(lanes: int, top: Top, parcels: pa.Table) -> _Batches:
+    yield from parcels.filter(np.isin(parcels["kind"], [_FOR_COUNTS, _SUMS])).to_batches()
+    branches = _receive_branches(parcels)
+    counts = ByPair.of(*branches.followers)
+    for asked in receive_in_lots(parcels, _FOR_BRANCHES, 2 + top.max_depth):
+        (owners, row_keys), tokens = pd.factorize(asked[0]), asked[1]
+        states, nodes = branches.states(top, asked[2:])
+        own, weight = smooth(branches, counts, tokens, states)
+        sums = _Sums(top, row_keys, lanes)
+        sums.add(owners, score=np.log10(weight))
+        yield from sums.finish_or_pass_on(owners, tokens, nodes, own / weight)
+
+
+def _score_with_counts(top: Top, parcels: pa.Table) -> _Batches:
+    counts = ByPair.of(*receive(parcels, _COUNTS, 3))
+    for keys, tokens, nodes, leads in receive_in_lots(parcels, _FOR_COUNTS, 4):
+        owners, row_keys = pd.factorize(keys)
+        sums = _Sums(top, row_keys)
+        sums.finish(counts, owners, tokens, nodes, leads.view(float))
+        yield pa.record_batch([row_keys, *sums.figures], _SCORES)
+    for arrived in receive_in_lots(parcels, _SUMS, 1 + len(_FIGURES)):
+        owners, row_keys = pd.factorize(arrived[0])
+        sums = _Sums(top, row_keys)
+        sums.add(owners, **dict(zip(_FIGURES, arrived[1:].view(float))))
+        yield pa.record_batch([row_keys, *sums.figures], _SCORES)

@@ -3,9 +3,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from stayweave.llm import queries
-from stayweave.llm.suffix_tree import DISCOUNT, train_suffix_tree
+from stayweave.llm import exchange, queries
+from stayweave.llm.contexts import DISCOUNT
+from stayweave.llm.suffix_tree import train_suffix_tree
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, odd_documents, prose, words_of
 
@@ -15,15 +17,14 @@ END = None
 class PlainTree:
     """The same model, with dictionaries."""
 
-    def __init__(self, texts, depth, min_share, min_count, min_divergence):
+    def __init__(self, texts, depth, min_count, min_divergence):
         self.depth, self.after = depth, defaultdict(Counter)
         for text in texts:
             for context, token in self.steps(text):
                 for length in range(len(context) + 1):
                     self.after[context[len(context) - length :]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
-        least = max(min_count, min_share * self.totals[()])
-        frequent = [context for context, total in self.totals.items() if context and total >= least]
+        frequent = [own for own, total in self.totals.items() if own and total >= min_count]
         self.retained = {c for c in frequent if self.divergence(c) >= min_divergence} | {()}
 
     def steps(self, text):
@@ -63,44 +64,62 @@ def phrases(seed):
     return " ".join(rng.choices(choices, k=seed % 40))
 
 
-@pytest.mark.parametrize("min_share", [1e-5, 4e-3])
-def test_scores_equal_those_of_a_plain_tree(spark, min_share):
+@pytest.mark.parametrize(
+    ("broadcast_share", "broadcast_counts"),
+    [(None, 10**6), (2e-5, 100), (2e-5, 0), (1e-2, 10), (3.0, 100)],
+)
+def test_scores_equal_those_of_a_plain_tree_whatever_is_broadcast(
+    spark, broadcast_share, broadcast_counts
+):
     training = [(seed, phrases(seed)) for seed in range(300)] + odd_documents()
     scored = training[250:] + [(seed, phrases(seed)) for seed in range(1000, 1040)]
-    plain = PlainTree([text for _, text in training], 3, min_share, 4, 4.0)
-    model = train_suffix_tree(frame(spark, training), 3, min_share, 4, 4.0)
+    plain = PlainTree([text for _, text in training], 3, 4, 4.0)
+    model = train_suffix_tree(frame(spark, training), 3, 4, 4.0, broadcast_share, broadcast_counts)
     lengths = Counter(map(len, plain.retained))
     assert model.retained_by_depth() == [lengths[depth] for depth in range(4)]
     assert (b"red", b"x", b"y") in plain.retained and (b"red", b"x") not in plain.retained
     expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
-    for broadcast_counts in (0, 100, 10**6):
-        assert_rows(model.score(frame(spark, scored), broadcast_counts), expected)
+    assert_rows(model.score(frame(spark, scored)), expected)
 
 
 def test_a_rare_phrase_is_learnt_however_large_the_corpus(spark):
     training = [(seed, "la " * 5000) for seed in range(100)]
     training += [(seed, "open the pod bay doors") for seed in range(100, 104)]
-    plain = PlainTree([text for _, text in training], 3, 0, 4, 4.0)
+    plain = PlainTree([text for _, text in training], 3, 4, 4.0)
     assert (b"pod",) in plain.retained
     scored = [(1, "open the pod bay doors"), (2, "la pod la bay")]
     expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
     assert_rows(train_suffix_tree(frame(spark, training)).score(frame(spark, scored)), expected)
 
 
-@pytest.mark.parametrize("broadcast_share", [1e-2, 3.0])
-def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, broadcast_share):
-    training = [(seed, phrases(seed)) for seed in range(300)] + odd_documents()
-    scored = training[250:] + [(seed, phrases(seed)) for seed in range(1000, 1040)]
-    plain = PlainTree([text for _, text in training], 3, 0, 4, 4.0)
-    model = train_suffix_tree(frame(spark, training), broadcast_share=broadcast_share)
-    lengths = Counter(map(len, plain.retained))
-    assert model.retained_by_depth() == [lengths[depth] for depth in range(4)]
-    expected = [(doc_id, *plain.score(text)) for doc_id, text in scored]
-    assert_rows(model.score(frame(spark, scored), broadcast_counts=100), expected)
+def test_a_larger_corpus_is_scored_alike_in_parts_and_lanes(spark, monkeypatch):
+    rows = [(seed, phrases(seed)) for seed in range(600)]
+    plain = PlainTree([text for _, text in rows[:100]], 2, 2, 1.0)
+    model = train_suffix_tree(frame(spark, rows[:100]), 2, 2, 1.0, 0.1, broadcast_counts=10)
+    monkeypatch.setattr(exchange, "ENTRIES_PER_SHARD", 50)
+    assert_rows(model.score(frame(spark, rows)), [(n, *plain.score(text)) for n, text in rows])
+
+
+def test_a_word_that_is_a_third_of_all_tokens_fills_no_shard(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": 16})
+    texts = (prose(seed, 600, vocabulary=3000).split() for seed in range(300))
+    rows = [(1, " ".join(w if int(w[1:]) % 3 else "the" for w in words)) for words in texts]
+    excess, group_by = [], type(spark.range(0)).groupBy
+
+    def measure_and_group(parcels, *keys):
+        grouped = group_by(parcels, *keys)
+        if "masks" in parcels.columns:
+            sizes = [size for _, size in grouped.agg(F.sum(F.length("masks"))).collect()]
+            excess.append(max(sizes) * len(sizes) / sum(sizes))
+        return grouped
+
+    monkeypatch.setattr(type(spark.range(0)), "groupBy", measure_and_group)
+    train_suffix_tree(frame(spark, rows), broadcast_counts=100).score(frame(spark, rows))
+    assert len(excess) == 5 and max(excess) < 2.5
 
 
 def test_the_plain_trees_distributions_sum_to_one():
-    plain = PlainTree(map(phrases, range(200)), 3, 0, 4, 4.0)
+    plain = PlainTree(map(phrases, range(200)), 3, 4, 4.0)
     for context in plain.retained:
         chances = [plain.chance(context, token) for token in [*plain.after[()], b"unknown"]]
         assert sum(chances) == pytest.approx(1)

@@ -4,6 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stayweave.llm.exchange import deal, entries
+from stayweave.llm.parcels import receive, send
 from stayweave.llm.words import AS_WRITTEN, LOWER_CASE, Words, mix, slices, span_hashes
 from tests.llm.corpus import shingles_of, words_of
 
@@ -52,6 +53,17 @@ def test_dealing_keeps_entries_whole_and_keys_together(keys, shards):
         assert {key % 2**64 % shards for key in row["key"]} == {row["shard"]}
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.floats(-9, 9))))
+def test_parcels_bring_each_shard_its_entries_unchanged(rows):
+    shards, whole = (np.array([row[n] for row in rows], np.int64) for n in (0, 1))
+    parcels = send(7, shards * 70_000, whole, np.array([row[2] for row in rows], float))
+    assert receive(parcels, 8, 2).size == 0 and len(parcels) == len(set(shards))
+    for number, shard in enumerate(parcels["shard"].to_pylist()):
+        integers, floats = receive(parcels.slice(number, 1), 7, 2)
+        expected = [row[1:] for row in rows if row[0] * 70_000 == shard]
+        assert list(zip(integers, floats.view(float))) == expected
+
+
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=12))
 def test_spans_hash_alike_exactly_if_they_are_equal_wherever_they_stand(values):
     starts, ends = np.triu_indices(len(values) + 1, 1)
