@@ -7,7 +7,7 @@ chunk, supplies what came before the chunk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,6 +39,21 @@ class ChunkedOrder:
         joined = self._join_summary(chunked.withColumn(name, local), sizes, earlier)
         return joined.withColumn(name, F.col(name) + F.coalesce(_BEFORE, F.lit(0))).drop(_BEFORE)
 
+    def add_totals(self, chunked: DataFrame, **amounts: Column) -> DataFrame:
+        """Add, under its name, the sum of each amount over the group's earlier rows, or 0."""
+        totals = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        sums = chunked.groupBy(*self.keys, CHUNK).agg(*totals)
+        earlier = self._preceding(self.keys, [CHUNK])
+        outside = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
+        local = self._add_totals_within(chunked, [*self.keys, CHUNK], amounts)
+        joined = self._join_summary(local, sums, F.when(F.count("*").over(earlier) > 0, outside))
+        whole = {name: F.col(name) + F.zeroifnull(F.col(_BEFORE)[name]) for name in amounts}
+        return joined.withColumns(whole).drop(_BEFORE)
+
+    def add_totals_uncut(self, rows: DataFrame, **amounts: Column) -> DataFrame:
+        """Like `add_totals`, in one window, for groups that are known to fit in a task."""
+        return self._add_totals_within(rows, self.keys, amounts)
+
     def add_previous(self, chunked: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the nearest non-null `value` among the group's earlier rows."""
         return self._add_neighbour(chunked, value, name, backwards=False)
@@ -47,6 +62,13 @@ class ChunkedOrder:
         """Add the nearest non-null `value` among the group's later rows."""
         return self._add_neighbour(chunked, value, name, backwards=True)
 
+    def _add_totals_within(
+        self, rows: DataFrame, keys: list[str], amounts: Mapping[str, Column]
+    ) -> DataFrame:
+        earlier = self._preceding(keys, self.order)
+        totals = {name: F.sum(amount).over(earlier) for name, amount in amounts.items()}
+        return rows.withColumns({name: F.coalesce(own, F.lit(0)) for name, own in totals.items()})
+
     def _add_neighbour(
         self, chunked: DataFrame, value: Column, name: str, backwards: bool
     ) -> DataFrame:
