@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from stayweave.llm.words import chain
+from stayweave.llm.words import chain, pair_keys
 
 DISCOUNT = 0.9
 ROOT = 0
@@ -28,10 +28,10 @@ class ByPair:
 
     @classmethod
     def of(cls, tokens: np.ndarray, nodes: np.ndarray, values: np.ndarray, other=0) -> ByPair:
-        return cls(pd.Index(chain(tokens, nodes)), np.append(values, other))
+        return cls(pd.Index(pair_keys(tokens, nodes)), np.append(values, other))
 
     def __call__(self, tokens: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
-        return self.values[self.pairs.get_indexer(chain(tokens, nodes))]
+        return self.values[self.pairs.get_indexer(pair_keys(tokens, nodes))]
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,10 @@ class Top:
 
     def covers(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Whether `common` is enough. A count at an ancestor is no smaller, so it is there too."""
-        return self.is_word_count(tokens, nodes) | (self.common(tokens, nodes) > 0)
+        covered = self.is_word_count(tokens, nodes)
+        others = np.flatnonzero(~covered)
+        covered[others] = self.common(tokens[others], nodes[others]) > 0
+        return covered
 
     def estimate(
         self, counts: ByPair, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0
@@ -103,7 +106,8 @@ class Top:
         """Each token's probability at its node, and its count at the root unless it is frequent."""
         own, weight = smooth(self, counts, tokens, nodes, left_out)
         frequent, rare = self.count_if_frequent(tokens), np.zeros(len(tokens), np.int64)
-        rare[frequent == 0] = counts(tokens[frequent == 0], ROOT)
+        others = np.flatnonzero(frequent == 0)
+        rare[others] = counts(tokens[others], ROOT)
         return own + weight * self.base(frequent + rare, left_out), rare
 
 
@@ -187,14 +191,14 @@ def smooth(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each token gets below the root, and the weight left for the root."""
     own, weight = np.zeros(len(tokens)), np.ones(len(tokens))
-    at = np.flatnonzero(nodes)
+    at = np.flatnonzero(nodes != ROOT)
     nodes = nodes[at]
     while len(at):
         kept, spare = _discounted(tree, nodes, counts(tokens[at], nodes), left_out)
         own[at] += weight[at] * kept
         weight[at] *= spare
         nodes = tree.parent[nodes]
-        going = np.flatnonzero(nodes)
+        going = np.flatnonzero(nodes != ROOT)
         at, nodes = at[going], nodes[going]
     return own, weight
 
@@ -219,7 +223,7 @@ def tally(
     tokens: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a token and a node, each with its occurrences or summed `counts`."""
-    numbers, examples = number(chain(tokens, nodes))
+    numbers, examples = number(pair_keys(tokens, nodes))
     return tokens[examples], nodes[examples], np.bincount(numbers, counts).astype(np.int64)
 
 

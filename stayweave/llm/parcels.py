@@ -1,8 +1,8 @@
 """Sending tables of 64-bit numbers from task to task, in few bytes.
 
-A parcel is one row that holds all that a task has for one shard. Only the bytes that are not zero
-travel, with one bit per byte to put them back, so small numbers are cheap and Spark never looks at
-single entries. The `kind` of a parcel lets tables of different columns share a shuffle.
+A parcel is one row that holds all that a task has for one shard, so Spark never looks at single
+entries. A number takes 1, 2, 3 or 8 `octets`, and two bits of the `masks` say which. The `kind` of
+a parcel lets tables of different columns share a shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stayweave.llm.words import run_starts, slices
 
@@ -18,43 +19,91 @@ LAYOUT = pa.schema(
     {"shard": pa.int32(), "kind": pa.int8(), "masks": pa.binary(), "octets": pa.binary()}
 )
 
-_NUMBERS_AT_ONCE = 2_000_000
+# The largest number of each class, which are those of 1, 2, 3 and 8 bytes.
+_LARGEST = np.array([256**length - 1 for length in (1, 2, 3, 8)], np.uint64)
+_MASKS_PER_LOT = 400_000
 
 
-def send(kind: int, shards: np.ndarray | int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Pack each entry of the `columns` for its shard. Floats travel as their bits."""
+def send(
+    kind: int, shards: np.ndarray | int, *columns: np.ndarray, keyed: bool = False
+) -> pa.RecordBatch:
+    """Pack each entry of the `columns` for its shard. Floats travel as their bits.
+
+    If the entries are `keyed`, their first column has runs of equal values, and only its changes
+    travel. The receiver has to say the same.
+    """
     bits = (own.view(np.int64) if own.dtype == float else own for own in columns)
-    table = np.stack(list(bits), axis=1, dtype=np.int64)
-    shards = np.broadcast_to(shards, len(table))
+    shards = np.broadcast_to(shards, len(columns[0]))
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    octets, shards = table.take(order, axis=0).ravel().view(np.uint8), shards[order]
-    filled, firsts = octets != 0, run_starts(shards)
-    masks, starts = np.packbits(filled), firsts * len(columns)
-    sizes = np.add.reduceat(np.bitwise_count(masks), starts, dtype=np.int64)
+    table, shards = np.stack(list(bits), axis=1, dtype=np.int64).take(order, 0), shards[order]
+    firsts = run_starts(shards)
+    if keyed:
+        before = np.roll(table[:, 0], 1)
+        before[firsts] = 0
+        table[:, 0] ^= before
+
+    numbers = table.ravel().view(np.uint64)
+    classes = sum((numbers > largest).view(np.uint8) for largest in _LARGEST[:-1])
+    by_column = classes.reshape(table.shape).T.astype(_mask_type(len(columns)), order="C")
+    masks = sum(own << 2 * column for column, own in enumerate(by_column))
+    starts = _starts(_lengths(classes))
+    # Each number is written as eight bytes, and the next one overwrites those that it did not need.
+    octets = np.empty(starts[-1] + 8, np.uint8)
+    _at_every_byte(octets)[starts[:-1]] = numbers
     fields = [
         shards[firsts].astype(np.int32),
         np.full(len(firsts), kind, np.int8),
-        _cut(masks, starts),
-        _cut(np.compress(filled, octets), np.cumsum(sizes) - sizes),
+        _cut(masks.view(np.uint8), firsts * masks.itemsize),
+        _cut(octets[:-8], starts[firsts * len(columns)]),
     ]
     return pa.record_batch(fields, LAYOUT)
 
 
-def receive(parcels: pa.Table | pa.RecordBatch, kind: int, columns: int) -> np.ndarray:
+def receive(
+    parcels: pa.Table | pa.RecordBatch, kind: int, columns: int, keyed: bool = False
+) -> np.ndarray:
     """The entries of all parcels of one `kind`, with a row of the result for each column."""
     own = _of_kind(parcels, kind)
-    masks, octets = (
-        np.frombuffer(b"".join(own[name].to_pylist()), np.uint8) for name in ("masks", "octets")
-    )
-    table = np.zeros(8 * len(masks), np.uint8)
-    table[np.flatnonzero(np.unpackbits(masks).view(bool))] = octets
-    return table.view(np.int64).reshape(-1, columns).T.copy()
-
-
-def receive_in_lots(parcels: pa.Table, kind: int, columns: int) -> Iterator[np.ndarray]:
+    masks = np.frombuffer(b"".join(own["masks"].to_pylist()), _mask_type(columns))
+    numbers = _at_every_byte(b"".join([*own["octets"].to_pylist(), bytes(8)]))
+    classes = [(masks >> 2 * column & 3).astype(np.uint8) for column in range(columns)]
+    starts = _starts(sum(map(_lengths, classes), np.uint16(0)))[:-1]
+    table = np.empty((columns, len(masks)), np.int64)
+    for column, own_classes in zip(table.view(np.uint64), classes):
+        np.bitwise_and(numbers[starts], _LARGEST.take(own_classes), out=column)
+        starts += _lengths(own_classes)
+    if keyed:
+        sizes = pc.binary_length(own["masks"]).to_numpy() // masks.itemsize
+        running = np.bitwise_xor.accumulate(np.append(0, table[0]))
+        table[0] = running[1:] ^ np.repeat(running[np.cumsum(sizes) - sizes], sizes)
+    return table
+
+
+def receive_in_lots(
+    parcels: pa.Table, kind: int, columns: int, keyed: bool = False
+) -> Iterator[np.ndarray]:
     """Like `receive`, but unpacking a bounded number of entries at a time."""
     own = _of_kind(parcels, kind)
-    return (receive(own[lot], kind, columns) for lot in slices(own["masks"], _NUMBERS_AT_ONCE))
+    return (receive(own[lot], kind, columns, keyed) for lot in slices(own["masks"], _MASKS_PER_LOT))
+
+
+def _mask_type(columns: int) -> np.dtype:
+    return np.min_scalar_type(4**columns - 1)
+
+
+def _lengths(classes: np.ndarray) -> np.ndarray:
+    return classes + 1 + 4 * (classes == 3).view(np.uint8)
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some pieces begins, and where the last one ends."""
+    starts = np.zeros(len(lengths) + 1, np.int64)
+    starts[1:] = lengths
+    return np.cumsum(starts, out=starts)
+
+
+def _at_every_byte(octets: bytes | np.ndarray) -> np.ndarray:
+    return np.ndarray(len(octets) - 7, "<u8", octets, strides=(1,))
 
 
 def _of_kind(parcels: pa.Table | pa.RecordBatch, kind: int) -> pa.Table | pa.RecordBatch:

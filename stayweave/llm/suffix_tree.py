@@ -65,6 +65,8 @@ _CHANCES = 6  # token, node, probability
 _FOR_BRANCHES = 7  # row key, token, history
 _FOR_COUNTS = 8  # row key, token, node, lead
 _SUMS = 9  # row key, sums
+_WORDS = 10  # token, count
+_FREQUENT = 11  # the columns of `_REPORTS`
 
 _FIGURES = ("copies", "n_tokens", "n_known", "base_score", "score")
 _SCORES = pa.schema({"row_key": pa.int64(), **dict.fromkeys(_FIGURES, pa.float64())})
@@ -84,11 +86,11 @@ class _Tasks:
     def per_block(self, texts: DataFrame, step: Callable[..., _Batches]) -> DataFrame:
         return texts.mapInArrow(lambda own: self._run(step, text_blocks(own)), as_struct(LAYOUT))
 
-    def per_parcel(
+    def per_task(
         self, parcels: DataFrame, step: Callable[..., _Batches], layout: pa.Schema = LAYOUT
     ) -> DataFrame:
         def one_by_one(batches: _Batches) -> _Batches:
-            return self._run(step, (own.slice(n, 1) for own in batches for n in range(len(own))))
+            return self._run(step, [(own.slice(n, 1) for own in batches for n in range(len(own)))])
 
         return parcels.mapInArrow(one_by_one, as_struct(layout))
 
@@ -119,15 +121,15 @@ class SuffixTreeModel:
     def retained_by_depth(self) -> list[int]:
         """How many contexts of each length were retained."""
 
-        def retained_depths(_: Top, parcel: pa.RecordBatch) -> _Batches:
-            *_, depths, _, retained = receive(parcel, _CONTEXTS, 5)
-            yield pa.record_batch({"depth": depths[retained == 1]})
+        def retained_depths(_: Top, parcels: _Batches) -> _Batches:
+            for *_, depths, _, retained in (receive(parcel, _CONTEXTS, 5) for parcel in parcels):
+                yield pa.record_batch({"depth": depths[retained == 1]})
 
         top, layout = self.top, pa.schema({"depth": pa.int64()})
         in_top = top.depth[top.state == np.arange(len(top.state))]
         sizes = np.bincount(in_top, minlength=top.max_depth + 1)
         tasks = _Tasks(self.branches.sparkSession, top)
-        below = tasks.per_parcel(self.branches, retained_depths, layout)
+        below = tasks.per_task(self.branches, retained_depths, layout)
         for depth, size in below.groupBy("depth").count().collect():
             sizes[depth] += size
         return np.trim_zeros(sizes, "b").tolist()
@@ -204,11 +206,11 @@ def train_suffix_tree(
     tasks = _Tasks(spark, top)
     counted = store(tasks.per_shard(tasks.per_block(texts, _count_in_block), count))
     counts = store(counted.where(F.col("kind") == _COUNTS))
-    top = _with_totals(top, tasks.per_parcel(counts, _list_counts, _PLAIN_COUNTS), broadcast_counts)
+    top = _with_totals(top, tasks.per_task(counts, _list_counts, _PLAIN_COUNTS), broadcast_counts)
 
     tasks = _Tasks(spark, top)
-    gains = tasks.per_parcel(counts, partial(_gains_in_top, min_count), _GAINS)
-    questions = tasks.per_parcel(counted.where(F.col("kind") == _REPEATED), _ask_for_chances)
+    gains = tasks.per_task(counts, partial(_gains_in_top, min_count), _GAINS)
+    questions = tasks.per_task(counted.where(F.col("kind") == _REPEATED), _ask_for_chances)
     chances = tasks.per_shard(questions.union(counts), _answer_with_chances)
     candidates = counted.where(F.col("kind") != _COUNTS).union(chances)
     branches = store(tasks.per_shard(candidates, partial(_test_branches, min_divergence)))
@@ -233,21 +235,32 @@ def _history(tokens: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
     return np.stack([np.where(places >= n, np.roll(tokens, n + 1), NO_WORD) for n in range(depth)])
 
 
-def _report_frequent(max_depth: int, share: float, batches: _Batches) -> _Batches:
-    """Per block, each `word` at depth 0, and each context with `share`, by its oldest `word`."""
+def _report_in_blocks(shards: int, max_depth: int, share: float, batches: _Batches) -> _Batches:
+    """Count all tokens of each block, and the contexts that have `share` in it."""
     for block in text_blocks(batches):
         tokens, sizes = _tokens(block)
-        words, zeros, counts = tally(tokens, np.zeros_like(tokens))
-        yield pa.record_batch([zeros, zeros, zeros, words, counts], _REPORTS)
+        words, counts = np.unique(tokens, return_counts=True)
+        yield send(_WORDS, words % shards, words, counts)
         at, suffixes = np.arange(len(tokens)), np.zeros_like(tokens)
         for depth, words in enumerate(_history(tokens, sizes, max_depth), 1):
             keys = chain(suffixes, words[at])
             numbers, examples = number(keys)
             counts, oldest = np.bincount(numbers), words[at[examples]]
             frequent = (counts >= share * len(tokens)) & (oldest != NO_WORD)
-            found = [keys[examples], suffixes[examples], oldest, counts]
-            yield pa.record_batch([np.full_like(counts, depth), *found], _REPORTS).filter(frequent)
-            at, suffixes = at[frequent[numbers]], keys[frequent[numbers]]
+            chosen, going = examples[frequent], np.flatnonzero(frequent[numbers])
+            found = keys[chosen], suffixes[chosen], oldest[frequent], counts[frequent]
+            yield send(_FREQUENT, keys[chosen] % shards, np.full_like(chosen, depth), *found)
+            at, suffixes = at[going], keys[going]
+
+
+def _sum_reports(parcels: pa.Table) -> pa.Table:
+    """Each token as a `word` of depth 0, and each context by its `suffix` and its oldest `word`."""
+    words, uses = receive(parcels, _WORDS, 2)
+    words, zeros, uses = tally(words, np.zeros_like(words), uses)
+    *described, counts = receive(parcels, _FREQUENT, len(_REPORTS))
+    numbers, examples = number(described[1])
+    contexts = [*(own[examples] for own in described), np.bincount(numbers, counts).astype(int)]
+    return pa.table(list(map(np.append, [zeros, zeros, zeros, words, uses], contexts)), _REPORTS)
 
 
 def _find_top(texts: DataFrame, shards: int, max_depth: int, share: float, most_words: int) -> Top:
@@ -257,11 +270,9 @@ def _find_top(texts: DataFrame, shards: int, max_depth: int, share: float, most_
     than half of `share` overall, so keeping those with the other half loses none of them,
     and keeps at most 2 / `share` per depth.
     """
-    reported = store(
-        texts.mapInArrow(partial(_report_frequent, max_depth, share / 2), as_struct(_REPORTS))
-        .groupBy("depth", "key", "suffix", "word")
-        .agg(F.sum("count").alias("count"))
-    )
+    report = partial(_report_in_blocks, shards, max_depth, share / 2)
+    by_shard = texts.mapInArrow(report, as_struct(LAYOUT)).groupBy("shard")
+    reported = store(by_shard.applyInArrow(_sum_reports, as_struct(_REPORTS)))
     vocabulary = reported.where("depth = 0").select("word", "count")
     tokens, kinds = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     frequent = _largest(vocabulary, most_words).sort_by([("count", "descending")])
@@ -316,7 +327,7 @@ def _count_in_block(top: Top, block: pa.RecordBatch) -> _Batches:
     unknown = np.flatnonzero(~top.is_word_count(tokens, nodes))
     counted = tally(tokens[unknown], nodes[unknown])
     yield send(_COUNTS, top.home(*counted[:2]), *counted)
-    below = np.flatnonzero(branches)
+    below = np.flatnonzero(branches != 0)
     yield send(_OCCURRENCES, branches[below] % top.shards, tokens[below], *history.take(below, 1))
 
 
@@ -342,24 +353,27 @@ def _receive_branches(parcels: pa.Table) -> Branches:
     return Branches(receive(parcels, _CONTEXTS, 5), receive(parcels, _FOLLOWERS, 3))
 
 
-def _list_counts(_: Top, parcel: pa.RecordBatch) -> _Batches:
-    yield pa.record_batch(list(receive(parcel, _COUNTS, 3)), _PLAIN_COUNTS)
+def _list_counts(_: Top, parcels: _Batches) -> _Batches:
+    return (pa.record_batch(list(receive(parcel, _COUNTS, 3)), _PLAIN_COUNTS) for parcel in parcels)
 
 
-def _gains_in_top(min_count: int, top: Top, parcel: pa.RecordBatch) -> _Batches:
-    """What the tokens of one shard add to the divergence of each tested node."""
-    own = receive(parcel, _COUNTS, 3)
-    tokens, nodes, counts = own[:, (own[1] != ROOT) & (top.total[own[1]] >= min_count)]
-    shorter, _ = top.estimate(ByPair.of(*own), tokens, top.parent[nodes], left_out=1)
-    gains, tested = divergences(top, nodes, counts, shorter).astype(float), np.unique(nodes)
-    yield pa.record_batch([tested, gains[tested]], _GAINS)
+def _gains_in_top(min_count: int, top: Top, parcels: _Batches) -> _Batches:
+    """What the tokens of some shards add to the divergence of each tested node."""
+    gains, tested = np.zeros(len(top.parent)), np.zeros(len(top.parent), bool)
+    for own in (receive(parcel, _COUNTS, 3) for parcel in parcels):
+        tokens, nodes, counts = own[:, (own[1] != ROOT) & (top.total[own[1]] >= min_count)]
+        shorter, _ = top.estimate(ByPair.of(*own), tokens, top.parent[nodes], left_out=1)
+        gains += divergences(top, nodes, counts, shorter)
+        tested[nodes] = True
+    yield pa.record_batch([np.flatnonzero(tested), gains[tested]], _GAINS)
 
 
-def _ask_for_chances(top: Top, parcel: pa.RecordBatch) -> _Batches:
-    pairs = receive(parcel, _REPEATED, 2)
-    tokens, nodes = pairs[:, ~top.covers(*pairs)]
-    asking = np.full(len(tokens), parcel["shard"][0].as_py())
-    yield send(_QUESTIONS, top.home(tokens, nodes), tokens, nodes, asking)
+def _ask_for_chances(top: Top, parcels: _Batches) -> _Batches:
+    for parcel in parcels:
+        pairs = receive(parcel, _REPEATED, 2)
+        tokens, nodes = pairs[:, ~top.covers(*pairs)]
+        asking = np.full(len(tokens), parcel["shard"][0].as_py())
+        yield send(_QUESTIONS, top.home(tokens, nodes), tokens, nodes, asking)
 
 
 def _answer_with_chances(top: Top, parcels: pa.Table) -> _Batches:
@@ -411,7 +425,7 @@ class _Sums:
     ) -> pa.RecordBatch:
         """Pack entries, each with the key of its row, for that row's lane of their shard."""
         lanes = (self.row_keys % self._lanes)[owners]
-        return send(kind, shards * self._lanes + lanes, self.row_keys[owners], *columns)
+        return send(kind, shards * self._lanes + lanes, self.row_keys[owners], *columns, keyed=True)
 
 
 def _score_in_block(lanes: int, top: Top, block: pa.RecordBatch) -> _Batches:
@@ -424,7 +438,7 @@ def _score_in_block(lanes: int, top: Top, block: pa.RecordBatch) -> _Batches:
 
     history = _history(tokens, sizes, top.max_depth)
     nodes, branches = top.locate(history)
-    below, rest = np.flatnonzero(branches), np.flatnonzero(branches == 0)
+    below, rest = np.flatnonzero(branches != 0), np.flatnonzero(branches == 0)
     occurrences = owners[below], tokens[below], *history.take(below, 1)
     yield sums.send(_FOR_BRANCHES, branches[below] % top.shards, *occurrences)
     states = top.state[nodes[rest]]
@@ -435,7 +449,7 @@ def _score_in_branches(lanes: int, top: Top, parcels: pa.Table) -> _Batches:
     yield from parcels.filter(np.isin(parcels["kind"], [_FOR_COUNTS, _SUMS])).to_batches()
     branches = _receive_branches(parcels)
     counts = ByPair.of(*branches.followers)
-    for asked in receive_in_lots(parcels, _FOR_BRANCHES, 2 + top.max_depth):
+    for asked in receive_in_lots(parcels, _FOR_BRANCHES, 2 + top.max_depth, keyed=True):
         (owners, row_keys), tokens = pd.factorize(asked[0]), asked[1]
         states, nodes = branches.states(top, asked[2:])
         own, weight = smooth(branches, counts, tokens, states)
@@ -446,12 +460,12 @@ def _score_in_branches(lanes: int, top: Top, parcels: pa.Table) -> _Batches:
 
 def _score_with_counts(top: Top, parcels: pa.Table) -> _Batches:
     counts = ByPair.of(*receive(parcels, _COUNTS, 3))
-    for keys, tokens, nodes, leads in receive_in_lots(parcels, _FOR_COUNTS, 4):
+    for keys, tokens, nodes, leads in receive_in_lots(parcels, _FOR_COUNTS, 4, keyed=True):
         owners, row_keys = pd.factorize(keys)
         sums = _Sums(top, row_keys)
         sums.finish(counts, owners, tokens, nodes, leads.view(float))
         yield pa.record_batch([row_keys, *sums.figures], _SCORES)
-    for arrived in receive_in_lots(parcels, _SUMS, 1 + len(_FIGURES)):
+    for arrived in receive_in_lots(parcels, _SUMS, 1 + len(_FIGURES), keyed=True):
         owners, row_keys = pd.factorize(arrived[0])
         sums = _Sums(top, row_keys)
         sums.add(owners, **dict(zip(_FIGURES, arrived[1:].view(float))))

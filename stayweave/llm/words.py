@@ -76,7 +76,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The hashes of ordered pairs of hashes."""
-    return mix(earlier * _ODD + later)
+    return mix(pair_keys(earlier, later))
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Like `chain` but cheaper, for keys that are only compared."""
+    return first * _ODD + second
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -156,25 +161,40 @@ class Words:
         positions = places_in_runs(per_text)
         return mix(combined[self.bounds[owners] + positions]), owners, positions
 
-    def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def shingle_sets(
+        self, width: int, narrower: Sequence[int] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles in ascending order, end to end, and how many each has.
 
-        A text with fewer than `width` words has its whole sequence as its only shingle.
+        A text with fewer than `width` words has its whole sequence as its only shingle. A set also
+        gets every run of the `narrower` widths, as the shingle that a text of just that run has.
         """
         shingles, owners, _ = self.windows(width)
-        short = np.flatnonzero((self.counts > 0) & (self.counts < width))
-        if len(short):
-            hashes, whole = self.hashes(), np.zeros(len(short), np.int64)
-            for shift in range(width - 1):
-                going = np.flatnonzero(self.counts[short] > shift)
-                whole[going] = chain(whole[going], hashes[self.bounds[short[going]] + shift])
-            places = np.searchsorted(owners, short)
-            shingles, owners = np.insert(shingles, places, whole), np.insert(owners, places, short)
+        short = self.counts[(self.counts > 0) & (self.counts < width)]
+        if lengths := {*short.tolist(), *narrower}:
+            hashes, found = self.hashes(), [(shingles, owners)]
+            for length in lengths:
+                runs = np.maximum(self.counts - length + 1, 0)
+                wanted = (runs == 1) | (length in narrower)
+                found.append(self._short_runs(hashes, length, runs * wanted))
+            shingles, owners = map(np.concatenate, zip(*found))
+            order = np.argsort(owners, kind="stable")
+            shingles, owners = shingles[order], owners[order]
         for of_one_text in np.split(shingles, run_starts(owners)[1:]):
             of_one_text.sort()
         distinct = run_starts(shingles, owners)
         return shingles[distinct], np.bincount(owners[distinct], minlength=len(self.counts))
 
+    def _short_runs(
+        self, hashes: np.ndarray, length: int, per_text: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the text of the first `per_text` runs of `length` words of each text."""
+        owners = np.repeat(np.arange(len(per_text)), per_text)
+        starts, runs = self.bounds[owners] + places_in_runs(per_text), np.zeros_like(owners)
+        for shift in range(length):
+            runs = chain(runs, hashes[starts + shift])
+        return runs, owners
+
     def _octets(self, starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         """Hash up to eight bytes at each start, together with the bytes that its word has left."""
         at_every_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))

@@ -115,7 +115,7 @@ def test_a_word_that_is_a_third_of_all_tokens_fills_no_shard(spark, settings, mo
 
     monkeypatch.setattr(type(spark.range(0)), "groupBy", measure_and_group)
     train_suffix_tree(frame(spark, rows), broadcast_counts=100).score(frame(spark, rows))
-    assert len(excess) == 5 and max(excess) < 2.5
+    assert len(excess) == 6 and max(excess) < 2
 
 
 def test_the_plain_trees_distributions_sum_to_one():

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -54,14 +55,17 @@ def test_dealing_keeps_entries_whole_and_keys_together(keys, shards):
 
 
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1), st.floats(-9, 9))))
-def test_parcels_bring_each_shard_its_entries_unchanged(rows):
-    shards, whole = (np.array([row[n] for row in rows], np.int64) for n in (0, 1))
-    parcels = send(7, shards * 70_000, whole, np.array([row[2] for row in rows], float))
-    assert receive(parcels, 8, 2).size == 0 and len(parcels) == len(set(shards))
+@pytest.mark.parametrize("keyed", [False, True])
+def test_parcels_bring_each_shard_its_entries_unchanged(keyed, rows):
+    shards, whole = (np.array([row[n] for row in rows * 2], np.int64) for n in (0, 1))
+    columns = [whole, whole >> 40, shards, shards, np.array([row[2] for row in rows * 2], float)]
+    parcels = send(7, shards * 70_000, *columns, keyed=keyed)
+    assert receive(parcels, 8, 5, keyed).size == 0 and len(parcels) == len(set(shards))
+    bits = np.stack([column.view(np.int64) for column in columns])
+    assert (receive(parcels, 7, 5, keyed) == bits[:, np.argsort(shards, kind="stable")]).all()
     for number, shard in enumerate(parcels["shard"].to_pylist()):
-        integers, floats = receive(parcels.slice(number, 1), 7, 2)
-        expected = [row[1:] for row in rows if row[0] * 70_000 == shard]
-        assert list(zip(integers, floats.view(float))) == expected
+        own = receive(parcels.slice(number, 1), 7, 5, keyed)
+        assert (own == bits[:, shards * 70_000 == shard]).all()
 
 
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=12))
