@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayweave.llm.exchange import broadcast_if_few, store
 from stayweave.llm.words import row_key, run_starts
@@ -14,7 +15,7 @@ from stayweave.operators.graphs import connected_components
 
 
 def map_whole_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Apply `function` to tables of whole groups, sorted by `key`. Each group must be bounded.
 

@@ -7,7 +7,8 @@ that hold every similar pair, without ever listing the pairs of a large group:
 2. Shingles are ordered from rare to frequent. Similar sets share one in their prefixes, so each
    such shingle is a bucket. Shingles that exactly the same sets have are one bucket.
 3. Each set meets one tile of its neighbours. That connects most of a family in linear time.
-4. In buckets that still hold several groups, the strays meet every other member.
+4. Buckets that still hold several groups are pooled, and a signature tree over each pool tells
+   which of its chunks must meet. If that is very many, some meet first, which connects most.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from stayweave.llm.exchange import (
     shards_for_words,
     store,
 )
+from stayweave.llm.groups import keep_first_of_groups, map_whole_groups, merge_linked
+from stayweave.llm.pool_trees import load_of_set, plan_tiles
 from stayweave.llm.signature_tree import SignatureJoin
 from stayweave.llm.words import LOWER_CASE, Words, mix, row_key, run_starts, text_blocks, utf8
-from stayweave.operators.graphs import connected_components
 from stayweave.operators.joins import lookup
 
 # Frequent shingles are recognised in a sample and skip the shuffle, where they would be hot keys.
@@ -43,6 +45,8 @@ from stayweave.operators.joins import lookup
 _SAMPLE_ONE_IN = 32
 _FREQUENT_IN_SAMPLE = 8
 _MOST_FREQUENT = 500_000
+# The tiles per chunk in the first search for strays. Each further one may take four times as many.
+_PAIRS_PER_CHUNK = 8
 
 
 @dataclass(frozen=True)
@@ -70,10 +74,11 @@ def group_near_duplicates(
     are linked if their Jaccard similarity is at least `threshold`, and `component_id` is the
     smallest id that links lead to. `chunk_sets` sizes the tiles and does not affect the result.
 
-    A shorter text is one shingle, and a long one is compared whole. A null or wordless text has
-    no shingles, and neither it nor a row with a null id is linked. Repeated rows are copies like
-    any other, rows that share an id are judged by their own texts, other columns are ignored,
-    and no rows give none. Shingles and sets are identified by 64-bit hashes.
+    A shorter text is one shingle. A long one is compared whole, and takes about twenty times its
+    size in a task. A null or wordless text has no shingles, and neither it nor a row with a null
+    id is linked. Repeated rows are copies like any other, rows that share an id are judged by
+    their own texts, other columns are ignored, and no rows give none. Shingles and sets are
+    identified by 64-bit hashes.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -94,11 +99,17 @@ def group_near_duplicates(
         .groupBy("set_id", "size", "n_frequent", "ranks")
         .agg(F.min("row_key").alias("row_key"))
     )
-    members = _bucket_members(texts.where("doc_id IS NOT NULL"), sets, frequent, rule)
+    shared = _shared_shingles(texts.where("doc_id IS NOT NULL"), frequent, width)
+    members = _bucket_members(shared, sets, rule)
     shingles = _shingles_of(members, sets, texts, width)
     labels = _connect_neighbours(members, shingles, rule, chunk_sets)
-    links = _connect_strays(members, labels, shingles, rule, chunk_sets)
-    return _name_components(rows, labels, links)
+    tokens_of = partial(_tokens_of, shared, shingles, frequent)
+    budget, is_complete = _PAIRS_PER_CHUNK, False
+    while not is_complete:
+        pooled = _pool_mixed_buckets(members, labels)
+        tiles, is_complete = plan_tiles(pooled, tokens_of, rule.threshold, chunk_sets, budget)
+        labels, budget = _merge_labels(labels, _join_tiles(tiles, shingles, rule)), 4 * budget
+    return _name_components(rows, labels)
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
@@ -107,19 +118,7 @@ def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     Of several rows with that id and the same text, any one stays.
     """
     linkable = group_near_duplicates(documents, **options).where("n_shingles > 0")
-    surplus = store(
-        linkable.where("doc_id IS NOT NULL")
-        .groupBy("row_key", (F.col("doc_id") == F.col("component_id")).alias("is_first"))
-        .count()
-        .where("NOT is_first OR count > 1")
-    )
-    rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    kept = rows.join(broadcast_if_few(surplus.select("row_key")), "row_key", "anti")
-    repeated = surplus.where("is_first").select("row_key")
-    if not repeated.isEmpty():
-        copies = rows.join(broadcast_if_few(repeated), "row_key", "semi")
-        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
-    return kept.select("row.*")
+    return keep_first_of_groups(documents, linkable)
 
 
 def _length_of_prefix(size: Column | np.ndarray, overlap: Fraction) -> Column | np.ndarray:
@@ -212,20 +211,21 @@ def _shared_buckets(shard: pa.Table) -> pa.Table:
     return counted.rename_columns({"count_all": "shingles"})
 
 
-def _bucket_members(
-    texts: DataFrame, sets: DataFrame, frequent: Broadcast, rule: _Rule
-) -> DataFrame:
-    """The `set_id` and `size` of the members of each `bucket`, with the least as its `leader`."""
+def _shared_shingles(texts: DataFrame, frequent: Broadcast, width: int) -> DataFrame:
     dealt = texts.select("text").mapInArrow(
-        partial(_deal_shingles, shards_for_words(texts), rule.width, frequent),
+        partial(_deal_shingles, shards_for_words(texts), width, frequent),
         "shard int, key array<long>, set_id array<long>",
     )
-    shared = store(
+    return store(
         dealt.groupBy("shard")
         .applyInArrow(_shared_buckets, "set_id long, bucket long, holders long, shingles long")
         .groupBy("set_id", "bucket", "holders")
         .agg(F.sum("shingles").alias("shingles"))
     )
+
+
+def _bucket_members(shared: DataFrame, sets: DataFrame, rule: _Rule) -> DataFrame:
+    """Each `bucket` with its members, of which the least that has it in its `core` is `leader`."""
     size, before_frequent = F.col("size"), F.col("size") - F.col("n_frequent")
     rarest_first = Window.partitionBy("set_id").orderBy("holders", "bucket")
     from_here_on = F.sum("shingles").over(rarest_first.rowsBetween(0, Window.unboundedFollowing))
@@ -236,15 +236,14 @@ def _bucket_members(
         F.col("col").cast("long"), "set_id", "size", before_frequent + F.col("pos")
     )
     prefixes = store(rare.union(common).where(F.col("place") < rule.prefix(size)))
+    is_core = F.col("place") < rule.core(size)
     buckets = (
         prefixes.groupBy("bucket")
-        .agg(
-            F.min("set_id").alias("leader"),
-            ((F.count("*") > 1) & F.bool_or(F.col("place") < rule.core(size))).alias("promising"),
-        )
-        .where("promising")
+        .agg(F.min(F.when(is_core, F.col("set_id"))).alias("leader"), F.count("*").alias("count"))
+        .where("count > 1 AND leader IS NOT NULL")
     )
-    return store(lookup(prefixes, buckets, "bucket").select("bucket", "set_id", "size", "leader"))
+    members = lookup(prefixes, buckets, "bucket").withColumn("core", is_core)
+    return store(members.select("bucket", "set_id", "size", "core", "leader"))
 
 
 def _shingles_of(members: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -261,10 +260,29 @@ def _shingles_of(members: DataFrame, sets: DataFrame, texts: DataFrame, width: i
     return store(chosen.mapInArrow(pack, "set_id long, shingles binary").distinct())
 
 
-def _chunk_count(chunk_sets: int, among: Column) -> Column:
-    """Enough chunks for the sets `among` a group. A long set counts as several."""
-    load = F.sum(F.when(among, F.greatest(F.lit(1), F.col("size") / 1024)))
-    return F.least(F.ceil(load / chunk_sets), F.count_if(among)).cast("int")
+def _tokens_of(
+    shared: DataFrame, shingles: DataFrame, frequent: Broadcast, sets: DataFrame
+) -> DataFrame:
+    """All that `sets` can have in common with others: their buckets and their frequent shingles."""
+
+    def list_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranking = pd.Index(frequent.value)
+        for batch in batches:
+            packed = batch["shingles"].to_pylist()
+            ranks = ranking.get_indexer(np.frombuffer(b"".join(packed), np.int64))
+            owners = np.repeat(np.arange(len(batch)), [len(own) // 8 for own in packed])
+            found, sizes = ranks[ranks >= 0], np.bincount(owners[ranks >= 0], minlength=len(batch))
+            arrays = {"tokens": lists(found, sizes), "weights": lists(np.ones_like(found), sizes)}
+            yield pa.record_batch({"set_id": batch["set_id"], **arrays})
+
+    rare = (
+        lookup(shared, sets, "set_id", "semi")
+        .groupBy("set_id")
+        .agg(F.collect_list(F.struct("bucket", "shingles")).alias("own"))
+        .selectExpr("set_id", "own.bucket AS tokens", "own.shingles AS weights")
+    )
+    schema = "set_id long, tokens array<long>, weights array<long>"
+    return rare.union(lookup(shingles, sets, "set_id", "semi").mapInArrow(list_frequent, schema))
 
 
 def _connect_neighbours(
@@ -273,9 +291,11 @@ def _connect_neighbours(
     """Give each set a `label` that only sets connected to it have.
 
     A set follows the least leader of its buckets, and that leader visits each chunk of followers.
+    Only visitors have negative labels, so all that reach the leader take its label.
     """
     followers = store(members.groupBy("set_id", "size").agg(F.min("leader").alias("leader")))
-    chunks = followers.groupBy("leader").agg(_chunk_count(chunk_sets, F.lit(True)).alias("chunks"))
+    enough = F.least(F.ceil(F.sum(load_of_set()) / chunk_sets), F.count("*")).cast("int")
+    chunks = followers.groupBy("leader").agg(enough.alias("chunks"))
     chunk = F.pmod(F.xxhash64("set_id"), "chunks")
     placed = lookup(followers, chunks, "leader").select(
         F.xxhash64("leader", chunk.cast("int")).alias("tile"), "set_id", F.lit(False).alias("guest")
@@ -283,83 +303,46 @@ def _connect_neighbours(
     visits = chunks.select("leader", F.expr("explode(sequence(0, chunks - 1)) AS chunk")).select(
         F.xxhash64("leader", "chunk"), "leader", F.lit(True)
     )
-    tiles = placed.union(visits).withColumn("label", F.col("set_id"))
+    label = F.expr("shiftrightunsigned(set_id, 1) * IF(guest, -1, 1)")
+    tiles = placed.union(visits).withColumn("label", label)
     joined = _join_tiles(tiles, shingles, rule)
     return store(joined.where("NOT guest").select("set_id", F.col("least").alias("label")))
 
 
-def _connect_strays(
-    members: DataFrame, labels: DataFrame, shingles: DataFrame, rule: _Rule, chunk_sets: int
-) -> DataFrame:
-    """The links between labels, as `source` and `target`.
-
-    Buckets with the same main label are pooled. Each chunk of a pool's strays shares a tile with
-    each of its other chunks. Two chunks of the main label have nothing to learn from each other.
-    """
+def _pool_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the buckets with several labels. Those with one main label form a `pool`."""
     labelled = store(lookup(members.drop("leader"), labels, "set_id"))
     pools = (
         labelled.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels"))
+        .agg(F.max(F.struct("count", "label"))["label"].alias("pool"), F.count("*").alias("labels"))
         .where("labels > 1")
     )
-    pooled = lookup(labelled, pools, "bucket").select("main", "set_id", "size", "label").distinct()
-    pooled, stray = store(pooled), F.col("label") != F.col("main")
-    chunks = pooled.groupBy("main").agg(
-        _chunk_count(chunk_sets, stray).alias("strays"),
-        _chunk_count(chunk_sets, ~stray).alias("mains"),
-    )
-    spread = F.xxhash64("set_id")
-    chunk = F.when(stray, F.pmod(spread, "strays")).otherwise(
-        F.col("strays") + F.pmod(spread, "mains")
-    )
-    partners = F.col("strays") + F.when(stray, F.col("mains")).otherwise(0)
-    tile = F.xxhash64("main", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
-    tiles = (
-        lookup(pooled, chunks, "main")
-        .withColumn("chunk", chunk.cast("int"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .where("chunk != partner")
-        .select(tile.alias("tile"), "set_id", F.lit(False).alias("guest"), "label")
-    )
-    joined = _join_tiles(tiles, shingles, rule).where("label != least")
-    return joined.selectExpr("label AS source", "least AS target").distinct()
+    pooled = lookup(labelled, pools, "bucket").groupBy("pool", "set_id", "size", "label")
+    return store(pooled.agg(F.bool_or("core").alias("core")))
+
+
+def _merge_labels(labels: DataFrame, joined: DataFrame) -> DataFrame:
+    links = joined.where("label != least").selectExpr("label AS source", "least AS target")
+    merged = lookup(labels, merge_linked(links.distinct()), "label", "left")
+    return store(merged.select("set_id", F.coalesce("merged", "label").alias("label")))
 
 
 def _join_tiles(tiles: DataFrame, shingles: DataFrame, rule: _Rule) -> DataFrame:
     """Add to each set of each `tile` the `least` label that it is connected to in that tile."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            labels = rows["label"].to_pylist()
-            sets = [np.frombuffer(own, np.int64) for own in rows["shingles"].to_pylist()]
-            starts, least = run_starts(rows["tile"].to_numpy()).tolist(), []
-            for start, end in zip(starts, [*starts[1:], len(rows)]):
-                least += _least_labels(sets[start:end], labels[start:end], rule.threshold)
-            done = rows.drop_columns(["tile", "shingles"])
-            yield from done.append_column("least", pa.array(least, pa.int64())).to_batches()
-
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        lookup(tiles, shingles, "set_id")
-        .repartition(partitions, "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(join, "set_id long, guest boolean, label long, least long")
-    )
-
+    def join(rows: pa.Table) -> pa.Table:
+        labels = rows["label"].to_pylist()
+        sets = [np.frombuffer(own, np.int64) for own in rows["shingles"].to_pylist()]
+        starts, least = run_starts(rows["tile"].to_numpy()).tolist(), []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            least += _least_labels(sets[start:end], labels[start:end], rule.threshold)
+        done = rows.drop_columns(["tile", "shingles"])
+        return done.append_column("least", pa.array(least, pa.int64()))
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by `tile`, so that none ends inside a tile."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*unfinished, batch])
-        last_tile = run_starts(rows["tile"].to_numpy())[-1]
-        if last_tile:
-            yield rows[:last_tile]
-        unfinished = rows[last_tile:].to_batches()
-    if unfinished:
-        yield pa.Table.from_batches(unfinished)
+    schema = tiles.drop("tile").withColumn("least", F.col("label")).schema.toNullable()
+    return map_whole_groups(lookup(tiles, shingles, "set_id"), "tile", join, schema)
 
 
 def _least_labels(sets: list[np.ndarray], labels: list[int], threshold: Fraction) -> list[int]:
@@ -368,16 +351,10 @@ def _least_labels(sets: list[np.ndarray], labels: list[int], threshold: Fraction
     return [least[group] for group in groups]
 
 
-def _name_components(rows: DataFrame, labels: DataFrame, links: DataFrame) -> DataFrame:
-    links = store(links)
-    linked = links.select(F.explode(F.array("source", "target")).alias("label")).distinct()
-    merged = connected_components(linked.withColumn("node", F.col("label")), links, "label")
-    names = lookup(labels, merged.drop("size"), "label", "left").select(
-        "set_id", F.coalesce("component", "label").alias("name")
-    )
+def _name_components(rows: DataFrame, labels: DataFrame) -> DataFrame:
     named = store(
-        lookup(rows.drop("ranks"), names, "set_id", "left").select(
-            "doc_id", "row_key", "size", F.coalesce("name", "set_id").alias("name")
+        lookup(rows.drop("ranks"), labels, "set_id", "left").select(
+            "doc_id", "row_key", "size", F.coalesce("label", "set_id").alias("name")
         )
     )
     firsts = named.groupBy("name").agg(F.min("doc_id").alias("first"))

@@ -72,6 +72,42 @@ def test_groups_equal_those_of_brute_force(spark, monkeypatch, chunk_sets, one_i
     assert_rows(found.drop("row_key"), expected)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of sets that each search sends to its tiles."""
+    counts, join = [], jaccard_join._join_tiles
+
+    def count_and_join(tiles, *arguments):
+        counts.append(tiles.count())
+        return join(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", count_and_join)
+    return counts
+
+
+def test_pages_of_one_template_meet_only_those_that_can_be_similar(spark, tile_rows):
+    """Short pages link with each other, middling ones with the bare template, long ones never."""
+    template, own_words = prose(0, 104), [0] + [12] * 300 + [30] * 1500 + [34] * 200
+    rows = [(n, f"{template} {prose(n, size, 10**9)}") for n, size in enumerate(own_words)]
+    found = group_near_duplicates(frame(spark, rows), chunk_sets=16)
+    expected = [(n, n if size == 34 else 0) for n, size in enumerate(own_words)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert len(tile_rows) == 2 and sum(tile_rows) < 4 * len(rows)
+
+
+def test_a_family_that_starts_out_unconnected_needs_few_pairs_of_chunks(
+    spark, tile_rows, monkeypatch
+):
+    def connect_nothing(members, *_):
+        return members.selectExpr("set_id", "set_id AS label").distinct()
+
+    monkeypatch.setattr(jaccard_join, "_connect_neighbours", connect_nothing)
+    rows = [(number, f"{prose(0, 60)} own{number}") for number in range(1000)]
+    found = group_near_duplicates(frame(spark, rows), chunk_sets=4)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    assert sum(tile_rows) < 20 * len(rows)
+
+
 def test_exactly_three_quarters_link_and_the_first_document_stays(spark):
     words = prose(1, 104).split()
     rows = [(3, " ".join(words)), (5, " ".join(words[:79])), (1, " ".join(words[26:])), (4, None)]
