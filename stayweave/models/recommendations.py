@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _PRIOR_LINKS = 10
 _POPULARITY_WEIGHT = 0.2
 # The candidates of a large account are ranked in lanes first, which does not affect the result.
 _HOTELS_PER_LANE = 256
+# Each further reading of the related hotels goes this many times as deep.
+_DEPTH_GROWTH = 4
 _HALF_LIFE = timedelta(days=14)
 
 
@@ -30,7 +33,7 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
     for testing the model.
 
     The ranking is exact over all hotels. Each reason orders the hotels in the same way for every
-    guest, and its first `count` unbooked ones beat all that it ranks lower.
+    guest, so its list is read only until its next hotel cannot enter the guest's ranking.
     """
     rows = bookings.dropna(subset=["user_id", "hotel_id", "booked_at"])
     is_past = F.col("booked_at") < F.lit(cutoff)
@@ -50,41 +53,98 @@ def recommend(bookings: DataFrame, cutoff: datetime, count: int = 5) -> DataFram
 
     related = materialize(_related_hotels(visits, demand))
     # Among as many hotels as a guest has booked plus `count`, at least `count` are new to them.
-    depth = F.col("hotels") + count
-    lengths = related.groupBy("hotel_id").agg(F.count("*").alias("length"))
-    asked = lookup(visits, lengths, "hotel_id")
-    asked = spread(asked, visits.count() * count, "user_id", "hotel_id")
-    asked = asked.withColumn("place", F.explode(F.sequence(F.lit(1), F.least(depth, "length"))))
-    by_taste = lookup(asked, related, ["hotel_id", "place"]).select(
-        "user_id",
-        "hotels",
-        F.col("related").alias("hotel_id"),
-        (F.col("affinity") * F.col("bookings") / F.col("all_bookings")).alias("score"),
-    )
     places = spread(guests, guests.count() * count, "user_id").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), depth))
+        "place", F.explode(F.sequence(F.lit(1), F.col("hotels") + count))
     )
     by_demand = lookup(places, demand, "place").select(
-        "user_id", "hotels", "hotel_id", F.col("share") * _POPULARITY_WEIGHT
+        "user_id", "hotels", "hotel_id", (F.col("share") * _POPULARITY_WEIGHT).alias("score")
+    )
+    ranked = _rank(by_demand, visits, related, demand, count)
+    later = rows.where(~is_past).select("user_id", "hotel_id", F.lit(True).alias("hit")).distinct()
+    return lookup(ranked, later, ["user_id", "hotel_id"], "left").select(
+        "user_id", "rank", "hotel_id", F.isnotnull("hit").alias("hit")
     )
+
+
+def _rank(
+    candidates: DataFrame, visits: DataFrame, related: DataFrame, demand: DataFrame, count: int
+) -> DataFrame:
+    """Each guest's best `count` among `candidates` and the hotels related to their own.
+
+    The lists of related hotels are read to growing depths, each only while it can still matter. An
+    account that has booked nearly all hotels would find little but its own in them. Once that is
+    the cheaper way, it is rated from the lists of the hotels that it has not booked.
+    """
+    lengths = related.groupBy("hotel_id").agg(F.count("*").alias("length"))
+    reading = visits = materialize(lookup(visits, lengths, "hotel_id", "left").fillna(0, "length"))
+    settled, read, depth = [], 0, 2 * count
+    while True:
+        last = F.least(F.lit(depth), F.col("hotels") + count, "length")
+        asked = spread(reading.where(last > read), reading.count() * depth, "user_id", "hotel_id")
+        asked = asked.withColumn("place", F.explode(F.sequence(F.lit(read + 1), last)))
+        found = _by_taste(lookup(asked, related, ["hotel_id", "place"]))
+        best = materialize(_best_unbooked(candidates.union(found), visits, count))
+        reading = materialize(_worth_reading_on(reading, related, best, depth, count))
+        if reading.isEmpty():
+            return reduce(lambda some, more: some.union(more), settled, best)
+
+        unsettled = materialize(reading.select("user_id").distinct())
+        settled.append(lookup(best, unsettled, "user_id", "anti"))
+        visits = materialize(lookup(visits, unsettled, "user_id", "semi"))
+        read, depth = depth, depth * _DEPTH_GROWTH
+        other_side = related.count() + demand.count() - F.sum("length")
+        costs = visits.groupBy("user_id").agg((other_side <= F.count("*") * depth).alias("turns"))
+        turning = materialize(costs.where("turns").drop("turns"))
+        reading = materialize(lookup(reading, turning, "user_id", "anti"))
+        candidates = lookup(best, unsettled, "user_id", "semi").select(*found.columns)
+        if not turning.isEmpty():
+            own = lookup(visits, turning, "user_id", "semi")
+            candidates = candidates.union(_from_unbooked(own, related, demand))
+
+
+def _by_taste(links: DataFrame) -> DataFrame:
+    return links.select("user_id", "hotels", F.col("related").alias("hotel_id"), _taste())
+
+
+def _taste() -> Column:
+    return (F.col("affinity") * F.col("bookings") / F.col("all_bookings")).alias("score")
+
+
+def _worth_reading_on(
+    visits: DataFrame, related: DataFrame, best: DataFrame, depth: int, count: int
+) -> DataFrame:
+    """The visits whose next related hotel after `depth` would beat the last of the guest's best."""
+    longer = visits.where(F.least(F.col("hotels") + count, "length") > depth)
+    following = lookup(longer.withColumn("place", F.lit(depth + 1)), related, ["hotel_id", "place"])
+    lasts = best.where(F.col("rank") == count).selectExpr("user_id", "score", "hotel_id AS last")
+    return (
+        lookup(following.withColumn("next", _taste()), lasts, "user_id", "left")
+        .where("score IS NULL OR next > score OR next = score AND related < last")
+        .select(*visits.columns)
+    )
+
+
+def _from_unbooked(visits: DataFrame, related: DataFrame, demand: DataFrame) -> DataFrame:
+    """Every link from a hotel that a guest has booked to one that they have not."""
+    every_place = F.explode(F.sequence(F.lit(1), F.lit(demand.count()))).alias("place")
+    everywhere = visits.select("user_id").distinct().select("user_id", every_place)
+    hotels = lookup(everywhere, demand, "place").select("user_id", "hotel_id")
+    unbooked = lookup(hotels, visits, hotels.columns, "anti").toDF("user_id", "related")
+    return _by_taste(lookup(lookup(unbooked, related, "related"), visits, hotels.columns))
+
+
+def _best_unbooked(candidates: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     # A null score marks a hotel as booked, which saves a join to remove those.
     booked = visits.select("user_id", "hotels", "hotel_id", F.lit(None))
     scored = (
-        by_taste.union(by_demand)
-        .union(booked)
-        .select("user_id", _lane().alias("lane"), "hotel_id", "score")
+        candidates.union(booked)
+        .select("user_id", "hotels", _lane().alias("lane"), "hotel_id", "score")
         .repartition("user_id", "lane")
-        .groupBy("user_id", "lane", "hotel_id")
-        .agg(
-            F.max("score").alias("score"), F.count_if(F.isnull("score")).alias("own")
-        )
+        .groupBy("user_id", "hotels", "lane", "hotel_id")
+        .agg(F.max("score").alias("score"), F.count_if(F.isnull("score")).alias("own"))
         .where(F.col("own") == 0)
     )
-    ranked = _best(_best(scored, count, "user_id", "lane"), count, "user_id")
-    later = rows.where(~is_past).select("user_id", "hotel_id", F.lit(True).alias("hit")).distinct()
-    return lookup(ranked, later, ["user_id", "hotel_id"], "left").select(
-        "user_id", "rank", "hotel_id", F.isnotnull("hit").alias("hit")
-    )
+    return _best(_best(scored, count, "user_id", "lane"), count, "user_id").drop("lane", "own")
 
 
 def _lane() -> Column:
