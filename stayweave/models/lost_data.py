@@ -3,8 +3,7 @@
 A run of days without check-ins has one of three causes. It is chance, which is likely where the
 hotel is quiet or rarely takes guests on those weekdays; an outage of the feed, which is short; or
 a closed season, which is long. Each hotel's own rhythm gives the odds of chance. How common
-outages and closures are is learned from all hotels together. Where staff have reported enough of
-both, their notices teach what else tells the two apart.
+outages and closures are is learned from all hotels together. It needs no reports from staff.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayweave.models.notices import label_gaps, learn_outage_odds
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand, check_in_days
 from stayweave.workspace import materialize
 
@@ -51,36 +49,17 @@ _USUAL_OUTAGE = Cause(rate=0.002, log_days=math.log(7), spread=0.8)
 _USUAL_CLOSURE = Cause(rate=0.005, log_days=math.log(120), spread=0.7)
 
 
-def rate_gaps(bookings: DataFrame, notices: DataFrame | None = None) -> DataFrame:
-    """Per hotel and check-in day, `p_outage`: the probability that the days before it were lost.
-
-    `outage_odds` are the log odds of an outage against a closure, with chance left aside.
-    """
+def rate_gaps(bookings: DataFrame) -> DataFrame:
+    """Per hotel and check-in day, `p_outage`: the probability that the days before it were lost."""
     days = materialize(_describe_gaps(bookings))
-    log_days = F.log("empty_days")
-    outage, closure = (cause.log_likelihood(log_days) for cause in _fit_causes(days))
-    odds = outage - closure
-    if notices is not None:
-        features = {
-            "log_days": log_days,
-            "one_day": (F.col("empty_days") == 1).cast("double"),
-            "whole_month": (F.col("empty_days") >= _CONTEXT_DAYS).cast("double"),
-            "log_usual": F.log("usual_bookings"),
-            "log_edges": F.log("edge_bookings"),
-            "log_reach": F.log1p(F.greatest("reach_days", F.lit(0))),
-        }
-        learned = learn_outage_odds(label_gaps(days, notices), features)
-        odds = odds if learned is None else learned
+    outage, closure = (cause.log_likelihood(F.log("empty_days")) for cause in _fit_causes(days))
     causes = outage, closure, F.col("log_chance")
     as_outage, as_closure, as_chance = (F.exp(cause - F.greatest(*causes)) for cause in causes)
-    no_chance = (as_outage + as_closure) / (as_outage + as_closure + as_chance)
-    p_outage = F.coalesce(no_chance / (1 + F.exp(-odds)), F.lit(0.0))
-    return days.withColumns({"outage_odds": odds, "p_outage": p_outage})
+    p_outage = as_outage / (as_outage + as_closure + as_chance)
+    return days.withColumn("p_outage", F.coalesce(p_outage, F.lit(0.0)))
 
 
-def score_hotels(
-    bookings: DataFrame, band: IdleBand = SUSPICIOUS, notices: DataFrame | None = None
-) -> DataFrame:
+def score_hotels(bookings: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
     """One row per hotel with dated bookings; `score` is the probability of at least one outage.
 
     `gap_from` and `gap_days` give its likeliest outage, `lost_bookings` is the number of bookings
@@ -90,7 +69,7 @@ def score_hotels(
     likeliest = F.when(p_outage > 0, F.struct(p_outage, "srch_ci"))
     in_band = band.contains(F.col("empty_days") + 1)
     return (
-        rate_gaps(bookings, notices)
+        rate_gaps(bookings)
         .groupBy("hotel_id")
         .agg(
             F.sum("bookings").alias("bookings"),
@@ -134,7 +113,7 @@ def _describe_gaps(bookings: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("hotel_id").orderBy(F.unix_date("srch_ci"))
     before, after = by_day.rangeBetween(-_CONTEXT_DAYS, 0), by_day.rangeBetween(0, _CONTEXT_DAYS)
     dated = bookings.dropna(subset=["hotel_id", "srch_ci"])
-    days = _add_clock(check_in_days(dated, F.max("srch_co").alias("last_co")))
+    days = _add_clock(check_in_days(dated))
     context = days.withColumns(
         {
             "seen_before": F.sum("bookings").over(before),
@@ -156,9 +135,6 @@ def _describe_gaps(bookings: DataFrame) -> DataFrame:
         (F.col("idle_days") - 1).alias("empty_days"),
         (stays_empty + F.log(-F.expm1(then_too))).alias("log_chance"),
         (seen / time * idle).alias("expected"),
-        F.avg("bookings").over(Window.partitionBy("hotel_id")).alias("usual_bookings"),
-        (F.col("bookings") + F.lag("bookings").over(by_day)).alias("edge_bookings"),
-        F.lag(F.datediff("last_co", "srch_ci")).over(by_day).alias("reach_days"),
     )
 
 

@@ -1,70 +1,102 @@
 """Learning from staff notices which gaps between check-ins are outages and which are closures.
 
-A gap is a row with a `hotel_id`, the `srch_ci` that ends it and the `empty_days` before that.
+A gap's length tells little on its own. The same week without guests is alarming at a busy hotel of
+one-night stays, and nothing unusual at a quiet one whose guests stay for long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayweave.functions.stays import LONGEST_STAY, has_nights, stay_nights
+from stayweave.models.logistic import predict_from_other_folds
+from stayweave.operators.gaps import SUSPICIOUS, IdleBand, check_in_days
 from stayweave.operators.joins import lookup
 from stayweave.workspace import materialize
 
-# Staff get the ends of a gap wrong by up to so many days.
-_TOLERANCE_DAYS = 2
-_FEWEST_EXAMPLES = 20
-_MOST_STEPS = 500
+OUTAGE, CLOSURE = "outage", "closure"
+
+_FOLDS = 10
+# Before any notice, the log odds of an outage are plus this in the band, and minus this outside.
+_BAND_ODDS = 1.0
+# Gaps and notices meet within periods of this many days, rather than all those of a hotel.
+_PERIOD_DAYS = 128
 
 
-def label_gaps(gaps: DataFrame, notices: DataFrame) -> DataFrame:
-    """The gaps that notices describe, with `outage` as 1 or 0 by the majority of those notices.
+def score_gaps(bookings: DataFrame, notices: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
+    """One row per hotel and gap of 2 or more `idle_days` between check-ins `pred_ci` and `srch_ci`.
 
-    Case and spaces in `kind` are ignored, reversed dates are swapped, and copies count once. A
-    notice of another kind, or for a period that is no gap, describes nothing. Nor does a tie.
+    `reported` is the kind of the notices that cover one of its empty days, if they agree. `score`
+    is the probability of an outage, from the notices of other hotels alone. It starts from
+    `in_band`, and departs from that as far as there are notices to learn from.
     """
-    kind = F.lower(F.trim("kind"))
-    slack = F.sequence(F.lit(-_TOLERANCE_DAYS), F.lit(_TOLERANCE_DAYS))
-    reported = (
-        notices.where(kind.isin("outage", "closure"))
-        .dropna(subset=["first_day", "last_day"])
-        .select(
-            "notice_id",
-            "hotel_id",
-            F.least("first_day", "last_day").alias("first_day"),
-            F.date_add(F.greatest("first_day", "last_day"), 1).alias("reopened"),
-            F.when(kind == "outage", 1).otherwise(-1).alias("vote"),
-        )
-        .distinct()
-        .withColumn("slack", F.explode(slack))
-        .groupBy("hotel_id", F.date_add("reopened", "slack").alias("srch_ci"), "first_day")
-        .agg(F.sum("vote").alias("vote"))
+    gaps = materialize(_gaps_in_rhythm(bookings))
+    reported = lookup(gaps, _reports(gaps, notices), ["hotel_id", "pred_ci"], "left")
+    described = {
+        "in_band": band.contains(F.col("idle_days")),
+        "fold": F.pmod(F.xxhash64("hotel_id"), F.lit(_FOLDS)).cast("int"),
+        "label": (F.col("reported") == OUTAGE).cast("int"),
+    }
+    features = [
+        F.col("in_band").cast("double"),
+        (F.col("idle_days") == 2).cast("double"),
+        F.log(F.col("idle_days") - 1),
+        F.log(F.greatest("idle_days", F.lit(band.longest + 1))),
+        F.log("daily_bookings"),
+        F.col("log_nights"),
+        F.col("business_share"),
+    ]
+    prior_odds = F.when(F.col("in_band"), _BAND_ODDS).otherwise(-_BAND_ODDS)
+    rows = materialize(reported.withColumns(described))
+    return predict_from_other_folds(rows, features, _FOLDS, prior_odds).select(
+        "hotel_id", "pred_ci", "srch_ci", "idle_days", "in_band", "reported", "score"
+    )
+
+
+def _gaps_in_rhythm(bookings: DataFrame) -> DataFrame:
+    """Each gap, with how busy its hotel's days are and how long and why its guests stay."""
+
+    def of_hotel(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("hotel_id"))
+
+    log_nights = F.when(has_nights(), F.log(F.least(stay_nights(), F.lit(LONGEST_STAY))))
+    days = check_in_days(
+        bookings.dropna(subset=["hotel_id", "srch_ci"]),
+        F.lit(1).alias("days"),
+        F.count(log_nights).alias("stays"),
+        F.sum(log_nights).alias("log_nights"),
+        F.count_if(F.lower(F.trim("channel")) == "corporate").alias("business"),
+    )
+    return days.select(
+        "hotel_id",
+        F.date_sub("srch_ci", "idle_days").alias("pred_ci"),
+        "srch_ci",
+        "idle_days",
+        (of_hotel("bookings") / of_hotel("days")).alias("daily_bookings"),
+        F.try_divide(of_hotel("log_nights"), of_hotel("stays")).alias("log_nights"),
+        (of_hotel("business") / of_hotel("bookings")).alias("business_share"),
+    ).where("idle_days >= 2")
+
+
+def _reports(gaps: DataFrame, notices: DataFrame) -> DataFrame:
+    """The gaps on whose kind their notices agree. Reversed periods are swapped."""
+    usable = notices.where(F.col("kind").isin(OUTAGE, CLOSURE))
+    ordered = usable.dropna(subset=["first_day", "last_day"]).select(
+        "hotel_id",
+        "kind",
+        F.least("first_day", "last_day").alias("first_day"),
+        F.greatest("first_day", "last_day").alias("last_day"),
     )
-    start_error = F.abs(F.datediff("srch_ci", "first_day") - F.col("empty_days"))
+    spans = _by_period(ordered.distinct(), "first_day", "last_day")
     return (
-        lookup(gaps.where("empty_days > 0"), reported, ["hotel_id", "srch_ci"])
-        .where(start_error <= _TOLERANCE_DAYS)
-        .groupBy(*gaps.columns)
-        .agg(F.sum("vote").alias("vote"))
-        .where("vote != 0")
-        .select(*gaps.columns, (F.col("vote") > 0).cast("int").alias("outage"))
+        lookup(_by_period(gaps, "pred_ci", "srch_ci"), spans, ["hotel_id", "period"])
+        .where("first_day < srch_ci AND last_day > pred_ci")
+        .groupBy("hotel_id", "pred_ci")
+        .agg(F.when(F.min("kind") == F.max("kind"), F.min("kind")).alias("reported"))
     )
 
 
-def learn_outage_odds(labelled: DataFrame, features: Mapping[str, Column]) -> Column | None:
-    """The log odds of an outage against a closure, unless there are too few of either to tell."""
-    examples = materialize(labelled.withColumns(features).select("outage", *features))
-    counts = [row["count"] for row in examples.groupBy("outage").count().collect()]
-    if len(counts) < 2 or min(counts) < _FEWEST_EXAMPLES:
-        return None
-    learner = LogisticRegression(labelCol="outage", regParam=1 / sum(counts), maxIter=_MOST_STEPS)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = learner.fit(assembler.transform(examples))
-    if model.summary.totalIterations >= _MOST_STEPS:
-        raise ArithmeticError(f"the outage model has not converged in {_MOST_STEPS} steps")
-    terms = (feature * float(w) for feature, w in zip(features.values(), model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _by_period(rows: DataFrame, first: str, last: str) -> DataFrame:
+    ends = (F.floor(F.unix_date(day) / _PERIOD_DAYS) for day in (first, last))
+    return rows.withColumn("period", F.explode(F.sequence(*ends)))

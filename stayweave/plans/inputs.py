@@ -18,6 +18,8 @@ from stayweave.workspace import scratch_path
 # A full configuration, or a folder that holds every input as a Parquet table.
 Source = Config | str
 
+_NOTICES = "notice_id long, hotel_id long, kind string, first_day date, last_day date"
+
 
 class Inputs:
     """Opens the inputs that a `Source` names, and tells where outputs go."""
@@ -37,11 +39,11 @@ class Inputs:
     def late_bookings(self) -> DataFrame:
         return read_files(self.spark, self.config.required("late_bookings"))
 
-    def notices(self) -> DataFrame | None:
-        """What staff reported about gaps, if configured. A trial may lack the table."""
+    def notices(self) -> DataFrame:
+        """What staff reported about gaps. The table is optional, and empty if there is none."""
         files = self.config.hotel_notices
         if files is None or self.config.trial and not folders.exists(self.spark, files.path):
-            return None
+            return self.spark.createDataFrame([], _NOTICES)
         return read_files(self.spark, files)
 
     def hotel_records(self) -> DataFrame:

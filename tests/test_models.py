@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, time, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from stayweave.functions.stays import has_nights
 from stayweave.models import recommendations
 from stayweave.models.climates import cluster_climates, monthly_profiles
 from stayweave.models.forecast import forecast_check_ins
-from stayweave.models.lost_data import rate_gaps, score_hotels
-from stayweave.models.notices import label_gaps
+from stayweave.models.logistic import predict_from_other_folds
+from stayweave.models.lost_data import score_hotels
+from stayweave.models.notices import score_gaps
 from stayweave.models.recommendations import recommend
 from stayweave.models.stay_type import CLASSES, predict_stay_types
 from stayweave.models.temperature import estimate_held_out
@@ -142,6 +144,39 @@ class TestRecommendations:
         settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
         assert_rows(recommend(bookings, TRAINING_CUTOFF), expected)
 
+    def test_large_accounts_get_the_best_of_all_links_from_few_of_them(self, spark, monkeypatch):
+        """Agencies that have booked all hotels, all but a few, or half of them."""
+        rng, start = random.Random(1), datetime(2024, 1, 1)
+        sizes = [500] * 10 + [497] * 10 + [480] * 5 + [250] * 10 + [3] * 50
+        rows = [(n, own) for n, size in enumerate(sizes) for own in rng.sample(range(500), size)]
+        bookings = spark.createDataFrame(
+            [(*row, start + timedelta(hours=rng.randrange(5000)), None) for row in rows],
+            "user_id long, hotel_id long, booked_at timestamp, srch_ci date",
+        )
+        rank, by_taste, tables, read = recommendations._rank, recommendations._by_taste, [], []
+
+        def keep_and_rank(*arguments):
+            tables.extend(table.toPandas() for table in arguments[:3])
+            return rank(*arguments)
+
+        def count_and_rate(links):
+            read.append(links.count())
+            return by_taste(links)
+
+        monkeypatch.setattr(recommendations, "_rank", keep_and_rank)
+        monkeypatch.setattr(recommendations, "_by_taste", count_and_rate)
+        found = recommend(bookings, TRAINING_CUTOFF).drop("hit")
+
+        popular, visits, related = tables
+        links = visits.merge(related).assign(hotel_id=lambda table: table.related)
+        links["score"] = links.affinity * links.bookings / links.all_bookings
+        scores = pd.concat([popular, links]).groupby(["user_id", "hotel_id"]).score.max()
+        unbooked = scores.drop(rows, errors="ignore").reset_index()
+        best = unbooked.sort_values(["score", "hotel_id"], ascending=[False, True])
+        best["rank"] = best.groupby("user_id").cumcount() + 1
+        assert_rows(found, best[best["rank"] <= 5][found.columns].values.tolist())
+        assert sum(read) < 20 * len(visits) < len(links) / 10
+
 
 class TestTemperatureEstimates:
     def test_they_beat_the_mean_of_the_day(self, spark, sample):
@@ -228,33 +263,63 @@ def test_lost_data_is_told_from_quiet_hotels_closed_days_and_seasons(spark):
     assert wrong(lambda row: row.breaks_fixed_band) >= 40
 
 
-def test_notices_label_the_gaps_that_they_describe(spark):
-    def day(number):
-        return number and date(2024, 1, number)
-
-    gaps = [(hotel, day(20), 9) for hotel in range(6)]
-    reports = [(0, " Outage", 13, 17), (1, "closure", 19, 11), (2, "outage", 8, 19)]
-    reports += [(3, "outage", 11, 19), (3, "closure", 11, 19), (4, "other", 11, 19)]
-    reports += [(5, "outage", None, 19)]
-    notices = [(n, hotel, kind, day(a), day(b)) for n, (hotel, kind, a, b) in enumerate(reports)]
-    labelled = label_gaps(
-        spark.createDataFrame(gaps, "hotel_id long, srch_ci date, empty_days int"),
-        spark.createDataFrame(
-            [*notices, notices[3]],
-            "notice_id long, hotel_id long, kind string, first_day date, last_day date",
-        ),
-    )
-    assert_rows(labelled.select("hotel_id", "outage"), [(0, 1), (1, 0)])
-
-
-def test_notices_about_some_hotels_tell_outages_from_closures_in_others(spark, data_dir):
-    inputs = Inputs(spark, str(data_dir / "sf0.1"))
-    notices, is_held_out = inputs.notices(), F.xxhash64("hotel_id") < 0
-
-    def area_under_curve(taught):
-        gaps = label_gaps(rate_gaps(inputs.bookings(), taught), notices.where(is_held_out))
-        odds, outage = np.array(gaps.select("outage_odds", "outage").collect()).T
-        return (odds[outage == 1, None] > odds[outage == 0]).mean()
-
-    learned, assumed = area_under_curve(notices.where(~is_held_out)), area_under_curve(None)
-    assert learned > max(0.75, assumed + 0.1)
+class TestOutageScores:
+    NOTICES = "notice_id long, hotel_id long, kind string, first_day date, last_day date"
+
+    def test_each_fold_gets_the_penalised_optimum_of_the_others(self, spark):
+        rng = np.random.default_rng(0)
+        values, folds = rng.normal(size=90), np.arange(90) % 3
+        labels = (values + rng.logistic(size=90) > 0).astype(int).tolist()[:60] + [None] * 30
+        rows = spark.createDataFrame(
+            zip(folds.tolist(), values.tolist(), labels), "fold int, value double, label int"
+        )
+        features = [F.col("value"), F.lit(7.0)]
+        found = predict_from_other_folds(rows, features, 3, prior_odds=F.lit(-0.5))
+        scaled = np.stack([np.ones(90), (values - values.mean()) / values.std()], axis=1)
+        expected = []
+        for fold in range(3):
+            taught, weights = np.flatnonzero(folds[:60] != fold), np.zeros(2)
+            for _ in range(2000):
+                chances = 1 / (1 + np.exp(0.5 - scaled @ weights))
+                errors = np.array(labels[:60])[taught] - chances[taught]
+                weights += 0.05 * (errors @ scaled[taught] - weights)
+            expected += zip(values[folds == fold].tolist(), chances[folds == fold].tolist())
+        assert_rows(found.select("value", "score"), expected)
+
+    def test_a_gap_is_reported_by_notices_that_agree_and_reach_into_it(self, spark):
+        def day(number):
+            return number and date(2024, 1, number)
+
+        reports = [(0, "outage", 13, 17), (1, "closure", 25, 19), (2, "outage", 1, 10)]
+        reports += [(3, "outage", 11, 19), (3, "closure", 11, 11), (4, " Outage", 11, 19)]
+        reports += [(5, "outage", None, 19), (6, "closure", 20, 21), (None, "outage", 11, 19)]
+        notices = [(n, *what, day(a), day(b)) for n, (*what, a, b) in enumerate(reports)]
+        bookings = spark.createDataFrame(
+            [(own, day(n), None, None) for own in [*range(7), None] for n in (10, 20, 21, None)],
+            "hotel_id long, srch_ci date, srch_co date, channel string",
+        )
+        gaps = score_gaps(bookings, spark.createDataFrame(notices * 2, self.NOTICES))
+        kinds = ["outage", "closure", None, None, None, None, None]
+        expected = [(hotel, day(10), day(20), 10, True, kind) for hotel, kind in enumerate(kinds)]
+        assert_rows(gaps.where("score > 0 AND score < 1").drop("score"), expected)
+
+    def test_own_notices_do_not_count_and_each_other_one_counts_a_little(self, spark, sample):
+        inputs = Inputs(spark, sample)
+        notices = inputs.notices().where("kind = 'outage' OR kind = 'closure'")
+
+        def scores(taught):
+            gaps = score_gaps(inputs.bookings(), taught).toPandas()
+            return gaps.set_index(["hotel_id", "pred_ci"]).sort_index()
+
+        before = scores(notices.orderBy("notice_id").limit(45))
+        hotel = int(before.reported.dropna().index[0][0])
+        after = scores(notices.orderBy("notice_id").limit(45).where(F.col("hotel_id") != hotel))
+        change = (after.score - before.score).abs()
+        assert change[hotel].max() < 1e-9 and 0 < change.mean() < 0.1
+
+    def test_they_beat_the_fixed_band(self, spark, data_dir):
+        scored = learning.score_suspicious_hotels(spark, str(data_dir / "sf0.1"))
+        gaps = scored.where("reported IS NOT NULL").toPandas()
+        outage = (gaps.reported == "outage").astype(float)
+        by_band = outage.groupby(gaps.in_band).transform("mean")
+        assert ((gaps.score - outage) ** 2).mean() < 0.82 * ((by_band - outage) ** 2).mean()
