@@ -99,12 +99,12 @@ def attach_night_weather(stays: DataFrame, series: DataFrame) -> DataFrame:
     cell and dates are worked out once, from only the periods that they touch.
     """
     span = ["Geohash", "srch_ci", "srch_co"]
-    stays = materialize(stays)
-    series = series.withColumnRenamed("geohash", "Geohash")
-    known = series.groupBy("Geohash").agg(F.collect_list("period").alias("periods"))
-    first, last = _period("srch_ci"), _period(F.date_sub("srch_co", 1))
-    touched = F.explode(F.filter("periods", lambda period: period.between(first, last)))
-    spans = lookup(stays.where(has_nights()).select(*span).distinct(), known, "Geohash")
+    stays, series = materialize(stays), series.withColumnRenamed("geohash", "Geohash")
+    earliest, latest = map(F.lit, series.agg(F.min("period"), F.max("period")).na.fill(0).first())
+    first = F.greatest(_period("srch_ci"), earliest)
+    last = F.least(_period(F.date_sub("srch_co", 1)), latest)
+    spans = stays.where(has_nights() & (first <= last)).select(*span).distinct()
+    touched = F.explode(F.sequence(first, last))
     nights = (
         lookup(spans.select(*span, touched.alias("period")), series, ["Geohash", "period"])
         .select(*span, F.inline("readings"))
