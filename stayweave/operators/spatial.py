@@ -8,6 +8,7 @@ cut up and looked at again.
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import reduce
 
@@ -63,6 +64,43 @@ def nearest_within(
     )
 
 
+def cover_surroundings(
+    sites: DataFrame, radius_km: float, few_distances: int = _FEW_DISTANCES
+) -> tuple[DataFrame, DataFrame]:
+    """Divide the sites within `radius_km` of each site, itself included, into shared groups.
+
+    `sites` has one row per `site`, with `lat` and `lng`. Both results pair a `site` with a `group`:
+    first the groups around each site, then the members of each group. A cube that lies wholly
+    within the radius is one group however crowded it is. Only sites near the rim stand alone.
+    """
+    reach, places = _chord_km(radius_km), materialize(_locate(sites))
+    side, place = 2 * (reach + _SLACK_KM), places.columns
+    frontier, around, members = _cubes_around(places, reach + _SLACK_KM, side), [], []
+    point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
+    distance = great_circle_km(*map(F.col, ("lat", "lng", "lat_b", "lng_b")))
+    for level in itertools.count(1):
+        side /= 4
+        cubes = _summarise_cubes(places, side, _group(level, F.min("site")), cuts=2)
+        inside = _box_distance(point, box, farthest=True) <= reach - _SLACK_KM
+        crowded = (F.col("points") > few_distances) & F.lit(side > _SLACK_KM)
+        hits = materialize(
+            lookup(frontier, cubes, "parent")
+            .where(_box_distance(point, box) <= reach + _SLACK_KM)
+            .select(*place, "cube", "group", inside.alias("inside"), crowded.alias("crowded"))
+        )
+        in_cubes = places.select(_cube(side), "site", "lat", "lng")
+        in_cubes = in_cubes.toDF("cube", "other", "lat_b", "lng_b")
+        whole, on_rim = hits.where("inside"), hits.where("NOT inside")
+        singles = lookup(on_rim.where("NOT crowded"), in_cubes, "cube").where(distance <= radius_km)
+        around += [whole.select("site", "group"), singles.select("site", _group(0, F.col("other")))]
+        used = whole.select("cube", "group").distinct()
+        members.append(lookup(in_cubes, used, "cube").select("other", "group"))
+        frontier = on_rim.where("crowded").select(*place, F.col("cube").alias("parent"))
+        if frontier.isEmpty():
+            break
+    return _union(around), _union([places.select("site", _group(0, F.col("site"))), *members])
+
+
 def clusters_within(
     points: DataFrame, key: str, radius_km: float, few_distances: int = _FEW_DISTANCES
 ) -> DataFrame:
@@ -99,12 +137,18 @@ def clusters_within(
     return connected_components(members, _union(links).toDF("source", "target"), key)
 
 
+def _group(level: int, first_site: Column) -> Column:
+    """Names a cube by its level and its least site. At level 0 every site is alone."""
+    return F.struct(F.lit(level).alias("level"), first_site.alias("first")).alias("group")
+
+
 def _cubes_around(points: DataFrame, reach: float, side: float) -> DataFrame:
     """Repeat each point for every cube, as `parent`, that may hold something within `reach`."""
+    columns = points.columns
     for axis in _AXES:
         ends = (F.floor((F.col(axis) + offset) / side) for offset in (-reach, reach))
         points = points.withColumn(f"cube_{axis}", F.explode(F.sequence(*ends)))
-    return points.select("lat", "lng", *_AXES, _key("cube_{}").alias("parent"))
+    return points.select(*columns, _key("cube_{}").alias("parent"))
 
 
 def _promising_cubes(

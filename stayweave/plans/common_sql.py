@@ -30,7 +30,9 @@ def snapped(value: str) -> str:
 
 
 def usable(lat: str, lng: str) -> str:
-    return f"coalesce({lat} >= -90 AND {lat} < 90 AND isfinite({lng}), false)"
+    # DuckDB skips a range test that Parquet's statistics settle, and those leave out NaN.
+    in_range = f"isfinite({lat}) AND {lat} >= -90 AND {lat} < 90"
+    return f"coalesce({in_range} AND isfinite({lng}), false)"
 
 
 def cell_column(lng: str) -> str:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayweave.operators import estimates, guests, reports
+from stayweave.operators import estimates, features, guests, reports
 from stayweave.operators.bookings import classify_stays
 from stayweave.operators.graphs import page_rank
 from stayweave.plans.inputs import Inputs, Source
+from stayweave.sources.sinks import write_parquet
 
 SAMPLE_PER_TYPE = 1000
 
@@ -81,3 +82,14 @@ def sample_bookings(
     typed = classify_stays(Inputs(spark, source).bookings())
     candidates = typed.select("id", "hotel_id", "srch_ci", "srch_co", "stayType")
     return estimates.stratified_sample(candidates, "stayType", size, seed)
+
+
+def build_booking_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Replace `booking_features` with what was known of each booking's guest and hotel at the time.
+
+    Only rows that were booked strictly earlier count, so a model that trains on this table learns
+    nothing from the future. A figure is null if the booking lacks a value that it depends on.
+    """
+    inputs = Inputs(spark, source)
+    folder = inputs.output("booking_features")
+    return write_parquet(features.known_at_booking(inputs.bookings()), folder)

@@ -55,3 +55,27 @@ sizes AS (SELECT cohort, count(DISTINCT user_id) AS size FROM visits GROUP BY co
 SELECT cohort, date_diff('month', cohort, srch_ci)::INTEGER AS months_since,
        count(DISTINCT user_id) AS guests, count(DISTINCT user_id) / size AS share
 FROM visits JOIN sizes USING (cohort) GROUP BY cohort, months_since, size"""
+
+BUILD_BOOKING_FEATURES = f"""
+WITH {REPAIRED},
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM repaired),
+of_guest AS (
+    SELECT own.row_no, count(past.row_no) AS guest_bookings,
+           count(DISTINCT past.hotel_id) AS guest_hotels,
+           avg(past.nights) FILTER (past.nights > 0) AS guest_mean_nights
+    FROM numbered own
+    LEFT JOIN numbered past ON past.user_id = own.user_id AND past.booked_at < own.booked_at
+    WHERE own.user_id IS NOT NULL AND own.booked_at IS NOT NULL
+    GROUP BY own.row_no),
+of_hotel AS (
+    SELECT own.row_no,
+           count(*) FILTER (past.booked_at >= own.booked_at - INTERVAL 720 HOUR) AS recent,
+           count(*) FILTER (past.srch_ci <= own.srch_ci AND own.srch_ci < past.srch_co) AS staying
+    FROM numbered own
+    LEFT JOIN numbered past ON past.hotel_id = own.hotel_id AND past.booked_at < own.booked_at
+    WHERE own.hotel_id IS NOT NULL AND own.booked_at IS NOT NULL
+    GROUP BY own.row_no)
+SELECT id, hotel_id, user_id, booked_at, srch_ci, guest_bookings, guest_hotels, guest_mean_nights,
+       recent AS hotel_bookings_30d,
+       CASE WHEN srch_ci IS NOT NULL THEN staying END AS hotel_stays_on_books
+FROM numbered LEFT JOIN of_guest USING (row_no) LEFT JOIN of_hotel USING (row_no)"""

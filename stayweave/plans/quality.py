@@ -8,7 +8,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayweave.operators import audits, gaps, validation
+from stayweave.operators import audits, gaps, screening, validation
 from stayweave.operators.bookings import repair_dates
 from stayweave.operators.messages import HOTEL_PAYLOAD, MESSAGE_ORDER, decode_hotels
 from stayweave.operators.profiling import profile_columns
@@ -92,6 +92,20 @@ def quarantine_weather(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def screen_weather_by_neighbours(spark: SparkSession, source: Source) -> DataFrame:
+    """Write `screened_weather`, and set readings that their neighbours belie aside as outliers.
+
+    A reading goes to `outlying_weather` if at least 3 other sites within 50 km report on its day,
+    and it lies more than 10 °C from their median. Returns the rows of both folders.
+    """
+    inputs = Inputs(spark, source)
+    usable_to, outliers_to = map(inputs.output, ("screened_weather", "outlying_weather"))
+    screened = materialize(screening.screen_by_neighbours(inputs.weather()))
+    is_outlier = F.col("status") == screening.OUTLIER
+    usable = write_parquet(screened.where(~is_outlier), usable_to)
+    return usable.union(write_parquet(screened.where(is_outlier), outliers_to))
+
+
 def reconcile_cleaning(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every raw booking in the cleaning job, per year and outcome.
 

@@ -10,6 +10,7 @@ from stayweave.plans.common_sql import (
     WEATHER_MESSAGES,
     date_of,
     decimal_of,
+    distance_km,
     finite,
     geohash_of,
     payloads_of,
@@ -191,3 +192,24 @@ PROFILE_RAW_INPUTS = f"WITH {LISTINGS}, {WEATHER}" + " UNION ALL".join(
     + _profiles("hotels", "hotel_records", {"Id": "raw_id"} | _as_they_are(HOTEL_COLUMNS))
     + _profiles("weather", "readings", _MEASURES | _as_they_are("wthr_date, year, month, day"))
 )
+
+SCREEN_WEATHER_BY_NEIGHBOURS = f"""
+WITH {WEATHER},
+measured AS MATERIALIZED (
+    SELECT lat, lng, date AS wthr_date, celsius AS avg_tmpr_c FROM readings
+    WHERE {usable("lat", "lng")} AND date IS NOT NULL AND celsius IS NOT NULL),
+sites AS (SELECT DISTINCT lat, lng FROM measured),
+near AS (
+    SELECT own.*, other.lat AS near_lat, other.lng AS near_lng FROM sites own, sites other
+    WHERE (own.lat <> other.lat OR own.lng <> other.lng)
+      AND {distance_km("own.lat", "own.lng", "other.lat", "other.lng")} <= 50),
+around AS (
+    SELECT near.lat, near.lng, wthr_date, count(DISTINCT (near_lat, near_lng)) AS sites,
+           list(avg_tmpr_c ORDER BY avg_tmpr_c) AS rising,
+           (rising[(len(rising) + 1) // 2] + rising[len(rising) // 2 + 1]) / 2 AS neighbour_c
+    FROM near JOIN measured ON measured.lat = near_lat AND measured.lng = near_lng
+    GROUP BY near.lat, near.lng, wthr_date)
+SELECT measured.*, coalesce(sites, 0) AS neighbour_sites, neighbour_c,
+       CASE WHEN neighbour_sites < 3 THEN 'unchecked'
+            WHEN abs(avg_tmpr_c - neighbour_c) > 10 THEN 'outlier' ELSE 'plausible' END AS status
+FROM measured LEFT JOIN around USING (lat, lng, wthr_date)"""

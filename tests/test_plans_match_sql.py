@@ -9,7 +9,7 @@ from stayweave.plans.catalog import PLANS, sql_for
 from tests.comparing import assert_matches_sql
 from tests.tables import write_tables
 
-UNWANTED_PLAN_NODES = ("Python", "Pandas", "CartesianProduct", "BroadcastNestedLoopJoin")
+UNWANTED_PLAN_NODES = ("Python", "Pandas", "Arrow", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def assert_wanted_plan(rows):
@@ -32,6 +32,11 @@ def inspected_writes(spark):
         yield
 
 
+def test_python_in_a_plan_would_be_noticed(spark):
+    with pytest.raises(AssertionError):
+        assert_wanted_plan(spark.range(1).mapInArrow(lambda batches: batches, "id long"))
+
+
 def check(spark, plan, folder):
     result = plan(spark, folder)
     assert_wanted_plan(result)
@@ -53,7 +58,7 @@ def checks(request, spark, inspected_writes, untidy_folder, data_dir, tmp_path_f
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if item.module is request.module
+        if item.module is request.module and "checks" in item.fixturenames
     ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {

@@ -86,8 +86,10 @@ def test_chunked_order_equals_a_window(spark, as_if_large):
         F.last(rare, True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.first(rare, True).over(window.rowsBetween(1, Window.unboundedFollowing)),
         F.row_number().over(window),
+        F.zeroifnull(F.sum(rare).over(window.rowsBetween(Window.unboundedPreceding, -1))),
     )
-    assert_rows(order.add_position(found, "position").drop(CHUNK), expected.collect())
+    found = order.add_totals(order.add_position(found, "position"), so_far=rare)
+    assert_rows(found.drop(CHUNK), expected.collect())
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,7 @@ def test_split_work_gives_the_same_result(spark, untidy_folder, as_if_large, nam
         ("guest_trips", 12),
         ("overlapping_guest_stays", 12),
         ("stream_guest_sessions", 12),
+        ("build_booking_features", 50),
     ],
 )
 def test_hot_keys_get_the_same_result(spark, untidy_folder, monkeypatch, name, hot_key_rows):

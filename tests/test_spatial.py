@@ -2,10 +2,13 @@
 
 import itertools
 import random
+import statistics
+from datetime import date
 
 import pytest
 
-from stayweave.operators.spatial import clusters_within, nearest_within
+from stayweave.operators.screening import screen_by_neighbours
+from stayweave.operators.spatial import clusters_within, cover_surroundings, nearest_within
 from tests import brute_force
 from tests.comparing import assert_rows
 
@@ -63,3 +66,37 @@ def test_clusters(spark, few_distances):
     links = [(a, b) for a, b in pairs if brute_force.distance_km(points[a], points[b]) <= 0.5]
     found = clusters_within(table_of(spark, points), "key", 0.5, few_distances)
     assert_rows(found, brute_force.components(range(len(points)), links))
+
+
+def test_the_groups_around_a_site_hold_each_near_site_once(spark):
+    rng = random.Random(2)
+    points = scatter(rng, 200, 0.4) + scatter(rng, 100, 0.01)
+    sites = table_of(spark, points).withColumnRenamed("key", "site")
+    around, members = cover_surroundings(sites, 50, few_distances=4)
+    pairs = itertools.product(range(len(points)), repeat=2)
+    near = [(a, b) for a, b in pairs if brute_force.distance_km(points[a], points[b]) <= 50]
+    assert_rows(around.join(members.toDF("member", "group"), "group").drop("group"), near)
+
+
+def test_a_crowded_place_is_not_paired_out(spark):
+    sites = table_of(spark, scatter(random.Random(3), 5000, 0.02)).withColumnRenamed("key", "site")
+    assert cover_surroundings(sites, 50)[0].count() <= 8 * 5000
+
+
+def test_readings_are_judged_by_the_median_of_other_sites_across_the_date_line(spark):
+    values = {179.9: [20.0, 20.5], -179.9: [9.0, 9.0, 11.0], 180.05: [11.0], 179.8: [8.0, 30.0]}
+    readings = [(0.0, lng, "2024-1-1", own) for lng, many in values.items() for own in many]
+    lonely = [(0.0, 179.9, "2024-1-2", 50.0), (0.0, 179.8, "2024-1-2", 1.0)]
+    lonely += [(9.0, 9.0, "2024-1-2", 1.0)]
+    unusable = [(0.0, 179.7, "soon", 1.0), (90.0, 0.0, "2024-1-1", 1.0)]
+    unusable += [(0.0, 179.7, "2024-1-1", None)]
+    schema = "lat double, lng double, wthr_date string, avg_tmpr_c double"
+    found = screen_by_neighbours(spark.createDataFrame(readings + lonely + unusable, schema))
+    expected = []
+    for _, lng, _, own in readings:
+        median = statistics.median(other[3] for other in readings if other[1] != lng)
+        status = "outlier" if own in (20.5, 30.0, 9.0) else "plausible"
+        expected.append((0.0, lng, date(2024, 1, 1), own, 3, median, status))
+    for (*site, _, own), around in zip(lonely, [(1, 1.0), (1, 50.0), (0, None)]):
+        expected.append((*site, date(2024, 1, 2), own, *around, "unchecked"))
+    assert_rows(found, expected)
