@@ -40,13 +40,15 @@ from stayweave.llm.contexts import (
     smooth,
     tally,
 )
-from stayweave.llm.exchange import estimate_words, limit_batches, shards_for_words, store
+from stayweave.llm.exchange import estimate_words, limit_batches, shard_count, store
 from stayweave.llm.parcels import LAYOUT, receive, receive_in_lots, send
 from stayweave.llm.words import LOWER_CASE, Words, chain, places_in_runs, row_key, text_blocks, utf8
 from stayweave.operators.joins import lookup
 from stayweave.workspace import discard
 
 _END = -1
+# Every shard sends parcels to every other, which smaller shards would leave nearly empty.
+_SMALLEST_SHARD = 100_000
 # By default no branch has more than a quarter of a shard's even share, if the top can stay bounded.
 _BRANCHES_PER_SHARD = 4
 _LEAST_BROADCAST_SHARE = 1e-6
@@ -154,7 +156,7 @@ class SuffixTreeModel:
         load = (estimate_words(texts) + 1) / (self.top.shards * exchange.ENTRIES_PER_SHARD)
         parts = min(math.ceil(_SCORING_PARTS * load), _SCORING_PARTS)
         lanes, part = math.ceil(load / parts), F.pmod(F.xxhash64("row_key"), F.lit(parts))
-        sums = [store(self._sums(tasks, texts.where(part == n), lanes)) for n in range(parts)]
+        sums = [self._sums(tasks, texts.where(part == n), lanes) for n in range(parts)]
         rows = documents.select("doc_id", row_key().alias("row_key"))
         return lookup(rows, reduce(lambda some, more: some.union(more), sums), "row_key").select(
             "doc_id",
@@ -167,9 +169,11 @@ class SuffixTreeModel:
         branches = self.branches.withColumn("shard", in_lanes)
         counts = self.counts.withColumn("shard", in_lanes)
         walked = tasks.per_block(texts, partial(_score_in_block, lanes))
-        passed = tasks.per_shard(walked.union(branches), partial(_score_in_branches, lanes))
+        passed = store(tasks.per_shard(walked.union(branches), partial(_score_in_branches, lanes)))
         scored = tasks.per_shard(passed.union(counts), _score_with_counts, _SCORES)
-        return scored.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        sums = store(scored.groupBy("row_key").agg(*(F.sum(name).alias(name) for name in _FIGURES)))
+        discard(passed)
+        return sums
 
 
 def train_suffix_tree(
@@ -197,7 +201,8 @@ def train_suffix_tree(
     spark, min_count = documents.sparkSession, max(min_count, 2)
     limit_batches(spark)
     texts = documents.select(utf8("text").alias("text"))
-    shards = shards_for_words(texts)
+    words = estimate_words(texts)
+    shards = min(shard_count(texts, words), words // _SMALLEST_SHARD + 1)
     share = broadcast_share or max(1 / (_BRANCHES_PER_SHARD * shards), _LEAST_BROADCAST_SHARE)
     top = _find_top(texts, shards, max_depth, share, broadcast_counts)
 

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stayweave.llm import exchange, queries
+from stayweave.llm import exchange, queries, suffix_tree
 from stayweave.llm.contexts import DISCOUNT
 from stayweave.llm.suffix_tree import train_suffix_tree
 from tests.comparing import assert_rows
@@ -14,6 +14,11 @@ from tests.llm.corpus import frame, odd_documents, prose, words_of
 END = None
 
 
+@pytest.fixture(autouse=True)
+def many_shards(monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SMALLEST_SHARD", 1)
+
+
 class PlainTree:
     """The same model, with dictionaries."""
 
