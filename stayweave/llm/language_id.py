@@ -22,8 +22,9 @@ from stayweave.llm.words import LETTERS_ONLY, slices, utf8
 UNDETERMINED = "und"
 
 _EXCERPT_CHARS = 256
-# Texts are parsed in stretches of this many bytes, all in step. A phrase ends with its stretch.
+# Texts are parsed in stretches of this many bytes, all in step. Phrases run on across their ends.
 _STRETCH = 256
+_RUN_UP = 64
 # UTF-8 never uses this byte.
 _PADDING = b"\xff"
 _PADDING_SYMBOL, _FOREIGN_SYMBOL = 0, 1
@@ -147,7 +148,11 @@ def compile_parser(reference: bytes) -> tuple[int, bytes, np.ndarray]:
 
 
 def count_phrases(texts: pa.Array, parsers: list[tuple[int, bytes, np.ndarray]]) -> np.ndarray:
-    """The number of greedy phrases of each text (a row) against each reference (a column)."""
+    """The number of greedy phrases of each text (a row) against each reference (a column).
+
+    Parses that start in different places soon meet. So a short run-up guesses the state in which
+    each stretch begins, and the few that were guessed wrong are parsed again from the true one.
+    """
     cleaned = list(map(_clean, texts.to_pylist()))
     stretches = np.array([len(text) // _STRETCH + 1 for text in cleaned])
     padded = b"".join(text.ljust(n * _STRETCH, _PADDING) for text, n in zip(cleaned, stretches))
@@ -155,14 +160,38 @@ def count_phrases(texts: pa.Array, parsers: list[tuple[int, bytes, np.ndarray]])
     counts = []
     for _, alphabet, table in parsers:
         start = max(max(alphabet) + 1, 2) ** 2
-        rows, phrases = np.full(stretches.sum(), start), np.zeros(stretches.sum(), np.int32)
-        for symbols in np.frombuffer(by_step.translate(alphabet), np.uint8).reshape(_STRETCH, -1):
-            rows = table.take(rows + symbols)
-            phrases += rows < start
+        steps = np.frombuffer(by_step.translate(alphabet), np.uint8).reshape(_STRETCH, -1)
+        guesses, _ = _parse_in_step(table, start, np.full(steps.shape[1], start), steps[-_RUN_UP:])
+        entered = np.roll(guesses, 1)
+        left, phrases = _parse_in_step(table, start, entered, steps)
+        for stretch in np.flatnonzero(entered[1:] != left[:-1]) + 1:
+            while stretch < len(left) and entered[stretch] != left[stretch - 1]:
+                entered[stretch], symbols = left[stretch - 1], steps[:, stretch].tobytes()
+                left[stretch], phrases[stretch] = _parse(table, start, entered[stretch], symbols)
+                stretch += 1
         counts.append(np.add.reduceat(phrases, np.cumsum(stretches) - stretches))
     return np.stack(counts, axis=1)
 
 
+def _parse_in_step(
+    table: np.ndarray, start: int, rows: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row in which each column of `steps` ends, and how many phrases begin in it."""
+    phrases = np.zeros(len(rows), np.int32)
+    for symbols in steps:
+        rows = table.take(rows + symbols)
+        phrases += rows < start
+    return rows, phrases
+
+
+def _parse(table: np.ndarray, start: int, row: int, symbols: bytes) -> tuple[int, int]:
+    moves, row, phrases = memoryview(table), int(row), 0
+    for symbol in symbols:
+        row = moves[row + symbol]
+        phrases += row < start
+    return row, phrases
+
+
 def _clean(text: bytes) -> bytes:
     return b" ".join([b"", *text.translate(LETTERS_ONLY).split(), b""])
 

@@ -53,6 +53,17 @@ def test_the_automaton_counts_the_greedy_phrases(reference, texts):
     assert counts[:, 0].tolist() == [plain_phrases(text, reference) for text in spaced]
 
 
+def test_phrases_are_the_longest_however_long_they_are():
+    reference = f" {text_in('ka', 0, 1500)} {'ab' * 150} "
+    texts = [reference.strip(), "", "ab" * 4000, text_in("ka", 1, 900), text_in("ol", 2, 900)]
+    texts += [f"{reference[700:9000]}x{reference[20:3000]}".strip()]
+    texts += ["ka" * 127 + "r" * extra for extra in range(4)]
+    counts = count_phrases(pa.array(map(str.encode, texts)), [compile_parser(reference.encode())])
+    spaced = [" ".join(["", *text.split(), ""]) for text in texts]
+    assert counts[:, 0].tolist() == [plain_phrases(own, reference) for own in spaced]
+    assert counts[0, 0] == 1
+
+
 def test_languages_are_told_apart_whatever_their_share_of_the_rows(spark, model):
     assert model.languages == sorted(SYLLABLES)
     cases = [(lang, words) for lang in SYLLABLES for words in (3, 50, 5000)]
