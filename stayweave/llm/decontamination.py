@@ -7,7 +7,8 @@ the containment, whatever its length.
 
 Items are partitioned by size, in powers of two. A partition's sketches are longer than the number
 of shingles that a match may lack, so no match is missed. A document probes only the partitions
-that it is large enough to contain.
+that it is large enough to contain. Items shorter than a shingle have a partition for each length,
+which a document probes with its runs of that many words.
 """
 
 from __future__ import annotations
@@ -39,20 +40,21 @@ def find_contamination(
     its text. ASCII case and punctuation are ignored. Returns `doc_id`, `row_key`, `item_id`, the
     exact number of `shared` shingles, and their share of the item as `containment`.
 
-    A null or wordless text matches nothing, and long ones are searched whole. An item with fewer
-    than `width` words is too short to be evidence inside a longer text, and matches only a text
-    of just those words. Repeated rows give one pair, null ids are kept, an empty table gives no
-    pairs, and other columns are ignored.
+    An item with fewer than `width` words is found wherever they stand in a row, so leave out items
+    that are everyday phrases. A null or wordless text matches nothing. A long one is searched
+    whole, and takes about twenty times its size in a task. Repeated rows give one pair, null ids
+    are kept, an empty table gives no pairs, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     limit_batches(documents.sparkSession)
     sets = store(_sketched_items(items, width, threshold))
     slots = documents.sparkSession.sparkContext.broadcast(_filter_of(sets))
+    short = sets.select("words").where(F.col("words") < width).distinct().collect()
     suspects = store(
         documents.select("doc_id", row_key().alias("row_key"), utf8("text").alias("text"))
         .mapInArrow(
-            partial(_screen, slots, width, threshold),
+            partial(_screen, slots, width, [row.words for row in short], threshold),
             f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, row_key long, "
             "found array<long>, probes array<long>",
         )
@@ -82,19 +84,24 @@ def find_contamination(
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """The rows of `documents`, unchanged, in which `find_contamination` finds no item."""
+    """The rows of `documents`, unchanged, in which `find_contamination` finds no item.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together. Null and empty
+    texts stay, as do all rows if there are no items. Columns of any name pass through.
+    """
     leaks = store(find_contamination(documents, items, **options).select("row_key").distinct())
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     return rows.join(broadcast_if_few(leaks), "row_key", "anti").select("row.*")
 
 
 def _sketched_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each item's sorted `shingles`, its size `partition`, and what a match needs."""
+    """Each item's number of `words`, its sorted `shingles`, its size `partition` and its sketch."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            sets = lists(*Words(batch["text"], NO_PUNCTUATION).shingle_sets(width))
-            yield batch.drop_columns("text").append_column("shingles", sets)
+            words = Words(batch["text"], NO_PUNCTUATION)
+            described = batch.drop_columns("text").append_column("words", pa.array(words.counts))
+            yield described.append_column("shingles", lists(*words.shingle_sets(width)))
 
     def share_of(count: Column) -> Column:
         return F.ceil(count * F.lit(threshold).cast("decimal(10, 9)")).cast("int")
@@ -105,7 +112,7 @@ def _sketched_items(items: DataFrame, width: int, threshold: float) -> DataFrame
         items.select("item_id", utf8("text").alias("text"))
         .distinct()
         .withColumn("item_key", F.xxhash64("item_id", "text"))
-        .mapInArrow(shingle, f"item_id {id_type}, item_key long, shingles array<long>")
+        .mapInArrow(shingle, f"item_id {id_type}, item_key long, words long, shingles array<long>")
         .where(size > 0)
         .withColumn("partition", F.length(F.bin(size)))
         .withColumn("needed", share_of(size))
@@ -129,11 +136,15 @@ def _filter_of(sets: DataFrame) -> np.ndarray:
 
 
 def _screen(
-    slots: Broadcast, width: int, threshold: float, batches: Iterator[pa.RecordBatch]
+    slots: Broadcast,
+    width: int,
+    narrower: list[int],
+    threshold: float,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Keep the shingles `found` in the filter, and as `probes` those of reachable sketches."""
     for batch in text_blocks(batches):
-        shingles, sizes = Words(batch["text"], NO_PUNCTUATION).shingle_sets(width)
+        shingles, sizes = Words(batch["text"], NO_PUNCTUATION).shingle_sets(width, narrower)
         marks = slots.value[shingles & (_FILTER_SLOTS - 1)]
         found = np.flatnonzero(marks)
         owners = np.searchsorted(np.cumsum(sizes), found, side="right")

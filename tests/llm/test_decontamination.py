@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import pytest
 
-from stayweave.llm import decontamination
+from stayweave.llm import decontamination, queries
 from stayweave.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, odd_documents, prose, shingles_of, words_of
@@ -14,7 +14,8 @@ ITEMS = "item_id long, text string"
 def brute_force(rows, items, threshold):
     sets = [(number, shingles_of(words_of(text, lower=True))) for number, text in set(items)]
     for doc_id, text in set(rows):
-        held = shingles_of(words_of(text, lower=True))
+        words = words_of(text, lower=True)
+        held = set().union(*(shingles_of(words, width) for width in range(1, 6)))
         for item_id, wanted in sets:
             if wanted and Fraction(len(held & wanted), len(wanted)) >= Fraction(str(threshold)):
                 yield doc_id, item_id, len(held & wanted), len(held & wanted) / len(wanted)
@@ -47,6 +48,25 @@ def test_case_punctuation_and_distance_do_not_hide_an_item(spark):
     assert_rows(kept.select("doc_id", "text"), rows[1:])
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [(1, "Zelmar"), (2, "blue heron"), (3, "one made-up"), (4, "over the grey dyke")]
+    rows = [(number, f"{prose(1, 500)} {text}, {prose(2, 500)}") for number, text in items]
+    rows += [(5, "heron blue over the dyke"), (6, "a blue heron")]
+    found = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
+    assert_rows(found.select("doc_id", "item_id"), [(1, 1), (2, 2), (3, 3), (4, 4), (6, 2)])
+
+
+def test_the_report_names_the_most_complete_item_and_of_equals_the_first(spark, tmp_path):
+    one, two, three = (prose(seed, 24) for seed in range(3))
+    nearly = three.rpartition(" ")[0]
+    rows = [(1, f"{one} {two} {nearly}"), (2, nearly), (3, None), (3, None)]
+    items = [(9, one), (8, two), (7, three)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, items, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = [(1, True, 3, 8, 1.0), (2, True, 1, 7, 0.95), *[(3, False, 0, None, None)] * 2]
+    assert_rows(queries.benchmark_leaks(spark, str(tmp_path)), expected)
+
+
 def test_empty_tables_give_no_pairs(spark):
     rows = [(1, prose(1, 20))]
     assert_rows(find_contamination(frame(spark, []), frame(spark, rows, ITEMS)), [])
