@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import partial
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayweave.llm import warc_format
 from stayweave.llm.exchange import broadcast_if_few, limit_batches, store
+from stayweave.llm.task_files import FileBytes, change_extension
 from stayweave.llm.words import slices, utf8
 from stayweave.operators.joins import lookup
-from stayweave.sources import folders
 
 _RECORDS = pa.schema(
     {
@@ -35,6 +37,9 @@ _RECORDS = pa.schema(
         "payload": pa.binary(),
     }
 )
+_PARTS = pa.schema(
+    {"path": pa.string(), "file_path": pa.string(), "start": pa.int64(), "end": pa.int64()}
+)
 # The profile by which WARC 1.1 marks a revisit of an unchanged payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;=~"
@@ -48,7 +53,12 @@ _DICTIONARY_PAGE_BYTES = 16 << 10
 _FEWEST_DICTIONARY_PAGES = 20
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    part_bytes: int = 64 << 20,
+    max_record_bytes: int | None = warc_format.MAX_RECORD_BYTES,
+) -> DataFrame:
     """One row per record of the archives at `path`, which may be a file, a folder or a glob.
 
     Gives the `archive` and `offset`, `record_type`, `record_id`, `refers_to`, `url`, `date` and
@@ -57,11 +67,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A frame or record that fails validation gives a row with only its place and an `error`, and
     the rest of the archive is still read. A dictionary is optional and may be compressed. Empty
-    files and folders give no rows. A task holds one archive, compressed, which limits it to 2 GB.
+    files and folders give no rows.
+
+    `max_record_bytes` guards against frames that inflate without end: a larger record gives an
+    error row. None lifts the guard, which leaves Spark's own limit of 2 GB on a value.
+
+    Spark itself reads the archives of up to `part_bytes`. A larger one, of any size, is cut between
+    frames into parts of that size, which tasks fetch piece by piece through `task_files`.
     """
     limit_batches(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_decode, from_arrow_schema(_RECORDS))
+    files = spark.read.format("binaryFile").load(path)
+    small = files.where(F.col("length") <= part_bytes).select("path", "content")
+    large = files.where(F.col("length") > part_bytes).select("path", "_metadata.file_path")
+    decode, schema = partial(_decode, max_record_bytes), from_arrow_schema(_RECORDS)
+    records = small.mapInArrow(decode, schema)
+    if large.isEmpty():
+        return records
+    parts = store(large.mapInArrow(partial(_cut_into_parts, part_bytes), from_arrow_schema(_PARTS)))
+    return records.union(parts.repartition(parts.count()).mapInArrow(decode, schema))
 
 
 def write_archives(
@@ -70,6 +93,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
     archive_bytes: int = 16 << 20,
+    extension: str | None = ".warc.zst",
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into the new `folder`.
 
@@ -77,6 +101,10 @@ def write_archives(
     and the others are revisits of it. An archive is closed once it has `archive_bytes`. The
     dictionary is trained on a few hundred pages, and affects only the size of the files.
 
+    Once Spark has committed the files, tasks give them the `extension` through `task_files`. With
+    None they keep Spark's names, which `read_archives` does not mind, and an object store is
+    spared a copy of each.
+
     Null html is an empty payload, a null url becomes about:blank, and other urls are
     percent-encoded where needed. Pages of any length are written whole. A row with a null id is
     a response that nothing revisits. Repeated rows give repeated records, other columns are
@@ -99,7 +127,8 @@ def write_archives(
     archives.select(F.col("archive").cast("string")).write.options(
         lineSep=_EMPTY_FRAME, maxRecordsPerFile=1, compression="none"
     ).text(folder)
-    _name_as_archives(pages.sparkSession, folder)
+    if extension:
+        change_extension(pages.sparkSession, folder, ".txt", extension)
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -158,26 +187,31 @@ def _encode(
         yield pa.record_batch({"archive": [bytes(archive)]})
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that Spark has just written the extension that other tools look for."""
-    for name in folders.list_names(spark, folder):
-        if name.endswith(".txt"):
-            file_system, written = folders.locate(spark, f"{folder}/{name}")
-            _, named = folders.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.zst")
-            if not file_system.rename(written, named):
-                raise OSError(f"cannot rename {written}")
+def _cut_into_parts(part_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        with closing(FileBytes(file["file_path"])) as archive:
+            bounds = [*warc_format.part_starts(archive, part_bytes), len(archive)]
+        parts = [file | {"start": start, "end": end} for start, end in pairwise(bounds)]
+        yield pa.RecordBatch.from_pylist(parts, _PARTS)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records_of(part: dict, most_bytes: int | None) -> Iterator[tuple]:
+    if "content" in part:
+        yield from warc_format.read_records(part["content"], max_record_bytes=most_bytes)
+    else:
+        with closing(FileBytes(part["file_path"])) as archive:
+            yield from warc_format.read_records(archive, part["start"], part["end"], most_bytes)
+
+
+def _decode(most_bytes: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, record in warc_format.read_records(content.as_py()):
-                rows.append({"archive": path, "offset": offset, **_describe(record)})
-                size += len(path) + len(rows[-1].get("payload") or b"")
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        for offset, record in _records_of(part, most_bytes):
+            rows.append({"archive": part["path"], "offset": offset, **_describe(record)})
+            size += len(part["path"]) + len(rows[-1].get("payload") or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 

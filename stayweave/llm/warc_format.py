@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import zstandard
 
@@ -22,6 +23,16 @@ MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length"
 MAX_RECORD_BYTES = 1 << 30
 _BLANK_LINE = b"\r\n\r\n"
 _HEAD_BYTES = 8
+_LONGEST_FRAME_HEADER = 18
+_READ_BYTES = 1 << 20
+
+
+class Archive(Protocol):
+    """As much of `bytes` as reading takes, so that a file need not be in memory."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, span: slice, /) -> bytes: ...
 
 
 class InvalidRecord(ValueError):
@@ -47,25 +58,45 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
 
 
-def read_records(archive: bytes) -> Iterator[tuple[int, Record | InvalidRecord]]:
-    """The offset of each frame, with its record or its fault. Reading goes on after a fault."""
+def read_records(
+    archive: Archive,
+    start: int = 0,
+    end: int | None = None,
+    max_record_bytes: int | None = MAX_RECORD_BYTES,
+) -> Iterator[tuple[int, Record | InvalidRecord]]:
+    """The offset of each frame, with its record or its fault. Reading goes on after a fault.
+
+    Only the frames that begin from `start` and before `end` are read. See `part_starts`.
+    """
     try:
         decompressor, offset = _load_dictionary(archive)
     except (InvalidRecord, zstandard.ZstdError) as error:
-        yield 0, InvalidRecord(f"unusable dictionary: {error}")
+        yield start, InvalidRecord(f"unusable dictionary: {error}")
         return
-    view = memoryview(archive)
-    while offset < len(archive):
+    offset = max(offset, start)
+    while offset < (len(archive) if end is None else end):
         try:
-            end = _frame_end(view, offset)
-            if archive.startswith(FRAME_MAGIC, offset):
-                yield offset, _checked(_decompress(decompressor, view[offset:end]))
-            offset = end
+            following = _frame_end(archive, offset)
+            if archive[offset : offset + 4] == FRAME_MAGIC:
+                data = _decompress(decompressor, archive, offset, following, max_record_bytes)
+                yield offset, _checked(data)
         except (InvalidRecord, zstandard.ZstdError) as error:
             yield offset, InvalidRecord(f"damaged frame: {error}")
-            offset = archive.find(FRAME_MAGIC, offset + 1)
-            if offset < 0:
-                return
+            following = _next_frame(archive, offset)
+        offset = following
+
+
+def part_starts(archive: Archive, part_bytes: int) -> list[int]:
+    """The offsets of frames about `part_bytes` apart, found without decompressing anything."""
+    starts, offset = [0], 0
+    while offset < len(archive):
+        if offset - starts[-1] >= part_bytes:
+            starts.append(offset)
+        try:
+            offset = _frame_end(archive, offset)
+        except (InvalidRecord, zstandard.ZstdError):
+            offset = _next_frame(archive, offset)
+    return starts
 
 
 def parse_record(data: bytes) -> Record:
@@ -100,38 +131,43 @@ def declared_length(fields: Mapping[str, str]) -> int | None:
     return int(value) if value.isascii() and value.isdigit() and len(value) < 19 else None
 
 
-def _checked(data: bytes) -> Record | InvalidRecord:
+def _checked(data: bytes | None) -> Record | InvalidRecord:
+    if data is None:
+        return InvalidRecord("larger than max_record_bytes")
     try:
         return parse_record(data)
     except InvalidRecord as error:
         return error
 
 
-def _load_dictionary(archive: bytes) -> tuple[zstandard.ZstdDecompressor, int]:
+def _load_dictionary(archive: Archive) -> tuple[zstandard.ZstdDecompressor, int]:
     plain = zstandard.ZstdDecompressor()
-    if not archive.startswith(DICTIONARY_MAGIC.to_bytes(4, "little")):
+    if archive[0:4] != DICTIONARY_MAGIC.to_bytes(4, "little"):
         return plain, 0
-    end = _frame_end(memoryview(archive), 0)
-    dictionary = archive[_HEAD_BYTES : end]
+    end = _frame_end(archive, 0)
+    dictionary = archive[_HEAD_BYTES:end]
     if dictionary.startswith(FRAME_MAGIC):
-        dictionary = _decompress(plain, dictionary)
+        dictionary = _decompress(plain, archive, _HEAD_BYTES, end, MAX_RECORD_BYTES)
+    if dictionary is None:
+        raise InvalidRecord("too large")
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)), end
 
 
-def _frame_end(archive: memoryview, start: int) -> int:
+def _frame_end(archive: Archive, start: int) -> int:
     """Where the frame at `start` ends, from the sizes in its block headers."""
-    if start + _HEAD_BYTES > len(archive):
+    head = archive[start : start + _LONGEST_FRAME_HEADER]
+    if len(head) < _HEAD_BYTES:
         raise InvalidRecord("cut off")
-    magic, size = struct.unpack_from("<II", archive, start)
+    magic, size = struct.unpack_from("<II", head)
     if magic & ~0xF == FIRST_SKIPPABLE_MAGIC:
         end = start + _HEAD_BYTES + size
-    elif archive[start : start + 4] == FRAME_MAGIC:
-        end, last = start + zstandard.frame_header_size(archive[start:]), False
+    elif head.startswith(FRAME_MAGIC):
+        end, last = start + zstandard.frame_header_size(head), False
         while not last and end <= len(archive):
             block = int.from_bytes(archive[end : end + 3], "little")
             last, repeats_one_byte = block & 1, block >> 1 & 3 == 1
             end += 3 + (1 if repeats_one_byte else block >> 3)
-        end += 4 * zstandard.get_frame_parameters(archive[start:]).has_checksum
+        end += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise InvalidRecord("not a Zstandard frame")
     if end > len(archive):
@@ -139,10 +175,37 @@ def _frame_end(archive: memoryview, start: int) -> int:
     return end
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes | memoryview) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise InvalidRecord("larger than a record may be")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _next_frame(archive: Archive, after: int) -> int:
+    """The next offset that has the magic number of a frame, or else the end."""
+    for start in range(after + 1, len(archive), _READ_BYTES):
+        found = archive[start : start + _READ_BYTES + len(FRAME_MAGIC)].find(FRAME_MAGIC)
+        if found >= 0:
+            return start + found
+    return len(archive)
+
+
+def _decompress(
+    decompressor: zstandard.ZstdDecompressor,
+    archive: Archive,
+    start: int,
+    end: int,
+    most_bytes: int | None,
+) -> bytes | None:
+    """The content of a frame, or None as soon as it proves to have more than `most_bytes`."""
+    size = zstandard.frame_content_size(archive[start : start + _LONGEST_FRAME_HEADER])
+    most_bytes = math.inf if most_bytes is None else most_bytes
+    if size > most_bytes:
+        return None
+    # A frame that does not state its size is fed in small pieces, as each may grow vastly.
+    step = _READ_BYTES if size >= 0 else _READ_BYTES >> 10
+    stream, data = decompressor.decompressobj(), bytearray()
+    for offset in range(start, end, step):
+        data += stream.decompress(archive[offset : min(offset + step, end)])
+        if len(data) > most_bytes:
+            return None
+    if not stream.eof:
+        raise InvalidRecord("cut off")
+    return bytes(data)
 
 
 def _fields(lines: bytes, strict: bool) -> dict[str, str]:

@@ -3,11 +3,15 @@
 import base64
 import hashlib
 import io
+import random
+import tracemalloc
+from contextlib import closing
 
 import pytest
 import zstandard
 
 from stayweave.llm import queries, queries_sql
+from stayweave.llm.task_files import FileBytes
 from stayweave.llm.warc import page_id_of, read_archives, write_archives
 from stayweave.llm.warc_format import (
     InvalidRecord,
@@ -38,7 +42,7 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path):
     rows += [(50, "u", at_limit), (49, "u", at_limit), (None, "u", at_limit), (-7, "u", below)]
     rows += [(52, "u", below), (53, None, None), (54, "a b\r\nWARC-Type: x", ""), rows[0]]
     rows += [(55, "u", prose(55, 200_000)), (56, "u", "\r\n\r\nWARC/1.1\r\n\x00")]
-    folder = tmp_path / "archives"
+    folder = tmp_path / "archives 100%"
     write_archives(frame(spark, rows, PAGES), str(folder), archive_bytes=20_000)
 
     def expected(page_id, html):
@@ -96,6 +100,41 @@ def test_damage_costs_only_the_damaged_records(spark, tmp_path):
     assert_rows(found, [(0, True), (len(one), False), (len(one + two), True)])
 
 
+def test_an_archive_in_parts_reads_like_a_whole_one(spark, tmp_path):
+    samples = [prose(seed, 50, 30).encode() for seed in range(200)]
+    trained = zstandard.train_dictionary(2000, samples)
+    nested = random.Random(0).randbytes(5000) + frames(b"not a record of this archive")[0]
+    body = frames(*samples, nested, dict_data=trained)
+    body[70], body[130] = b"not a frame", body[130][:-6] + b"broken"
+    (tmp_path / "a big.warc.zst").write_bytes(dictionary_frame(trained.as_bytes()) + b"".join(body))
+    (tmp_path / "small.warc.zst").write_bytes(frames(b"small")[0])
+    whole, in_parts = (read_archives(spark, str(tmp_path), size) for size in (1 << 20, 3000))
+    assert (whole.count(), whole.where("error IS NULL").count()) == (202, 200)
+    assert in_parts.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_rows(in_parts, whole.collect())
+
+
+def test_a_large_archive_is_read_in_bounded_memory(tmp_path):
+    path = tmp_path / "large.warc.zst"
+    path.write_bytes(frames(random.Random(0).randbytes(100_000))[0] * 1000)
+    tracemalloc.start()
+    try:
+        with closing(FileBytes(path.as_uri())) as archive:
+            assert sum(len(record.payload) for _, record in read_records(archive)) == 10**8
+        assert tracemalloc.get_traced_memory()[1] < 10**8 / 5
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("states_size", [True, False])
+def test_the_limit_on_records_is_the_callers(states_size):
+    archive = b"".join(frames(b"a", b"b" * 5000, b"c", write_content_size=states_size))
+    _, (_, refused), (_, last) = read_records(archive, max_record_bytes=1000)
+    assert "max_record_bytes" in str(refused) and last.payload == b"c"
+    unlimited = read_records(archive, max_record_bytes=None)
+    assert [len(record.payload) for _, record in unlimited] == [1, 5000, 1]
+
+
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [
