@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stayweave.llm.exchange import limit_batches, store
 from stayweave.llm.words import row_key, run_starts, span_hashes
 from stayweave.operators.joins import lookup
+from stayweave.operators.ordering import CHUNK, ChunkedOrder
 from stayweave.operators.projection import with_columns_once
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -44,6 +45,7 @@ def remove_shared_blocks(
     characters, so only those are aligned. A document first meets the first holder of each of its
     runs, and of each line that at most `rare_documents` documents have. A run that still has a line
     left then meets its other earlier holders, until it is gone or all of them have been tried.
+    Holders that differ only in rare lines are tried through one of them.
 
     Each row gives one row, unless it loses its last word and `drop_emptied` is set. Null and empty
     texts stay as they are, and long ones are aligned whole. Repeats within a document, or between
@@ -71,7 +73,7 @@ def remove_shared_blocks(
     )
     pairs = _first_pairs(held, shared, min_block_chars, rare_documents)
     deletions = _align(pairs, outlines, min_block_chars)
-    cuts = _cuts(_try_other_holders(outlines, shared, deletions, min_block_chars))
+    cuts = _cuts(_try_other_holders(outlines, shared, deletions, min_block_chars, rare_documents))
 
     rows = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
     # The cuts grow with the corpus and compress well, so their stored size must not get them
@@ -182,12 +184,13 @@ def _cuts(deletions: DataFrame) -> DataFrame:
 
 
 def _try_other_holders(
-    outlines: DataFrame, shared: DataFrame, deletions: DataFrame, min_chars: int
+    outlines: DataFrame, shared: DataFrame, deletions: DataFrame, min_chars: int, rare: int
 ) -> DataFrame:
     """`deletions`, with all that the later holders of the remaining runs add to them.
 
-    The holders of a run take turns in ever larger lots. Most runs go in the first lot, so only
-    one that no holder aligns has to meet them all.
+    Those that share a rare line with the document are few, and are all aligned. Any other can
+    match only frequent lines, so the first of its kind stands for it. The kinds take turns in ever
+    larger lots. Most runs go in the first lot, and only one that none aligns meets them all.
     """
     waiting = store(
         lookup(_runs(outlines, min_chars, deletions), shared.where("holders > 2"), "hashes")
@@ -200,16 +203,16 @@ def _try_other_holders(
         lookup(_runs(outlines, min_chars), waiting.select("hashes").distinct(), "hashes", "semi")
     )
     involved = store(lookup(outlines, holding.select("row_key").distinct(), "row_key", "semi"))
-    alike = _first_alike(involved, shared)
-    holders = _holders_in_turns(holding, alike)
-    copies = lookup(alike.where("doc_id > first.doc_id"), waiting, "row_key", "semi")
+    kinds = _kinds(involved, shared.where(F.col("holders") > rare))
+    holders = _holders_in_turns(holding, kinds)
+    close = _close_partners(waiting, involved, shared.where(F.col("holders") <= rare), kinds)
     start, end = 0, _GROWTH
     while not waiting.isEmpty():
         lot = holders.where(f"turn >= {start} AND turn < {end}")
         pairs = lookup(waiting, lot, "hashes").where("doc_id > partner_id")
         pairs = pairs.select("row_key", "partner")
         if not start:
-            pairs = pairs.union(copies.select("row_key", "first.row_key"))
+            pairs = pairs.union(close)
         deletions = deletions.union(_align(pairs.distinct(), involved, min_chars))
         untried = holders.where(f"turn >= {end}").select("hashes").distinct()
         if untried.isEmpty():
@@ -221,11 +224,11 @@ def _try_other_holders(
     return deletions
 
 
-def _first_alike(outlines: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each document with the `first` that differs from it only in lines that no other has.
+def _kinds(outlines: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each document's `kind`, the pattern of its blank and `frequent` lines, and its `rank` in it.
 
-    Such lines match nothing, so all that counts is where they interrupt the others. The first
-    document therefore aligns with any third one as the later ones do, and can stand for them.
+    To a document that shares none of the other lines, all that counts is where they interrupt the
+    pattern. So it aligns alike with all of one kind.
     """
     lines = outlines.selectExpr(
         "doc_id",
@@ -235,7 +238,7 @@ def _first_alike(outlines: DataFrame, shared: DataFrame) -> DataFrame:
     ).select("doc_id", "row_key", "size", "place", "line.*")
     interrupted = "line.place > IF(n = 0, 0, get(lines, n - 1).place + 1)"
     patterns = store(
-        lookup(lines.where("chars > 0"), shared.select("hashes"), "hashes", "semi")
+        lookup(lines.where("chars > 0"), frequent.select("hashes"), "hashes", "semi")
         .union(lines.where("chars = 0"))
         .groupBy("doc_id", "row_key", "size")
         .agg(F.sort_array(F.collect_list(F.struct("place", "hashes"))).alias("lines"))
@@ -243,19 +246,49 @@ def _first_alike(outlines: DataFrame, shared: DataFrame) -> DataFrame:
             "doc_id",
             "row_key",
             f"xxhash64(transform(lines, (line, n) -> struct(line.hashes, {interrupted})), "
-            "element_at(lines, -1).place < size - 1) AS pattern",
+            "element_at(lines, -1).place < size - 1) AS kind",
         )
     )
-    firsts = patterns.groupBy("pattern").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    return store(lookup(patterns, firsts, "pattern").drop("pattern"))
+    by_id = ChunkedOrder(["kind"], ["doc_id", "row_key"])
+    return store(by_id.add_position(by_id.cut(patterns), "rank").drop(CHUNK))
 
 
-def _holders_in_turns(holding: DataFrame, alike: DataFrame) -> DataFrame:
+def _close_partners(
+    waiting: DataFrame, outlines: DataFrame, rare: DataFrame, kinds: DataFrame
+) -> DataFrame:
+    """Pair each waiting document with the first of its kind, and with all that share a `rare` line.
+
+    The latter cannot stand for their kinds. So if they are n of a kind, the document also meets the
+    first n + 1 of it, at least one of which can.
+    """
+    unsettled = waiting.select("row_key").distinct()
+    lines = outlines.selectExpr("doc_id", "row_key", "explode(array_distinct(hashes)) AS hashes")
+    lines = store(lookup(lines, rare.select("hashes"), "hashes", "semi"))
+    partners = store(
+        lookup(lookup(lines, unsettled, "row_key", "semi"), _as_partners(lines), "hashes")
+        .where("doc_id > partner_id")
+        .select("doc_id", "row_key", "partner")
+        .distinct()
+    )
+    members = _as_partners(kinds)
+    met = lookup(partners, members, "partner").groupBy("doc_id", "row_key", "kind").count()
+    wanted = met.withColumn("rank", F.expr("explode(sequence(1L, count + 1))")).drop("count")
+    own = lookup(kinds, unsettled, "row_key", "semi").withColumn("rank", F.lit(1))
+    stand_ins = lookup(wanted.unionByName(own), members, ["kind", "rank"])
+    earlier = stand_ins.where("doc_id > partner_id").select(*partners.columns)
+    return partners.union(earlier).drop("doc_id")
+
+
+def _as_partners(documents: DataFrame) -> DataFrame:
+    return documents.withColumnsRenamed({"doc_id": "partner_id", "row_key": "partner"})
+
+
+def _holders_in_turns(holding: DataFrame, kinds: DataFrame) -> DataFrame:
     """Per run, each holder that is the first of its kind, with a `turn` below their number.
 
     Turns are drawn by hash, since ranking the holders of a frequent run would fall to one task.
     """
-    firsts = lookup(holding, alike.where("row_key = first.row_key"), "row_key", "semi")
+    firsts = lookup(holding, kinds.where("rank = 1").select("row_key"), "row_key", "semi")
     sizes = firsts.groupBy("hashes").agg(F.count("*").alias("holders"))
     return store(
         lookup(firsts, sizes, "hashes").selectExpr(

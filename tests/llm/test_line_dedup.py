@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stayweave.llm import line_dedup, queries
 from stayweave.llm.line_dedup import common_blocks, patience_matches, remove_shared_blocks
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, odd_documents, prose
@@ -109,6 +110,43 @@ def test_repeated_and_reordered_lines_are_deleted_as_by_comparing_all_pairs(spar
     assert {number: removed for number, (_, removed) in after.items()} == expected
 
 
+def test_rare_lines_that_hinder_an_alignment_do_not_hide_a_kind(spark):
+    """The first two holders of A align by their rare lines instead. Only the third aligns A."""
+    pages = [[A, "p", "q"], [A, "r", "s"], [A, "t", "u"], ["p", "q", "r", "s", A]]
+    rng = random.Random(2)
+    for _ in range(300):
+        rare = [f"{number} ".ljust(30, "x") for number in rng.choices(range(400), k=3)]
+        pages.append(rng.choices([B, C, "", *rare], k=rng.randint(2, 7)))
+    expected = {}
+    for number, page in enumerate(pages):
+        blocks = (block for earlier in pages[:number] for block in common_blocks(earlier, page))
+        long = (block for block in blocks if sum(len(page[line]) for line in block) >= 50)
+        expected[number] = sorted({line for block in long for line in block})
+    after = texts_after(spark, list(enumerate(map("\n".join, pages))), rare_documents=3)
+    assert {number: removed for number, (_, removed) in after.items()} == expected
+    assert expected[3] == [4]
+
+
+def test_a_frequent_line_that_never_aligns_takes_few_alignments(spark, monkeypatch):
+    pairs, align = [], line_dedup._align
+
+    def count_and_align(wanted, *arguments):
+        pairs.append(wanted.count())
+        return align(wanted, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_align", count_and_align)
+    pages = ([f"a{n}", A, f"b{n}", A, f"c{n}", f"twin {n // 2}", f"d{n}"] for n in range(1600))
+    after = texts_after(spark, list(enumerate(map("\n".join, pages))))
+    assert not any(removed for _, removed in after.values()) and sum(pairs) < 5 * 1600
+
+
+def test_the_report_gives_each_document_its_remaining_text(spark, tmp_path):
+    rows = [(1, f"{A}\n{B}"), (2, f"{A}\n{B}\n{C}"), (3, None)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 0, rows[0][1]), (2, 2, C), (3, 0, None)]
+    assert_rows(queries.line_removal(spark, str(tmp_path)), expected)
+
+
 def test_a_document_that_loses_its_last_word_can_be_dropped(spark):
     rows = [(1, f"{A}\n{B}"), (2, f" \n{A}\n{B}\n"), (3, f"{B}\n."), (4, " ")]
     assert texts_after(spark, rows, drop_emptied=True).keys() == {1, 3, 4}
