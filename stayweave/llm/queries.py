@@ -16,6 +16,7 @@ from stayweave.llm.substring_dedup import remove_repeated_passages
 from stayweave.llm.suffix_tree import train_suffix_tree
 from stayweave.llm.toxicity import TOXIC_FROM, train_toxicity
 from stayweave.llm.vector_search import build_index
+from stayweave.llm.vectors import in_steps
 from stayweave.llm.warc import page_id_of, read_archives, write_archives
 from stayweave.llm.whitening import fit_whitening
 from stayweave.llm.words import row_key, split_words
@@ -52,15 +53,9 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding, with components rounded to 64ths."""
-
-    def steps(component: Column) -> Column:
-        scaled = component.cast("double") * 64
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled)).otherwise(scaled)
-
     embeddings = read_table(spark, sf_dir, "embeddings")
-    vectors = embeddings.select("vec_id", F.transform("embedding", steps).alias("embedding"))
-    best = build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
-    return best.select("query_id", "rank", "vec_id", F.col("score").try_cast("long").alias("score"))
+    vectors = embeddings.select("vec_id", in_steps("embedding", 64).alias("embedding"))
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,7 +77,10 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how many benchmark items it contains, and the most complete of them."""
+    """Per document, how many benchmark items it contains, and the most complete of them.
+
+    Of equally complete items the smallest id is given, and null counts as smallest.
+    """
     documents = read_table(spark, sf_dir, "documents")
     leaks = (
         find_contamination(documents, read_table(spark, sf_dir, "benchmark"))
@@ -125,8 +123,9 @@ def line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, what its record says after all pages have been archived and read back."""
     folder = scratch_path(spark, "archives")
-    write_archives(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=100)
-    records = read_archives(spark, folder)
+    pages = read_table(spark, sf_dir, "pages")
+    write_archives(pages, folder, min_revisit_bytes=100, extension=None)
+    records = read_archives(spark, folder, max_record_bytes=None)
     record_type = F.when(F.col("error").isNull(), F.col("record_type"))
     return records.select(
         page_id_of("record_id").alias("page_id"),

@@ -38,11 +38,10 @@ TOP_INNER_PRODUCTS = """
 WITH vectors AS (
     SELECT DISTINCT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
     FROM embeddings
-    WHERE len(embedding) > 0
-      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asked.vec_id AS query_id, other.vec_id,
-           list_inner_product(asked.steps, other.steps)::BIGINT AS score
+           coalesce(list_inner_product(asked.steps, other.steps), 0)::BIGINT AS score
     FROM vectors asked
     JOIN vectors other ON asked.vec_id <> other.vec_id AND len(asked.steps) = len(other.steps)
     WHERE asked.vec_id % 20 = 0

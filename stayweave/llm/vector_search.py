@@ -1,12 +1,15 @@
 """Exact top-k search over vector-approximation files.
 
-Vectors are dealt into blocks. Each block cuts every dimension into cells of equal population and
-keeps the cell numbers of its vectors beside the vectors themselves. A search scans only the cells,
-for a lower and an upper bound on each distance. It then reads exact vectors in the order of their
-lower bounds, until the next bound cannot beat the k-th result.
+The index has two tables: the exact vectors, and in blocks their cells, one byte per dimension.
 
-The distance is the negated inner product. Blocks of queries meet blocks of vectors, so a task's
-memory is fixed, and copies of one vector are spread like any other rows.
+1. The scan brings groups of queries together with stripes of those blocks, and no exact vector
+   moves. Cells give a lower and an upper bound on each distance.
+2. Each query's k-th upper bound over all stripes leaves it a few candidates.
+3. Their exact vectors are fetched in the order of the lower bounds, in growing lots, until the
+   next bound cannot beat the k-th result.
+
+The distance is the negated inner product. Equal vectors are searched once, as queries and as
+candidates, however many ids they have. They are identified by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -18,158 +21,230 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
-from stayweave.llm.exchange import entries, lists, store
+from stayweave.llm.exchange import broadcast_if_few, entries, store
+from stayweave.llm.vectors import is_usable
+from stayweave.llm.words import run_starts
+from stayweave.operators.joins import lookup
 
 _QUERIES_AT_ONCE = 128
+_LOT_GROWTH = 4
 # Widens the bounds by more than the rounding error of a sum of products can be.
 _ROUNDING = 1e-12
+_NEAREST_FIRST = ("distance", "exact")
+_BLOCKS = "width int, block long, keys binary, ids binary, cells binary, edges binary"
+_CANDIDATES = pa.schema(
+    dict.fromkeys(("query", "key", "first_id"), pa.int64())
+    | dict.fromkeys(("lower", "upper"), pa.float64())
+)
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """A stored index of all usable vectors, in `blocks` blocks per vector length."""
+    """Stored tables over the distinct vectors, each of which has a `key`.
+
+    - `vectors`: the `embedding`, its `width` and the `first_id` that has it.
+    - `ids`: every `vec_id` with its key.
+    - `cells`: the approximations, in so many `blocks` per width.
+    """
 
-    table: DataFrame
+    vectors: DataFrame
+    ids: DataFrame
+    cells: DataFrame
     blocks: int
 
     def search(
-        self, queries: DataFrame, k: int = 20, skip_own_id: bool = True, block_queries: int = 4096
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        skip_own_row: bool = True,
+        group_queries: int = 16_384,
+        stripe_blocks: int = 32,
     ) -> DataFrame:
         """The `k` highest inner products for each of `queries` (`vec_id`, `embedding`).
 
         Returns `query_id`, `rank` from 1, `vec_id` and `score`, with ties to the smaller id, and
-        fewer rows if there are fewer vectors. `vectors_read` is the number of exact vectors that
-        the query had to read in the result's block. Unusable queries give no rows, as in
-        `build_index`, and different vectors under one query id each get their own ranking.
+        fewer rows if there are fewer vectors. A query's own row has its id and its vector. Between
+        vectors of whole numbers the score is an exact long. One too large for that is null, and
+        is ranked as a double. Unusable queries give no rows, as in `build_index`, and different
+        vectors under one query id each get their own ranking.
         """
-        asked = store(_usable(queries).withColumn("query_key", F.xxhash64("vec_id", "embedding")))
-        groups = asked.count() // block_queries + 1
-        tile = ["width", "block", "group"]
-        asked = asked.distinct().withColumn("group", F.pmod("query_key", F.lit(groups)).cast("int"))
-        asked = asked.withColumn("block", _each(self.blocks))
-        tiles = self.blocks * groups
-        indexed = self.table.withColumn("group", _each(groups)).repartition(tiles, *tile)
-        found = (
-            asked.repartition(tiles, *tile)
-            .groupBy(*tile)
-            .cogroup(indexed.groupBy(*tile))
-            .applyInArrow(
-                lambda queries, block: _search_tile(k, skip_own_id, queries, block),
-                "query_key long, query_id long, vec_id long, score double, vectors_read int",
-            )
+        asked, askers = _distinct_vectors(queries)
+        depth = k + skip_own_row
+        candidates = self.candidates(asked, depth, group_queries, stripe_blocks)
+        nearest = self._refine(store(candidates), asked, depth)
+        holders = _first(self.ids, depth, ["key"], "vec_id").drop("rank")
+        rows = _first(lookup(nearest, holders, "key"), depth, ["query"], *_NEAREST_FIRST, "vec_id")
+        found = lookup(askers.toDF("query_id", "query"), rows.drop("rank"), "query")
+        if skip_own_row:
+            found = found.where("vec_id != query_id OR key != query")
+        ranked = _first(found, k, ["query_id", "query"], *_NEAREST_FIRST, "vec_id")
+        return ranked.select("query_id", "rank", "vec_id", (0 - F.col("exact")).alias("score"))
+
+    def candidates(
+        self, asked: DataFrame, depth: int, group_queries: int, stripe_blocks: int
+    ) -> DataFrame:
+        """The vectors that the cells leave for each `query`, with their `turn` by `lower` bound."""
+        count, stripes = asked.count(), -(-self.blocks // stripe_blocks)
+        idle_cores = asked.sparkSession.sparkContext.defaultParallelism // stripes
+        groups = max(count // group_queries + 1, min(2 * idle_cores, count // _QUERIES_AT_ONCE))
+        queries = asked.withColumn("group", F.pmod("key", F.lit(groups)).cast("int"))
+        cells = self.cells.withColumn("stripe", (F.col("block") % stripes).cast("int"))
+        most_tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks, tile = min(groups * stripes, most_tasks), ["width", "group", "stripe"]
+        queries, cells = (
+            rows.withColumn(name, _each(count)).repartition(tasks, *tile).groupBy(*tile)
+            for rows, name, count in [(queries, "stripe", stripes), (cells, "group", groups)]
+        )
+        bounded = queries.cogroup(cells).applyInArrow(
+            lambda group, stripe: _scan(depth, group, stripe), from_arrow_schema(_CANDIDATES)
+        )
+        of_query = Window.partitionBy("query")
+        surest_first = of_query.orderBy("upper", "first_id").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing
         )
-        best_first = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")
+        limit = F.nth_value(F.struct("upper", "first_id"), depth).over(surest_first)
         return (
-            found.withColumn("rank", F.row_number().over(best_first))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score", "vectors_read")
+            _within_limit(bounded.withColumn("limit", limit))
+            .withColumn("turn", F.row_number().over(of_query.orderBy("lower", "first_id")))
+            .drop("upper")
         )
 
+    def fetch(self, wanted: DataFrame, asked: DataFrame) -> DataFrame:
+        """Read the vectors of some candidates for their `exact` distance, and that as a double."""
+        keys = broadcast_if_few(store(wanted.select("key").distinct()))
+        vectors = self.vectors.select("key", "embedding").join(keys, "key", "semi")
+        queries = asked.selectExpr("key AS query", "embedding AS asked")
+        pairs = lookup(lookup(wanted, vectors, "key"), queries, "query")
+        exact = _distance("long" if _is_whole(asked) and _is_whole(vectors) else "double")
+        return (
+            pairs.withColumn("exact", exact)
+            .withColumn("distance", F.coalesce(F.col("exact").cast("double"), _distance("double")))
+            .select("query", "key", "first_id", *_NEAREST_FIRST)
+        )
+
+    def _refine(self, waiting: DataFrame, asked: DataFrame, depth: int) -> DataFrame:
+        """Each query's `depth` nearest vectors."""
+        nearest, lot_end = None, depth
+        while nearest is None or not waiting.isEmpty():
+            read = self.fetch(waiting.where(F.col("turn") <= lot_end), asked)
+            read = read if nearest is None else read.union(nearest.drop("rank"))
+            nearest = store(_first(read, depth, ["query"], *_NEAREST_FIRST, "first_id"))
+            limits = nearest.where(F.col("rank") == depth).select(
+                "query", F.struct("distance", "first_id").alias("limit")
+            )
+            later = lookup(waiting.where(F.col("turn") > lot_end), limits, "query")
+            waiting, lot_end = store(_within_limit(later)), lot_end * _LOT_GROWTH
+        return nearest.drop("rank")
 
-def build_index(vectors: DataFrame, bits: int = 5, block_rows: int = 8192) -> ApproximationFile:
+
+def build_index(vectors: DataFrame, bits: int = 8, block_rows: int = 16_384) -> ApproximationFile:
     """Index every row of `vectors` (`vec_id`, `embedding`), with `bits` per dimension.
 
-    A row takes no part if its id or vector is null, or the vector is empty or holds a null or a
-    number that is not finite. Only vectors of equal length are compared. Identical rows count
-    once, other columns are ignored, and an empty table gives an index that finds nothing. Scores
-    are doubles, so those of integer vectors are exact up to 2^53.
+    A row takes no part if its id or vector is null, or the vector holds a null or a number that is
+    not finite. Only vectors of equal length are compared, so empty ones all score 0 with each
+    other. Identical rows count once, other columns are ignored, and an empty table gives an index
+    that finds nothing.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be from 1 to 8")
-    usable = _usable(vectors).distinct()
-    blocks = vectors.count() // block_rows + 1
-    dealt = usable.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
-    table = dealt.groupBy("width", "block").applyInArrow(
-        lambda block: _approximate(block, 1 << bits),
-        "width int, block int, vec_id array<long>, marks array<double>, "
-        "cells binary, vectors binary",
-    )
-    return ApproximationFile(store(table), blocks)
+    distinct, ids = _distinct_vectors(vectors)
+    blocks = distinct.count() // block_rows + 1
+    dealt = distinct.withColumn("block", F.pmod("key", F.lit(blocks))).groupBy("width", "block")
+    cells = dealt.applyInArrow(lambda block: _approximate(block, 1 << bits), _BLOCKS)
+    return ApproximationFile(distinct, ids, store(cells), blocks)
 
 
-def nearest_by_bounds(
-    query: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The positions and distances of the `k` nearest `vectors`, and how many had to be read.
+def _is_whole(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
 
-    Ties go to the earlier position. A vector whose bounds are infinite is never read.
-    """
-    limit = np.partition(upper, k - 1)[k - 1] if len(upper) > k else np.inf
-    waiting = np.flatnonzero((lower <= limit) & (lower < np.inf))
-    waiting = waiting[np.argsort(lower[waiting])]
-    best, distances, read = waiting[:0], np.empty(0), 0
-    while read < len(waiting) and (len(best) < k or lower[waiting[read]] <= distances[-1]):
-        visited = waiting[read : read + max(k, read // 2)]
-        read += len(visited)
-        best = np.concatenate([best, visited])
-        distances = np.concatenate([distances, -(vectors[visited] * query).sum(axis=1)])
-        order = np.lexsort((best, distances))[:k]
-        best, distances = best[order], distances[order]
-    return best, distances, read
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")
+
+def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables `vectors` and `ids` of an index, for the usable `rows`."""
+    embedding = F.col("embedding").cast("array<long>" if _is_whole(rows) else "array<double>")
+    usable = rows.select(F.col("vec_id").cast("long"), embedding.alias("embedding")).where(
+        F.col("vec_id").isNotNull() & is_usable("embedding")
     )
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = typed.where(F.col("vec_id").isNotNull() & finite)
-    return usable.withColumn("width", F.size("embedding")).where("width > 0")
+    keyed = store(usable.withColumn("key", F.xxhash64("embedding")))
+    distinct = keyed.groupBy("key", "embedding").agg(F.min("vec_id").alias("first_id"))
+    ids = keyed.select("vec_id", "key").distinct()
+    return store(distinct.withColumn("width", F.size("embedding"))), ids
 
 
 def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _approximate(block: pa.Table, cells: int) -> pa.Table:
-    block = block.sort_by("vec_id")
-    vectors = entries(block, "embedding")[0].reshape(len(block), -1)
-    marks = np.quantile(vectors, np.linspace(0, 1, cells + 1), axis=0, method="nearest").T
-    numbers = [np.searchsorted(own[1:-1], values, "right") for own, values in zip(marks, vectors.T)]
-    return pa.table(
-        {
-            "width": block["width"][:1],
-            "block": block["block"][:1].cast(pa.int32()),
-            "vec_id": lists(block["vec_id"].to_numpy(), np.array([len(block)])),
-            "marks": lists(marks.ravel(), np.array([marks.size])),
-            "cells": [np.stack(numbers, axis=1).astype(np.uint8).tobytes()],
-            "vectors": [vectors.tobytes()],
-        }
-    )
+def _first(rows: DataFrame, count: int, keys: list[str], *order: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _search_tile(k: int, skip_own_id: bool, queries: pa.Table, block: pa.Table) -> pa.Table:
-    found = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]
-    if len(queries) and len(block):
-        found.extend(_answer(k, skip_own_id, queries, block))
-    asker, vec_ids, scores, read = map(np.concatenate, zip(*found))
-    return pa.table(
-        [queries["query_key"].take(asker), queries["vec_id"].take(asker), vec_ids, scores, read],
-        ["query_key", "query_id", "vec_id", "score", "vectors_read"],
-    )
+def _within_limit(candidates: DataFrame) -> DataFrame:
+    """Keep those whose lower bound and id do not rank behind the distance and id in `limit`."""
+    limit = F.col("limit").cast("struct<lower: double, first_id: long>")
+    return candidates.where(limit.isNull() | (F.struct("lower", "first_id") <= limit)).drop("limit")
 
 
-def _answer(
-    k: int, skip_own_id: bool, queries: pa.Table, block: pa.Table
-) -> Iterator[tuple[np.ndarray, ...]]:
-    vec_ids, marks = entries(block, "vec_id", "marks")
-    cells = np.frombuffer(block["cells"][0].as_buffer(), np.uint8).reshape(len(vec_ids), -1)
-    vectors = np.frombuffer(block["vectors"][0].as_buffer()).reshape(cells.shape)
-    dimensions = np.arange(cells.shape[1])
-    marks = marks.reshape(len(dimensions), -1)
-    low, high = marks[dimensions, cells], marks[dimensions, cells.astype(np.intp) + 1]
-    centre, reach = (low + high) / 2, (high - low) / 2 + _ROUNDING * (abs(low) + abs(high))
+def _distance(kind: str) -> Column:
+    vectors = (F.col(name).cast(f"array<{kind}>") for name in ("asked", "embedding"))
+    products = F.zip_with(*vectors, lambda one, other: F.try_multiply(one, other))
+    return F.aggregate(products, F.lit(0).cast(kind), lambda left, own: F.try_subtract(left, own))
 
-    query_ids = queries["vec_id"].to_numpy()
-    asked = entries(queries, "embedding")[0].reshape(len(queries), -1)
-    for first in range(0, len(asked), _QUERIES_AT_ONCE):
-        some = asked[first : first + _QUERIES_AT_ONCE]
-        for number, (middle, slack) in enumerate(zip(-some @ centre.T, abs(some) @ reach.T), first):
-            if skip_own_id:
-                middle[vec_ids == query_ids[number]] = np.inf
-            best, distances, read = nearest_by_bounds(
-                asked[number], vectors, middle - slack, middle + slack, k
-            )
-            same = np.ones(len(best), np.int32)
-            yield same * number, vec_ids[best], 0.0 - distances, same * read
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    width = rows["width"][0].as_py()
+    return entries(rows, "embedding")[0].astype(float).reshape(len(rows), width)
+
+
+def _approximate(block: pa.Table, count: int) -> pa.Table:
+    """Cut each dimension into cells of equal population, whose `edges` are their extreme values."""
+    vectors = _matrix(block)
+    cells, edges = np.zeros(vectors.shape, np.uint8), np.zeros((2, vectors.shape[1], count))
+    for dimension, values in enumerate(vectors.T):
+        rising = np.sort(values)
+        lows = np.unique(rising[np.arange(count) * len(rising) // count])
+        highs = np.append(rising[np.searchsorted(rising, lows[1:]) - 1], rising[-1])
+        cells[:, dimension] = np.searchsorted(lows[1:], values, "right")
+        edges[:, dimension, : len(lows)] = lows, highs
+    arrays = {"keys": block["key"], "ids": block["first_id"], "cells": cells, "edges": edges}
+    packed = {name: [np.asarray(own).tobytes()] for name, own in arrays.items()}
+    return pa.table({"width": block["width"][:1], "block": block["block"][:1], **packed})
+
+
+def _scan(depth: int, queries: pa.Table, stripe: pa.Table) -> pa.Table:
+    kept = _CANDIDATES.empty_table()
+    for number in range(len(stripe) if len(queries) else 0):
+        (block,) = stripe.slice(number, 1).to_pylist()
+        kept = _survivors(pa.concat_tables([kept, *_bound(depth, queries, block)]), depth)
+    return kept
+
+
+def _bound(depth: int, queries: pa.Table, block: dict) -> Iterator[pa.Table]:
+    """The candidates that one block's own bounds leave."""
+    keys, ids = (np.frombuffer(block[name], np.int64) for name in ("keys", "ids"))
+    width = block["width"]
+    cells = np.frombuffer(block["cells"], np.uint8).reshape(len(keys), width)
+    edges = np.frombuffer(block["edges"]).reshape(2, width, -1 if width else 0)
+    low, high = edges[:, np.arange(width), cells]
+    centre, reach = (low + high) / 2, (high - low) / 2 + _ROUNDING * (abs(low) + abs(high))
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries.slice(first, _QUERIES_AT_ONCE)
+        asked = _matrix(some)
+        middle, slack = -asked @ centre.T, abs(asked) @ reach.T
+        lower, upper, last = middle - slack, middle + slack, min(depth, len(keys)) - 1
+        asker, at = np.nonzero(lower <= np.partition(upper, last)[:, last, None])
+        bounds = lower[asker, at], upper[asker, at]
+        yield pa.table([some["key"].take(asker), keys[at], ids[at], *bounds], _CANDIDATES)
+
+
+def _survivors(candidates: pa.Table, depth: int) -> pa.Table:
+    """Drop the candidates that `depth` others of their query surely beat, if only by their id."""
+    ordered = candidates.sort_by([(name, "ascending") for name in ("query", "upper", "first_id")])
+    queries, _, ids, lower, upper = (column.to_numpy() for column in ordered.columns)
+    starts = run_starts(queries)
+    sizes = np.diff(starts, append=len(queries))
+    last = np.repeat(starts + np.minimum(sizes, depth) - 1, sizes)
+    return ordered.filter((lower < upper[last]) | ((lower == upper[last]) & (ids <= ids[last])))

@@ -2,10 +2,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stayweave.llm import queries, queries_sql
-from stayweave.llm.vector_search import build_index
+from stayweave.llm.vector_search import ApproximationFile, build_index
 from tests.comparing import assert_rows
 from tests.llm.corpus import assert_equals_sql, frame
 
@@ -29,28 +28,54 @@ def test_it_ranks_like_brute_force(spark, bits, block_rows, whole):
     numbers = np.random.default_rng(0).normal(size=(300, 8)) * 2
     usable = dict(enumerate((numbers.round() if whole else numbers).tolist()))
     usable |= {vec_id: usable[0] for vec_id in range(0, 300, 3)}
-    usable |= {300: [0.0] * 8, 310: [1.0, 2.0], 311: [3.0, -1.0], 320: [5.0]}
-    unusable = [(400, None), (410, []), (420, [1.0, None]), (430, [math.nan, 1.0])]
+    usable |= {300: [0.0] * 8, 310: [1.0, 2.0], 311: [3.0, -1.0], 320: [5.0], 330: [], 331: []}
+    unusable = [(400, None), (420, [1.0, None]), (430, [math.nan, 1.0])]
     unusable += [(440, [-math.inf, 1.0]), (None, [9.0, 9.0])]
     vectors = frame(spark, [*usable.items(), (10, usable[10]), *unusable], VECTORS)
     found = build_index(vectors, bits, block_rows).search(
-        vectors.where("vec_id % 10 = 0"), k=7, block_queries=12
+        vectors.where("vec_id % 10 = 0"), k=7, group_queries=12, stripe_blocks=2
     )
-    assert_rows(found.drop("vectors_read"), brute_force(usable, range(0, 330, 10), 7))
+    assert_rows(found, brute_force(usable, range(0, 340, 10), 7))
 
 
-def test_the_bounds_spare_most_exact_vectors(spark):
-    numbers = np.random.default_rng(1).normal(size=(3000, 32)).tolist()
-    vectors = frame(spark, list(enumerate(numbers)), VECTORS)
-    found = build_index(vectors).search(vectors.where("vec_id < 20"), k=10)
-    assert found.agg(F.max("vectors_read")).first()[0] < 300
+@pytest.fixture
+def fetched(monkeypatch):
+    """The number of exact vectors that each lot sends to its queries."""
+    lots, fetch = [], ApproximationFile.fetch
+
+    def count_and_fetch(index, wanted, asked):
+        lots.append(wanted.count())
+        return fetch(index, wanted, asked)
+
+    monkeypatch.setattr(ApproximationFile, "fetch", count_and_fetch)
+    return lots
+
+
+def test_only_the_vectors_that_the_bounds_leave_are_moved(spark, fetched):
+    numbers = np.random.default_rng(1).normal(size=(6000, 32))
+    numbers[::3], numbers[1] = numbers[0], 0
+    rows = dict(enumerate(numbers.tolist()))
+    vectors = frame(spark, list(rows.items()), VECTORS)
+    index = build_index(vectors, block_rows=500)
+    assert "embedding" not in index.cells.columns
+    found = index.search(vectors.where("vec_id < 30"), k=10, stripe_blocks=1)
+    assert_rows(found, brute_force(rows, range(30), 10))
+    distinct_queries = 21
+    assert fetched[0] == 11 * distinct_queries and sum(fetched) < 15 * distinct_queries
+
+
+def test_whole_numbers_score_exactly_beyond_the_precision_of_doubles(spark):
+    rows = [(0, [2, 1]), (1, [2**60, 0]), (2, [2**60, 1]), (3, [2**62, 5]), (4, [-(2**62), -9])]
+    vectors = frame(spark, rows, "vec_id long, embedding array<long>")
+    found = build_index(vectors).search(vectors.where("vec_id = 0")).drop("query_id")
+    assert_rows(found, [(1, 3, None), (2, 2, 2**61 + 1), (3, 1, 2**61), (4, 4, None)])
 
 
 def test_empty_tables_give_no_rows(spark):
     none, one = frame(spark, [], VECTORS), frame(spark, [(1, [1.0])], VECTORS)
     assert_rows(build_index(none).search(one), [])
     assert_rows(build_index(one).search(none), [])
-    assert_rows(build_index(one).search(one, skip_own_id=False), [(1, 1, 1, 1.0, 1)])
+    assert_rows(build_index(one).search(one, skip_own_row=False), [(1, 1, 1, 1.0)])
 
 
 def test_the_report_matches_its_sql(spark, data_dir):
