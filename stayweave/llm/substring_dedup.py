@@ -54,9 +54,10 @@ def remove_repeated_passages(
     have it. Runs are judged on the input, with case and punctuation, and `block_words` does not
     affect what is cut.
 
-    Each row gives one row, and no rows give none. A null text counts as empty, and a text of any
-    length is parsed whole. Repeats within a document, or between rows with one id, stay. A row
-    with a null id is neither cut nor used as a reference. Other columns are ignored.
+    Each row gives one row, and no rows give none. A null text counts as empty. A long one is parsed
+    whole, and takes about twenty times its size in a task. Repeats within a document, or between
+    rows with one id, stay. A row with a null id is neither cut nor used as a reference. Other
+    columns are ignored.
     """
     limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))

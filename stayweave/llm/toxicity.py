@@ -56,6 +56,7 @@ class ToxicityModel:
         """The probability that a text is toxic, from all of it, whatever its length.
 
         A null or wordless text scores like a typical ordinary one, and equal texts score alike.
+        A long text takes about twenty times its size in a task.
         """
         tables, calibration = self.tables, self.calibration
 
@@ -115,7 +116,12 @@ def train_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = TOXIC_FROM) -> DataFrame:
-    """The rows of `documents`, unchanged, whose `text` scores below `limit`."""
+    """The rows of `documents`, unchanged, whose `text` scores below `limit`.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together. A null or
+    empty text counts as an ordinary one, and a score of exactly `limit` as toxic. Columns of any
+    name pass through, and no rows give none.
+    """
     return documents.where(model.score("text") < limit)
 
 

@@ -1,8 +1,14 @@
+import math
+import re
 from collections import Counter
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from stayweave.llm import queries
 from stayweave.llm.mixing import permuted, plan_mixture, repeating_weights
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, odd_documents, words_of
@@ -20,6 +26,80 @@ def numbered(sizes):
     ]
 
 
+def runs_python(rows):
+    return re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def hashed(*values):
+    """Spark's xxhash64 of strings and NumPy integers."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.tobytes()
+        state = xxhash.xxh64_intdigest(data, state)
+    return np.uint64(state).view(np.int64)
+
+
+def plain_permuted(place, size, key):
+    for step in np.arange(1, 33, dtype=np.int32):
+        partner = (int(hashed(key, step)) - place) % size
+        place = partner if hashed(key, step, np.int64(max(place, partner))) < 0 else place
+    return place
+
+
+def plain_targets(sizes, weights):
+    """Share 150% of all words, and share again what lies beyond two epochs until nothing does."""
+    full = set()
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(2 * sizes[source] for source in full)
+        level = left / sum(weights[source] for source in sizes.keys() - full)
+        targets = {own: 2 * sizes[own] if own in full else level * weights[own] for own in sizes}
+        over = {source for source in sizes if targets[source] > 2 * sizes[source]}
+        if not over:
+            return targets
+        full |= over
+
+
+def plain_blocks(rows, targets, size):
+    """The blocks in the order of their slots, each a list of words with their documents' ids."""
+    seed, waiting = np.int32(0), {}
+    shuffled = sorted(rows, key=lambda row: hashed(seed, hashed(np.int64(row[0]), row[1])))
+    for source in sorted(targets):
+        words = [(n, word) for n, text, own in shuffled if own == source for word in words_of(text)]
+        quota, full, waiting[source] = math.floor(targets[source] + 0.5), len(words) // size, []
+        for epoch in np.arange(2):
+            key = hashed(seed, source, epoch)
+            for turn in range(math.ceil(len(words) / size)):
+                at = plain_permuted(turn, full, key) if turn < full else turn
+                if block := words[at * size :][: min(size, quota)]:
+                    waiting[source].append(block)
+                    quota -= len(block)
+    tickets = [source for source, blocks in waiting.items() for _ in blocks]
+    order = sorted(range(len(tickets)), key=lambda n: plain_permuted(n, len(tickets), seed))
+    return [waiting[tickets[number]].pop(0) for number in order]
+
+
+def test_the_report_and_the_blocks_equal_those_of_a_plain_mixer(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    table = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text", "source"])
+    rows, sizes = [tuple(row.values()) for row in table.to_pylist()], Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    targets = plain_targets(sizes, {own: (5, 2, 1)[n % 3] for n, own in enumerate(sorted(sizes))})
+    assert 0 < sum(targets[own] == 2 * sizes[own] for own in sizes) < len(sizes)
+    taken = Counter(n for block in plain_blocks(rows, targets, 1024) for n, _ in block)
+    expected = [
+        (n, len(words_of(text)), sizes[source], float(targets[source]), taken[n], source)
+        for n, text, source in rows
+    ]
+    assert_rows(queries.source_mix(spark, str(folder)), expected)
+
+    documents = queries.read_table(spark, str(folder), "documents")
+    weights = repeating_weights(documents, (5, 2, 1))
+    blocks = plan_mixture(documents, weights, block_tokens=100, shard_blocks=64).blocks(documents)
+    found = [words_of(row.text) for row in blocks.orderBy("shard", "slot").collect()]
+    assert found == [[word for _, word in block] for block in plain_blocks(rows, targets, 100)]
+
+
 def test_permutations_are_one_to_one_and_depend_on_their_key(spark):
     rows = spark.range(1, 70).selectExpr("id AS size", "explode(sequence(0L, id - 1)) AS index")
     images = [permuted(F.col("index"), F.col("size"), F.lit(key)) for key in (1, 2)]
@@ -60,7 +140,7 @@ def test_blocks_meet_the_targets_without_repeating_early(spark):
     assert_rows(mixture.usage().where("taken > 0").select("doc_id", "taken"), taken.items())
 
 
-def test_odd_rows_are_mixed_natively_and_alike_on_any_partitioning(spark, settings, capsys):
+def test_odd_rows_are_mixed_natively_and_alike_on_any_partitioning(spark, settings):
     rows = [(*row, [None, "a"][row[0] == 9005]) for row in odd_documents()] + [(1, "", "empty")]
     documents = frame(spark, rows, DOCUMENTS)
     weights = repeating_weights(documents, (1,))
@@ -72,8 +152,8 @@ def test_odd_rows_are_mixed_natively_and_alike_on_any_partitioning(spark, settin
     assert sum(row.taken for row in usage) == pytest.approx(1.5 * sum(n for _, n in sizes), abs=1)
     blocks = mixture.blocks(documents)
     assert sum(len(words_of(row.text)) for row in blocks.collect()) == sum(r.taken for r in usage)
-    blocks.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(capsys.readouterr().out.split())
+    assert not runs_python(blocks) and not runs_python(mixture.usage())
+    assert runs_python(blocks.mapInArrow(lambda batches: batches, blocks.schema))
 
     settings({"spark.sql.shuffle.partitions": 3})
     assert_rows(plan_mixture(documents.repartition(5), weights).blocks(documents), blocks.collect())

@@ -1,12 +1,14 @@
 """The insults here are nonsense words that are made up for the tests."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from stayweave.llm import queries
-from stayweave.llm.kneser_ney import Sample, Scorer
+from stayweave.llm.kneser_ney import DISCOUNT, Sample, Scorer
 from stayweave.llm.toxicity import drop_toxic, train_toxicity
 from stayweave.llm.words import mix
 from tests.comparing import assert_rows
@@ -22,6 +24,47 @@ def text_of(seed, toxic, words=80, endings=("ish", "er", "ling")):
     return " ".join(text)
 
 
+class PlainModels:
+    """The same two models, with dictionaries. Every result has an entry per class."""
+
+    def __init__(self, texts, labels, order, min_evidence):
+        self.order, self.min_evidence = order, min_evidence
+        self.after = defaultdict(lambda: defaultdict(lambda: np.zeros(2)))
+        for text, label in zip(texts, labels):
+            grams = Counter(gram[cut:] for gram in self.grams(text) for cut in range(order))
+            for gram, repeats in grams.items():
+                self.after[gram[:-1]][gram][label] += math.sqrt(repeats)
+        self.extensions = Counter(gram[1:] for own in self.after.values() for gram in own)
+
+    def grams(self, text):
+        padded = (None,) * (self.order - 1) + tuple(text)
+        return [padded[at : at + self.order] for at in range(len(text))]
+
+    def shared(self, gram):
+        is_longest = len(gram) == self.order
+        return self.after[gram[:-1]][gram].sum() if is_longest else self.extensions[gram]
+
+    def lift(self, gram):
+        if not gram:
+            return np.ones(2)
+        own, exposure = self.after[gram[:-1]][gram], sum(self.after[gram[:-1]].values())
+        inherited = self.lift(gram[1:])
+        expected = own.sum() * exposure * inherited / (exposure @ inherited)
+        evidence = 2 * sum(n * math.log(n / usual) for n, usual in zip(own, expected) if n)
+        evenly = own.sum() * exposure / exposure.sum()
+        return (own + 0.5) / (evenly + 0.5) if evidence >= self.min_evidence else inherited
+
+    def chance(self, gram):
+        if not gram:
+            return np.ones(2) / (len(self.after[()]) + 1)
+        seen, shorter = self.after[gram[:-1]], self.chance(gram[1:])
+        kept = {other: max(self.shared(other) - DISCOUNT, 0) for other in seen}
+        share = sum(kept.values()) / sum(map(self.shared, seen)) if seen else 0
+        masses = {other: kept[other] * self.lift(other) for other in seen}
+        own = masses[gram] / sum(masses.values()) if gram in seen else 0
+        return share * own + (1 - share) * shorter
+
+
 def scores_of(spark, model, texts):
     rows = frame(spark, list(enumerate(texts))).select("doc_id", model.score("text")).collect()
     return [score for _, score in sorted(rows)]
@@ -49,6 +92,20 @@ def test_each_class_has_a_proper_distribution_after_any_context(order):
         assert chances[6, 1] > 10 * chances[6, 0]
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("min_evidence", [2, 15])
+def test_probabilities_equal_those_of_plain_models(order, min_evidence):
+    rng, labels = np.random.default_rng(1), np.arange(80) % 2
+    texts = [rng.integers(1, 6 + 3 * label, rng.integers(30)) for label in labels]
+    sample = Sample(mix(np.concatenate(texts)), np.array(list(map(len, texts))), labels, order)
+    scorer = Scorer(sample.fit(np.arange(80) < 60, min_evidence))
+    plain = PlainModels(texts[:60], labels, order, min_evidence)
+    scored = rng.integers(1, 11, (20, 12))
+    expected = [plain.chance(gram) for text in scored for gram in plain.grams(text)]
+    found = scorer.log_probabilities(mix(scored.ravel()), np.full(20, 12))
+    assert np.exp(found) == pytest.approx(np.array(expected), rel=1e-4)
+
+
 def test_new_forms_of_a_stem_are_caught_at_any_length(spark, model):
     cases = [(seed, words) for seed in range(1000, 1010) for words in (40, 400, 20_000)]
     toxic = [text_of(seed, True, words, endings=("ward", "y")).upper() for seed, words in cases]
