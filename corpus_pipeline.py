@@ -21,7 +21,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of `sf_dir`.
 
     Each result is written as Parquet under `spark.checkpoint.dir` and read again, so a lost
-    executor costs only tasks of the current stage.
+    executor costs only tasks of the current stage. Every stage judges the texts as its predecessor
+    left them, so the lines that line deduplication cut no longer count towards a near copy.
+
+    Null and empty texts pass the filters and add nothing to the blocks, long ones are processed
+    whole, and of repeated rows with an id one stays. Other columns are carried until the mixing,
+    and no documents give no blocks.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

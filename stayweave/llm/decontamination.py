@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.llm.exchange import broadcast_if_few, limit_batches, lists, store
-from stayweave.llm.words import NO_PUNCTUATION, Words, row_key, text_blocks, utf8
+from stayweave.llm.words import NO_PUNCTUATION, Words, row_key, split_words, text_blocks, utf8
 from stayweave.operators.joins import lookup
 
 # The size of the broadcast filter, one byte per slot. A fuller filter only costs time.
@@ -94,6 +94,16 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, **options: float)
     return rows.join(broadcast_if_few(leaks), "row_key", "anti").select("row.*")
 
 
+def with_long_lines(items: DataFrame, min_words: int = 13) -> DataFrame:
+    """The `items`, and under the same id each of their lines that has `min_words` words.
+
+    Such a line, often the question without its answer, is a leak by itself. It may also be all that
+    line deduplication has left of an item.
+    """
+    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return items.select(*lines.columns).union(lines.where(F.size(split_words("text")) >= min_words))
+
+
 def _sketched_items(items: DataFrame, width: int, threshold: float) -> DataFrame:
     """Each item's number of `words`, its sorted `shingles`, its size `partition` and its sketch."""
 

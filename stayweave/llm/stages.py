@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayweave.llm.decontamination import drop_contaminated
+from stayweave.llm.decontamination import drop_contaminated, with_long_lines
 from stayweave.llm.jaccard_join import drop_near_duplicates
 from stayweave.llm.line_dedup import remove_shared_blocks
 from stayweave.llm.mixing import plan_mixture, repeating_weights
@@ -30,7 +30,8 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Delete the blocks of lines that earlier documents have, and bring `n_chars` up to date.
 
     A document that loses its last word goes. Rows that lose nothing stay as they are, including
-    those with a null id, a null or empty text, or the id of another row.
+    those with a null id, a null or empty text, or the id of another row. Long texts are aligned
+    whole, as one hash per line.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_shared_blocks(docs.select("doc_id", "text", others), drop_emptied=True)
@@ -46,6 +47,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of each group with a 5-word Jaccard similarity of 0.75.
 
     Rows with a null id or without words belong to no group, and stay. Of repeated rows one stays.
+    Long texts are compared whole, and a similarity of exactly 0.75 links.
     """
     return drop_near_duplicates(docs, threshold=0.75, width=5)
 
@@ -53,15 +55,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def filter_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold three quarters of the 5-word shingles of a benchmark item.
 
-    Each row is judged by its whole text alone, and a null or empty one stays.
+    A shorter item must occur whole. As shared lines have been cut by now, each long line of an item
+    counts as an item too. A row is judged by its whole text alone, and a null or empty one stays.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), threshold=0.75, width=5)
+    items = with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, items, threshold=0.75, width=5)
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack 150% of the words into shuffled blocks, by source weight, in at most two epochs.
 
     A null source is one source, null and empty texts add nothing, and repeated rows count twice.
+    A long text runs on over as many blocks as it needs.
     """
     weights = repeating_weights(docs, SOURCE_WEIGHTS)
     return plan_mixture(docs, weights, budget=1.5, max_epochs=2).blocks(docs)

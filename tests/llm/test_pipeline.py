@@ -10,6 +10,8 @@ from tests.llm.test_toxicity import text_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, LINE, OWN = prose(-1, 30), prose(-2, 30), prose(-3, 30)
+QUESTION, CHOICES, ANSWER = prose(-5, 14), prose(-6, 40), prose(-7, 3)
+LONG_ITEM = f"{QUESTION}\n{CHOICES}\n{ANSWER}"
 CLEAN = [(seed, text_of(seed, False)) for seed in range(150)]
 TOXIC = [(seed, text_of(seed, True)) for seed in range(200, 240)]
 PLANTED = [
@@ -18,6 +20,8 @@ PLANTED = [
     (302, CLEAN[0][1]),
     (303, f"{CLEAN[1][1]} and more"),
     (304, f"{prose(-4, 300)} {ITEM}"),
+    (305, f"{prose(-8, 90)} {LONG_ITEM} {prose(-9, 90)}"),
+    (306, f"{prose(-10, 90)} {LONG_ITEM} {prose(-11, 90)}"),
 ]
 
 
@@ -32,7 +36,7 @@ def folder(spark, tmp_path_factory):
     for name, rows, schema in [
         ("documents", with_details(CLEAN + TOXIC + PLANTED), DOCUMENTS),
         ("labels", labels, "doc_id long, toxic int"),
-        ("benchmark", [(1, ITEM), (2, None)], "item_id long, text string"),
+        ("benchmark", [(1, ITEM), (2, None), (3, LONG_ITEM)], "item_id long, text string"),
     ]:
         spark.createDataFrame(rows, schema).write.parquet(f"{path}/{name}.parquet")
     return str(path)
@@ -42,7 +46,8 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, folder):
     expected = CLEAN + TOXIC + PLANTED + odd_documents()
     docs = frame(spark, with_details(expected), DOCUMENTS)
     columns = docs.columns
-    changes = [dict.fromkeys(dict(TOXIC)), {301: OWN, 302: None}, {303: None}, {304: None}]
+    cut = {301: OWN, 302: None, 306: dict(PLANTED)[306].replace(f"{CHOICES}\n", "")}
+    changes = [dict.fromkeys(dict(TOXIC)), cut, {303: None}, dict.fromkeys([304, 305, 306])]
     for (name, stage), changed in zip(corpus_pipeline.STAGES, changes):
         docs = store(stage(spark, docs, folder))
         if name == "jaccard_join":
