@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from stayweave.llm.words import chain, pair_keys
+from stayweave.llm.words import chain, mix, pair_keys
 
 DISCOUNT = 0.9
 ROOT = 0
@@ -38,14 +38,17 @@ class ByPair:
 class Top:
     """What every task knows: the frequent tokens, the frequent contexts and the largest counts.
 
-    The frequent `words` are numbered from 1, and any other token is its hash. Of a node, `newest`
-    is the last token, and `state` the longest retained context among itself and its ancestors.
+    The frequent `words` are numbered from 1, and any other token is its hash. By that number,
+    `word_counts` and `word_nodes` give a word's count and its node as a context. Their two ends
+    stand for all other tokens. Of a node, `newest` is the last token, and `state` the longest
+    retained context among itself and its ancestors.
     """
 
     shards: int
     max_depth: int
     words: pd.Index
     word_counts: np.ndarray
+    word_nodes: np.ndarray
     keys: pd.Index
     parent: np.ndarray
     depth: np.ndarray
@@ -73,9 +76,13 @@ class Top:
 
     def locate(self, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's deepest node, and the key of its branch below that, or 0 if it has none."""
-        nodes, branches, keys = np.zeros((3, history.shape[1]), np.int64)
-        at = np.arange(len(nodes))
-        for words in history:
+        # Nearly all tokens stop at the first step, for which a table beats hashing.
+        nodes, branches = self.word_nodes.take(history[0], mode="clip"), mix(history[0])
+        unsure = np.flatnonzero(nodes < 0)
+        nodes[unsure] = np.maximum(self.keys.get_indexer(branches[unsure]), ROOT)
+        at = np.flatnonzero(nodes != ROOT)
+        keys, branches[at] = branches[at], 0
+        for words in history[1:]:
             words = words[at]
             keys = np.where(words == NO_WORD, 0, chain(keys, words))
             found = self.keys.get_indexer(keys)
@@ -135,14 +142,15 @@ class Branches:
         contexts, followers, size = [], [], 0
         for _ in history:
             numbers, examples = number(keys)
-            often = np.flatnonzero(np.bincount(numbers)[numbers] >= min_count)
+            often = np.flatnonzero((np.bincount(numbers) >= min_count)[numbers])
             following, owners, counts = tally(tokens[at[often]], numbers[often])
             kept = np.zeros(len(examples), bool)
             kept[owners[counts >= min_repeats]] = True
             renumbered, chosen = size + np.cumsum(kept), examples[kept]
             described = keys[chosen], parents[at[chosen]], depths[chosen], nodes[at[chosen]]
             contexts.append(np.stack([*described, np.zeros_like(chosen)]))
-            followers.append(np.stack([following, renumbered[owners], counts])[:, kept[owners]])
+            own = np.flatnonzero(kept[owners])
+            followers.append(np.stack([following[own], renumbered[owners[own]], counts[own]]))
             going, size = np.flatnonzero(kept[numbers]), size + len(chosen)
             parents[at[going]] = renumbered[numbers[going]]
             at, keys, depths = _extended(history, at[going], keys[going], depths[going])
@@ -154,7 +162,7 @@ class Branches:
         Left out, a token that a branch has seen once owes all its probability to the top, and that
         factor cancels in the divergence.
         """
-        tokens, owners, _ = self.followers[:, self.followers[2] > 1]
+        tokens, owners, _ = self.followers.compress(self.followers[2] > 1, axis=1)
         return tally(tokens, self.node[owners])[:2]
 
     def tested(self, in_top: ByPair, min_divergence: float) -> Branches:
@@ -170,7 +178,7 @@ class Branches:
         renumbered = np.cumsum(needed)
         contexts = np.stack([self.key, renumbered[self.parent], self.depth, self.node, retained])
         followers = np.stack([tokens, renumbered[owners], counts])
-        return Branches(contexts[:, needed], followers[:, needed[owners]])
+        return Branches(contexts[:, needed], followers.compress(needed[owners], axis=1))
 
     def states(self, top: Top, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's longest retained context here, and the node at which the top takes over."""
@@ -213,7 +221,7 @@ def divergences(
 
 def number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's number among the distinct ones, and a position at which each number occurs."""
-    numbers, distinct = pd.factorize(keys)
+    numbers, distinct = pd.factorize(keys, size_hint=len(keys) // 3 + 1)
     examples = np.empty(len(distinct), np.int64)
     examples[numbers] = np.arange(len(keys))
     return numbers, examples

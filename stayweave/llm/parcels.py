@@ -25,9 +25,13 @@ _MASKS_PER_LOT = 400_000
 
 
 def send(
-    kind: int, shards: np.ndarray | int, *columns: np.ndarray, keyed: bool = False
+    kind: int,
+    shards: np.ndarray | int,
+    *columns: np.ndarray,
+    where: np.ndarray | None = None,
+    keyed: bool = False,
 ) -> pa.RecordBatch:
-    """Pack each entry of the `columns` for its shard. Floats travel as their bits.
+    """Pack the entries of the `columns`, or those `where` marks, for their shards, floats as bits.
 
     If the entries are `keyed`, their first column has runs of equal values, and only its changes
     travel. The receiver has to say the same.
@@ -35,6 +39,7 @@ def send(
     bits = (own.view(np.int64) if own.dtype == float else own for own in columns)
     shards = np.broadcast_to(shards, len(columns[0]))
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    order = order if where is None else order[where[order]]
     table, shards = np.stack(list(bits), axis=1, dtype=np.int64).take(order, 0), shards[order]
     firsts = run_starts(shards)
     if keyed:

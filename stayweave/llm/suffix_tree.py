@@ -20,6 +20,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,7 +43,7 @@ from stayweave.llm.contexts import (
 )
 from stayweave.llm.exchange import estimate_words, limit_batches, shard_count, store
 from stayweave.llm.parcels import LAYOUT, receive, receive_in_lots, send
-from stayweave.llm.words import LOWER_CASE, Words, chain, places_in_runs, row_key, text_blocks, utf8
+from stayweave.llm.words import LOWER_CASE, Words, chain, mix, row_key, text_blocks, utf8
 from stayweave.operators.joins import lookup
 from stayweave.workspace import discard
 
@@ -236,8 +237,12 @@ def _coded(words: pd.Index, hashes: np.ndarray) -> np.ndarray:
 
 def _history(tokens: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
     """The end of one text also marks the start of the next."""
-    places = places_in_runs(sizes)
-    return np.stack([np.where(places >= n, np.roll(tokens, n + 1), NO_WORD) for n in range(depth)])
+    history, starts = np.empty((depth, len(tokens)), np.int64), np.cumsum(sizes) - sizes
+    history[0] = np.roll(tokens, 1)
+    for newer, older in pairwise(history):
+        older[1:] = newer[:-1]
+        older[starts] = NO_WORD
+    return history
 
 
 def _report_in_blocks(shards: int, max_depth: int, share: float, batches: _Batches) -> _Batches:
@@ -294,7 +299,8 @@ def _find_top(texts: DataFrame, shards: int, max_depth: int, share: float, most_
         keys[here] = chain(keys[parents[here]], oldest[here])
         newest[here] = newest[parents[here]] if depth > 1 else oldest[here]
     tree = pd.Index(keys), parents, depths, newest, total, types
-    return Top(shards, max_depth, words, counts, *tree)
+    word_nodes = np.maximum(tree[0].get_indexer(mix(np.arange(len(words)) + 1)), ROOT)
+    return Top(shards, max_depth, words, counts, np.pad(word_nodes, 1, constant_values=-1), *tree)
 
 
 def _largest(rows: DataFrame, most: int) -> pa.Table:
@@ -332,8 +338,7 @@ def _count_in_block(top: Top, block: pa.RecordBatch) -> _Batches:
     unknown = np.flatnonzero(~top.is_word_count(tokens, nodes))
     counted = tally(tokens[unknown], nodes[unknown])
     yield send(_COUNTS, top.home(*counted[:2]), *counted)
-    below = np.flatnonzero(branches != 0)
-    yield send(_OCCURRENCES, branches[below] % top.shards, tokens[below], *history.take(below, 1))
+    yield send(_OCCURRENCES, branches % top.shards, tokens, *history, where=branches != 0)
 
 
 def _count_in_shard(min_count: int, min_repeats: int, top: Top, parcels: pa.Table) -> _Batches:
@@ -426,11 +431,12 @@ class _Sums:
         yield self.send(_SUMS, (self.row_keys >> 32) % top.shards, everyone, *self.figures)
 
     def send(
-        self, kind: int, shards: np.ndarray, owners: np.ndarray, *columns: np.ndarray
+        self, kind: int, shards: np.ndarray, owners: np.ndarray, *columns: np.ndarray, **options
     ) -> pa.RecordBatch:
         """Pack entries, each with the key of its row, for that row's lane of their shard."""
         lanes = (self.row_keys % self._lanes)[owners]
-        return send(kind, shards * self._lanes + lanes, self.row_keys[owners], *columns, keyed=True)
+        keyed = self.row_keys[owners], *columns
+        return send(kind, shards * self._lanes + lanes, *keyed, keyed=True, **options)
 
 
 def _score_in_block(lanes: int, top: Top, block: pa.RecordBatch) -> _Batches:
@@ -443,9 +449,8 @@ def _score_in_block(lanes: int, top: Top, block: pa.RecordBatch) -> _Batches:
 
     history = _history(tokens, sizes, top.max_depth)
     nodes, branches = top.locate(history)
-    below, rest = np.flatnonzero(branches != 0), np.flatnonzero(branches == 0)
-    occurrences = owners[below], tokens[below], *history.take(below, 1)
-    yield sums.send(_FOR_BRANCHES, branches[below] % top.shards, *occurrences)
+    below, rest = branches != 0, np.flatnonzero(branches == 0)
+    yield sums.send(_FOR_BRANCHES, branches % top.shards, owners, tokens, *history, where=below)
     states = top.state[nodes[rest]]
     yield from sums.finish_or_pass_on(owners[rest], tokens[rest], states, np.zeros(len(rest)))
 
