@@ -16,12 +16,13 @@ from stayweave.operators.partitioning import Transform
 from stayweave.sources.stored import Journal, KeyedTable
 from stayweave.workspace import short_lived_tables
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A batch then saves only what it has changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then opens one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -50,9 +51,9 @@ def keep_state_on_disk(spark: SparkSession) -> None:
 
     A stream that resumes keeps the store that its checkpoint names.
     """
-    for name, value in _STATE_ON_DISK.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    if spark.conf.get(_STATE_STORE, None) is None:
+        for name, value in _STATE_ON_DISK.items():
+            spark.conf.set(name, spark.conf.get(name, value))
 
 
 def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
