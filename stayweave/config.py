@@ -23,13 +23,15 @@ class Files:
 class Topic:
     """A Kafka topic. `options` go to Spark's Kafka reader unchanged.
 
-    `format` may name another connector that has the same options and columns.
+    `format` may name another connector that has the same options and columns. `archive` is the
+    folder in which the topic's archiving job keeps its records after the broker has deleted them.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     format: str = "kafka"
+    archive: str | None = None
 
 
 @dataclass(frozen=True)

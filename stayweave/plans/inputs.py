@@ -12,7 +12,7 @@ from stayweave.operators.hotels import current_hotels, hotel_listings
 from stayweave.operators.messages import decode_weather
 from stayweave.sources import folders
 from stayweave.sources.files import read_files, read_weather, stream_files
-from stayweave.sources.topics import read_topic, stream_topic
+from stayweave.sources.topics import snapshot_topic, stream_topic
 from stayweave.workspace import scratch_path
 
 # A full configuration, or a folder that holds every input as a Parquet table.
@@ -22,12 +22,16 @@ _NOTICES = "notice_id long, hotel_id long, kind string, first_day date, last_day
 
 
 class Inputs:
-    """Opens the inputs that a `Source` names, and tells where outputs go."""
+    """Opens the inputs that a `Source` names, and tells where outputs go.
+
+    A topic is read when it is first asked for, and gives those same records from then on.
+    """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.config = source if isinstance(source, Config) else Config.for_folder(str(source))
         self.band = IdleBand(*self.config.idle_band or ())
+        self._snapshots: dict[str, DataFrame] = {}
 
     def raw_bookings(self) -> DataFrame:
         return read_files(self.spark, self.config.required("bookings"))
@@ -47,7 +51,7 @@ class Inputs:
         return read_files(self.spark, files)
 
     def hotel_records(self) -> DataFrame:
-        return read_topic(self.spark, self.config.required("hotel_topic"))
+        return self._records("hotel_topic")
 
     def listings(self) -> DataFrame:
         """Every hotel message with an integer id, repeats included."""
@@ -61,7 +65,7 @@ class Inputs:
         return read_weather(self.spark, *self.config.required("weather"))
 
     def weather_records(self) -> DataFrame:
-        return read_topic(self.spark, self.config.required("weather_topic"))
+        return self._records("weather_topic")
 
     def weather_messages(self) -> DataFrame:
         return decode_weather(self.weather_records())
@@ -91,3 +95,8 @@ class Inputs:
         if not self.config.trial:
             raise ValueError(f"this job needs the setting 'output_root', or '{name}' in 'outputs'")
         return scratch_path(self.spark, name)
+
+    def _records(self, topic: str) -> DataFrame:
+        if topic not in self._snapshots:
+            self._snapshots[topic] = snapshot_topic(self.spark, self.config.required(topic))
+        return self._snapshots[topic]

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayweave.config import Topic
 from stayweave.operators.joins import lookup
 from stayweave.operators.messages import decode_weather
 from stayweave.operators.temperatures import keep_warm
 from stayweave.plans.inputs import Inputs, Source
 from stayweave.sources.sinks import read_by_year
 from stayweave.sources.stored import DailyLog, Journal, KeyedTable
+from stayweave.sources.topics import read_archive, stream_topic
 from stayweave.streaming import bookings, runner, sessions, topics
 from stayweave.workspace import materialize
 
@@ -126,6 +128,33 @@ def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
     return _fill(table, runner.append_rows(matches, table), inputs)
 
 
+def archive_hotel_topic(spark: SparkSession, source: Source) -> DataFrame:
+    """Copy each new record of the hotel topic to its archive, before the broker deletes it.
+
+    A hotel whose only message has expired would otherwise lose all its bookings in both core jobs.
+    The folder is the topic's `archive`, or else the output `hotel_topic_archive`.
+    """
+    return _archive(Inputs(spark, source), "hotel_topic")
+
+
+def archive_weather_topic(spark: SparkSession, source: Source) -> DataFrame:
+    """Copy each new record of the weather topic to its archive, before the broker deletes it.
+
+    A cell's mean temperature would otherwise cover only the season that the topic retains. The
+    folder is the topic's `archive`, or else the output `weather_topic_archive`.
+    """
+    return _archive(Inputs(spark, source), "weather_topic")
+
+
+def _archive(inputs: Inputs, name: str) -> DataFrame:
+    topic = inputs.config.required(name)
+    named = topic.archive if isinstance(topic, Topic) else None
+    folder = named or inputs.output(f"{name}_archive")
+    writer = topics.archive_records(stream_topic(inputs.spark, topic), folder)
+    runner.run(writer, folder, inputs.config.trigger_interval)
+    return read_archive(inputs.spark, folder)
+
+
 def _fill(table: KeyedTable | Journal, writer: DataStreamWriter, inputs: Inputs) -> DataFrame:
     runner.run(writer, table.path, inputs.config.trigger_interval)
     return table.read()

@@ -12,6 +12,7 @@ from stayweave.plans.common_sql import (
     stay_type_of,
     utc,
 )
+from stayweave.plans.ingestion_sql import HOTEL_TOPIC_RECORDS, WEATHER_TOPIC_RECORDS
 from stayweave.plans.statistics_sql import COUNTS, FILE_MEANS, REPORT
 
 STREAM_HOTEL_DIRECTORY = f"""
@@ -72,3 +73,9 @@ SELECT id, hotel_id, srch_ci, m.msg_partition, m.msg_offset, avg_tmpr_c
 FROM repaired JOIN hotels h USING (hotel_id)
 JOIN (SELECT *, {date_of("wthr_date")} AS date FROM messages WHERE isfinite(avg_tmpr_c)) m
     ON m.geohash = h.Geohash AND date = srch_ci"""
+
+_MONTH = "strftime(msg_time, '%Y-%m') AS msg_month"
+
+ARCHIVE_HOTEL_TOPIC = f"SELECT *, {_MONTH} FROM ({HOTEL_TOPIC_RECORDS})"
+
+ARCHIVE_WEATHER_TOPIC = f"SELECT *, {_MONTH} FROM ({WEATHER_TOPIC_RECORDS})"

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.config import Files, Topic
+from stayweave.operators.joins import lookup
+from stayweave.sources import folders
 from stayweave.sources.files import read_files, stream_files
+from stayweave.workspace import materialize
+
+ARCHIVE_MONTH = "msg_month"
+_ARCHIVE = (
+    "msg_offset long, msg_partition long, topic string, msg_time timestamp, msg_key binary, "
+    f"value binary, {ARCHIVE_MONTH} string"
+)
 
 # Our name for each column of Spark's Kafka source.
 _RECORD_NAMES = {
@@ -27,13 +36,34 @@ _RECORDS_PER_BATCH = 500_000_000
 def read_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
     """Read every retained record once, from the earliest to the latest.
 
-    Each action asks the broker anew for the latest. Store the result to use it more than once.
+    Each action asks the broker anew for the latest; `snapshot_topic` asks only once.
     """
     if isinstance(topic, Files):
         return as_records(read_files(spark, topic))
     return as_records(spark.read.format(topic.format).options(**kafka_options(topic)).load())
 
 
+def snapshot_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
+    """Every record that the broker or the topic's archive holds now, each once.
+
+    The result stays the same whatever is published or deleted later, so all steps of a job see the
+    same records, and so does a task that is repeated. Only records that the archive lacks are
+    copied for that.
+    """
+    retained = read_topic(spark, topic)
+    if isinstance(topic, Files):
+        return retained
+    if not topic.archive or not folders.exists(spark, topic.archive):
+        return materialize(retained)
+    archived = as_records(read_archive(spark, topic.archive))
+    return archived.unionByName(materialize(_beyond(retained, archived)))
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the batches that an archiving job has completed, with their `msg_month`."""
+    return spark.read.schema(_ARCHIVE).parquet(folder)
+
+
 def stream_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
     """Read the retained records, then new ones as they are published, in bounded batches."""
     if isinstance(topic, Files):
@@ -60,3 +90,20 @@ def as_records(rows: DataFrame) -> DataFrame:
         .select(*_RECORD_NAMES.values())
         .withColumn("msg_partition", F.col("msg_partition").cast("long"))
     )
+
+
+def _beyond(retained: DataFrame, archived: DataFrame) -> DataFrame:
+    """The `retained` records that come after the archived ones of their partition.
+
+    An archive grows in the order of offsets, so its ends tell what it has. The times catch a topic
+    that was created anew, whose offsets start over.
+    """
+    partition = ["topic", "msg_partition"]
+    ends = archived.groupBy(*partition).agg(
+        F.max("msg_offset").alias("last_offset"), F.max("msg_time").alias("last_time")
+    )
+    return (
+        lookup(retained, materialize(ends), partition, "left")
+        .where("last_offset IS NULL OR msg_offset > last_offset OR msg_time > last_time")
+        .select(*retained.columns)
+    )

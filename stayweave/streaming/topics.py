@@ -4,12 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from stayweave.functions.dates import parse_date
+from stayweave.functions.dates import parse_date, utc_date
 from stayweave.operators.hotels import hotel_listings, latest_listing
 from stayweave.operators.messages import HOTEL_FIELDS, decode_weather
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import mean_temperatures
+from stayweave.sources.topics import ARCHIVE_MONTH
+
+
+def archive_records(records: DataFrame, folder: str) -> DataStreamWriter:
+    """Append each record once to `folder`, undecoded and unshuffled, by its month in UTC.
+
+    Spark logs the files of each complete batch, and readers ignore what a stopped one has left.
+    """
+    filed = records.withColumn(ARCHIVE_MONTH, F.date_format(utc_date(F.col("msg_time")), "yyyy-MM"))
+    return filed.writeStream.format("parquet").partitionBy(ARCHIVE_MONTH).option("path", folder)
 
 
 def hotel_directory(records: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Jobs that read their topics through a connector, for which a stand-in is registered."""
 
+import shutil
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayweave import Config, Files, Topic
 from stayweave.plans.catalog import PLANS, sql_for
+from stayweave.plans.inputs import Inputs
+from stayweave.plans.streams import archive_hotel_topic
 from stayweave.sources.topics import kafka_options, read_topic
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import records, untidy_tables, write_table, write_tables
@@ -80,3 +83,70 @@ def test_a_stream_resumes_at_its_offsets(spark, tmp_path):
     later = tmp_path / "data" / "hotel_messages.parquet" / "later.parquet"
     write_table(later, "hotel_messages", messages[60:])
     assert_matches_sql(plan(spark, config), folder, sql_for(plan))
+
+
+class TestTopicThatChanges:
+    """The broker's log is one file, which each test rewrites to publish or to expire records."""
+
+    HISTORY = records({"Id": str(number)} for number in range(40))
+
+    @pytest.fixture
+    def retain(self, tmp_path):
+        log = tmp_path / "broker" / "hotel_messages.parquet" / "0.parquet"
+        return lambda messages: write_table(log, "hotel_messages", messages)
+
+    @pytest.fixture
+    def config(self, tmp_path, untidy_folder):
+        broker, archive = str(tmp_path / "broker"), str(tmp_path / "archive")
+        topic = Topic(broker, "hotel_messages", format=FORMAT, archive=archive)
+        return replace(Config.for_folder(untidy_folder), hotel_topic=topic)
+
+    def assert_records(self, found, messages):
+        columns = ["msg_partition", "msg_offset", "value"]
+        assert_rows(found.select(columns), [[own[name] for name in columns] for own in messages])
+
+    def test_all_steps_of_a_job_see_the_same_records(self, spark, config, retain):
+        retain(self.HISTORY[:20])
+        inputs = Inputs(spark, config)
+        first = inputs.hotel_records()
+        retain(self.HISTORY[10:])
+        for seen in (first, inputs.hotel_records()):
+            self.assert_records(seen, self.HISTORY[:20])
+        self.assert_records(Inputs(spark, config).hotel_records(), self.HISTORY[10:])
+
+    def test_jobs_get_expired_and_unarchived_records_once(self, spark, config, retain):
+        for start, end in [(0, 15), (10, 25), (10, 25)]:
+            retain(self.HISTORY[start:end])
+            self.assert_records(archive_hotel_topic(spark, config), self.HISTORY[:end])
+        backdated = self.HISTORY[0] | {"msg_offset": 99}
+        in_new_partition = self.HISTORY[0] | {"msg_partition": 7}
+        retain([*self.HISTORY[20:], backdated, in_new_partition])
+        found = Inputs(spark, config).hotel_records()
+        self.assert_records(found, [*self.HISTORY, backdated, in_new_partition])
+
+    def test_a_topic_that_was_created_anew_adds_to_its_archive(self, spark, config, retain):
+        retain(self.HISTORY)
+        archive_hotel_topic(spark, config)
+        anew = self.HISTORY[0] | {"msg_time": self.HISTORY[-1]["msg_time"] + timedelta(days=1)}
+        retain([anew])
+        self.assert_records(Inputs(spark, config).hotel_records(), [*self.HISTORY, anew])
+
+    def test_a_stopped_batch_is_neither_read_nor_doubled(self, spark, config, retain, tmp_path):
+        retain(self.HISTORY[:20])
+        archive_hotel_topic(spark, config)
+        written = next(tmp_path.glob("archive/msg_month=*/*.parquet"))
+        shutil.copy(written, written.with_name("part-of-a-stopped-batch.parquet"))
+        for commit in tmp_path.glob("archive/_checkpoint/commits/*"):
+            commit.unlink()
+        retain(self.HISTORY)
+        self.assert_records(Inputs(spark, config).hotel_records(), self.HISTORY)
+        archive_hotel_topic(spark, config)
+        self.assert_records(archive_hotel_topic(spark, config), self.HISTORY)
+
+    def test_expired_hotels_keep_their_bookings(self, spark, config, retain, untidy_folder):
+        messages = sorted(untidy_tables()["hotel_messages"], key=lambda own: own["msg_offset"])
+        retain(messages[:60])
+        archive_hotel_topic(spark, config)
+        retain(messages[40:])
+        plan = PLANS["clean_bookings"]
+        assert_matches_sql(plan(spark, config), untidy_folder, sql_for(plan))
