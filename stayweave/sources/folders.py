@@ -22,6 +22,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of one entry of `folder` that Spark's readers do not skip, if there is one."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return name
+    return None
+
+
 def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     """The number of files under `folder`, and their total size."""
     file_system, location = locate(spark, folder)

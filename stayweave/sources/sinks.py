@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
@@ -17,6 +18,8 @@ PREVIEW_ROWS = 20
 
 _MARKER = "_SUCCESS"
 _SPARK_WRITES_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 # A year is scattered if it has more than a few files, and they are tiny on average.
 _FEW_FILES = 16
@@ -111,27 +114,34 @@ def _finish_years(spark: SparkSession, path: str, schema: StructType) -> None:
     folders.write_text(spark, f"{path}/{_MARKER}", _inventory(spark, path))
 
 
-def _year_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+def _year_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return {
-        unquote(name.removeprefix("year=")): folders.files_and_bytes(spark, f"{path}/{name}")
+        unquote(name.removeprefix("year=")): f"{path}/{name}"
         for name in folders.list_names(spark, path)
         if name.startswith("year=")
     }
 
 
 def _inventory(spark: SparkSession, path: str) -> str:
-    """The text of the marker: each year with the number and the total size of its files."""
-    sizes = _year_sizes(spark, path).items()
-    return json.dumps({year: {"files": files, "bytes": size} for year, (files, size) in sizes})
+    """The text of the marker: each year's number of files, their total size, and their write.
+
+    Sizes alone would miss a swap that only changes values.
+    """
+    years = {}
+    for year, folder in _year_folders(spark, path).items():
+        files, size = folders.files_and_bytes(spark, folder)
+        write = _WRITE_ID.search(folders.any_data_file(spark, folder) or "")
+        years[year] = {"files": files, "bytes": size, "write": write and write.group()}
+    return json.dumps(years)
 
 
 def _gather_scattered_years(spark: SparkSession, path: str, schema: StructType) -> None:
     """Rewrite the years to which many tasks gave a few rows each, reading no other year."""
-    scattered = [
-        year
-        for year, (files, size) in _year_sizes(spark, path).items()
-        if files > _FEW_FILES and size < files * _TINY_FILE_BYTES
-    ]
+    scattered = []
+    for year, folder in _year_folders(spark, path).items():
+        files, size = folders.files_and_bytes(spark, folder)
+        if files > _FEW_FILES and size < files * _TINY_FILE_BYTES:
+            scattered.append(year)
     if scattered:
         rows = read_by_year(spark, path, schema).where(F.col("year").isin(scattered))
         _year_writer(rows.hint("rebalance", "year"), "dynamic").parquet(path)

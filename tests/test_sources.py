@@ -95,6 +95,19 @@ class TestStoppedYearWriters:
         replace_years(fewer, path, ["2024"])
         assert_rows(sinks.read_complete_years(spark, path), fewer.collect())
 
+    def test_a_swap_that_changes_no_size_is_noticed(self, spark, tmp_path, settings):
+        def booking(number, year):
+            return spark.range(number, number + 1, 1, 1).selectExpr("id", f"'{year}' AS year")
+
+        settings({"spark.sql.parquet.compression.codec": "uncompressed"})
+        path = str(tmp_path)
+        write_by_year(booking(1, 2023).union(booking(2, 2024)), path)
+        before = folders.files_and_bytes(spark, f"{path}/year=2023")
+        step = "stayweave.sources.sinks._empty_year"
+        self.stop_at(step, lambda: replace_years(booking(2, 2023), path, ["2024"]))
+        assert folders.files_and_bytes(spark, f"{path}/year=2023") == before
+        assert not sinks.is_complete(spark, path)
+
     def test_a_lost_file_is_noticed_and_no_rows_are_complete(self, spark, tmp_path, rows):
         path = str(tmp_path)
         write_by_year(rows, path)
