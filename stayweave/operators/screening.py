@@ -2,7 +2,8 @@
 
 Sites are never paired day by day. Their surroundings are worked out once, as groups that many sites
 share, and a group's readings of a day travel as counts per temperature. A site's own readings are
-then taken out of the sum of its groups.
+then taken out of the sum of its groups. A group with many different temperatures is not copied to
+the sites around it; their medians are narrowed down from its counts per range.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ from stayweave.functions.geo import is_usable_point
 from stayweave.functions.numbers import is_finite
 from stayweave.operators.joins import lookup
 from stayweave.operators.projection import with_columns_once
-from stayweave.operators.spatial import cover_surroundings
+from stayweave.operators.selection import medians_of_unions
+from stayweave.operators.spatial import cover_surroundings, lone_group
 from stayweave.workspace import materialize
 
 UNCHECKED, OUTLIER, PLAUSIBLE = "unchecked", "outlier", "plausible"
 
 _SITE_DAY = ["site", "wthr_date"]
+_GROUP_DAY = ["group", "wthr_date"]
+
+# The most temperatures of a group and day that are listed for a site. Either way is exact.
+_FEW_TEMPERATURES = 128
 
 
 def screen_by_neighbours(
@@ -57,14 +63,29 @@ def _neighbours(readings: DataFrame, sites: DataFrame, radius_km: float) -> Data
     own = materialize(lookup(counts, days, _SITE_DAY).withColumn("sites", is_lowest).drop("lowest"))
 
     around, members = map(materialize, cover_surroundings(sites, radius_km))
+    of_groups = materialize(_tally(lookup(own, members, "site"), _GROUP_DAY))
+    surroundings = lookup(days.select(*_SITE_DAY), around, "site")
+    sizes = of_groups.groupBy(*_GROUP_DAY).count()
+    varied = materialize(sizes.where(F.col("count") > _FEW_TEMPERATURES).drop("count"))
+    if varied.isEmpty():
+        return _by_listing(surroundings, of_groups, own)
+
+    beside_varied = lookup(surroundings, varied, _GROUP_DAY, "semi")
+    busy = materialize(beside_varied.select(*_SITE_DAY).distinct())
+    quiet, quiet_own = (lookup(rows, busy, _SITE_DAY, "anti") for rows in (surroundings, own))
+    return _by_listing(quiet, of_groups, quiet_own).union(_by_narrowing(busy, around, of_groups))
+
+
+def _tally(counts: DataFrame, keys: list[str]) -> DataFrame:
     sums = F.sum("count").alias("count"), F.sum("sites").alias("sites")
-    of_groups = lookup(own, members, "site").groupBy("group", "wthr_date", "avg_tmpr_c").agg(*sums)
-    near = lookup(lookup(days, around, "site"), of_groups, ["group", "wthr_date"])
+    return counts.groupBy(*keys, "avg_tmpr_c").agg(*sums)
+
+
+def _by_listing(surroundings: DataFrame, of_groups: DataFrame, own: DataFrame) -> DataFrame:
+    near = lookup(surroundings, of_groups, _GROUP_DAY).select(*own.columns)
+    without_own = own.withColumns({"count": -F.col("count"), "sites": -F.col("sites")})
     return (
-        near.select(*own.columns)
-        .union(own.withColumns({"count": -F.col("count"), "sites": -F.col("sites")}))
-        .groupBy(*_SITE_DAY, "avg_tmpr_c")
-        .agg(*sums)
+        _tally(near.union(without_own), _SITE_DAY)
         .repartition(*_SITE_DAY)
         .groupBy(*_SITE_DAY)
         .agg(
@@ -72,3 +93,14 @@ def _neighbours(readings: DataFrame, sites: DataFrame, radius_km: float) -> Data
             F.expr("percentile(avg_tmpr_c, 0.5, count)").alias("neighbour_c"),
         )
     )
+
+
+def _by_narrowing(days: DataFrame, around: DataFrame, of_groups: DataFrame) -> DataFrame:
+    near = lookup(days, around, "site").withColumn("sign", F.lit(1))
+    unions = materialize(near.union(days.select("*", lone_group(F.col("site")), F.lit(-1))))
+    reporting = of_groups.groupBy(*_GROUP_DAY).agg(F.sum("sites").alias("sites"))
+    counted = lookup(unions, reporting, _GROUP_DAY).groupBy(*_SITE_DAY)
+    others = counted.agg(F.expr("sum(sign * sites) AS neighbour_sites"))
+    tallies = of_groups.withColumnRenamed("avg_tmpr_c", "value")
+    medians = medians_of_unions(unions, tallies, _SITE_DAY, _GROUP_DAY)
+    return lookup(others, medians.withColumnRenamed("median", "neighbour_c"), _SITE_DAY, "left")

@@ -78,6 +78,7 @@ def cover_surroundings(
     frontier, around, members = _cubes_around(places, reach + _SLACK_KM, side), [], []
     point, box = _corners("{}", "{}"), _corners("low_{}", "high_{}")
     distance = great_circle_km(*map(F.col, ("lat", "lng", "lat_b", "lng_b")))
+    alone = lone_group(F.col("other"))
     for level in itertools.count(1):
         side /= 4
         cubes = _summarise_cubes(places, side, _group(level, F.min("site")), cuts=2)
@@ -92,13 +93,18 @@ def cover_surroundings(
         in_cubes = in_cubes.toDF("cube", "other", "lat_b", "lng_b")
         whole, on_rim = hits.where("inside"), hits.where("NOT inside")
         singles = lookup(on_rim.where("NOT crowded"), in_cubes, "cube").where(distance <= radius_km)
-        around += [whole.select("site", "group"), singles.select("site", _group(0, F.col("other")))]
+        around += [whole.select("site", "group"), singles.select("site", alone)]
         used = whole.select("cube", "group").distinct()
         members.append(lookup(in_cubes, used, "cube").select("other", "group"))
         frontier = on_rim.where("crowded").select(*place, F.col("cube").alias("parent"))
         if frontier.isEmpty():
             break
-    return _union(around), _union([places.select("site", _group(0, F.col("site"))), *members])
+    return _union(around), _union([places.select("site", lone_group(F.col("site"))), *members])
+
+
+def lone_group(site: Column) -> Column:
+    """The `group` of `cover_surroundings` that has only this site. Every site has one."""
+    return _group(0, site)
 
 
 def clusters_within(

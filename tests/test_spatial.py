@@ -7,7 +7,9 @@ from datetime import date
 
 import pytest
 
+from stayweave.operators import screening
 from stayweave.operators.screening import screen_by_neighbours
+from stayweave.operators.selection import medians_of_unions
 from stayweave.operators.spatial import clusters_within, cover_surroundings, nearest_within
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -100,3 +102,48 @@ def test_readings_are_judged_by_the_median_of_other_sites_across_the_date_line(s
     for (*site, _, own), around in zip(lonely, [(1, 1.0), (1, 50.0), (0, None)]):
         expected.append((*site, date(2024, 1, 2), own, *around, "unchecked"))
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("distinct", [1, 16, 17, 300])
+def test_medians_of_unions_equal_those_of_their_listed_values(spark, distinct):
+    rng = random.Random(distinct)
+    values = [rng.gauss(0, 9) for _ in range(distinct)]
+    groups = [values] + [rng.choices(values, k=rng.randint(1, 40)) for _ in range(9)]
+    chosen = [rng.sample(range(10), rng.randint(1, 4)) for _ in range(40)]
+    unions = [(key, group, 1) for key, own in enumerate(chosen) for group in own]
+    unions += [(key, own[0], -1) for key, own in enumerate(chosen)]
+    tallies = [(n, value, own.count(value)) for n, own in enumerate(groups) for value in set(own)]
+    found = medians_of_unions(
+        spark.createDataFrame(unions, "key int, group int, sign int"),
+        spark.createDataFrame([*tallies, (0, None, 5)], "group int, value double, count long"),
+        ["key"],
+        ["group"],
+    )
+    listed = [[value for group in own[1:] for value in groups[group]] for own in chosen]
+    assert_rows(found, [(key, statistics.median(own)) for key, own in enumerate(listed) if own])
+
+
+def test_unrounded_readings_of_a_crowd_or_a_busy_site_are_never_listed(spark, monkeypatch):
+    rng = random.Random(4)
+    crowd = [(48 + rng.gauss(0, 0.001), 2 + rng.gauss(0, 0.001)) for _ in range(600)]
+    busy, busy_and_alone = [(0.0, 0.0)] * 400, [(-30.0, 60.0)] * 200
+    points = crowd + busy + busy_and_alone + scatter(rng, 100, 0.4)
+    readings = [(point, rng.gauss(5, 8)) for point in points]
+    listed, by_listing = [], screening._by_listing
+
+    def count_and_list(surroundings, of_groups, own):
+        listed.append(surroundings.join(of_groups, ["group", "wthr_date"]).count() + own.count())
+        return by_listing(surroundings, of_groups, own)
+
+    monkeypatch.setattr(screening, "_by_listing", count_and_list)
+    schema = "lat double, lng double, wthr_date string, avg_tmpr_c double"
+    rows = [(*point, "2024-1-1", own) for point, own in readings]
+    found = screen_by_neighbours(spark.createDataFrame(rows, schema))
+    expected = {}
+    for site in set(points):
+        near = {at for at in set(points) - {site} if brute_force.distance_km(site, at) <= 50}
+        values = [own for point, own in readings if point in near]
+        expected[site] = (len(near), statistics.median(values) if values else None)
+    judged = [(*site, own, *expected[site]) for site, own in readings]
+    assert_rows(found.drop("wthr_date", "status"), judged)
+    assert 0 < sum(listed) < 3 * len(readings)
