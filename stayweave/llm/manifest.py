@@ -29,6 +29,7 @@ from stayweave.sources import folders
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+_DIGEST_LENGTH = 64
 _ROWS_AT_ONCE = 2048
 _TILE = ["source", "tile"]
 _DIGESTS = pa.list_(pa.string())
@@ -219,6 +220,25 @@ def leaf_digest(fields: Sequence[str]) -> Column:
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
 
 
+def proves(root: str | None, fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a row's `slots` and `siblings`, as `Manifest.verify` gives them, lead to `root`.
+
+    This lets the holder of any part of a corpus check it with the root alone, without the manifest
+    and without a shuffle. It is false, never null, for a missing or malformed proof or no root.
+    """
+
+    def climb(digest: Column, step: Column) -> Column:
+        siblings, cut = step["siblings"], F.try_multiply(step["slots"], F.lit(_DIGEST_LENGTH))
+        rest = F.right(siblings, F.length(siblings) - cut)
+        parent = F.sha2(F.concat(F.left(siblings, cut), digest, rest), 256)
+        # Other siblings could spell out a listed row that merely quotes the digest in its text.
+        are_digests = ~siblings.rlike("[^0-9a-f]") & (F.length(siblings) % _DIGEST_LENGTH == 0)
+        return F.when(are_digests & cut.between(0, F.length(siblings)), parent)
+
+    folded = F.aggregate(F.arrays_zip("slots", "siblings"), leaf_digest(fields), climb)
+    return F.coalesce(folded == F.lit(root), F.lit(False))
+
+
 def _numbered_leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     # Repeats of a row may stand in any order. A number of their own lets a flood of them be split.
     hashed = documents.select(

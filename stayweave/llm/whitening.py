@@ -7,18 +7,20 @@ vectors' length times the number of steps.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayweave.llm.bidiagonal import leading_singular_pairs
 from stayweave.llm.exchange import limit_batches, lists, store
 from stayweave.llm.vectors import is_usable
+from stayweave.sources import folders
 
 _BLOCK_VALUES = 1 << 16
 # The most partial sums that come back from one pass. More are first added up on the cluster.
@@ -58,6 +60,18 @@ class Whitening:
         fits = is_usable(vector) & (F.size(vector) == len(sums)) & F.lit(count > 0)
         return F.when(fits, project(F.when(fits, vector)))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Save the fit as a JSON file, so that later vectors get the very same coordinates."""
+        folders.write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """Open what `Whitening.write` saved, exact to the last bit."""
+    saved = json.loads(folders.read_text(spark, path))
+    arrays = {name: np.array(own, float) for name, own in saved.items() if isinstance(own, list)}
+    shape = len(saved["deviations"]), len(saved["sums"])
+    return Whitening(**saved | arrays | {"components": arrays["components"].reshape(shape)})
+
 
 def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening:
     """Find up to so many leading `components` of all distinct values of the column `embedding`.

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stayweave.llm.manifest import FIELDS, Parent, build_manifest, read_manifest
+from stayweave.llm.manifest import FIELDS, Parent, build_manifest, proves, read_manifest
 from stayweave.llm.queries import manifest_report
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame, odd_documents
@@ -114,3 +114,26 @@ def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     empty = build_manifest(none)
     assert empty.root is None
     assert_rows(empty.verify(one), [])
+
+
+def test_a_row_and_its_proof_are_checked_with_the_root_alone(spark):
+    outsider = (999, "web", "en", 1, "never listed")
+    quoting = (998, "web", "en", 64, "." * 42 + leaf_of(outsider))
+    proofs = {}
+    for row, _, root, proof in plain_manifest([*corpus(), quoting]):
+        proofs[row] = [len(left) for left, _ in proof], ["".join(a + b) for a, b in proof]
+    row, (slots, siblings) = corpus()[40], proofs[corpus()[40]]
+    before_quote = "3:9983:web2:en2:64106:" + "." * 42
+    forged = [
+        (*row[:4], "changed", slots, siblings),
+        (*row, slots[:-1], siblings),
+        (*row, None, None),
+        *((*row, [slot, *slots[1:]], siblings) for slot in ((slots[0] + 1) % 3, -1, 2**30, None)),
+        (*outsider, [1, *proofs[quoting][0]], [before_quote, *proofs[quoting][1]]),
+    ]
+    assert len(before_quote) == 64 and digest(before_quote, leaf_of(outsider)) == leaf_of(quoting)
+    rows = [(*own, *proof, True) for own, proof in proofs.items()]
+    rows += [(*own, False) for own in forged]
+    schema = f"{DOCUMENTS}, slots array<int>, siblings array<string>, listed boolean"
+    judged = frame(spark, rows, schema).select("listed", proves(root), proves(None))
+    assert_rows(judged, [(own[-1], own[-1], False) for own in rows])

@@ -8,7 +8,7 @@ from stayweave.llm import whitening
 from stayweave.llm.bidiagonal import leading_singular_pairs
 from stayweave.llm.queries import whitening_report
 from stayweave.llm.vectors import in_steps
-from stayweave.llm.whitening import fit_whitening
+from stayweave.llm.whitening import fit_whitening, read_whitening
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame
 
@@ -76,6 +76,25 @@ def test_long_vectors_take_far_fewer_passes_than_they_have_entries():
     assert decompose(with_singular_values(1 / np.arange(1, 401), 400), 16)[2] < 100
 
 
+@pytest.mark.parametrize("repeated", [0, 7, 14, 15])
+def test_a_second_copy_of_a_value_is_found_wherever_it_lies(repeated):
+    values = np.arange(1, 301) ** -0.3
+    values = np.insert(values, repeated, values[repeated])
+    assert decompose(with_singular_values(values, 400), 16)[0] == pytest.approx(values[:16])
+
+
+@pytest.mark.parametrize("size", [1, 30])
+def test_a_saved_fit_gives_later_vectors_the_same_coordinates(spark, tmp_path, size):
+    numbers = np.random.default_rng(1).normal(size=(size + 5, 3)).tolist()
+    fit = fit_whitening(frame(spark, [*enumerate(numbers[:size])], VECTORS))
+    fit.write(spark, str(tmp_path / "fit.json"))
+    saved = read_whitening(spark, str(tmp_path / "fit.json"))
+    later = frame(spark, [*enumerate([*numbers[size:], None])], VECTORS)
+    both = later.select(fit.whiten("embedding"), saved.whiten("embedding")).collect()
+    assert all(one == other for one, other in both)
+    assert (saved.count, saved.components.shape) == (size, fit.components.shape)
+
+
 def test_the_report_equals_an_eigendecomposition_far_from_zero(spark):
     rng = np.random.default_rng(0)
     numbers = (rng.normal(size=(200, 20)) @ rng.normal(size=(20, 20)) * 5).astype(int) + 10**9
