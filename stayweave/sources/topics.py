@@ -93,17 +93,19 @@ def as_records(rows: DataFrame) -> DataFrame:
 
 
 def _beyond(retained: DataFrame, archived: DataFrame) -> DataFrame:
-    """The `retained` records that come after the archived ones of their partition.
+    """The `retained` records that lie outside the archived stretch of their partition.
 
     An archive grows in the order of offsets, so its ends tell what it has. The times catch a topic
     that was created anew, whose offsets start over.
     """
     partition = ["topic", "msg_partition"]
     ends = archived.groupBy(*partition).agg(
-        F.max("msg_offset").alias("last_offset"), F.max("msg_time").alias("last_time")
+        F.min("msg_offset").alias("lowest"),
+        F.max("msg_offset").alias("highest"),
+        F.max("msg_time").alias("latest"),
     )
     return (
         lookup(retained, materialize(ends), partition, "left")
-        .where("last_offset IS NULL OR msg_offset > last_offset OR msg_time > last_time")
+        .where("lowest IS NULL OR msg_offset NOT BETWEEN lowest AND highest OR msg_time > latest")
         .select(*retained.columns)
     )

@@ -150,3 +150,14 @@ class TestTopicThatChanges:
         retain(messages[40:])
         plan = PLANS["clean_bookings"]
         assert_matches_sql(plan(spark, config), untidy_folder, sql_for(plan))
+
+    def test_an_archive_that_began_late_hides_nothing_and_can_feed_a_stream(
+        self, spark, config, retain
+    ):
+        retain(self.HISTORY[10:])
+        archive_hotel_topic(spark, config)
+        retain(self.HISTORY)
+        self.assert_records(Inputs(spark, config).hotel_records(), self.HISTORY)
+        from_archive = replace(config, hotel_topic=Files(config.hotel_topic.archive))
+        directory = PLANS["stream_hotel_directory"](spark, from_archive)
+        assert_rows(directory.select("hotel_id"), [(number,) for number in range(10, 40)])
