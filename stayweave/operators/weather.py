@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from stayweave.functions.dates import parse_date
 from stayweave.functions.geo import WEATHER_GRID, Grid, is_usable_point
 from stayweave.functions.numbers import finite, is_finite, snap_to_zero
+from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import treat_hot_keys_apart
 from stayweave.operators.projection import with_columns_once
+from stayweave.operators.selection import medians_of_unions
+from stayweave.workspace import materialize
 
 UNITS = ("c", "f")
 CELSIUS = ("c",)
 
+_SITE_DAY = ["lat", "lng", "wthr_date"]
+_SOURCE_DAY = ["key", *_SITE_DAY, "priority", "source"]
+
 
 def tag_geohash(
     points: DataFrame, lat: str = "lat", lng: str = "lng", grid: Grid = WEATHER_GRID
@@ -90,29 +97,41 @@ def consolidate_readings(readings: DataFrame) -> DataFrame:
     """One row per site and date, from readings with a `source` and its `priority`, lowest first.
 
     `avg_tmpr_c` is the median of the best source alone, and `readings` counts those of all.
-    Fahrenheit stands in for a missing Celsius value. Equal readings are counted before the median
-    is taken, so a site that repeats itself is not a burden.
+    Fahrenheit stands in for a missing Celsius value. The median is exact, also for a site and day
+    with more readings than one task can hold.
     """
     celsius = F.coalesce(finite(F.col("avg_tmpr_c")), (finite(F.col("avg_tmpr_f")) - 32) / 1.8)
     usable = readings.where(is_usable_point(F.col("lat"), F.col("lng")) & celsius.isNotNull())
     parsed = with_columns_once(usable, {"wthr_date": parse_date(F.col("wthr_date"))})
-    day = ["lat", "lng", "wthr_date"]
-    medians = (
-        parsed.where(F.col("wthr_date").isNotNull())
-        .groupBy(*day, "priority", "source", celsius.alias("celsius"))
-        .count()
-        .repartition(*day)
-        .groupBy(*day, "priority", "source")
-        .agg(F.expr("percentile(celsius, 0.5, count) AS median"), F.sum("count").alias("count"))
+    narrow = parsed.where(F.col("wthr_date").isNotNull()).select(
+        *_SITE_DAY, "priority", "source", celsius.alias("value")
     )
-    best = medians.groupBy(*day).agg(
+    keyed = materialize(narrow).withColumn("key", F.xxhash64(*_SITE_DAY))
+    best = treat_hot_keys_apart(keyed, "key", _consolidate_small_days, _consolidate_large_days)
+    filed = {"year": F.year("wthr_date"), "month": F.month("wthr_date")}
+    named = tag_geohash(best).select(*_SITE_DAY, "geohash", "avg_tmpr_c", "source", "readings")
+    return named.withColumns(filed)
+
+
+def _consolidate_small_days(readings: DataFrame) -> DataFrame:
+    sources = readings.groupBy(*_SOURCE_DAY)
+    return _best_source(sources.agg(F.median("value").alias("median"), F.count("*").alias("count")))
+
+
+def _consolidate_large_days(readings: DataFrame) -> DataFrame:
+    tallies = materialize(readings.groupBy(*_SOURCE_DAY, "value").count())
+    sources = materialize(tallies.groupBy(*_SOURCE_DAY).agg(F.sum("count").alias("count")))
+    each_alone = sources.select(*_SOURCE_DAY, F.lit(1).alias("sign"))
+    medians = medians_of_unions(each_alone, tallies, _SOURCE_DAY, _SOURCE_DAY)
+    return _best_source(lookup(sources, medians, _SOURCE_DAY))
+
+
+def _best_source(medians: DataFrame) -> DataFrame:
+    return medians.groupBy("key", *_SITE_DAY).agg(
         snap_to_zero(F.min_by("median", "priority")).alias("avg_tmpr_c"),
         F.min_by("source", "priority").alias("source"),
         F.sum("count").alias("readings"),
     )
-    filed = {"year": F.year("wthr_date"), "month": F.month("wthr_date")}
-    named = tag_geohash(best).select(*day, "geohash", "avg_tmpr_c", "source", "readings")
-    return named.withColumns(filed)
 
 
 def _add_cell(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import subprocess
 import sys
 from datetime import date
+from statistics import median
 from itertools import takewhile
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stayweave.operators import matching, partitioning
+from stayweave.operators import matching, partitioning, weather
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import add_idle_days, summarise_gaps
 from stayweave.operators.guests import hotel_moves
@@ -187,3 +188,25 @@ def test_scans_read_only_what_they_need(spark, untidy_folder, capsys):
     plan = final_plan(invalid_hotel_ids(spark, untidy_folder), capsys)
     assert "ReadSchema: struct<hotel_id:bigint,srch_ci:string,srch_co:string>" in plan
     assert "PushedFilters: [IsNotNull(hotel_id)]" in plan
+
+
+def test_a_flooded_site_gets_its_exact_median_without_meeting_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", 100)
+    values = [(number * 37 % 701) ** 0.5 - 9 for number in range(1000)]
+    rows = [(0.0, zero, "2024-1-1", own, None, "new", 0) for own in values for zero in (0.0, -0.0)]
+    rows += [(lat, 0.0, "2024-1-1", None, 50.0, "old", 1) for lat in (0.0, 1.0)]
+    schema = (
+        "lat double, lng double, wthr_date string, avg_tmpr_c double, avg_tmpr_f double, "
+        "source string, priority int"
+    )
+    whole, ordinary = [], weather._consolidate_small_days
+
+    def count_and_consolidate(readings):
+        whole.append(readings.count())
+        return ordinary(readings)
+
+    monkeypatch.setattr(weather, "_consolidate_small_days", count_and_consolidate)
+    days = weather.consolidate_readings(spark.createDataFrame(rows, schema))
+    expected = [(0.0, median(values), "new", 2001), (1.0, 10.0, "old", 1)]
+    assert_rows(days.select("lat", "avg_tmpr_c", "source", "readings"), expected)
+    assert whole == [1]
