@@ -79,14 +79,30 @@ def group_near_copies(
     null id is not linked and has no component. Repeated rows are copies like any other, rows that
     share an id are judged by their own texts, other columns are ignored, and no rows give none.
     """
+    rows = store(fingerprint_documents(documents, width))
+    return group_fingerprints(rows, max_distance, bucket_limit)
+
+
+def fingerprint_documents(documents: DataFrame, width: int = 4) -> DataFrame:
+    """Each row's `doc_id`, `row_key` and `fingerprint`: all that grouping needs, in 24 bytes."""
     limit_batches(documents.sparkSession)
-    rows = store(
-        documents.select(
-            F.col("doc_id").cast("long"),
-            row_key().alias("row_key"),
-            fingerprint("text", width).alias("fingerprint"),
-        )
+    return documents.select(
+        F.col("doc_id").cast("long"),
+        row_key().alias("row_key"),
+        fingerprint("text", width).alias("fingerprint"),
     )
+
+
+def group_fingerprints(
+    stored: DataFrame, max_distance: int = 4, bucket_limit: int = 32_768
+) -> DataFrame:
+    """Like `group_near_copies`, for saved results of that or of `fingerprint_documents`.
+
+    So a corpus can grow, or be grouped at another distance, without reading its old texts again.
+    All fingerprints must come from shingles of one width. Earlier components are ignored.
+    """
+    limit_batches(stored.sparkSession)
+    rows = stored.select("doc_id", "row_key", "fingerprint")
     identified = rows.where("doc_id IS NOT NULL")
     distinct = store(identified.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     merged = merge_linked(link_fingerprints(distinct, max_distance, bucket_limit))

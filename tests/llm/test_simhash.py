@@ -13,6 +13,8 @@ from stayweave.llm.pigeonring import BucketSearch, Ring
 from stayweave.llm.simhash import (
     drop_near_copies,
     fingerprint,
+    fingerprint_documents,
+    group_fingerprints,
     group_near_copies,
     link_fingerprints,
 )
@@ -127,6 +129,20 @@ def test_groups_equal_those_of_brute_force_and_the_first_of_each_stays(spark):
     assert_rows(kept.select("doc_id", "text"), [linkable[n] for n in set(firsts)] + unnamed)
 
 
+def test_new_documents_join_saved_groups_without_the_old_texts(spark, tmp_path):
+    words = prose(0, 900).split()
+    rows = [(start, " ".join(words[start : start + 600])) for start in range(0, 300, 3)]
+    old, new = rows[::20], [row for row in rows if row not in rows[::20]]
+    group_near_copies(frame(spark, old)).write.parquet(str(tmp_path / "old"))
+    fingerprint_documents(frame(spark, new)).write.parquet(str(tmp_path / "new"))
+    saved, added = (spark.read.parquet(str(tmp_path / name)) for name in ("old", "new"))
+    found = group_fingerprints(saved.unionByName(added, allowMissingColumns=True))
+    firsts = plain_groups([plain_fingerprint(text) for _, text in rows])
+    assert len(set(firsts[::20])) < saved.select("component_id").distinct().count()
+    expected = [(row[0], rows[first][0]) for row, first in zip(rows, firsts)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(drop_near_copies(frame(spark, [])), [])
 
