@@ -204,7 +204,8 @@ def test_the_command_line_lists_and_checks_jobs():
 
 def test_the_example_configuration_loads():
     config = Config.load(str(REPOSITORY / "config.example.json"))
-    assert config.hotel_topic == Topic("broker.example.com:9092", "hotels")
+    archive = "hdfs:///data/hotel_records"
+    assert config.hotel_topic == Topic("broker.example.com:9092", "hotels", archive=archive)
     assert config.bookings.format == "avro"
     assert (config.idle_band, config.forecast_from) == ((3, 29), date(2024, 11, 1))
 
