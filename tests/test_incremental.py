@@ -138,7 +138,8 @@ class TestRefresh:
             message = records([{"Id": str(hotel), "Name": name}])[0] | {"msg_offset": 9 + number}
             path = Path(small, f"hotel_messages.parquet/new-{number}.parquet")
             write_table(path, "hotel_messages", [message])
-            result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
+            next_run = Inputs(spark, small)
+            result = folder.refresh(table, next_run.listings()).select(*REFRESHED_COLUMNS)
             assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
         assert result.where("hotel_id = 2").count() == 9
 
