@@ -12,7 +12,8 @@ from stayweave.operators.hotels import current_hotels, hotel_listings
 from stayweave.operators.messages import decode_weather
 from stayweave.sources import folders
 from stayweave.sources.files import read_files, read_weather, stream_files
-from stayweave.sources.topics import snapshot_topic, stream_topic
+from stayweave.sources.topics import snapshot_topic
+from stayweave.streaming.topics import follow_topic
 from stayweave.workspace import scratch_path
 
 # A full configuration, or a folder that holds every input as a Parquet table.
@@ -80,11 +81,13 @@ class Inputs:
     def booking_stream(self) -> DataFrame:
         return stream_files(self.spark, self.config.required("bookings"))
 
-    def hotel_stream(self) -> DataFrame:
-        return stream_topic(self.spark, self.config.required("hotel_topic"))
+    def hotel_stream(self, folder: str) -> DataFrame:
+        """Every hotel record, archived ones too, for the stream that writes into `folder`."""
+        return follow_topic(self.spark, self.config.required("hotel_topic"), folder)
 
-    def weather_stream(self) -> DataFrame:
-        return stream_topic(self.spark, self.config.required("weather_topic"))
+    def weather_stream(self, folder: str) -> DataFrame:
+        """Every weather record, archived ones too, for the stream that writes into `folder`."""
+        return follow_topic(self.spark, self.config.required("weather_topic"), folder)
 
     def output(self, name: str) -> str:
         """The folder of the output `name`. In a trial without one, each call gives a new one."""

@@ -29,7 +29,7 @@ def stream_hotel_directory(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("hotel_directory"), ["hotel_id"])
-    directory = topics.hotel_directory(inputs.hotel_stream())
+    directory = topics.hotel_directory(inputs.hotel_stream(table.path))
     return _fill(table, runner.upsert_changes(directory, table), inputs)
 
 
@@ -40,7 +40,7 @@ def stream_daily_cell_weather(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     table = KeyedTable(spark, inputs.output("topic_daily_weather"), ["geohash", "wthr_date"])
-    days = topics.daily_topic_weather(inputs.weather_stream())
+    days = topics.daily_topic_weather(inputs.weather_stream(table.path))
     return _fill(table, runner.upsert_changes(days, table), inputs)
 
 
@@ -122,7 +122,7 @@ def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
     table = Journal(spark, inputs.output("check_in_weather"))
     matches = bookings.match_check_in_weather(
         inputs.booking_stream(),
-        decode_weather(inputs.weather_stream()),
+        decode_weather(inputs.weather_stream(table.path)),
         materialize(inputs.hotels("Geohash")),
     )
     return _fill(table, runner.append_rows(matches, table), inputs)

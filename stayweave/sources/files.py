@@ -36,8 +36,8 @@ def read_files(spark: SparkSession, files: Files) -> DataFrame:
     return spark.read.format(_format_of(files)).options(**files.options).load(files.path)
 
 
-def stream_files(spark: SparkSession, files: Files) -> DataFrame:
-    """Read files as they arrive, with the schema of those that are already there."""
+def stream_files(spark: SparkSession, files: Files, schema: str | None = None) -> DataFrame:
+    """Read files as they arrive, by default with the schema of those that are already there."""
     path = files.path
     if folders.is_file(spark, path):
         # A stream watches a folder or a glob, so a single file becomes a glob that matches it.
@@ -46,8 +46,8 @@ def stream_files(spark: SparkSession, files: Files) -> DataFrame:
     options = {"maxFileAge": _NEVER_TOO_OLD, **files.options}
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(_BYTES_PER_BATCH))
-    schema = read_files(spark, files).schema
-    return spark.readStream.format(_format_of(files)).schema(schema).options(**options).load(path)
+    layout = schema or read_files(spark, files).schema
+    return spark.readStream.format(_format_of(files)).schema(layout).options(**options).load(path)
 
 
 def read_weather(spark: SparkSession, *paths: str) -> DataFrame:

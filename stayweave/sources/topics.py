@@ -16,6 +16,8 @@ _ARCHIVE = (
     "msg_offset long, msg_partition long, topic string, msg_time timestamp, msg_key binary, "
     f"value binary, {ARCHIVE_MONTH} string"
 )
+_PARTITION = ["topic", "msg_partition"]
+_WITHIN_ENDS = "msg_offset BETWEEN lowest AND highest AND (msg_time > latest) IS NOT TRUE"
 
 # Our name for each column of Spark's Kafka source.
 _RECORD_NAMES = {
@@ -56,7 +58,7 @@ def snapshot_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
     if not topic.archive or not folders.exists(spark, topic.archive):
         return materialize(retained)
     archived = as_records(read_archive(spark, topic.archive))
-    return archived.unionByName(materialize(_beyond(retained, archived)))
+    return archived.unionByName(materialize(beyond(retained, materialize(archive_ends(archived)))))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +66,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ARCHIVE).parquet(folder)
 
 
+def stream_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_archive`, as a stream of bounded batches."""
+    return stream_files(spark, Files(folder), _ARCHIVE)
+
+
 def stream_topic(spark: SparkSession, topic: Topic | Files) -> DataFrame:
     """Read the retained records, then new ones as they are published, in bounded batches."""
     if isinstance(topic, Files):
@@ -92,20 +99,25 @@ def as_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def _beyond(retained: DataFrame, archived: DataFrame) -> DataFrame:
-    """The `retained` records that lie outside the archived stretch of their partition.
+def archive_ends(archived: DataFrame) -> DataFrame:
+    """Per partition, the `lowest` and `highest` offset and the `latest` time in an archive.
 
     An archive grows in the order of offsets, so its ends tell what it has. The times catch a topic
     that was created anew, whose offsets start over.
     """
-    partition = ["topic", "msg_partition"]
-    ends = archived.groupBy(*partition).agg(
+    return archived.groupBy(*_PARTITION).agg(
         F.min("msg_offset").alias("lowest"),
         F.max("msg_offset").alias("highest"),
         F.max("msg_time").alias("latest"),
     )
-    return (
-        lookup(retained, materialize(ends), partition, "left")
-        .where("lowest IS NULL OR msg_offset NOT BETWEEN lowest AND highest OR msg_time > latest")
-        .select(*retained.columns)
-    )
+
+
+def within(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """The `records`, a table or a stream, that an archive with the stored `ends` had."""
+    return lookup(records, ends, _PARTITION).where(_WITHIN_ENDS).select(*records.columns)
+
+
+def beyond(records: DataFrame, ends: DataFrame) -> DataFrame:
+    """All `records` that `within` leaves out."""
+    placed = lookup(records, ends, _PARTITION, "left")
+    return placed.where(f"({_WITHIN_ENDS}) IS NOT TRUE").select(*records.columns)

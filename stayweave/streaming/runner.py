@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stayweave.operators.partitioning import Transform
+from stayweave.sources import folders
 from stayweave.sources.stored import Journal, KeyedTable
 from stayweave.workspace import short_lived_tables
 
+_CHECKPOINT = "_checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -43,7 +45,12 @@ def start(
     The checkpoint lies inside the folder, so that the two cannot get out of step.
     """
     trigger = {"processingTime": trigger_interval} if trigger_interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").trigger(**trigger).start()
+
+
+def has_begun(spark: SparkSession, folder: str) -> bool:
+    """Whether the stream that writes into `folder` has planned a batch, which fixes its sources."""
+    return any(map(str.isdigit, folders.list_names(spark, f"{folder}/{_CHECKPOINT}/offsets")))
 
 
 def keep_state_on_disk(spark: SparkSession) -> None:

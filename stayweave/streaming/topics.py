@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayweave.config import Files, Topic
 from stayweave.functions.dates import parse_date, utc_date
 from stayweave.operators.hotels import hotel_listings, latest_listing
 from stayweave.operators.messages import HOTEL_FIELDS, decode_weather
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.weather import mean_temperatures
+from stayweave.sources import folders, topics
+from stayweave.sources.stored import Journal
 from stayweave.sources.topics import ARCHIVE_MONTH
+from stayweave.streaming.runner import has_begun
+
+
+def follow_topic(spark: SparkSession, topic: Topic | Files, folder: str) -> DataFrame:
+    """A topic's whole history and then its new records, each once, for the stream of `folder`.
+
+    A new stream notes in its folder where the topic's archive ends. It takes the records up to
+    there from the archive and all others from the broker, however both change later, so it needs
+    no state to tell copies apart. A stream that began without an archive keeps to the broker.
+    """
+    retained = topics.stream_topic(spark, topic)
+    if isinstance(topic, Files):
+        return retained
+    handovers = Journal(spark, f"{folder}/_handovers/{topic.name}")
+    if topic.archive and folders.exists(spark, topic.archive) and not has_begun(spark, folder):
+        archived = topics.read_archive(spark, topic.archive)
+        handovers.append(topics.archive_ends(archived), len(handovers.versions()))
+    if not handovers.versions():
+        return retained
+    if not topic.archive:
+        raise ValueError(f"the stream of {folder} began with an archive, which its topic now lacks")
+    ends = handovers.read(handovers.versions()[-1:])
+    # Spark then does not open the files of the months that are archived later.
+    last_month = ends.select(_month(F.max("latest"))).first()[0]
+    is_later = (F.col(ARCHIVE_MONTH) > F.lit(last_month or "")).eqNullSafe(True)
+    history = topics.as_records(topics.stream_archive(spark, topic.archive).where(~is_later))
+    return topics.within(history, ends).unionByName(topics.beyond(retained, ends))
 
 
 def archive_records(records: DataFrame, folder: str) -> DataStreamWriter:
@@ -19,7 +49,7 @@ def archive_records(records: DataFrame, folder: str) -> DataStreamWriter:
 
     Spark logs the files of each complete batch, and readers ignore what a stopped one has left.
     """
-    filed = records.withColumn(ARCHIVE_MONTH, F.date_format(utc_date(F.col("msg_time")), "yyyy-MM"))
+    filed = records.withColumn(ARCHIVE_MONTH, _month(F.col("msg_time")))
     return filed.writeStream.format("parquet").partitionBy(ARCHIVE_MONTH).option("path", folder)
 
 
@@ -46,3 +76,7 @@ def daily_topic_weather(records: DataFrame) -> DataFrame:
         .groupBy("geohash", "wthr_date")
         .agg(F.count("*").alias("readings"), *mean_temperatures())
     )
+
+
+def _month(time: Column) -> Column:
+    return F.date_format(utc_date(time), "yyyy-MM")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayweave import Config, Files, Topic
 from stayweave.plans.catalog import PLANS, sql_for
 from stayweave.plans.inputs import Inputs
-from stayweave.plans.streams import archive_hotel_topic
+from stayweave.plans.streams import archive_hotel_topic, archive_weather_topic
 from stayweave.sources.topics import kafka_options, read_topic
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.tables import records, untidy_tables, write_table, write_tables
@@ -85,6 +85,20 @@ def test_a_stream_resumes_at_its_offsets(spark, tmp_path):
     assert_matches_sql(plan(spark, config), folder, sql_for(plan))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_cell_weather", "stream_check_in_weather"])
+def test_new_weather_streams_count_the_readings_that_have_expired(
+    spark, untidy_folder, tmp_path, name
+):
+    messages = sorted(untidy_tables()["weather_messages"], key=lambda own: own["msg_offset"])
+    log, third = tmp_path / "weather_messages.parquet" / "0.parquet", len(messages) // 3
+    topic = Topic(str(tmp_path), "weather_messages", format=FORMAT, archive=str(tmp_path / "kept"))
+    config = replace(Config.for_folder(untidy_folder), weather_topic=topic)
+    write_table(log, "weather_messages", messages[: 2 * third])
+    archive_weather_topic(spark, config)
+    write_table(log, "weather_messages", messages[third:])
+    assert_matches_sql(PLANS[name](spark, config), untidy_folder, sql_for(PLANS[name]))
+
+
 class TestTopicThatChanges:
     """The broker's log is one file, which each test rewrites to publish or to expire records."""
 
@@ -99,12 +113,17 @@ class TestTopicThatChanges:
     def config(self, tmp_path, untidy_folder):
         broker, archive = str(tmp_path / "broker"), str(tmp_path / "archive")
         topic = Topic(broker, "hotel_messages", format=FORMAT, archive=archive)
-        return replace(Config.for_folder(untidy_folder), hotel_topic=topic)
+        outputs = {"hotel_directory": str(tmp_path / "directory")}
+        return replace(Config.for_folder(untidy_folder), hotel_topic=topic, outputs=outputs)
 
     def assert_records(self, found, messages):
         columns = ["msg_partition", "msg_offset", "value"]
         assert_rows(found.select(columns), [[own[name] for name in columns] for own in messages])
 
+    def assert_streamed_once(self, spark, config, hotel_ids):
+        directory = PLANS["stream_hotel_directory"](spark, config)
+        assert_rows(directory.select("hotel_id", "messages"), [(own, 1) for own in hotel_ids])
+
     def test_all_steps_of_a_job_see_the_same_records(self, spark, config, retain):
         retain(self.HISTORY[:20])
         inputs = Inputs(spark, config)
@@ -161,3 +180,39 @@ class TestTopicThatChanges:
         from_archive = replace(config, hotel_topic=Files(config.hotel_topic.archive))
         directory = PLANS["stream_hotel_directory"](spark, from_archive)
         assert_rows(directory.select("hotel_id"), [(number,) for number in range(10, 40)])
+
+    def test_a_new_stream_gets_the_history_once_while_both_sources_move_on(
+        self, spark, config, retain
+    ):
+        retain(self.HISTORY[:15])
+        archive_hotel_topic(spark, config)
+        retain(self.HISTORY[10:25])
+        self.assert_streamed_once(spark, config, range(25))
+
+        backdated = self.HISTORY[0] | {"msg_offset": 40, "value": b'{"Id": "40"}'}
+        in_new_partition = self.HISTORY[0] | {"msg_partition": 7, "value": b'{"Id": "41"}'}
+        retain([*self.HISTORY[15:], backdated, in_new_partition])
+        archive_hotel_topic(spark, config)
+        self.assert_streamed_once(spark, config, range(42))
+
+        unarchived = replace(config, hotel_topic=replace(config.hotel_topic, archive=None))
+        with pytest.raises(ValueError, match="began with an archive"):
+            PLANS["stream_hotel_directory"](spark, unarchived)
+
+    def test_a_stream_that_stopped_before_its_first_batch_misses_nothing(
+        self, spark, config, retain
+    ):
+        retain(self.HISTORY[:10])
+        archive_hotel_topic(spark, config)
+        Inputs(spark, config).hotel_stream(config.outputs["hotel_directory"])
+        retain(self.HISTORY[10:35])
+        archive_hotel_topic(spark, config)
+        retain(self.HISTORY[33:])
+        self.assert_streamed_once(spark, config, range(40))
+
+    def test_a_stream_that_is_older_than_the_archive_resumes(self, spark, config, retain):
+        retain(self.HISTORY[:20])
+        self.assert_streamed_once(spark, config, range(20))
+        retain(self.HISTORY[10:])
+        archive_hotel_topic(spark, config)
+        self.assert_streamed_once(spark, config, range(40))
