@@ -14,7 +14,7 @@ from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, summa
 from stayweave.operators.joins import lookup
 from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.sources import folders
-from stayweave.sources.sinks import read_by_year, replace_years, write_by_year
+from stayweave.sources.sinks import is_complete, read_by_year, replace_years, write_by_year
 from stayweave.sources.stored import InputLedger, KeyedTable
 from stayweave.workspace import materialize
 
@@ -75,7 +75,7 @@ class CleanedFolder:
     Each refresh leaves marks of its start and its end, with the table version, the band and a
     digest of each hotel's listings. If the marks show that a refresh was stopped halfway, the next
     one trusts nothing in the folder and rewrites all of it. So does a refresh with another band,
-    or one that finds more than the share `patch_up_to` of the rows stale.
+    or one that finds files lost or added, or more than the share `patch_up_to` of the rows stale.
     """
 
     def __init__(
@@ -148,7 +148,7 @@ class CleanedFolder:
         """The number of the last refresh, and the table version that it can be trusted for."""
         markers = folders.list_names(self.spark, self._markers)
         number, _, name = markers[-1].partition(".") if markers else ("0", "", "")
-        if name != "finished":
+        if name != "finished" or not is_complete(self.spark, self.path):
             return int(number), None
         settings = json.loads(folders.read_text(self.spark, self._marker(int(number), "done")))
         same_band = IdleBand(*settings["band"]) == self.band

@@ -64,11 +64,20 @@ def replace_years(rows: DataFrame, path: str, emptied_years: Iterable[str] = ())
 
     `rows` may be computed from `path` itself: Spark swaps the folders once all are written. From
     the first swap until the end the old marker no longer fits the folder, as `is_complete` tells.
+
+    The new marker never vouches for earlier damage. If a year that is left as it was has lost a
+    file or stems from a stopped run, this raises an `OSError`, and the folder stays incomplete.
     """
+    spark = rows.sparkSession
+    doubtful = _doubtful_years(spark, path)
     _year_writer(rows, "dynamic").parquet(path)
     for year in emptied_years:
-        _empty_year(rows.sparkSession, path, rows.schema, year)
-    _finish_years(rows.sparkSession, path, rows.schema)
+        _empty_year(spark, path, rows.schema, year)
+        doubtful.pop(year, None)
+    now = _inventory(spark, path)
+    if left := sorted(year for year, before in doubtful.items() if now.get(year) == before):
+        raise OSError(f"{path} is incomplete until these years are written: {', '.join(left)}")
+    _finish_years(spark, path, rows.schema)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -76,7 +85,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     marker = f"{path}/{_MARKER}"
     if not folders.exists(spark, marker):
         return False
-    return folders.read_text(spark, marker) == _inventory(spark, path)
+    return folders.read_text(spark, marker) == json.dumps(_inventory(spark, path))
 
 
 def read_complete_years(
@@ -111,7 +120,7 @@ def _year_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
 
 def _finish_years(spark: SparkSession, path: str, schema: StructType) -> None:
     _gather_scattered_years(spark, path, schema)
-    folders.write_text(spark, f"{path}/{_MARKER}", _inventory(spark, path))
+    folders.write_text(spark, f"{path}/{_MARKER}", json.dumps(_inventory(spark, path)))
 
 
 def _year_folders(spark: SparkSession, path: str) -> dict[str, str]:
@@ -122,8 +131,8 @@ def _year_folders(spark: SparkSession, path: str) -> dict[str, str]:
     }
 
 
-def _inventory(spark: SparkSession, path: str) -> str:
-    """The text of the marker: each year's number of files, their total size, and their write.
+def _inventory(spark: SparkSession, path: str) -> dict[str, dict]:
+    """What the marker lists: each year's number of files, their total size, and their write.
 
     Sizes alone would miss a swap that only changes values.
     """
@@ -132,7 +141,21 @@ def _inventory(spark: SparkSession, path: str) -> str:
         files, size = folders.files_and_bytes(spark, folder)
         write = _WRITE_ID.search(folders.any_data_file(spark, folder) or "")
         years[year] = {"files": files, "bytes": size, "write": write and write.group()}
-    return json.dumps(years)
+    return years
+
+
+def _doubtful_years(spark: SparkSession, path: str) -> dict[str, dict | None]:
+    """The years that are not as the marker lists them, each as it is now; None if it is gone.
+
+    Spark's own marker is empty, and vouches for whatever is there.
+    """
+    found, marker = _inventory(spark, path), f"{path}/{_MARKER}"
+    text = folders.read_text(spark, marker) if folders.exists(spark, marker) else "{}"
+    try:
+        listed = json.loads(text) if text else found
+    except json.JSONDecodeError:
+        listed = {}
+    return {year: found.get(year) for year in found | listed if found.get(year) != listed.get(year)}
 
 
 def _gather_scattered_years(spark: SparkSession, path: str, schema: StructType) -> None:

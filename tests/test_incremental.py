@@ -127,6 +127,15 @@ class TestRefresh:
         result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
         assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
 
+    def test_files_lost_after_a_finished_refresh_are_written_again(self, spark, small, tmp_path):
+        inputs, table, folder = self.before_deliveries(spark, small, tmp_path)
+        for lost in files_in(tmp_path / "cleaned/year=2022"):
+            lost.unlink()
+        deliveries.merge_deliveries(table, inputs.late_bookings())
+
+        result = folder.refresh(table, inputs.listings()).select(*REFRESHED_COLUMNS)
+        assert_matches_sql(result, small, incremental_sql.REFRESH_CLEANED_BOOKINGS)
+
     @pytest.mark.parametrize("patch_up_to", [0, 1])
     def test_it_follows_the_hotel_topic(self, spark, small, tmp_path, patch_up_to):
         inputs, table, folder = self.before_deliveries(spark, small, tmp_path)

@@ -108,6 +108,27 @@ class TestStoppedYearWriters:
         assert folders.files_and_bytes(spark, f"{path}/year=2023") == before
         assert not sinks.is_complete(spark, path)
 
+    @pytest.mark.parametrize("lost", ["year=2024/*.parquet", "_SUCCESS"])
+    def test_replacing_one_year_does_not_vouch_for_a_damaged_other(
+        self, spark, tmp_path, rows, lost
+    ):
+        path = str(tmp_path)
+        write_by_year(rows, path)
+        next(tmp_path.glob(lost)).unlink()
+        with pytest.raises(OSError, match="written: 2024$"):
+            replace_years(rows.where("year = '2023'"), path)
+        assert not sinks.is_complete(spark, path)
+
+        replace_years(rows, path)
+        assert_rows(sinks.read_complete_years(spark, path), rows.collect())
+
+    def test_years_can_be_replaced_in_a_folder_that_spark_marked(self, spark, tmp_path, rows):
+        path = str(tmp_path / "years")
+        rows.write.partitionBy("year").parquet(path)
+        replace_years(rows.where("id = 0"), path)
+        expected = rows.where("id = 0 OR year = '2024'").collect()
+        assert_rows(sinks.read_complete_years(spark, path), expected)
+
     def test_a_lost_file_is_noticed_and_no_rows_are_complete(self, spark, tmp_path, rows):
         path = str(tmp_path)
         write_by_year(rows, path)
