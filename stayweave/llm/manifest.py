@@ -163,6 +163,22 @@ class Manifest:
         """The `doc_id` and `leaf` of each `received` row that was added or changed."""
         return self._unlisted(self._digests(received))
 
+    def amend(self, rows: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest of the next release, which equals one built from scratch.
+
+        `rows` replace all listed rows of their ids, and ids in the `doc_id` of `removed` go unless
+        `rows` brings them anew. No other text is read, and this manifest stays as it is.
+
+        Null counts as an id, each repeat among `rows` is a leaf, and unknown or repeated removals
+        do nothing. Other columns are ignored, and removing all rows leaves no root.
+        """
+        fresh = store(_hashed(rows, self.fields))
+        gone = fresh.select("doc_id")
+        if removed is not None:
+            gone = gone.union(removed.select(F.col("doc_id").cast("long")))
+        kept = lookup(self.leaves.drop("position"), gone.distinct(), "doc_id", "anti", True)
+        return _join_leaves(kept.unionByName(fresh), self.fields, self.shape)
+
     def write(self, folder: str) -> None:
         """Save the manifest in the new `folder`. The file with the root is written last."""
         self.leaves.write.parquet(f"{folder}/leaves")
@@ -192,18 +208,7 @@ def build_manifest(
     """
     if arity < 2 or tile_levels < 1:
         raise ValueError("a parent needs at least two children, and a tile one level")
-    limit_batches(documents.sparkSession)
-    shape, leaves = Shape(arity, tile_levels), _numbered_leaves(documents, fields)
-    below, subroots = _climb(leaves.withColumnRenamed("leaf", "digest"), shape)
-    subroots = store(_numbered(subroots.drop("position"), [], ["source"]))
-    above, top = _climb(subroots.withColumn("source", F.lit("")), shape)
-
-    at_root = top.withColumn("path", F.array().cast(from_arrow_schema(_PATHS)["path"].dataType))
-    of_subroots = _descend(above, at_root, shape).drop("source")
-    of_sources = lookup(subroots, of_subroots, "position").withColumn("position", F.lit(0))
-    tiles = _with_paths(below[0].drop("digests", "top"), _descend(below[1:], of_sources, shape))
-    root = top.first()
-    return Manifest(root and root.digest, tuple(fields), shape, leaves, store(tiles))
+    return _join_leaves(_hashed(documents, fields), fields, Shape(arity, tile_levels))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> Manifest:
@@ -239,15 +244,33 @@ def proves(root: str | None, fields: Sequence[str] = FIELDS) -> Column:
     return F.coalesce(folded == F.lit(root), F.lit(False))
 
 
-def _numbered_leaves(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    # Repeats of a row may stand in any order. A number of their own lets a flood of them be split.
-    hashed = documents.select(
+def _hashed(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return documents.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         leaf_digest(fields).alias("leaf"),
-        F.monotonically_increasing_id().alias("repeat"),
     )
-    return store(_numbered(store(hashed), ["source"], ["doc_id", "leaf", "repeat"]).drop("repeat"))
+
+
+def _join_leaves(hashed: DataFrame, fields: Sequence[str], shape: Shape) -> Manifest:
+    limit_batches(hashed.sparkSession)
+    leaves = _numbered_leaves(hashed)
+    below, subroots = _climb(leaves.withColumnRenamed("leaf", "digest"), shape)
+    subroots = store(_numbered(subroots.drop("position"), [], ["source"]))
+    above, top = _climb(subroots.withColumn("source", F.lit("")), shape)
+
+    at_root = top.withColumn("path", F.array().cast(from_arrow_schema(_PATHS)["path"].dataType))
+    of_subroots = _descend(above, at_root, shape).drop("source")
+    of_sources = lookup(subroots, of_subroots, "position").withColumn("position", F.lit(0))
+    tiles = _with_paths(below[0].drop("digests", "top"), _descend(below[1:], of_sources, shape))
+    root = top.first()
+    return Manifest(root and root.digest, tuple(fields), shape, leaves, store(tiles))
+
+
+def _numbered_leaves(hashed: DataFrame) -> DataFrame:
+    # Repeats of a row may stand in any order. A number of their own lets a flood of them be split.
+    apart = store(hashed.withColumn("repeat", F.monotonically_increasing_id()))
+    return store(_numbered(apart, ["source"], ["doc_id", "leaf", "repeat"]).drop("repeat"))
 
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

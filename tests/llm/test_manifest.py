@@ -106,6 +106,26 @@ def test_a_saved_manifest_tells_what_is_missing_changed_or_added(spark, tmp_path
     assert_rows(manifest.unlisted(received), [(row[0], leaf_of(row)) for row in copy[1:]])
 
 
+def test_an_amended_manifest_equals_that_of_the_next_release(spark, tmp_path):
+    rows = corpus() + [(None, "a", None, None, text) for text in ("one", "two")]
+    build_manifest(frame(spark, rows, DOCUMENTS)).write(str(tmp_path / "saved"))
+    manifest = read_manifest(spark, str(tmp_path / "saved"))
+    changes = [(49, "hot", "en", 5, "moved"), (None, None, None, None, None)]
+    changes += [(777, "new", "en", 0, "")] * 2 + [(-100, "hot", None, 1, "long " * 200_000)]
+    removed = [50, 49, 48, 48, 12345]
+    gone = {row[0] for row in changes}.union(removed)
+    release = [row for row in rows if row[0] not in gone] + changes
+
+    clashing = frame(spark, changes, DOCUMENTS).selectExpr("*", "1 AS leaf", "2 AS position")
+    amended = manifest.amend(clashing, frame(spark, [(own,) for own in removed], "doc_id int"))
+    found = amended.verify(frame(spark, release, DOCUMENTS))
+    expected = [(leaf_of(row), top, root, True) for row, top, root, _ in plain_manifest(release)]
+    assert_rows(found.select("leaf", "subroot", "root", "verified"), expected)
+    nothing = frame(spark, [], DOCUMENTS)
+    assert manifest.amend(nothing).root == manifest.root != amended.root
+    assert manifest.amend(nothing, removed=manifest.leaves).root is None
+
+
 def test_a_lone_row_is_the_root_and_no_rows_have_none(spark):
     row = (None,) * 5
     one, none = frame(spark, [row], DOCUMENTS), frame(spark, [], DOCUMENTS)
