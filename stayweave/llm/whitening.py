@@ -2,7 +2,7 @@
 
 The fit stores the centred rows in blocks and bidiagonalises them, with one pass per step. Neither
 the covariance matrix nor anything with an entry per row is ever gathered, so memory follows the
-vectors' length times the number of steps.
+vectors' length times the number of steps. The blocks are deleted when the fit is done.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from stayweave.llm.bidiagonal import leading_singular_pairs
 from stayweave.llm.exchange import limit_batches, lists, store
 from stayweave.llm.vectors import is_usable
 from stayweave.sources import folders
+from stayweave.workspace import discard
 
 _BLOCK_VALUES = 1 << 16
 # The most partial sums that come back from one pass. More are first added up on the cluster.
@@ -92,12 +93,14 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening:
     lengths = distinct.groupBy(F.size("embedding").alias("width")).count()
     count, width = lengths.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 0)
     if not count:
+        discard(distinct)
         return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), np.empty(0), 0.0)
 
     fitted = distinct.where(F.size("embedding") == width)
     by_dimension = fitted.select(F.posexplode("embedding")).groupBy("pos").sum("col")
     sums = np.array([total for _, total in sorted(by_dimension.collect())])
     blocks = store(fitted.mapInArrow(partial(_centre_in_blocks, count, sums), "values binary"))
+    discard(distinct)
     # The cache only saves reading. What an executor loses of it comes from the stored table again.
     blocks.persist()
     try:
@@ -115,6 +118,7 @@ def fit_whitening(vectors: DataFrame, components: int = 16) -> Whitening:
         error = _identity_error(total, count, axes.T / deviations)
     finally:
         blocks.unpersist()
+        discard(blocks)
     return Whitening(count, sums, axes, deviations, values**2 / sum_of_squares, error)
 
 

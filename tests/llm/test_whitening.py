@@ -9,6 +9,8 @@ from stayweave.llm.bidiagonal import leading_singular_pairs
 from stayweave.llm.queries import whitening_report
 from stayweave.llm.vectors import in_steps
 from stayweave.llm.whitening import fit_whitening, read_whitening
+from stayweave.sources.folders import list_names
+from stayweave.workspace import run_folder
 from tests.comparing import assert_rows
 from tests.llm.corpus import frame
 
@@ -95,6 +97,13 @@ def test_a_saved_fit_gives_later_vectors_the_same_coordinates(spark, tmp_path, s
     assert (saved.count, saved.components.shape) == (size, fit.components.shape)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, [1.0, 2.0]), (2, [3.0, 5.0])]])
+def test_a_fit_leaves_no_copy_of_the_vectors_behind(spark, rows):
+    before = list_names(spark, run_folder(spark))
+    fit_whitening(frame(spark, rows, VECTORS))
+    assert list_names(spark, run_folder(spark)) == before
+
+
 def test_the_report_equals_an_eigendecomposition_far_from_zero(spark):
     rng = np.random.default_rng(0)
     numbers = (rng.normal(size=(200, 20)) @ rng.normal(size=(20, 20)) * 5).astype(int) + 10**9
