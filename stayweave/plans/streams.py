@@ -15,7 +15,7 @@ from stayweave.operators.joins import lookup
 from stayweave.operators.messages import decode_weather
 from stayweave.operators.temperatures import keep_warm
 from stayweave.plans.inputs import Inputs, Source
-from stayweave.sources.sinks import read_by_year
+from stayweave.sources.sinks import read_by_year, years_side_by_side
 from stayweave.sources.stored import DailyLog, Journal, KeyedTable
 from stayweave.sources.topics import read_archive, stream_topic
 from stayweave.streaming import bookings, runner, sessions, topics
@@ -53,7 +53,8 @@ def stream_enriched_bookings(spark: SparkSession, source: Source) -> DataFrame:
     folder, fields = inputs.output("enriched_bookings"), ("Name", "Country", "City", "Geohash")
     rows = bookings.enriched_bookings(inputs.booking_stream(), materialize(inputs.hotels(*fields)))
     writer = rows.writeStream.format("parquet").partitionBy("year").option("path", folder)
-    runner.run(writer, folder, inputs.config.trigger_interval)
+    with years_side_by_side(spark):
+        runner.run(writer, folder, inputs.config.trigger_interval)
     stored = read_by_year(spark, folder, rows.schema)
     return stored.select("id", "hotel_id", "srch_ci", "srch_co", "swap_ci_co", *fields, "year")
 

@@ -25,10 +25,23 @@ from stayweave.streaming.runner import accumulate, append_rows
 
 _HEALTH_COUNTS = ("bookings", "reversed", "undated", "without_hotel")
 
+_BROADCAST_HOTELS = 100_000
+_HOTEL_LANES = 8
+
 
 def enriched_bookings(stream: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Each booking with repaired dates, its `year`, and its hotel's details if it has any."""
-    return label_year(lookup(repair_dates(stream), hotels, "hotel_id", "left"))
+    """Each booking with repaired dates, its `year`, and its hotel's details if it has any.
+
+    A task holds only hotels, and the bookings pass through it unsorted. A stream's joins do not
+    adapt to skew, so with too many hotels to broadcast, the bookings of each are dealt into lanes.
+    """
+    repaired = repair_dates(stream)
+    if hotels.count() <= _BROADCAST_HOTELS:
+        return label_year(lookup(repaired, F.broadcast(hotels), "hotel_id", "left"))
+    dealt = repaired.withColumn("_lane", F.pmod(F.hash("id", "srch_ci"), _HOTEL_LANES))
+    copies = hotels.withColumn("_lane", F.explode(F.lit(list(range(_HOTEL_LANES)))))
+    found = lookup(dealt, copies.hint("shuffle_hash"), ["hotel_id", "_lane"], "left")
+    return label_year(found.drop("_lane"))
 
 
 def suspicious_gaps(stream: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:

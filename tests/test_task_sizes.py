@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stayweave.models.temperature import estimate_held_out
 from stayweave.operators import partitioning
 from stayweave.operators.weather import daily_temperatures
+from stayweave.streaming import bookings as booking_streams
+from tests.comparing import assert_rows
 
 ROWS = 24_000
 TASK_ROWS = 1000
@@ -47,3 +49,14 @@ def test_temperature_estimates_broadcast_no_table_of_days(spark):
     estimates = estimate_held_out(daily_temperatures(spark.createDataFrame(rows, schema)))
     joins = re.findall("BroadcastHashJoin.*", plan_of(estimates))
     assert not [join for join in joins if "wthr_date" in join or "level" in join]
+
+
+def test_enriching_spreads_a_large_hotel_and_sorts_nothing(spark, bookings, monkeypatch, settings):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(booking_streams, "_BROADCAST_HOTELS", 0, raising=False)
+    hotels = spark.createDataFrame([(1, "Large")], "hotel_id long, Name string")
+    booked = bookings.withColumn("hotel_id", F.when(F.col("id") >= 50, 1).cast("long"))
+    enriched = booking_streams.enriched_bookings(booked, hotels)
+    assert_rows(enriched.groupBy("Name").count(), [("Large", ROWS - 100), (None, 100)])
+    assert "Sort" not in plan_of(enriched)
+    assert largest_partition(enriched) < 0.6 * ROWS
