@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import partitioning
+from stayweave.operators import guests, partitioning
 from stayweave.operators.weather import daily_temperatures
 from stayweave.streaming import bookings as booking_streams
 from tests.comparing import assert_rows
@@ -60,3 +60,9 @@ def test_enriching_spreads_a_large_hotel_and_sorts_nothing(spark, bookings, monk
     assert_rows(enriched.groupBy("Name").count(), [("Large", ROWS - 100), (None, 100)])
     assert "Sort" not in plan_of(enriched)
     assert largest_partition(enriched) < 0.6 * ROWS
+
+
+def test_clashes_are_counted_in_bounded_tasks(bookings, small_tasks):
+    clashes = guests.clashing_stays(bookings)
+    assert_rows(clashes.groupBy("clashes").count(), [(1, ROWS)])
+    assert largest_partition(clashes) < 2 * TASK_ROWS
