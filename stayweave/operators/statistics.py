@@ -12,6 +12,7 @@ from stayweave.functions.numbers import ROUNDING_NOISE
 from stayweave.functions.stays import STAY_TYPES, count_column, has_children
 from stayweave.operators.bookings import classify_stays, flag_children
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import estimate_sizes, treat_hot_keys_apart
 from stayweave.operators.temperatures import (
     FREEZING_C,
     attach_cell_climate,
@@ -138,7 +139,14 @@ def _count_warm(
         F.bool_or(counted & has_children()).alias("with_children"),
     ]
     has_several = F.isnull(key)
-    ids = temperature_per_id(stays.where(F.col("id").isNotNull()), about_rows)
+
+    def rate(rows: DataFrame) -> DataFrame:
+        return temperature_per_id(rows, about_rows)
+
+    # Few ids repeat, so grouping them before the shuffle would only fill the reading tasks.
+    has_id = F.col("id").isNotNull()
+    sizes = estimate_sizes(bookings.where(has_id).select("id"), "id")
+    ids = treat_hot_keys_apart(stays.where(has_id), "id", rate, rate, sizes)
     tally = materialize(
         classify_stays(keep_warm(ids, above_c), "days")
         .groupBy(key, F.when(has_several, F.col("id")).alias("id"), "stayType")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import guests, partitioning
+from stayweave.operators import guests, partitioning, statistics
 from stayweave.operators.weather import daily_temperatures
 from stayweave.streaming import bookings as booking_streams
 from tests.comparing import assert_rows
@@ -66,3 +66,18 @@ def test_clashes_are_counted_in_bounded_tasks(bookings, small_tasks):
     clashes = guests.clashing_stays(bookings)
     assert_rows(clashes.groupBy("clashes").count(), [(1, ROWS)])
     assert largest_partition(clashes) < 2 * TASK_ROWS
+
+
+def test_ids_are_rated_in_bounded_tasks(spark, bookings, small_tasks, monkeypatch):
+    loads, rate = [], statistics.temperature_per_id
+
+    def measure_and_rate(rows, extra):
+        loads.append(largest_partition(rows))
+        return rate(rows, extra)
+
+    monkeypatch.setattr(statistics, "temperature_per_id", measure_and_rate)
+    pairs = bookings.coalesce(1).withColumns({"Name": F.lit("Inn"), "Geohash": F.lit("u09t")})
+    schema = "geohash string, sum_c double, count_c long"
+    counts = statistics.warm_pair_counts(pairs, spark.createDataFrame([("u09t", 5.0, 1)], schema))
+    assert_rows(counts.select("standard_stay_cnt"), [(ROWS,)])
+    assert max(loads) < 2 * TASK_ROWS
