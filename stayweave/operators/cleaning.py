@@ -11,7 +11,7 @@ from stayweave.operators.gaps import SUSPICIOUS, IdleBand, add_idle_days, summar
 from stayweave.operators.hotels import pair_with_listings
 from stayweave.operators.joins import lookup
 from stayweave.operators.messages import HOTEL_FIELDS
-from stayweave.operators.partitioning import treat_hot_keys_apart
+from stayweave.operators.partitioning import is_hot, treat_hot_keys_apart
 from stayweave.workspace import materialize
 
 _REPORTED_FIELDS = ("Name", "Country", "City", "Geohash")
@@ -37,7 +37,12 @@ def clean(bookings: DataFrame, listings: DataFrame, summary: DataFrame) -> DataF
         return preceded.join(details, "hotel_id").select(*preceded.columns, *HOTEL_FIELDS)
 
     def spread_out(rows: DataFrame) -> DataFrame:
-        return pair_with_listings(add_idle_days(rows), listings)
+        # In a table of their own, Spark sees how few the listings of these hotels are. It then
+        # brings them to the bookings, instead of gathering each hotel's bookings in one task.
+        large = sizes.where(is_hot())
+        own = materialize(lookup(details, large.select("hotel_id"), "hotel_id", "semi"))
+        preceded = add_idle_days(rows, expected_rows=large.agg(F.sum("rows")).first()[0])
+        return pair_with_listings(preceded, own)
 
     known = bookings.where(F.col("hotel_id").isNotNull())
     return label_year(treat_hot_keys_apart(known, "hotel_id", together, spread_out, sizes))

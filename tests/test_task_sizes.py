@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from stayweave.models.temperature import estimate_held_out
 from stayweave.operators import guests, partitioning, statistics
+from stayweave.operators.cleaning import clean
+from stayweave.operators.gaps import summarise_gaps
+from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.operators.weather import daily_temperatures
 from stayweave.streaming import bookings as booking_streams
 from tests.comparing import assert_rows
@@ -81,3 +84,14 @@ def test_ids_are_rated_in_bounded_tasks(spark, bookings, small_tasks, monkeypatc
     counts = statistics.warm_pair_counts(pairs, spark.createDataFrame([("u09t", 5.0, 1)], schema))
     assert_rows(counts.select("standard_stay_cnt"), [(ROWS,)])
     assert max(loads) < 2 * TASK_ROWS
+
+
+def test_a_large_hotel_is_cleaned_in_bounded_tasks(spark, bookings, small_tasks, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", TASK_ROWS)
+    day = F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 400).cast("int"))
+    booked = bookings.withColumns({"hotel_id": F.lit(1).cast("long"), "srch_ci": day})
+    details = (F.lit("text").alias(name) for name in HOTEL_FIELDS)
+    listings = spark.range(3).select(F.col("id").alias("hotel_id"), *details)
+    cleaned = clean(booked.coalesce(1), listings, summarise_gaps(booked))
+    assert_rows(cleaned.groupBy("idle_days").count(), [(None, 1), (1, 399), (0, ROWS - 400)])
+    assert largest_partition(cleaned) < 3 * TASK_ROWS
