@@ -12,6 +12,7 @@ from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.operators.weather import daily_temperatures
+from stayweave.sources import sinks
 from stayweave.streaming import bookings as booking_streams
 from tests.comparing import assert_rows
 
@@ -95,3 +96,19 @@ def test_a_large_hotel_is_cleaned_in_bounded_tasks(spark, bookings, small_tasks,
     cleaned = clean(booked.coalesce(1), listings, summarise_gaps(booked))
     assert_rows(cleaned.groupBy("idle_days").count(), [(None, 1), (1, 399), (0, ROWS - 400)])
     assert largest_partition(cleaned) < 3 * TASK_ROWS
+
+
+@pytest.mark.parametrize("write", [sinks.write_by_year, sinks.replace_years])
+def test_years_are_written_without_sorting(spark, tmp_path, monkeypatch, write):
+    setting, limits, writer = "spark.sql.maxConcurrentOutputFileWriters", [], sinks._year_writer
+
+    def note_limit(rows, mode):
+        limits.append(int(spark.conf.get(setting)))
+        return writer(rows, mode)
+
+    monkeypatch.setattr(sinks, "_year_writer", note_limit)
+    # More years than a task keeps open.
+    rows = spark.range(200, numPartitions=1).selectExpr("id", "string(2000 + id % 50) AS year")
+    write(rows, str(tmp_path))
+    assert_rows(sinks.read_by_year(spark, str(tmp_path), rows.schema), rows.collect())
+    assert min(limits) > 1 and spark.conf.get(setting) == "0"
