@@ -2,19 +2,22 @@
 
 No booking is joined with its history. Each figure is a running total over entries in time order,
 and a booking reads the total as it stood just before its own moment.
+
+Bookings are shuffled once by guest and once by hotel, and the entries are made and added up inside
+those tasks. Only the entries of very large accounts and hotels are shuffled themselves.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.joins import lookup
 from stayweave.operators.ordering import CHUNK, ChunkedOrder
-from stayweave.operators.partitioning import treat_hot_keys_apart
+from stayweave.operators.partitioning import estimate_sizes, treat_hot_keys_apart
 from stayweave.workspace import materialize
 
 RECENT = timedelta(hours=720)
@@ -23,6 +26,8 @@ RECENT = timedelta(hours=720)
 _PERIOD_DAYS = (1, 32, 1024)
 # The account of a hotel's recent bookings is told from those of its periods by this length.
 _NO_PERIOD = 0
+# About as many entries as a usual booking makes.
+_ENTRIES_PER_BOOKING = 4
 
 
 def known_at_booking(bookings: DataFrame) -> DataFrame:
@@ -34,12 +39,92 @@ def known_at_booking(bookings: DataFrame) -> DataFrame:
     the night of this check-in. Repeated rows count each time.
     """
     narrow = bookings.select("id", "hotel_id", "user_id", "booked_at", "srch_ci", "srch_co")
-    rows = materialize(narrow).withColumn("moment", F.unix_micros("booked_at"))
-    of_guests = _guest_history(rows.dropna(subset=["user_id", "moment"]))
-    of_hotels = _hotel_history(rows.dropna(subset=["hotel_id", "moment"]))
-    with_guests = lookup(rows.drop("srch_co"), of_guests, ["user_id", "moment"], "left")
+    moment, sizes = F.unix_micros("booked_at"), estimate_sizes(narrow.select("user_id"), "user_id")
+    with_guests = treat_hot_keys_apart(
+        narrow.withColumn("moment", moment), "user_id", _of_whole_guests, _of_large_guests, sizes
+    )
+    rows = materialize(with_guests.drop("moment")).withColumn("moment", moment)
+    return treat_hot_keys_apart(
+        rows, "hotel_id", _of_whole_hotels, _of_large_hotels, growth=_ENTRIES_PER_BOOKING
+    ).drop("moment", "srch_co")
+
+
+def _of_whole_guests(rows: DataFrame) -> DataFrame:
+    timed = F.isnotnull("moment")
+    earlier = _in_time("user_id").rangeBetween(Window.unboundedPreceding, -1)
+    is_first = F.row_number().over(_in_time("user_id", "hotel_id", timed)) == 1
+    nights = F.when(timed & has_nights(), stay_nights())
+    figures = {
+        "guest_bookings": F.count("moment").over(earlier),
+        "guest_hotels": F.count_if("is_new_hotel").over(earlier),
+        "guest_mean_nights": F.try_divide(
+            F.sum(nights).over(earlier), F.count(nights).over(earlier)
+        ),
+    }
+    known = timed & F.isnotnull("user_id")
+    return (
+        rows.withColumn("is_new_hotel", timed & F.isnotnull("hotel_id") & is_first)
+        .withColumns({name: F.when(known, figure) for name, figure in figures.items()})
+        .drop("is_new_hotel")
+    )
+
+
+def _of_large_guests(rows: DataFrame) -> DataFrame:
+    rows, asked = materialize(rows), ["user_id", "moment"]
+    return lookup(rows, _guest_history(rows.dropna(subset=asked)), asked, "left")
+
+
+def _of_whole_hotels(rows: DataFrame) -> DataFrame:
+    """Each booking rides along in the entry by which it reads the account of its own night."""
+
+    def booked_until(micros: int) -> Column:
+        frame = _in_time("hotel_id").rangeBetween(Window.unboundedPreceding, micros)
+        return F.count("moment").over(frame)
+
+    def entry(period: Column, amount: int) -> Column:
+        return period.withField("amount", F.lit(amount))
+
+    known = F.isnotnull("hotel_id") & F.isnotnull("moment")
+    recent = booked_until(-1) - booked_until(-1 - RECENT // timedelta(microseconds=1))
+    longest = F.max(stay_nights()).over(Window.partitionBy("hotel_id"))
+    rows = rows.withColumns({"hotel_bookings_30d": F.when(known, recent), "longest": longest})
+    columns = [name for name in rows.columns if name != "longest"]
+
+    read = F.filter(
+        F.array(*(entry(_period_of_check_in(days), 0) for days in _PERIOD_DAYS)),
+        lambda own: (own["days"] == _PERIOD_DAYS[0]) | (own["days"] <= F.col("longest")),
+    )
+    filled = F.transform(_filled_periods(), lambda period: entry(period, 1))
+    made = F.when(known & has_nights(), F.concat(read, filled)).otherwise(read)
+    carries = (F.col("amount") == 0) & (F.col("days") == _PERIOD_DAYS[0])
+    asked = ["hotel_id", "moment", "srch_ci"]
+    carried = F.struct(*(name for name in columns if name not in asked))
+    account = _in_time("hotel_id", "days", "number").rangeBetween(Window.unboundedPreceding, -1)
+    same_question = Window.partitionBy(*asked)
+    on_books = sum(
+        F.zeroifnull(F.max(F.when(F.col("days") == days, F.col("total"))).over(same_question))
+        for days in _PERIOD_DAYS
+    )
+    return (
+        rows.select("*", F.inline(made))
+        .select(*asked, "days", "number", "amount", F.when(carries, carried).alias("booking"))
+        .withColumn("total", F.sum("amount").over(account))
+        .where("amount = 0")
+        .withColumn("hotel_stays_on_books", F.when(known & F.isnotnull("srch_ci"), on_books))
+        .where(F.isnotnull("booking"))
+        .select(*asked, "booking.*", "hotel_stays_on_books")
+        .select(*columns, "hotel_stays_on_books")
+    )
+
+
+def _of_large_hotels(rows: DataFrame) -> DataFrame:
+    history = _hotel_history(rows.dropna(subset=["hotel_id", "moment"]))
     asked = ["hotel_id", "moment", "srch_ci"]
-    return lookup(with_guests, of_hotels, asked, "left", match_nulls=True).drop("moment")
+    return lookup(rows, history.hint("merge"), asked, "left", match_nulls=True)
+
+
+def _in_time(*keys: str | Column) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("moment")
 
 
 def _guest_history(rows: DataFrame) -> DataFrame:
@@ -57,7 +142,7 @@ def _guest_history(rows: DataFrame) -> DataFrame:
         )
     )
     amounts = {f"guest_{name}": F.col(name) for name in moments.columns[2:]}
-    totals = _totals_before(moments, ChunkedOrder(["user_id"], ["moment"]), rows, **amounts)
+    totals = _totals_before(moments, ChunkedOrder(["user_id"], ["moment"]), **amounts)
     mean = F.try_divide("guest_nights", "guest_stays").alias("guest_mean_nights")
     return totals.select("user_id", "moment", "guest_bookings", "guest_hotels", mean)
 
@@ -78,7 +163,7 @@ def _hotel_history(rows: DataFrame) -> DataFrame:
     filled = stays.select("hotel_id", F.inline(_filled_periods()), "moment", F.lit(1), F.lit(None))
 
     def readings(*lengths: int) -> DataFrame:
-        periods = (_period(days, F.floor(F.unix_date("srch_ci") / days)) for days in lengths)
+        periods = map(_period_of_check_in, lengths)
         entry = F.inline(F.array(*periods)), "moment", F.lit(None).alias("amount"), "srch_ci"
         return rows.dropna(subset="srch_ci").select("hotel_id", *entry)
 
@@ -91,7 +176,7 @@ def _hotel_history(rows: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("amount"))
     )
     in_time = ChunkedOrder(account, ["moment", "counts", "srch_ci"])
-    totals = _totals_before(entries, in_time, rows, total=F.col("amount")).where("NOT counts")
+    totals = _totals_before(entries, in_time, total=F.col("amount")).where("NOT counts")
     is_recent = F.col("days") == _NO_PERIOD
     return totals.groupBy("hotel_id", "moment", "srch_ci").agg(
         F.sum(F.when(is_recent, F.col("total"))).alias("hotel_bookings_30d"),
@@ -103,6 +188,10 @@ def _period(days: int, number: Column) -> Column:
     return F.struct(F.lit(days).alias("days"), number.alias("number"))
 
 
+def _period_of_check_in(days: int) -> Column:
+    return _period(days, F.floor(F.unix_date("srch_ci") / days))
+
+
 def _filled_periods() -> Column:
     """The fewest periods that make up a stay's nights."""
     check_in, check_out = F.unix_date("srch_ci"), F.unix_date("srch_co")
@@ -123,15 +212,5 @@ def _filled_periods() -> Column:
     return F.concat(*parts)
 
 
-def _totals_before(
-    entries: DataFrame, order: ChunkedOrder, bookings: DataFrame, **amounts: Column
-) -> DataFrame:
-    """Running totals, for which only guests and hotels with very many `bookings` are cut up."""
-    key = order.keys[0]
-    return treat_hot_keys_apart(
-        entries,
-        key,
-        ordinary=lambda rows: order.add_totals_uncut(rows, **amounts),
-        hot=lambda rows: order.add_totals(order.cut(rows), **amounts).drop(CHUNK),
-        sizes=bookings.groupBy(key).agg(F.count("*").alias("rows")),
-    )
+def _totals_before(entries: DataFrame, order: ChunkedOrder, **amounts: Column) -> DataFrame:
+    return order.add_totals(order.cut(entries), **amounts).drop(CHUNK)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import guests, partitioning, statistics
+from stayweave.operators import features, guests, partitioning, statistics
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
@@ -112,3 +112,8 @@ def test_years_are_written_without_sorting(spark, tmp_path, monkeypatch, write):
     write(rows, str(tmp_path))
     assert_rows(sinks.read_by_year(spark, str(tmp_path), rows.schema), rows.collect())
     assert min(limits) > 1 and spark.conf.get(setting) == "0"
+
+
+def test_ordinary_bookings_get_their_features_without_a_join(bookings):
+    plan = plan_of(features.known_at_booking(bookings))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
