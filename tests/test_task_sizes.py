@@ -117,3 +117,9 @@ def test_years_are_written_without_sorting(spark, tmp_path, monkeypatch, write):
 def test_ordinary_bookings_get_their_features_without_a_join(bookings):
     plan = plan_of(features.known_at_booking(bookings))
     assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_trips_are_chained_in_bounded_tasks(bookings, small_tasks):
+    trips = guests.trips(bookings)
+    assert_rows(trips.groupBy("bookings", "hotels").count(), [(2, 2, ROWS // 2)])
+    assert largest_partition(trips) < TASK_ROWS
