@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.operators.joins import lookup
-from stayweave.operators.partitioning import spread
 from stayweave.workspace import materialize
 
 # The most edges of one node that a PageRank task handles together.
 _EDGES_PER_LANE = 100_000
+_MOST_EDGES_PER_TASK = 5_000_000
 _STEPS_PER_BLOCK = 6
 
 
@@ -72,7 +72,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         (F.col("weight") / F.col("total") * damping).alias("share"),
     )
     # The edges stay cached in their partitions, so a step shuffles only scores.
-    links = spread(materialize(shares), edges.count(), "node", "lane").persist()
+    links = materialize(shares).repartition(_tasks_for(edges), "node", "lane").persist()
     try:
         # Spark relies on the partitioning of a cache only once it has been filled.
         links.count()
@@ -83,6 +83,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return scores.select("node", (F.col("score") / total).alias("score"))
 
 
+def _tasks_for(edges: DataFrame) -> int:
+    """One task per core, unless that would make them very small or very large.
+
+    In each step, every task sends one sum to each node that its edges reach. With more tasks the
+    sums stand for fewer edges each, until the step shuffles a row per edge.
+    """
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, 1 + count // _EDGES_PER_LANE), 1 + count // _MOST_EDGES_PER_TASK)
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Map each `node` to a `leader` at most two edges away that has a small hash."""
     ends = F.array("source", "target")

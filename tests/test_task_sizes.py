@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import features, guests, partitioning, statistics
+from stayweave.operators import features, graphs, guests, partitioning, statistics
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
@@ -123,3 +123,18 @@ def test_trips_are_chained_in_bounded_tasks(bookings, small_tasks):
     trips = guests.trips(bookings)
     assert_rows(trips.groupBy("bookings", "hotels").count(), [(2, 2, ROWS // 2)])
     assert largest_partition(trips) < TASK_ROWS
+
+
+def test_ranking_keeps_its_edges_in_one_task_per_core(spark, monkeypatch, settings):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def note_tasks(nodes, links, *_):
+        tasks.append(links.rdd.getNumPartitions())
+        return nodes.withColumn("score", F.lit(1.0))
+
+    settings({"spark.sql.shuffle.partitions": 4 * cores})
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(graphs, "_EDGES_PER_LANE", 1)
+    monkeypatch.setattr(graphs, "_converge", note_tasks)
+    graphs.page_rank(spark.range(900).selectExpr("id AS source", "id % 7 AS target", "1 AS weight"))
+    assert tasks == [cores]
