@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stayweave.models import recommendations
 from stayweave.models.temperature import estimate_held_out
 from stayweave.operators import features, graphs, guests, partitioning, statistics
 from stayweave.operators.cleaning import clean
@@ -138,3 +139,13 @@ def test_ranking_keeps_its_edges_in_one_task_per_core(spark, monkeypatch, settin
     monkeypatch.setattr(graphs, "_converge", note_tasks)
     graphs.page_rank(spark.range(900).selectExpr("id AS source", "id % 7 AS target", "1 AS weight"))
     assert tasks == [cores]
+
+
+def test_hotels_are_paired_alike_in_lists_and_by_steps(spark):
+    visits = spark.range(1, 12).selectExpr(
+        "id + 100 AS user_id", "id AS hotels", "explode(sequence(1, id)) AS hotel_id"
+    )
+    visits = visits.withColumn("first_booked", F.col("hotel_id") * 7 % 5)
+    pairs = recommendations._pair_in_lists(visits)
+    assert plan_of(pairs).count("Exchange") == 1
+    assert_rows(pairs, recommendations._pair_by_steps(visits).collect())
