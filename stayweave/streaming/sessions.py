@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stayweave.functions.dates import utc_date
 from stayweave.operators import guests
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import bound_tasks
 from stayweave.sources.stored import DailyLog, KeyedTable
 from stayweave.streaming.runner import for_each_batch
 from stayweave.workspace import materialize
@@ -49,7 +50,8 @@ def _rebuild(
     While such a session comes within `gap` of a day that has not been read, the stretch to read
     is widened by twice as much as before.
     """
-    wanted = materialize(_days_around(new, "booked_at", "booked_at", gap))
+    around = _days_around(new, "booked_at", "booked_at", gap)
+    wanted = materialize(bound_tasks(around, new.count(), *_GUEST_DAY).distinct())
     for doubling in itertools.count():
         stored = activity.read(wanted, new.schema, before=batch)
         if stored is None:
@@ -68,4 +70,4 @@ def _rebuild(
 
 def _days_around(rows: DataFrame, start: str, end: str, margin: timedelta) -> DataFrame:
     days = F.sequence(utc_date(F.col(start) - margin), utc_date(F.col(end) + margin))
-    return rows.select("user_id", F.explode(days).alias("day")).distinct()
+    return rows.select("user_id", F.explode(days).alias("day"))

@@ -14,7 +14,9 @@ from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.operators.weather import daily_temperatures
 from stayweave.sources import sinks
-from stayweave.streaming import bookings as booking_streams
+from stayweave.sources.stored import DailyLog
+from stayweave.streaming import bookings as booking_streams, sessions
+from stayweave.workspace import materialize
 from tests.comparing import assert_rows
 
 ROWS = 24_000
@@ -149,3 +151,18 @@ def test_hotels_are_paired_alike_in_lists_and_by_steps(spark):
     pairs = recommendations._pair_in_lists(visits)
     assert plan_of(pairs).count("Exchange") == 1
     assert_rows(pairs, recommendations._pair_by_steps(visits).collect())
+
+
+def test_a_large_batch_finds_its_sessions_in_bounded_tasks(
+    spark, bookings, small_tasks, monkeypatch, tmp_path
+):
+    loads = []
+
+    def measure_and_store(rows):
+        loads.append(largest_partition(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sessions, "materialize", measure_and_store)
+    found, _ = sessions._rebuild(bookings, DailyLog(spark, str(tmp_path)), 0, guests.SESSION_GAP)
+    assert_rows(found.groupBy("bookings").count(), [(2, ROWS // 2)])
+    assert max(*loads, largest_partition(found)) < TASK_ROWS
