@@ -1,20 +1,22 @@
 """Checking each temperature against those of nearby sites on the same day.
 
 Sites are never paired day by day. Their surroundings are worked out once, as groups that many sites
-share, and a group's readings of a day travel as counts per temperature. A site's own readings are
-then taken out of the sum of its groups. A group with many different temperatures is not copied to
-the sites around it; their medians are narrowed down from its counts per range.
+share, and a group's readings of a day travel as counts per temperature, once to each bundle of
+nearby sites. A site's own readings are then taken out of the sum of its groups. A group with many
+different temperatures is not copied to the sites around it; their medians are narrowed down from
+its counts per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayweave.functions.dates import parse_date
 from stayweave.functions.geo import is_usable_point
 from stayweave.functions.numbers import is_finite
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import bound_tasks, treat_hot_keys_apart
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.selection import medians_of_unions
 from stayweave.operators.spatial import cover_surroundings, lone_group
@@ -28,6 +30,11 @@ _GROUP_DAY = ["group", "wthr_date"]
 # The most temperatures of a group and day that are listed for a site. Either way is exact.
 _FEW_TEMPERATURES = 128
 
+# Sites are numbered patch by patch, so that those of a bundle share most of their groups.
+_PATCH_DEGREES = 2
+_BUNDLE_SITES = 128
+_PERIOD_DAYS = 32
+
 
 def screen_by_neighbours(
     weather: DataFrame, radius_km: float = 50.0, min_sites: int = 3, tolerance_c: float = 10.0
@@ -41,11 +48,12 @@ def screen_by_neighbours(
     usable = is_usable_point(F.col("lat"), F.col("lng")) & is_finite(F.col("avg_tmpr_c"))
     measured = weather.where(usable).select("lat", "lng", "wthr_date", "avg_tmpr_c")
     dated = with_columns_once(measured, {"wthr_date": parse_date(F.col("wthr_date"))})
-    points = measured.select("lat", "lng").distinct()
+    patch = (F.floor(F.col(axis) / _PATCH_DEGREES) for axis in ("lat", "lng"))
+    points = measured.select("lat", "lng").distinct().orderBy(*patch, "lat", "lng")
     sites = materialize(points.withColumn("site", F.monotonically_increasing_id()))
     readings = materialize(lookup(dated.dropna(subset="wthr_date"), sites, ["lat", "lng"]))
 
-    compared = lookup(readings, _neighbours(readings, sites, radius_km), _SITE_DAY)
+    compared = lookup(readings, _neighbours(readings, sites, radius_km).hint("merge"), _SITE_DAY)
     status = (
         F.when(F.col("neighbour_sites") < min_sites, UNCHECKED)
         .when(F.abs(F.col("avg_tmpr_c") - F.col("neighbour_c")) > tolerance_c, OUTLIER)
@@ -56,16 +64,15 @@ def screen_by_neighbours(
 
 def _neighbours(readings: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """`neighbour_sites` and `neighbour_c` for each site and day with readings."""
-    counts = readings.groupBy(*_SITE_DAY, "avg_tmpr_c").count()
-    days = materialize(readings.groupBy(*_SITE_DAY).agg(F.min("avg_tmpr_c").alias("lowest")))
-    # A site is counted once a day, with its lowest temperature.
-    is_lowest = (F.col("avg_tmpr_c") == F.col("lowest")).cast("long")
-    own = materialize(lookup(counts, days, _SITE_DAY).withColumn("sites", is_lowest).drop("lowest"))
+    measured = readings.select(*_SITE_DAY, "avg_tmpr_c")
+    own = materialize(treat_hot_keys_apart(measured, "site", _count_by_window, _count_by_join))
+    days, size = own.where("sites = 1").select(*_SITE_DAY), own.count()
 
     around, members = map(materialize, cover_surroundings(sites, radius_km))
-    of_groups = materialize(_tally(lookup(own, members, "site"), _GROUP_DAY))
-    surroundings = lookup(days.select(*_SITE_DAY), around, "site")
-    sizes = of_groups.groupBy(*_GROUP_DAY).count()
+    shared = bound_tasks(lookup(own, members, "site"), 2 * size, *_GROUP_DAY, "avg_tmpr_c")
+    of_groups = materialize(_tally(shared, _GROUP_DAY))
+    surroundings = lookup(days, around.hint("shuffle_hash"), "site")
+    sizes = bound_tasks(of_groups, 2 * size, *_GROUP_DAY).groupBy(*_GROUP_DAY).count()
     varied = materialize(sizes.where(F.col("count") > _FEW_TEMPERATURES).drop("count"))
     if varied.isEmpty():
         return _by_listing(surroundings, of_groups, own)
@@ -73,25 +80,62 @@ def _neighbours(readings: DataFrame, sites: DataFrame, radius_km: float) -> Data
     beside_varied = lookup(surroundings, varied, _GROUP_DAY, "semi")
     busy = materialize(beside_varied.select(*_SITE_DAY).distinct())
     quiet, quiet_own = (lookup(rows, busy, _SITE_DAY, "anti") for rows in (surroundings, own))
-    return _by_listing(quiet, of_groups, quiet_own).union(_by_narrowing(busy, around, of_groups))
+    listed = _by_listing(quiet, lookup(of_groups, varied, _GROUP_DAY, "anti"), quiet_own)
+    return listed.union(_by_narrowing(busy, around, of_groups))
+
+
+def _count_by_window(readings: DataFrame) -> DataFrame:
+    """The `count` of each temperature. A site is counted in `sites` once a day, with its lowest."""
+    counts = readings.groupBy(*_SITE_DAY, "avg_tmpr_c").count()
+    place = F.row_number().over(Window.partitionBy(*_SITE_DAY).orderBy("avg_tmpr_c"))
+    return counts.withColumn("sites", (place == 1).cast("long"))
 
 
-def _tally(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _count_by_join(readings: DataFrame) -> DataFrame:
+    counts = readings.groupBy(*_SITE_DAY, "avg_tmpr_c").count()
+    days = readings.groupBy(*_SITE_DAY).agg(F.min("avg_tmpr_c").alias("lowest"))
+    is_lowest = (F.col("avg_tmpr_c") == F.col("lowest")).cast("long")
+    return lookup(counts, days, _SITE_DAY).withColumn("sites", is_lowest).drop("lowest")
+
+
+def _tally(counts: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
     sums = F.sum("count").alias("count"), F.sum("sites").alias("sites")
-    return counts.groupBy(*keys, "avg_tmpr_c").agg(*sums)
+    return counts.groupBy(*keys, "avg_tmpr_c").agg(*sums, *extra)
 
 
 def _by_listing(surroundings: DataFrame, of_groups: DataFrame, own: DataFrame) -> DataFrame:
-    near = lookup(surroundings, of_groups, _GROUP_DAY).select(*own.columns)
-    without_own = own.withColumns({"count": -F.col("count"), "sites": -F.col("sites")})
+    """The result for the days in `own`. Counts are copied to single sites only after the shuffle.
+
+    A site listens to its groups only in the periods in which it reports.
+    """
+    period = F.floor(F.unix_date("wthr_date") / _PERIOD_DAYS).alias("period")
+    bundle = F.expr(f"site DIV {_BUNDLE_SITES} AS bundle")
+    audiences = materialize(
+        surroundings.select("site", "group", period)
+        .distinct()
+        .groupBy("group", "period", bundle)
+        .agg(F.sort_array(F.collect_list("site")).alias("listeners"))
+    )
+    tallies = of_groups.select("*", period)
+    near = lookup(tallies, audiences.hint("shuffle_hash"), ["group", "period"]).select(
+        "bundle", "listeners", "wthr_date", "avg_tmpr_c", "count", "sites"
+    )
+    without_own = own.select(
+        bundle, F.array("site"), "wthr_date", "avg_tmpr_c", -F.col("count"), -F.col("sites")
+    )
+    copies = (audiences.agg(F.sum(F.size("listeners"))).first()[0] or 0) * _PERIOD_DAYS
+    dealt = bound_tasks(near.union(without_own), copies, "bundle", "wthr_date")
+    keys, is_own = ["bundle", *_SITE_DAY], F.bool_or(F.col("count") < 0).alias("is_own")
     return (
-        _tally(near.union(without_own), _SITE_DAY)
-        .repartition(*_SITE_DAY)
-        .groupBy(*_SITE_DAY)
+        _tally(dealt.withColumn("site", F.explode("listeners")), keys, is_own)
+        .groupBy(*keys)
         .agg(
+            F.bool_or("is_own").alias("reports"),
             F.sum("sites").alias("neighbour_sites"),
             F.expr("percentile(avg_tmpr_c, 0.5, count)").alias("neighbour_c"),
         )
+        .where("reports")
+        .select(*_SITE_DAY, "neighbour_sites", "neighbour_c")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stayweave.models import recommendations
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import features, graphs, guests, partitioning, statistics
+from stayweave.operators import features, graphs, guests, partitioning, screening, statistics
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
@@ -166,3 +166,19 @@ def test_a_large_batch_finds_its_sessions_in_bounded_tasks(
     found, _ = sessions._rebuild(bookings, DailyLog(spark, str(tmp_path)), 0, guests.SESSION_GAP)
     assert_rows(found.groupBy("bookings").count(), [(2, ROWS // 2)])
     assert max(*loads, largest_partition(found)) < TASK_ROWS
+
+
+def test_temperatures_are_copied_to_their_neighbours_after_the_last_shuffle(spark):
+    own = spark.range(5).selectExpr(
+        "id AS site",
+        "DATE '2024-01-01' AS wthr_date",
+        "double(id) AS avg_tmpr_c",
+        "1L AS count",
+        "1L AS sites",
+    )
+    surroundings = own.selectExpr("site", "wthr_date", "0 AS group")
+    of_groups = own.selectExpr("0 AS group", *own.columns[1:])
+    found = screening._by_listing(surroundings, of_groups, own.where("site < 4"))
+    above_copies, copies, _ = plan_of(found).partition("Generate")
+    assert copies and "Exchange" not in above_copies
+    assert_rows(found.drop("wthr_date"), [(0, 4, 2.5), (1, 4, 2.5), (2, 4, 2.0), (3, 4, 1.5)])
