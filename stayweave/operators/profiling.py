@@ -6,18 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayweave.functions.numbers import finite
+from stayweave.operators import partitioning
 
 _COUNTS = ("row_count", "missing", "blank", "distinct_values", "top_count")
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """One row per `column_name`, from a single scan and with exact counts.
+    """One row per `column_name`, from a single scan of the values and with exact counts.
 
     `missing` values are null, NaN or infinite, and count neither as `distinct_values` nor for
     `top_count`, the rows of the most frequent one. `blank` text holds only spaces, or nothing.
     """
     values = F.array(*(_comparable(name, kind) for name, kind in table.dtypes))
-    counted = table.select(F.posexplode(values).alias("position", "value"))
+    counted = _in_small_tasks(table).select(F.posexplode(values).alias("position", "value"))
     counted = counted.groupBy("position", "value").count()
     # An entry without rows makes each column appear, also if the table is empty.
     columns = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
@@ -38,6 +39,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def _in_small_tasks(table: DataFrame) -> DataFrame:
+    """A task keeps each different value of its rows, and one file can hold millions of them."""
+    rows = table.count()
+    if rows <= partitioning.TASK_ROWS:
+        return table
+    hashable = (F.col(f"`{name}`") for name, kind in table.dtypes if "map<" not in kind)
+    # The partition tells exact copies apart, so that they are spread too.
+    dealt = table.withColumn("_deal", F.xxhash64(F.spark_partition_id(), *hashable))
+    return partitioning.bound_tasks(dealt, rows, "_deal").drop("_deal")
+
+
 def _comparable(name: str, kind: str) -> Column:
     """Text that is equal for equal values, and null for missing ones."""
     value = F.col(f"`{name}`")

@@ -12,6 +12,7 @@ from stayweave.operators import features, graphs, guests, partitioning, screenin
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
+from stayweave.operators.profiling import profile_columns
 from stayweave.operators.weather import daily_temperatures
 from stayweave.sources import sinks
 from stayweave.sources.stored import DailyLog
@@ -182,3 +183,9 @@ def test_temperatures_are_copied_to_their_neighbours_after_the_last_shuffle(spar
     above_copies, copies, _ = plan_of(found).partition("Generate")
     assert copies and "Exchange" not in above_copies
     assert_rows(found.drop("wthr_date"), [(0, 4, 2.5), (1, 4, 2.5), (2, 4, 2.0), (3, 4, 1.5)])
+
+
+def test_a_large_file_is_profiled_in_bounded_tasks(bookings, small_tasks):
+    profile = profile_columns(bookings.select("id", "hotel_id").coalesce(1))
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(profile))[1]) >= ROWS / TASK_ROWS
+    assert_rows(profile, [("id", ROWS, 0, 0, ROWS // 2, 2), ("hotel_id", ROWS, 0, 0, 100, 240)])
