@@ -14,6 +14,7 @@ from stayweave.operators.hotels import add_coordinates
 from stayweave.operators.joins import lookup
 from stayweave.operators.messages import MESSAGE_ORDER
 from stayweave.operators.ordering import ChunkedOrder
+from stayweave.operators.partitioning import treat_hot_keys_apart
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.temperatures import (
     FREEZING_C,
@@ -163,11 +164,13 @@ def compare_weather_feeds(files: DataFrame, messages: DataFrame) -> DataFrame:
 
 def reused_ids(bookings: DataFrame) -> DataFrame:
     """The ids that stand for more than one stay. Exact repeats of a stay do not count."""
-    stays = (
-        bookings.where(F.col("id").isNotNull())
-        .groupBy("id", "hotel_id", "srch_ci", "srch_co")
-        .count()
-    )
+    # Few rows repeat, so grouping them before the shuffle would only fill the reading tasks.
+    rows = bookings.where(F.col("id").isNotNull()).select("id", "hotel_id", "srch_ci", "srch_co")
+    return treat_hot_keys_apart(rows, "id", _several_stays, _several_stays)
+
+
+def _several_stays(rows: DataFrame) -> DataFrame:
+    stays = rows.groupBy(*rows.columns).count()
     nights = F.when(has_nights(), stay_nights())
     return (
         stays.groupBy("id")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from stayweave.models import recommendations
 from stayweave.models.temperature import estimate_held_out
-from stayweave.operators import features, graphs, guests, partitioning, screening, statistics
+from stayweave.operators import (
+    audits,
+    features,
+    graphs,
+    guests,
+    partitioning,
+    screening,
+    statistics,
+)
 from stayweave.operators.cleaning import clean
 from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
@@ -189,3 +197,9 @@ def test_a_large_file_is_profiled_in_bounded_tasks(bookings, small_tasks):
     profile = profile_columns(bookings.select("id", "hotel_id").coalesce(1))
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(profile))[1]) >= ROWS / TASK_ROWS
     assert_rows(profile, [("id", ROWS, 0, 0, ROWS // 2, 2), ("hotel_id", ROWS, 0, 0, 100, 240)])
+
+
+def test_reused_ids_are_found_in_bounded_tasks(bookings, small_tasks):
+    reused = audits.reused_ids(bookings)
+    assert_rows(reused.groupBy("stays", "spans_hotels").count(), [(2, True, ROWS // 2)])
+    assert largest_partition(reused) < TASK_ROWS
