@@ -10,6 +10,7 @@ from stayweave.functions.numbers import ROUNDING_NOISE
 from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.bookings import classify_stays, flag_children
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import estimate_sizes, treat_hot_keys_apart
 from stayweave.operators.statistics import COUNT_COLUMNS, leading_types, type_counts
 from stayweave.workspace import materialize
 
@@ -35,21 +36,38 @@ def roll_up_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
 
     `level` is the number of columns that a row is grouped by, which tells a subtotal from a group
     whose value is null.
+
+    Each guest's rows meet in one task, so the guests that the tasks count for a group add up.
     """
     levels = ["Country", "City", "month"]
-    located = lookup(bookings, hotels.select("hotel_id", "Country", "City"), "hotel_id")
-    return (
-        located.withColumns(
-            {"month": month_start(F.col("srch_ci")), "nights": F.coalesce(stay_nights(), F.lit(0))}
+    stays = bookings.select(
+        "user_id",
+        "hotel_id",
+        month_start(F.col("srch_ci")).alias("month"),
+        F.coalesce(stay_nights(), F.lit(0)).alias("nights"),
+    )
+    places = materialize(hotels.select("hotel_id", "Country", "City"))
+    located = lookup(stays, places.hint("shuffle_hash"), "hotel_id").drop("hotel_id")
+    level = F.explode(F.sequence(F.lit(0), F.lit(len(levels))))
+    grouped_by = {name: F.when(F.col("level") > n, F.col(name)) for n, name in enumerate(levels)}
+
+    def per_guest(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("level", level)
+            .withColumns(grouped_by)
+            .groupBy("user_id", "level", *levels)
+            .agg(F.count("*").alias("bookings"), F.sum("nights").alias("nights"))
         )
-        .rollup(*levels)
+
+    sizes = estimate_sizes(bookings.select("user_id"), "user_id")
+    return (
+        treat_hot_keys_apart(located, "user_id", per_guest, per_guest, sizes, len(levels) + 1)
+        .groupBy("level", *levels)
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count("*").alias("bookings"),
+            F.sum("bookings").alias("bookings"),
             F.sum("nights").alias("nights"),
-            F.count_distinct("user_id").alias("guests"),
+            F.count("user_id").alias("guests"),
         )
-        .select("level", *levels, "bookings", "nights", "guests")
     )
 
 

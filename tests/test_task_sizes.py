@@ -14,6 +14,7 @@ from stayweave.operators import (
     graphs,
     guests,
     partitioning,
+    reports,
     screening,
     statistics,
 )
@@ -203,3 +204,12 @@ def test_reused_ids_are_found_in_bounded_tasks(bookings, small_tasks):
     reused = audits.reused_ids(bookings)
     assert_rows(reused.groupBy("stays", "spans_hotels").count(), [(2, True, ROWS // 2)])
     assert largest_partition(reused) < TASK_ROWS
+
+
+def test_guests_are_rolled_up_in_bounded_tasks(spark, bookings, small_tasks):
+    hotels = spark.range(100).selectExpr("id AS hotel_id", "'North' AS Country", "id % 2 AS City")
+    totals = reports.roll_up_bookings(bookings, hotels)
+    assert re.search(r"hashpartitioning\(user_id#\w+, \d+\), REPARTITION_BY_NUM", plan_of(totals))
+    half = ROWS // 2
+    expected = [(0, ROWS, half), (1, ROWS, half), *[(2, half, half), (3, half, half)] * 2]
+    assert_rows(totals.select("level", "bookings", "guests"), expected)
