@@ -121,10 +121,12 @@ def stream_check_in_weather(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     table = Journal(spark, inputs.output("check_in_weather"))
+    hotels = materialize(inputs.hotels("Geohash"))
     matches = bookings.match_check_in_weather(
         inputs.booking_stream(),
         decode_weather(inputs.weather_stream(table.path)),
-        materialize(inputs.hotels("Geohash")),
+        hotels,
+        busy=bookings.busy_cells(inputs.raw_bookings(), hotels, table.path),
     )
     return _fill(table, runner.append_rows(matches, table), inputs)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +14,7 @@ from stayweave.functions.stays import has_nights
 from stayweave.operators.bookings import classify_stays, flag_children, label_year, repair_dates
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand
 from stayweave.operators.joins import lookup
+from stayweave.operators.partitioning import estimate_sizes
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.statistics import (
     add_up_counts,
@@ -21,27 +24,22 @@ from stayweave.operators.statistics import (
 )
 from stayweave.operators.validation import flag_known_hotels
 from stayweave.sources.stored import Journal, KeyedTable
-from stayweave.streaming.runner import accumulate, append_rows
+from stayweave.streaming.runner import accumulate, append_rows, has_begun
+from stayweave.workspace import materialize
 
 _HEALTH_COUNTS = ("bookings", "reversed", "undated", "without_hotel")
 
 _BROADCAST_HOTELS = 100_000
 _HOTEL_LANES = 8
 
+# Fewer than a thousand cells can each hold more than this share of the bookings.
+_BUSY_SHARE = 0.001
+_TELLING_BOOKINGS = 100_000
 
-def enriched_bookings(stream: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Each booking with repaired dates, its `year`, and its hotel's details if it has any.
 
-    A task holds only hotels, and the bookings pass through it unsorted. A stream's joins do not
-    adapt to skew, so with too many hotels to broadcast, the bookings of each are dealt into lanes.
-    """
-    repaired = repair_dates(stream)
-    if hotels.count() <= _BROADCAST_HOTELS:
-        return label_year(lookup(repaired, F.broadcast(hotels), "hotel_id", "left"))
-    dealt = repaired.withColumn("_lane", F.pmod(F.hash("id", "srch_ci"), _HOTEL_LANES))
-    copies = hotels.withColumn("_lane", F.explode(F.lit(list(range(_HOTEL_LANES)))))
-    found = lookup(dealt, copies.hint("shuffle_hash"), ["hotel_id", "_lane"], "left")
-    return label_year(found.drop("_lane"))
+def enriched_bookings(stream: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Each booking with repaired dates, its `year`, and its hotel's details if it has any."""
+    return label_year(_attach_hotels(repair_dates(stream), hotels, "left"))
 
 
 def suspicious_gaps(stream: DataFrame, band: IdleBand = SUSPICIOUS) -> DataFrame:
@@ -122,27 +120,69 @@ def store_distinct(stream: DataFrame, stored: Journal) -> DataStreamWriter:
     return append_rows(seen.where("_is_new").drop("_is_new"), stored).outputMode("update")
 
 
+def busy_cells(arrived: DataFrame, hotels: DataFrame, folder: str) -> list[str] | None:
+    """The cells with a notable share of the bookings, for the stream that writes into `folder`.
+
+    A new stream judges by the bookings that have `arrived`, notes the cells in its folder, and
+    keeps to them for good. The answer is None if it began with too few bookings to tell.
+    """
+    spark = arrived.sparkSession
+    noted = Journal(spark, f"{folder}/_busy_cells")
+    if not noted.versions() and not has_begun(spark, folder):
+        located = lookup(estimate_sizes(arrived, "hotel_id"), _cells(hotels), "hotel_id")
+        loads = materialize(located.groupBy("Geohash").agg(F.sum("rows").alias("rows")))
+        total = loads.agg(F.sum("rows")).first()[0] or 0
+        if total >= _TELLING_BOOKINGS:
+            noted.append(loads.where(F.col("rows") > _BUSY_SHARE * total), 0)
+    return [row.Geohash for row in noted.read().collect()] if noted.versions() else None
+
+
 def match_check_in_weather(
-    stream: DataFrame, weather: DataFrame, hotels: DataFrame, lanes: int = 16
+    stream: DataFrame,
+    weather: DataFrame,
+    hotels: DataFrame,
+    lanes: int = 16,
+    busy: Sequence[str] | None = None,
 ) -> DataFrame:
     """A row for each booking and each decoded `weather` message of its cell and check-in.
 
     Either side may come first by any length of time, so both stay in the state store, by cell and
     day. A match appears in the batch that brings the later of its two rows, exactly once.
 
-    A stream's joins do not adapt to skew. So bookings are dealt into `lanes`, and every lane gets
-    a copy of each hotel and reading. The number must not change once a stream has a checkpoint.
+    A stream's joins do not adapt to skew. So the bookings of the `busy` cells, by default of all,
+    are dealt into `lanes`, and every lane gets a copy of each reading. Other cells store a reading
+    once. Neither argument affects the matches, and neither may change once there is a checkpoint.
     """
-    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    cells = hotels.where("Geohash IS NOT NULL").select("hotel_id", "Geohash", every_lane)
+    own_lanes = F.lit(lanes)
+    if busy is not None:
+        own_lanes = F.when(F.col("geohash").isin(*busy), lanes).otherwise(1)
+    every_lane = F.explode(F.sequence(F.lit(0), own_lanes - 1)).alias("lane")
+    lane = F.pmod(F.xxhash64("id", "hotel_id"), own_lanes).cast("int").alias("lane")
     check_ins = repair_dates(stream).select("id", "hotel_id", "srch_ci")
-    dealt = check_ins.withColumn("lane", F.pmod(F.xxhash64("id", "hotel_id"), lanes).cast("int"))
+    located = _attach_hotels(check_ins, _cells(hotels), "inner")
     measured = ["msg_partition", "msg_offset", "avg_tmpr_c"]
     readings = with_columns_once(
         weather.where(is_finite(F.col("avg_tmpr_c"))), {"srch_ci": parse_date(F.col("wthr_date"))}
     ).select("geohash", "srch_ci", *measured, every_lane)
     return (
-        dealt.join(cells, ["hotel_id", "lane"])
+        located.select("hotel_id", lane, "id", "srch_ci", "geohash")
         .join(readings, ["geohash", "srch_ci", "lane"])
         .select(*check_ins.columns, *measured)
     )
+
+
+def _cells(hotels: DataFrame) -> DataFrame:
+    return hotels.where("Geohash IS NOT NULL").select("hotel_id", "Geohash")
+
+
+def _attach_hotels(bookings: DataFrame, hotels: DataFrame, how: str) -> DataFrame:
+    """Join `hotels` so that a task holds only those, and the bookings pass through it unsorted.
+
+    A stream's joins do not adapt to skew, so with too many hotels to broadcast, the bookings of
+    each are dealt into lanes.
+    """
+    if hotels.count() <= _BROADCAST_HOTELS:
+        return lookup(bookings, F.broadcast(hotels), "hotel_id", how)
+    dealt = bookings.withColumn("_lane", F.pmod(F.hash("id", "srch_ci"), _HOTEL_LANES))
+    copies = hotels.withColumn("_lane", F.explode(F.lit(list(range(_HOTEL_LANES)))))
+    return lookup(dealt, copies.hint("shuffle_hash"), ["hotel_id", "_lane"], how).drop("_lane")

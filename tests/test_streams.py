@@ -146,6 +146,48 @@ def test_the_bookings_of_one_cell_and_day_spread_over_tasks(spark, tmp_path):
     assert sum(per_task) == 3000 and max(per_task) < 1100
 
 
+def test_only_cells_that_were_busy_at_the_start_get_lanes(spark, tmp_path, monkeypatch):
+    def check_ins(hotel, ids):
+        return [{"id": number, "hotel_id": hotel, "srch_ci": "2024-01-01"} for number in ids]
+
+    monkeypatch.setattr(bookings, "_TELLING_BOOKINGS", 1000, raising=False)
+    cells = {"1": "u09t", "2": "u09w"}
+    weather = [{"geohash": c, "wthr_date": "2024-01-01", "avg_tmpr_c": 1.0} for c in cells.values()]
+    readings = records(weather * 2)
+    feed = Feed(
+        tmp_path,
+        hotel_messages=records({"Id": hotel, "Geohash": cell} for hotel, cell in cells.items()),
+    )
+    feed.deliver("bookings", check_ins(1, range(3000)))
+    feed.deliver("weather_messages", readings[:2])
+    files = streams.stream_check_in_weather(spark, feed.config).inputFiles()
+    assert max(pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files) < 1100
+
+    # The second cell is now just as busy, but its stored reading lies in the first lane only.
+    feed.deliver("bookings", check_ins(2, range(3000, 6000)))
+    feed.deliver("weather_messages", readings[2:])
+    matches = streams.stream_check_in_weather(spark, feed.config)
+    assert_matches_sql(matches, feed.folder, sql_for(streams.stream_check_in_weather))
+    assert matches.count() == 12_000
+    state = spark.read.format("statestore").option("joinSide", "right")
+    stored = state.load(f"{feed.output}/check_in_weather/_checkpoint")
+    assert_rows(stored.groupBy("value.geohash").count(), [("u09t", 2 * 16), ("u09w", 2)])
+
+
+def test_a_stream_that_began_with_few_bookings_keeps_all_lanes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bookings, "_TELLING_BOOKINGS", 1000, raising=False)
+    weather = {"geohash": "u09t", "wthr_date": "2024-01-01", "avg_tmpr_c": 1.0}
+    feed = Feed(
+        tmp_path,
+        hotel_messages=records([{"Id": "1", "Geohash": "u09t"}, {"Id": "2", "Geohash": "u09w"}]),
+    )
+    feed.deliver("bookings", [{"id": n, "hotel_id": 1, "srch_ci": "2024-01-01"} for n in range(20)])
+    assert streams.stream_check_in_weather(spark, feed.config).count() == 0
+    feed.deliver("bookings", [{"id": number, "hotel_id": 2} for number in range(100_000)])
+    feed.deliver("weather_messages", records([weather]))
+    assert streams.stream_check_in_weather(spark, feed.config).count() == 20
+
+
 def test_a_late_row_joins_sessions_that_span_days(spark, tmp_path):
     start, feed = datetime(2024, 1, 1), Feed(tmp_path)
     rows = [{"user_id": 1, "booked_at": start + timedelta(minutes=30 * n)} for n in range(600)]
