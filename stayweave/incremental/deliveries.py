@@ -13,6 +13,7 @@ from stayweave.operators.cleaning import clean, cleaned_schema
 from stayweave.operators.gaps import SUSPICIOUS, IdleBand, exclude_hotels, summarise_gaps
 from stayweave.operators.joins import lookup
 from stayweave.operators.messages import HOTEL_FIELDS
+from stayweave.operators.partitioning import tasks_for
 from stayweave.sources import folders
 from stayweave.sources.sinks import is_complete, read_by_year, replace_years, write_by_year
 from stayweave.sources.stored import InputLedger, KeyedTable
@@ -89,6 +90,10 @@ class CleanedFolder:
 
     def refresh(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
         """Make the folder equal a cleaning of the table from scratch, and return its rows."""
+        with tasks_for(self.spark, table.rows_to_merge()):
+            return self._refresh(table, listings)
+
+    def _refresh(self, table: KeyedTable, listings: DataFrame) -> DataFrame:
         latest, (last_refresh, reflected) = table.versions()[-1], self._state()
         bookings = repair_dates(table.read().drop(DELIVERY))
         schema, digests = cleaned_schema(bookings, listings), materialize(_digests(listings))
@@ -121,10 +126,12 @@ class CleanedFolder:
 
         Returns false, having changed nothing, if so much is stale that starting over is cheaper.
         """
+        counts = current.groupBy("hotel_id", "year").count()
+        stale = F.when(F.col("stale"), F.col("count")).otherwise(0)
         years = (
-            lookup(current, hotels.withColumn("stale", F.lit(True)), "hotel_id", "left")
+            lookup(counts, hotels.withColumn("stale", F.lit(True)), "hotel_id", "left")
             .groupBy("year")
-            .agg(F.count("*").alias("rows"), F.count("stale").alias("stale"))
+            .agg(F.sum("count").alias("rows"), F.sum(stale).alias("stale"))
             .collect()
         )
         if sum(row.stale for row in years) > self.patch_up_to * sum(row.rows for row in years):

@@ -27,21 +27,27 @@ def clean(bookings: DataFrame, listings: DataFrame, summary: DataFrame) -> DataF
     filter, the window and the join with the listings share one shuffle.
     """
     published = listings.groupBy("hotel_id").agg(F.count("*").alias("listings"))
-    valid = summary.where("gaps = 0").join(published, "hotel_id")
-    sizes = materialize(valid.selectExpr("hotel_id", "bookings * listings AS rows"))
+    # The bookings of a hotel that is dropped reach a task as well, so it has a size too.
+    sizes = materialize(
+        summary.join(published, "hotel_id", "left")
+        .withColumn("valid", F.expr("gaps = 0 AND listings IS NOT NULL"))
+        .selectExpr("hotel_id", "valid", "bookings * IF(valid, listings, 1) AS rows")
+    )
+    valid = sizes.where("valid")
     details = listings.select("hotel_id", *HOTEL_FIELDS)
 
     def together(rows: DataFrame) -> DataFrame:
-        kept = rows.join(sizes.select("hotel_id"), "hotel_id", "semi").select(*rows.columns)
+        kept = rows.join(valid.select("hotel_id"), "hotel_id", "semi").select(*rows.columns)
         preceded = add_idle_days(kept, whole_hotels=True)
         return preceded.join(details, "hotel_id").select(*preceded.columns, *HOTEL_FIELDS)
 
     def spread_out(rows: DataFrame) -> DataFrame:
         # In a table of their own, Spark sees how few the listings of these hotels are. It then
         # brings them to the bookings, instead of gathering each hotel's bookings in one task.
-        large = sizes.where(is_hot())
+        large = valid.where(is_hot())
         own = materialize(lookup(details, large.select("hotel_id"), "hotel_id", "semi"))
-        preceded = add_idle_days(rows, expected_rows=large.agg(F.sum("rows")).first()[0])
+        kept = lookup(rows, materialize(large.select("hotel_id")), "hotel_id", "semi")
+        preceded = add_idle_days(kept, expected_rows=large.agg(F.sum("rows")).first()[0] or 0)
         return pair_with_listings(preceded, own)
 
     known = bookings.where(F.col("hotel_id").isNotNull())

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stayweave.incremental import deliveries
 from stayweave.models import recommendations
 from stayweave.models.temperature import estimate_held_out
 from stayweave.operators import (
@@ -23,7 +24,7 @@ from stayweave.operators.gaps import summarise_gaps
 from stayweave.operators.messages import HOTEL_FIELDS
 from stayweave.operators.profiling import profile_columns
 from stayweave.operators.weather import daily_temperatures
-from stayweave.sources import sinks
+from stayweave.sources import sinks, stored
 from stayweave.sources.stored import DailyLog
 from stayweave.streaming import bookings as booking_streams, sessions
 from stayweave.workspace import materialize
@@ -111,6 +112,63 @@ def test_a_large_hotel_is_cleaned_in_bounded_tasks(spark, bookings, small_tasks,
     assert largest_partition(cleaned) < 3 * TASK_ROWS
 
 
+def test_a_large_invalid_hotel_is_not_gathered_in_one_task(spark, bookings, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", TASK_ROWS)
+    gathered, bound = [], partitioning.bound_tasks
+
+    def count_and_bound(rows, *arguments):
+        gathered.append(rows.count())
+        return bound(rows, *arguments)
+
+    monkeypatch.setattr(partitioning, "bound_tasks", count_and_bound)
+    day = F.expr("date_add(DATE '2024-01-01', CAST(IF(id < 50, 0, id % 2 * 10) AS int))")
+    booked = bookings.withColumns({"hotel_id": (F.col("id") >= 50).cast("long"), "srch_ci": day})
+    details = (F.lit("text").alias(name) for name in HOTEL_FIELDS)
+    listings = spark.range(2).select(F.col("id").alias("hotel_id"), *details)
+    cleaned = clean(booked, listings, summarise_gaps(booked))
+    assert_rows(cleaned.groupBy("hotel_id").count(), [(0, 100)])
+    assert gathered == [100]
+
+
+def test_a_refresh_reads_and_groups_in_bounded_tasks(
+    spark, bookings, monkeypatch, settings, tmp_path
+):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", ROWS // 16)
+    settings(
+        {
+            "spark.sql.files.openCostInBytes": 1,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+        }
+    )
+    loads = []
+
+    def measure_and_summarise(rows, band):
+        loads.extend(map(largest_partition, (rows, rows.select("id").distinct())))
+        return summarise_gaps(rows, band)
+
+    monkeypatch.setattr(deliveries, "summarise_gaps", measure_and_summarise)
+    table = deliveries.booking_table(spark, str(tmp_path / "stored"))
+    deliveries.store_first_delivery(table, bookings.coalesce(1))
+    details = (F.lit("text").alias(name) for name in HOTEL_FIELDS)
+    listings = spark.range(100).select(F.col("id").alias("hotel_id"), *details)
+    cleaned = deliveries.CleanedFolder(spark, str(tmp_path / "cleaned")).refresh(table, listings)
+    assert cleaned.count() == ROWS
+    assert loads[0] <= ROWS / 8 and loads[1] < ROWS / 16
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_many_changes_are_merged_without_sorting(spark, bookings, monkeypatch, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(stored, "_FEW_CHANGED_BYTES", 0, raising=False)
+    table = deliveries.booking_table(spark, str(tmp_path))
+    rows = bookings.withColumn("id", F.nullif("id", F.lit(0)))
+    table.upsert(rows.withColumn("delivery", F.lit(0)), 0)
+    restated = rows.where("user_id < 50 AND hotel_id % 2 = 0")
+    table.upsert(restated.withColumn("delivery", F.lit(1)), 1)
+    assert_rows(table.read().groupBy("delivery").count(), [(0, ROWS - 98), (1, 50)])
+    assert "Sort" not in plan_of(table.read())
+
+
 @pytest.mark.parametrize("write", [sinks.write_by_year, sinks.replace_years])
 def test_years_are_written_without_sorting(spark, tmp_path, monkeypatch, write):
     setting, limits, writer = "spark.sql.maxConcurrentOutputFileWriters", [], sinks._year_writer
