screen_weather_by_neighbours: shuffle less to reach the neighbours

Symptom: Screening 3.0 million readings, 17 MB of files, shuffled 751 MB.
Evidence: Each reading was tallied under its site and again under a cube of one or two sites, and four steps shuffled rows per day: tallies 73 MB, their sizes 58 MB, listeners 47 MB, their join 93 MB. Dealing them day by day with lists of 64-bit site numbers took 346 MB more.
Fix: Use a site's counts as they are and tally only cubes of at least 8 sites. Find listeners per period, name them by their seat in the bundle, and deal a few days at a time, fewer where sites are crowded. Task counts follow the rows, and no broadcast is added.
Effect: at 1 GB of input CPU 2189 -> 1836 s, shuffle 8.65 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 608 -> 302 MB; at 6 GB of input CPU 11716 -> 11977 s, shuffle 50.50 -> 22.99 GB, spill 5.14 -> 0.00 GB, read 17.73 -> 12.08 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 956 -> 839 MB; with hot keys, at 1 GB of input CPU 2165 -> 2072 s, shuffle 8.64 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 608 -> 302 MB.

@@ -2,9 +2,10 @@
 
 Sites are never paired day by day. Their surroundings are worked out once, as groups that many sites
 share, and a group's readings of a day travel as counts per temperature, once to each bundle of
-nearby sites. A site's own readings are then taken out of the sum of its groups. A group with many
-different temperatures is not copied to the sites around it; their medians are narrowed down from
-its counts per range.
+nearby sites. Where sites are sparse each is a group by itself, whose counts need no adding up. A
+site's own readings are then taken out of the sum of its groups. A group with many different
+temperatures is not copied to the sites around it; their medians are narrowed down from its counts
+per range.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from stayweave.functions.dates import parse_date
 from stayweave.functions.geo import is_usable_point
 from stayweave.functions.numbers import is_finite
 from stayweave.operators.joins import lookup
-from stayweave.operators.partitioning import bound_tasks, treat_hot_keys_apart
+from stayweave.operators.partitioning import TASK_ROWS, bound_tasks, treat_hot_keys_apart
 from stayweave.operators.projection import with_columns_once
 from stayweave.operators.selection import medians_of_unions
 from stayweave.operators.spatial import cover_surroundings, lone_group
@@ -26,14 +27,21 @@ UNCHECKED, OUTLIER, PLAUSIBLE = "unchecked", "outlier", "plausible"
 
 _SITE_DAY = ["site", "wthr_date"]
 _GROUP_DAY = ["group", "wthr_date"]
+_GROUP_PERIOD = ["group", "period"]
 
 # The most temperatures of a group and day that are listed for a site. Either way is exact.
 _FEW_TEMPERATURES = 128
+# Fewer sites seldom measure the same temperature, so adding up their counts would save no rows.
+_MIN_MEMBERS = 8
 
 # Sites are numbered patch by patch, so that those of a bundle share most of their groups.
 _PATCH_DEGREES = 2
+# A site's seat in its bundle fits a tinyint.
 _BUNDLE_SITES = 128
 _PERIOD_DAYS = 32
+# So many of the largest lots fit in a task. Lots fill tasks unevenly, so those get some headroom.
+_LOTS_PER_TASK = 10
+_HEADROOM = 1.5
 
 
 def screen_by_neighbours(
@@ -68,22 +76,53 @@ def _neighbours(readings: DataFrame, sites: DataFrame, radius_km: float) -> Data
     own = materialize(treat_hot_keys_apart(measured, "site", _count_by_window, _count_by_join))
     days, size = own.where("sites = 1").select(*_SITE_DAY), own.count()
 
-    around, members = map(materialize, cover_surroundings(sites, radius_km))
-    shared = bound_tasks(lookup(own, members, "site"), 2 * size, *_GROUP_DAY, "avg_tmpr_c")
-    of_groups = materialize(_tally(shared, _GROUP_DAY))
-    surroundings = lookup(days, around.hint("shuffle_hash"), "site")
-    sizes = bound_tasks(of_groups, 2 * size, *_GROUP_DAY).groupBy(*_GROUP_DAY).count()
-    varied = materialize(sizes.where(F.col("count") > _FEW_TEMPERATURES).drop("count"))
+    alone = lone_group(F.col("site"))
+    around, members = cover_surroundings(sites, radius_km, min_members=_MIN_MEMBERS)
+    around, in_crowds = materialize(around), materialize(members.where(F.col("group") != alone))
+    shared = bound_tasks(lookup(own, in_crowds, "site"), 2 * size, *_GROUP_DAY, "avg_tmpr_c")
+    of_crowds = materialize(_tally(shared, _GROUP_DAY))
+    of_sites = own.withColumn("group", alone).drop("site")
+    of_groups = of_crowds.unionByName(of_sites)
+    varied = materialize(_varied_days(of_sites, of_crowds, 2 * size))
     if varied.isEmpty():
-        return _by_listing(surroundings, of_groups, own)
+        return _by_listing(_around_by_period(days, around), of_groups, own)
 
+    surroundings = lookup(days, around.hint("shuffle_hash"), "site")
     beside_varied = lookup(surroundings, varied, _GROUP_DAY, "semi")
     busy = materialize(beside_varied.select(*_SITE_DAY).distinct())
-    quiet, quiet_own = (lookup(rows, busy, _SITE_DAY, "anti") for rows in (surroundings, own))
+    quiet_days, quiet_own = (lookup(rows, busy, _SITE_DAY, "anti") for rows in (days, own))
+    quiet = _around_by_period(quiet_days, around)
     listed = _by_listing(quiet, lookup(of_groups, varied, _GROUP_DAY, "anti"), quiet_own)
     return listed.union(_by_narrowing(busy, around, of_groups))
 
 
+def _varied_days(of_sites: DataFrame, of_crowds: DataFrame, expected_rows: int) -> DataFrame:
+    """The groups and days with too many different temperatures to list."""
+    # A site's first temperature of a day is usually its only one, and is not shuffled.
+    further = of_sites.where("sites = 0").select(*_GROUP_DAY, F.lit(1).alias("skipped"))
+    rows = further.union(of_crowds.select(*_GROUP_DAY, F.lit(0)))
+    sizes = bound_tasks(rows, expected_rows, *_GROUP_DAY).groupBy(*rows.columns).count()
+    return sizes.where(F.col("count") + F.col("skipped") > _FEW_TEMPERATURES).select(*_GROUP_DAY)
+
+
+def _around_by_period(days: DataFrame, around: DataFrame) -> DataFrame:
+    """The groups around each site, for only the first of its `days` in each period."""
+    periods = days.groupBy("site", _period()).agg(F.min("wthr_date").alias("first"))
+    calendars = periods.groupBy("site").agg(F.sort_array(F.collect_list("first")).alias("firsts"))
+    pairs = materialize(lookup(around, calendars, "site"))
+    size = pairs.agg(F.sum(F.size("firsts"))).first()[0] or 0
+    dealt = bound_tasks(pairs, size, "group", _bundle())
+    return dealt.select("site", "group", F.explode("firsts").alias("wthr_date"))
+
+
+def _period(days: int = _PERIOD_DAYS) -> Column:
+    return F.floor(F.unix_date("wthr_date") / days)
+
+
+def _bundle() -> Column:
+    return F.expr(f"site DIV {_BUNDLE_SITES}")
+
+
 def _count_by_window(readings: DataFrame) -> DataFrame:
     """The `count` of each temperature. A site is counted in `sites` once a day, with its lowest."""
     counts = readings.groupBy(*_SITE_DAY, "avg_tmpr_c").count()
@@ -106,28 +145,32 @@ def _tally(counts: DataFrame, keys: list[str], *extra: Column) -> DataFrame:
 def _by_listing(surroundings: DataFrame, of_groups: DataFrame, own: DataFrame) -> DataFrame:
     """The result for the days in `own`. Counts are copied to single sites only after the shuffle.
 
-    A site listens to its groups only in the periods in which it reports.
+    A site listens to its groups only in the periods in which it reports. A bundle's days are dealt
+    in lots, because the rows of successive days repeat their listeners and so compress well.
     """
-    period = F.floor(F.unix_date("wthr_date") / _PERIOD_DAYS).alias("period")
-    bundle = F.expr(f"site DIV {_BUNDLE_SITES} AS bundle")
-    audiences = materialize(
-        surroundings.select("site", "group", period)
-        .distinct()
-        .groupBy("group", "period", bundle)
-        .agg(F.sort_array(F.collect_list("site")).alias("listeners"))
-    )
-    tallies = of_groups.select("*", period)
-    near = lookup(tallies, audiences.hint("shuffle_hash"), ["group", "period"]).select(
+    period, bundle = _period().alias("period"), _bundle().alias("bundle")
+    seat = (F.col("site") % _BUNDLE_SITES).cast("tinyint")
+    listeners = F.sort_array(F.collect_set(seat)).alias("listeners")
+    audiences = materialize(surroundings.groupBy("group", period, bundle).agg(listeners))
+    sent, copies, lot_days = _traffic(audiences)
+    tallies = bound_tasks(of_groups.select("*", period), sent, *_GROUP_PERIOD)
+    audiences = bound_tasks(audiences, sent, *_GROUP_PERIOD)
+    near = tallies.join(audiences.hint("shuffle_hash"), _GROUP_PERIOD).select(
         "bundle", "listeners", "wthr_date", "avg_tmpr_c", "count", "sites"
     )
     without_own = own.select(
-        bundle, F.array("site"), "wthr_date", "avg_tmpr_c", -F.col("count"), -F.col("sites")
+        bundle, F.array(seat), "wthr_date", "avg_tmpr_c", -F.col("count"), -F.col("sites")
     )
-    copies = (audiences.agg(F.sum(F.size("listeners"))).first()[0] or 0) * _PERIOD_DAYS
-    dealt = bound_tasks(near.union(without_own), copies, "bundle", "wthr_date")
-    keys, is_own = ["bundle", *_SITE_DAY], F.bool_or(F.col("count") < 0).alias("is_own")
+    lot = F.hash("bundle", _period(lot_days))
+    copied = (
+        bound_tasks(near.union(without_own), _HEADROOM * copies, lot)
+        .withColumn("lot", lot)
+        .withColumn("seat", F.explode("listeners"))
+        .withColumn("site", F.col("bundle") * _BUNDLE_SITES + F.col("seat"))
+    )
+    keys, is_own = ["lot", *_SITE_DAY], F.bool_or(F.col("count") < 0).alias("is_own")
     return (
-        _tally(dealt.withColumn("site", F.explode("listeners")), keys, is_own)
+        _tally(copied, keys, is_own)
         .groupBy(*keys)
         .agg(
             F.bool_or("is_own").alias("reports"),
@@ -139,6 +182,21 @@ def _by_listing(surroundings: DataFrame, of_groups: DataFrame, own: DataFrame) -
     )
 
 
+def _traffic(audiences: DataFrame) -> tuple[int, int, int]:
+    """About how many rows all bundles get and how many all sites, and the days of a lot.
+
+    The busiest bundle decides the days, down to a single one if a place is crowded.
+    """
+    daily = audiences.groupBy("bundle", "period").agg(
+        F.count("*").alias("sent"), F.sum(F.size("listeners")).alias("copies")
+    )
+    sent, copies, busiest = daily.agg(F.sum("sent"), F.sum("copies"), F.max("copies")).first()
+    if not sent:
+        return 0, 0, 1
+    lot_days = min(max(1, TASK_ROWS // (_LOTS_PER_TASK * busiest)), _PERIOD_DAYS)
+    return sent * _PERIOD_DAYS, copies * _PERIOD_DAYS, lot_days
+
+
 def _by_narrowing(days: DataFrame, around: DataFrame, of_groups: DataFrame) -> DataFrame:
     near = lookup(days, around, "site").withColumn("sign", F.lit(1))
     unions = materialize(near.union(days.select("*", lone_group(F.col("site")), F.lit(-1))))

@@ -65,13 +65,14 @@ def nearest_within(
 
 
 def cover_surroundings(
-    sites: DataFrame, radius_km: float, few_distances: int = _FEW_DISTANCES
+    sites: DataFrame, radius_km: float, few_distances: int = _FEW_DISTANCES, min_members: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Divide the sites within `radius_km` of each site, itself included, into shared groups.
 
     `sites` has one row per `site`, with `lat` and `lng`. Both results pair a `site` with a `group`:
     first the groups around each site, then the members of each group. A cube that lies wholly
-    within the radius is one group however crowded it is. Only sites near the rim stand alone.
+    within the radius is one group however crowded it is. Sites near the rim stand alone, and so do
+    those of a cube with fewer than `min_members`.
     """
     reach, places = _chord_km(radius_km), materialize(_locate(sites))
     side, place = 2 * (reach + _SLACK_KM), places.columns
@@ -83,16 +84,18 @@ def cover_surroundings(
         side /= 4
         cubes = _summarise_cubes(places, side, _group(level, F.min("site")), cuts=2)
         inside = _box_distance(point, box, farthest=True) <= reach - _SLACK_KM
-        crowded = (F.col("points") > few_distances) & F.lit(side > _SLACK_KM)
+        shared = (inside & (F.col("points") >= min_members)).alias("shared")
+        crowded = ((F.col("points") > few_distances) & F.lit(side > _SLACK_KM)).alias("crowded")
         hits = materialize(
             lookup(frontier, cubes, "parent")
             .where(_box_distance(point, box) <= reach + _SLACK_KM)
-            .select(*place, "cube", "group", inside.alias("inside"), crowded.alias("crowded"))
+            .select(*place, "cube", "group", inside.alias("inside"), shared, crowded)
         )
         in_cubes = places.select(_cube(side), "site", "lat", "lng")
         in_cubes = in_cubes.toDF("cube", "other", "lat_b", "lng_b")
-        whole, on_rim = hits.where("inside"), hits.where("NOT inside")
-        singles = lookup(on_rim.where("NOT crowded"), in_cubes, "cube").where(distance <= radius_km)
+        whole, on_rim = hits.where("shared"), hits.where("NOT inside")
+        sparse = hits.where("IF(inside, NOT shared, NOT crowded)")
+        singles = lookup(sparse, in_cubes, "cube").where(F.col("inside") | (distance <= radius_km))
         around += [whole.select("site", "group"), singles.select("site", alone)]
         used = whole.select("cube", "group").distinct()
         members.append(lookup(in_cubes, used, "cube").select("other", "group"))

@@ -3,7 +3,7 @@
 import itertools
 import random
 import statistics
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -80,6 +80,50 @@ def test_the_groups_around_a_site_hold_each_near_site_once(spark):
     assert_rows(around.join(members.toDF("member", "group"), "group").drop("group"), near)
 
 
+def test_small_cubes_give_their_sites_one_by_one(spark):
+    rng = random.Random(5)
+    points = scatter(rng, 150, 0.4) + scatter(rng, 150, 0.01)
+    sites = table_of(spark, points).withColumnRenamed("key", "site")
+    around, members = cover_surroundings(sites, 50, few_distances=4, min_members=8)
+    pairs = itertools.product(range(len(points)), repeat=2)
+    near = [(a, b) for a, b in pairs if brute_force.distance_km(points[a], points[b]) <= 50]
+    assert_rows(around.join(members.toDF("member", "group"), "group").drop("group"), near)
+    sizes = {row["count"] for row in members.groupBy("group").count().collect()}
+    assert min(sizes - {1}) >= 8
+
+
+def test_only_the_readings_of_a_crowd_are_added_up_in_groups(spark, monkeypatch):
+    rng = random.Random(6)
+    crowd = [(48 + step * 1e-4, 2.0) for step in range(9)]
+    # More sites than one bundle holds, on days of several periods.
+    sparse = [(48.1 + row * 0.2, 2.1 + column * 0.3) for row in range(12) for column in range(12)]
+    days = [date(1969, 12, 30) + timedelta(step) for step in (0, 1, 2, 40, 9000)]
+    taken = itertools.product(crowd + sparse, days)
+    readings = [(*at, day, float(rng.randint(-9, 9))) for at, day in taken if rng.random() < 0.8]
+    readings += readings[::7] + [(*reading[:3], 30.0) for reading in readings[::11]]
+    rows = [(lat, lng, str(day), own) for lat, lng, day, own in readings]
+    rows += [(*rows[0][:column], None, *rows[0][column + 1 :]) for column in range(4)]
+    added, tally = [], screening._tally
+
+    def count_and_tally(counts, keys, *extra):
+        if "group" in keys:
+            added.append(counts.count())
+        return tally(counts, keys, *extra)
+
+    monkeypatch.setattr(screening, "_tally", count_and_tally)
+    schema = "lat double, lng double, wthr_date string, avg_tmpr_c double"
+    found = screen_by_neighbours(spark.createDataFrame(rows, schema))
+    expected = []
+    for reading in readings:
+        site, day = reading[:2], reading[2]
+        others = (other for other in readings if other[2] == day and other[:2] != site)
+        near = [other for other in others if brute_force.distance_km(site, other[:2]) <= 50]
+        median = statistics.median(other[3] for other in near) if near else None
+        expected.append((*reading, len({other[:2] for other in near}), median))
+    assert_rows(found.drop("status"), expected)
+    assert added == [len({reading for reading in readings if reading[:2] in crowd})]
+
+
 def test_a_crowded_place_is_not_paired_out(spark):
     sites = table_of(spark, scatter(random.Random(3), 5000, 0.02)).withColumnRenamed("key", "site")
     assert cover_surroundings(sites, 50)[0].count() <= 8 * 5000

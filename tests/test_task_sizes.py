@@ -252,6 +252,14 @@ def test_temperatures_are_copied_to_their_neighbours_after_the_last_shuffle(spar
     assert_rows(found.drop("wthr_date"), [(0, 4, 2.5), (1, 4, 2.5), (2, 4, 2.0), (3, 4, 1.5)])
 
 
+@pytest.mark.parametrize(("groups", "days"), [(0, 1), (5, 32), (50, 5), (5000, 1)])
+def test_a_busier_bundle_of_sites_is_dealt_in_shorter_lots(spark, groups, days):
+    audiences = spark.range(groups).selectExpr(
+        "id AS group", "0 AS period", "0 AS bundle", "sequence(1, 100) AS listeners"
+    )
+    assert screening._traffic(audiences) == (32 * groups, 3200 * groups, days)
+
+
 def test_a_large_file_is_profiled_in_bounded_tasks(bookings, small_tasks):
     profile = profile_columns(bookings.select("id", "hotel_id").coalesce(1))
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan_of(profile))[1]) >= ROWS / TASK_ROWS
