@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stayweave.functions.stays import has_nights, stay_nights
 from stayweave.operators.joins import lookup
 from stayweave.operators.ordering import CHUNK, ChunkedOrder
-from stayweave.operators.partitioning import estimate_sizes, treat_hot_keys_apart
+from stayweave.operators.partitioning import estimate_sizes, tasks_for, treat_hot_keys_apart
 from stayweave.workspace import materialize
 
 RECENT = timedelta(hours=720)
@@ -28,6 +28,8 @@ _PERIOD_DAYS = (1, 32, 1024)
 _NO_PERIOD = 0
 # About as many entries as a usual booking makes.
 _ENTRIES_PER_BOOKING = 4
+# In a large hotel it also reads, enters and leaves the account of recent bookings.
+_RECENT_ENTRIES = 3
 
 
 def known_at_booking(bookings: DataFrame) -> DataFrame:
@@ -39,16 +41,24 @@ def known_at_booking(bookings: DataFrame) -> DataFrame:
     the night of this check-in. Repeated rows count each time.
     """
     narrow = bookings.select("id", "hotel_id", "user_id", "booked_at", "srch_ci", "srch_co")
-    moment, sizes = F.unix_micros("booked_at"), estimate_sizes(narrow.select("user_id"), "user_id")
+    moment = F.unix_micros("booked_at")
+    guests, hotels = _sizes_by(narrow, "user_id", "hotel_id")
     with_guests = treat_hot_keys_apart(
-        narrow.withColumn("moment", moment), "user_id", _of_whole_guests, _of_large_guests, sizes
+        narrow.withColumn("moment", moment), "user_id", _of_whole_guests, _of_large_guests, guests
     )
     rows = materialize(with_guests.drop("moment")).withColumn("moment", moment)
     return treat_hot_keys_apart(
-        rows, "hotel_id", _of_whole_hotels, _of_large_hotels, growth=_ENTRIES_PER_BOOKING
+        rows, "hotel_id", _of_whole_hotels, _of_large_hotels, hotels, growth=_ENTRIES_PER_BOOKING
     ).drop("moment", "srch_co")
 
 
+def _sizes_by(rows: DataFrame, *keys: str) -> list[DataFrame]:
+    """What `estimate_sizes` tells for each of `keys`, from a single pass over `rows`."""
+    sizes = estimate_sizes(rows.select(F.struct(*keys).alias("keys")), "keys")
+    sizes = materialize(sizes.select("keys.*", "rows"))
+    return [sizes.groupBy(key).agg(F.sum("rows").alias("rows")) for key in keys]
+
+
 def _of_whole_guests(rows: DataFrame) -> DataFrame:
     timed = F.isnotnull("moment")
     earlier = _in_time("user_id").rangeBetween(Window.unboundedPreceding, -1)
@@ -118,7 +128,10 @@ def _of_whole_hotels(rows: DataFrame) -> DataFrame:
 
 
 def _of_large_hotels(rows: DataFrame) -> DataFrame:
-    history = _hotel_history(rows.dropna(subset=["hotel_id", "moment"]))
+    """Several steps read these rows, so they are picked out of all bookings only once."""
+    rows = materialize(rows)
+    with tasks_for(rows.sparkSession, rows.count() * (_ENTRIES_PER_BOOKING + _RECENT_ENTRIES)):
+        history = _hotel_history(rows.dropna(subset=["hotel_id", "moment"]))
     asked = ["hotel_id", "moment", "srch_ci"]
     return lookup(rows, history.hint("merge"), asked, "left", match_nulls=True)
 

@@ -1,7 +1,7 @@
 """More input makes more tasks, and neither larger tasks nor larger broadcasts or shuffles."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from stayweave.operators import (
     features,
     graphs,
     guests,
+    ordering,
     partitioning,
     reports,
     screening,
@@ -57,6 +58,12 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_files(rows):
+    """The files of each scan in the plan of `rows`, which reads nothing else."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [set(leaves.apply(n).relation().inputFiles()) for n in range(leaves.size())]
+
+
 def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -190,6 +197,45 @@ def test_ordinary_bookings_get_their_features_without_a_join(bookings):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_the_features_of_a_large_hotel_cost_one_more_pass(spark, bookings, monkeypatch):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", TASK_ROWS)
+    hotel = F.when(F.col("id") % 10 > 0, F.col("hotel_id")).otherwise(-1)
+    booked = materialize(bookings.withColumn("hotel_id", hotel))
+    plans, tables = [], [booked]
+
+    def note_and_store(rows):
+        plans.append(rows)
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    for module in (features, ordering, partitioning):
+        monkeypatch.setattr(module, "materialize", note_and_store)
+    plans.append(features.known_at_booking(booked))
+    scans = [files for rows in plans for files in scanned_files(rows)]
+    whole = [set(table.inputFiles()) for table in tables if "id" in table.columns][:2]
+    # The input is sampled and dealt by guest. What that gives is read for either kind of hotel.
+    assert [scans.count(files) for files in whole] == [2, 2]
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 100])
+def test_features_count_repeats_and_skip_missing_keys(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(partitioning, "HOT_KEY_ROWS", hot_key_rows)
+    first, second = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    stay = date(2024, 3, 1), date(2024, 3, 3)
+    cases = [
+        *[((1, 7, 5, first, *stay), (0, 0, None, 0, 0))] * 2,
+        ((1, 7, 5, second, None, None), (2, 1, 2.0, 2, None)),
+        ((2, 7, None, second, *stay), (None, None, None, 2, 2)),
+        ((3, None, None, first, *stay), (None,) * 5),
+        ((4, None, 5, second, *stay), (2, 1, 2.0, None, None)),
+        ((None, 7, 5, None, *stay), (None,) * 5),
+    ]
+    schema = "id long, hotel_id long, user_id long, booked_at timestamp, srch_ci date, srch_co date"
+    found = features.known_at_booking(spark.createDataFrame([row for row, _ in cases], schema))
+    assert_rows(found, [(*row[:5], *figures) for row, figures in cases])
+    assert features.known_at_booking(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_trips_are_chained_in_bounded_tasks(bookings, small_tasks):
     trips = guests.trips(bookings)
     assert_rows(trips.groupBy("bookings", "hotels").count(), [(2, 2, ROWS // 2)])
